@@ -40,7 +40,8 @@ def segments(events: DataFrame, count: int = 5, seed: int = 7) -> DataFrame:
     logged = visitors.withColumns({"log_plays": F.log1p("plays"), "log_videos": F.log1p("videos")})
     points = VectorAssembler(inputCols=["log_plays", "log_videos", "avg_share"], outputCol="raw").transform(logged)
     scaled = StandardScaler(inputCol="raw", outputCol="features", withMean=True).fit(points).transform(points)
-    model = KMeans(k=count, seed=seed, maxIter=100, tol=0.01).fit(scaled)
+    # Unlike the default solver, "row" copes with fewer distinct points than segments.
+    model = KMeans(k=count, seed=seed, maxIter=100, tol=0.01, solver="row").fit(scaled)
 
     centres = [tuple(centre) for centre in model.clusterCenters()]
     numbers = F.lit([sorted(centres).index(centre) for centre in centres])

@@ -19,10 +19,10 @@ def locate(files: DataFrame) -> DataFrame:
     return files.withColumns({"feed": feed_of(F.col("path")), "source_file": file_name(F.col("path"))})
 
 
-def snapshot_records(files: DataFrame, feed: str) -> DataFrame:
-    """One typed row per usable file of a per-video feed. Other files give no row."""
+def snapshot_records(files: DataFrame, feed: str, fields: str | None = None) -> DataFrame:
+    """One row per usable file of a per-video feed, with its declared or the given ``fields``."""
     usable = files.where((F.col("feed") == feed) & payloads.is_snapshot(F.col("body")))
-    record = payloads.decode(F.col("body"), RECORD_FIELDS[feed])
+    record = payloads.decode(F.col("body"), fields or RECORD_FIELDS[feed])
     return usable.select("source_file", record.alias("record")).select("source_file", "record.*")
 
 

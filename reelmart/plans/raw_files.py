@@ -45,10 +45,10 @@ def load_stats_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_engagement_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Engagement files as typed rows, with each video's latest snapshot marked."""
-    curve = F.col("engagement_data")
-    slices = F.when(curve.isNotNull(), F.size(curve)).alias("slices")
-    marked = mark_latest(_snapshots(spark, data_dir, feeds.ENGAGEMENT))
-    return marked.select("source_file", "media_id", "engagement", slices, "is_latest")
+    # Only the curve's length is wanted. Read as text, an element of any type still counts.
+    snapshots = _snapshots(spark, data_dir, feeds.ENGAGEMENT, "engagement double, engagement_data array<string>")
+    sized = snapshots.select("source_file", "engagement", F.array_size("engagement_data").alias("slices"))
+    return mark_latest(sized).select("source_file", "media_id", "engagement", "slices", "is_latest")
 
 
 def load_event_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,8 +105,8 @@ def export_stats_json(spark: SparkSession, data_dir: str, output_dir: str | None
     return decoded.select("source_file", "body", "record.*")
 
 
-def _snapshots(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
-    return raw_files.snapshot_records(read_raw_files(spark, data_dir, feed), feed)
+def _snapshots(spark: SparkSession, data_dir: str, feed: str, fields: str | None = None) -> DataFrame:
+    return raw_files.snapshot_records(read_raw_files(spark, data_dir, feed), feed, fields)
 
 
 def _fingerprints(files: DataFrame) -> DataFrame:

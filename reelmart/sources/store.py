@@ -121,6 +121,7 @@ class Load:
     def __init__(self, store: TableStore, writer: str, run_id: str):
         if not re.fullmatch(r"[\w.-]+", writer + run_id):
             raise ValueError(f"Use letters, digits, '_', '.' and '-' only: {writer!r}, {run_id!r}")
+        self.run_id = run_id
         self._store = store
         self._release = store.release()
         self._release.number += 1
