@@ -36,6 +36,11 @@ def event_columns(plays: DataFrame) -> DataFrame:
     return plays.select(*FACT_GRAIN, "play_count", _mean_share())
 
 
+def event_fact(events: DataFrame) -> DataFrame:
+    """The fact without the videos' measures, for reports that have no use for them."""
+    return event_columns(daily_plays(events))
+
+
 def media_measures(stats: DataFrame, engagement: DataFrame) -> DataFrame:
     """One row per video with the measures of its latest snapshot in each feed."""
     candidates = _measure_candidates(with_media_id(stats), with_media_id(engagement), "source_file")

@@ -3,7 +3,7 @@
 Shares here are unweighted means of the fact's daily means, not means over events.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.functions.measures import pooled_share, share_sums
@@ -26,10 +26,11 @@ def media_summary(fact: DataFrame, media: DataFrame) -> DataFrame:
     return per_video.join(media.select("media_id", "title", "hours_watched"), "media_id", "left")
 
 
-def channel_scorecard(fact: DataFrame, media: DataFrame) -> DataFrame:
+def channel_scorecard(fact: DataFrame, media: DataFrame, measures: DataFrame) -> DataFrame:
     """Per channel: videos, plays, reach, share watched, and each video's lifetime hours once.
 
-    One pass over the fact reduces it to a row per video and a row per viewer of each channel.
+    One pass over the fact reduces it to a row per video and a row per viewer of each channel. The
+    hours are then taken from ``measures``, which has one row per video.
     """
     members = (
         _with_channel(fact, media)
@@ -37,20 +38,20 @@ def channel_scorecard(fact: DataFrame, media: DataFrame) -> DataFrame:
         .agg(
             (F.grouping("media_id") == 0).alias("is_video"),
             F.sum("play_count").alias("plays"),
-            F.max("total_watch_time").alias("hours"),
             *share_sums("watched_percent_event"),
         )
     )
-
-    def over_videos(name: str) -> Column:
-        return F.sum(F.when(F.col("is_video"), F.col(name)))
-
-    return members.groupBy("channel").agg(
+    # Viewers are counted here, so that only videos go on to the join.
+    videos = members.groupBy("channel", "media_id").agg(
+        F.count("visitor_id").alias("viewers"),
+        *(F.sum(F.when(F.col("is_video"), F.col(name))).alias(name) for name in ("plays", "share_sum", "share_count")),
+    )
+    return join_lookup(videos, measures, ["media_id"]).groupBy("channel").agg(
         F.count("media_id").alias("videos"),
-        over_videos("plays").alias("plays"),
-        F.count("visitor_id").alias("unique_viewers"),
-        F.try_divide(over_videos("share_sum"), over_videos("share_count")).alias("avg_percent_viewed"),
-        over_videos("hours").alias("lifetime_hours"),
+        F.sum("plays").alias("plays"),
+        F.sum("viewers").alias("unique_viewers"),
+        pooled_share().alias("avg_percent_viewed"),
+        F.sum("total_watch_time").alias("lifetime_hours"),
     )
 
 

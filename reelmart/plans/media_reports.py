@@ -2,21 +2,23 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelmart.operators import catalogue, star_reports, viewing
+from reelmart.operators import catalogue, facts, star_reports, viewing
+from reelmart.operators.dimensions import dim_media, dim_visitor
 from reelmart.sources.inputs import read_events, read_feeds, read_table, read_tables
-from reelmart.sources.warehouse import build_star
 
 
 def channel_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Channels compared by reach, plays and watch time, with each video's lifetime hours once."""
-    star = build_star(read_feeds(spark, data_dir))
-    return star_reports.channel_scorecard(star.fact, star.media)
+    events, metadata, stats, engagement = read_feeds(spark, data_dir)
+    return star_reports.channel_scorecard(
+        facts.event_fact(events), dim_media(metadata, stats), facts.media_measures(stats, engagement)
+    )
 
 
 def engagement_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plays and exact reach by channel, visitor country and month, with all subtotals."""
-    star = build_star(read_feeds(spark, data_dir))
-    return star_reports.engagement_cube(star.fact, star.media, star.visitors)
+    events, metadata, stats, _ = read_feeds(spark, data_dir)
+    return star_reports.engagement_cube(facts.event_fact(events), dim_media(metadata, stats), dim_visitor(events))
 
 
 def top_media_per_channel(spark: SparkSession, data_dir: str, *, places: int = 3) -> DataFrame:

@@ -48,7 +48,7 @@ def media_viewer_report(spark: SparkSession, data_dir: str, output_dir: str | No
     and registered, as ``fact_daily_plays``.
     """
     name = "fact_daily_plays"
-    fact = facts.event_columns(facts.daily_plays(read_events(spark, data_dir)))
+    fact = facts.event_fact(read_events(spark, data_dir))
     replace_parquet(fact, f"{output_or_fresh(spark, output_dir)}/{name}").createOrReplaceTempView(name)
     return viewer_report(spark, name)
 
