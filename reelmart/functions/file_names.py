@@ -29,7 +29,8 @@ def file_id(name: Column) -> Column:
 def file_stamp(name: Column) -> Column:
     """The time in a file name, null if it is absent or not a valid time."""
     stamp = F.regexp_extract(name, rf"_((?!0000){_STAMP})\.json", 1)
-    return F.regexp_replace(stamp, r"-(\d\d)-(\d\d)$", ":$1:$2Z").try_cast("timestamp")
+    with_colons = F.overlay(F.overlay(stamp, F.lit(":"), 14), F.lit(":"), 17)
+    return F.concat(with_colons, F.lit("Z")).try_cast("timestamp")
 
 
 def is_well_named(name: Column, feed: Column) -> Column:

@@ -24,3 +24,8 @@ def query_parameter(url: Column, name: str) -> Column:
     """The first value of a query parameter, undecoded; null if the query lacks it."""
     query = F.regexp_extract(url, r"^[^?#]*\?([^#]*)", 1)
     return _group_or_null(query, rf"(?:^|&)\Q{name}\E=([^&]*)")
+
+
+def placement(url: Column) -> list[Column]:
+    """Where a video was shown: the ``site``, and the campaign in ``utm_source``."""
+    return [site(url).alias("site"), query_parameter(url, "utm_source").alias("utm_source")]

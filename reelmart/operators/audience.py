@@ -10,9 +10,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmart.functions.measures import share_sums
-from reelmart.functions.times import week_start
-from reelmart.operators.events import with_date
-from reelmart.operators.keyed import join_lookup, where_filled
+from reelmart.functions.times import SECONDS_PER_DAY, seconds_between, week_start
+from reelmart.functions.urls import placement
+from reelmart.operators.events import with_date, with_time
+from reelmart.operators.frames import where_filled
+from reelmart.operators.keyed import join_lookup
 
 
 def viewing_days(events: DataFrame) -> DataFrame:
@@ -116,3 +118,17 @@ def _rank_of_play_counts(events: DataFrame) -> DataFrame:
     )
     at_least = F.sum("visitors").over(Window.orderBy(F.desc("plays")))
     return histogram.select("plays", (at_least - F.col("visitors") + 1).alias("plays_rank"))
+
+
+def first_touch(events: DataFrame) -> DataFrame:
+    """Credit each visitor, with all their plays, to the site and campaign of their first viewing."""
+    visitors = with_time(events, "visitor_key", "time").groupBy("visitor_key").agg(
+        F.min(F.struct("time", "embed_url")).alias("first"),
+        F.max("time").alias("last_time"),
+        F.count("*").alias("plays"),
+    )
+    came_back = seconds_between(F.col("first.time"), F.col("last_time")) >= SECONDS_PER_DAY
+    sources = visitors.groupBy(*placement(F.col("first.embed_url"))).agg(
+        F.count("*").alias("visitors"), F.sum("plays").alias("plays"), F.count_if(came_back).alias("returning_visitors")
+    )
+    return sources.withColumn("return_rate", F.col("returning_visitors") / F.col("visitors"))

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from reelmart.functions.measures import clip_share
 from reelmart.functions.times import time_slot
 from reelmart.operators.events import with_time
-from reelmart.operators.keyed import join_lookup, where_filled
+from reelmart.operators.frames import where_filled
+from reelmart.operators.keyed import join_lookup
 from reelmart.scratch import materialize
 
 # Levels of viewing that people hardly reach. Each one alone is enough to flag a visitor.

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from reelmart.functions.assets import asset_rank, best_asset
 from reelmart.functions.file_names import file_stamp
 from reelmart.functions.times import SECONDS_PER_DAY, time_slot, utc_date
-from reelmart.operators.keyed import greatest_per_key, where_filled, with_previous, with_running_totals
+from reelmart.operators.frames import where_filled
+from reelmart.operators.keyed import greatest_per_key, join_lookup, with_previous, with_running_totals
 from reelmart.operators.snapshots import current_metadata, latest_snapshots, stamped
 
 
@@ -91,9 +92,6 @@ def dropoff_points(engagement: DataFrame) -> DataFrame:
     """From each video's latest viewing curve: its steepest fall, and where half the audience is gone."""
     curve = F.col("engagement_data")
     opening = F.get(curve, 0)
-    curves = latest_snapshots(engagement, "engagement_data").where(
-        (F.col("media_id") != "") & (F.size(curve) >= 2) & (opening > 0)
-    )
     losses = F.transform(curve, lambda views, position: F.try_subtract(F.get(curve, position - 1), views))
     halved = F.transform(curve, lambda views: views <= F.shiftright(opening, 1))
 
@@ -101,10 +99,41 @@ def dropoff_points(engagement: DataFrame) -> DataFrame:
         return (F.nullif(F.array_position(values, wanted), F.lit(0)) - 1).cast("int")
 
     worst_loss = F.array_max("losses")
-    return curves.withColumn("losses", losses).select(
+    return _latest_curves(engagement).withColumn("losses", losses).select(
         "media_id",
         F.size(curve).alias("slices"),
         first_position(F.col("losses"), worst_loss).alias("worst_slice"),
         (worst_loss / opening).alias("worst_loss_share"),
         first_position(halved, F.lit(True)).alias("half_slice"),
     )
+
+
+def retention_curves(engagement: DataFrame, metadata: DataFrame, steps: int = 10) -> DataFrame:
+    """Per channel, the share of the opening audience that is left at each tenth of its videos.
+
+    Curves of any length are read at the same relative points, and weigh by their audience.
+    """
+    curve = F.col("engagement_data")
+    points = (
+        _latest_curves(engagement)
+        .withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(steps))))
+        .select(
+            "media_id",
+            (F.col("step") / steps).alias("position"),
+            F.get(curve, 0).cast("double").alias("opening"),
+            F.get(curve, F.floor(F.col("step") * (F.size(curve) - 1) / steps).cast("int")).cast("double").alias("views"),
+        )
+    )
+    channels = current_metadata(metadata, channel=F.col("project.name"))
+    return (
+        join_lookup(where_filled(points, "views"), channels, ["media_id"])
+        .groupBy("channel", "position")
+        .agg(F.count("*").alias("videos"), (F.sum("views") / F.sum("opening")).alias("retained"))
+    )
+
+
+def _latest_curves(engagement: DataFrame) -> DataFrame:
+    """Each video's latest viewing curve, if it has two points or more and starts with viewers."""
+    curve = F.col("engagement_data")
+    latest = latest_snapshots(engagement, "engagement_data")
+    return latest.where((F.col("media_id") != "") & (F.size(curve) >= 2) & (F.get(curve, 0) > 0))

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from reelmart.functions.assets import ASSET_PREFERENCE, best_asset
 from reelmart.operators.events import with_time
-from reelmart.operators.keyed import greatest_per_key, union_all, where_filled
+from reelmart.operators.frames import union_all, where_filled
+from reelmart.operators.keyed import greatest_per_key
 from reelmart.operators.snapshots import with_media_id
 from reelmart.schemas import STATS_MEASURES
 
@@ -23,15 +24,21 @@ _END_OF_TIME = 2**63 - 1
 def media_state(
     metadata: DataFrame, stats: DataFrame, preference: Sequence[str] = ASSET_PREFERENCE
 ) -> DataFrame:
-    """Per video, its best ``description`` and its latest ``counters``; either may be null.
+    """Per video, its best ``description`` and its latest ``counters``; either may be null."""
+    counters = F.struct("source_file", *STATS_MEASURES).alias("counters")
+    candidates = [_descriptions(metadata, preference), with_media_id(stats).select("media_id", counters)]
+    return fold_media_state(union_all(candidates))
 
-    The description comes from the snapshot with the best asset, and among those from the latest.
-    """
-    described = (
-        where_filled(metadata, "hashed_id")
-        .where(F.size("assets") > 0)
-        .withColumn("asset", best_asset(F.col("assets"), preference))
-    )
+
+def preferred_assets(metadata: DataFrame, preference: Sequence[str] = ASSET_PREFERENCE) -> DataFrame:
+    """Each video's best asset: its ``url``, the rank of its type, and the snapshot that lists it."""
+    best = _descriptions(metadata, preference).groupBy("media_id").agg(F.max("description").alias("best"))
+    return best.select("media_id", "best.url", (-F.col("best.merit")).alias("asset_rank"), "best.source_file")
+
+
+def _descriptions(metadata: DataFrame, preference: Sequence[str]) -> DataFrame:
+    """Each snapshot with an asset as a struct that sorts by its best asset, then by its name."""
+    with_assets = where_filled(metadata, "hashed_id").where(F.size("assets") > 0)
     description = F.struct(
         (-F.col("asset.rank")).alias("merit"),
         "source_file",
@@ -40,12 +47,8 @@ def media_state(
         F.col("project.name").alias("channel"),
         F.col("created").alias("created_at"),
     )
-    counters = F.struct("source_file", *STATS_MEASURES)
-    candidates = [
-        described.select(F.col("hashed_id").alias("media_id"), description.alias("description")),
-        with_media_id(stats).select("media_id", counters.alias("counters")),
-    ]
-    return fold_media_state(union_all(candidates))
+    ranked = with_assets.withColumn("asset", best_asset(F.col("assets"), preference))
+    return ranked.select(F.col("hashed_id").alias("media_id"), description.alias("description"))
 
 
 def fold_media_state(states: DataFrame) -> DataFrame:

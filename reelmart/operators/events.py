@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.functions.times import instant, written_date
-from reelmart.operators.keyed import where_filled
+from reelmart.operators.frames import where_filled, with_parsed
 
 # Which copy of an event is its newest state: the one from the latest poll, then the furthest watched.
 _COPY_PRECEDENCE = ("source_file", "percent_viewed", "media_id", "visitor_key", "received_at")
@@ -14,29 +14,28 @@ _COPY_PRECEDENCE = ("source_file", "percent_viewed", "media_id", "visitor_key",
 
 def with_date(events: DataFrame, *required: str) -> DataFrame:
     """Add ``date``, the viewer's own calendar day, and keep rows where ``required`` are not null."""
-    return where_filled(events.withColumn("date", written_date(F.col("received_at"))), *required)
+    return where_filled(with_parsed(events, "date", written_date(F.col("received_at"))), *required)
 
 
 def with_time(events: DataFrame, *required: str) -> DataFrame:
     """Add ``time``, the instant of the viewing, and keep rows where ``required`` are not null."""
-    return where_filled(events.withColumn("time", instant(F.col("received_at"))), *required)
+    return where_filled(with_parsed(events, "time", instant(F.col("received_at"))), *required)
 
 
-def newest_copies(events: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+def newest_copies(events: DataFrame) -> DataFrame:
     """One row per ``event_key``, in its newest state, with the number of ``copies`` seen.
 
     Every poll starts from the newest event again, so polls overlap. Rows without a key cannot be
-    matched and stay as they are. ``carry`` names further columns to take from the winning copy.
+    matched and stay as they are.
     """
-    state = [*_COPY_PRECEDENCE, *carry]
     keyed = (
         where_filled(events, "event_key")
         .groupBy("event_key")
-        .agg(F.max(F.struct(*state)).alias("newest"), F.count("*").alias("copies"))
+        .agg(F.max(F.struct(*_COPY_PRECEDENCE)).alias("newest"), F.count("*").alias("copies"))
         .select("event_key", "newest.*", "copies")
     )
-    keyless = events.where(F.col("event_key").isNull())
-    return keyed.unionByName(keyless.select("event_key", *state, F.lit(1).alias("copies")))
+    keyless = events.where(F.isnull("event_key")).select("event_key", *_COPY_PRECEDENCE)
+    return keyed.unionByName(keyless.withColumn("copies", F.lit(1)))
 
 
 def count_views(events: DataFrame, keys: Sequence[str], share: Column) -> DataFrame:

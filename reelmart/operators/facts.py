@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from reelmart.functions.measures import share_sums
 from reelmart.functions.times import utc_date
 from reelmart.operators.events import with_date
-from reelmart.operators.keyed import join_lookup, union_all
+from reelmart.operators.frames import union_all
+from reelmart.operators.keyed import join_lookup
 from reelmart.operators.snapshots import stamped, with_media_id
 
 FACT_GRAIN = ("media_id", "visitor_id", "date")

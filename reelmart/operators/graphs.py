@@ -11,30 +11,42 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.functions.measures import total, uniform_draw
-from reelmart.operators.keyed import join_lookup, union_all
+from reelmart.operators.frames import union_all
+from reelmart.operators.keyed import join_lookup
 from reelmart.scratch import materialize
 
+_STEPS_PER_SAVE = 5
+
 
 def pagerank(nodes: DataFrame, edges: DataFrame, rounds: int = 20, damping: float = 0.85) -> DataFrame:
     """The ``score`` of each ``node`` after ``rounds``, along ``(node, neighbour, share)`` edges.
 
-    The shares of a node's edges add up to 1; a node without edges hands its score to all. Scores
-    sum to 1, so whatever is not passed along edges is what every node gets an equal part of. Only
-    the passed amounts are therefore stored.
+    The shares of a node's edges add up to 1, and a node without edges hands its score to all.
+
+    Each round gives every node an equal part of whatever was not passed along edges. Waiting for
+    that amount would stall every round. Instead one unit per node is sent along the edges, and the
+    *wave* left after each step is kept. The score is the sum of the waves, each weighted by the
+    equal part that set out that many rounds before the end.
     """
-    nodes, edges = materialize(nodes), materialize(edges)
-    size = max(nodes.count(), 1)
-    passed = nodes.select("node", F.lit(0.0).alias("received")).limit(0)
-
-    def with_score(rows: DataFrame) -> DataFrame:
-        equal_part = (1 - passed.agg(total("received")).first()[0]) / size
-        score = F.coalesce("received", F.lit(0.0)) + equal_part
-        return join_lookup(rows, passed, ["node"]).withColumn("score", score)
-
-    for _ in range(rounds):
-        received = F.sum(damping * F.col("score") * F.col("share")).alias("received")
-        passed = materialize(with_score(edges).groupBy(F.col("neighbour").alias("node")).agg(received))
-    return with_score(nodes).select("node", "score")
+    edges = materialize(edges)
+    wave = materialize(nodes.select("node", F.lit(1.0).alias("amount")))
+    passed_on = F.sum(damping * F.col("amount") * F.col("share")).alias("amount")
+    saved, pending = [wave.withColumn("step", F.lit(0))], []
+    for step in range(1, rounds + 1):
+        wave = join_lookup(edges, wave, ["node"], "inner").groupBy(F.col("neighbour").alias("node")).agg(passed_on)
+        pending.append(wave.withColumn("step", F.lit(step)))
+        if len(pending) == _STEPS_PER_SAVE or step == rounds:
+            saved.append(materialize(union_all(pending)))
+            wave, pending = saved[-1].where(F.col("step") == step).drop("step"), []
+
+    waves = union_all(saved)
+    mass = dict(waves.groupBy("step").agg(F.sum("amount")).collect())
+    # Scores sum to 1 after every round, which fixes each equal part. The newest comes first.
+    parts: list[float] = []
+    for _ in range(rounds + 1):
+        under_way = sum(part * mass.get(step, 0) for step, part in enumerate(parts, start=1))
+        parts.insert(0, (1 - under_way) / mass.get(0, 1))
+    return waves.groupBy("node").agg(F.sum(F.col("amount") * F.get(F.lit(parts), F.col("step"))).alias("score"))
 
 
 def communities(edges: DataFrame, tolerance: float = 0.01) -> DataFrame:

@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelmart.operators.events import audiences
 from reelmart.operators.graphs import connected_components, name_groups
-from reelmart.operators.keyed import join_lookup, where_filled
+from reelmart.operators.frames import where_filled
+from reelmart.operators.keyed import join_lookup
 from reelmart.scratch import materialize
 
 # An address with more visitors than this is a gateway, and says nothing about who lives together.
@@ -29,3 +31,13 @@ def households(events: DataFrame, max_visitors: int = MAX_VISITORS_PER_ADDRESS)
     return name_groups(members.withColumn("group", F.coalesce("group", "node"))).toDF(
         "visitor_id", "household_id", "household_size"
     )
+
+
+def household_reach(events: DataFrame) -> DataFrame:
+    """Per video, its distinct viewers and the distinct households that they belong to."""
+    homes = households(events).select(F.col("visitor_id").alias("visitor_key"), "household_id")
+    return (
+        join_lookup(audiences(events), homes, ["visitor_key"])
+        .groupBy("media_id")
+        .agg(F.count("*").alias("viewers"), F.count_distinct("household_id").alias("households"))
+    )

@@ -5,20 +5,11 @@ shuffle join would send all of those rows to one task; the functions here do not
 """
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-
-def union_all(frames: Sequence[DataFrame]) -> DataFrame:
-    """The rows of all frames, matched by column name. Columns that a frame lacks are null."""
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
-
-
-def where_filled(rows: DataFrame, *columns: str) -> DataFrame:
-    """The rows in which none of ``columns`` is null. Unlike ``dropna``, this reaches the scan."""
-    return reduce(lambda kept, name: kept.where(F.col(name).isNotNull()), columns, rows)
+from reelmart.operators.frames import union_all, where_filled
 
 
 def join_lookup(

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from reelmart.operators import graphs
 from reelmart.operators.journeys import move_counts, with_move_share
-from reelmart.operators.keyed import where_filled
+from reelmart.operators.frames import where_filled
 
 
 def central_media(events: DataFrame, rounds: int = 20) -> DataFrame:

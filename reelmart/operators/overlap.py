@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.operators.events import audiences
-from reelmart.operators.keyed import join_lookup, top_per_key, where_filled
+from reelmart.operators.frames import where_filled
+from reelmart.operators.keyed import join_lookup, top_per_key
 from reelmart.scratch import materialize
 
 # An audience is represented by its viewers with the smallest hashes. The standard error of a

@@ -6,12 +6,14 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelmart import feeds
 from reelmart.functions.file_names import file_stamp
 from reelmart.functions.measures import total
 from reelmart.functions.times import SECONDS_PER_DAY, seconds_between, time_slot, utc_date
 from reelmart.operators.events import with_time
 from reelmart.operators.facts import FACT_GRAIN
-from reelmart.operators.keyed import join_lookup, union_all, where_filled, with_previous
+from reelmart.operators.frames import union_all, where_filled
+from reelmart.operators.keyed import join_lookup, with_previous
 from reelmart.operators.snapshots import stamped, with_media_id
 
 EVENT_TEXT_FIELDS = ("event_key", "media_id", "visitor_key", "received_at", "ip", "country", "embed_url")
@@ -138,15 +140,8 @@ def poll_overlap(events: DataFrame, late_after_hours: int = 24) -> DataFrame:
             F.count_if(is_late).alias("late_rows"),
         )
     )
-    first_sightings = (
-        where_filled(events, "event_key")
-        .groupBy("event_key")
-        .agg(F.min("source_file").alias("source_file"))
-        .groupBy("source_file")
-        .agg(F.count("*").alias("new_events"))
-    )
     daily = (
-        union_all([per_file, first_sightings])
+        union_all([per_file, _first_sightings(events)])
         .groupBy(utc_date(stamp).alias("poll_date"))
         .agg(*(total(name).alias(name) for name in ("files", "landed_rows", "new_events", "late_rows")))
     )
@@ -154,6 +149,31 @@ def poll_overlap(events: DataFrame, late_after_hours: int = 24) -> DataFrame:
     return daily.select("poll_date", "files", "landed_rows", "new_events", repeats, "late_rows")
 
 
+def poll_gaps(events: DataFrame, event_limit: int = feeds.EVENT_LIMIT) -> DataFrame:
+    """Per event file: how many of its events earlier polls had brought, and whether a gap is likely.
+
+    A poll reads backwards from the newest event. If it hit its limit without reaching one that was
+    already known, the events in between may never be fetched.
+    """
+    per_file = events.groupBy("source_file").agg(
+        F.count("*").alias("events"), F.count_distinct("event_key").alias("keys")
+    )
+    known = F.col("keys") - F.coalesce("new_events", F.lit(0))
+    return per_file.join(_first_sightings(events), "source_file", "left").select(
+        "source_file",
+        file_stamp(F.col("source_file")).alias("polled_at"),
+        "events",
+        known.alias("known_events"),
+        ((F.col("events") >= event_limit) & (known == 0)).alias("likely_gap"),
+    )
+
+
+def _first_sightings(events: DataFrame) -> DataFrame:
+    """Per file, the number of ``new_events``: keys that no file with a smaller name holds."""
+    firsts = where_filled(events, "event_key").groupBy("event_key").agg(F.min("source_file").alias("source_file"))
+    return firsts.groupBy("source_file").agg(F.count("*").alias("new_events"))
+
+
 def play_count_coverage(events: DataFrame, stats: DataFrame) -> DataFrame:
     """Per video: plays by the API's counter between its first and last reading, against events."""
     reading = F.struct("stamp", "source_file", "play_count")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from reelmart import feeds
 from reelmart.functions import payloads
 from reelmart.functions.file_names import feed_of, file_name, is_well_named
-from reelmart.operators.keyed import where_filled
+from reelmart.operators.frames import where_filled, with_parsed
 from reelmart.schemas import RECORD_FIELDS, STATS_MEASURES
 
 
@@ -23,7 +23,7 @@ def snapshot_records(files: DataFrame, feed: str, fields: str | None = None) ->
     """One row per usable file of a per-video feed, with its declared or the given ``fields``."""
     usable = files.where((F.col("feed") == feed) & payloads.is_snapshot(F.col("body")))
     record = payloads.decode(F.col("body"), fields or RECORD_FIELDS[feed])
-    return usable.select("source_file", record.alias("record")).select("source_file", "record.*")
+    return with_parsed(usable, "record", record).select("source_file", "record.*")
 
 
 def event_records(files: DataFrame, *carry: str) -> DataFrame:
@@ -78,7 +78,7 @@ def quarantine_reason() -> Column:
 
 def skipped_files(files: DataFrame) -> DataFrame:
     """The files that the loaders take nothing from, each with its ``reason``."""
-    return where_filled(files.withColumn("reason", skip_reason()), "reason")
+    return where_filled(with_parsed(files, "reason", skip_reason()), "reason")
 
 
 def observed_fields(files: DataFrame) -> DataFrame:

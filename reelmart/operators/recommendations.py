@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from reelmart.functions.measures import hash_bucket
 from reelmart.operators.events import audiences
 from reelmart.operators.journeys import move_counts, with_move_share
-from reelmart.operators.keyed import join_lookup, top_per_key, union_all, with_running_totals
+from reelmart.operators.frames import union_all
+from reelmart.operators.keyed import join_lookup, top_per_key, with_running_totals
 from reelmart.scratch import materialize
 
 _PAIR = ["visitor_key", "media_id"]

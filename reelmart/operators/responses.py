@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from reelmart import feeds
 from reelmart.functions.file_names import snapshot_name
 from reelmart.functions.payloads import decode, is_snapshot
+from reelmart.operators.frames import with_parsed
 from reelmart.schemas import RECORD_FIELDS
 
 # A response is identified by these columns; rows that agree in them were logged twice.
@@ -46,7 +47,7 @@ def rejected_responses(responses: DataFrame) -> DataFrame:
 def decode_responses(responses: DataFrame, feed: str) -> DataFrame:
     """The usable responses of one feed, each with its payload's declared fields as columns."""
     accepted = accepted_responses(responses.where(F.col("feed") == feed))
-    decoded = accepted.withColumn("record", decode(F.col("body"), RECORD_FIELDS[feed]))
+    decoded = with_parsed(accepted, "record", decode(F.col("body"), RECORD_FIELDS[feed]))
     return decoded.select("run_id", "media_id", "fetched_at", "source_file", "record.*")
 
 

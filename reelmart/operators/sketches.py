@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from reelmart.functions.times import week_start
 from reelmart.operators.events import with_date
-from reelmart.operators.keyed import where_filled
+from reelmart.operators.frames import where_filled
 
 # 2^13 HyperLogLog registers: 4 KiB at most, with a standard error of about 1.2%.
 _HLL_PRECISION = 13

@@ -4,18 +4,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.functions.file_names import file_id, file_stamp
-from reelmart.operators.keyed import greatest_per_key, join_lookup, where_filled
+from reelmart.operators.frames import where_filled, with_parsed
+from reelmart.operators.keyed import greatest_per_key, join_lookup
 from reelmart.schemas import STATS_MEASURES
 
 
 def with_media_id(snapshots: DataFrame) -> DataFrame:
     """Add ``media_id`` from the file name, ``''`` for a name without one."""
-    return snapshots.withColumn("media_id", file_id(F.col("source_file")))
+    return with_parsed(snapshots, "media_id", file_id(F.col("source_file")))
 
 
 def stamped(snapshots: DataFrame) -> DataFrame:
     """The snapshots whose name gives both a video and a time, with ``media_id`` and ``stamp``."""
-    named = with_media_id(snapshots).withColumn("stamp", file_stamp(F.col("source_file")))
+    named = with_parsed(with_media_id(snapshots), "stamp", file_stamp(F.col("source_file")))
     return named.where((F.col("media_id") != "") & F.col("stamp").isNotNull())
 
 

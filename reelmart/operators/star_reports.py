@@ -58,23 +58,28 @@ def channel_scorecard(fact: DataFrame, media: DataFrame, measures: DataFrame) ->
 def engagement_cube(fact: DataFrame, media: DataFrame, visitors: DataFrame) -> DataFrame:
     """Plays, exact reach and share watched for every subset of channel, country and month.
 
-    ``level`` adds 4 where channel is totalled over, 2 for country and 1 for month. The fact is
-    first reduced to one row per channel, visitor and month, since the cube copies each row 8 times.
+    ``level`` adds 4 where channel is totalled over, 2 for country and 1 for month. A visitor has one
+    country, so reach adds up over countries. Only channel and month need their subtotals taken
+    visitor by visitor, which copies each row 4 times instead of 8.
     """
+    sums = [F.sum(name).alias(name) for name in ("plays", "share_sum", "share_count")]
     monthly = (
         _with_channel(fact, media)
         .groupBy("channel", "visitor_id", F.trunc("date", "month").alias("month"))
         .agg(F.sum("play_count").alias("plays"), *share_sums("watched_percent_event"))
     )
-    cube = (
+    subsets = [["channel", "month"], ["channel"], ["month"], []]
+    per_visitor = (
         join_lookup(monthly, visitors.select("visitor_id", "country"), ["visitor_id"])
-        .cube("channel", "country", "month")
-        .agg(
-            F.grouping_id().cast("int").alias("level"),
-            F.sum("plays").alias("plays"),
-            F.count_distinct("visitor_id").alias("unique_viewers"),
-            pooled_share().alias("avg_percent_viewed"),
-        )
+        .groupingSets([["visitor_id", "country", *kept] for kept in subsets], "visitor_id", "country", "channel", "month")
+        .agg((4 * F.grouping("channel") + F.grouping("month")).alias("inner_level"), *sums)
+    )
+    cell = ["inner_level", "channel", "month"]
+    cube = per_visitor.groupingSets([[*cell, "country"], cell], *cell, "country").agg(
+        (F.col("inner_level") + 2 * F.grouping("country")).alias("level"),
+        F.sum("plays").alias("plays"),
+        F.count("visitor_id").alias("unique_viewers"),
+        pooled_share().alias("avg_percent_viewed"),
     )
     return cube.select("level", "channel", "country", "month", "plays", "unique_viewers", "avg_percent_viewed")
 

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from reelmart.functions import urls
 from reelmart.functions.measures import clip_share, total
-from reelmart.functions.times import week_start, written_date
+from reelmart.functions.times import utc_date, week_start, written_date
 from reelmart.operators.events import count_views, with_date
-from reelmart.operators.keyed import join_lookup, top_per_key, where_filled, with_running_totals
+from reelmart.operators.frames import where_filled
+from reelmart.operators.keyed import join_lookup, top_per_key, with_running_totals
 from reelmart.operators.snapshots import current_metadata
 
 # The funnel's steps, as the share of a video that a viewer must have reached.
@@ -96,9 +97,7 @@ def _median_depths(histogram: DataFrame) -> DataFrame:
 
 def embed_sites(events: DataFrame) -> DataFrame:
     """Plays, reach, videos and share watched per embedding site and campaign."""
-    url = F.col("embed_url")
-    placed = events.withColumns({"site": urls.site(url), "utm_source": urls.query_parameter(url, "utm_source")})
-    return placed.groupBy("site", "utm_source").agg(
+    return events.groupBy(*urls.placement(F.col("embed_url"))).agg(
         F.count("*").alias("plays"),
         F.count_distinct("visitor_key").alias("unique_viewers"),
         F.count_distinct("media_id").alias("videos"),
@@ -157,3 +156,26 @@ def play_spikes(events: DataFrame, baseline_days: int = 14, sigmas: int = 3, min
         (F.col("sum").cast("double") / baseline_days).alias("baseline_mean"),
         (F.sqrt(spread) / baseline_days).alias("baseline_stddev"),
     )
+
+
+def relabel_impact(events: DataFrame, history: DataFrame, days: int = 7) -> DataFrame:
+    """Plays in the ``days`` before and after each change in ``media_history``, leaving out its day.
+
+    ``lift`` is their ratio. It shows what followed a new title or channel, not what it caused.
+    """
+    offsets = F.lit([offset for offset in range(-days, days + 1) if offset])
+    nearby = (
+        history.where(F.col("version") > 1)
+        .select("media_id", "version", "title", "channel", utc_date(F.col("valid_from")).alias("changed_on"))
+        .withColumn("offset", F.explode(offsets))
+        .withColumn("date", F.date_add("changed_on", F.col("offset")))
+    )
+    compared = (
+        join_lookup(nearby, plays_per_day(events), ["media_id", "date"])
+        .groupBy("media_id", "version", "title", "channel", "changed_on")
+        .agg(
+            total(F.when(F.col("offset") < 0, F.col("plays"))).alias("plays_before"),
+            total(F.when(F.col("offset") > 0, F.col("plays"))).alias("plays_after"),
+        )
+    )
+    return compared.withColumn("lift", F.try_divide("plays_after", "plays_before"))

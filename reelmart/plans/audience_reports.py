@@ -2,8 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelmart.operators import audience, journeys, media_graph, overlap
-from reelmart.operators.households import households
+from reelmart.operators import audience, households, journeys, media_graph, overlap
 from reelmart.sources.inputs import read_events
 
 
@@ -44,7 +43,17 @@ def audience_overlap(spark: SparkSession, data_dir: str, *, min_shared: int = 5)
 
 def visitor_households(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visitor keys linked through shared IP addresses, to count audiences by household."""
-    return households(read_events(spark, data_dir))
+    return households.households(read_events(spark, data_dir))
+
+
+def household_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each video's reach in viewers and in households."""
+    return households.household_reach(read_events(spark, data_dir))
+
+
+def first_touch_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sites and campaigns that bring visitors in, and how many come back a day or more later."""
+    return audience.first_touch(read_events(spark, data_dir))
 
 
 def media_pagerank(spark: SparkSession, data_dir: str, *, rounds: int = 20) -> DataFrame:

@@ -77,6 +77,11 @@ def expand_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return responses.expand_requests(read_table(spark, data_dir, "poll_runs"))
 
 
+def accept_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run of landing: every distinct response with its status, and whether it is usable."""
+    return responses.response_verdicts(read_table(spark, data_dir, "api_responses"))
+
+
 def decode_stats_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usable statistics responses as typed rows."""
     return _decoded(spark, data_dir, feeds.STATS).select(*_RESPONSE_COLUMNS, *STATS_MEASURES)
@@ -94,6 +99,11 @@ def decode_engagement_responses(spark: SparkSession, data_dir: str) -> DataFrame
     return _decoded(spark, data_dir, feeds.ENGAGEMENT)
 
 
+def audit_event_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every captured page of events: whether it counts for its run, or why paging stopped at it."""
+    return pages.page_ledger(read_table(spark, data_dir, "event_pages"))
+
+
 def flatten_event_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every event that each poll fetched, in order, including those beyond the limit of a batch."""
     events = pages.page_events(read_table(spark, data_dir, "event_pages"))

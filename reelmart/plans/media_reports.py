@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmart.operators import catalogue, facts, star_reports, viewing
-from reelmart.operators.dimensions import dim_media, dim_visitor
+from reelmart.operators.dimensions import dim_media, dim_visitor, preferred_assets
+from reelmart.operators.snapshots import latest_stats
 from reelmart.sources.inputs import read_events, read_feeds, read_table, read_tables
 
 
@@ -69,3 +70,24 @@ def media_stats_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 def media_dropoff_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where in each video the most viewers leave, from its latest engagement curve."""
     return catalogue.dropoff_points(read_table(spark, data_dir, "media_engagement"))
+
+
+def channel_retention_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of the audience each channel's videos still have at every tenth of their length."""
+    return catalogue.retention_curves(*read_tables(spark, data_dir, "media_engagement", "media_metadata"))
+
+
+def relabel_impact(spark: SparkSession, data_dir: str, *, days: int = 7) -> DataFrame:
+    """A video's plays in the days before and after each change of its title or channel."""
+    history = catalogue.media_history(read_table(spark, data_dir, "media_metadata"))
+    return viewing.relabel_impact(read_events(spark, data_dir), history, days)
+
+
+def preferred_media_assets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each video's playback URL, with the rank of its type and the snapshot that it comes from."""
+    return preferred_assets(read_table(spark, data_dir, "media_metadata"))
+
+
+def latest_media_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each video's latest statistics with their full 64-bit counters, whether or not it has assets."""
+    return latest_stats(read_table(spark, data_dir, "media_stats"))

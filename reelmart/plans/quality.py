@@ -34,6 +34,11 @@ def poll_overlap_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.poll_overlap(read_events(spark, data_dir))
 
 
+def poll_gap_report(spark: SparkSession, data_dir: str, *, event_limit: int = feeds.EVENT_LIMIT) -> DataFrame:
+    """For each poll, whether it hit its limit before it got back to an event already known."""
+    return quality.poll_gaps(read_events(spark, data_dir), event_limit)
+
+
 def reconcile_play_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The API's play counter against the events of the same period: how much polling misses."""
     return quality.play_count_coverage(*read_tables(spark, data_dir, "view_events", "media_stats"))

@@ -44,6 +44,22 @@ def build_fact_media_engagement(
     return _store(facts.fact_media_engagement(*inputs), output_dir, "fact_media_engagement", single_file)
 
 
+def build_fact_deduplicated(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, single_file: bool = False
+) -> DataFrame:
+    """The daily fact with each event counted once, in its newest state, however often it was polled."""
+    events, *snapshots = read_tables(spark, data_dir, "view_events", "media_stats", "media_engagement")
+    fact = facts.fact_media_engagement(newest_copies(events), *snapshots)
+    return _store(fact, output_dir, "fact_deduplicated", single_file)
+
+
+def build_daily_plays(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, single_file: bool = False
+) -> DataFrame:
+    """The part of the daily fact that comes from events alone: plays and mean share watched."""
+    return _store(facts.event_fact(read_events(spark, data_dir)), output_dir, "fact_daily_plays", single_file)
+
+
 def build_fact_as_of(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, single_file: bool = False
 ) -> DataFrame:

@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelmart import feeds
 from reelmart.operators import facts, quality, raw_files, star_reports
+from reelmart.operators.behaviour import without_automated
+from reelmart.plans.tables import build_daily_plays
 from reelmart.scratch import materialize, output_or_fresh
 from reelmart.sources import raw_zone, warehouse
 from reelmart.sources.inputs import read_events, read_feeds, read_tables
-from reelmart.sources.outputs import replace_parquet
 from reelmart.sources.raw_folders import read_raw_files, require_all_feeds
 from reelmart.sources.store import TableStore, open_store
 
@@ -47,10 +48,14 @@ def media_viewer_report(spark: SparkSession, data_dir: str, output_dir: str | No
     The report needs only the part of the fact that comes from events, so that is what is stored
     and registered, as ``fact_daily_plays``.
     """
-    name = "fact_daily_plays"
-    fact = facts.event_fact(read_events(spark, data_dir))
-    replace_parquet(fact, f"{output_or_fresh(spark, output_dir)}/{name}").createOrReplaceTempView(name)
-    return viewer_report(spark, name)
+    build_daily_plays(spark, data_dir, output_dir).createOrReplaceTempView("fact_daily_plays")
+    return viewer_report(spark, "fact_daily_plays")
+
+
+def human_viewer_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The viewer report without the visitors that look like bots or kiosks."""
+    facts.event_fact(without_automated(read_events(spark, data_dir))).createOrReplaceTempView("human_daily_plays")
+    return viewer_report(spark, "human_daily_plays")
 
 
 def refresh_warehouse(

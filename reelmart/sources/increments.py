@@ -16,7 +16,8 @@ from reelmart import feeds
 from reelmart.functions.measures import hash_bucket
 from reelmart.operators import dimensions, facts, snapshots
 from reelmart.operators.events import with_date
-from reelmart.operators.keyed import join_lookup, union_all
+from reelmart.operators.frames import union_all
+from reelmart.operators.keyed import join_lookup
 from reelmart.schemas import STATS_FIELDS
 from reelmart.sources.merging import fold_in
 from reelmart.sources.store import Load, Table, TableStore

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart import feeds
-from reelmart.operators.keyed import where_filled
+from reelmart.operators.frames import where_filled
 from reelmart.operators.raw_files import locate
 from reelmart.sources.folders import Folder
 from reelmart.sources.inputs import read_table

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from reelmart import feeds
 from reelmart.functions.times import utc_date
-from reelmart.operators.keyed import join_lookup, union_all
+from reelmart.operators.frames import union_all
+from reelmart.operators.keyed import join_lookup
 from reelmart.operators.pages import event_batches
 from reelmart.operators.responses import RESPONSE_KEY, accepted_responses, rejected_responses
 from reelmart.sources.merging import append_missing

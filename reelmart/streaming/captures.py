@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reelmart import feeds
 from reelmart.functions.times import utc_date
-from reelmart.operators.keyed import union_all
+from reelmart.operators.frames import union_all
 from reelmart.operators.responses import RESPONSE_KEY
 from reelmart.operators.snapshots import pair_with_engagement, stamped
 from reelmart.sources import raw_zone

@@ -7,6 +7,7 @@ from reelmart.plans import (
     incremental,
     ingestion,
     media_reports,
+    models,
     quality,
     raw_files,
     tables,
@@ -28,6 +29,8 @@ JOBS = [
     (ingestion.ingest_outcomes, "request_outcomes"),
     (ingestion.event_run_counts, "run_event_counts"),
     (ingestion.api_error_rates, "error_rates"),
+    (ingestion.accept_responses, "response_verdicts"),
+    (ingestion.audit_event_pages, "page_ledger"),
     (raw_files.compact_raw_zone, "packed_files"),
     (raw_files.load_metadata_files, "metadata_file_assets"),
     (raw_files.load_stats_files, "stats_file_rows"),
@@ -42,17 +45,21 @@ JOBS = [
     (tables.dedupe_polled_events, "deduplicated_events"),
     (tables.build_fact_as_of, "fact_as_of"),
     (tables.build_media_history, "media_history"),
+    (tables.build_daily_plays, "daily_plays"),
+    (tables.build_fact_deduplicated, "fact_deduplicated"),
     (warehouse.media_viewer_report, "viewer_report"),
     (warehouse.refresh_warehouse, "labelled_raw_fact"),
     (warehouse.captures_to_report, "captured_media_summary"),
     (warehouse.validate_star, "star_checks"),
     (warehouse.adhoc_star_sql, "channel_by_country"),
+    (warehouse.human_viewer_report, "human_viewer_report"),
     (incremental.upsert_dim_media, "upserted_dim_media"),
     (quality.orphan_media_report, "orphan_media"),
     (quality.snapshot_freshness, "snapshot_freshness"),
     (quality.event_field_profile, "event_field_profile"),
     (quality.poll_overlap_report, "poll_overlap"),
     (quality.reconcile_play_counts, "play_count_coverage"),
+    (quality.poll_gap_report, "poll_gaps"),
     (media_reports.asset_inventory, "asset_inventory"),
     (media_reports.channel_scorecard, "channel_scorecard"),
     (media_reports.engagement_cube, "engagement_cube"),
@@ -65,6 +72,10 @@ JOBS = [
     (media_reports.media_dropoff_points, "dropoff_points"),
     (media_reports.media_launch_curve, "launch_curves"),
     (media_reports.play_spikes, "play_spikes"),
+    (media_reports.preferred_media_assets, "preferred_assets"),
+    (media_reports.latest_media_stats, "latest_stats"),
+    (media_reports.channel_retention_curve, "retention_curves"),
+    (media_reports.relabel_impact, "relabel_impact"),
     (audience_reports.rolling_unique_viewers, "rolling_reach"),
     (audience_reports.new_vs_returning_viewers, "new_and_returning"),
     (audience_reports.visitor_cohort_retention, "cohort_retention"),
@@ -73,7 +84,10 @@ JOBS = [
     (audience_reports.audience_overlap, "shared_audiences"),
     (audience_reports.next_media_transitions, "transitions"),
     (audience_reports.visitor_households, "households"),
+    (audience_reports.household_reach, "household_reach"),
+    (audience_reports.first_touch_attribution, "first_touch"),
     (audience_reports.media_pagerank, "media_pagerank"),
+    (models.flag_automated_viewers, "automation_scores"),
     (star.stream_daily_fact, "fact_media_engagement"),
     (star.stream_dim_visitor, "dim_visitor"),
     (star.stream_latest_stats, "latest_stats"),
