@@ -33,10 +33,21 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for name, job in find_jobs().items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        command = commands.add_parser(
+            name, help=description.splitlines()[0], description=description
+        )
         command.set_defaults(job=job)
         command.add_argument("data_dir", help="the folder with the input tables")
-        command.add_argument("--save", metavar="PATH", help="write the result as Parquet instead of showing it")
+        command.add_argument(
+            "--save", metavar="PATH", help="write the result as Parquet instead of showing it"
+        )
+        command.add_argument(
+            "--show",
+            type=int,
+            default=20,
+            metavar="N",
+            help="the number of rows to show; 0 for none",
+        )
         for parameter in _options(job):
             _add_option(command, parameter)
     return parser
@@ -44,12 +55,12 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
-    job, save = options.pop("job"), options.pop("save")
+    job, save, show = (options.pop(name) for name in ("job", "save", "show"))
     result = job(SparkSession.builder.appName(f"reelmart {job.__name__}").getOrCreate(), **options)
     if save:
         replace_parquet(result, save)
-    else:
-        result.show()
+    elif show:
+        result.show(show)
 
 
 def _options(job: Callable) -> list[inspect.Parameter]:

@@ -88,10 +88,14 @@ def field_types(record: Column) -> Column:
             .when(first.isin("t", "f"), "boolean")
             .otherwise("number")
         )
-        return F.struct(F.substr(entry["key"], F.lit(2)).alias("field"), json_type.alias("json_type"))
+        return F.struct(
+            F.substr(entry["key"], F.lit(2)).alias("field"), json_type.alias("json_type")
+        )
 
     def last_of_each(entries: Column) -> Column:
-        return F.filter(entries, lambda e, i: F.array_position(entries["field"], e["field"]) == i + 1)
+        return F.filter(
+            entries, lambda e, i: F.array_position(entries["field"], e["field"]) == i + 1
+        )
 
     backwards = F.reverse(F.transform(F.map_entries(decode(marked, "map<string, string>")), typed))
     return F.get(F.transform(F.array(backwards), last_of_each), 0)

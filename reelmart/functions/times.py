@@ -22,7 +22,9 @@ def instant(text: Column) -> Column:
     """ISO-8601 ``text`` as a timestamp, null if unreadable. No offset means UTC."""
 
     def part(group: int, default: str) -> Column:
-        return F.coalesce(F.nullif(F.regexp_extract(text, _ABRIDGED, group), F.lit("")), F.lit(default))
+        return F.coalesce(
+            F.nullif(F.regexp_extract(text, _ABRIDGED, group), F.lit("")), F.lit(default)
+        )
 
     completed = F.concat(
         F.substring(text, 1, 10),

@@ -24,7 +24,7 @@ def viewing_days(events: DataFrame) -> DataFrame:
 
 
 def rolling_reach(events: DataFrame, spans: Sequence[int] = (7, 28)) -> DataFrame:
-    """Distinct viewers of each video on each day it was watched, and over the ``spans`` ending then.
+    """Distinct viewers per video and day it was watched, and over the ``spans`` that end then.
 
     A viewing keeps its viewer in a span until the span has passed or their next viewing takes over.
     Counting these entries and exits makes reach a running sum, with no set of viewers to hold.
@@ -50,7 +50,7 @@ def rolling_reach(events: DataFrame, spans: Sequence[int] = (7, 28)) -> DataFram
 
 
 def new_and_returning(events: DataFrame) -> DataFrame:
-    """Each video's daily viewers, split into new visitors, visitors new to it, and repeat viewers."""
+    """Each video's daily viewers as new visitors, visitors new to it, and repeat viewers."""
     days = viewing_days(events)
     debuts = days.groupBy("visitor_key").agg(F.min("date").alias("debut"))
     first_viewing = F.min("date").over(Window.partitionBy("media_id", "visitor_key"))
@@ -67,7 +67,9 @@ def new_and_returning(events: DataFrame) -> DataFrame:
 
 def cohort_retention(events: DataFrame) -> DataFrame:
     """For the visitors who first came in each week: how many were active in each week since."""
-    weeks = with_date(events, "visitor_key", "date").select("visitor_key", week_start(F.col("date")).alias("week"))
+    weeks = with_date(events, "visitor_key", "date").select(
+        "visitor_key", week_start(F.col("date")).alias("week")
+    )
     week_number = (F.datediff("week", "cohort_week") / 7).cast("int")
     active = (
         weeks.distinct()
@@ -76,7 +78,9 @@ def cohort_retention(events: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("active_visitors"))
     )
     # Every member is active in week 0, so no week has more.
-    sized = active.withColumn("cohort_size", F.max("active_visitors").over(Window.partitionBy("cohort_week")))
+    sized = active.withColumn(
+        "cohort_size", F.max("active_visitors").over(Window.partitionBy("cohort_week"))
+    )
     return sized.withColumn("retention", F.col("active_visitors") / F.col("cohort_size"))
 
 
@@ -85,7 +89,11 @@ def visitor_profiles(events: DataFrame) -> DataFrame:
     known = with_date(events, "visitor_key")
     facets = known.groupingSets(
         [["visitor_key", "media_id"], ["visitor_key", "date"]], "visitor_key", "media_id", "date"
-    ).agg((F.grouping("date") == 0).alias("is_day"), F.count("*").alias("plays"), *share_sums("percent_viewed"))
+    ).agg(
+        (F.grouping("date") == 0).alias("is_day"),
+        F.count("*").alias("plays"),
+        *share_sums("percent_viewed"),
+    )
 
     def over_days(name: str) -> Column:
         return F.sum(F.when(F.col("is_day"), F.col(name)))
@@ -121,14 +129,20 @@ def _rank_of_play_counts(events: DataFrame) -> DataFrame:
 
 
 def first_touch(events: DataFrame) -> DataFrame:
-    """Credit each visitor, with all their plays, to the site and campaign of their first viewing."""
-    visitors = with_time(events, "visitor_key", "time").groupBy("visitor_key").agg(
-        F.min(F.struct("time", "embed_url")).alias("first"),
-        F.max("time").alias("last_time"),
-        F.count("*").alias("plays"),
+    """Credit each visitor and all their plays to the site and campaign of their first viewing."""
+    visitors = (
+        with_time(events, "visitor_key", "time")
+        .groupBy("visitor_key")
+        .agg(
+            F.min(F.struct("time", "embed_url")).alias("first"),
+            F.max("time").alias("last_time"),
+            F.count("*").alias("plays"),
+        )
     )
     came_back = seconds_between(F.col("first.time"), F.col("last_time")) >= SECONDS_PER_DAY
     sources = visitors.groupBy(*placement(F.col("first.embed_url"))).agg(
-        F.count("*").alias("visitors"), F.sum("plays").alias("plays"), F.count_if(came_back).alias("returning_visitors")
+        F.count("*").alias("visitors"),
+        F.sum("plays").alias("plays"),
+        F.count_if(came_back).alias("returning_visitors"),
     )
     return sources.withColumn("return_rate", F.col("returning_visitors") / F.col("visitors"))

@@ -39,14 +39,18 @@ def segments(events: DataFrame, count: int = 5, seed: int = 7) -> DataFrame:
         return visitors.withColumn("segment", F.lit(0))
 
     logged = visitors.withColumns({"log_plays": F.log1p("plays"), "log_videos": F.log1p("videos")})
-    points = VectorAssembler(inputCols=["log_plays", "log_videos", "avg_share"], outputCol="raw").transform(logged)
-    scaled = StandardScaler(inputCol="raw", outputCol="features", withMean=True).fit(points).transform(points)
+    features = ["log_plays", "log_videos", "avg_share"]
+    points = VectorAssembler(inputCols=features, outputCol="raw").transform(logged)
+    scaler = StandardScaler(inputCol="raw", outputCol="features", withMean=True).fit(points)
+    scaled = scaler.transform(points)
     # Unlike the default solver, "row" copes with fewer distinct points than segments.
     model = KMeans(k=count, seed=seed, maxIter=100, tol=0.01, solver="row").fit(scaled)
 
     centres = [tuple(centre) for centre in model.clusterCenters()]
     numbers = F.lit([sorted(centres).index(centre) for centre in centres])
-    return model.transform(scaled).select(*visitors.columns, F.get(numbers, F.col("prediction")).alias("segment"))
+    return model.transform(scaled).select(
+        *visitors.columns, F.get(numbers, F.col("prediction")).alias("segment")
+    )
 
 
 def automation_scores(events: DataFrame, limits: dict[str, float] = AUTOMATION_LIMITS) -> DataFrame:
@@ -65,7 +69,13 @@ def automation_scores(events: DataFrame, limits: dict[str, float] = AUTOMATION_L
     facets = (
         views.withColumn("hour", time_slot(F.col("time"), 3600))
         .withColumn("day", F.floor(hour / 24))
-        .groupingSets([["visitor_id", facet] for facet in ("media_id", "day", "hour")], "visitor_id", "media_id", "day", "hour")
+        .groupingSets(
+            [["visitor_id", facet] for facet in ("media_id", "day", "hour")],
+            "visitor_id",
+            "media_id",
+            "day",
+            "hour",
+        )
         .agg((F.grouping("media_id") == 0).alias("is_video"), F.count("*").alias("views"))
     )
 
@@ -80,13 +90,23 @@ def automation_scores(events: DataFrame, limits: dict[str, float] = AUTOMATION_L
         F.max(views_with("hour")).alias("peak_hourly_views"),
     )
     strength = F.greatest(F.lit(0.0), *(F.col(name) / limit for name, limit in limits.items()))
-    reasons = F.array_compact(F.array(*(F.when(F.col(name) >= limit, name) for name, limit in limits.items())))
+    reasons = F.array_compact(
+        F.array(*(F.when(F.col(name) >= limit, name) for name, limit in limits.items()))
+    )
     return signs.withColumns(
-        {"score": strength / (1 + strength), "is_automated": strength >= 1, "reasons": F.array_join(reasons, ",")}
+        {
+            "score": strength / (1 + strength),
+            "is_automated": strength >= 1,
+            "reasons": F.array_join(reasons, ","),
+        }
     )
 
 
 def without_automated(events: DataFrame) -> DataFrame:
     """The events that do not come from a visitor flagged by ``automation_scores``."""
-    flagged = automation_scores(events).where("is_automated").select(F.col("visitor_id").alias("visitor_key"))
+    flagged = (
+        automation_scores(events)
+        .where("is_automated")
+        .select(F.col("visitor_id").alias("visitor_key"))
+    )
     return join_lookup(events, flagged, ["visitor_key"], "left_anti")

@@ -7,7 +7,12 @@ from reelmart.functions.assets import asset_rank, best_asset
 from reelmart.functions.file_names import file_stamp
 from reelmart.functions.times import SECONDS_PER_DAY, time_slot, utc_date
 from reelmart.operators.frames import where_filled
-from reelmart.operators.keyed import greatest_per_key, join_lookup, with_previous, with_running_totals
+from reelmart.operators.keyed import (
+    greatest_per_key,
+    join_lookup,
+    with_previous,
+    with_running_totals,
+)
 from reelmart.operators.snapshots import current_metadata, latest_snapshots, stamped
 
 
@@ -17,11 +22,19 @@ def media_history(metadata: DataFrame) -> DataFrame:
         F.col("hashed_id").alias("media_id"),
         file_stamp(F.col("source_file")).alias("stamp"),
         "source_file",
-        F.struct(F.col("name").alias("title"), F.col("project.name").alias("channel")).alias("labels"),
+        F.struct(F.col("name").alias("title"), F.col("project.name").alias("channel")).alias(
+            "labels"
+        ),
+    )
+    readings = greatest_per_key(
+        where_filled(snapshots, "media_id", "stamp"), ["media_id", "stamp"], "source_file"
     )
-    readings = greatest_per_key(where_filled(snapshots, "media_id", "stamp"), ["media_id", "stamp"], "source_file")
 
-    along_time = {"keys": ["media_id"], "order": ["stamp"], "block": time_slot(F.col("stamp"), SECONDS_PER_DAY)}
+    along_time = {
+        "keys": ["media_id"],
+        "order": ["stamp"],
+        "block": time_slot(F.col("stamp"), SECONDS_PER_DAY),
+    }
     compared = with_previous(readings, **along_time, before=F.col("labels"))
     changes = compared.where(~F.col("before").eqNullSafe(F.col("labels")))
     numbered = with_running_totals(changes, **along_time, version=F.lit(1))
@@ -65,7 +78,12 @@ def asset_inventory(metadata: DataFrame) -> DataFrame:
 def stats_growth(stats: DataFrame) -> DataFrame:
     """Plays and hours gained between polling days, from lifetime counters that may be reset."""
     readings = where_filled(stamped(stats), "play_count").select(
-        "media_id", utc_date(F.col("stamp")).alias("date"), "stamp", "source_file", "play_count", "hours_watched"
+        "media_id",
+        utc_date(F.col("stamp")).alias("date"),
+        "stamp",
+        "source_file",
+        "play_count",
+        "hours_watched",
     )
     daily = greatest_per_key(readings, ["media_id", "date"], "stamp", "source_file")
 
@@ -89,22 +107,28 @@ def stats_growth(stats: DataFrame) -> DataFrame:
 
 
 def dropoff_points(engagement: DataFrame) -> DataFrame:
-    """From each video's latest viewing curve: its steepest fall, and where half the audience is gone."""
+    """The steepest fall of each video's latest curve, and where half its audience is gone."""
     curve = F.col("engagement_data")
     opening = F.get(curve, 0)
-    losses = F.transform(curve, lambda views, position: F.try_subtract(F.get(curve, position - 1), views))
+    losses = F.transform(
+        curve, lambda views, position: F.try_subtract(F.get(curve, position - 1), views)
+    )
     halved = F.transform(curve, lambda views: views <= F.shiftright(opening, 1))
 
     def first_position(values: Column, wanted: Column) -> Column:
         return (F.nullif(F.array_position(values, wanted), F.lit(0)) - 1).cast("int")
 
     worst_loss = F.array_max("losses")
-    return _latest_curves(engagement).withColumn("losses", losses).select(
-        "media_id",
-        F.size(curve).alias("slices"),
-        first_position(F.col("losses"), worst_loss).alias("worst_slice"),
-        (worst_loss / opening).alias("worst_loss_share"),
-        first_position(halved, F.lit(True)).alias("half_slice"),
+    return (
+        _latest_curves(engagement)
+        .withColumn("losses", losses)
+        .select(
+            "media_id",
+            F.size(curve).alias("slices"),
+            first_position(F.col("losses"), worst_loss).alias("worst_slice"),
+            (worst_loss / opening).alias("worst_loss_share"),
+            first_position(halved, F.lit(True)).alias("half_slice"),
+        )
     )
 
 
@@ -121,7 +145,9 @@ def retention_curves(engagement: DataFrame, metadata: DataFrame, steps: int = 10
             "media_id",
             (F.col("step") / steps).alias("position"),
             F.get(curve, 0).cast("double").alias("opening"),
-            F.get(curve, F.floor(F.col("step") * (F.size(curve) - 1) / steps).cast("int")).cast("double").alias("views"),
+            F.get(curve, F.floor(F.col("step") * (F.size(curve) - 1) / steps).cast("int"))
+            .cast("double")
+            .alias("views"),
         )
     )
     channels = current_metadata(metadata, channel=F.col("project.name"))

@@ -26,14 +26,25 @@ def media_state(
 ) -> DataFrame:
     """Per video, its best ``description`` and its latest ``counters``; either may be null."""
     counters = F.struct("source_file", *STATS_MEASURES).alias("counters")
-    candidates = [_descriptions(metadata, preference), with_media_id(stats).select("media_id", counters)]
+    candidates = [
+        _descriptions(metadata, preference),
+        with_media_id(stats).select("media_id", counters),
+    ]
     return fold_media_state(union_all(candidates))
 
 
-def preferred_assets(metadata: DataFrame, preference: Sequence[str] = ASSET_PREFERENCE) -> DataFrame:
-    """Each video's best asset: its ``url``, the rank of its type, and the snapshot that lists it."""
-    best = _descriptions(metadata, preference).groupBy("media_id").agg(F.max("description").alias("best"))
-    return best.select("media_id", "best.url", (-F.col("best.merit")).alias("asset_rank"), "best.source_file")
+def preferred_assets(
+    metadata: DataFrame, preference: Sequence[str] = ASSET_PREFERENCE
+) -> DataFrame:
+    """Each video's best asset: its ``url``, the rank of its type, and the snapshot it is in."""
+    best = (
+        _descriptions(metadata, preference)
+        .groupBy("media_id")
+        .agg(F.max("description").alias("best"))
+    )
+    return best.select(
+        "media_id", "best.url", (-F.col("best.merit")).alias("asset_rank"), "best.source_file"
+    )
 
 
 def _descriptions(metadata: DataFrame, preference: Sequence[str]) -> DataFrame:
@@ -99,7 +110,9 @@ def visitor_state(events: DataFrame) -> DataFrame:
     candidates = with_time(events).select(
         F.col("visitor_key").alias("visitor_id"),
         F.when(F.col("ip").isNotNull(), F.struct(seen_at, "ip")).alias("first_ip"),
-        F.when(F.col("country").isNotNull(), F.struct(seen_at, "ip", "country")).alias("first_country"),
+        F.when(F.col("country").isNotNull(), F.struct(seen_at, "ip", "country")).alias(
+            "first_country"
+        ),
     )
     return fold_visitor_state(candidates)
 
@@ -113,7 +126,9 @@ def fold_visitor_state(states: DataFrame) -> DataFrame:
 
 def visitor_rows(state: DataFrame) -> DataFrame:
     """The dimension's rows, the null visitor included."""
-    return state.select("visitor_id", F.col("first_ip.ip").alias("ip_address"), "first_country.country")
+    return state.select(
+        "visitor_id", F.col("first_ip.ip").alias("ip_address"), "first_country.country"
+    )
 
 
 def dim_visitor(events: DataFrame) -> DataFrame:

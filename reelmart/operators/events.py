@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from reelmart.functions.times import instant, written_date
 from reelmart.operators.frames import where_filled, with_parsed
 
-# Which copy of an event is its newest state: the one from the latest poll, then the furthest watched.
+# The newest state of an event is the copy from the latest poll, and then the furthest watched.
 _COPY_PRECEDENCE = ("source_file", "percent_viewed", "media_id", "visitor_key", "received_at")
 
 
 def with_date(events: DataFrame, *required: str) -> DataFrame:
-    """Add ``date``, the viewer's own calendar day, and keep rows where ``required`` are not null."""
+    """Add ``date``, the day as written, and keep rows where ``required`` are not null."""
     return where_filled(with_parsed(events, "date", written_date(F.col("received_at"))), *required)
 
 
@@ -64,4 +64,6 @@ def count_views(events: DataFrame, keys: Sequence[str], share: Column) -> DataFr
 
 def audiences(events: DataFrame) -> DataFrame:
     """Who watched what: the distinct ``(media_id, visitor_key)`` with neither null."""
-    return where_filled(events, "media_id", "visitor_key").select("media_id", "visitor_key").distinct()
+    return (
+        where_filled(events, "media_id", "visitor_key").select("media_id", "visitor_key").distinct()
+    )

@@ -1,7 +1,7 @@
 """The daily engagement fact: plays per video, visitor and date, with the video's own measures.
 
-``play_rate``, ``total_watch_time`` and ``watched_percent_media`` describe the whole video and repeat
-on each of its rows, so they must not be summed.
+``play_rate``, ``total_watch_time`` and ``watched_percent_media`` describe the whole video and
+repeat on each of its rows, so they must not be summed.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -45,7 +45,9 @@ def event_fact(events: DataFrame) -> DataFrame:
 def media_measures(stats: DataFrame, engagement: DataFrame) -> DataFrame:
     """One row per video with the measures of its latest snapshot in each feed."""
     candidates = _measure_candidates(with_media_id(stats), with_media_id(engagement), "source_file")
-    latest = candidates.groupBy("media_id").agg(F.max("stats").alias("stats"), F.max("curve").alias("curve"))
+    latest = candidates.groupBy("media_id").agg(
+        F.max("stats").alias("stats"), F.max("curve").alias("curve")
+    )
     return latest.select("media_id", *_measure_columns())
 
 
@@ -67,7 +69,9 @@ def fact_as_of(events: DataFrame, stats: DataFrame, engagement: DataFrame) -> Da
     """
     snapshots = _measure_candidates(stamped(stats), stamped(engagement), "stamp", "source_file")
     stamp = F.coalesce("stats.stamp", "curve.stamp")
-    watched = with_date(events, "media_id", "date").select("media_id", "date", F.lit(True).alias("watched"))
+    watched = with_date(events, "media_id", "date").select(
+        "media_id", "date", F.lit(True).alias("watched")
+    )
     so_far = Window.partitionBy("media_id").orderBy("date")
     timeline = (
         union_all([snapshots.withColumn("date", utc_date(stamp)), watched.distinct()])
@@ -84,7 +88,9 @@ def _measure_candidates(stats: DataFrame, engagement: DataFrame, *precedence: st
     """Both feeds in one frame, each snapshot as a struct that sorts by ``precedence``."""
     return union_all(
         [
-            stats.select("media_id", F.struct(*precedence, "play_rate", "hours_watched").alias("stats")),
+            stats.select(
+                "media_id", F.struct(*precedence, "play_rate", "hours_watched").alias("stats")
+            ),
             engagement.select("media_id", F.struct(*precedence, "engagement").alias("curve")),
         ]
     )
@@ -104,5 +110,10 @@ def _mean_share() -> Column:
 
 def _fact_columns(rows: DataFrame) -> DataFrame:
     return rows.select(
-        *FACT_GRAIN, "play_count", "play_rate", "total_watch_time", _mean_share(), "watched_percent_media"
+        *FACT_GRAIN,
+        "play_count",
+        "play_rate",
+        "total_watch_time",
+        _mean_share(),
+        "watched_percent_media",
     )

@@ -1,16 +1,20 @@
 """Forecasts of each video's daily plays, set against the plays that then came."""
 
+from collections import defaultdict
+from collections.abc import Callable
 from datetime import date, timedelta
+from statistics import median
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.functions.measures import total
+from reelmart.operators.frames import where_filled
 from reelmart.operators.viewing import plays_per_day
 from reelmart.scratch import materialize
 
 _WEEK = 7
-_PROFILE_WEEKS = 8
+_HISTORY_DAYS = 8 * _WEEK
 _DAILY_DECAY = 0.95
 
 # A video's last week outweighs its long-run level once it holds more than this many plays.
@@ -18,44 +22,69 @@ _PRIOR_PLAYS = 15
 
 
 def forecast_plays(events: DataFrame, start: date, days: int = _WEEK) -> DataFrame:
-    """``forecast_plays`` and ``actual_plays`` for ``days`` from ``start``, per video known before it.
+    """Forecast and actual plays for ``days`` from ``start``, per video known before it.
 
-    A video's level blends its last week with a decaying average of its whole history, so busy
-    videos follow their latest trend and quiet ones are not thrown by a single play. The level is
-    scaled by the weekday pattern of all videos. The forecast is the median of a Poisson count with
-    that mean, since the median is what minimises the absolute error.
+    Each video's daily level is scaled by the weekday pattern of all videos. The forecast is about
+    the median of a Poisson count with that mean, since the median minimises the absolute error.
     """
     daily = materialize(plays_per_day(events))
-    weekday_factors = _weekday_factors(daily, start)
+    factors = _weekday_factors(daily, start)
     horizon = [start + timedelta(days=offset) for offset in range(days)]
 
     ago = F.datediff(F.lit(start), "date")
-    age, plays = F.when(ago > 0, ago), F.col("plays")
-    videos = (
-        daily.groupBy("media_id")
-        .agg(
-            F.max(age).alias("age"),
-            F.sum(plays * F.pow(F.lit(_DAILY_DECAY), age - 1)).alias("decayed"),
-            total(F.when(age <= _WEEK, plays)).alias("last_week"),
-            F.array(*(total(F.when(F.col("date") == day, plays)) for day in horizon)).alias("actuals"),
-        )
-        .where(F.col("age").isNotNull())
+    recent_day = F.when(ago.between(1, _HISTORY_DAYS), F.struct("plays", ago.alias("ago")))
+    actuals = [total(F.when(F.col("date") == day, F.col("plays"))) for day in horizon]
+    videos = daily.groupBy("media_id").agg(
+        F.max(F.when(ago > 0, ago)).alias("age"),
+        F.collect_list(recent_day).alias("history"),
+        F.array(*actuals).alias("actuals"),
     )
-    long_run = F.col("decayed") * (1 - _DAILY_DECAY) / (1 - F.pow(F.lit(_DAILY_DECAY), "age"))
-    level = long_run * (F.col("last_week") + _PRIOR_PLAYS) / (long_run * F.least("age", F.lit(_WEEK)) + _PRIOR_PLAYS)
-
-    def outlook(offset: int, day: date) -> Column:
-        return F.struct(
+    outlook = [
+        F.struct(
             F.lit(day).alias("date"),
             F.col("actuals")[offset].alias("actual_plays"),
-            F.floor(level * weekday_factors[day.weekday()] + 0.25).cast("double").alias("forecast_plays"),
+            F.floor(F.col("level") * factors[day.weekday()] + 0.25)
+            .cast("double")
+            .alias("forecast_plays"),
         )
+        for offset, day in enumerate(horizon)
+    ]
+    return _with_level(where_filled(videos, "age")).select("media_id", F.inline(F.array(*outlook)))
+
+
+def _with_level(videos: DataFrame) -> DataFrame:
+    """Add each video's expected plays per day, from its ``age`` and recent ``history``.
+
+    The last week is blended with a decaying average, so busy videos follow their latest trend and
+    quiet ones are not thrown by a single play. A burst counts for little more than twice the
+    video's third best day.
+    """
+    third_best = F.get(F.sort_array("history.plays", asc=False), 2)
+
+    def weighted_plays(weight: Callable[[Column], Column]) -> Column:
+        def add(so_far: Column, day: Column) -> Column:
+            return so_far + F.least(day["plays"], F.col("ceiling")) * weight(day["ago"])
+
+        return F.aggregate("history", F.lit(0.0), add)
 
-    return videos.select("media_id", F.inline(F.array(*(outlook(*day) for day in enumerate(horizon)))))
+    known_days = F.least("age", F.lit(_HISTORY_DAYS))
+    decayed = weighted_plays(lambda ago: _DAILY_DECAY ** (ago - 1))
+    last_week = weighted_plays(lambda ago: (ago <= _WEEK).cast("int"))
+    usual = F.col("long_run") * F.least("age", F.lit(_WEEK))
+    return (
+        videos.withColumn("ceiling", 2 * F.coalesce(third_best, F.lit(0)) + 3)
+        .withColumn("long_run", decayed * (1 - _DAILY_DECAY) / (1 - _DAILY_DECAY**known_days))
+        .withColumn(
+            "level", F.col("long_run") * (last_week + _PRIOR_PLAYS) / (usual + _PRIOR_PLAYS)
+        )
+    )
 
 
 def _weekday_factors(daily: DataFrame, start: date) -> list[float]:
-    """How busy each weekday was in the last weeks, from Monday on; 1 is an average day."""
-    recent = daily.where(F.datediff(F.lit(start), "date").between(1, _PROFILE_WEEKS * _WEEK))
-    sums = recent.agg(*(total(F.when(F.weekday("date") == day, F.col("plays"))) + 1 for day in range(_WEEK))).first()
-    return [_WEEK * plays / sum(sums) for plays in sums]
+    """How busy each weekday typically was in the last weeks, from Monday on; 1 is the average."""
+    recent = daily.where(F.datediff(F.lit(start), "date").between(1, _HISTORY_DAYS))
+    totals = defaultdict(list)
+    for day, plays in recent.groupBy("date").agg(F.sum("plays")).collect():
+        totals[day.weekday()].append(plays)
+    typical = [median(totals[weekday] or [0]) + 1 for weekday in range(_WEEK)]
+    return [_WEEK * plays / sum(typical) for plays in typical]

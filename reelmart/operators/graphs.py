@@ -1,16 +1,13 @@
 """Graph algorithms as repeated joins and aggregations.
 
-Each round is written to the shared folder before the next starts. That keeps the plans short, and
-a lost executor costs one round at most. The Spark driver sees only counts and sums.
+Iterations are saved to the shared folder as they go. That keeps the plans short, and a lost
+executor costs only the iterations since the last save. Nothing but a few sums is ever collected.
 """
 
-from dataclasses import dataclass
-from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.functions.measures import total, uniform_draw
 from reelmart.operators.frames import union_all
 from reelmart.operators.keyed import join_lookup
 from reelmart.scratch import materialize
@@ -18,147 +15,79 @@ from reelmart.scratch import materialize
 _STEPS_PER_SAVE = 5
 
 
-def pagerank(nodes: DataFrame, edges: DataFrame, rounds: int = 20, damping: float = 0.85) -> DataFrame:
-    """The ``score`` of each ``node`` after ``rounds``, along ``(node, neighbour, share)`` edges.
+def pagerank(
+    nodes: DataFrame, edges: DataFrame, iterations: int = 20, damping: float = 0.85
+) -> DataFrame:
+    """Each ``node`` with its ``score``, spread along ``(node, neighbour, share)`` edges.
 
     The shares of a node's edges add up to 1, and a node without edges hands its score to all.
 
-    Each round gives every node an equal part of whatever was not passed along edges. Waiting for
-    that amount would stall every round. Instead one unit per node is sent along the edges, and the
-    *wave* left after each step is kept. The score is the sum of the waves, each weighted by the
-    equal part that set out that many rounds before the end.
+    Each iteration gives every node an equal part of whatever was not passed along edges. Waiting
+    for that amount would stall every iteration. Instead one unit per node is sent along the edges,
+    and the *wave* left after each step is kept. The score is the sum of the waves, each weighted by
+    the equal part that set out that many iterations before the end.
     """
     edges = materialize(edges)
     wave = materialize(nodes.select("node", F.lit(1.0).alias("amount")))
     passed_on = F.sum(damping * F.col("amount") * F.col("share")).alias("amount")
     saved, pending = [wave.withColumn("step", F.lit(0))], []
-    for step in range(1, rounds + 1):
-        wave = join_lookup(edges, wave, ["node"], "inner").groupBy(F.col("neighbour").alias("node")).agg(passed_on)
+    for step in range(1, iterations + 1):
+        wave = (
+            join_lookup(edges, wave, ["node"], "inner")
+            .groupBy(F.col("neighbour").alias("node"))
+            .agg(passed_on)
+        )
         pending.append(wave.withColumn("step", F.lit(step)))
-        if len(pending) == _STEPS_PER_SAVE or step == rounds:
+        if len(pending) == _STEPS_PER_SAVE or step == iterations:
             saved.append(materialize(union_all(pending)))
             wave, pending = saved[-1].where(F.col("step") == step).drop("step"), []
 
     waves = union_all(saved)
     mass = dict(waves.groupBy("step").agg(F.sum("amount")).collect())
-    # Scores sum to 1 after every round, which fixes each equal part. The newest comes first.
+    # Scores sum to 1 after every iteration, which fixes each equal part. The newest comes first.
     parts: list[float] = []
-    for _ in range(rounds + 1):
+    for _ in range(iterations + 1):
         under_way = sum(part * mass.get(step, 0) for step, part in enumerate(parts, start=1))
         parts.insert(0, (1 - under_way) / mass.get(0, 1))
-    return waves.groupBy("node").agg(F.sum(F.col("amount") * F.get(F.lit(parts), F.col("step"))).alias("score"))
-
-
-def communities(edges: DataFrame, tolerance: float = 0.01) -> DataFrame:
-    """A ``group`` per ``node`` of the ``(node, neighbour, weight)`` edges, taken as undirected.
-
-    The Louvain method (Blondel et al., 2008): nodes move to the neighbouring group that raises
-    modularity most; then groups become the nodes of a smaller graph, and so on, until a level
-    gains less than ``tolerance``.
-    """
-    graph = materialize(_sum_weights(edges.union(edges.select("neighbour", "node", "weight"))))
-    volume = graph.agg(total("weight")).first()[0]
-    merges: list[DataFrame] = []
-    while True:
-        degrees = graph.groupBy("node").agg(F.sum("weight").alias("degree"))
-        start = _assess(graph, degrees.withColumn("group", F.col("node")), volume)
-        best = _move_nodes(graph, start, volume, tolerance)
-        merges.append(best.nodes.select("node", "group"))
-        if best.modularity - start.modularity < 5 * tolerance:
-            return follow_merges(merges)
-        graph = materialize(_sum_weights(contract(graph, merges[-1])))
-
-
-@dataclass(frozen=True)
-class _Grouping:
-    """Nodes with their ``group`` and ``preferred`` group; ``headroom`` sums what moving would gain."""
-
-    nodes: DataFrame
-    modularity: float
-    headroom: float
-
-
-def _move_nodes(graph: DataFrame, best: _Grouping, volume: float, tolerance: float) -> _Grouping:
-    """Let nodes move until modularity stops rising.
-
-    Nodes that all move at once can swap places for ever. So only a random part of them moves, the
-    part shrinks when a sweep gains little, and a sweep that loses is thrown away.
-    """
-    moving = 0.75
-    for sweep in count():
-        if best.headroom < 2 * tolerance or moving < 0.05:
-            return best
-        group = F.when(uniform_draw("node", sweep) < moving, F.col("preferred")).otherwise(F.col("group"))
-        trial = _assess(graph, best.nodes.select("node", "degree", group.alias("group")), volume)
-        if trial.modularity - best.modularity < tolerance:
-            moving /= 4
-        best = max(best, trial, key=lambda grouping: grouping.modularity)
-
-
-def _assess(graph: DataFrame, nodes: DataFrame, volume: float) -> _Grouping:
-    """Score each node's own and neighbouring groups by what it adds to modularity there."""
-    is_loop = F.col("node") == F.col("neighbour")
-    pulls = join_lookup(graph, nodes.select(F.col("node").alias("neighbour"), "group"), ["neighbour"])
-    options = (
-        pulls.groupBy("node", "group")
-        .agg(total(F.when(~is_loop, F.col("weight"))).alias("pull"), F.sum(F.when(is_loop, F.col("weight"))).alias("loop"))
-    )
-    options = union_all([options, nodes.select("node", "group", F.lit(0).alias("pull"))])
-    sizes = nodes.groupBy("group").agg(F.sum("degree").alias("group_degree"))
-    placed = join_lookup(join_lookup(options, sizes, ["group"]), nodes.withColumnRenamed("group", "own"), ["node"])
-
-    is_own, degree = F.col("group") == F.col("own"), F.col("degree").cast("double")
-    others = F.col("group_degree") - F.when(is_own, degree).otherwise(0)
-    fit = F.col("pull") - degree * others / volume
-    assessed = materialize(
-        placed.groupBy("node", "degree", F.col("own"))
-        .agg(
-            F.max(F.struct(fit.alias("fit"), is_own, "group")).alias("best"),
-            F.max(F.when(is_own, fit)).alias("own_fit"),
-            total("loop").alias("loop"),
-        )
-        .select(
-            "node",
-            "degree",
-            F.col("own").alias("group"),
-            F.col("best.group").alias("preferred"),
-            ((F.col("own_fit") + F.col("loop") - degree * degree / volume) / volume).alias("modularity"),
-            (2 * (F.col("best.fit") - F.col("own_fit")) / volume).alias("headroom"),
-        )
-    )
-    return _Grouping(assessed, *assessed.agg(total("modularity"), total("headroom")).first())
-
-
-def _sum_weights(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("node", "neighbour").agg(F.sum("weight").alias("weight"))
+    weighted = F.col("amount") * F.get(F.lit(parts), F.col("step"))
+    return waves.groupBy("node").agg(F.sum(weighted).alias("score"))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """A ``group`` per ``node`` of the undirected ``(node, neighbour)`` edges, equal within a component.
+    """A ``group`` per ``node`` of the undirected ``(node, neighbour)`` edges, one per component.
 
-    Randomised contraction (Bögeholz, Brand and Todor, 2020): in each round every node merges into
-    the neighbour with the smallest hash. The graph shrinks by a constant factor each time, so even
-    a chain of millions of nodes takes only a few dozen rounds.
+    Randomised contraction (Bögeholz, Brand and Todor, 2020): in each iteration every node merges
+    into the neighbour with the smallest hash. The graph shrinks by a constant factor each time, so
+    even a chain of millions of nodes takes only a few dozen iterations.
     """
     merges: list[DataFrame] = []
     edges = materialize(_both_ways(edges))
     while not edges.isEmpty():
-        draws = [F.struct(F.xxhash64(F.lit(len(merges)), end), F.col(end).alias("id")) for end in edges.columns]
+        draws = [
+            F.struct(F.xxhash64(F.lit(len(merges)), end), F.col(end).alias("id"))
+            for end in edges.columns
+        ]
         merge = materialize(edges.groupBy("node").agg(F.min(F.least(*draws))["id"].alias("group")))
         merges.append(merge)
-        edges = materialize(contract(edges, merge).where(F.col("node") != F.col("neighbour")).distinct())
+        edges = materialize(
+            collapse(edges, merge).where(F.col("node") != F.col("neighbour")).distinct()
+        )
     return follow_merges(merges) if merges else edges.toDF("node", "group")
 
 
-def contract(edges: DataFrame, groups: DataFrame) -> DataFrame:
+def collapse(edges: DataFrame, groups: DataFrame) -> DataFrame:
     """``edges`` with both ``node`` and ``neighbour`` replaced by their group."""
     for end in ("node", "neighbour"):
-        edges = join_lookup(edges, groups.toDF(end, "group"), [end]).withColumn(end, F.col("group")).drop("group")
+        edges = (
+            join_lookup(edges, groups.toDF(end, "group"), [end])
+            .withColumn(end, F.col("group"))
+            .drop("group")
+        )
     return edges
 
 
 def follow_merges(merges: list[DataFrame]) -> DataFrame:
-    """The final ``group`` of each original node, given ``(node, group)`` for each round in turn."""
+    """The final ``group`` of each original node, given the ``(node, group)`` merges in turn."""
     final = merges[-1]
     for merge in reversed(merges[:-1]):
         followed = join_lookup(merge, final.toDF("group", "later"), ["group"])
@@ -169,7 +98,9 @@ def follow_merges(merges: list[DataFrame]) -> DataFrame:
 def name_groups(members: DataFrame) -> DataFrame:
     """Each ``node`` with the ``smallest`` member of its ``group`` and the group's ``size``."""
     members = materialize(members)
-    groups = members.groupBy("group").agg(F.min("node").alias("smallest"), F.count("*").alias("size"))
+    groups = members.groupBy("group").agg(
+        F.min("node").alias("smallest"), F.count("*").alias("size")
+    )
     return join_lookup(members, groups, ["group"]).select("node", "smallest", "size")
 
 

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.operators.events import audiences
-from reelmart.operators.graphs import connected_components, name_groups
 from reelmart.operators.frames import where_filled
+from reelmart.operators.graphs import connected_components, name_groups
 from reelmart.operators.keyed import join_lookup
 from reelmart.scratch import materialize
 
@@ -16,7 +16,9 @@ MAX_VISITORS_PER_ADDRESS = 20
 def households(events: DataFrame, max_visitors: int = MAX_VISITORS_PER_ADDRESS) -> DataFrame:
     """Each visitor with the smallest key of their household, and the household's size."""
     uses = materialize(
-        where_filled(events, "visitor_key").select(F.col("visitor_key").alias("node"), "ip").distinct()
+        where_filled(events, "visitor_key")
+        .select(F.col("visitor_key").alias("node"), "ip")
+        .distinct()
     )
     # Linking everyone at an address to one of them connects them just as all pairs would.
     homes = (

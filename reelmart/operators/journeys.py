@@ -19,11 +19,15 @@ _GAPS_PER_MOVE_SLOT = 8
 
 def session_pieces(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     """One row per visitor and slot of one gap's length. No session can end inside such a slot."""
-    return _slotted(events, gap_seconds).groupBy("visitor_id", "slot").agg(
-        F.min("time").alias("session_start"),
-        F.max("time").alias("session_end"),
-        F.count("*").alias("plays"),
-        F.max("percent_viewed").alias("max_percent_viewed"),
+    return (
+        _slotted(events, gap_seconds)
+        .groupBy("visitor_id", "slot")
+        .agg(
+            F.min("time").alias("session_start"),
+            F.max("time").alias("session_end"),
+            F.count("*").alias("plays"),
+            F.max("percent_viewed").alias("max_percent_viewed"),
+        )
     )
 
 
@@ -33,7 +37,9 @@ def number_sessions(pieces: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -
     reached = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     continues = seconds_between(reached, F.col("session_start")) <= gap_seconds
     opened = pieces.withColumn("opens", F.when(continues, 0).otherwise(1))
-    return opened.withColumn("session_number", F.sum("opens").over(in_order).cast("int")).drop("opens")
+    return opened.withColumn("session_number", F.sum("opens").over(in_order).cast("int")).drop(
+        "opens"
+    )
 
 
 def fold_sessions(pieces: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
@@ -53,14 +59,25 @@ def fold_sessions(pieces: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) ->
 
 def sessions(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     """Each visitor's numbered sessions, with their plays, videos, and entry and exit video."""
-    viewings = _slotted(events, gap_seconds).groupBy("visitor_id", "slot", "media_id").agg(
-        F.min("time").alias("first"), F.max("time").alias("last"), F.count("*").alias("plays")
+    viewings = (
+        _slotted(events, gap_seconds)
+        .groupBy("visitor_id", "slot", "media_id")
+        .agg(F.min("time").alias("first"), F.max("time").alias("last"), F.count("*").alias("plays"))
     )
     numbers = number_sessions(session_pieces(events, gap_seconds), gap_seconds)
     per_video = (
-        join_lookup(viewings, numbers.select("visitor_id", "slot", "session_number"), ["visitor_id", "slot"], "inner")
+        join_lookup(
+            viewings,
+            numbers.select("visitor_id", "slot", "session_number"),
+            ["visitor_id", "slot"],
+            "inner",
+        )
         .groupBy("visitor_id", "session_number", "media_id")
-        .agg(F.min("first").alias("first"), F.max("last").alias("last"), F.sum("plays").alias("plays"))
+        .agg(
+            F.min("first").alias("first"),
+            F.max("last").alias("last"),
+            F.sum("plays").alias("plays"),
+        )
     )
 
     def video_at(time: str) -> Column:
@@ -92,7 +109,12 @@ def moves(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFram
         .select(*step)
         .distinct()
         .withColumn("slot", F.explode(F.sequence(own_slot, reachable_slot)))
-        .withColumns({"from_media": F.lag("media_id").over(in_order), "left_at": F.lag("time").over(in_order)})
+        .withColumns(
+            {
+                "from_media": F.lag("media_id").over(in_order),
+                "left_at": F.lag("time").over(in_order),
+            }
+        )
         .where(F.col("slot") == own_slot)
         .where(F.col("from_media") != F.col("media_id"))
         .where(seconds_between(F.col("left_at"), F.col("time")) <= gap_seconds)

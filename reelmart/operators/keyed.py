@@ -35,6 +35,11 @@ def join_lookup(
     return rows.join(lookup.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 
+def without_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``rows`` whose keys do not occur in ``others``, null being equal to null."""
+    return join_lookup(rows, others.select(*keys), keys, "left_anti", match_nulls=True)
+
+
 def greatest_per_key(rows: DataFrame, keys: Sequence[str], *order: Column | str) -> DataFrame:
     """The row that is greatest in ``order`` for each key, nulls being lowest.
 
@@ -61,7 +66,7 @@ def with_running_totals(
     block: Column,
     **amounts: Column,
 ) -> DataFrame:
-    """Add, under each name in ``amounts``, its sum over the key's rows up to and including this one.
+    """Add, under each name in ``amounts``, its sum over the key's rows so far, this one included.
 
     ``block`` cuts a key's rows into consecutive runs, so it must never fall along ``order``. Each
     block is summed by a task of its own, starting from the total of the blocks before it.
@@ -86,7 +91,8 @@ def with_previous(
 ) -> DataFrame:
     """Add, under each name in ``values``, its value in the key's previous row; null in the first.
 
-    ``block`` is as in ``with_running_totals``. Each block starts from the last row of the one before.
+    ``block`` is as in ``with_running_totals``. Each block starts from the last row of the one
+    before.
     """
     blocked = rows.withColumns({"_block": block, **values})
     blocks = Window.partitionBy(*keys).orderBy("_block")

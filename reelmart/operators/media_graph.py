@@ -3,18 +3,21 @@
 from pyspark.sql import DataFrame
 
 from reelmart.operators import graphs
-from reelmart.operators.journeys import move_counts, with_move_share
+from reelmart.operators.communities import communities
 from reelmart.operators.frames import where_filled
+from reelmart.operators.journeys import move_counts, with_move_share
 
 
-def central_media(events: DataFrame, rounds: int = 20) -> DataFrame:
+def central_media(events: DataFrame, iterations: int = 20) -> DataFrame:
     """The PageRank ``score`` of every watched video, with edges weighted by moves."""
     nodes = where_filled(events, "media_id").select("media_id").distinct().toDF("node")
     edges = with_move_share(move_counts(events)).select("from_media", "to_media", "share")
-    return graphs.pagerank(nodes, edges.toDF("node", "neighbour", "share"), rounds).toDF("media_id", "score")
+    return graphs.pagerank(nodes, edges.toDF("node", "neighbour", "share"), iterations).toDF(
+        "media_id", "score"
+    )
 
 
 def playlist_communities(events: DataFrame) -> DataFrame:
     """Groups of videos that are watched one after another, each named after its smallest id."""
-    groups = graphs.communities(move_counts(events).toDF("node", "neighbour", "weight"))
+    groups = communities(move_counts(events).toDF("node", "neighbour", "weight"))
     return graphs.name_groups(groups).toDF("media_id", "community_id", "community_size")

@@ -1,4 +1,4 @@
-"""Videos that share their viewers: exactly for a threshold of viewers, or estimated for similarity."""
+"""Videos that share their viewers: exact overlaps, and estimated similarities."""
 
 import math
 from collections.abc import Sequence
@@ -29,7 +29,9 @@ def shared_audiences(events: DataFrame, min_shared: int = 5, tile_rows: int = 25
     and still counts in every result.
     """
     members = materialize(audiences(events))
-    tagged = materialize(join_lookup(members, _audience_heads(members, min_shared), ["media_id"], "inner"))
+    tagged = materialize(
+        join_lookup(members, _audience_heads(members, min_shared), ["media_id"], "inner")
+    )
     set_aside = F.array_contains("busiest", F.col("visitor_key"))
     video = F.struct("media_id", "viewers", "busiest")
 
@@ -100,9 +102,13 @@ def similar_audiences(
     )
     pairs = met.where(F.col("media_a") < F.col("media_b")).select("media_a", "media_b").distinct()
     for side in ("a", "b"):
-        pairs = join_lookup(pairs, samples.toDF(f"media_{side}", f"sample_{side}"), [f"media_{side}"])
+        pairs = join_lookup(
+            pairs, samples.toDF(f"media_{side}", f"sample_{side}"), [f"media_{side}"]
+        )
 
-    scored = pairs.select("media_a", "media_b", _similarity(F.col("sample_a"), F.col("sample_b")).alias("similarity"))
+    scored = pairs.select(
+        "media_a", "media_b", _similarity(F.col("sample_a"), F.col("sample_b")).alias("similarity")
+    )
     return scored.where(F.col("similarity") >= threshold - _ESTIMATE_MARGIN)
 
 
@@ -125,9 +131,16 @@ def _band_buckets(samples: DataFrame, threshold: float) -> DataFrame:
         samples.select("media_id", F.explode("sample").alias("viewer"))
         .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
         .groupBy("media_id", "band")
-        .agg(*(F.min(F.when(shuffled.bitwiseAND(1) == half, shuffled)).alias(f"min{half}") for half in (0, 1)))
+        .agg(
+            *(
+                F.min(F.when(shuffled.bitwiseAND(1) == half, shuffled)).alias(f"min{half}")
+                for half in (0, 1)
+            )
+        )
+    )
+    return where_filled(minima, "min0", "min1").select(
+        "media_id", F.xxhash64("min0", "min1").alias("bucket")
     )
-    return where_filled(minima, "min0", "min1").select("media_id", F.xxhash64("min0", "min1").alias("bucket"))
 
 
 def _similarity(a: Column, b: Column) -> Column:

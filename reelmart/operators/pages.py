@@ -39,7 +39,11 @@ def page_ledger(pages: DataFrame) -> DataFrame:
     )
     # Page n has only good pages before it exactly if n - 1 of them were seen.
     reached = F.col("good_so_far") - good.cast("long") == F.col("page") - 1
-    problem = F.when(~succeeded, "failed_page").when(F.col("events") == 0, "empty_page").otherwise("bad_body")
+    problem = (
+        F.when(~succeeded, "failed_page")
+        .when(F.col("events") == 0, "empty_page")
+        .otherwise("bad_body")
+    )
     return placed.select(
         "run_id",
         "page",
@@ -60,7 +64,9 @@ def counted_pages(pages: DataFrame) -> DataFrame:
 def page_events(pages: DataFrame) -> DataFrame:
     """Every event of the pages that count, with ``pos`` in its page and ``seq`` in its run."""
     elements = F.posexplode(decode(F.col("body"), f"array<struct<{EVENT_FIELDS}>>"))
-    exploded = counted_pages(pages).select("run_id", "page", "events_before", elements.alias("pos", "event"))
+    exploded = counted_pages(pages).select(
+        "run_id", "page", "events_before", elements.alias("pos", "event")
+    )
     seq = F.col("events_before") + F.col("pos") + 1
     return exploded.select("run_id", "page", "pos", seq.alias("seq"), "event.*")
 
@@ -91,7 +97,9 @@ def event_batches(pages: DataFrame, event_limit: int = feeds.EVENT_LIMIT) -> Dat
     )
 
 
-def run_event_counts(runs: DataFrame, pages: DataFrame, event_limit: int = feeds.EVENT_LIMIT) -> DataFrame:
+def run_event_counts(
+    runs: DataFrame, pages: DataFrame, event_limit: int = feeds.EVENT_LIMIT
+) -> DataFrame:
     """For each run in either table: events fetched, saved and discarded, and why paging stopped."""
     known_runs = runs.select("run_id").union(pages.select("run_id"))
     per_run = (

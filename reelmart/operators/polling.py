@@ -16,7 +16,9 @@ def run_log(
     answers = (
         response_verdicts(responses)
         .groupBy("run_id")
-        .agg(F.count_if("accepted").alias("saved"), F.count_if(~F.col("accepted")).alias("rejected"))
+        .agg(
+            F.count_if("accepted").alias("saved"), F.count_if(~F.col("accepted")).alias("rejected")
+        )
     )
     events = run_event_counts(runs, pages, event_limit).select("run_id", "events_saved")
     requested = F.size(F.split("media_ids", ",")).cast("long") * len(feeds.MEDIA_FEEDS)
@@ -40,7 +42,9 @@ def request_outcomes(runs: DataFrame, responses: DataFrame) -> DataFrame:
             F.bool_or("accepted").alias("saved"),
         )
     )
-    outcome = F.when(F.col("saved"), "saved").when(~F.col("saved"), "failed").otherwise("unanswered")
+    outcome = (
+        F.when(F.col("saved"), "saved").when(~F.col("saved"), "failed").otherwise("unanswered")
+    )
     return (
         expand_requests(runs)
         .select(*request)
@@ -59,7 +63,9 @@ def error_rates(responses: DataFrame, pages: DataFrame) -> DataFrame:
     """Requests per feed and UTC hour, by the kind of answer. Only the status matters here."""
     per_video = responses.select(*RESPONSE_KEY, "status").distinct()
     paged = pages.select("run_id", "page", "fetched_at", "status").distinct()
-    requests = per_video.unionByName(paged.withColumn("feed", F.lit(feeds.EVENTS)), allowMissingColumns=True)
+    requests = per_video.unionByName(
+        paged.withColumn("feed", F.lit(feeds.EVENTS)), allowMissingColumns=True
+    )
 
     status = F.col("status")
     kinds = {
@@ -69,7 +75,8 @@ def error_rates(responses: DataFrame, pages: DataFrame) -> DataFrame:
         "timeouts": status.isNull(),
     }
     hourly = requests.groupBy("feed", slot_start(F.col("fetched_at"), 3600).alias("hour")).agg(
-        F.count("*").alias("requests"), *(F.count_if(test).alias(name) for name, test in kinds.items())
+        F.count("*").alias("requests"),
+        *(F.count_if(test).alias(name) for name, test in kinds.items()),
     )
     return hourly.withColumns(
         {

@@ -41,7 +41,9 @@ def deep_watch_probabilities(events: DataFrame, cutoff: date, training_days: int
         features=["media_effect", "visitor_effect", "earlier_viewings"],
         label="watched_deep",
     )
-    return scored.select("media_id", F.col("visitor_key").alias("visitor_id"), "watched_deep", "probability")
+    return scored.select(
+        "media_id", F.col("visitor_key").alias("visitor_id"), "watched_deep", "probability"
+    )
 
 
 def _depth_examples(viewings: DataFrame, cutoff: date) -> DataFrame:
@@ -74,7 +76,9 @@ def _depth_examples(viewings: DataFrame, cutoff: date) -> DataFrame:
 
 def return_probabilities(events: DataFrame, cutoff: date, horizon_days: int = 14) -> DataFrame:
     """For each visitor known before ``cutoff``: will they watch again within ``horizon_days``?"""
-    days = materialize(with_date(events, "visitor_key", "date").select("visitor_key", "date").distinct())
+    days = materialize(
+        with_date(events, "visitor_key", "date").select("visitor_key", "date").distinct()
+    )
     scored = _learn_and_apply(
         _return_examples(days, cutoff - timedelta(days=horizon_days), horizon_days),
         _return_examples(days, cutoff, horizon_days),
@@ -98,7 +102,9 @@ def _return_examples(days: DataFrame, cutoff: date, horizon_days: int) -> DataFr
     return examples.where(F.col("absence").isNotNull())
 
 
-def _learn_and_apply(training: DataFrame, cases: DataFrame, features: Sequence[str], label: str) -> DataFrame:
+def _learn_and_apply(
+    training: DataFrame, cases: DataFrame, features: Sequence[str], label: str
+) -> DataFrame:
     """``cases`` with the ``probability`` of ``label`` by a logistic regression on ``training``."""
     training = materialize(training.select(*features, F.col(label).cast("double").alias("label")))
     rows, positives = training.agg(F.count("*"), F.count_if(F.col("label") > 0)).first()
@@ -107,6 +113,8 @@ def _learn_and_apply(training: DataFrame, cases: DataFrame, features: Sequence[s
         return cases.withColumn("probability", F.lit((positives + 1) / (rows + 2)))
 
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-    model = LogisticRegression(regParam=1e-3, maxIter=50, tol=1e-4).fit(assembler.transform(training))
+    model = LogisticRegression(regParam=1e-3, maxIter=50, tol=1e-4).fit(
+        assembler.transform(training)
+    )
     scored = model.transform(assembler.transform(cases))
     return scored.withColumn("probability", vector_to_array(F.col("probability"))[1])

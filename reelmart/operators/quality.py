@@ -16,14 +16,26 @@ from reelmart.operators.frames import union_all, where_filled
 from reelmart.operators.keyed import join_lookup, with_previous
 from reelmart.operators.snapshots import stamped, with_media_id
 
-EVENT_TEXT_FIELDS = ("event_key", "media_id", "visitor_key", "received_at", "ip", "country", "embed_url")
-
-
-def star_checks(media: DataFrame, visitors: DataFrame, fact: DataFrame, events: DataFrame) -> DataFrame:
+EVENT_TEXT_FIELDS = (
+    "event_key",
+    "media_id",
+    "visitor_key",
+    "received_at",
+    "ip",
+    "country",
+    "embed_url",
+)
+
+
+def star_checks(
+    media: DataFrame, visitors: DataFrame, fact: DataFrame, events: DataFrame
+) -> DataFrame:
     """Ten checks with their number of ``violations``: grain, null keys, orphans and lost events."""
 
     def tally(rows: DataFrame, **amounts: Column) -> DataFrame:
-        sums = rows.agg(*(total(amount.cast("long")).alias(name) for name, amount in amounts.items()))
+        sums = rows.agg(
+            *(total(amount.cast("long")).alias(name) for name, amount in amounts.items())
+        )
         return sums.unpivot([], list(amounts), "check_name", "amount")
 
     def per_key(rows: DataFrame, *keys: str) -> DataFrame:
@@ -32,7 +44,7 @@ def star_checks(media: DataFrame, visitors: DataFrame, fact: DataFrame, events:
     def orphans(dimension: DataFrame, key: str) -> DataFrame:
         return per_key(where_filled(fact, key), key).join(dimension, key, "left_anti")
 
-    repeats = F.col("rows") - 1
+    repeats, share = F.col("rows") - 1, F.col("percent_viewed")
     amounts = [
         tally(per_key(media, "media_id"), duplicate_media=repeats),
         tally(per_key(visitors, "visitor_id"), duplicate_visitor=repeats),
@@ -47,7 +59,7 @@ def star_checks(media: DataFrame, visitors: DataFrame, fact: DataFrame, events:
             play_count_gap=F.col("play_count"),
         ),
         # Each event cancels one of the fact's plays, and what is left over is the gap.
-        tally(events, share_out_of_range=~F.col("percent_viewed").between(0, 1), play_count_gap=F.lit(-1)),
+        tally(events, share_out_of_range=~share.between(0, 1), play_count_gap=F.lit(-1)),
     ]
     return union_all(amounts).groupBy("check_name").agg(F.abs(F.sum("amount")).alias("violations"))
 
@@ -69,13 +81,20 @@ def orphan_media(events: DataFrame, metadata: DataFrame, stats: DataFrame) -> Da
         .when(F.col("has_stats").isNull(), "no_stats")
     )
     explained = watched.join(described, "media_id", "left").join(counted, "media_id", "left")
-    return where_filled(explained.select("media_id", reason.alias("reason"), "plays", "unique_viewers"), "reason")
+    return where_filled(
+        explained.select("media_id", reason.alias("reason"), "plays", "unique_viewers"), "reason"
+    )
 
 
-def snapshot_freshness(snapshots: dict[str, DataFrame], audit_date: date, max_age_days: int = 7) -> DataFrame:
+def snapshot_freshness(
+    snapshots: dict[str, DataFrame], audit_date: date, max_age_days: int = 7
+) -> DataFrame:
     """For each video known to any feed, and each feed: how often and how recently it was polled."""
     stamps = union_all(
-        [stamped(rows).select("media_id", F.lit(feed).alias("feed"), "stamp") for feed, rows in snapshots.items()]
+        [
+            stamped(rows).select("media_id", F.lit(feed).alias("feed"), "stamp")
+            for feed, rows in snapshots.items()
+        ]
     )
     stamp = F.col("stamp")
     polls = with_previous(
@@ -95,12 +114,16 @@ def snapshot_freshness(snapshots: dict[str, DataFrame], audit_date: date, max_ag
             F.lit(feed).alias("feed"),
             total(of_feed(F.col("files"))).alias("snapshots"),
             F.max(of_feed(stamp)).alias("last_stamp"),
-            F.max(of_feed(F.coalesce(gap, F.when(F.col("files") > 1, 0)))).alias("longest_gap_seconds"),
+            F.max(of_feed(F.coalesce(gap, F.when(F.col("files") > 1, 0)))).alias(
+                "longest_gap_seconds"
+            ),
         )
 
     per_video = polls.groupBy("media_id").agg(F.array(*map(audit, snapshots)).alias("audits"))
     too_old = utc_date(F.col("last_stamp")) < audit_date - timedelta(days=max_age_days)
-    return per_video.select("media_id", F.inline("audits")).withColumn("is_stale", F.coalesce(too_old, F.lit(True)))
+    return per_video.select("media_id", F.inline("audits")).withColumn(
+        "is_stale", F.coalesce(too_old, F.lit(True))
+    )
 
 
 def field_profile(rows: DataFrame, fields: Sequence[str] = EVENT_TEXT_FIELDS) -> DataFrame:
@@ -143,14 +166,19 @@ def poll_overlap(events: DataFrame, late_after_hours: int = 24) -> DataFrame:
     daily = (
         union_all([per_file, _first_sightings(events)])
         .groupBy(utc_date(stamp).alias("poll_date"))
-        .agg(*(total(name).alias(name) for name in ("files", "landed_rows", "new_events", "late_rows")))
+        .agg(
+            *(
+                total(name).alias(name)
+                for name in ("files", "landed_rows", "new_events", "late_rows")
+            )
+        )
     )
     repeats = (F.col("landed_rows") - F.col("new_events")).alias("repeat_rows")
     return daily.select("poll_date", "files", "landed_rows", "new_events", repeats, "late_rows")
 
 
 def poll_gaps(events: DataFrame, event_limit: int = feeds.EVENT_LIMIT) -> DataFrame:
-    """Per event file: how many of its events earlier polls had brought, and whether a gap is likely.
+    """Per event file: the events that earlier polls had brought, and whether a gap is likely.
 
     A poll reads backwards from the newest event. If it hit its limit without reaching one that was
     already known, the events in between may never be fetched.
@@ -170,7 +198,11 @@ def poll_gaps(events: DataFrame, event_limit: int = feeds.EVENT_LIMIT) -> DataFr
 
 def _first_sightings(events: DataFrame) -> DataFrame:
     """Per file, the number of ``new_events``: keys that no file with a smaller name holds."""
-    firsts = where_filled(events, "event_key").groupBy("event_key").agg(F.min("source_file").alias("source_file"))
+    firsts = (
+        where_filled(events, "event_key")
+        .groupBy("event_key")
+        .agg(F.min("source_file").alias("source_file"))
+    )
     return firsts.groupBy("source_file").agg(F.count("*").alias("new_events"))
 
 
@@ -189,14 +221,17 @@ def play_count_coverage(events: DataFrame, stats: DataFrame) -> DataFrame:
         )
         .where(F.col("from_stamp") < F.col("to_stamp"))
     )
-    sightings = with_time(events, "media_id", "time").groupBy("media_id", "event_key", "time").count()
+    sightings = (
+        with_time(events, "media_id", "time").groupBy("media_id", "event_key", "time").count()
+    )
     captured = (
         join_lookup(sightings, periods, ["media_id"], "inner")
         .where((F.col("time") > F.col("from_stamp")) & (F.col("time") <= F.col("to_stamp")))
         .groupBy("media_id")
         .agg(
-            (F.count_distinct("event_key") + total(F.when(F.isnull("event_key"), F.col("count"))))
-            .alias("event_plays")
+            (
+                F.count_distinct("event_key") + total(F.when(F.isnull("event_key"), F.col("count")))
+            ).alias("event_plays")
         )
     )
     compared = periods.join(captured, "media_id", "left").fillna(0, ["event_plays"])

@@ -16,7 +16,9 @@ from reelmart.schemas import RECORD_FIELDS, STATS_MEASURES
 
 def locate(files: DataFrame) -> DataFrame:
     """Add ``feed`` (null for a stray file) and ``source_file`` to rows with a ``path``."""
-    return files.withColumns({"feed": feed_of(F.col("path")), "source_file": file_name(F.col("path"))})
+    return files.withColumns(
+        {"feed": feed_of(F.col("path")), "source_file": file_name(F.col("path"))}
+    )
 
 
 def snapshot_records(files: DataFrame, feed: str, fields: str | None = None) -> DataFrame:
@@ -59,7 +61,9 @@ def skip_reason() -> Column:
     """Why the loaders take nothing from a file; null if they use it."""
     body, is_events = F.col("body"), F.col("feed") == feeds.EVENTS
     usable = F.when(is_events, payloads.batch_size(body) > 0).otherwise(payloads.is_snapshot(body))
-    empty = F.when(is_events, payloads.batch_size(body) == 0).otherwise(payloads.is_empty_object(body))
+    empty = F.when(is_events, payloads.batch_size(body) == 0).otherwise(
+        payloads.is_empty_object(body)
+    )
     # Usable files are told apart first, so that only the few others are parsed again.
     return (
         F.when(F.col("feed").isNull(), "unknown_feed")
@@ -84,10 +88,9 @@ def skipped_files(files: DataFrame) -> DataFrame:
 def observed_fields(files: DataFrame) -> DataFrame:
     """The top-level fields and JSON types that each feed really carries, and in which files."""
     body = F.col("body")
-    records = (
-        F.when(F.col("feed") != feeds.EVENTS, F.when(payloads.is_snapshot(body), F.array(body)))
-        .when(payloads.batch_size(body) > 0, payloads.batch_elements(body))
-    )
+    records = F.when(
+        F.col("feed") != feeds.EVENTS, F.when(payloads.is_snapshot(body), F.array(body))
+    ).when(payloads.batch_size(body) > 0, payloads.batch_elements(body))
     return (
         where_filled(files, "feed")
         .select("feed", "path", F.explode(records).alias("record"))

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from reelmart.functions.measures import hash_bucket
 from reelmart.operators.events import audiences
-from reelmart.operators.journeys import move_counts, with_move_share
 from reelmart.operators.frames import union_all
+from reelmart.operators.journeys import move_counts, with_move_share
 from reelmart.operators.keyed import join_lookup, top_per_key, with_running_totals
 from reelmart.scratch import materialize
 
@@ -22,7 +22,12 @@ def recommend(history: DataFrame, offers: int = 5, neighbours: int = 20) -> Data
     videos fill the list, with scores below zero.
     """
     watched = materialize(audiences(history))
-    votes = join_lookup(watched.withColumnRenamed("media_id", "from_media"), _neighbours(history, neighbours), ["from_media"], "inner")
+    votes = join_lookup(
+        watched.withColumnRenamed("media_id", "from_media"),
+        _neighbours(history, neighbours),
+        ["from_media"],
+        "inner",
+    )
     scored = (
         votes.select("visitor_key", F.inline("neighbours"))
         .groupBy(*_PAIR)
@@ -31,9 +36,13 @@ def recommend(history: DataFrame, offers: int = 5, neighbours: int = 20) -> Data
     picks = materialize(_best(scored.join(watched, _PAIR, "left_anti"), offers))
 
     served = picks.where(F.col("rank") == offers).select("visitor_key")
-    fillers = _popular_unwatched(join_lookup(watched, served, ["visitor_key"], "left_anti"), _popularity(watched), offers)
+    fillers = _popular_unwatched(
+        join_lookup(watched, served, ["visitor_key"], "left_anti"), _popularity(watched), offers
+    )
     combined = union_all([picks, fillers]).groupBy(*_PAIR).agg(F.max("score").alias("score"))
-    return _best(combined, offers).select(F.col("visitor_key").alias("visitor_id"), "rank", "media_id", "score")
+    return _best(combined, offers).select(
+        F.col("visitor_key").alias("visitor_id"), "rank", "media_id", "score"
+    )
 
 
 def _best(candidates: DataFrame, offers: int) -> DataFrame:
@@ -48,7 +57,9 @@ def _neighbours(history: DataFrame, count: int) -> DataFrame:
         .groupBy("from_media", "to_media")
         .agg(F.sum("moves").alias("moves"))
     )
-    strongest = top_per_key(with_move_share(both_ways), ["from_media"], [F.desc("moves"), F.asc("to_media")], count)
+    strongest = top_per_key(
+        with_move_share(both_ways), ["from_media"], [F.desc("moves"), F.asc("to_media")], count
+    )
     neighbour = F.struct(F.col("to_media").alias("media_id"), "share")
     return strongest.groupBy("from_media").agg(F.collect_list(neighbour).alias("neighbours"))
 

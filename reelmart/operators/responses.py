@@ -23,9 +23,13 @@ def expand_requests(runs: DataFrame) -> DataFrame:
 
     Entries are taken exactly as listed, with their blanks and repeats, as the poller does.
     """
-    entries = runs.select("run_id", F.posexplode(F.split("media_ids", ",")).alias("entry_pos", "media_id"))
+    entries = runs.select(
+        "run_id", F.posexplode(F.split("media_ids", ",")).alias("entry_pos", "media_id")
+    )
     requests = [
-        F.struct(F.lit(feed).alias("feed"), "media_id", F.format_string(path, "media_id").alias("path"))
+        F.struct(
+            F.lit(feed).alias("feed"), "media_id", F.format_string(path, "media_id").alias("path")
+        )
         for feed, path in feeds.ENDPOINTS.items()
     ]
     return entries.select("run_id", "entry_pos", F.inline(F.array(*requests)))

@@ -1,4 +1,4 @@
-"""Estimates from sketches: summaries of bounded size that tasks build first and merge afterwards."""
+"""Estimates from sketches: summaries of bounded size that tasks build first and merge later."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,14 +33,26 @@ def estimated_viewers(events: DataFrame) -> DataFrame:
 
 def daily_reach_sketches(events: DataFrame) -> DataFrame:
     """One sketch of the visitors per country and date."""
-    return with_date(events, "visitor_key", "date").groupBy("country", "date").agg(viewer_sketch().alias("sketch"))
+    return (
+        with_date(events, "visitor_key", "date")
+        .groupBy("country", "date")
+        .agg(viewer_sketch().alias("sketch"))
+    )
 
 
 def roll_up_reach(sketches: DataFrame) -> DataFrame:
     """Estimated visitors per country by day, week, month and overall, from daily sketches alone."""
     day = F.col("date")
-    starts = {"day": day, "week": week_start(day), "month": F.trunc(day, "month"), "all": F.lit(None).cast("date")}
-    periods = [F.struct(F.lit(grain).alias("grain"), start.alias("period_start")) for grain, start in starts.items()]
+    starts = {
+        "day": day,
+        "week": week_start(day),
+        "month": F.trunc(day, "month"),
+        "all": F.lit(None).cast("date"),
+    }
+    periods = [
+        F.struct(F.lit(grain).alias("grain"), start.alias("period_start"))
+        for grain, start in starts.items()
+    ]
     return (
         sketches.select("country", "sketch", F.inline(F.array(*periods)))
         .groupBy("country", "grain", "period_start")
@@ -54,19 +66,24 @@ def share_quantiles(events: DataFrame) -> DataFrame:
     return (
         events.where(F.col("percent_viewed").between(0, 1))
         .groupBy("media_id")
-        .agg(F.count("*").alias("views"), *(estimates[i].alias(name) for i, name in enumerate(QUANTILES)))
+        .agg(
+            F.count("*").alias("views"),
+            *(estimates[i].alias(name) for i, name in enumerate(QUANTILES)),
+        )
     )
 
 
 def heavy_sources(events: DataFrame, share: float = 0.002) -> DataFrame:
-    """The visitors and addresses with at least ``share`` of all rows, and none with under half of it.
+    """The visitors and addresses with ``share`` of all rows or more; none with under half that.
 
     A frequent-items sketch that tracks m values overestimates by less than 3.5 / m of the rows, and
     never underestimates. It is sized to keep that under a quarter of ``share``.
     """
     tracked = F.lit(round(16 / share))
-    sources = events.select(F.col("visitor_key").alias("visitor"), "ip").unpivot([], ["visitor", "ip"], "kind", "value")
-    # Sketches are merged in two rounds, so that no task has to merge one from every other.
+    sources = events.select(F.col("visitor_key").alias("visitor"), "ip").unpivot(
+        [], ["visitor", "ip"], "kind", "value"
+    )
+    # Sketches are merged in two stages, so that no task has to merge one from every other.
     partial = (
         where_filled(sources, "value")
         .groupBy("kind", F.spark_partition_id() % _MERGE_GROUPS)
@@ -77,7 +94,8 @@ def heavy_sources(events: DataFrame, share: float = 0.002) -> DataFrame:
     )
     merged = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
     frequent = partial.groupBy("kind").agg(
-        F.sum("rows").alias("rows"), F.call_function("approx_top_k_estimate", merged, tracked).alias("items")
+        F.sum("rows").alias("rows"),
+        F.call_function("approx_top_k_estimate", merged, tracked).alias("items"),
     )
     return (
         frequent.select("kind", "rows", F.inline("items"))

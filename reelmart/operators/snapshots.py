@@ -30,7 +30,9 @@ def mark_latest(snapshots: DataFrame) -> DataFrame:
     """Add ``media_id``, and ``is_latest`` for the snapshot with its video's greatest name."""
     latest = latest_snapshots(snapshots).withColumnRenamed("source_file", "latest_file")
     marked = join_lookup(with_media_id(snapshots), latest, ["media_id"])
-    return marked.withColumn("is_latest", F.col("source_file") == F.col("latest_file")).drop("latest_file")
+    return marked.withColumn("is_latest", F.col("source_file") == F.col("latest_file")).drop(
+        "latest_file"
+    )
 
 
 def latest_stats(stats: DataFrame) -> DataFrame:
@@ -51,7 +53,7 @@ def fold_latest_stats(partials: DataFrame) -> DataFrame:
 
 
 def current_metadata(metadata: DataFrame, **columns: Column) -> DataFrame:
-    """``media_id`` and ``columns``, taken from the latest metadata snapshot of each ``hashed_id``."""
+    """``media_id`` and ``columns``, from the latest metadata snapshot of each ``hashed_id``."""
     narrow = where_filled(metadata, "hashed_id").select(
         F.col("hashed_id").alias("media_id"),
         F.col("source_file").alias("_version"),
@@ -60,7 +62,9 @@ def current_metadata(metadata: DataFrame, **columns: Column) -> DataFrame:
     return greatest_per_key(narrow, ["media_id"], "_version").drop("_version")
 
 
-def pair_with_engagement(stats: DataFrame, engagement: DataFrame, within_seconds: int = 60) -> DataFrame:
+def pair_with_engagement(
+    stats: DataFrame, engagement: DataFrame, within_seconds: int = 60
+) -> DataFrame:
     """Pair ``stamped`` statistics with the engagement snapshots of the same poll.
 
     A partner is of the same video and at most ``within_seconds`` later. Statistics without one keep
@@ -88,4 +92,6 @@ def pair_with_engagement(stats: DataFrame, engagement: DataFrame, within_seconds
         F.col("slot") == F.col("partner_slot"),
         (F.col("partner_second") - second).between(0, within_seconds),
     ]
-    return left.join(right, same_poll, "left").drop("slot", "partner_media", "partner_second", "partner_slot")
+    return left.join(right, same_poll, "left").drop(
+        "slot", "partner_media", "partner_second", "partner_slot"
+    )

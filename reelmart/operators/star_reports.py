@@ -12,7 +12,9 @@ from reelmart.operators.keyed import join_lookup
 
 def wide_fact(fact: DataFrame, media: DataFrame, visitors: DataFrame) -> DataFrame:
     """Each fact row with the labels of its video and its visitor, null where there is no match."""
-    with_media = join_lookup(fact, media.select("media_id", "title", "url", "channel"), ["media_id"])
+    with_media = join_lookup(
+        fact, media.select("media_id", "title", "url", "channel"), ["media_id"]
+    )
     return join_lookup(with_media, visitors, ["visitor_id"])
 
 
@@ -34,7 +36,12 @@ def channel_scorecard(fact: DataFrame, media: DataFrame, measures: DataFrame) ->
     """
     members = (
         _with_channel(fact, media)
-        .groupingSets([["channel", "media_id"], ["channel", "visitor_id"]], "channel", "media_id", "visitor_id")
+        .groupingSets(
+            [["channel", "media_id"], ["channel", "visitor_id"]],
+            "channel",
+            "media_id",
+            "visitor_id",
+        )
         .agg(
             (F.grouping("media_id") == 0).alias("is_video"),
             F.sum("play_count").alias("plays"),
@@ -44,22 +51,29 @@ def channel_scorecard(fact: DataFrame, media: DataFrame, measures: DataFrame) ->
     # Viewers are counted here, so that only videos go on to the join.
     videos = members.groupBy("channel", "media_id").agg(
         F.count("visitor_id").alias("viewers"),
-        *(F.sum(F.when(F.col("is_video"), F.col(name))).alias(name) for name in ("plays", "share_sum", "share_count")),
+        *(
+            F.sum(F.when(F.col("is_video"), F.col(name))).alias(name)
+            for name in ("plays", "share_sum", "share_count")
+        ),
     )
-    return join_lookup(videos, measures, ["media_id"]).groupBy("channel").agg(
-        F.count("media_id").alias("videos"),
-        F.sum("plays").alias("plays"),
-        F.sum("viewers").alias("unique_viewers"),
-        pooled_share().alias("avg_percent_viewed"),
-        F.sum("total_watch_time").alias("lifetime_hours"),
+    return (
+        join_lookup(videos, measures, ["media_id"])
+        .groupBy("channel")
+        .agg(
+            F.count("media_id").alias("videos"),
+            F.sum("plays").alias("plays"),
+            F.sum("viewers").alias("unique_viewers"),
+            pooled_share().alias("avg_percent_viewed"),
+            F.sum("total_watch_time").alias("lifetime_hours"),
+        )
     )
 
 
 def engagement_cube(fact: DataFrame, media: DataFrame, visitors: DataFrame) -> DataFrame:
     """Plays, exact reach and share watched for every subset of channel, country and month.
 
-    ``level`` adds 4 where channel is totalled over, 2 for country and 1 for month. A visitor has one
-    country, so reach adds up over countries. Only channel and month need their subtotals taken
+    ``level`` adds 4 where channel is totalled over, 2 for country and 1 for month. A visitor has
+    one country, so reach adds up over countries. Only channel and month need their subtotals taken
     visitor by visitor, which copies each row 4 times instead of 8.
     """
     sums = [F.sum(name).alias(name) for name in ("plays", "share_sum", "share_count")]
@@ -71,7 +85,13 @@ def engagement_cube(fact: DataFrame, media: DataFrame, visitors: DataFrame) -> D
     subsets = [["channel", "month"], ["channel"], ["month"], []]
     per_visitor = (
         join_lookup(monthly, visitors.select("visitor_id", "country"), ["visitor_id"])
-        .groupingSets([["visitor_id", "country", *kept] for kept in subsets], "visitor_id", "country", "channel", "month")
+        .groupingSets(
+            [["visitor_id", "country", *kept] for kept in subsets],
+            "visitor_id",
+            "country",
+            "channel",
+            "month",
+        )
         .agg((4 * F.grouping("channel") + F.grouping("month")).alias("inner_level"), *sums)
     )
     cell = ["inner_level", "channel", "month"]
@@ -81,7 +101,9 @@ def engagement_cube(fact: DataFrame, media: DataFrame, visitors: DataFrame) -> D
         F.count("visitor_id").alias("unique_viewers"),
         pooled_share().alias("avg_percent_viewed"),
     )
-    return cube.select("level", "channel", "country", "month", "plays", "unique_viewers", "avg_percent_viewed")
+    return cube.select(
+        "level", "channel", "country", "month", "plays", "unique_viewers", "avg_percent_viewed"
+    )
 
 
 def _with_channel(fact: DataFrame, media: DataFrame) -> DataFrame:

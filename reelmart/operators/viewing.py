@@ -22,11 +22,15 @@ _DEPTH_BLOCKS = 256
 
 def plays_per_day(events: DataFrame) -> DataFrame:
     """``plays`` per video and date, for the events that have both."""
-    return with_date(events, "media_id", "date").groupBy("media_id", "date").agg(F.count("*").alias("plays"))
+    return (
+        with_date(events, "media_id", "date")
+        .groupBy("media_id", "date")
+        .agg(F.count("*").alias("plays"))
+    )
 
 
 def corrected_viewing(events: DataFrame) -> DataFrame:
-    """Per video: plays with the copies from overlapping polls removed, every view weighing the same."""
+    """Per video: plays without the copies from overlapping polls, each view weighing the same."""
     views = count_views(events, ["media_id"], F.col("percent_viewed"))
     reach = events.groupBy("media_id").agg(F.count_distinct("visitor_key").alias("unique_viewers"))
     return join_lookup(views, reach, ["media_id"], match_nulls=True).select(
@@ -42,9 +46,13 @@ def corrected_viewing(events: DataFrame) -> DataFrame:
 def watch_time(events: DataFrame, metadata: DataFrame) -> DataFrame:
     """Views and hours watched per video and date. Unlike the API's lifetime hours, these add up."""
     durations = current_metadata(metadata.where(F.col("duration") > 0), duration=F.col("duration"))
-    views = count_views(with_date(events), ["media_id", "date"], clip_share(F.col("percent_viewed")))
+    views = count_views(
+        with_date(events), ["media_id", "date"], clip_share(F.col("percent_viewed"))
+    )
     hours = F.col("share_sum") * F.col("duration") / 3600
-    return join_lookup(views, durations, ["media_id"]).select("media_id", "date", "views", hours.alias("hours_watched"))
+    return join_lookup(views, durations, ["media_id"]).select(
+        "media_id", "date", "views", hours.alias("hours_watched")
+    )
 
 
 def weekly_top_media(events: DataFrame, metadata: DataFrame, places: int = 3) -> DataFrame:
@@ -65,7 +73,7 @@ def weekly_top_media(events: DataFrame, metadata: DataFrame, places: int = 3) ->
 
 
 def depth_funnel(events: DataFrame) -> DataFrame:
-    """Per video: how many viewers reached each quarter, and the exact median of how far they got."""
+    """Per video: how many viewers reached each quarter, and the exact median of their depths."""
     depth, viewers = F.col("depth"), F.col("viewers")
     histogram = (
         where_filled(events, "media_id", "visitor_key")
@@ -83,15 +91,21 @@ def depth_funnel(events: DataFrame) -> DataFrame:
 
 
 def _median_depths(histogram: DataFrame) -> DataFrame:
-    """Medians from cumulative counts. Spark's ``median`` would hold a video's values in one task."""
+    """Medians from cumulative counts; ``F.median`` would hold a video's values in one task."""
     depth, viewers = F.col("depth"), F.col("viewers")
     cumulative = with_running_totals(
-        histogram, ["media_id"], order=["depth"], block=F.floor(clip_share(depth) * _DEPTH_BLOCKS), up_to=viewers
+        histogram,
+        ["media_id"],
+        order=["depth"],
+        block=F.floor(clip_share(depth) * _DEPTH_BLOCKS),
+        up_to=viewers,
     )
     sizes = histogram.groupBy("media_id").agg(F.sum(viewers).alias("size"))
     # A depth is in the middle if at most half of the viewers lie on either side of it.
     below, above = F.col("up_to") - viewers, F.col("size") - F.col("up_to")
-    middle = join_lookup(cumulative, sizes, ["media_id"]).where(2 * F.greatest(below, above) <= F.col("size"))
+    middle = join_lookup(cumulative, sizes, ["media_id"]).where(
+        2 * F.greatest(below, above) <= F.col("size")
+    )
     return middle.groupBy("media_id").agg(F.avg(depth).alias("median_depth"))
 
 
@@ -122,11 +136,16 @@ def launch_curves(events: DataFrame, metadata: DataFrame) -> DataFrame:
     )
     so_far = Window.partitionBy("media_id").orderBy("age_week")
     return weekly.withColumns(
-        {"total_plays": F.sum("plays").over(so_far), "total_viewers": F.sum("new_viewers").over(so_far)}
+        {
+            "total_plays": F.sum("plays").over(so_far),
+            "total_viewers": F.sum("new_viewers").over(so_far),
+        }
     )
 
 
-def play_spikes(events: DataFrame, baseline_days: int = 14, sigmas: int = 3, min_plays: int = 10) -> DataFrame:
+def play_spikes(
+    events: DataFrame, baseline_days: int = 14, sigmas: int = 3, min_plays: int = 10
+) -> DataFrame:
     """The days on which a video's plays lay more than ``sigmas`` deviations above its baseline.
 
     The test is multiplied out into whole numbers, so rounding never decides a borderline day.
@@ -149,7 +168,9 @@ def play_spikes(events: DataFrame, baseline_days: int = 14, sigmas: int = 3, min
     excess = baseline_days * plays - F.col("sum")
     spread = baseline_days * F.col("squares") - F.col("sum") * F.col("sum")
     stands_out = (excess > 0) & (excess * excess > sigmas**2 * spread)
-    return days.where((F.col("age") >= baseline_days) & (F.col("plays") >= min_plays) & stands_out).select(
+    return days.where(
+        (F.col("age") >= baseline_days) & (F.col("plays") >= min_plays) & stands_out
+    ).select(
         "media_id",
         "date",
         "plays",
@@ -166,7 +187,13 @@ def relabel_impact(events: DataFrame, history: DataFrame, days: int = 7) -> Data
     offsets = F.lit([offset for offset in range(-days, days + 1) if offset])
     nearby = (
         history.where(F.col("version") > 1)
-        .select("media_id", "version", "title", "channel", utc_date(F.col("valid_from")).alias("changed_on"))
+        .select(
+            "media_id",
+            "version",
+            "title",
+            "channel",
+            utc_date(F.col("valid_from")).alias("changed_on"),
+        )
         .withColumn("offset", F.explode(offsets))
         .withColumn("date", F.date_add("changed_on", F.col("offset")))
     )

@@ -12,7 +12,7 @@ def rolling_unique_viewers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def new_vs_returning_viewers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each video's daily audience as new visitors, visitors new to the video, and repeat viewers."""
+    """Each video's daily audience as new visitors, visitors new to it, and repeat viewers."""
     return audience.new_and_returning(read_events(spark, data_dir))
 
 
@@ -52,13 +52,13 @@ def household_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def first_touch_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sites and campaigns that bring visitors in, and how many come back a day or more later."""
+    """The sites and campaigns that bring visitors in, and how many are back a day or more later."""
     return audience.first_touch(read_events(spark, data_dir))
 
 
-def media_pagerank(spark: SparkSession, data_dir: str, *, rounds: int = 20) -> DataFrame:
+def media_pagerank(spark: SparkSession, data_dir: str, *, iterations: int = 20) -> DataFrame:
     """How central each video is in viewers' paths from one video to the next."""
-    return media_graph.central_media(read_events(spark, data_dir), rounds)
+    return media_graph.central_media(read_events(spark, data_dir), iterations)
 
 
 def media_communities(spark: SparkSession, data_dir: str) -> DataFrame:

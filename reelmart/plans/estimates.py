@@ -13,14 +13,18 @@ def approx_viewer_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.estimated_viewers(read_events(spark, data_dir))
 
 
-def approx_reach_rollup(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def approx_reach_rollup(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Estimated daily, weekly, monthly and overall reach per country.
 
     One small sketch per country and day is stored as ``daily_reach``, and every period is answered
     from those alone.
     """
     daily = sketches.daily_reach_sketches(read_events(spark, data_dir))
-    return sketches.roll_up_reach(replace_parquet(daily, f"{output_or_fresh(spark, output_dir)}/daily_reach"))
+    return sketches.roll_up_reach(
+        replace_parquet(daily, f"{output_or_fresh(spark, output_dir)}/daily_reach")
+    )
 
 
 def approx_watch_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,6 +37,8 @@ def approx_heavy_sources(spark: SparkSession, data_dir: str, *, share: float = 0
     return sketches.heavy_sources(read_events(spark, data_dir), share)
 
 
-def approx_similar_audiences(spark: SparkSession, data_dir: str, *, threshold: float = 0.3) -> DataFrame:
+def approx_similar_audiences(
+    spark: SparkSession, data_dir: str, *, threshold: float = 0.3
+) -> DataFrame:
     """The videos with nearly the same audience, found without comparing all pairs."""
     return overlap.similar_audiences(read_events(spark, data_dir), threshold)

@@ -36,7 +36,9 @@ def merge_fact_increment(
     before = store.read(increments.DAILY_PLAYS)
     with store.load("merge") as load:
         increments.merge_event_files(load, _event_files(spark, data_dir, files_from, files_before))
-        increments.set_measures(load, *read_tables(spark, data_dir, "media_stats", "media_engagement"))
+        increments.set_measures(
+            load, *read_tables(spark, data_dir, "media_stats", "media_engagement")
+        )
     return label_changes(before, increments.read_fact(store), facts.FACT_GRAIN, ["play_count"])
 
 
@@ -50,7 +52,9 @@ def backfill_fact_dates(
     store = open_store(spark, output_dir)
     with store.load("backfill") as load:
         increments.rebuild_dates(load, read_events(spark, data_dir), first, last)
-    facts.event_columns(store.read(increments.DAILY_PLAYS)).createOrReplaceTempView("fact_daily_plays")
+    facts.event_columns(store.read(increments.DAILY_PLAYS)).createOrReplaceTempView(
+        "fact_daily_plays"
+    )
     return spark.table("fact_daily_plays")
 
 
@@ -70,7 +74,9 @@ def upsert_dim_visitor(
     return label_changes(before, increments.read_dim_visitor(store), ["visitor_id"])
 
 
-def upsert_dim_media(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def upsert_dim_media(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Upsert freshly captured metadata and statistics into the stored media dimension.
 
     If nothing is stored yet, the dimension is first loaded from the two snapshot tables.
@@ -78,16 +84,22 @@ def upsert_dim_media(spark: SparkSession, data_dir: str, output_dir: str | None
     store = open_store(spark, output_dir)
     if increments.MEDIA_STATE.name not in store.release().folders:
         with store.load("first-load") as load:
-            increments.upsert_media(load, *read_tables(spark, data_dir, "media_metadata", "media_stats"))
+            increments.upsert_media(
+                load, *read_tables(spark, data_dir, "media_metadata", "media_stats")
+            )
 
     before = increments.read_dim_media(store)
     captures = read_table(spark, data_dir, "api_responses")
     with store.load("upsert") as load:
-        increments.upsert_media(load, *(_captured(captures, feed) for feed in (feeds.METADATA, feeds.STATS)))
+        increments.upsert_media(
+            load, *(_captured(captures, feed) for feed in (feeds.METADATA, feeds.STATS))
+        )
     return label_changes(before, increments.read_dim_media(store), ["media_id"])
 
 
-def _event_files(spark: SparkSession, data_dir: str, first: str | None, before: str | None) -> DataFrame:
+def _event_files(
+    spark: SparkSession, data_dir: str, first: str | None, before: str | None
+) -> DataFrame:
     events = read_events(spark, data_dir)
     if first is not None:
         events = events.where(F.col("source_file") >= first)

@@ -35,17 +35,26 @@ def ingest_poll_runs(
     ``poll_runs`` does not list are left alone.
     """
     runs, *captures = read_tables(spark, data_dir, "poll_runs", "api_responses", "event_pages")
-    answers, event_pages = (join_lookup(rows, runs.select("run_id"), ["run_id"], "left_semi") for rows in captures)
+    answers, event_pages = (
+        join_lookup(rows, runs.select("run_id"), ["run_id"], "left_semi") for rows in captures
+    )
     log = polling.run_log(runs, answers, event_pages, event_limit)
 
     zone = open_store(spark, output_dir)
     with zone.load("ingest") as load:
         raw_zone.land(load, answers, event_pages, event_limit)
-        upsert(load, raw_zone.RUN_LOG, log.withColumn("start_date", utc_date(F.col("started_at"))), ["run_id"])
+        upsert(
+            load,
+            raw_zone.RUN_LOG,
+            log.withColumn("start_date", utc_date(F.col("started_at"))),
+            ["run_id"],
+        )
     return zone.read(raw_zone.RUN_LOG).drop("started_at", "start_date")
 
 
-def land_media_snapshots(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def land_media_snapshots(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Land each usable per-video response under its stamped file name, and return what is landed.
 
     The other responses go to the zone's ``rejected_responses`` table with their status.
@@ -64,10 +73,12 @@ def land_event_batches(
     *,
     event_limit: int = feeds.EVENT_LIMIT,
 ) -> DataFrame:
-    """Land each poll's first ``event_limit`` events as one JSON batch, and return the landed events."""
+    """Land each poll's first ``event_limit`` events as one JSON batch; return the landed events."""
     zone = open_store(spark, output_dir)
     with zone.load("ingest") as load:
-        raw_zone.land(load, pages=read_table(spark, data_dir, "event_pages"), event_limit=event_limit)
+        raw_zone.land(
+            load, pages=read_table(spark, data_dir, "event_pages"), event_limit=event_limit
+        )
     events = event_records(raw_zone.landed_files(zone), "run_id")
     return events.select("source_file", "pos", "run_id", *_VIEWING_COLUMNS)
 
@@ -91,7 +102,9 @@ def decode_metadata_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usable metadata responses as typed rows, with their nested lists of assets."""
     channel = F.col("project.name").alias("channel")
     decoded = _decoded(spark, data_dir, feeds.METADATA)
-    return decoded.select(*_RESPONSE_COLUMNS, "hashed_id", "id", "name", "created", channel, "assets")
+    return decoded.select(
+        *_RESPONSE_COLUMNS, "hashed_id", "id", "name", "created", channel, "assets"
+    )
 
 
 def decode_engagement_responses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,9 +128,13 @@ def ingest_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return polling.request_outcomes(*read_tables(spark, data_dir, "poll_runs", "api_responses"))
 
 
-def event_run_counts(spark: SparkSession, data_dir: str, *, event_limit: int = feeds.EVENT_LIMIT) -> DataFrame:
+def event_run_counts(
+    spark: SparkSession, data_dir: str, *, event_limit: int = feeds.EVENT_LIMIT
+) -> DataFrame:
     """The events that each poll saved or lost to its limit, and why its paging stopped."""
-    return pages.run_event_counts(*read_tables(spark, data_dir, "poll_runs", "event_pages"), event_limit)
+    return pages.run_event_counts(
+        *read_tables(spark, data_dir, "poll_runs", "event_pages"), event_limit
+    )
 
 
 def api_error_rates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,19 +12,25 @@ def channel_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Channels compared by reach, plays and watch time, with each video's lifetime hours once."""
     events, metadata, stats, engagement = read_feeds(spark, data_dir)
     return star_reports.channel_scorecard(
-        facts.event_fact(events), dim_media(metadata, stats), facts.media_measures(stats, engagement)
+        facts.event_fact(events),
+        dim_media(metadata, stats),
+        facts.media_measures(stats, engagement),
     )
 
 
 def engagement_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plays and exact reach by channel, visitor country and month, with all subtotals."""
     events, metadata, stats, _ = read_feeds(spark, data_dir)
-    return star_reports.engagement_cube(facts.event_fact(events), dim_media(metadata, stats), dim_visitor(events))
+    return star_reports.engagement_cube(
+        facts.event_fact(events), dim_media(metadata, stats), dim_visitor(events)
+    )
 
 
 def top_media_per_channel(spark: SparkSession, data_dir: str, *, places: int = 3) -> DataFrame:
     """Each channel's most widely watched videos of every week."""
-    return viewing.weekly_top_media(*read_tables(spark, data_dir, "view_events", "media_metadata"), places)
+    return viewing.weekly_top_media(
+        *read_tables(spark, data_dir, "view_events", "media_metadata"), places
+    )
 
 
 def corrected_viewer_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +64,7 @@ def play_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def asset_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The renditions that each channel's videos have now, and how often each is the preferred one."""
+    """The renditions that each channel's videos have now, and how often each is preferred."""
     return catalogue.asset_inventory(read_table(spark, data_dir, "media_metadata"))
 
 
@@ -74,7 +80,9 @@ def media_dropoff_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def channel_retention_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of the audience each channel's videos still have at every tenth of their length."""
-    return catalogue.retention_curves(*read_tables(spark, data_dir, "media_engagement", "media_metadata"))
+    return catalogue.retention_curves(
+        *read_tables(spark, data_dir, "media_engagement", "media_metadata")
+    )
 
 
 def relabel_impact(spark: SparkSession, data_dir: str, *, days: int = 7) -> DataFrame:
@@ -89,5 +97,5 @@ def preferred_media_assets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_media_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each video's latest statistics with their full 64-bit counters, whether or not it has assets."""
+    """Each video's latest statistics with their full 64-bit counters, with or without assets."""
     return latest_stats(read_table(spark, data_dir, "media_stats"))

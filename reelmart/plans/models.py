@@ -17,23 +17,31 @@ HOLDOUT_START = date(2025, 5, 19)
 FORECAST_START = date(2025, 5, 26)
 
 
-def recommend_media(spark: SparkSession, data_dir: str, *, cutoff: date = HOLDOUT_START, offers: int = 5) -> DataFrame:
+def recommend_media(
+    spark: SparkSession, data_dir: str, *, cutoff: date = HOLDOUT_START, offers: int = 5
+) -> DataFrame:
     """The unwatched videos to offer each visitor, best first."""
     history = with_date(read_events(spark, data_dir)).where(F.col("date") < cutoff)
     return recommendations.recommend(history, offers)
 
 
-def predict_deep_watch(spark: SparkSession, data_dir: str, *, cutoff: date = HOLDOUT_START) -> DataFrame:
+def predict_deep_watch(
+    spark: SparkSession, data_dir: str, *, cutoff: date = HOLDOUT_START
+) -> DataFrame:
     """The probability that a visitor watches three quarters of a video, and whether they did."""
     return predictions.deep_watch_probabilities(read_events(spark, data_dir), cutoff)
 
 
-def predict_visitor_return(spark: SparkSession, data_dir: str, *, cutoff: date = HOLDOUT_START) -> DataFrame:
+def predict_visitor_return(
+    spark: SparkSession, data_dir: str, *, cutoff: date = HOLDOUT_START
+) -> DataFrame:
     """The probability that a known visitor watches again within two weeks, and whether they did."""
     return predictions.return_probabilities(read_events(spark, data_dir), cutoff)
 
 
-def forecast_media_plays(spark: SparkSession, data_dir: str, *, start: date = FORECAST_START) -> DataFrame:
+def forecast_media_plays(
+    spark: SparkSession, data_dir: str, *, start: date = FORECAST_START
+) -> DataFrame:
     """Each video's forecast and actual daily plays for the week from ``start``."""
     return forecasts.forecast_plays(read_events(spark, data_dir), start)
 

@@ -13,7 +13,9 @@ AUDIT_DATE = date(2025, 6, 2)
 
 def orphan_media_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The watched videos that the media dimension lacks, and why they are missing."""
-    return quality.orphan_media(*read_tables(spark, data_dir, "view_events", "media_metadata", "media_stats"))
+    return quality.orphan_media(
+        *read_tables(spark, data_dir, "view_events", "media_metadata", "media_stats")
+    )
 
 
 def snapshot_freshness(
@@ -34,7 +36,9 @@ def poll_overlap_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.poll_overlap(read_events(spark, data_dir))
 
 
-def poll_gap_report(spark: SparkSession, data_dir: str, *, event_limit: int = feeds.EVENT_LIMIT) -> DataFrame:
+def poll_gap_report(
+    spark: SparkSession, data_dir: str, *, event_limit: int = feeds.EVENT_LIMIT
+) -> DataFrame:
     """For each poll, whether it hit its limit before it got back to an event already known."""
     return quality.poll_gaps(read_events(spark, data_dir), event_limit)
 

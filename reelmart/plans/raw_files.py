@@ -15,7 +15,7 @@ from reelmart.operators.snapshots import mark_latest, with_media_id
 from reelmart.schemas import STATS_FIELDS, STATS_MEASURES
 from reelmart.scratch import output_or_fresh
 from reelmart.sources.inputs import read_table
-from reelmart.sources.merging import upsert
+from reelmart.sources.merging import distinct_partitions, upsert
 from reelmart.sources.outputs import replace_json_lines, replace_parquet
 from reelmart.sources.raw_folders import read_raw_files
 from reelmart.sources.store import Table, open_store
@@ -46,23 +46,33 @@ def load_stats_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_engagement_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Engagement files as typed rows, with each video's latest snapshot marked."""
     # Only the curve's length is wanted. Read as text, an element of any type still counts.
-    snapshots = _snapshots(spark, data_dir, feeds.ENGAGEMENT, "engagement double, engagement_data array<string>")
-    sized = snapshots.select("source_file", "engagement", F.array_size("engagement_data").alias("slices"))
+    snapshots = _snapshots(
+        spark, data_dir, feeds.ENGAGEMENT, "engagement double, engagement_data array<string>"
+    )
+    sized = snapshots.select(
+        "source_file", "engagement", F.array_size("engagement_data").alias("slices")
+    )
     return mark_latest(sized).select("source_file", "media_id", "engagement", "slices", "is_latest")
 
 
 def load_event_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Event files as typed rows, one per element of each file's array."""
-    return raw_files.event_records(read_raw_files(spark, data_dir, feeds.EVENTS)).drop("pos", "embed_url")
+    return raw_files.event_records(read_raw_files(spark, data_dir, feeds.EVENTS)).drop(
+        "pos", "embed_url"
+    )
 
 
-def quarantine_raw_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def quarantine_raw_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Set aside the broken, misplaced and misnamed files, and return them with their reasons.
 
     In one pass, every file is written whole to either ``raw_files/verdict=quarantined`` or
     ``raw_files/verdict=passed`` under ``output_dir``.
     """
-    checked = read_raw_files(spark, data_dir).select("path", "body", raw_files.quarantine_reason().alias("reason"))
+    checked = read_raw_files(spark, data_dir).select(
+        "path", "body", raw_files.quarantine_reason().alias("reason")
+    )
     verdict = F.when(F.isnull("reason"), "passed").otherwise("quarantined")
     stored = replace_parquet(
         checked.withColumn("verdict", verdict),
@@ -78,7 +88,9 @@ def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw_files.observed_fields(read_raw_files(spark, data_dir))
 
 
-def compact_raw_zone(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def compact_raw_zone(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Pack many small raw files into a landing table partitioned by feed and day, and return it.
 
     Every file is kept, valid or not. The table is published only after each file's path and
@@ -91,13 +103,18 @@ def compact_raw_zone(spark: SparkSession, data_dir: str, output_dir: str | None
     store = open_store(spark, output_dir)
     with store.load("pack") as load:
         upsert(load, PACKED_FILES, files, ["path"])
-        if lost := _fingerprints(files).exceptAll(_fingerprints(load.read(PACKED_FILES))).count():
+        packed = load.read(PACKED_FILES, distinct_partitions(files, "file_date"))
+        if lost := _fingerprints(files).exceptAll(_fingerprints(packed)).count():
             raise LostFilesError(f"{lost} files are missing from {store.root.path}")
     # A partition folder cannot tell the feed '' from null, but the path can.
-    return store.read(PACKED_FILES).select("path", feed.alias("feed"), "source_file", "file_date", "body")
+    return store.read(PACKED_FILES).select(
+        "path", feed.alias("feed"), "source_file", "file_date", "body"
+    )
 
 
-def export_stats_json(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def export_stats_json(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Write typed statistics back out as JSON payloads under their names, and read them back."""
     payloads = raw_files.stats_payloads(read_table(spark, data_dir, "media_stats"))
     stored = replace_json_lines(payloads, f"{output_or_fresh(spark, output_dir)}/media_stats_json")
@@ -105,7 +122,9 @@ def export_stats_json(spark: SparkSession, data_dir: str, output_dir: str | None
     return decoded.select("source_file", "body", "record.*")
 
 
-def _snapshots(spark: SparkSession, data_dir: str, feed: str, fields: str | None = None) -> DataFrame:
+def _snapshots(
+    spark: SparkSession, data_dir: str, feed: str, fields: str | None = None
+) -> DataFrame:
     return raw_files.snapshot_records(read_raw_files(spark, data_dir, feed), feed, fields)
 
 

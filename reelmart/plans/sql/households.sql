@@ -1,5 +1,7 @@
 -- Visitors connected through addresses that at most 20 visitors use.
-WITH RECURSIVE uses AS (SELECT DISTINCT visitor_key, ip FROM view_events WHERE visitor_key IS NOT NULL),
+WITH RECURSIVE uses AS (
+    SELECT DISTINCT visitor_key, ip FROM view_events WHERE visitor_key IS NOT NULL
+),
 homes AS (FROM uses WHERE ip <> '' QUALIFY count(*) OVER (PARTITION BY ip) <= 20),
 reached(visitor_id, other) AS (
     SELECT visitor_key, visitor_key FROM uses

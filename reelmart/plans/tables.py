@@ -23,8 +23,10 @@ def build_dim_media(
 def build_dim_media_current(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, single_file: bool = False
 ) -> DataFrame:
-    """The media dimension from the latest metadata only, so that titles and URLs are never stale."""
-    media = dimensions.dim_media_current(*read_tables(spark, data_dir, "media_metadata", "media_stats"))
+    """The media dimension from the latest metadata only, so titles and URLs are never stale."""
+    media = dimensions.dim_media_current(
+        *read_tables(spark, data_dir, "media_metadata", "media_stats")
+    )
     return _store(media, output_dir, "dim_media_current", single_file)
 
 
@@ -41,14 +43,18 @@ def build_fact_media_engagement(
 ) -> DataFrame:
     """The daily fact of plays per video and visitor, with each video's latest measures."""
     inputs = read_tables(spark, data_dir, "view_events", "media_stats", "media_engagement")
-    return _store(facts.fact_media_engagement(*inputs), output_dir, "fact_media_engagement", single_file)
+    return _store(
+        facts.fact_media_engagement(*inputs), output_dir, "fact_media_engagement", single_file
+    )
 
 
 def build_fact_deduplicated(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, single_file: bool = False
 ) -> DataFrame:
-    """The daily fact with each event counted once, in its newest state, however often it was polled."""
-    events, *snapshots = read_tables(spark, data_dir, "view_events", "media_stats", "media_engagement")
+    """The daily fact with each event counted once, however often it was polled."""
+    events, *snapshots = read_tables(
+        spark, data_dir, "view_events", "media_stats", "media_engagement"
+    )
     fact = facts.fact_media_engagement(newest_copies(events), *snapshots)
     return _store(fact, output_dir, "fact_deduplicated", single_file)
 
@@ -57,7 +63,9 @@ def build_daily_plays(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, single_file: bool = False
 ) -> DataFrame:
     """The part of the daily fact that comes from events alone: plays and mean share watched."""
-    return _store(facts.event_fact(read_events(spark, data_dir)), output_dir, "fact_daily_plays", single_file)
+    return _store(
+        facts.event_fact(read_events(spark, data_dir)), output_dir, "fact_daily_plays", single_file
+    )
 
 
 def build_fact_as_of(
@@ -81,7 +89,13 @@ def dedupe_polled_events(
 ) -> DataFrame:
     """The events without the copies that overlapping polls bring, each in its newest state."""
     events = newest_copies(read_events(spark, data_dir)).select(
-        "event_key", "source_file", "media_id", "visitor_key", "received_at", "percent_viewed", "copies"
+        "event_key",
+        "source_file",
+        "media_id",
+        "visitor_key",
+        "received_at",
+        "percent_viewed",
+        "copies",
     )
     return _store(events, output_dir, "deduplicated_events", single_file)
 

@@ -42,7 +42,9 @@ def viewer_report(spark: SparkSession, fact_table: str = warehouse.FACT.name) ->
     return spark.sql(VIEWER_REPORT_SQL, {"fact": fact_table})
 
 
-def media_viewer_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def media_viewer_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """How many people watched each video, and how much of it.
 
     The report needs only the part of the fact that comes from events, so that is what is stored
@@ -54,7 +56,9 @@ def media_viewer_report(spark: SparkSession, data_dir: str, output_dir: str | No
 
 def human_viewer_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The viewer report without the visitors that look like bots or kiosks."""
-    facts.event_fact(without_automated(read_events(spark, data_dir))).createOrReplaceTempView("human_daily_plays")
+    facts.event_fact(without_automated(read_events(spark, data_dir))).createOrReplaceTempView(
+        "human_daily_plays"
+    )
     return viewer_report(spark, "human_daily_plays")
 
 
@@ -74,11 +78,28 @@ def refresh_warehouse(
     require_all_feeds(spark, data_dir)
     source = _parse({feed: read_raw_files(spark, data_dir, feed) for feed in feeds.ALL_FEEDS})
     store = open_store(spark, output_dir)
-    star = warehouse.refresh(store, source, refresh_id, skipped=raw_files.skipped_files(read_raw_files(spark, data_dir)))
+    star = warehouse.refresh(
+        store, source, refresh_id, skipped=raw_files.skipped_files(read_raw_files(spark, data_dir))
+    )
     warehouse.register_star(store, database)
     return star_reports.wide_fact(star.fact, star.media, star.visitors)
 
 
+def refresh_star(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    refresh_id: str | None = None,
+    database: str | None = None,
+) -> DataFrame:
+    """Rebuild and register the star schema from the parsed tables, and count each table's rows."""
+    store = open_store(spark, output_dir)
+    warehouse.refresh(store, read_feeds(spark, data_dir), refresh_id)
+    registered = warehouse.register_star(store, database)
+    return warehouse.row_counts(warehouse.Star(*map(spark.table, registered)))
+
+
 def captures_to_report(
     spark: SparkSession,
     data_dir: str,
@@ -96,7 +117,9 @@ def captures_to_report(
     root = output_or_fresh(spark, output_dir)
     zone, store = TableStore(spark, f"{root}/raw_zone"), TableStore(spark, f"{root}/warehouse")
     with zone.load("ingest") as load:
-        raw_zone.land(load, *read_tables(spark, data_dir, "api_responses", "event_pages"), event_limit)
+        raw_zone.land(
+            load, *read_tables(spark, data_dir, "api_responses", "event_pages"), event_limit
+        )
     landed = raw_zone.landed_files(zone)
     star = warehouse.refresh(store, _parse(dict.fromkeys(feeds.ALL_FEEDS, landed)), refresh_id)
     warehouse.register_star(store, database)
@@ -104,7 +127,11 @@ def captures_to_report(
 
 
 def adhoc_star_sql(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, sql: str = CHANNEL_BY_COUNTRY_SQL
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    sql: str = CHANNEL_BY_COUNTRY_SQL,
 ) -> DataFrame:
     """Run any SQL over ``dim_media``, ``dim_visitor`` and ``fact_media_engagement``.
 
@@ -123,7 +150,10 @@ def validate_star(spark: SparkSession, data_dir: str, output_dir: str | None = N
     """
     store = _stored_star(spark, data_dir, output_dir)
     with store.load("validate") as load:
-        load.replace(warehouse.STAR_CHECKS, quality.star_checks(*warehouse.read_star(store), read_events(spark, data_dir)))
+        load.replace(
+            warehouse.STAR_CHECKS,
+            quality.star_checks(*warehouse.read_star(store), read_events(spark, data_dir)),
+        )
     return store.read(warehouse.STAR_CHECKS)
 
 
@@ -136,8 +166,13 @@ def _stored_star(spark: SparkSession, data_dir: str, output_dir: str | None) ->
 
 def _parse(files: dict[str, DataFrame]) -> feeds.Feeds:
     """Typed rows from each feed's raw files. Two tables need the events, which are parsed once."""
-    events = raw_files.event_records(files[feeds.EVENTS]).drop("source_file", "pos", "event_key", "embed_url")
+    events = raw_files.event_records(files[feeds.EVENTS]).drop(
+        "source_file", "pos", "event_key", "embed_url"
+    )
     return feeds.Feeds(
         materialize(events),
-        *(raw_files.snapshot_records(files[feed], feed) for feed in (feeds.METADATA, feeds.STATS, feeds.ENGAGEMENT)),
+        *(
+            raw_files.snapshot_records(files[feed], feed)
+            for feed in (feeds.METADATA, feeds.STATS, feeds.ENGAGEMENT)
+        ),
     )

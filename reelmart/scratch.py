@@ -5,6 +5,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelmart.sources.folders import Folder
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may leave it unset."""
@@ -33,8 +35,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a Parquet table in the shared folder, and read it from there.
 
     The result survives lost executors, can be scanned column by column, and has a measured size,
-    which Spark checks before it broadcasts it.
+    which Spark checks before it broadcasts it. Its folder is new, and goes when the application
+    ends.
     """
-    path = fresh_dir(rows.sparkSession, "step")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    spark = rows.sparkSession
+    path = fresh_dir(spark, "step")
+    rows.write.mode("errorifexists").parquet(path)
+    Folder(spark, path).remove_on_exit()
+    return spark.read.schema(rows.schema).parquet(path)

@@ -1,4 +1,4 @@
-"""The few file operations that Spark's readers and writers do not offer, on any Hadoop file system."""
+"""The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
 from pyspark.sql import SparkSession
 
@@ -7,8 +7,7 @@ class Folder:
     """A folder, which need not exist yet. Names are relative to it."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._jvm = spark.sparkContext._jvm
-        self._to_path = self._jvm.org.apache.hadoop.fs.Path
+        self._to_path = getattr(spark.sparkContext._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._to_path(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
         self.path = self._fs.makeQualified(self._to_path(path)).toString().rstrip("/")
 
@@ -45,6 +44,10 @@ class Folder:
         if self._fs.exists(target) or not self._fs.rename(source, target):
             raise FileExistsError(self / name)
 
+    def remove_on_exit(self) -> None:
+        """For a folder that this application has just made: remove it when the application ends."""
+        self._fs.deleteOnExit(self._to_path(self.path))
+
     def _statuses(self, pattern: str):
         return self._fs.globStatus(self._to_path(self / pattern)) or []
 

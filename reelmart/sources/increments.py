@@ -13,13 +13,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart import feeds
+from reelmart.functions.file_names import file_stamp
 from reelmart.functions.measures import hash_bucket
+from reelmart.functions.times import utc_date
 from reelmart.operators import dimensions, facts, snapshots
 from reelmart.operators.events import with_date
 from reelmart.operators.frames import union_all
-from reelmart.operators.keyed import join_lookup
+from reelmart.operators.keyed import without_keys
 from reelmart.schemas import STATS_FIELDS
-from reelmart.sources.merging import fold_in
+from reelmart.sources.merging import Fold, fold_in, unstored
 from reelmart.sources.store import Load, Table, TableStore
 
 # Dimensions are partitioned by a hash of their key. The number is part of the stored layout.
@@ -58,7 +60,9 @@ LATEST_STATS = Table(
 # What has been counted already. Events are tracked per file and date, because a backfill takes
 # only some dates from a file.
 MERGED_EVENTS = Table("merged_events", "source_file string, date date")
-MERGED_SNAPSHOTS = Table("merged_snapshots", "feed string, source_file string")
+MERGED_SNAPSHOTS = Table(
+    "merged_snapshots", "feed string, source_file string, month date", partition_by=("month",)
+)
 
 
 def add_plays(load: Load, events: DataFrame) -> None:
@@ -68,10 +72,9 @@ def add_plays(load: Load, events: DataFrame) -> None:
 
 def merge_event_files(load: Load, events: DataFrame) -> None:
     """Add the events of whole files to the fact, leaving out the files that it already counts."""
-    fresh = _not_in(load, MERGED_EVENTS, with_date(events))
-    if load.is_empty(MERGED_EVENTS) or not fresh.isEmpty():
-        add_plays(load, fresh)
-        load.append(MERGED_EVENTS, fresh.select(*MERGED_EVENTS.columns).distinct())
+    fresh = _uncounted(load, with_date(events))
+    add_plays(load, fresh)
+    load.append(MERGED_EVENTS, fresh.select(*MERGED_EVENTS.columns).distinct())
 
 
 def rebuild_dates(load: Load, events: DataFrame, first: date, last: date) -> None:
@@ -83,10 +86,13 @@ def rebuild_dates(load: Load, events: DataFrame, first: date, last: date) -> Non
         raise ValueError(f"The range {first} to {last} is empty")
     days = [first + timedelta(days=offset) for offset in range((last - first).days + 1)]
     # Dates are written at the start of received_at, so this range of text reaches the file scan.
-    nearby = events.where((F.col("received_at") >= str(first)) & (F.substring("received_at", 1, 10) <= str(last)))
+    nearby = events.where(
+        (F.col("received_at") >= str(first)) & (F.substring("received_at", 1, 10) <= str(last))
+    )
     in_range = with_date(nearby).where(F.col("date").between(first, last))
     load.replace(DAILY_PLAYS, facts.daily_plays(in_range), days)
-    load.append(MERGED_EVENTS, _not_in(load, MERGED_EVENTS, in_range.select(*MERGED_EVENTS.columns).distinct()))
+    counted = in_range.select(*MERGED_EVENTS.columns).distinct()
+    load.append(MERGED_EVENTS, _uncounted(load, counted))
 
 
 def set_measures(load: Load, stats: DataFrame, engagement: DataFrame) -> None:
@@ -96,17 +102,16 @@ def set_measures(load: Load, stats: DataFrame, engagement: DataFrame) -> None:
 
 def upsert_visitors(load: Load, events: DataFrame) -> None:
     """Upsert events into the visitor dimension. Loading an event twice is harmless."""
-    _fold_by_key(load, VISITOR_STATE, dimensions.visitor_state(events), dimensions.fold_visitor_state)
+    _fold_by_key(
+        load, VISITOR_STATE, dimensions.visitor_state(events), dimensions.fold_visitor_state
+    )
 
 
 def upsert_media(load: Load, metadata: DataFrame, stats: DataFrame) -> None:
     """Upsert snapshots into the media dimension. A file name that it has seen before is ignored."""
-    fresh = [
-        _not_in(load, MERGED_SNAPSHOTS, rows.withColumn("feed", F.lit(feed)))
-        for feed, rows in ((feeds.METADATA, metadata), (feeds.STATS, stats))
-    ]
+    fresh = [_unseen(load, feeds.METADATA, metadata), _unseen(load, feeds.STATS, stats)]
     _fold_by_key(load, MEDIA_STATE, dimensions.media_state(*fresh), dimensions.fold_media_state)
-    load.append(MERGED_SNAPSHOTS, union_all([rows.select(*MERGED_SNAPSHOTS.columns) for rows in fresh]))
+    load.append(MERGED_SNAPSHOTS, union_all(fresh))
 
 
 def add_stats(load: Load, stats: DataFrame) -> None:
@@ -115,27 +120,47 @@ def add_stats(load: Load, stats: DataFrame) -> None:
 
 
 def read_fact(store: TableStore) -> DataFrame:
+    """The daily fact, with the measures that were last set."""
     release = store.release()
-    return facts.attach_measures(store.scan(DAILY_PLAYS, release), store.scan(MEDIA_MEASURES, release))
+    return facts.attach_measures(
+        store.scan(DAILY_PLAYS, release), store.scan(MEDIA_MEASURES, release)
+    )
 
 
 def read_dim_visitor(store: TableStore) -> DataFrame:
+    """The visitor dimension."""
     return dimensions.visitor_rows(store.read(VISITOR_STATE))
 
 
 def read_dim_media(store: TableStore) -> DataFrame:
+    """The media dimension."""
     return dimensions.media_rows(store.read(MEDIA_STATE))
 
 
 def read_latest_stats(store: TableStore) -> DataFrame:
+    """Each video's latest statistics."""
     return store.read(LATEST_STATS).drop("bucket")
 
 
-def _not_in(load: Load, ledger: Table, rows: DataFrame) -> DataFrame:
-    return join_lookup(rows, load.read(ledger), ledger.columns, "left_anti", match_nulls=True)
+def _uncounted(load: Load, rows: DataFrame) -> DataFrame:
+    """The rows whose file and date the fact does not count yet.
+
+    Names grow with time, so a range of them selects very little of the ledger, and usually nothing.
+    """
+    if load.is_empty(MERGED_EVENTS):
+        return rows
+    first, last = rows.agg(F.min("source_file"), F.max("source_file")).first()
+    counted = load.read(MERGED_EVENTS).where(F.col("source_file").between(first, last))
+    return rows if counted.isEmpty() else without_keys(rows, counted, MERGED_EVENTS.columns)
+
+
+def _unseen(load: Load, feed: str, rows: DataFrame) -> DataFrame:
+    month = F.trunc(utc_date(file_stamp(F.col("source_file"))), "month")
+    named = rows.withColumns({"feed": F.lit(feed), "month": month})
+    return unstored(load, MERGED_SNAPSHOTS, named, ["feed", "source_file"])
 
 
-def _fold_by_key(load: Load, table: Table, state: DataFrame, fold) -> None:
+def _fold_by_key(load: Load, table: Table, state: DataFrame, fold: Fold) -> None:
     """``fold_in`` for a table that is bucketed by its first column."""
 
     def bucketed(rows: DataFrame) -> DataFrame:

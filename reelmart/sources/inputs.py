@@ -32,7 +32,11 @@ def read_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_feeds(spark: SparkSession, data_dir: str) -> Feeds:
     """The four tables of parsed files, which the star schema is built from."""
-    return Feeds(*read_tables(spark, data_dir, "view_events", "media_metadata", "media_stats", "media_engagement"))
+    return Feeds(
+        *read_tables(
+            spark, data_dir, "view_events", "media_metadata", "media_stats", "media_engagement"
+        )
+    )
 
 
 def stream_table(

@@ -5,13 +5,17 @@ collide with lie in the new rows' own partitions.
 """
 
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from reelmart.operators.keyed import join_lookup
+from reelmart.operators.keyed import without_keys
 from reelmart.sources.store import Load, Partition, Table
 
+# Reduces partial aggregates to one row per key.
+Fold = Callable[[DataFrame], DataFrame]
+
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
@@ -22,9 +26,10 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def distinct_partitions(rows: DataFrame, column: str) -> list[Partition]:
-    """The values of a date or bucket column: few enough for any driver, however many the rows."""
-    return [row[0] for row in rows.select(column).distinct().collect()]
+def distinct_partitions(rows: DataFrame, value: Column | str) -> list[Partition]:
+    """The distinct dates or buckets in ``rows``, as text. They are few, however many the rows."""
+    distinct = rows.select(value).toDF("partition").distinct()
+    return [row[0] for row in distinct.select(F.col("partition").cast("string")).collect()]
 
 
 def merge(
@@ -40,8 +45,8 @@ def merge(
             load.replace(table, combine(load.read(table, touched), rows), touched)
 
 
-def fold_in(load: Load, table: Table, rows: DataFrame, fold: Callable[[DataFrame], DataFrame]) -> None:
-    """Merge partial aggregates into a table of them; ``fold`` reduces rows to one per key."""
+def fold_in(load: Load, table: Table, rows: DataFrame, fold: Fold) -> None:
+    """Merge partial aggregates, one per key, into a table of them."""
     if load.is_empty(table):
         load.replace(table, rows)
     else:
@@ -50,18 +55,18 @@ def fold_in(load: Load, table: Table, rows: DataFrame, fold: Callable[[DataFrame
 
 def upsert(load: Load, table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
     """Store ``rows`` in the place of the stored rows with the same keys."""
-    merge(load, table, rows, lambda stored, new: _without(stored, new, keys).unionByName(new))
+    merge(load, table, rows, lambda stored, new: without_keys(stored, new, keys).unionByName(new))
 
 
-def append_missing(load: Load, table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
-    """Append the ``rows`` whose keys are not stored yet, so that a rerun adds nothing twice."""
+def unstored(load: Load, table: Table, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``rows`` whose keys the table does not hold yet."""
     if load.is_empty(table):
-        load.append(table, rows)
-        return
-    with cached(rows):
-        stored = load.read(table, distinct_partitions(rows, table.partition_by[-1]))
-        load.append(table, _without(rows, stored, keys))
+        return rows
+    stored = load.read(table, distinct_partitions(rows, table.partition_by[-1]))
+    return without_keys(rows, stored, keys)
 
 
-def _without(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return join_lookup(rows, others.select(*keys), keys, "left_anti", match_nulls=True)
+def append_missing(load: Load, table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
+    """Append the ``rows`` whose keys are not stored yet, so that a rerun adds nothing twice."""
+    with nullcontext() if load.is_empty(table) else cached(rows):
+        load.append(table, unstored(load, table, rows, keys))

@@ -17,7 +17,7 @@ from reelmart.sources.inputs import read_table
 
 
 def read_raw_files(spark: SparkSession, data_dir: str, feed: str | None = None) -> DataFrame:
-    """``path``, ``body``, ``feed`` and ``source_file`` of all raw files, or of those under one feed.
+    """``path``, ``body``, ``feed`` and ``source_file`` of all raw files, or those of one feed.
 
     In real folders, Spark does not see empty files or names that start with ``_`` or ``.``.
     """

@@ -14,8 +14,8 @@ from reelmart.operators.frames import union_all
 from reelmart.operators.keyed import join_lookup
 from reelmart.operators.pages import event_batches
 from reelmart.operators.responses import RESPONSE_KEY, accepted_responses, rejected_responses
-from reelmart.sources.merging import append_missing
 from reelmart.scratch import materialize
+from reelmart.sources.merging import append_missing
 from reelmart.sources.store import Load, Table, TableStore
 
 PAYLOADS = Table(
@@ -50,7 +50,9 @@ def land(
         payloads.append(accepted_responses(responses))
         append_missing(load, REJECTS, _dated(rejected_responses(responses)), RESPONSE_KEY)
     if pages is not None:
-        payloads.append(event_batches(pages, event_limit).withColumn("media_id", F.lit(None).cast("string")))
+        payloads.append(
+            event_batches(pages, event_limit).withColumn("media_id", F.lit(None).cast("string"))
+        )
     append_missing(load, PAYLOADS, _dated(union_all(payloads)), RESPONSE_KEY)
 
 
@@ -63,7 +65,9 @@ def landed_files(zone: TableStore) -> DataFrame:
     """
     payloads = zone.read(PAYLOADS)
     name = ["feed", "source_file"]
-    claim = F.struct(F.when(F.col("feed") != feeds.EVENTS, F.col("fetched_at")).alias("at"), "run_id")
+    claim = F.struct(
+        F.when(F.col("feed") != feeds.EVENTS, F.col("fetched_at")).alias("at"), "run_id"
+    )
     contested = (
         payloads.groupBy(*name)
         .agg(F.count("*").alias("claims"), F.max(claim).alias("winner"))

@@ -24,7 +24,8 @@ from pyspark.sql.types import StructType
 from reelmart.scratch import output_or_fresh
 from reelmart.sources.folders import Folder
 
-Partition = date | int | None
+# A partition's value, or that value as text.
+Partition = date | int | str | None
 
 # Spark's folder name for a null partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -116,7 +117,7 @@ class TableStore:
 
 
 class Load:
-    """One set of changes to a store. It writes each table at most once, and reads its own writes."""
+    """One set of changes to a store. It writes each table at most once, and sees its own writes."""
 
     def __init__(self, store: TableStore, writer: str, run_id: str):
         if not re.fullmatch(r"[\w.-]+", writer + run_id):

@@ -4,10 +4,12 @@ from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from reelmart.feeds import Feeds
 from reelmart.operators.dimensions import dim_media, dim_visitor
 from reelmart.operators.facts import fact_media_engagement
+from reelmart.operators.frames import union_all
 from reelmart.sources.store import Table, TableStore
 
 DIM_MEDIA = Table(
@@ -77,21 +79,33 @@ def read_star(warehouse: TableStore) -> Star:
     return Star(*(warehouse.scan(table, release) for table in STAR_TABLES))
 
 
-def register_star(warehouse: TableStore, database: str | None = None) -> None:
-    """Make the three tables available to SQL under their names.
+def row_counts(star: Star) -> DataFrame:
+    """The number of ``rows`` under each ``table_name``."""
+    counts = [
+        rows.agg(F.lit(table.name).alias("table_name"), F.count("*").alias("rows"))
+        for table, rows in zip(STAR_TABLES, star)
+    ]
+    return union_all(counts)
+
+
+def register_star(warehouse: TableStore, database: str | None = None) -> list[str]:
+    """Make the three tables available to SQL, and return the names to use.
 
     Without ``database`` they are views of this session. With it they are external tables in that
     database of the catalog, which other sessions and SQL engines can query too.
     """
+    spark, release = warehouse.spark, warehouse.release()
     if database is None:
-        for table, rows in zip(STAR_TABLES, read_star(warehouse)):
-            rows.createOrReplaceTempView(table.name)
-        return
+        for table in STAR_TABLES:
+            warehouse.scan(table, release).createOrReplaceTempView(table.name)
+        return [table.name for table in STAR_TABLES]
 
-    spark, release = warehouse.spark, warehouse.release()
     spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", {"name": database})
-    for table in STAR_TABLES:
+    names = [f"{database}.{table.name}" for table in STAR_TABLES]
+    for name, table in zip(names, STAR_TABLES):
         (folder,) = release.folders[table.name]
-        names = {"name": f"{database}.{table.name}", "path": warehouse.root / f"{table.name}/{folder}"}
-        spark.sql(f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({table.schema}) USING parquet LOCATION :path", names)
-        spark.sql("ALTER TABLE IDENTIFIER(:name) SET LOCATION :path", names)
+        arguments = {"name": name, "path": warehouse.root / f"{table.name}/{folder}"}
+        create = f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({table.schema}) USING parquet"
+        spark.sql(f"{create} LOCATION :path", arguments)
+        spark.sql("ALTER TABLE IDENTIFIER(:name) SET LOCATION :path", arguments)
+    return names

@@ -11,7 +11,7 @@ from reelmart.schemas import INPUT_TABLES
 from reelmart.scratch import materialize
 from reelmart.sources.inputs import read_table
 from reelmart.sources.merging import append_missing, cached, distinct_partitions, fold_in
-from reelmart.sources.store import Load, Table
+from reelmart.sources.store import Load, Partition, Table
 from reelmart.streaming.runner import StreamJob
 
 EVENT_IDENTITY = ("event_key", "media_id", "visitor_key", "received_at")
@@ -37,14 +37,18 @@ SESSIONS = Table(
 )
 
 
-def stream_unique_events(spark: SparkSession, data_dir: str, output_dir: str | None = None, **options) -> DataFrame:
+def stream_unique_events(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, **options
+) -> DataFrame:
     """Pass on each polled event once, however much later an overlapping poll brings it again.
 
     Copies share their date, so a batch is checked only against the stored events of its own dates.
     """
 
     def append_new(load: Load, events: DataFrame) -> None:
-        distinct = events.groupBy(*EVENT_IDENTITY).agg(F.max("percent_viewed").alias("percent_viewed"))
+        distinct = events.groupBy(*EVENT_IDENTITY).agg(
+            F.max("percent_viewed").alias("percent_viewed")
+        )
         append_missing(load, UNIQUE_EVENTS, with_date(distinct), EVENT_IDENTITY)
 
     job = StreamJob("unique_events", spark, data_dir, output_dir, **options)
@@ -52,13 +56,19 @@ def stream_unique_events(spark: SparkSession, data_dir: str, output_dir: str | N
     return job.store.read(UNIQUE_EVENTS).drop("date")
 
 
-def stream_channel_activity(spark: SparkSession, data_dir: str, output_dir: str | None = None, **options) -> DataFrame:
+def stream_channel_activity(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, **options
+) -> DataFrame:
     """Plays per channel over the last hour, every 15 minutes.
 
     Events without a readable time, or polled over a week after it, go to ``set_aside_events``.
     The videos' channels are taken from the metadata table at each start.
     """
-    channels = materialize(current_metadata(read_table(spark, data_dir, "media_metadata"), channel=F.col("project.name")))
+    channels = materialize(
+        current_metadata(
+            read_table(spark, data_dir, "media_metadata"), channel=F.col("project.name")
+        )
+    )
 
     def dated(periods: DataFrame) -> DataFrame:
         return periods.withColumn("period_date", utc_date(F.col("period_start")))
@@ -67,7 +77,12 @@ def stream_channel_activity(spark: SparkSession, data_dir: str, output_dir: str
         judged = activity.with_set_aside_reason(events)
         load.append(SET_ASIDE_EVENTS, judged.where(F.col("reason").isNotNull()))
         periods = activity.channel_periods(judged.where(F.isnull("reason")), channels)
-        fold_in(load, CHANNEL_PERIODS, dated(periods), lambda rows: dated(activity.fold_channel_periods(rows)))
+        fold_in(
+            load,
+            CHANNEL_PERIODS,
+            dated(periods),
+            lambda rows: dated(activity.fold_channel_periods(rows)),
+        )
 
     job = StreamJob("channel_activity", spark, data_dir, output_dir, **options)
     job.run(job.source("view_events"), add_batch)
@@ -75,7 +90,9 @@ def stream_channel_activity(spark: SparkSession, data_dir: str, output_dir: str
     return job.store.read(CHANNEL_PERIODS).select("channel", "period_start", "plays", mean_share)
 
 
-def stream_visitor_sessions(spark: SparkSession, data_dir: str, output_dir: str | None = None, **options) -> DataFrame:
+def stream_visitor_sessions(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, **options
+) -> DataFrame:
     """Keep viewing sessions current, merging stored sessions when a late event bridges them."""
     job = StreamJob("visitor_sessions", spark, data_dir, output_dir, **options)
     job.run(job.source("view_events"), _extend_sessions)
@@ -93,13 +110,19 @@ def _extend_sessions(load: Load, events: DataFrame) -> None:
         days = distinct_partitions(pieces, "end_date")
         if not days:
             return
-        # Sessions have no greatest length, so one that ends much later may still reach these days.
-        first_near, last_near = F.date_sub(utc_date(F.col("session_start")), 1), F.date_add("end_date", 1)
-        near = (last_near >= min(days)) & F.exists(F.lit(days), lambda day: day.between(first_near, last_near))
-        touched = {*days, *distinct_partitions(load.read(SESSIONS).where(near), "end_date")}
+        touched = {*days, *distinct_partitions(_near(load.read(SESSIONS), days), "end_date")}
         merged = journeys.fold_sessions(load.read(SESSIONS, touched).unionByName(pieces))
         load.replace(SESSIONS, _with_end_date(merged), touched)
 
 
+def _near(sessions: DataFrame, days: list[Partition]) -> DataFrame:
+    """The sessions that come within a day of one of ``days``, however much later they end."""
+    dates = F.lit(days).cast("array<date>")
+    first, last = F.date_sub(utc_date(F.col("session_start")), 1), F.date_add("end_date", 1)
+    # The first condition follows from the second, but lets Spark skip all older partitions.
+    recent = sessions.where(last >= F.array_min(dates))
+    return recent.where(F.exists(dates, lambda day: day.between(first, last)))
+
+
 def _with_end_date(sessions: DataFrame) -> DataFrame:
     return sessions.withColumn("end_date", utc_date(F.col("session_end")))

@@ -1,6 +1,5 @@
 """Streams over what the poller brings in. ``options`` are those of ``StreamJob``."""
 
-from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +11,7 @@ from reelmart.operators.responses import RESPONSE_KEY
 from reelmart.operators.snapshots import pair_with_engagement, stamped
 from reelmart.sources import raw_zone
 from reelmart.sources.merging import distinct_partitions
-from reelmart.sources.store import Load, Table
+from reelmart.sources.store import Load, Partition, Table
 from reelmart.streaming.runner import StreamJob
 
 SEEN_SNAPSHOTS = Table(
@@ -29,7 +28,9 @@ SNAPSHOT_PAIRS = Table(
 )
 
 
-def stream_route_responses(spark: SparkSession, data_dir: str, output_dir: str | None = None, **options) -> DataFrame:
+def stream_route_responses(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, **options
+) -> DataFrame:
     """Sort captured responses into the raw zone or its reject table, each exactly once.
 
     ``output_dir`` is the raw zone. Returns the responses in both, each with its ``outcome``.
@@ -37,35 +38,46 @@ def stream_route_responses(spark: SparkSession, data_dir: str, output_dir: str |
     job = StreamJob("route_responses", spark, data_dir, output_dir, **options)
     job.run(job.source("api_responses"), raw_zone.land)
     landed = job.store.read(raw_zone.PAYLOADS).where(F.col("media_id").isNotNull())
-    routed = union_all([landed.withColumn("outcome", F.lit("landed")), job.store.read(raw_zone.REJECTS)])
+    routed = union_all(
+        [landed.withColumn("outcome", F.lit("landed")), job.store.read(raw_zone.REJECTS)]
+    )
     return routed.select(*RESPONSE_KEY, "outcome", "source_file", "body")
 
 
-def stream_pair_snapshots(spark: SparkSession, data_dir: str, output_dir: str | None = None, **options) -> DataFrame:
+def stream_pair_snapshots(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, **options
+) -> DataFrame:
     """Pair the statistics and engagement snapshots of the same poll as both feeds stream in.
 
     Statistics without a partner are stored unpaired, and paired up whenever the partner arrives.
     """
     job = StreamJob("pair_snapshots", spark, data_dir, output_dir, **options)
-    both = [stamped(job.source(feed)).withColumn("feed", F.lit(feed)) for feed in (feeds.STATS, feeds.ENGAGEMENT)]
+    both = [
+        stamped(job.source(feed)).withColumn("feed", F.lit(feed))
+        for feed in (feeds.STATS, feeds.ENGAGEMENT)
+    ]
     job.run(_with_stamp_date(union_all(both)).select(*SEEN_SNAPSHOTS.columns), _pair_up)
     return job.store.read(SNAPSHOT_PAIRS).drop("stamp_date")
 
 
 def _pair_up(load: Load, snapshots: DataFrame) -> None:
     """Remember the new snapshots, and work out the pairs of the days that they can affect."""
+
+    def days_around(*offsets: int) -> list[Partition]:
+        nearby = F.array(*(F.date_add("stamp_date", offset) for offset in offsets))
+        return distinct_partitions(snapshots, F.explode(nearby))
+
+    def seen(feed: str, days: list[Partition]) -> DataFrame:
+        return load.read(SEEN_SNAPSHOTS, days).where(F.col("feed") == feed)
+
     load.append(SEEN_SNAPSHOTS, snapshots)
     # A poll can run over midnight, so a partner may be of the day after its statistics.
-    stats_days = _with_neighbours(distinct_partitions(snapshots, "stamp_date"), -1)
-    stats = load.read(SEEN_SNAPSHOTS, stats_days).where(F.col("feed") == feeds.STATS)
-    partners = load.read(SEEN_SNAPSHOTS, _with_neighbours(stats_days, +1)).where(F.col("feed") == feeds.ENGAGEMENT)
-    load.replace(SNAPSHOT_PAIRS, _with_stamp_date(pair_with_engagement(stats, partners)), stats_days)
+    stats_days, partner_days = days_around(-1, 0), days_around(-1, 0, 1)
+    pairs = pair_with_engagement(
+        seen(feeds.STATS, stats_days), seen(feeds.ENGAGEMENT, partner_days)
+    )
+    load.replace(SNAPSHOT_PAIRS, _with_stamp_date(pairs), stats_days)
 
 
 def _with_stamp_date(rows: DataFrame) -> DataFrame:
     return rows.withColumn("stamp_date", utc_date(F.col("stamp")))
-
-
-def _with_neighbours(days: list[date], step: int) -> list[date]:
-    edge = date.max if step > 0 else date.min
-    return sorted({*days, *(day + timedelta(days=step) for day in days if day != edge)})

@@ -7,26 +7,34 @@ from reelmart.sources.inputs import read_tables
 from reelmart.streaming.runner import StreamJob
 
 
-def stream_daily_fact(spark: SparkSession, data_dir: str, output_dir: str | None = None, **options) -> DataFrame:
+def stream_daily_fact(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, **options
+) -> DataFrame:
     """Keep the daily fact current as event files arrive, however late their events are.
 
     The snapshot tables are static: the videos' measures are taken from them at each start.
     """
     job = StreamJob("daily_fact", spark, data_dir, output_dir, **options)
     with job.store.load("measures") as load:
-        increments.set_measures(load, *read_tables(spark, data_dir, "media_stats", "media_engagement"))
+        increments.set_measures(
+            load, *read_tables(spark, data_dir, "media_stats", "media_engagement")
+        )
     job.run(job.source("view_events"), increments.add_plays)
     return increments.read_fact(job.store)
 
 
-def stream_dim_visitor(spark: SparkSession, data_dir: str, output_dir: str | None = None, **options) -> DataFrame:
+def stream_dim_visitor(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, **options
+) -> DataFrame:
     """Keep the visitor dimension current; an earlier event corrects it whenever it arrives."""
     job = StreamJob("dim_visitor", spark, data_dir, output_dir, **options)
     job.run(job.source("view_events"), increments.upsert_visitors)
     return increments.read_dim_visitor(job.store)
 
 
-def stream_latest_stats(spark: SparkSession, data_dir: str, output_dir: str | None = None, **options) -> DataFrame:
+def stream_latest_stats(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, **options
+) -> DataFrame:
     """Keep each video's latest statistics current as snapshots arrive, in any order."""
     job = StreamJob("latest_stats", spark, data_dir, output_dir, **options)
     job.run(job.source("media_stats"), increments.add_stats)

@@ -12,10 +12,40 @@ ODD_IDS = [None, "", "AAA1", " aaa1", "vidé", "\U0001f3ac", "Ａ"]
 ASSET_TYPES = ["Mp4VideoFile", "HdMp4VideoFile", "OriginalFile", "mp4videofile", "Still", None]
 CHANNELS = ["Social", "social", "Social ", "", "Kurzfilme ü", None]
 SHARES = [None, 0.0, 0.125, 0.25, 0.5, 0.5, 0.75, 0.875, 1.0, 1.5, -0.25]
-UNREADABLE_TIMES = [None, "", "junk", "2025-02-30T10:00:00Z", "0000-00-00T00:00:00Z", "2025-4-7", "14/04/2025"]
-BAD_BODIES = ["", " ", "null", "17", '"text"', "{}", "{ }", "[]", "[ ]", "<html>", '{"a": 1', '[{"a": 1}',
-    '{"a": 1} trailing', '{"a": 1}{"a": 2}', '{"a": 1}]', '[{"a": 1}],', "{'a': 1}", '[{"a": 1}, null]',
-    '[{"a": 1}, "x"]', "[[]]", '[{"a": 1}]', '{"error": "later"}']
+UNREADABLE_TIMES = [
+    None,
+    "",
+    "junk",
+    "2025-02-30T10:00:00Z",
+    "0000-00-00T00:00:00Z",
+    "2025-4-7",
+    "14/04/2025",
+]
+PLACEHOLDER_TIMES = ["0001-01-01T01:00:00Z", "1582-10-10T00:00:00Z", "9999-12-31T23:59:59Z"]
+BAD_BODIES = [
+    "",
+    " ",
+    "null",
+    "17",
+    '"text"',
+    "{}",
+    "{ }",
+    "[]",
+    "[ ]",
+    "<html>",
+    '{"a": 1',
+    '[{"a": 1}',
+    '{"a": 1} trailing',
+    '{"a": 1}{"a": 2}',
+    '{"a": 1}]',
+    '[{"a": 1}],',
+    "{'a': 1}",
+    '[{"a": 1}, null]',
+    '[{"a": 1}, "x"]',
+    "[[]]",
+    '[{"a": 1}]',
+    '{"error": "later"}',
+]
 URLS = [
     None,
     "",
@@ -34,10 +64,17 @@ CAPTURE_DAY = utc("2025-06-02T23:50:00")
 
 def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
     rng = random.Random(seed)
-    polls = [(rng.choice(VIDEOS + VIDEOS + ["Abc1", "X", "x-hot1"]), _poll_time(rng)) for _ in range(90)]
-    runs = [{"run_id": 5_000_000_000 + n, "started_at": CAPTURE_DAY + timedelta(minutes=n // 2),
-             "media_ids": rng.choice(["", "aaa1", "aaa1,,bbb2, aaa1,aaa1,", "hot1,Abc1,new9,100%s"])}
-            for n in range(16)]
+    polls = [
+        (rng.choice(VIDEOS + VIDEOS + ["Abc1", "X", "x-hot1"]), _poll_time(rng)) for _ in range(90)
+    ]
+    runs = [
+        {
+            "run_id": 5_000_000_000 + n,
+            "started_at": CAPTURE_DAY + timedelta(minutes=n // 2),
+            "media_ids": rng.choice(["", "aaa1", "aaa1,,bbb2, aaa1,aaa1,", "hot1,Abc1,new9,100%s"]),
+        }
+        for n in range(16)
+    ]
     return {
         "view_events": _view_events(rng),
         "media_metadata": _snapshots(rng, polls, _metadata),
@@ -55,7 +92,9 @@ def _name(label: str, time: datetime) -> str:
 
 
 def _poll_time(rng: random.Random) -> datetime:
-    return FIRST_DAY + timedelta(days=rng.randrange(0, 91, 6), seconds=rng.choice([0, 9000, 9030, 86370]))
+    return FIRST_DAY + timedelta(
+        days=rng.randrange(0, 91, 6), seconds=rng.choice([0, 9000, 9030, 86370])
+    )
 
 
 def _spell(rng: random.Random, time: datetime) -> str | None:
@@ -68,7 +107,7 @@ def _spell(rng: random.Random, time: datetime) -> str | None:
             f"{time + timedelta(hours=5.5):%Y-%m-%dT%H:%M}+0530",
             f"{time:%Y-%m-%d}",
             f"{time:%Y-%m-%d}T25:00:00Z",
-            rng.choice(UNREADABLE_TIMES),
+            rng.choice(UNREADABLE_TIMES + PLACEHOLDER_TIMES),
         ],
         weights=[20, 3, 3, 3, 1, 1, 2],
     )[0]
@@ -77,7 +116,9 @@ def _spell(rng: random.Random, time: datetime) -> str | None:
 def _event(rng: random.Random, visitor: str | None, time: datetime) -> dict:
     home = rng.choice([f"192.0.2.{rng.randrange(250)}", "198.51.100.1", "198.51.100.1", "", None])
     return {
-        "event_key": rng.choices([f"e{rng.randrange(10**6)}", "shared", "", None], [30, 2, 1, 2])[0],
+        "event_key": rng.choices([f"e{rng.randrange(10**6)}", "shared", "", None], [30, 2, 1, 2])[
+            0
+        ],
         "media_id": rng.choices([rng.choice(VIDEOS), "hot1", rng.choice(ODD_IDS)], [5, 3, 1])[0],
         "visitor_key": visitor,
         "received_at": _spell(rng, time),
@@ -109,14 +150,25 @@ def _view_events(rng: random.Random) -> list[dict]:
 
 def _metadata(rng: random.Random, label: str) -> dict:
     assets = [
-        rng.choices([{"type": rng.choice(ASSET_TYPES), "url": rng.choice([None, f"u{rng.randrange(99)}"])}, None], [9, 1])[0]
+        rng.choices(
+            [
+                {
+                    "type": rng.choice(ASSET_TYPES),
+                    "url": rng.choice([None, f"u{rng.randrange(99)}"]),
+                },
+                None,
+            ],
+            [9, 1],
+        )[0]
         for _ in range(rng.choice([0, 1, 2, 4]))
     ]
     return {
         "hashed_id": rng.choices([label, None], [9, 1])[0] if label != "ggg7" else None,
         "id": rng.choice([None, 7_000_000_001]),
         "name": rng.choice(["Intro", "Intro", "intro", 'Tōkyō "cut"\n', None]),
-        "created": rng.choice(["2025-03-09T23:00:00-05:00", "2025-04-10", "2025-01-01T00:00:00Z", "spring", None]),
+        "created": rng.choice(
+            ["2025-03-09T23:00:00-05:00", "2025-04-10", "2025-01-01T00:00:00Z", "spring", None]
+        ),
         "duration": rng.choice([None, 0.0, -5.0, 60.0, 90.5]),
         "project": rng.choice([None, {"name": "Social"}, {"name": rng.choice(CHANNELS)}]),
         "assets": rng.choices([assets, None], [9, 1])[0] if label != "fff6" else [],
@@ -125,18 +177,29 @@ def _metadata(rng: random.Random, label: str) -> dict:
 
 def _stats(rng: random.Random, label: str) -> dict:
     def counter() -> int | None:
-        return rng.choice([None, 0, rng.randrange(500), rng.randrange(500), 2**31 - 1, 2**31, 2**53 + 1])
+        return rng.choice(
+            [None, 0, rng.randrange(500), rng.randrange(500), 2**31 - 1, 2**31, 2**53 + 1]
+        )
 
     def rate() -> float | None:
         return rng.choice([None, 0.0, rng.random(), 1e-7, 12345678.9])
 
-    return {"load_count": counter(), "play_count": counter(), "play_rate": rate(), "hours_watched": rate(),
-            "engagement": rate(), "visitors": counter()}
+    return {
+        "load_count": counter(),
+        "play_count": counter(),
+        "play_rate": rate(),
+        "hours_watched": rate(),
+        "engagement": rate(),
+        "visitors": counter(),
+    }
 
 
 def _engagement(rng: random.Random, label: str) -> dict:
     curve = [rng.choice([None, 0, 4, 5, 9, 9, 10]) for _ in range(rng.choice([0, 1, 2, 2, 6]))]
-    return {"engagement": rng.choice([None, rng.random()]), "engagement_data": rng.choice([curve, curve, None])}
+    return {
+        "engagement": rng.choice([None, rng.random()]),
+        "engagement_data": rng.choice([curve, curve, None]),
+    }
 
 
 def _snapshots(rng: random.Random, polls: list, payload, delays=(0,)) -> list[dict]:
@@ -154,8 +217,12 @@ def _snapshots(rng: random.Random, polls: list, payload, delays=(0,)) -> list[di
 def _as_json(rng: random.Random, record: dict) -> dict:
     """A record as the API might send it: with fields missing, unknown, or of the wrong type."""
     sent = {key: value for key, value in record.items() if rng.random() < 0.9}
-    for key in sorted(sent.keys() & {"id", "play_count", "play_rate", "engagement", "percent_viewed"}):
-        sent[key] = rng.choices([sent[key], rng.choice(["n/a", "1", "NaN", 2.5, 3, True, [1]])], [4, 1])[0]
+    for key in sorted(
+        sent.keys() & {"id", "play_count", "play_rate", "engagement", "percent_viewed"}
+    ):
+        sent[key] = rng.choices(
+            [sent[key], rng.choice(["n/a", "1", "NaN", 2.5, 3, True, [1]])], [4, 1]
+        )[0]
     if "engagement_data" in sent and rng.random() < 0.2:
         sent["engagement_data"] = rng.choice(["[1]", [1, "x"], [1.5], {"a": 1}])
     return {**sent, "Extra": {"nested": [1, '"]']}} if rng.random() < 0.3 else sent
@@ -164,13 +231,17 @@ def _as_json(rng: random.Random, record: dict) -> dict:
 def _snapshot_body(rng: random.Random, feed: str, label: str) -> str:
     if rng.random() < 0.25:
         return rng.choice(BAD_BODIES)
-    payload = {"media_metadata": _metadata, "media_stats": _stats, "media_engagement": _engagement}[feed]
+    payload = {"media_metadata": _metadata, "media_stats": _stats, "media_engagement": _engagement}[
+        feed
+    ]
     return json.dumps(_as_json(rng, payload(rng, label)), ensure_ascii=rng.random() < 0.5)
 
 
 def _batch_body(rng: random.Random, size: int) -> str:
     visitors = ["v1", "v2", "v3", "", None]
-    return json.dumps([_as_json(rng, _event(rng, rng.choice(visitors), _poll_time(rng))) for _ in range(size)])
+    return json.dumps(
+        [_as_json(rng, _event(rng, rng.choice(visitors), _poll_time(rng))) for _ in range(size)]
+    )
 
 
 def _raw_files(rng: random.Random, polls: list) -> list[dict]:
@@ -182,8 +253,16 @@ def _raw_files(rng: random.Random, polls: list) -> list[dict]:
     for number, body in enumerate([*BAD_BODIES, *(_batch_body(rng, size) for size in (1, 30, 60))]):
         files[f"raw/events/{_name('all_events', FIRST_DAY + timedelta(hours=number))}"] = body
     stray = _name("aaa1", FIRST_DAY)
-    for path in (f"raw/events/{stray}", f"raw/media_stats/old/{stray}", f"raw/Media_Stats/{stray}",
-                 f"raw//{stray}", f"raw/a b=c%/{stray}", f"raw/{stray}", stray, f"cold/events/{stray}"):
+    for path in (
+        f"raw/events/{stray}",
+        f"raw/media_stats/old/{stray}",
+        f"raw/Media_Stats/{stray}",
+        f"raw//{stray}",
+        f"raw/a b=c%/{stray}",
+        f"raw/{stray}",
+        stray,
+        f"cold/events/{stray}",
+    ):
         files[path] = _batch_body(rng, 2)
     files["raw/media_stats/aaa1_2025-02-30T00-00-00.json"] = '{"play_count": 1}'
     return [{"path": path, "body": body} for path, body in files.items()]
@@ -193,10 +272,17 @@ def _responses(rng: random.Random, runs: list[dict]) -> list[dict]:
     rows = {}
     for run in runs:
         for media_id in [*run["media_ids"].split(","), "ccc3"]:
-            for feed in rng.sample(["media_metadata", "media_stats", "media_engagement"], rng.choice([2, 3])):
+            for feed in rng.sample(
+                ["media_metadata", "media_stats", "media_engagement"], rng.choice([2, 3])
+            ):
                 status = rng.choices([200, None, 404, 429, 503], [12, 1, 1, 1, 1])[0]
-                key = {"run_id": run["run_id"], "feed": feed, "media_id": media_id,
-                       "fetched_at": run["started_at"] + timedelta(seconds=rng.choice([0, 0.5, 0.999999, 600]))}
+                key = {
+                    "run_id": run["run_id"],
+                    "feed": feed,
+                    "media_id": media_id,
+                    "fetched_at": run["started_at"]
+                    + timedelta(seconds=rng.choice([0, 0.5, 0.999999, 600])),
+                }
                 body = rng.choices([_snapshot_body(rng, feed, media_id), None], [20, 1])[0]
                 rows[tuple(key.values())] = {**key, "status": status, "body": body}
     return [*rows.values(), *rng.sample(list(rows.values()), 20)]
@@ -204,14 +290,42 @@ def _responses(rng: random.Random, runs: list[dict]) -> list[dict]:
 
 def _pages(rng: random.Random, runs: list[dict]) -> list[dict]:
     """Per run, each page as a number of events, a broken body, a status, or ``None`` if missing."""
-    stories = [[40, 40, 40, 40], [60, 40, "[]"], [3, None, 5], [3, "[]", 5], [None, 4], [2, '[{"a": 1}, 2]', 5],
-               [7, (500,), 5], [(None,), 5], [], [130], [1, 1, 1], [5, '{"a": 1}'], ["[ ]"], [99, "[{", 1], [2], [4]]
+    stories = [
+        [40, 40, 40, 40],
+        [60, 40, "[]"],
+        [3, None, 5],
+        [3, "[]", 5],
+        [None, 4],
+        [2, '[{"a": 1}, 2]', 5],
+        [7, (500,), 5],
+        [(None,), 5],
+        [],
+        [130],
+        [1, 1, 1],
+        [5, '{"a": 1}'],
+        ["[ ]"],
+        [99, "[{", 1],
+        [2],
+        [4],
+    ]
     rows = []
     for run, story in zip(runs, stories):
         for page, content in [(0, 2), *enumerate(story, start=1)][not story :]:
             if content is not None:
                 (status,) = content if isinstance(content, tuple) else (200,)
-                body = content if isinstance(content, str) else _batch_body(rng, content if status == 200 else 3)
+                body = (
+                    content
+                    if isinstance(content, str)
+                    else _batch_body(rng, content if status == 200 else 3)
+                )
                 fetched_at = run["started_at"] + timedelta(seconds=rng.random())
-                rows.append({"run_id": run["run_id"], "page": page, "fetched_at": fetched_at, "status": status, "body": body})
+                rows.append(
+                    {
+                        "run_id": run["run_id"],
+                        "page": page,
+                        "fetched_at": fetched_at,
+                        "status": status,
+                        "body": body,
+                    }
+                )
     return rows + rng.sample(rows, 10)

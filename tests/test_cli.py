@@ -12,14 +12,29 @@ from tests.support import assert_same_rows, expected_rows, rows_of
 
 def test_a_job_runs_with_its_options(spark, awkward_dir, tmp_path):
     result = str(tmp_path / "result")
-    cli.main(["build_dim_visitor", awkward_dir, "--output-dir", str(tmp_path), "--single-file", "--save", result])
+    cli.main(
+        [
+            "build_dim_visitor",
+            awkward_dir,
+            "--output-dir",
+            str(tmp_path),
+            "--single-file",
+            "--save",
+            result,
+        ]
+    )
     assert len(list((tmp_path / "dim_visitor").glob("*.parquet"))) == 1
-    assert_same_rows(rows_of(spark.read.parquet(result)), expected_rows(spec("dim_visitor"), awkward_dir))
+    assert_same_rows(
+        rows_of(spark.read.parquet(result)), expected_rows(spec("dim_visitor"), awkward_dir)
+    )
 
 
 def test_options_are_typed_after_the_job():
     parse = cli.build_parser().parse_args
-    assert parse(["backfill_fact_dates", "in", "--first", "2025-04-07", "--last", "2025-04-13"]).last == date(2025, 4, 13)
+    assert (
+        parse(["backfill_fact_dates", "in", "--first", "2025-04-07", "--last", "2025-04-13"]).last
+        == date(2025, 4, 13)
+    )
     assert parse(["stream_daily_fact", "in", "--files-per-batch", "3"]).files_per_batch == 3
     with pytest.raises(SystemExit):
         parse(["backfill_fact_dates", "in"])

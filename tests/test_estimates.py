@@ -16,14 +16,19 @@ def assert_counts_are_close(estimated: dict, exact: dict) -> None:
     assert estimated.keys() == exact.keys()
     errors = [(abs(estimated[key] - count), count) for key, count in exact.items()]
     assert all(error <= max(0.15 * count, 5) for error, count in errors)
-    assert sum(error > max(0.05 * count, 2) for error, count in errors) <= math.ceil(len(errors) / 100)
+    assert (
+        sum(error > max(0.05 * count, 2) for error, count in errors) <= math.ceil(len(errors) / 100)
+    )
 
 
 def test_estimated_viewers(spark, data_dir):
     rows = rows_of(estimates.approx_viewer_report(spark, data_dir))
-    exact = expected_rows(
-        "SELECT media_id, count(*) AS plays, count(DISTINCT visitor_key) AS viewers FROM view_events GROUP BY ALL",
-        data_dir,
+    exact = (
+        expected_rows(
+            """SELECT media_id, count(*) AS plays, count(DISTINCT visitor_key) AS viewers
+           FROM view_events GROUP BY ALL""",
+            data_dir,
+        )
     )
     assert_counts_are_close(
         {(row["media_id"], row["plays"]): row["approx_viewers"] for row in rows},
@@ -37,8 +42,13 @@ def test_the_empty_key_is_a_viewer_and_null_is_not(spark):
 
 
 def test_large_audiences_are_estimated_closely(spark):
-    events = spark.range(600_000).selectExpr("string(id % 3) AS media_id", "string(id DIV 2) AS visitor_key")
-    estimated = {row["media_id"]: row["approx_viewers"] for row in rows_of(sketches.estimated_viewers(events))}
+    events = spark.range(600_000).selectExpr(
+        "string(id % 3) AS media_id", "string(id DIV 2) AS visitor_key"
+    )
+    estimated = {
+        row["media_id"]: row["approx_viewers"]
+        for row in rows_of(sketches.estimated_viewers(events))
+    }
     assert estimated == pytest.approx(dict.fromkeys("012", 200_000), rel=0.04)
 
 
@@ -47,7 +57,8 @@ def test_reach_is_rolled_up_from_the_stored_sketches(spark, data_dir, tmp_path):
     assert all(f"{tmp_path}/daily_reach/" in file for file in result.inputFiles())
     exact = expected_rows(
         expand("""
-            SELECT country, grain, if(grain = 'all', NULL, date_trunc(replace(grain, 'all', 'day'), date))::DATE,
+            SELECT country, grain,
+                   if(grain = 'all', NULL, date_trunc(replace(grain, 'all', 'day'), date))::DATE,
                    count(DISTINCT visitor_key)
             FROM (SELECT *, unnest(['day', 'week', 'month', 'all']) AS grain FROM ({timed_events}))
             WHERE visitor_key IS NOT NULL AND date IS NOT NULL
@@ -66,7 +77,9 @@ def test_quantiles_are_own_values_of_nearly_the_right_rank(spark, data_dir):
         shares[row["media_id"]].append(row["percent_viewed"])
 
     rows = rows_of(estimates.approx_watch_quantiles(spark, data_dir))
-    assert {row["media_id"]: row["views"] for row in rows} == {key: len(own) for key, own in shares.items()}
+    assert {row["media_id"]: row["views"] for row in rows} == {
+        key: len(own) for key, own in shares.items()
+    }
     for row in rows:
         own = shares[row["media_id"]]
         for name, quantile in sketches.QUANTILES.items():
@@ -89,7 +102,8 @@ def assert_heavy_sources(found: set[tuple], counts: dict[tuple, int]) -> None:
 def test_heavy_sources(spark, data_dir):
     exact = expected_rows(
         """SELECT kind, value, count(*) AS n
-           FROM (UNPIVOT (SELECT visitor_key AS visitor, ip FROM view_events) ON visitor, ip INTO NAME kind VALUE value)
+           FROM (UNPIVOT (SELECT visitor_key AS visitor, ip FROM view_events)
+                 ON visitor, ip INTO NAME kind VALUE value)
            GROUP BY ALL""",
         data_dir,
     )
@@ -103,7 +117,9 @@ def test_heavy_sources_among_more_values_than_the_sketch_tracks(spark):
                 WHEN id % 3 = 0 THEN 'kiosk' ELSE string(id) END AS visitor_key""",
         "string(NULL) AS ip",
     )
-    counts = {("visitor", key): count for key, count in tuples_of(events.groupBy("visitor_key").count())}
+    counts = {
+        ("visitor", key): count for key, count in tuples_of(events.groupBy("visitor_key").count())
+    }
     assert_heavy_sources(tuples_of(sketches.heavy_sources(events)), counts)
 
 
@@ -116,7 +132,9 @@ def assert_similar_pairs(found: set[tuple], exact: dict[tuple, float]) -> None:
 
 
 def test_similar_audiences(spark, data_dir):
-    pairs = expected_rows(f"FROM ({spec('audience_pairs')}) WHERE least(viewers_a, viewers_b) >= 10", data_dir)
+    pairs = expected_rows(
+        f"FROM ({spec('audience_pairs')}) WHERE least(viewers_a, viewers_b) >= 10", data_dir
+    )
     exact = {(row["media_a"], row["media_b"]): row["jaccard"] for row in pairs}
     assert_similar_pairs(tuples_of(estimates.approx_similar_audiences(spark, data_dir)), exact)
 
@@ -125,10 +143,21 @@ def test_similar_audiences_larger_than_the_sample(spark):
     rng = random.Random(3)
     viewers = {
         f"m{number:02d}": set(rng.sample(range(6_000), size))
-        for number, size in enumerate([300, 900, 1_000, 1_900, 2_500, 3_000, 3_500, 4_500, 5_500, 6_000])
+        for number, size in enumerate(
+            [300, 900, 1_000, 1_900, 2_500, 3_000, 3_500, 4_500, 5_500, 6_000]
+        )
     }
-    rows = [{"media_id": video, "visitor_key": str(viewer)} for video, group in viewers.items() for viewer in group]
+    rows = [
+        {"media_id": video, "visitor_key": str(viewer)}
+        for video, group in viewers.items()
+        for viewer in group
+    ]
     exact = {
-        (a, b): len(viewers[a] & viewers[b]) / len(viewers[a] | viewers[b]) for a in viewers for b in viewers if a < b
+        (a, b): len(viewers[a] & viewers[b]) / len(viewers[a] | viewers[b])
+        for a in viewers
+        for b in viewers
+        if a < b
     }
-    assert_similar_pairs(tuples_of(overlap.similar_audiences(frame(spark, "view_events", rows), tile_rows=2)), exact)
+    assert_similar_pairs(
+        tuples_of(overlap.similar_audiences(frame(spark, "view_events", rows), tile_rows=2)), exact
+    )

@@ -40,7 +40,16 @@ def test_instant_reads_iso_8601_and_assumes_utc(spark):
         "2025-06-18T23:30:00+02": utc("2025-06-18T21:30:00"),
         "2025-06-18": utc("2025-06-18T00:00:00"),
     }
-    unreadable = ["2025-06-18T24:10:00Z", "2025-06-18T10:00:00 PST", "2025-06-18T10:00:00Z\n", "10:00:00", "now", "2025", "", None]
+    unreadable = [
+        "2025-06-18T24:10:00Z",
+        "2025-06-18T10:00:00 PST",
+        "2025-06-18T10:00:00Z\n",
+        "10:00:00",
+        "now",
+        "2025",
+        "",
+        None,
+    ]
     assert_maps(spark, times.instant, cases | dict.fromkeys(unreadable))
 
 
@@ -51,7 +60,9 @@ def test_snapshot_name_is_in_utc_with_the_fraction_cut_off(spark):
         utc("2025-11-02T06:30:00"): " Ab_2025-11-02T06-30-00.json",
         utc("1969-12-31T23:59:59.5"): " Ab_1969-12-31T23-59-59.json",
     }
-    assert_maps(spark, lambda time: file_names.snapshot_name(F.lit(" Ab"), time), cases, "timestamp")
+    assert_maps(
+        spark, lambda time: file_names.snapshot_name(F.lit(" Ab"), time), cases, "timestamp"
+    )
 
 
 @pytest.mark.parametrize(
@@ -72,23 +83,59 @@ def test_file_id_and_stamp(spark, name, media_id, stamp):
 
 def test_best_asset_prefers_type_then_position(spark):
     def assets(*types: str | None) -> list:
-        return [{"type": asset_type, "url": str(position)} for position, asset_type in enumerate(types)]
-
-    lists = [assets("OriginalFile", "Mp4VideoFile", "Mp4VideoFile"), assets("mp4videofile", None, "OriginalFile"), [None, *assets("Still")], [], None]
-    urls_found = evaluate(spark, lambda value: best_asset(value)["url"], lists, "array<struct<type: string, url: string>>")
+        return [
+            {"type": asset_type, "url": str(position)} for position, asset_type in enumerate(types)
+        ]
+
+    lists = [
+        assets("OriginalFile", "Mp4VideoFile", "Mp4VideoFile"),
+        assets("mp4videofile", None, "OriginalFile"),
+        [None, *assets("Still")],
+        [],
+        None,
+    ]
+    urls_found = evaluate(
+        spark,
+        lambda value: best_asset(value)["url"],
+        lists,
+        "array<struct<type: string, url: string>>",
+    )
     assert urls_found == ["1", "2", None, None, None]
 
 
 def test_site_and_query_parameter(spark):
-    assert_maps(spark, urls.site, {"HTTP://A.Example:80/x": "a.example", "https://Ä?x": "Ä", "https://": "", "//a": None, None: None})
-    cases = {"x?a=1&utm_source=A%20b&utm_source=c": "A%20b", "x?utm_source=#y": "", "x#?utm_source=a": None, "x?my_utm_source=a": None}
+    assert_maps(
+        spark,
+        urls.site,
+        {
+            "HTTP://A.Example:80/x": "a.example",
+            "https://Ä?x": "Ä",
+            "https://": "",
+            "//a": None,
+            None: None,
+        },
+    )
+    cases = {
+        "x?a=1&utm_source=A%20b&utm_source=c": "A%20b",
+        "x?utm_source=#y": "",
+        "x#?utm_source=a": None,
+        "x?my_utm_source=a": None,
+    }
     assert_maps(spark, lambda url: urls.query_parameter(url, "utm_source"), cases)
 
 
 def test_a_bad_field_costs_only_itself(spark):
-    body = '{"load_count": 9223372036854775808, "play_count": 3.0, "play_rate": "NaN", "hours_watched": 2, "engagement": [0.5], "visitors": 9223372036854775807}'
+    body = """{"load_count": 9223372036854775808, "play_count": 3.0, "play_rate": "NaN",
+        "hours_watched": 2, "engagement": [0.5], "visitors": 9223372036854775807}"""
     assert evaluate(spark, lambda value: payloads.decode(value, STATS_FIELDS), [body]) == [
-        {"load_count": None, "play_count": None, "play_rate": None, "hours_watched": 2.0, "engagement": None, "visitors": 2**63 - 1}
+        {
+            "load_count": None,
+            "play_count": None,
+            "play_rate": None,
+            "hours_watched": 2.0,
+            "engagement": None,
+            "visitors": 2**63 - 1,
+        }
     ]
     body = '{"engagement_data": [1, {"engagement": 9}, 3], "engagement": 0.5}'
     assert evaluate(spark, lambda value: payloads.decode(value, ENGAGEMENT_FIELDS), [body]) == [
@@ -100,22 +147,36 @@ def test_a_repeated_key_counts_once_with_its_last_type(spark):
     record = r'{"a": 1, "A": {"x": 1, "x": 2}, "a": "1", "q\"": "[\\", "": null, "t": "true"}'
     (fields,) = evaluate(spark, payloads.field_types, [record])
     assert sorted((entry["field"], entry["json_type"]) for entry in fields) == [
-        ("", "null"), ("A", "object"), ("a", "string"), ('q"', "string"), ("t", "string")
+        ("", "null"),
+        ("A", "object"),
+        ("a", "string"),
+        ('q"', "string"),
+        ("t", "string"),
     ]
 
 
 def test_long_strings_full_of_escapes_are_handled(spark):
     record = json.dumps({"description": '<p class="é">\n' * 50_000})
-    assert evaluate(spark, payloads.field_types, [record]) == [[{"field": "description", "json_type": "string"}]]
+    assert evaluate(spark, payloads.field_types, [record]) == [
+        [{"field": "description", "json_type": "string"}]
+    ]
 
 
 _TEXT = st.text('ab"\\{}[], \n', max_size=4) | st.just("seal")
 _JSON = st.recursive(
-    st.none() | st.booleans() | st.integers() | st.floats(allow_nan=False, allow_infinity=False) | _TEXT,
-    lambda inner: st.lists(inner, max_size=3) | st.dictionaries(_TEXT, inner, max_size=3) | st.lists(st.dictionaries(_TEXT, inner, max_size=2), max_size=3),
+    st.none()
+    | st.booleans()
+    | st.integers()
+    | st.floats(allow_nan=False, allow_infinity=False)
+    | _TEXT,
+    lambda inner: st.lists(inner, max_size=3)
+    | st.dictionaries(_TEXT, inner, max_size=3)
+    | st.lists(st.dictionaries(_TEXT, inner, max_size=2), max_size=3),
     max_leaves=6,
 ).map(json.dumps)
-_DAMAGE = st.sampled_from(["", "", " ", "\n", "]", "}", ",", "'", '"', ",1", '],[{"seal":1}', "NaN", "x"])
+_DAMAGE = st.sampled_from(
+    ["", "", " ", "\n", "]", "}", ",", "'", '"', ",1", '],[{"seal":1}', "NaN", "x"]
+)
 
 
 @st.composite
@@ -134,7 +195,11 @@ def _shape(body: str) -> dict:
     except ValueError:
         return {"is_json": False, "is_snapshot": False, "batch_size": None}
     is_batch = isinstance(value, list) and all(isinstance(element, dict) for element in value)
-    return {"is_json": True, "is_snapshot": isinstance(value, dict) and bool(value), "batch_size": len(value) if is_batch else None}
+    return {
+        "is_json": True,
+        "is_snapshot": isinstance(value, dict) and bool(value),
+        "batch_size": len(value) if is_batch else None,
+    }
 
 
 @settings(max_examples=25, deadline=None, database=None, derandomize=True)

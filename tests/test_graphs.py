@@ -6,7 +6,8 @@ from itertools import combinations
 
 import pytest
 
-from reelmart.operators import graphs, overlap
+from reelmart.operators import overlap
+from reelmart.operators.communities import communities
 from reelmart.operators.households import households
 from reelmart.plans.audience_reports import media_communities
 from reelmart.specs import spec
@@ -25,28 +26,48 @@ def modularity(edges: list[tuple], group_of: dict) -> float:
 
 def test_a_long_chain_is_one_household(spark):
     keys = [f"v{number:03d}" for number in random.Random(1).sample(range(300), 300)]
-    rows = [{"visitor_key": key, "ip": f"ip{place + step}"} for place, key in enumerate(keys) for step in (0, 1)]
-    assert tuples_of(households(frame(spark, "view_events", rows))) == {(key, "v000", 300) for key in keys}
+    rows = [
+        {"visitor_key": key, "ip": f"ip{place + step}"}
+        for place, key in enumerate(keys)
+        for step in (0, 1)
+    ]
+    assert tuples_of(households(frame(spark, "view_events", rows))) == {
+        (key, "v000", 300) for key in keys
+    }
 
 
 def test_gateways_and_blank_addresses_link_nobody(spark):
     def sharing(ip: str | None, prefix: str, count: int) -> list[dict]:
         return [{"visitor_key": f"{prefix}{number:02d}", "ip": ip} for number in range(count)]
 
-    rows = [*sharing("home", "h", 20) * 2, {"ip": "home"}, *sharing("gateway", "g", 21), *sharing("", "e", 2), *sharing(None, "n", 2)]
+    rows = [
+        *sharing("home", "h", 20) * 2,
+        {"ip": "home"},
+        *sharing("gateway", "g", 21),
+        *sharing("", "e", 2),
+        *sharing(None, "n", 2),
+    ]
     sizes = Counter(size for _, _, size in tuples_of(households(frame(spark, "view_events", rows))))
     assert sizes == {20: 20, 1: 25}
 
 
 def test_communities_of_moves(spark, data_dir):
-    edges = [(row["from_media"], row["to_media"], row["moves"]) for row in expected_rows(spec("transitions"), data_dir)]
+    edges = [
+        (row["from_media"], row["to_media"], row["moves"])
+        for row in expected_rows(spec("transitions"), data_dir)
+    ]
     rows = tuples_of(media_communities(spark, data_dir))
-    assert sorted(video for video, _, _ in rows) == sorted({video for edge in edges for video in edge[:2]})
+    assert sorted(video for video, _, _ in rows) == sorted(
+        {video for edge in edges for video in edge[:2]}
+    )
 
     members = defaultdict(list)
     for video, community, _ in rows:
         members[community].append(video)
-    assert all((community, size) == (min(members[community]), len(members[community])) for _, community, size in rows)
+    assert all(
+        (community, size) == (min(members[community]), len(members[community]))
+        for _, community, size in rows
+    )
     if len(rows) >= 200:
         assert modularity(edges, {video: community for video, community, _ in rows}) >= 0.6
 
@@ -54,11 +75,17 @@ def test_communities_of_moves(spark, data_dir):
 def test_a_hub_does_not_swallow_planted_communities(spark):
     rng = random.Random(2)
     planted = {f"m{number}": number // 20 for number in range(240)}
-    edges = [(a, b, rng.randint(1, 3)) for a, b in combinations(planted, 2) if rng.random() < (0.3 if planted[a] == planted[b] else 0.002)]
+    edges = [
+        (a, b, rng.randint(1, 3))
+        for a, b in combinations(planted, 2)
+        if rng.random() < (0.3 if planted[a] == planted[b] else 0.002)
+    ]
     edges += [("hub", video, 3) for video in planted]
 
     rows = [dict(zip(("node", "neighbour", "weight"), edge)) for edge in edges]
-    found = dict(tuples_of(graphs.communities(frame(spark, "node string, neighbour string, weight bigint", rows))))
+    found = dict(
+        tuples_of(communities(frame(spark, "node string, neighbour string, weight bigint", rows)))
+    )
     assert modularity(edges, found) >= 0.9 * modularity(edges, {**planted, "hub": 0})
 
 
@@ -70,8 +97,14 @@ def test_overlap_stays_exact_with_visitors_who_watch_everything(spark, min_share
         | {f"crawler{number}" for number in range(6) if rng.random() < 1 - number / 6}
         for video in range(40)
     }
-    rows = [{"media_id": video, "visitor_key": viewer} for video, group in viewers.items() for viewer in group]
-    result = overlap.shared_audiences(frame(spark, "view_events", rows * 2), min_shared, tile_rows=3)
+    rows = [
+        {"media_id": video, "visitor_key": viewer}
+        for video, group in viewers.items()
+        for viewer in group
+    ]
+    result = overlap.shared_audiences(
+        frame(spark, "view_events", rows * 2), min_shared, tile_rows=3
+    )
     assert tuples_of(result, "media_a", "media_b", "shared_viewers", "viewers_a", "viewers_b") == {
         (a, b, len(viewers[a] & viewers[b]), len(viewers[a]), len(viewers[b]))
         for a, b in combinations(viewers, 2)
@@ -82,6 +115,9 @@ def test_overlap_stays_exact_with_visitors_who_watch_everything(spark, min_share
 def test_crawlers_alone_produce_no_pairs_to_count(spark):
     """Pairing up the 50,000 videos of each of these visitors would make five billion rows."""
     events = spark.range(50_000).selectExpr(
-        "string(id) AS media_id", "explode(array('a', 'b', 'c', 'd', string(id DIV 2))) AS visitor_key"
+        "string(id) AS media_id",
+        "explode(array('a', 'b', 'c', 'd', string(id DIV 2))) AS visitor_key",
     )
-    assert tuples_of(overlap.shared_audiences(events).groupBy("shared_viewers").count()) == {(5, 25_000)}
+    assert tuples_of(overlap.shared_audiences(events).groupBy("shared_viewers").count()) == {
+        (5, 25_000)
+    }

@@ -1,4 +1,4 @@
-"""Incremental loads: they equal a full rebuild, repeat harmlessly, and touch only what they must."""
+"""Incremental loads equal a full rebuild, repeat harmlessly, and touch only what they must."""
 
 from collections import Counter
 from datetime import date
@@ -9,7 +9,14 @@ from reelmart.plans import incremental
 from reelmart.sources import increments
 from reelmart.sources.store import TableStore
 from reelmart.specs import spec
-from tests.support import add_file, assert_same_rows, expected_rows, rows_of, tuples_of, write_tables
+from tests.support import (
+    add_file,
+    assert_same_rows,
+    expected_rows,
+    rows_of,
+    tuples_of,
+    write_tables,
+)
 
 APRIL, MAY = "all_events_2025-04-14", "all_events_2025-05-19"
 WEEK = {"first": date(2025, 4, 7), "last": date(2025, 4, 13)}
@@ -17,12 +24,21 @@ WEEK = {"first": date(2025, 4, 7), "last": date(2025, 4, 13)}
 
 def event(polled: str, received_at: str, visitor: str | None = "v", **more) -> dict:
     name = f"all_events_2025-{polled}T06-00-00.json"
-    return {"source_file": name, "media_id": "a", "visitor_key": visitor, "received_at": received_at, **more}
+    return {
+        "source_file": name,
+        "media_id": "a",
+        "visitor_key": visitor,
+        "received_at": received_at,
+        **more,
+    }
 
 
 @pytest.mark.parametrize(
     ("job", "statement"),
-    [(incremental.merge_fact_increment, "fact_media_engagement"), (incremental.upsert_dim_visitor, "dim_visitor")],
+    [
+        (incremental.merge_fact_increment, "fact_media_engagement"),
+        (incremental.upsert_dim_visitor, "dim_visitor"),
+    ],
 )
 def test_overlapping_loads_equal_a_full_rebuild(spark, awkward_dir, tmp_path, job, statement):
     job(spark, awkward_dir, str(tmp_path), files_from=MAY)
@@ -37,29 +53,56 @@ def test_overlapping_loads_equal_a_full_rebuild(spark, awkward_dir, tmp_path, jo
 
 def test_a_merge_rewrites_only_the_dates_of_its_events(spark, tmp_path):
     store = TableStore(spark, str(tmp_path / "out"))
-    first = [event("04-02", "2025-04-01", percent_viewed=0.25), event("04-02", "2025-04-01"), event("04-03", "2025-04-02")]
-    incremental.merge_fact_increment(spark, write_tables(tmp_path / "first", view_events=first), store.root.path)
+    first = [
+        event("04-02", "2025-04-01", percent_viewed=0.25),
+        event("04-02", "2025-04-01"),
+        event("04-03", "2025-04-02"),
+    ]
+    incremental.merge_fact_increment(
+        spark, write_tables(tmp_path / "first", view_events=first), store.root.path
+    )
     untouched = store.read(increments.DAILY_PLAYS, [date(2025, 4, 2)]).inputFiles()
 
     # The second folder lacks the first load's events, so they cannot have been read again.
     late = [event("05-20", "2025-04-01", percent_viewed=0.75), event("05-20", "junk")]
-    merged = incremental.merge_fact_increment(spark, write_tables(tmp_path / "late", view_events=late), store.root.path)
+    merged = incremental.merge_fact_increment(
+        spark, write_tables(tmp_path / "late", view_events=late), store.root.path
+    )
     assert tuples_of(merged, "date", "play_count", "watched_percent_event", "change") == {
-        (date(2025, 4, 1), 3, 0.5, "updated"), (date(2025, 4, 2), 1, None, "kept"), (None, 1, None, "inserted")
+        (date(2025, 4, 1), 3, 0.5, "updated"),
+        (date(2025, 4, 2), 1, None, "kept"),
+        (None, 1, None, "inserted"),
     }
     assert store.read(increments.DAILY_PLAYS, [date(2025, 4, 2)]).inputFiles() == untouched
 
 
 def test_a_late_event_corrects_what_was_seen_first(spark, tmp_path):
     data_dir, output_dir = tmp_path / "in", str(tmp_path / "out")
-    write_tables(data_dir, view_events=[event("04-09", "2025-04-08", visitor, ip="old", country="DE") for visitor in ("a", "b", None)])
+    write_tables(
+        data_dir,
+        view_events=[
+            event("04-09", "2025-04-08", visitor, ip="old", country="DE")
+            for visitor in ("a", "b", None)
+        ],
+    )
     incremental.upsert_dim_visitor(spark, str(data_dir), output_dir)
-    add_file(data_dir, "view_events", [
-        event("05-20", "2025-04-01", None, ip="new"), event("05-20", "2025-04-01", "a", ip="old"),
-        event("05-20", "2025-05-01", "b", ip="new"), event("05-20", "2025-05-01", "c"),
-    ])
-    assert tuples_of(incremental.upsert_dim_visitor(spark, str(data_dir), output_dir, files_from=MAY)) == {
-        (None, "new", "DE", "updated"), ("a", "old", "DE", "kept"), ("b", "old", "DE", "kept"), ("c", None, None, "inserted")
+    add_file(
+        data_dir,
+        "view_events",
+        [
+            event("05-20", "2025-04-01", None, ip="new"),
+            event("05-20", "2025-04-01", "a", ip="old"),
+            event("05-20", "2025-05-01", "b", ip="new"),
+            event("05-20", "2025-05-01", "c"),
+        ],
+    )
+    assert tuples_of(
+        incremental.upsert_dim_visitor(spark, str(data_dir), output_dir, files_from=MAY)
+    ) == {
+        (None, "new", "DE", "updated"),
+        ("a", "old", "DE", "kept"),
+        ("b", "old", "DE", "kept"),
+        ("c", None, None, "inserted"),
     }
 
 
@@ -72,19 +115,33 @@ def test_upserting_the_same_captures_again_changes_nothing(spark, awkward_dir, t
 
 def test_a_backfill_replaces_its_dates_and_no_others(spark, tmp_path):
     output_dir = str(tmp_path / "out")
-    stored = [event("04-13", f"2025-04-{day}") for day in ("06", "07", "10")] + [event("04-13", "junk")]
-    incremental.merge_fact_increment(spark, write_tables(tmp_path / "first", view_events=stored), output_dir)
+    stored = [event("04-13", f"2025-04-{day}") for day in ("06", "07", "10")] + [
+        event("04-13", "junk")
+    ]
+    incremental.merge_fact_increment(
+        spark, write_tables(tmp_path / "first", view_events=stored), output_dir
+    )
 
     # The corrected source has lost the event of the 10th, and gained late ones around the week.
-    late = [event("04-20", time) for time in ("2025-04-06", "2025-04-07", "2025-04-13T23:59:59-05:00", "2025-04-14", "junk")]
+    late = [
+        event("04-20", time)
+        for time in ("2025-04-06", "2025-04-07", "2025-04-13T23:59:59-05:00", "2025-04-14", "junk")
+    ]
     data_dir = write_tables(tmp_path / "corrected", view_events=[*stored[:2], stored[3], *late])
     for _ in range(2):
-        assert tuples_of(incremental.backfill_fact_dates(spark, data_dir, output_dir, **WEEK), "date", "play_count") == {
-            (date(2025, 4, 6), 1), (date(2025, 4, 7), 2), (date(2025, 4, 13), 1), (None, 1)
-        }
+        assert (
+            tuples_of(
+                incremental.backfill_fact_dates(spark, data_dir, output_dir, **WEEK),
+                "date",
+                "play_count",
+            )
+            == {(date(2025, 4, 6), 1), (date(2025, 4, 7), 2), (date(2025, 4, 13), 1), (None, 1)}
+        )
 
     merged = incremental.merge_fact_increment(spark, data_dir, output_dir)
-    assert_same_rows(rows_of(merged.drop("change")), expected_rows(spec("fact_media_engagement"), data_dir))
+    assert_same_rows(
+        rows_of(merged.drop("change")), expected_rows(spec("fact_media_engagement"), data_dir)
+    )
 
 
 def test_a_backfill_refuses_an_empty_range(spark, awkward_dir):

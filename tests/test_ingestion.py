@@ -10,18 +10,41 @@ from reelmart.plans.warehouse import captures_to_report
 from reelmart.sources import raw_zone
 from reelmart.sources.store import Load, TableStore
 from reelmart.specs import spec
-from tests.support import assert_same_rows, expected_rows, frame, rows_of, tuples_of, utc, write_tables
+from tests.support import (
+    assert_same_rows,
+    expected_rows,
+    frame,
+    rows_of,
+    tuples_of,
+    utc,
+    write_tables,
+)
 
 ZONE_TABLES = (raw_zone.PAYLOADS, raw_zone.REJECTS, raw_zone.RUN_LOG)
 
 
-def response(run_id: int, second: str, status: int | None = 200, body: str | None = '{"a": 1}') -> dict:
+def response(
+    run_id: int, second: str, status: int | None = 200, body: str | None = '{"a": 1}'
+) -> dict:
     fetched_at = utc(f"2025-06-02T10:00:{second}")
-    return {"run_id": run_id, "feed": "media_stats", "media_id": "aaa1", "fetched_at": fetched_at, "status": status, "body": body}
+    return {
+        "run_id": run_id,
+        "feed": "media_stats",
+        "media_id": "aaa1",
+        "fetched_at": fetched_at,
+        "status": status,
+        "body": body,
+    }
 
 
 def page(run_id: int, number: int, events: list[dict]) -> dict:
-    return {"run_id": run_id, "page": number, "fetched_at": utc("2025-06-02T10:00:00"), "status": 200, "body": json.dumps(events)}
+    return {
+        "run_id": run_id,
+        "page": number,
+        "fetched_at": utc("2025-06-02T10:00:00"),
+        "status": 200,
+        "body": json.dumps(events),
+    }
 
 
 def test_ingesting_again_changes_nothing(spark, awkward_dir, tmp_path):
@@ -35,7 +58,9 @@ def test_ingesting_again_changes_nothing(spark, awkward_dir, tmp_path):
 
 
 @pytest.mark.parametrize("stopped_stage", [1, 2])
-def test_the_daily_job_restarts_after_a_stop(spark, awkward_dir, tmp_path, monkeypatch, stopped_stage):
+def test_the_daily_job_restarts_after_a_stop(
+    spark, awkward_dir, tmp_path, monkeypatch, stopped_stage
+):
     publish, stages = Load.publish, []
 
     def publish_unless_stopped(load: Load) -> None:
@@ -53,16 +78,35 @@ def test_the_daily_job_restarts_after_a_stop(spark, awkward_dir, tmp_path, monke
 
 def test_the_latest_response_wins_its_name_whichever_lands_first(spark, tmp_path):
     zone_dir = str(tmp_path / "zone")
-    landings = [response(9, "00.2"), response(1, "00.7", body='{"winner": true}'), response(8, "00.5"), response(7, "00.9", 500)]
+    landings = [
+        response(9, "00.2"),
+        response(1, "00.7", body='{"winner": true}'),
+        response(8, "00.5"),
+        response(7, "00.9", 500),
+    ]
     for number, capture in enumerate(landings):
-        landed = ingestion.land_media_snapshots(spark, write_tables(tmp_path / str(number), api_responses=[capture]), zone_dir)
-    assert tuples_of(landed, "source_file", "body") == {("aaa1_2025-06-02T10-00-00.json", '{"winner": true}')}
-    assert tuples_of(TableStore(spark, zone_dir).read(raw_zone.REJECTS), "run_id", "status", "outcome") == {(7, 500, "bad_status")}
+        landed = ingestion.land_media_snapshots(
+            spark, write_tables(tmp_path / str(number), api_responses=[capture]), zone_dir
+        )
+    assert tuples_of(landed, "source_file", "body") == {
+        ("aaa1_2025-06-02T10-00-00.json", '{"winner": true}')
+    }
+    assert (
+        tuples_of(TableStore(spark, zone_dir).read(raw_zone.REJECTS), "run_id", "status", "outcome")
+        == {(7, 500, "bad_status")}
+    )
 
 
 def test_a_batch_is_cut_mid_page_and_keeps_unknown_fields(spark):
-    events = [{"event_key": str(number), "agent": {"tags": ["a,b", None]}, "big": 10**30, "note": "é\n"} for number in range(9)]
-    captured = frame(spark, "event_pages", [page(1, 3, events[6:]), page(1, 1, events[:3]), page(1, 2, events[3:6])])
+    events = [
+        {"event_key": str(number), "agent": {"tags": ["a,b", None]}, "big": 10**30, "note": "é\n"}
+        for number in range(9)
+    ]
+    captured = frame(
+        spark,
+        "event_pages",
+        [page(1, 3, events[6:]), page(1, 1, events[:3]), page(1, 2, events[3:6])],
+    )
     (batch,) = rows_of(pages.event_batches(captured, event_limit=5))
     assert json.loads(batch["body"]) == events[:5]
     with pytest.raises(ValueError):
@@ -70,8 +114,12 @@ def test_a_batch_is_cut_mid_page_and_keeps_unknown_fields(spark):
 
 
 def test_a_very_long_run_is_numbered_across_blocks(spark):
-    captured = spark.range(1, 25_001).where("id <> 23456").selectExpr(
-        "1L AS run_id", "int(id) AS page", "200 AS status", "'[{}, {}]' AS body"
+    captured = (
+        spark.range(1, 25_001)
+        .where("id <> 23456")
+        .selectExpr("1L AS run_id", "int(id) AS page", "200 AS status", "'[{}, {}]' AS body")
+    )
+    numbered = pages.page_events(captured).selectExpr(
+        "count(*)", "count_if(seq = 2 * page - 1 + pos)", "max(page)"
     )
-    numbered = pages.page_events(captured).selectExpr("count(*)", "count_if(seq = 2 * page - 1 + pos)", "max(page)")
     assert tuples_of(numbered) == {(46_910, 46_910, 23_455)}

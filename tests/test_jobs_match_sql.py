@@ -50,6 +50,7 @@ JOBS = [
     (warehouse.media_viewer_report, "viewer_report"),
     (warehouse.refresh_warehouse, "labelled_raw_fact"),
     (warehouse.captures_to_report, "captured_media_summary"),
+    (warehouse.refresh_star, "star_row_counts"),
     (warehouse.validate_star, "star_checks"),
     (warehouse.adhoc_star_sql, "channel_by_country"),
     (warehouse.human_viewer_report, "human_viewer_report"),
@@ -98,7 +99,9 @@ JOBS = [
     (activity.stream_visitor_sessions, "session_spans"),
 ]
 
-each_job = pytest.mark.parametrize(("job", "statement"), JOBS, ids=[job.__name__ for job, _ in JOBS])
+each_job = pytest.mark.parametrize(
+    ("job", "statement"), JOBS, ids=[job.__name__ for job, _ in JOBS]
+)
 
 
 @each_job

@@ -16,19 +16,25 @@ def readings(spark):
         for key in ("hot", "", None)
         for at in rng.sample(range(-50, 200), 60)
     ]
-    return frame(spark, "key string, at int, value int", [*rows, {"key": "single", "at": 7, "value": 1}])
+    return frame(
+        spark, "key string, at int, value int", [*rows, {"key": "single", "at": 7, "value": 1}]
+    )
 
 
 def test_running_totals_equal_a_plain_window(spark):
     rows = readings(spark)
-    blocked = keyed.with_running_totals(rows, ["key"], ["at"], F.floor(F.col("at") / 8), so_far=F.col("value"))
+    blocked = keyed.with_running_totals(
+        rows, ["key"], ["at"], F.floor(F.col("at") / 8), so_far=F.col("value")
+    )
     plain = rows.withColumn("so_far", F.sum("value").over(Window.partitionBy("key").orderBy("at")))
     assert tuples_of(blocked) == tuples_of(plain)
 
 
 def test_previous_values_equal_a_plain_window(spark):
     rows = readings(spark)
-    blocked = keyed.with_previous(rows, ["key"], ["at"], F.floor(F.col("at") / 8), before=F.col("value"))
+    blocked = keyed.with_previous(
+        rows, ["key"], ["at"], F.floor(F.col("at") / 8), before=F.col("value")
+    )
     plain = rows.withColumn("before", F.lag("value").over(Window.partitionBy("key").orderBy("at")))
     assert tuples_of(blocked) == tuples_of(plain)
 
@@ -36,19 +42,36 @@ def test_previous_values_equal_a_plain_window(spark):
 def test_null_keys_match_only_when_asked_to(spark):
     rows = frame(spark, "key string", [{"key": "a"}, {"key": ""}, {}])
     lookup = frame(spark, "key string, value int", [{"key": "", "value": 1}, {"value": 2}])
-    assert tuples_of(keyed.join_lookup(rows, lookup, ["key"])) == {("a", None), ("", 1), (None, None)}
-    assert tuples_of(keyed.join_lookup(rows, lookup, ["key"], match_nulls=True)) == {("a", None), ("", 1), (None, 2)}
+    assert tuples_of(keyed.join_lookup(rows, lookup, ["key"])) == {
+        ("a", None),
+        ("", 1),
+        (None, None),
+    }
+    assert tuples_of(keyed.join_lookup(rows, lookup, ["key"], match_nulls=True)) == {
+        ("a", None),
+        ("", 1),
+        (None, 2),
+    }
 
 
 def test_the_greatest_row_keeps_its_nulls(spark):
-    rows = frame(spark, "key string, at int, value int", [{"at": 1, "value": 5}, {"at": 2}, {"value": 9}])
+    rows = frame(
+        spark, "key string, at int, value int", [{"at": 1, "value": 5}, {"at": 2}, {"value": 9}]
+    )
     assert tuples_of(keyed.greatest_per_key(rows, ["key"], "at")) == {(None, 2, None)}
 
 
 def test_changes_treat_null_as_a_value(spark):
     schema = "key string, value int"
     before = frame(spark, schema, [{"key": "same"}, {"key": "filled"}, {"value": 1}])
-    after = frame(spark, schema, [{"key": "same"}, {"key": "filled", "value": 1}, {"value": 1}, {"key": "new"}])
+    after = frame(
+        spark,
+        schema,
+        [{"key": "same"}, {"key": "filled", "value": 1}, {"value": 1}, {"key": "new"}],
+    )
     assert tuples_of(keyed.label_changes(before, after, ["key"]), "key", "change") == {
-        ("same", "kept"), ("filled", "updated"), (None, "kept"), ("new", "inserted")
+        ("same", "kept"),
+        ("filled", "updated"),
+        (None, "kept"),
+        ("new", "inserted"),
     }

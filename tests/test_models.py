@@ -14,7 +14,15 @@ from reelmart.operators.events import with_date
 from reelmart.plans import models
 from reelmart.sources.inputs import read_events
 from reelmart.specs import expand, spec
-from tests.support import assert_same_rows, expected_rows, frame, rows_of, sample_dir, tuples_of, utc
+from tests.support import (
+    assert_same_rows,
+    expected_rows,
+    frame,
+    rows_of,
+    sample_dir,
+    tuples_of,
+    utc,
+)
 
 CUTOFF = models.HOLDOUT_START
 
@@ -43,15 +51,21 @@ def test_recommendations_are_unwatched_and_beat_popularity(spark, data_dir):
     by_popularity = sorted(viewers, key=lambda video: (-viewers[video], video))
 
     offers = defaultdict(list)
-    for row in sorted(rows_of(models.recommend_media(spark, data_dir)), key=lambda row: row["rank"]):
+    for row in sorted(
+        rows_of(models.recommend_media(spark, data_dir)), key=lambda row: row["rank"]
+    ):
         offers[row["visitor_id"]].append(row)
     assert offers.keys() <= past.keys()
 
     hits = popular_hits = 0
     for visitor, watched in past.items():
         unwatched = [video for video in by_popularity if video not in watched]
-        offered, scores = ([row[column] for row in offers[visitor]] for column in ("media_id", "score"))
-        assert [row["rank"] for row in offers[visitor]] == list(range(1, min(5, len(unwatched)) + 1))
+        offered, scores = (
+            [row[column] for row in offers[visitor]] for column in ("media_id", "score")
+        )
+        assert (
+            [row["rank"] for row in offers[visitor]] == list(range(1, min(5, len(unwatched)) + 1))
+        )
         assert len(set(offered)) == len(offered) and set(offered) <= set(unwatched)
         assert scores == sorted(scores, reverse=True) and all(map(math.isfinite, scores))
         hits += bool(future[visitor] & set(offered))
@@ -61,10 +75,22 @@ def test_recommendations_are_unwatched_and_beat_popularity(spark, data_dir):
 
 
 def test_popular_videos_fill_in_for_visitors_without_moves(spark):
-    history = [{"visitor_key": f"v{viewer}", "media_id": f"m{video}"} for video in range(9) for viewer in range(video, 9)]
-    offered = tuples_of(recommendations.recommend(frame(spark, "view_events", history)), "visitor_id", "rank", "media_id")
+    history = [
+        {"visitor_key": f"v{viewer}", "media_id": f"m{video}"}
+        for video in range(9)
+        for viewer in range(video, 9)
+    ]
+    offered = tuples_of(
+        recommendations.recommend(frame(spark, "view_events", history)),
+        "visitor_id",
+        "rank",
+        "media_id",
+    )
     assert offered == {
-        (f"v{viewer}", rank, f"m{viewer + rank}") for viewer in range(9) for rank in range(1, 6) if viewer + rank < 9
+        (f"v{viewer}", rank, f"m{viewer + rank}")
+        for viewer in range(9)
+        for rank in range(1, 6)
+        if viewer + rank < 9
     }
 
 
@@ -76,7 +102,9 @@ def test_deep_watch_outcomes_and_accuracy(spark, data_dir):
         WHERE media_id IS NOT NULL AND visitor_key IS NOT NULL AND date >= '{CUTOFF}'
           AND percent_viewed BETWEEN 0 AND 1
         GROUP BY ALL""")
-    assert_same_rows([dict(list(row.items())[:3]) for row in rows], expected_rows(outcomes, data_dir))
+    assert_same_rows(
+        [dict(list(row.items())[:3]) for row in rows], expected_rows(outcomes, data_dir)
+    )
     assert all(0 <= row["probability"] <= 1 for row in rows)
     if len(rows) >= 1_000:
         assert area_under_curve(rows, "watched_deep") >= 0.75
@@ -85,16 +113,21 @@ def test_deep_watch_outcomes_and_accuracy(spark, data_dir):
 def test_return_outcomes_and_accuracy(spark, data_dir):
     rows = rows_of(models.predict_visitor_return(spark, data_dir))
     outcomes = expand(f"""
-        SELECT visitor_key AS visitor_id, bool_or(date - DATE '{CUTOFF}' BETWEEN 0 AND 13) AS returned
+        SELECT visitor_key AS visitor_id,
+               bool_or(date - DATE '{CUTOFF}' BETWEEN 0 AND 13) AS returned
         FROM ({{timed_events}})
         WHERE visitor_key IS NOT NULL
         GROUP BY ALL
         HAVING min(date) < '{CUTOFF}'""")
-    assert_same_rows([dict(list(row.items())[:2]) for row in rows], expected_rows(outcomes, data_dir))
+    assert_same_rows(
+        [dict(list(row.items())[:2]) for row in rows], expected_rows(outcomes, data_dir)
+    )
     assert all(0 <= row["probability"] <= 1 for row in rows)
     if len(rows) >= 1_000:
         assert area_under_curve(rows, "returned") >= 0.75
-        assert np.mean([row["probability"] - row["returned"] for row in rows]) == pytest.approx(0, abs=0.06)
+        assert np.mean([row["probability"] - row["returned"] for row in rows]) == pytest.approx(
+            0, abs=0.06
+        )
 
 
 def test_forecast_outcomes_and_accuracy(spark, data_dir):
@@ -111,8 +144,12 @@ def test_forecast_outcomes_and_accuracy(spark, data_dir):
     assert {row[:3] for row in rows} == {(*key, plays[key]) for key in week}
     assert all(0 <= row[3] < math.inf for row in rows)
     if len(known) >= 200:
-        last_week_error = sum(abs(plays[video, day] - plays[video, day - timedelta(days=7)]) for video, day in week)
-        assert sum(abs(actual - forecast) for _, _, actual, forecast in rows) < 0.9 * last_week_error
+        last_week_error = sum(
+            abs(plays[video, day] - plays[video, day - timedelta(days=7)]) for video, day in week
+        )
+        assert (
+            sum(abs(actual - forecast) for _, _, actual, forecast in rows) < 0.9 * last_week_error
+        )
 
 
 @pytest.mark.parametrize(
@@ -125,10 +162,21 @@ def test_forecast_outcomes_and_accuracy(spark, data_dir):
 )
 def test_later_events_do_not_leak_into_predictions(spark, awkward_dir, predict, outcome):
     events = read_events(spark, awkward_dir)
-    one, other = (rows_of(predict(rows, CUTOFF).drop(outcome)) for rows in (events, with_other_future(events, CUTOFF)))
+    one, other = (
+        rows_of(predict(rows, CUTOFF).drop(outcome))
+        for rows in (events, with_other_future(events, CUTOFF))
+    )
     assert_same_rows(one, other)
 
 
+def test_one_burst_does_not_throw_the_forecast(spark):
+    days = [CUTOFF - timedelta(days=ago) for ago in range(1, 57)] * 10
+    burst = [CUTOFF - timedelta(days=3)] * 5_000
+    rows = [{"media_id": "steady", "received_at": str(day)} for day in days + burst]
+    result = forecasts.forecast_plays(frame(spark, "view_events", rows), CUTOFF)
+    assert all(10 <= row["forecast_plays"] <= 12 for row in rows_of(result))
+
+
 def test_without_history_the_prediction_is_even(spark):
     event = {"media_id": "a", "visitor_key": "v", "received_at": str(CUTOFF), "percent_viewed": 1.0}
     result = predictions.deep_watch_probabilities(frame(spark, "view_events", [event]), CUTOFF)
@@ -139,11 +187,16 @@ def test_segments_are_a_good_clustering(spark, data_dir):
     rows = rows_of(models.segment_visitors(spark, data_dir))
     features = """
         SELECT visitor_key AS visitor_id, count(*) AS plays, count(DISTINCT media_id) AS videos,
-               coalesce(avg(least(greatest(percent_viewed, 0), 1)) FILTER (percent_viewed IS NOT NULL), 0) AS avg_share
+               coalesce(avg(least(greatest(percent_viewed, 0), 1))
+                            FILTER (percent_viewed IS NOT NULL), 0) AS avg_share
         FROM view_events WHERE visitor_key IS NOT NULL GROUP BY ALL"""
-    assert_same_rows([dict(list(row.items())[:4]) for row in rows], expected_rows(features, data_dir))
+    assert_same_rows(
+        [dict(list(row.items())[:4]) for row in rows], expected_rows(features, data_dir)
+    )
 
-    points = np.array([[math.log1p(row["plays"]), math.log1p(row["videos"]), row["avg_share"]] for row in rows])
+    points = np.array(
+        [[math.log1p(row["plays"]), math.log1p(row["videos"]), row["avg_share"]] for row in rows]
+    )
     points = (points - points.mean(axis=0)) / points.std(axis=0)
     labels = np.array([row["segment"] for row in rows])
     assert set(labels) == set(range(5))
@@ -160,16 +213,31 @@ def test_fewer_visitors_than_segments(spark):
 
 def test_machines_are_flagged_and_people_are_not(spark):
     def views(visitor: str, count: int, minutes_apart: float, videos: int) -> list[dict]:
-        times = (utc("2025-04-01T00:00:00") + timedelta(minutes=minutes_apart * n) for n in range(count))
+        times = (
+            utc("2025-04-01T00:00:00") + timedelta(minutes=minutes_apart * n) for n in range(count)
+        )
         return [
-            {"event_key": f"{visitor}{n}", "visitor_key": visitor, "media_id": f"m{n % videos}", "received_at": time.isoformat()}
+            {
+                "event_key": f"{visitor}{n}",
+                "visitor_key": visitor,
+                "media_id": f"m{n % videos}",
+                "received_at": time.isoformat(),
+            }
             for n, time in enumerate(times)
         ]
 
     polled_often = views("fan", 20, 600, 15) * 100
-    rows = [*views("kiosk", 100, 60, 2), *views("crawler", 80, 0.1, 80), *polled_often, {"visitor_key": "blank"}, {}]
+    rows = [
+        *views("kiosk", 100, 60, 2),
+        *views("crawler", 80, 0.1, 80),
+        *polled_often,
+        {"visitor_key": "blank"},
+        {},
+    ]
     events = frame(spark, "view_events", rows)
-    assert tuples_of(behaviour.automation_scores(events), "visitor_id", "is_automated", "reasons") == {
+    assert tuples_of(
+        behaviour.automation_scores(events), "visitor_id", "is_automated", "reasons"
+    ) == {
         ("kiosk", True, "views_per_video,hours_per_day"),
         ("crawler", True, "views_per_day,peak_hourly_views"),
         ("fan", False, ""),

@@ -63,7 +63,9 @@ def test_a_resumed_load_keeps_finished_tables_and_redoes_the_rest(spark, store,
     marker.unlink()
 
     with store.load("test", "night") as load:
-        load.replace(NOTES, days(spark, (1, None)).withColumn("value", F.raise_error("computed again")))
+        load.replace(
+            NOTES, days(spark, (1, None)).withColumn("value", F.raise_error("computed again"))
+        )
         load.replace(DAYS, days(spark, (2, TUESDAY)))
     assert tuples_of(store.read(NOTES)) == {(1,)}
     assert tuples_of(store.read(DAYS)) == {(2, TUESDAY)}

@@ -10,7 +10,15 @@ from reelmart.sources.store import Load, TableStore
 from reelmart.specs import spec
 from reelmart.streaming import activity, captures, star
 from tests.awkward import awkward_tables
-from tests.support import add_file, assert_same_rows, expected_rows, rows_of, tuples_of, utc, write_tables
+from tests.support import (
+    add_file,
+    assert_same_rows,
+    expected_rows,
+    rows_of,
+    tuples_of,
+    utc,
+    write_tables,
+)
 
 STREAMS = [
     (star.stream_daily_fact, ["view_events"], "fact_media_engagement"),
@@ -39,8 +47,12 @@ def stop_at_batch(monkeypatch, batch: int, *, published: bool) -> None:
     monkeypatch.setattr(Load, "publish", publish_and_stop)
 
 
-@pytest.mark.parametrize(("job", "streamed", "statement"), STREAMS, ids=[job.__name__ for job, _, _ in STREAMS])
-def test_shuffled_files_and_stops_give_the_batch_answer(spark, tmp_path, monkeypatch, job, streamed, statement):
+@pytest.mark.parametrize(
+    ("job", "streamed", "statement"), STREAMS, ids=[job.__name__ for job, _, _ in STREAMS]
+)
+def test_shuffled_files_and_stops_give_the_batch_answer(
+    spark, tmp_path, monkeypatch, job, streamed, statement
+):
     data_dir, output_dir = tmp_path / "in", str(tmp_path / "out")
     tables = awkward_tables(seed=2)
     write_tables(data_dir, **{name: rows for name, rows in tables.items() if name not in streamed})
@@ -61,20 +73,34 @@ def test_shuffled_files_and_stops_give_the_batch_answer(spark, tmp_path, monkeyp
     with pytest.raises(StreamingQueryException):
         job(spark, str(data_dir), output_dir, files_per_batch=1)
 
-    actual, expected = rows_of(job(spark, str(data_dir), output_dir, files_per_batch=1)), expected_rows(spec(statement), data_dir)
+    actual, expected = (
+        rows_of(job(spark, str(data_dir), output_dir, files_per_batch=1)),
+        expected_rows(spec(statement), data_dir),
+    )
     if job is activity.stream_unique_events:
         copies = {tuple(row[name] for name in actual[0]) for row in tables["view_events"]}
         assert {tuple(row.values()) for row in actual} <= copies
-        actual, expected = ([{**row, "percent_viewed": None} for row in rows] for rows in (actual, expected))
+        actual, expected = (
+            [{**row, "percent_viewed": None} for row in rows] for rows in (actual, expected)
+        )
     assert_same_rows(actual, expected)
 
 
 def test_a_late_file_bridges_sessions_over_several_days(spark, tmp_path):
     def deliver(*times: str):
-        add_file(tmp_path, "view_events", [{"visitor_key": "kiosk", "received_at": time} for time in times])
+        add_file(
+            tmp_path,
+            "view_events",
+            [{"visitor_key": "kiosk", "received_at": time} for time in times],
+        )
         return activity.stream_visitor_sessions(spark, str(tmp_path), str(tmp_path / "out"))
 
-    non_stop = [f"2025-04-{day:02d}T{hour:02d}:{minute}" for day in (2, 3, 4, 5) for hour in range(24) for minute in ("10", "40")]
+    non_stop = [
+        f"2025-04-{day:02d}T{hour:02d}:{minute}"
+        for day in (2, 3, 4, 5)
+        for hour in range(24)
+        for minute in ("10", "40")
+    ]
     assert deliver("2025-04-01T23:20", *non_stop).count() == 2
 
     add_file(tmp_path, "view_events", [{"visitor_key": "kiosk", "received_at": "2025-04-01T23:50"}])
@@ -88,15 +114,41 @@ def test_a_partner_from_after_midnight_replaces_the_unpaired_row(spark, tmp_path
     data_dir, output_dir = tmp_path / "in", str(tmp_path / "out")
     stats_file, partner = "a_2025-04-01T23-59-30.json", "a_2025-04-02T00-00-30.json"
     write_tables(data_dir, media_stats=[{"source_file": stats_file}])
-    assert tuples_of(captures.stream_pair_snapshots(spark, str(data_dir), output_dir), "stats_file", "engagement_file") == {(stats_file, None)}
-    add_file(data_dir, "media_engagement", [{"source_file": partner}, {"source_file": "a_2025-04-02T00-00-31.json"}])
-    assert tuples_of(captures.stream_pair_snapshots(spark, str(data_dir), output_dir), "stats_file", "engagement_file") == {(stats_file, partner)}
+    assert (
+        tuples_of(
+            captures.stream_pair_snapshots(spark, str(data_dir), output_dir),
+            "stats_file",
+            "engagement_file",
+        )
+        == {(stats_file, None)}
+    )
+    add_file(
+        data_dir,
+        "media_engagement",
+        [{"source_file": partner}, {"source_file": "a_2025-04-02T00-00-31.json"}],
+    )
+    assert (
+        tuples_of(
+            captures.stream_pair_snapshots(spark, str(data_dir), output_dir),
+            "stats_file",
+            "engagement_file",
+        )
+        == {(stats_file, partner)}
+    )
 
 
 def test_very_late_and_untimed_events_are_set_aside(spark, tmp_path):
     times = ["2025-04-01T00:00:00Z", "2025-03-31T23:59:59Z", "junk"]
-    events = [{"source_file": "all_events_2025-04-08T00-00-00.json", "received_at": time} for time in times]
-    periods = activity.stream_channel_activity(spark, write_tables(tmp_path / "in", view_events=events), str(tmp_path / "out"))
+    events = [
+        {"source_file": "all_events_2025-04-08T00-00-00.json", "received_at": time}
+        for time in times
+    ]
+    periods = activity.stream_channel_activity(
+        spark, write_tables(tmp_path / "in", view_events=events), str(tmp_path / "out")
+    )
     assert [row["plays"] for row in rows_of(periods)] == [1, 1, 1, 1]
     set_aside = TableStore(spark, str(tmp_path / "out")).read(activity.SET_ASIDE_EVENTS)
-    assert tuples_of(set_aside, "received_at", "reason") == {(times[1], "too_late"), ("junk", "unreadable_time")}
+    assert tuples_of(set_aside, "received_at", "reason") == {
+        (times[1], "too_late"),
+        ("junk", "unreadable_time"),
+    }

@@ -19,25 +19,51 @@ JUNE_18, JUNE_19 = date(2025, 6, 18), date(2025, 6, 19)
 
 
 def metadata(media_id: str, name: str, *assets: tuple, **more) -> dict:
-    return {"hashed_id": media_id, "name": name, "assets": [{"type": kind, "url": url} for kind, url in assets], **more}
+    return {
+        "hashed_id": media_id,
+        "name": name,
+        "assets": [{"type": kind, "url": url} for kind, url in assets],
+        **more,
+    }
 
 
 def stats(*values) -> dict:
-    return dict(zip(("load_count", "play_count", "play_rate", "hours_watched", "engagement", "visitors"), values))
+    return dict(
+        zip(
+            ("load_count", "play_count", "play_rate", "hours_watched", "engagement", "visitors"),
+            values,
+        )
+    )
 
 
-def event(media_id: str, visitor: str | None, received_at: str, share: float | None, **more) -> dict:
-    return {"media_id": media_id, "visitor_key": visitor, "received_at": received_at, "percent_viewed": share, **more}
+def event(
+    media_id: str, visitor: str | None, received_at: str, share: float | None, **more
+) -> dict:
+    return {
+        "media_id": media_id,
+        "visitor_key": visitor,
+        "received_at": received_at,
+        "percent_viewed": share,
+        **more,
+    }
 
 
 POLLED_TWICE = event("aaa1", "v1", "2025-06-18T02:00:00Z", 0.75, ip="192.0.2.1", country="DE")
 SOCIAL = {"project": {"name": "Social"}, "created": "2025-01-01T00:00:00Z"}
 RAW_ZONE = {
-    "media_metadata/aaa1_2025-06-18T06-00-00.json": metadata("aaa1", "Old", ("OriginalFile", "a-orig"), ("Mp4VideoFile", "a-mp4"), **SOCIAL),
-    "media_metadata/aaa1_2025-06-19T06-00-00.json": metadata("aaa1", "New", ("HdMp4VideoFile", "a-hd"), **SOCIAL),
-    "media_metadata/bbb2_2025-06-19T06-00-00.json": metadata("bbb2", "Stills", ("StillImageFile", "b-first"), (None, "b-second")),
+    "media_metadata/aaa1_2025-06-18T06-00-00.json": metadata(
+        "aaa1", "Old", ("OriginalFile", "a-orig"), ("Mp4VideoFile", "a-mp4"), **SOCIAL
+    ),
+    "media_metadata/aaa1_2025-06-19T06-00-00.json": metadata(
+        "aaa1", "New", ("HdMp4VideoFile", "a-hd"), **SOCIAL
+    ),
+    "media_metadata/bbb2_2025-06-19T06-00-00.json": metadata(
+        "bbb2", "Stills", ("StillImageFile", "b-first"), (None, "b-second")
+    ),
     "media_metadata/ccc3_2025-06-19T06-00-00.json": metadata("ccc3", "No assets"),
-    "media_metadata/ddd4_2025-06-19T06-00-00.json": metadata("ddd4", "No stats", ("Mp4VideoFile", "d-mp4")),
+    "media_metadata/ddd4_2025-06-19T06-00-00.json": metadata(
+        "ddd4", "No stats", ("Mp4VideoFile", "d-mp4")
+    ),
     "media_stats/aaa1_2025-06-18T06-00-00.json": stats(10, 5, 0.25, 1.5, 0.5, 8),
     "media_stats/aaa1_2025-06-19T06-00-00.json": stats(20, 8, 0.5, 2.5, 0.625, 16),
     "media_stats/aaa1_2025-06-20T06-00-00.json": [],
@@ -46,7 +72,10 @@ RAW_ZONE = {
     "media_stats/50% more+ unstamped.json": {"play_count": 99},
     "media_engagement/aaa1_2025-06-18T06-00-00.json": {"engagement": 0.25},
     "media_engagement/aaa1_2025-06-19T06-00-00.json": {"engagement": 0.75, "unused": [1, 2]},
-    "events/all_events_2025-06-18T06-00-00.json": [event("aaa1", "v1", "2025-06-18T01:00:00Z", 0.25, country="US"), POLLED_TWICE],
+    "events/all_events_2025-06-18T06-00-00.json": [
+        event("aaa1", "v1", "2025-06-18T01:00:00Z", 0.25, country="US"),
+        POLLED_TWICE,
+    ],
     "events/all_events_2025-06-19T06-00-00.json": [
         POLLED_TWICE,
         event("aaa1", "v2", "2025-06-18T23:30:00-05:00", 1, ip="192.0.2.8"),
@@ -74,7 +103,11 @@ def assert_expected_star(spark, prefix: str = "") -> None:
         ("aaa1", "Old", "a-mp4", "Social", "2025-01-01T00:00:00Z", 8, 0.5, 2.5, 0.625, 16, 20),
         ("bbb2", "Stills", "b-first", None, None, 0, 0.0, 0.0, 0.0, 1, None),
     }
-    assert tuples_of(spark.table(f"{prefix}dim_visitor")) == {("v1", "192.0.2.1", "US"), ("v2", "192.0.2.8", None), (None, None, "FR")}
+    assert tuples_of(spark.table(f"{prefix}dim_visitor")) == {
+        ("v1", "192.0.2.1", "US"),
+        ("v2", "192.0.2.8", None),
+        (None, None, "FR"),
+    }
     assert tuples_of(spark.table(f"{prefix}fact_media_engagement")) == {
         ("aaa1", "v1", JUNE_18, 3, 0.5, 2.5, 1.75 / 3, 0.75),
         ("aaa1", "v2", JUNE_18, 1, 0.5, 2.5, 1.0, 0.75),
@@ -83,7 +116,9 @@ def assert_expected_star(spark, prefix: str = "") -> None:
         ("ddd4", "v2", None, 1, None, None, 0.0, None),
     }
     assert tuples_of(viewer_report(spark, f"{prefix}fact_media_engagement")) == {
-        ("aaa1", 2, (1.75 / 3 + 1) / 2), ("ccc3", 1, 0.5), ("ddd4", 1, 0.0)
+        ("aaa1", 2, (1.75 / 3 + 1) / 2),
+        ("ccc3", 1, 0.5),
+        ("ddd4", 1, 0.0),
     }
 
 
@@ -96,7 +131,8 @@ def test_refreshing_twice_gives_the_expected_tables(spark, tmp_path):
         ("raw/media_stats/aaa1_2025-06-20T06-00-00.json", "wrong_shape"),
         ("raw/events/old/all_events_2025-06-01T06-00-00.json", "unknown_feed"),
     }
-    sql = "SELECT title, sum(f.play_count) FROM fact_media_engagement f JOIN dim_media USING (media_id) GROUP BY title"
+    sql = """SELECT title, sum(f.play_count)
+             FROM fact_media_engagement f JOIN dim_media USING (media_id) GROUP BY title"""
     assert tuples_of(adhoc_star_sql(spark, "not read", output_dir, sql=sql)) == {("Old", 5)}
 
 
@@ -118,13 +154,23 @@ def test_a_missing_feed_fails_before_anything_is_replaced(spark, tmp_path):
     assert TableStore(spark, output_dir).release().number == 1
 
     (tmp_path / "partial/raw/media_engagement").mkdir()
-    assert tuples_of(refresh_warehouse(spark, partial, output_dir).select("watched_percent_media").distinct()) == {(None,)}
+    assert (
+        tuples_of(
+            refresh_warehouse(spark, partial, output_dir).select("watched_percent_media").distinct()
+        )
+        == {(None,)}
+    )
 
 
 def test_folders_and_a_table_of_files_read_alike(spark, tmp_path):
-    files = [{"path": f"raw/{name}", "body": json.dumps(payload, indent=1)} for name, payload in RAW_ZONE.items()]
+    files = [
+        {"path": f"raw/{name}", "body": json.dumps(payload, indent=1)}
+        for name, payload in RAW_ZONE.items()
+    ]
     from_table = read_raw_files(spark, write_tables(tmp_path / "table", raw_files=files))
-    assert tuples_of(read_raw_files(spark, write_raw_zone(tmp_path / "folders"))) == tuples_of(from_table)
+    assert tuples_of(read_raw_files(spark, write_raw_zone(tmp_path / "folders"))) == tuples_of(
+        from_table
+    )
 
 
 def test_a_stopped_refresh_is_invisible_and_resumes(spark, awkward_dir, tmp_path):
@@ -145,8 +191,12 @@ def test_a_stopped_refresh_is_invisible_and_resumes(spark, awkward_dir, tmp_path
         assert_same_rows(rows_of(table), rows)
 
     # The media dimension was finished, so the restart must not read the metadata again.
-    unreadable = source._replace(metadata=source.metadata.where(F.raise_error("read again").isNull()))
-    for resumed, whole in zip(warehouse.refresh(store, unreadable, "night"), warehouse.refresh(unbroken, source)):
+    unreadable = source._replace(
+        metadata=source.metadata.where(F.raise_error("read again").isNull())
+    )
+    for resumed, whole in zip(
+        warehouse.refresh(store, unreadable, "night"), warehouse.refresh(unbroken, source)
+    ):
         assert_same_rows(rows_of(resumed), rows_of(whole))
     warehouse.refresh(store, unreadable, "night")
     assert store.release().number == 2
@@ -155,11 +205,28 @@ def test_a_stopped_refresh_is_invisible_and_resumes(spark, awkward_dir, tmp_path
 def test_checks_find_a_broken_star(spark):
     media = frame(spark, warehouse.DIM_MEDIA.schema, [{"media_id": "a"}] * 3)
     visitors = frame(spark, warehouse.DIM_VISITOR.schema, [{}, {}])
-    fact = frame(spark, warehouse.FACT.schema, [{"play_count": 1}] * 2 + [{"media_id": "b", "visitor_id": "v", "date": JUNE_18, "play_count": 1}])
-    events = frame(spark, "view_events", [{"percent_viewed": share} for share in (-0.1, 0, 1, 1.1, None, None, None)])
+    fact = frame(
+        spark,
+        warehouse.FACT.schema,
+        [{"play_count": 1}] * 2
+        + [{"media_id": "b", "visitor_id": "v", "date": JUNE_18, "play_count": 1}],
+    )
+    events = frame(
+        spark,
+        "view_events",
+        [{"percent_viewed": share} for share in (-0.1, 0, 1, 1.1, None, None, None)],
+    )
     assert dict(tuples_of(star_checks(media, visitors, fact, events))) == {
-        "duplicate_media": 2, "duplicate_visitor": 1, "duplicate_fact": 1, "null_media": 2, "null_visitor": 2,
-        "null_date": 2, "orphan_media": 1, "orphan_visitor": 1, "share_out_of_range": 2, "play_count_gap": 4,
+        "duplicate_media": 2,
+        "duplicate_visitor": 1,
+        "duplicate_fact": 1,
+        "null_media": 2,
+        "null_visitor": 2,
+        "null_date": 2,
+        "orphan_media": 1,
+        "orphan_visitor": 1,
+        "share_out_of_range": 2,
+        "play_count_gap": 4,
     }
 
 
@@ -173,14 +240,22 @@ def test_a_table_is_replaced_in_full_and_can_be_one_file(spark, awkward_dir, emp
 def test_quarantine_keeps_every_file_whole(spark, awkward_dir, tmp_path):
     quarantined = raw_files.quarantine_raw_files(spark, awkward_dir, str(tmp_path))
     stored = spark.read.parquet(str(tmp_path / "raw_files"))
-    assert tuples_of(stored, "path", "body") == tuples_of(read_raw_files(spark, awkward_dir), "path", "body")
-    assert tuples_of(stored.where("verdict = 'quarantined'"), "path", "reason") == tuples_of(quarantined, "path", "reason")
+    assert tuples_of(stored, "path", "body") == tuples_of(
+        read_raw_files(spark, awkward_dir), "path", "body"
+    )
+    assert tuples_of(stored.where("verdict = 'quarantined'"), "path", "reason") == tuples_of(
+        quarantined, "path", "reason"
+    )
 
 
 def test_packing_again_adds_nothing_twice(spark, tmp_path):
     output_dir = str(tmp_path / "packed")
-    raw_files.compact_raw_zone(spark, write_raw_zone(tmp_path / "first", without="events"), output_dir)
-    packed = raw_files.compact_raw_zone(spark, write_raw_zone(tmp_path / "second", without="media_metadata"), output_dir)
+    raw_files.compact_raw_zone(
+        spark, write_raw_zone(tmp_path / "first", without="events"), output_dir
+    )
+    packed = raw_files.compact_raw_zone(
+        spark, write_raw_zone(tmp_path / "second", without="media_metadata"), output_dir
+    )
     assert {path: json.loads(body) for path, body in tuples_of(packed, "path", "body")} == {
         f"raw/{name}": payload for name, payload in RAW_ZONE.items()
     }
