@@ -11,6 +11,7 @@ _ABRIDGED = rf"^({_DATE})(?:[T ](\d{{2}}:\d{{2}})(:\d{{2}}(?:[.,]\d+)?)?({_OFFSE
 
 MICROS_PER_SECOND = 1_000_000
 SECONDS_PER_DAY = 86_400
+SECONDS_PER_WEEK = 7 * SECONDS_PER_DAY
 
 
 def written_date(text: Column) -> Column:

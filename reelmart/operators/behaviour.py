@@ -9,7 +9,7 @@ from reelmart.functions.measures import clip_share
 from reelmart.functions.times import time_slot
 from reelmart.operators.events import with_time
 from reelmart.operators.frames import where_filled
-from reelmart.operators.keyed import join_lookup
+from reelmart.operators.keyed import without_keys
 from reelmart.scratch import materialize
 
 # Levels of viewing that people hardly reach. Each one alone is enough to flag a visitor.
@@ -109,4 +109,5 @@ def without_automated(events: DataFrame) -> DataFrame:
         .where("is_automated")
         .select(F.col("visitor_id").alias("visitor_key"))
     )
-    return join_lookup(events, flagged, ["visitor_key"], "left_anti")
+    # Once their few keys are measured, Spark can broadcast them and leave the events unshuffled.
+    return without_keys(events, materialize(flagged), ["visitor_key"])

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from reelmart.functions.assets import asset_rank, best_asset
 from reelmart.functions.file_names import file_stamp
-from reelmart.functions.times import SECONDS_PER_DAY, time_slot, utc_date
+from reelmart.functions.times import SECONDS_PER_WEEK, time_slot, utc_date
 from reelmart.operators.frames import where_filled
 from reelmart.operators.keyed import (
     greatest_per_key,
@@ -33,7 +33,7 @@ def media_history(metadata: DataFrame) -> DataFrame:
     along_time = {
         "keys": ["media_id"],
         "order": ["stamp"],
-        "block": time_slot(F.col("stamp"), SECONDS_PER_DAY),
+        "block": time_slot(F.col("stamp"), SECONDS_PER_WEEK),
     }
     compared = with_previous(readings, **along_time, before=F.col("labels"))
     changes = compared.where(~F.col("before").eqNullSafe(F.col("labels")))

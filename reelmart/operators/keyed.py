@@ -117,14 +117,9 @@ def _scan_blocks(blocked: DataFrame, carried: DataFrame, windowed: dict[str, Col
     return both.withColumns(windowed).where(~F.col("_carried")).drop("_block", "_carried")
 
 
-def label_changes(
-    before: DataFrame, after: DataFrame, keys: Sequence[str], compared: Sequence[str] = ()
-) -> DataFrame:
-    """The rows of ``after``, each with a ``change``: ``inserted``, ``updated`` or ``kept``.
-
-    A row is updated if it differs in one of the ``compared`` columns, by default in any.
-    """
-    values = F.struct(*(compared or [name for name in after.columns if name not in keys]))
+def label_changes(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of ``after``, each with a ``change``: ``inserted``, ``updated`` or ``kept``."""
+    values = F.struct(*(name for name in after.columns if name not in keys))
     earlier = before.select(*keys, values.alias("_before"))
     change = (
         F.when(F.col("_before").isNull(), "inserted")

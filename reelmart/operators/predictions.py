@@ -62,6 +62,7 @@ def _depth_examples(viewings: DataFrame, cutoff: date) -> DataFrame:
         F.log1p(F.count_if(past)).alias("earlier_viewings"),
         (F.max(F.when(later, F.col("share"))) >= DEEP_SHARE).alias("watched_deep"),
     )
+    pairs = materialize(pairs)
     known = pairs.where(F.col("depth").isNotNull())
     media = known.groupBy("media_id").agg(effect(F.col("depth")).alias("media_effect"))
     visitors = (

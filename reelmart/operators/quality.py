@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from reelmart import feeds
 from reelmart.functions.file_names import file_stamp
 from reelmart.functions.measures import total
-from reelmart.functions.times import SECONDS_PER_DAY, seconds_between, time_slot, utc_date
+from reelmart.functions.times import SECONDS_PER_WEEK, seconds_between, time_slot, utc_date
 from reelmart.operators.events import with_time
 from reelmart.operators.facts import FACT_GRAIN
 from reelmart.operators.frames import union_all, where_filled
@@ -101,7 +101,7 @@ def snapshot_freshness(
         stamps.groupBy("media_id", "feed", "stamp").agg(F.count("*").alias("files")),
         ["media_id", "feed"],
         order=["stamp"],
-        block=time_slot(stamp, SECONDS_PER_DAY),
+        block=time_slot(stamp, SECONDS_PER_WEEK),
         previous=stamp,
     )
     gap = F.unix_seconds(stamp) - F.unix_seconds("previous")

@@ -14,7 +14,7 @@ _PAIR = ["visitor_key", "media_id"]
 _TIE_BLOCKS = 64
 
 
-def recommend(history: DataFrame, offers: int = 5, neighbours: int = 20) -> DataFrame:
+def recommend(history: DataFrame, offers: int = 5, neighbours: int = 10) -> DataFrame:
     """``offers`` unwatched videos per visitor, or all that are left, ranked by ``score``.
 
     A nearest-neighbour model: each watched video votes for the ``neighbours`` videos that viewers
@@ -29,11 +29,11 @@ def recommend(history: DataFrame, offers: int = 5, neighbours: int = 20) -> Data
         "inner",
     )
     scored = (
-        votes.select("visitor_key", F.inline("neighbours"))
+        union_all([votes.select("visitor_key", F.inline("neighbours")), watched])
         .groupBy(*_PAIR)
-        .agg(F.sum("share").alias("score"))
+        .agg(F.sum("share").alias("score"), F.bool_or(F.isnull("share")).alias("is_watched"))
     )
-    picks = materialize(_best(scored.join(watched, _PAIR, "left_anti"), offers))
+    picks = materialize(_best(scored.where(~F.col("is_watched")).drop("is_watched"), offers))
 
     served = picks.where(F.col("rank") == offers).select("visitor_key")
     fillers = _popular_unwatched(

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from reelmart import feeds
 from reelmart.operators import facts
-from reelmart.operators.keyed import greatest_per_key, label_changes
+from reelmart.operators.keyed import greatest_per_key
 from reelmart.operators.responses import decode_responses
 from reelmart.scratch import materialize
 from reelmart.sources import increments
@@ -33,13 +33,13 @@ def merge_fact_increment(
     A row is ``updated`` if it gained plays; newer video-level measures alone leave it ``kept``.
     """
     store = open_store(spark, output_dir)
-    before = store.read(increments.DAILY_PLAYS)
+    before = store.release()
     with store.load("merge") as load:
         increments.merge_event_files(load, _event_files(spark, data_dir, files_from, files_before))
         increments.set_measures(
             load, *read_tables(spark, data_dir, "media_stats", "media_engagement")
         )
-    return label_changes(before, increments.read_fact(store), facts.FACT_GRAIN, ["play_count"])
+    return increments.fact_changes(store, before)
 
 
 def backfill_fact_dates(
@@ -68,10 +68,10 @@ def upsert_dim_visitor(
 ) -> DataFrame:
     """Upsert new event files into the stored visitor dimension; a late event can correct a row."""
     store = open_store(spark, output_dir)
-    before = increments.read_dim_visitor(store)
+    before = store.release()
     with store.load("upsert") as load:
         increments.upsert_visitors(load, _event_files(spark, data_dir, files_from, files_before))
-    return label_changes(before, increments.read_dim_visitor(store), ["visitor_id"])
+    return increments.visitor_changes(store, before)
 
 
 def upsert_dim_media(
@@ -88,13 +88,13 @@ def upsert_dim_media(
                 load, *read_tables(spark, data_dir, "media_metadata", "media_stats")
             )
 
-    before = increments.read_dim_media(store)
+    before = store.release()
     captures = read_table(spark, data_dir, "api_responses")
     with store.load("upsert") as load:
         increments.upsert_media(
             load, *(_captured(captures, feed) for feed in (feeds.METADATA, feeds.STATS))
         )
-    return label_changes(before, increments.read_dim_media(store), ["media_id"])
+    return increments.media_changes(store, before)
 
 
 def _event_files(

@@ -7,6 +7,7 @@ The fact's video-level measures are stored once per video and attached on read.
 row, each new snapshot would force a rewrite of all history.
 """
 
+from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
@@ -19,10 +20,10 @@ from reelmart.functions.times import utc_date
 from reelmart.operators import dimensions, facts, snapshots
 from reelmart.operators.events import with_date
 from reelmart.operators.frames import union_all
-from reelmart.operators.keyed import without_keys
+from reelmart.operators.keyed import label_changes, without_keys
 from reelmart.schemas import STATS_FIELDS
 from reelmart.sources.merging import Fold, fold_in, unstored
-from reelmart.sources.store import Load, Table, TableStore
+from reelmart.sources.store import Load, Release, Table, TableStore
 
 # Dimensions are partitioned by a hash of their key. The number is part of the stored layout.
 KEY_BUCKETS = 16
@@ -142,6 +143,31 @@ def read_latest_stats(store: TableStore) -> DataFrame:
     return store.read(LATEST_STATS).drop("bucket")
 
 
+def fact_changes(store: TableStore, since: Release) -> DataFrame:
+    """The daily fact with each row's ``change``. Newer measures alone leave a row ``kept``."""
+    measures = store.read(MEDIA_MEASURES)
+    parts = (facts.attach_measures(plays, measures) for plays in store.compare(DAILY_PLAYS, since))
+    return _labelled(*parts, facts.FACT_GRAIN)
+
+
+def visitor_changes(store: TableStore, since: Release) -> DataFrame:
+    """The visitor dimension with each row's ``change``."""
+    parts = map(dimensions.visitor_rows, store.compare(VISITOR_STATE, since))
+    return _labelled(*parts, ["visitor_id"])
+
+
+def media_changes(store: TableStore, since: Release) -> DataFrame:
+    """The media dimension with each row's ``change``."""
+    return _labelled(*map(dimensions.media_rows, store.compare(MEDIA_STATE, since)), ["media_id"])
+
+
+def _labelled(
+    was: DataFrame, now: DataFrame, untouched: DataFrame, keys: Sequence[str]
+) -> DataFrame:
+    """Only rewritten partitions are compared; the rows of all others are kept as they were."""
+    return label_changes(was, now, keys).union(untouched.withColumn("change", F.lit("kept")))
+
+
 def _uncounted(load: Load, rows: DataFrame) -> DataFrame:
     """The rows whose file and date the fact does not count yet.
 

@@ -76,12 +76,13 @@ class TableStore:
         folders = release.folders.get(table.name, [])
         if partitions is not None:
             folders = _holding(folders, partitions)
-        reader = self.spark.read.schema(table.schema)
-        if not folders:
-            return reader.parquet().limit(0)
-        base = self.root / table.name
-        rows = reader.option("basePath", base).parquet(*(f"{base}/{name}" for name in folders))
-        return rows.select(*table.columns)
+        return self._scan_folders(table, folders)
+
+    def compare(self, table: Table, earlier: Release) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """The parts of a table that loads since ``earlier`` removed, wrote, and left alone."""
+        was, now = (set(state.folders.get(table.name, [])) for state in (earlier, self.release()))
+        parts = (was - now, now - was, was & now)
+        return tuple(self._scan_folders(table, sorted(folders)) for folders in parts)
 
     def has_published(self, writer: str, run_id: str) -> bool:
         """Whether ``run_id`` is the run that ``writer`` last published."""
@@ -115,6 +116,14 @@ class TableStore:
         }
         return [self.root / name for name in self.root.glob("*/load=*") if name not in used]
 
+    def _scan_folders(self, table: Table, folders: list[str]) -> DataFrame:
+        reader = self.spark.read.schema(table.schema)
+        if not folders:
+            return reader.parquet().limit(0)
+        base = self.root / table.name
+        rows = reader.option("basePath", base).parquet(*(f"{base}/{name}" for name in folders))
+        return rows.select(*table.columns)
+
 
 class Load:
     """One set of changes to a store. It writes each table at most once, and sees its own writes."""
