@@ -29,10 +29,11 @@ def find_jobs() -> dict[str, Callable[..., DataFrame]]:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """A parser with one subcommand per job, described by the job's docstring."""
     parser = argparse.ArgumentParser(prog="reelmart", description="Video engagement analytics.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for name, job in find_jobs().items():
-        description = inspect.getdoc(job)
+        description = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(
             name, help=description.splitlines()[0], description=description
         )
@@ -54,6 +55,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one job, and save or show its result."""
     options = vars(build_parser().parse_args(arguments))
     job, save, show = (options.pop(name) for name in ("job", "save", "show"))
     result = job(SparkSession.builder.appName(f"reelmart {job.__name__}").getOrCreate(), **options)

@@ -36,9 +36,8 @@ def file_stamp(name: Column) -> Column:
 def is_well_named(name: Column, feed: Column) -> Column:
     """Whether the whole name follows the naming format of its feed."""
     ending = rf"_{_STAMP}\.json\z"
-    return F.when(
-        feed == feeds.EVENTS, name.rlike(f"^{feeds.EVENT_BATCH_LABEL}{ending}")
-    ).otherwise(name.rlike(f"^{_ID}{ending}"))
+    as_batch = name.rlike(f"^{feeds.EVENT_BATCH_LABEL}{ending}")
+    return F.when(feed == feeds.EVENTS, as_batch).otherwise(name.rlike(f"^{_ID}{ending}"))
 
 
 def file_name(path: Column) -> Column:

@@ -14,11 +14,21 @@ def total(amount: Column | str) -> Column:
     return F.coalesce(F.sum(amount), F.lit(0))
 
 
+def sums(*names: str) -> list[Column]:
+    """Aggregates: the sum of each column, under the column's own name."""
+    return [F.sum(name).alias(name) for name in names]
+
+
 def share_sums(share: Column | str) -> list[Column]:
     """Aggregates ``share_sum`` and ``share_count``: a mean in a form that can be added up later."""
     return [F.sum(share).alias("share_sum"), F.count(share).alias("share_count")]
 
 
+def mean_share() -> Column:
+    """The mean that one row's ``share_sums`` stand for, null if they hold no share."""
+    return F.try_divide("share_sum", "share_count")
+
+
 def pooled_share() -> Column:
     """Aggregate: the mean over the ``share_sums`` of several rows, null if they hold no share."""
     return F.try_divide(F.sum("share_sum"), F.sum("share_count"))

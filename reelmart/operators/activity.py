@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.functions.file_names import file_stamp
-from reelmart.functions.measures import share_sums
+from reelmart.functions.measures import share_sums, sums
 from reelmart.functions.times import SECONDS_PER_DAY, seconds_between, slot_start
 from reelmart.operators.events import with_time
 from reelmart.operators.keyed import join_lookup
@@ -37,5 +37,5 @@ def channel_periods(events: DataFrame, channels: DataFrame) -> DataFrame:
 
 def fold_channel_periods(partials: DataFrame) -> DataFrame:
     """Add up results of ``channel_periods`` over different events."""
-    sums = [F.sum(name).alias(name) for name in ("plays", "share_sum", "share_count")]
-    return partials.groupBy("channel", "period_start").agg(*sums)
+    grouped = partials.groupBy("channel", "period_start")
+    return grouped.agg(*sums("plays", "share_sum", "share_count"))

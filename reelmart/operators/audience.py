@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelmart.functions.measures import share_sums
+from reelmart.functions.measures import share_sums, sums
 from reelmart.functions.times import SECONDS_PER_DAY, seconds_between, week_start
 from reelmart.functions.urls import placement
 from reelmart.operators.events import with_date, with_time
@@ -43,7 +43,7 @@ def rolling_reach(events: DataFrame, spans: Sequence[int] = (7, 28)) -> DataFram
         .withColumn("next_date", next_date)
         .select("media_id", F.inline(F.array(change(F.col("date"), 1), *exits)))
         .groupBy("media_id", "date")
-        .agg(*(F.sum(name).alias(name) for name in ("viewers_1d", *names.values())))
+        .agg(*sums("viewers_1d", *names.values()))
         .withColumns({name: F.sum(name).over(so_far) for name in names.values()})
         .where(F.col("viewers_1d") > 0)
     )
@@ -78,21 +78,22 @@ def cohort_retention(events: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("active_visitors"))
     )
     # Every member is active in week 0, so no week has more.
-    sized = active.withColumn(
-        "cohort_size", F.max("active_visitors").over(Window.partitionBy("cohort_week"))
-    )
+    size = F.max("active_visitors").over(Window.partitionBy("cohort_week"))
+    sized = active.withColumn("cohort_size", size)
     return sized.withColumn("retention", F.col("active_visitors") / F.col("cohort_size"))
 
 
 def visitor_profiles(events: DataFrame) -> DataFrame:
     """Per visitor: recency, frequency, favourite video, share watched, and rank by plays."""
-    known = with_date(events, "visitor_key")
-    facets = known.groupingSets(
-        [["visitor_key", "media_id"], ["visitor_key", "date"]], "visitor_key", "media_id", "date"
-    ).agg(
-        (F.grouping("date") == 0).alias("is_day"),
-        F.count("*").alias("plays"),
-        *share_sums("percent_viewed"),
+    facet_keys = [["visitor_key", "media_id"], ["visitor_key", "date"]]
+    facets = (
+        with_date(events, "visitor_key")
+        .groupingSets(facet_keys, "visitor_key", "media_id", "date")
+        .agg(
+            (F.grouping("date") == 0).alias("is_day"),
+            F.count("*").alias("plays"),
+            *share_sums("percent_viewed"),
+        )
     )
 
     def over_days(name: str) -> Column:

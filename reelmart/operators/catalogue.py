@@ -18,13 +18,12 @@ from reelmart.operators.snapshots import current_metadata, latest_snapshots, sta
 
 def media_history(metadata: DataFrame) -> DataFrame:
     """Each version of a video's title and channel, with the period in which it held."""
+    labels = F.struct(F.col("name").alias("title"), F.col("project.name").alias("channel"))
     snapshots = metadata.select(
         F.col("hashed_id").alias("media_id"),
         file_stamp(F.col("source_file")).alias("stamp"),
         "source_file",
-        F.struct(F.col("name").alias("title"), F.col("project.name").alias("channel")).alias(
-            "labels"
-        ),
+        labels.alias("labels"),
     )
     readings = greatest_per_key(
         where_filled(snapshots, "media_id", "stamp"), ["media_id", "stamp"], "source_file"
@@ -138,6 +137,7 @@ def retention_curves(engagement: DataFrame, metadata: DataFrame, steps: int = 10
     Curves of any length are read at the same relative points, and weigh by their audience.
     """
     curve = F.col("engagement_data")
+    index = F.floor(F.col("step") * (F.size(curve) - 1) / steps).cast("int")
     points = (
         _latest_curves(engagement)
         .withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(steps))))
@@ -145,9 +145,7 @@ def retention_curves(engagement: DataFrame, metadata: DataFrame, steps: int = 10
             "media_id",
             (F.col("step") / steps).alias("position"),
             F.get(curve, 0).cast("double").alias("opening"),
-            F.get(curve, F.floor(F.col("step") * (F.size(curve) - 1) / steps).cast("int"))
-            .cast("double")
-            .alias("views"),
+            F.get(curve, index).cast("double").alias("views"),
         )
     )
     channels = current_metadata(metadata, channel=F.col("project.name"))

@@ -107,12 +107,12 @@ def dim_media_current(
 def visitor_state(events: DataFrame) -> DataFrame:
     """Per visitor, the earliest event with an address and the earliest with a country."""
     seen_at = F.coalesce(F.unix_micros("time"), F.lit(_END_OF_TIME)).alias("seen_at")
+    first_ip = F.when(F.isnotnull("ip"), F.struct(seen_at, "ip"))
+    first_country = F.when(F.isnotnull("country"), F.struct(seen_at, "ip", "country"))
     candidates = with_time(events).select(
         F.col("visitor_key").alias("visitor_id"),
-        F.when(F.col("ip").isNotNull(), F.struct(seen_at, "ip")).alias("first_ip"),
-        F.when(F.col("country").isNotNull(), F.struct(seen_at, "ip", "country")).alias(
-            "first_country"
-        ),
+        first_ip.alias("first_ip"),
+        first_country.alias("first_country"),
     )
     return fold_visitor_state(candidates)
 

@@ -7,7 +7,7 @@ repeat on each of its rows, so they must not be summed.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelmart.functions.measures import share_sums
+from reelmart.functions.measures import mean_share, share_sums, sums
 from reelmart.functions.times import utc_date
 from reelmart.operators.events import with_date
 from reelmart.operators.frames import union_all
@@ -28,13 +28,12 @@ def daily_plays(events: DataFrame) -> DataFrame:
 
 def fold_daily_plays(partials: DataFrame) -> DataFrame:
     """Add up results of ``daily_plays`` over different events."""
-    sums = [F.sum(name).alias(name) for name in ("play_count", "share_sum", "share_count")]
-    return partials.groupBy(*FACT_GRAIN).agg(*sums)
+    return partials.groupBy(*FACT_GRAIN).agg(*sums("play_count", "share_sum", "share_count"))
 
 
 def event_columns(plays: DataFrame) -> DataFrame:
     """The columns of the fact that come from events alone."""
-    return plays.select(*FACT_GRAIN, "play_count", _mean_share())
+    return plays.select(*FACT_GRAIN, "play_count", mean_share().alias("watched_percent_event"))
 
 
 def event_fact(events: DataFrame) -> DataFrame:
@@ -104,16 +103,12 @@ def _measure_columns() -> list[Column]:
     ]
 
 
-def _mean_share() -> Column:
-    return F.try_divide("share_sum", "share_count").alias("watched_percent_event")
-
-
 def _fact_columns(rows: DataFrame) -> DataFrame:
     return rows.select(
         *FACT_GRAIN,
         "play_count",
         "play_rate",
         "total_watch_time",
-        _mean_share(),
+        mean_share().alias("watched_percent_event"),
         "watched_percent_media",
     )

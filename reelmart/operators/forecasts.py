@@ -70,13 +70,12 @@ def _with_level(videos: DataFrame) -> DataFrame:
     known_days = F.least("age", F.lit(_HISTORY_DAYS))
     decayed = weighted_plays(lambda ago: _DAILY_DECAY ** (ago - 1))
     last_week = weighted_plays(lambda ago: (ago <= _WEEK).cast("int"))
-    usual = F.col("long_run") * F.least("age", F.lit(_WEEK))
+    usual_week = F.col("long_run") * F.least("age", F.lit(_WEEK))
+    trend = (last_week + _PRIOR_PLAYS) / (usual_week + _PRIOR_PLAYS)
     return (
         videos.withColumn("ceiling", 2 * F.coalesce(third_best, F.lit(0)) + 3)
         .withColumn("long_run", decayed * (1 - _DAILY_DECAY) / (1 - _DAILY_DECAY**known_days))
-        .withColumn(
-            "level", F.col("long_run") * (last_week + _PRIOR_PLAYS) / (usual + _PRIOR_PLAYS)
-        )
+        .withColumn("level", F.col("long_run") * trend)
     )
 
 

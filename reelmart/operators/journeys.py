@@ -37,9 +37,8 @@ def number_sessions(pieces: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -
     reached = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     continues = seconds_between(reached, F.col("session_start")) <= gap_seconds
     opened = pieces.withColumn("opens", F.when(continues, 0).otherwise(1))
-    return opened.withColumn("session_number", F.sum("opens").over(in_order).cast("int")).drop(
-        "opens"
-    )
+    number = F.sum("opens").over(in_order).cast("int")
+    return opened.withColumn("session_number", number).drop("opens")
 
 
 def fold_sessions(pieces: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelmart.functions.measures import sums
 from reelmart.operators.frames import union_all, where_filled
 
 
@@ -75,7 +76,7 @@ def with_running_totals(
     earlier = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         blocked.groupBy(*keys, "_block")
-        .agg(*(F.sum(name).alias(name) for name in amounts))
+        .agg(*sums(*amounts))
         .withColumns({name: F.sum(name).over(earlier) for name in amounts})
     )
     so_far = _within_block(keys, order).rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -127,20 +127,15 @@ def _band_buckets(samples: DataFrame, threshold: float) -> DataFrame:
     collision_chance = 0.8 * threshold**2
     bands = math.ceil(math.log(_MISS_RATE) / math.log(1 - collision_chance))
     shuffled = F.xxhash64("viewer", "band")
+    halves = [F.min(F.when(shuffled.bitwiseAND(1) == half, shuffled)) for half in (0, 1)]
     minima = (
         samples.select("media_id", F.explode("sample").alias("viewer"))
         .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
         .groupBy("media_id", "band")
-        .agg(
-            *(
-                F.min(F.when(shuffled.bitwiseAND(1) == half, shuffled)).alias(f"min{half}")
-                for half in (0, 1)
-            )
-        )
-    )
-    return where_filled(minima, "min0", "min1").select(
-        "media_id", F.xxhash64("min0", "min1").alias("bucket")
+        .agg(halves[0].alias("even"), halves[1].alias("odd"))
     )
+    complete = where_filled(minima, "even", "odd")
+    return complete.select("media_id", F.xxhash64("even", "odd").alias("bucket"))
 
 
 def _similarity(a: Column, b: Column) -> Column:

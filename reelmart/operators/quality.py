@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from reelmart import feeds
 from reelmart.functions.file_names import file_stamp
-from reelmart.functions.measures import total
+from reelmart.functions.measures import sums, total
 from reelmart.functions.times import SECONDS_PER_WEEK, seconds_between, time_slot, utc_date
 from reelmart.operators.events import with_time
 from reelmart.operators.facts import FACT_GRAIN
@@ -81,9 +81,8 @@ def orphan_media(events: DataFrame, metadata: DataFrame, stats: DataFrame) -> Da
         .when(F.col("has_stats").isNull(), "no_stats")
     )
     explained = watched.join(described, "media_id", "left").join(counted, "media_id", "left")
-    return where_filled(
-        explained.select("media_id", reason.alias("reason"), "plays", "unique_viewers"), "reason"
-    )
+    orphans = where_filled(explained.withColumn("reason", reason), "reason")
+    return orphans.select("media_id", "reason", "plays", "unique_viewers")
 
 
 def snapshot_freshness(
@@ -104,7 +103,9 @@ def snapshot_freshness(
         block=time_slot(stamp, SECONDS_PER_WEEK),
         previous=stamp,
     )
-    gap = F.unix_seconds(stamp) - F.unix_seconds("previous")
+    # Files that share a stamp were counted together, and lie 0 seconds apart.
+    since_previous = F.unix_seconds(stamp) - F.unix_seconds("previous")
+    gap = F.coalesce(since_previous, F.when(F.col("files") > 1, 0))
 
     def audit(feed: str) -> Column:
         def of_feed(value: Column) -> Column:
@@ -114,16 +115,13 @@ def snapshot_freshness(
             F.lit(feed).alias("feed"),
             total(of_feed(F.col("files"))).alias("snapshots"),
             F.max(of_feed(stamp)).alias("last_stamp"),
-            F.max(of_feed(F.coalesce(gap, F.when(F.col("files") > 1, 0)))).alias(
-                "longest_gap_seconds"
-            ),
+            F.max(of_feed(gap)).alias("longest_gap_seconds"),
         )
 
     per_video = polls.groupBy("media_id").agg(F.array(*map(audit, snapshots)).alias("audits"))
     too_old = utc_date(F.col("last_stamp")) < audit_date - timedelta(days=max_age_days)
-    return per_video.select("media_id", F.inline("audits")).withColumn(
-        "is_stale", F.coalesce(too_old, F.lit(True))
-    )
+    audits = per_video.select("media_id", F.inline("audits"))
+    return audits.withColumn("is_stale", F.coalesce(too_old, F.lit(True)))
 
 
 def field_profile(rows: DataFrame, fields: Sequence[str] = EVENT_TEXT_FIELDS) -> DataFrame:
@@ -166,12 +164,7 @@ def poll_overlap(events: DataFrame, late_after_hours: int = 24) -> DataFrame:
     daily = (
         union_all([per_file, _first_sightings(events)])
         .groupBy(utc_date(stamp).alias("poll_date"))
-        .agg(
-            *(
-                total(name).alias(name)
-                for name in ("files", "landed_rows", "new_events", "late_rows")
-            )
-        )
+        .agg(*sums("files", "landed_rows", "new_events", "late_rows"))
     )
     repeats = (F.col("landed_rows") - F.col("new_events")).alias("repeat_rows")
     return daily.select("poll_date", "files", "landed_rows", "new_events", repeats, "late_rows")
@@ -224,15 +217,12 @@ def play_count_coverage(events: DataFrame, stats: DataFrame) -> DataFrame:
     sightings = (
         with_time(events, "media_id", "time").groupBy("media_id", "event_key", "time").count()
     )
+    keyless = total(F.when(F.isnull("event_key"), F.col("count")))
     captured = (
         join_lookup(sightings, periods, ["media_id"], "inner")
         .where((F.col("time") > F.col("from_stamp")) & (F.col("time") <= F.col("to_stamp")))
         .groupBy("media_id")
-        .agg(
-            (
-                F.count_distinct("event_key") + total(F.when(F.isnull("event_key"), F.col("count")))
-            ).alias("event_plays")
-        )
+        .agg((F.count_distinct("event_key") + keyless).alias("event_plays"))
     )
     compared = periods.join(captured, "media_id", "left").fillna(0, ["event_plays"])
     api_plays = F.col("api_plays")

@@ -60,10 +60,9 @@ def stats_payloads(stats: DataFrame) -> DataFrame:
 def skip_reason() -> Column:
     """Why the loaders take nothing from a file; null if they use it."""
     body, is_events = F.col("body"), F.col("feed") == feeds.EVENTS
-    usable = F.when(is_events, payloads.batch_size(body) > 0).otherwise(payloads.is_snapshot(body))
-    empty = F.when(is_events, payloads.batch_size(body) == 0).otherwise(
-        payloads.is_empty_object(body)
-    )
+    size = payloads.batch_size(body)
+    usable = F.when(is_events, size > 0).otherwise(payloads.is_snapshot(body))
+    empty = F.when(is_events, size == 0).otherwise(payloads.is_empty_object(body))
     # Usable files are told apart first, so that only the few others are parsed again.
     return (
         F.when(F.col("feed").isNull(), "unknown_feed")
@@ -88,9 +87,9 @@ def skipped_files(files: DataFrame) -> DataFrame:
 def observed_fields(files: DataFrame) -> DataFrame:
     """The top-level fields and JSON types that each feed really carries, and in which files."""
     body = F.col("body")
-    records = F.when(
-        F.col("feed") != feeds.EVENTS, F.when(payloads.is_snapshot(body), F.array(body))
-    ).when(payloads.batch_size(body) > 0, payloads.batch_elements(body))
+    batch = F.when(payloads.batch_size(body) > 0, payloads.batch_elements(body))
+    snapshot = F.when(payloads.is_snapshot(body), F.array(body))
+    records = F.when(F.col("feed") == feeds.EVENTS, batch).otherwise(snapshot)
     return (
         where_filled(files, "feed")
         .select("feed", "path", F.explode(records).alias("record"))

@@ -30,9 +30,8 @@ def mark_latest(snapshots: DataFrame) -> DataFrame:
     """Add ``media_id``, and ``is_latest`` for the snapshot with its video's greatest name."""
     latest = latest_snapshots(snapshots).withColumnRenamed("source_file", "latest_file")
     marked = join_lookup(with_media_id(snapshots), latest, ["media_id"])
-    return marked.withColumn("is_latest", F.col("source_file") == F.col("latest_file")).drop(
-        "latest_file"
-    )
+    is_latest = F.col("source_file") == F.col("latest_file")
+    return marked.withColumn("is_latest", is_latest).drop("latest_file")
 
 
 def latest_stats(stats: DataFrame) -> DataFrame:
@@ -92,6 +91,5 @@ def pair_with_engagement(
         F.col("slot") == F.col("partner_slot"),
         (F.col("partner_second") - second).between(0, within_seconds),
     ]
-    return left.join(right, same_poll, "left").drop(
-        "slot", "partner_media", "partner_second", "partner_slot"
-    )
+    paired = left.join(right, same_poll, "left")
+    return paired.drop("slot", "partner_media", "partner_second", "partner_slot")

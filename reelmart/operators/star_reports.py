@@ -6,16 +6,14 @@ Shares here are unweighted means of the fact's daily means, not means over event
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.functions.measures import pooled_share, share_sums
+from reelmart.functions.measures import pooled_share, share_sums, sums
 from reelmart.operators.keyed import join_lookup
 
 
 def wide_fact(fact: DataFrame, media: DataFrame, visitors: DataFrame) -> DataFrame:
     """Each fact row with the labels of its video and its visitor, null where there is no match."""
-    with_media = join_lookup(
-        fact, media.select("media_id", "title", "url", "channel"), ["media_id"]
-    )
-    return join_lookup(with_media, visitors, ["visitor_id"])
+    labels = media.select("media_id", "title", "url", "channel")
+    return join_lookup(join_lookup(fact, labels, ["media_id"]), visitors, ["visitor_id"])
 
 
 def media_summary(fact: DataFrame, media: DataFrame) -> DataFrame:
@@ -49,12 +47,12 @@ def channel_scorecard(fact: DataFrame, media: DataFrame, measures: DataFrame) ->
         )
     )
     # Viewers are counted here, so that only videos go on to the join.
+    of_videos = [
+        F.sum(F.when(F.col("is_video"), F.col(name))).alias(name)
+        for name in ("plays", "share_sum", "share_count")
+    ]
     videos = members.groupBy("channel", "media_id").agg(
-        F.count("visitor_id").alias("viewers"),
-        *(
-            F.sum(F.when(F.col("is_video"), F.col(name))).alias(name)
-            for name in ("plays", "share_sum", "share_count")
-        ),
+        F.count("visitor_id").alias("viewers"), *of_videos
     )
     return (
         join_lookup(videos, measures, ["media_id"])
@@ -76,7 +74,6 @@ def engagement_cube(fact: DataFrame, media: DataFrame, visitors: DataFrame) -> D
     one country, so reach adds up over countries. Only channel and month need their subtotals taken
     visitor by visitor, which copies each row 4 times instead of 8.
     """
-    sums = [F.sum(name).alias(name) for name in ("plays", "share_sum", "share_count")]
     monthly = (
         _with_channel(fact, media)
         .groupBy("channel", "visitor_id", F.trunc("date", "month").alias("month"))
@@ -92,7 +89,10 @@ def engagement_cube(fact: DataFrame, media: DataFrame, visitors: DataFrame) -> D
             "channel",
             "month",
         )
-        .agg((4 * F.grouping("channel") + F.grouping("month")).alias("inner_level"), *sums)
+        .agg(
+            (4 * F.grouping("channel") + F.grouping("month")).alias("inner_level"),
+            *sums("plays", "share_sum", "share_count"),
+        )
     )
     cell = ["inner_level", "channel", "month"]
     cube = per_visitor.groupingSets([[*cell, "country"], cell], *cell, "country").agg(

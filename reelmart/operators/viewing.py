@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmart.functions import urls
-from reelmart.functions.measures import clip_share, total
+from reelmart.functions.measures import clip_share, mean_share, total
 from reelmart.functions.times import utc_date, week_start, written_date
 from reelmart.operators.events import count_views, with_date
 from reelmart.operators.frames import where_filled
@@ -39,16 +39,15 @@ def corrected_viewing(events: DataFrame) -> DataFrame:
         "views",
         (F.col("raw_plays") / F.col("views")).alias("overcount"),
         "unique_viewers",
-        F.try_divide("share_sum", "share_count").alias("avg_percent_viewed"),
+        mean_share().alias("avg_percent_viewed"),
     )
 
 
 def watch_time(events: DataFrame, metadata: DataFrame) -> DataFrame:
     """Views and hours watched per video and date. Unlike the API's lifetime hours, these add up."""
     durations = current_metadata(metadata.where(F.col("duration") > 0), duration=F.col("duration"))
-    views = count_views(
-        with_date(events), ["media_id", "date"], clip_share(F.col("percent_viewed"))
-    )
+    share = clip_share(F.col("percent_viewed"))
+    views = count_views(with_date(events), ["media_id", "date"], share)
     hours = F.col("share_sum") * F.col("duration") / 3600
     return join_lookup(views, durations, ["media_id"]).select(
         "media_id", "date", "views", hours.alias("hours_watched")
@@ -103,9 +102,8 @@ def _median_depths(histogram: DataFrame) -> DataFrame:
     sizes = histogram.groupBy("media_id").agg(F.sum(viewers).alias("size"))
     # A depth is in the middle if at most half of the viewers lie on either side of it.
     below, above = F.col("up_to") - viewers, F.col("size") - F.col("up_to")
-    middle = join_lookup(cumulative, sizes, ["media_id"]).where(
-        2 * F.greatest(below, above) <= F.col("size")
-    )
+    in_middle = 2 * F.greatest(below, above) <= F.col("size")
+    middle = join_lookup(cumulative, sizes, ["media_id"]).where(in_middle)
     return middle.groupBy("media_id").agg(F.avg(depth).alias("median_depth"))
 
 
@@ -168,9 +166,8 @@ def play_spikes(
     excess = baseline_days * plays - F.col("sum")
     spread = baseline_days * F.col("squares") - F.col("sum") * F.col("sum")
     stands_out = (excess > 0) & (excess * excess > sigmas**2 * spread)
-    return days.where(
-        (F.col("age") >= baseline_days) & (F.col("plays") >= min_plays) & stands_out
-    ).select(
+    eligible = (F.col("age") >= baseline_days) & (F.col("plays") >= min_plays)
+    return days.where(eligible & stands_out).select(
         "media_id",
         "date",
         "plays",

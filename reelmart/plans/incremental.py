@@ -52,9 +52,8 @@ def backfill_fact_dates(
     store = open_store(spark, output_dir)
     with store.load("backfill") as load:
         increments.rebuild_dates(load, read_events(spark, data_dir), first, last)
-    facts.event_columns(store.read(increments.DAILY_PLAYS)).createOrReplaceTempView(
-        "fact_daily_plays"
-    )
+    fact = facts.event_columns(store.read(increments.DAILY_PLAYS))
+    fact.createOrReplaceTempView("fact_daily_plays")
     return spark.table("fact_daily_plays")
 
 

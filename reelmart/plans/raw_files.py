@@ -57,9 +57,8 @@ def load_engagement_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_event_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Event files as typed rows, one per element of each file's array."""
-    return raw_files.event_records(read_raw_files(spark, data_dir, feeds.EVENTS)).drop(
-        "pos", "embed_url"
-    )
+    files = read_raw_files(spark, data_dir, feeds.EVENTS)
+    return raw_files.event_records(files).drop("pos", "embed_url")
 
 
 def quarantine_raw_files(

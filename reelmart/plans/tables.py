@@ -3,6 +3,8 @@
 ``single_file`` writes the table as one file, for tools that want it so.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmart.operators import catalogue, dimensions, facts
@@ -39,13 +41,28 @@ def build_dim_visitor(
 
 
 def build_fact_media_engagement(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, single_file: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    single_file: bool = False,
+    partition_by_date: bool = False,
 ) -> DataFrame:
-    """The daily fact of plays per video and visitor, with each video's latest measures."""
+    """The daily fact of plays per video and visitor, with each video's latest measures.
+
+    ``partition_by_date`` costs one more shuffle, and lets later queries skip whole dates.
+    """
     inputs = read_tables(spark, data_dir, "view_events", "media_stats", "media_engagement")
-    return _store(
-        facts.fact_media_engagement(*inputs), output_dir, "fact_media_engagement", single_file
-    )
+    fact = facts.fact_media_engagement(*inputs)
+    if partition_by_date:
+        return _store(
+            fact.hint("rebalance", "date"),
+            output_dir,
+            "fact_media_engagement",
+            single_file,
+            ["date"],
+        )
+    return _store(fact, output_dir, "fact_media_engagement", single_file)
 
 
 def build_fact_deduplicated(
@@ -100,6 +117,12 @@ def dedupe_polled_events(
     return _store(events, output_dir, "deduplicated_events", single_file)
 
 
-def _store(rows: DataFrame, output_dir: str | None, name: str, single_file: bool) -> DataFrame:
+def _store(
+    rows: DataFrame,
+    output_dir: str | None,
+    name: str,
+    single_file: bool,
+    partition_by: Sequence[str] = (),
+) -> DataFrame:
     path = f"{output_or_fresh(rows.sparkSession, output_dir)}/{name}"
-    return replace_parquet(rows, path, single_file=single_file)
+    return replace_parquet(rows, path, single_file=single_file, partition_by=partition_by)

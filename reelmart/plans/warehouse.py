@@ -56,9 +56,8 @@ def media_viewer_report(
 
 def human_viewer_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The viewer report without the visitors that look like bots or kiosks."""
-    facts.event_fact(without_automated(read_events(spark, data_dir))).createOrReplaceTempView(
-        "human_daily_plays"
-    )
+    fact = facts.event_fact(without_automated(read_events(spark, data_dir)))
+    fact.createOrReplaceTempView("human_daily_plays")
     return viewer_report(spark, "human_daily_plays")
 
 
@@ -78,9 +77,8 @@ def refresh_warehouse(
     require_all_feeds(spark, data_dir)
     source = _parse({feed: read_raw_files(spark, data_dir, feed) for feed in feeds.ALL_FEEDS})
     store = open_store(spark, output_dir)
-    star = warehouse.refresh(
-        store, source, refresh_id, skipped=raw_files.skipped_files(read_raw_files(spark, data_dir))
-    )
+    skipped = raw_files.skipped_files(read_raw_files(spark, data_dir))
+    star = warehouse.refresh(store, source, refresh_id, skipped=skipped)
     warehouse.register_star(store, database)
     return star_reports.wide_fact(star.fact, star.media, star.visitors)
 
@@ -116,10 +114,9 @@ def captures_to_report(
     """
     root = output_or_fresh(spark, output_dir)
     zone, store = TableStore(spark, f"{root}/raw_zone"), TableStore(spark, f"{root}/warehouse")
+    responses, pages = read_tables(spark, data_dir, "api_responses", "event_pages")
     with zone.load("ingest") as load:
-        raw_zone.land(
-            load, *read_tables(spark, data_dir, "api_responses", "event_pages"), event_limit
-        )
+        raw_zone.land(load, responses, pages, event_limit)
     landed = raw_zone.landed_files(zone)
     star = warehouse.refresh(store, _parse(dict.fromkeys(feeds.ALL_FEEDS, landed)), refresh_id)
     warehouse.register_star(store, database)
@@ -145,15 +142,13 @@ def adhoc_star_sql(
 def validate_star(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Check the stored star schema for broken grain, null keys, orphans and lost events.
 
-    The tables are those in ``output_dir``, built first if there are none. The results are stored
-    beside them as ``star_checks``.
+    The tables are those in ``output_dir``, built first if there are none, and ``data_dir`` holds
+    the events that they should account for. The results are stored beside them as ``star_checks``.
     """
     store = _stored_star(spark, data_dir, output_dir)
+    checks = quality.star_checks(*warehouse.read_star(store), read_events(spark, data_dir))
     with store.load("validate") as load:
-        load.replace(
-            warehouse.STAR_CHECKS,
-            quality.star_checks(*warehouse.read_star(store), read_events(spark, data_dir)),
-        )
+        load.replace(warehouse.STAR_CHECKS, checks)
     return store.read(warehouse.STAR_CHECKS)
 
 
@@ -166,13 +161,11 @@ def _stored_star(spark: SparkSession, data_dir: str, output_dir: str | None) ->
 
 def _parse(files: dict[str, DataFrame]) -> feeds.Feeds:
     """Typed rows from each feed's raw files. Two tables need the events, which are parsed once."""
-    events = raw_files.event_records(files[feeds.EVENTS]).drop(
-        "source_file", "pos", "event_key", "embed_url"
-    )
+    events = raw_files.event_records(files[feeds.EVENTS])
+    snapshots = {feed: raw_files.snapshot_records(files[feed], feed) for feed in feeds.MEDIA_FEEDS}
     return feeds.Feeds(
-        materialize(events),
-        *(
-            raw_files.snapshot_records(files[feed], feed)
-            for feed in (feeds.METADATA, feeds.STATS, feeds.ENGAGEMENT)
-        ),
+        events=materialize(events.drop("source_file", "pos", "event_key", "embed_url")),
+        metadata=snapshots[feeds.METADATA],
+        stats=snapshots[feeds.STATS],
+        engagement=snapshots[feeds.ENGAGEMENT],
     )

@@ -87,9 +87,7 @@ def rebuild_dates(load: Load, events: DataFrame, first: date, last: date) -> Non
         raise ValueError(f"The range {first} to {last} is empty")
     days = [first + timedelta(days=offset) for offset in range((last - first).days + 1)]
     # Dates are written at the start of received_at, so this range of text reaches the file scan.
-    nearby = events.where(
-        (F.col("received_at") >= str(first)) & (F.substring("received_at", 1, 10) <= str(last))
-    )
+    nearby = events.where(F.col("received_at").between(str(first), str(last + timedelta(days=1))))
     in_range = with_date(nearby).where(F.col("date").between(first, last))
     load.replace(DAILY_PLAYS, facts.daily_plays(in_range), days)
     counted = in_range.select(*MERGED_EVENTS.columns).distinct()

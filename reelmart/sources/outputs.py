@@ -15,7 +15,7 @@ def replace_parquet(
     """
     writer = (rows.repartition(1) if single_file else rows).write.partitionBy(*partition_by)
     writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
 def replace_json_lines(rows: DataFrame, path: str) -> DataFrame:

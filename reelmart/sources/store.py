@@ -4,8 +4,8 @@ Writing a Parquet folder in place exposes half a table when a job stops, and a r
 what was already added. So a *load* writes new folders only, and then publishes a *release*: one
 small JSON file that lists the current folders of every table. Readers follow the latest release.
 
-    {root}/{table}/load=000007-refresh-0602/[date=2025-06-01/]part-*.parquet
-    {root}/_releases/000007.json
+    {root}/{table}/load=000000007-refresh-0602/[date=2025-06-01/]part-*.parquet
+    {root}/_releases/000000007.json
 
 A store takes one load at a time; of two that overlap, the second to finish fails to publish.
 """
@@ -13,6 +13,7 @@ A store takes one load at a time; of two that overlap, the second to finish fail
 import json
 import re
 import uuid
+from collections import defaultdict
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
@@ -27,13 +28,16 @@ from reelmart.sources.folders import Folder
 # A partition's value, or that value as text.
 Partition = date | int | str | None
 
+# The most folders that appends may spread one partition over.
+MAX_PIECES = 32
+
 # Spark's folder name for a null partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table. Partitions are addressed by the last partition column, a date or a bucket."""
+    """A stored table. Its partitions are addressed by the value of the last partition column."""
 
     name: str
     schema: str
@@ -76,13 +80,13 @@ class TableStore:
         folders = release.folders.get(table.name, [])
         if partitions is not None:
             folders = _holding(folders, partitions)
-        return self._scan_folders(table, folders)
+        return self.read_folders(table, folders)
 
     def compare(self, table: Table, earlier: Release) -> tuple[DataFrame, DataFrame, DataFrame]:
         """The parts of a table that loads since ``earlier`` removed, wrote, and left alone."""
         was, now = (set(state.folders.get(table.name, [])) for state in (earlier, self.release()))
         parts = (was - now, now - was, was & now)
-        return tuple(self._scan_folders(table, sorted(folders)) for folders in parts)
+        return tuple(self.read_folders(table, folders) for folders in parts)
 
     def has_published(self, writer: str, run_id: str) -> bool:
         """Whether ``run_id`` is the run that ``writer`` last published."""
@@ -99,30 +103,32 @@ class TableStore:
         yield load
         load.publish()
 
-    def compact(self, table: Table, partitions: Collection[Partition] | None = None) -> None:
-        """Rewrite a table, or some partitions, to merge the small files of many appends."""
-        with self.load("compact") as load:
-            load.replace(table, load.read(table, partitions), partitions)
-
-    def unused_folders(self) -> list[str]:
-        """Folders of superseded and abandoned loads, for a retention rule to remove.
+    def unused_paths(self) -> list[str]:
+        """What the latest release no longer needs, for a retention rule to remove.
 
-        The store itself deletes nothing, so running queries and older releases stay readable.
+        The store itself deletes nothing, so running queries stay readable. A load that is under
+        way, or can still be resumed, is not listed.
         """
-        used = {
-            f"{table}/{folder.partition('/')[0]}"
-            for table, folders in self.release().folders.items()
-            for folder in folders
-        }
-        return [self.root / name for name in self.root.glob("*/load=*") if name not in used]
-
-    def _scan_folders(self, table: Table, folders: list[str]) -> DataFrame:
+        release = self.release()
+        unused = self.root.glob("_releases/*.json")[:-1]
+        for load in self.root.glob("*/load=*"):
+            table, _, folder = load.partition("/")
+            if int(re.search(r"\d+", folder)[0]) > release.number:
+                continue
+            current = release.folders.get(table, [])
+            used = {f"{table}/{leaf}" for leaf in current if leaf.partition("/")[0] == folder}
+            depth = min(used, default=load).count("/") - 1
+            unused += [leaf for leaf in self.root.glob(load + "/*=*" * depth) if leaf not in used]
+        return [self.root / name for name in unused]
+
+    def read_folders(self, table: Table, folders: Collection[str]) -> DataFrame:
+        """The rows in some of the folders that a release lists for a table."""
         reader = self.spark.read.schema(table.schema)
         if not folders:
             return reader.parquet().limit(0)
         base = self.root / table.name
-        rows = reader.option("basePath", base).parquet(*(f"{base}/{name}" for name in folders))
-        return rows.select(*table.columns)
+        paths = sorted(f"{base}/{folder}" for folder in folders)
+        return reader.option("basePath", base).parquet(*paths).select(*table.columns)
 
 
 class Load:
@@ -141,24 +147,32 @@ class Load:
 
     def is_empty(self, table: Table) -> bool:
         """Whether nothing has been written to ``table`` yet."""
-        return not self._release.folders.get(table.name)
+        return not self._folders(table)
 
     def read(self, table: Table, partitions: Collection[Partition] | None = None) -> DataFrame:
+        """A table, or some of its partitions, with this load's changes so far."""
         return self._store.scan(table, self._release, partitions)
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        self.replace(table, rows, partitions=())
+        """Add ``rows``. A partition that many appends have left in pieces is merged on the way."""
+        pieces = defaultdict(list)
+        for folder in self._folders(table):
+            pieces[folder.partition("/")[2]].append(folder)
+        crowded = [
+            folder for group in pieces.values() if len(group) >= MAX_PIECES for folder in group
+        ]
+        merged = self._store.read_folders(table, crowded).unionByName(rows.select(*table.columns))
+        self._swap(table, crowded, merged)
 
     def replace(
         self, table: Table, rows: DataFrame, partitions: Collection[Partition] | None = None
     ) -> None:
         """Put ``rows`` in the place of the whole table, or of the given partitions only."""
-        current = self._release.folders.get(table.name, [])
-        replaced = set(current if partitions is None else _holding(current, partitions))
-        kept = [folder for folder in current if folder not in replaced]
-        self._release.folders[table.name] = kept + self._write(table, rows)
+        current = self._folders(table)
+        self._swap(table, current if partitions is None else _holding(current, partitions), rows)
 
     def publish(self) -> None:
+        """Make the changes visible, all at once."""
         if self._written:
             self._store.root.create_text(
                 f"_releases/{self._release.number:09d}.json",
@@ -166,6 +180,13 @@ class Load:
                 draft=f"_releases/{self._folder}.draft",
             )
 
+    def _folders(self, table: Table) -> list[str]:
+        return self._release.folders.get(table.name, [])
+
+    def _swap(self, table: Table, old: Collection[str], rows: DataFrame) -> None:
+        kept = set(self._folders(table)).difference(old)
+        self._release.folders[table.name] = sorted([*kept, *self._write(table, rows)])
+
     def _write(self, table: Table, rows: DataFrame) -> list[str]:
         if table.name in self._written:
             raise ValueError(f"This load has already written {table.name}")

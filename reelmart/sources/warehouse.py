@@ -40,10 +40,12 @@ class Star(NamedTuple):
 
 def build_star(source: Feeds) -> Star:
     """The star schema of the feeds, not yet computed."""
+    fact = fact_media_engagement(source.events, source.stats, source.engagement)
     return Star(
         dim_media(source.metadata, source.stats),
         dim_visitor(source.events),
-        fact_media_engagement(source.events, source.stats, source.engagement),
+        # This needs no shuffle, and lets a filter on dates skip most of each Parquet file.
+        fact.sortWithinPartitions("date"),
     )
 
 

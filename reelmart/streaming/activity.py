@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelmart.functions.measures import mean_share
 from reelmart.functions.times import utc_date
 from reelmart.operators import activity, journeys
 from reelmart.operators.events import with_date
@@ -28,7 +29,9 @@ CHANNEL_PERIODS = Table(
     period_date date""",
     partition_by=("period_date",),
 )
-SET_ASIDE_EVENTS = Table("set_aside_events", f"{INPUT_TABLES['view_events']}, reason string")
+SET_ASIDE_EVENTS = Table(
+    "set_aside_events", f"{INPUT_TABLES['view_events']}, reason string", partition_by=("reason",)
+)
 SESSIONS = Table(
     "sessions",
     """visitor_id string, session_start timestamp, session_end timestamp, plays bigint,
@@ -64,30 +67,25 @@ def stream_channel_activity(
     Events without a readable time, or polled over a week after it, go to ``set_aside_events``.
     The videos' channels are taken from the metadata table at each start.
     """
-    channels = materialize(
-        current_metadata(
-            read_table(spark, data_dir, "media_metadata"), channel=F.col("project.name")
-        )
-    )
+    metadata = read_table(spark, data_dir, "media_metadata")
+    channels = materialize(current_metadata(metadata, channel=F.col("project.name")))
 
     def dated(periods: DataFrame) -> DataFrame:
         return periods.withColumn("period_date", utc_date(F.col("period_start")))
 
+    def fold(periods: DataFrame) -> DataFrame:
+        return dated(activity.fold_channel_periods(periods))
+
     def add_batch(load: Load, events: DataFrame) -> None:
         judged = activity.with_set_aside_reason(events)
         load.append(SET_ASIDE_EVENTS, judged.where(F.col("reason").isNotNull()))
         periods = activity.channel_periods(judged.where(F.isnull("reason")), channels)
-        fold_in(
-            load,
-            CHANNEL_PERIODS,
-            dated(periods),
-            lambda rows: dated(activity.fold_channel_periods(rows)),
-        )
+        fold_in(load, CHANNEL_PERIODS, dated(periods), fold)
 
     job = StreamJob("channel_activity", spark, data_dir, output_dir, **options)
     job.run(job.source("view_events"), add_batch)
-    mean_share = F.try_divide("share_sum", "share_count").alias("avg_percent_viewed")
-    return job.store.read(CHANNEL_PERIODS).select("channel", "period_start", "plays", mean_share)
+    periods = job.store.read(CHANNEL_PERIODS).withColumn("avg_percent_viewed", mean_share())
+    return periods.select("channel", "period_start", "plays", "avg_percent_viewed")
 
 
 def stream_visitor_sessions(

@@ -111,6 +111,8 @@ def test_upserting_the_same_captures_again_changes_nothing(spark, awkward_dir, t
     assert Counter(row["change"] for row in rows_of(first))["kept"] < first.count()
     again = incremental.upsert_dim_media(spark, awkward_dir, str(tmp_path))
     assert tuples_of(again) == {(*row[:-1], "kept") for row in tuples_of(first)}
+    stored = increments.read_dim_media(TableStore(spark, str(tmp_path)))
+    assert tuples_of(stored) == tuples_of(first.drop("change"))
 
 
 def test_a_backfill_replaces_its_dates_and_no_others(spark, tmp_path):

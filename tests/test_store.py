@@ -50,7 +50,6 @@ def test_a_failed_load_publishes_none_of_its_tables(spark, store):
         raise InterruptedError
     assert tuples_of(store.read(NOTES)) == {(1,)}
     assert store.read(DAYS).isEmpty()
-    assert len(store.unused_folders()) == 2
 
 
 def test_a_resumed_load_keeps_finished_tables_and_redoes_the_rest(spark, store, tmp_path):
@@ -70,7 +69,7 @@ def test_a_resumed_load_keeps_finished_tables_and_redoes_the_rest(spark, store,
     assert tuples_of(store.read(NOTES)) == {(1,)}
     assert tuples_of(store.read(DAYS)) == {(2, TUESDAY)}
     assert store.has_published("test", "night")
-    assert store.unused_folders() == []
+    assert store.unused_paths() == []
 
 
 def test_a_reader_is_not_disturbed_by_later_loads(spark, store):
@@ -90,14 +89,31 @@ def test_of_two_overlapping_loads_only_one_publishes(spark, store):
     assert tuples_of(store.read(NOTES)) == {(2,)}
 
 
-def test_compaction_merges_appends(spark, store):
-    for value in range(3):
+def test_appends_do_not_fragment_a_partition_for_ever(spark, store, monkeypatch):
+    monkeypatch.setattr("reelmart.sources.store.MAX_PIECES", 3)
+    pieces = []
+    for value in range(5):
         with store.load("test") as load:
             load.append(DAYS, days(spark, (value, MONDAY)))
-    assert len(store.read(DAYS).inputFiles()) == 3
-    store.compact(DAYS, [MONDAY])
-    assert len(store.read(DAYS).inputFiles()) == 1
-    assert tuples_of(store.read(DAYS)) == {(0, MONDAY), (1, MONDAY), (2, MONDAY)}
+        pieces.append(len(store.release().folders["days"]))
+    assert pieces == [1, 2, 3, 1, 2]
+    assert tuples_of(store.read(DAYS)) == {(value, MONDAY) for value in range(5)}
+
+
+def test_unused_paths_are_exactly_the_superseded_ones(spark, store):
+    with store.load("test", "a") as load:
+        load.replace(DAYS, days(spark, (1, MONDAY), (2, TUESDAY)))
+        load.replace(NOTES, days(spark, (1, None)))
+    with store.load("test", "b") as load:
+        load.replace(DAYS, days(spark, (3, TUESDAY)), [TUESDAY])
+        load.replace(NOTES, days(spark, (2, None)))
+    with store.load("test", "under-way") as load:
+        load.replace(NOTES, days(spark, (3, None)))
+        assert store.unused_paths() == [
+            store.root / "_releases/000000001.json",
+            store.root / f"days/load=000000001-test-a/day={TUESDAY}",
+            store.root / "notes/load=000000001-test-a",
+        ]
 
 
 def test_a_run_id_cannot_leave_the_store(store):

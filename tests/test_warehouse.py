@@ -13,7 +13,8 @@ from reelmart.sources import warehouse
 from reelmart.sources.inputs import read_feeds
 from reelmart.sources.raw_folders import read_raw_files
 from reelmart.sources.store import TableStore
-from tests.support import assert_same_rows, frame, rows_of, tuples_of, write_tables
+from reelmart.specs import spec
+from tests.support import assert_same_rows, expected_rows, frame, rows_of, tuples_of, write_tables
 
 JUNE_18, JUNE_19 = date(2025, 6, 18), date(2025, 6, 19)
 
@@ -237,6 +238,14 @@ def test_a_table_is_replaced_in_full_and_can_be_one_file(spark, awkward_dir, emp
     assert tables.build_fact_media_engagement(spark, empty_dir, str(tmp_path)).isEmpty()
 
 
+def test_the_fact_can_be_partitioned_by_date(spark, awkward_dir, tmp_path):
+    fact = tables.build_fact_media_engagement(
+        spark, awkward_dir, str(tmp_path), partition_by_date=True
+    )
+    assert all("/date=" in file for file in fact.inputFiles())
+    assert_same_rows(rows_of(fact), expected_rows(spec("fact_media_engagement"), awkward_dir))
+
+
 def test_quarantine_keeps_every_file_whole(spark, awkward_dir, tmp_path):
     quarantined = raw_files.quarantine_raw_files(spark, awkward_dir, str(tmp_path))
     stored = spark.read.parquet(str(tmp_path / "raw_files"))
