@@ -10,7 +10,6 @@ from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelmart.sources.outputs import replace_parquet
 from reelmart.streaming.runner import StreamJob
 
 _JOB_PACKAGES = ("reelmart.plans", "reelmart.streaming")
@@ -40,7 +39,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(job=job)
         command.add_argument("data_dir", help="the folder with the input tables")
         command.add_argument(
-            "--save", metavar="PATH", help="write the result as Parquet instead of showing it"
+            "--save", metavar="PATH", help="write the result to a new Parquet folder"
         )
         command.add_argument(
             "--show",
@@ -60,7 +59,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     job, save, show = (options.pop(name) for name in ("job", "save", "show"))
     result = job(SparkSession.builder.appName(f"reelmart {job.__name__}").getOrCreate(), **options)
     if save:
-        replace_parquet(result, save)
+        result.write.mode("errorifexists").parquet(save)
     elif show:
         result.show(show)
 

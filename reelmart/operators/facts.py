@@ -41,13 +41,27 @@ def event_fact(events: DataFrame) -> DataFrame:
     return event_columns(daily_plays(events))
 
 
-def media_measures(stats: DataFrame, engagement: DataFrame) -> DataFrame:
-    """One row per video with the measures of its latest snapshot in each feed."""
-    candidates = _measure_candidates(with_media_id(stats), with_media_id(engagement), "source_file")
-    latest = candidates.groupBy("media_id").agg(
+def measure_state(stats: DataFrame, engagement: DataFrame) -> DataFrame:
+    """Per video, its latest snapshot in each of the two feeds, as ``stats`` and ``curve``."""
+    named = map(with_media_id, (stats, engagement))
+    return fold_measure_state(_measure_candidates(*named, "source_file"))
+
+
+def fold_measure_state(states: DataFrame) -> DataFrame:
+    """Combine results of ``measure_state`` over different files."""
+    return states.groupBy("media_id").agg(
         F.max("stats").alias("stats"), F.max("curve").alias("curve")
     )
-    return latest.select("media_id", *_measure_columns())
+
+
+def measure_rows(state: DataFrame) -> DataFrame:
+    """One row per video with the three measures that the fact repeats."""
+    return state.select("media_id", *_measure_columns())
+
+
+def media_measures(stats: DataFrame, engagement: DataFrame) -> DataFrame:
+    """One row per video with the measures of its latest snapshot in each feed."""
+    return measure_rows(measure_state(stats, engagement))
 
 
 def attach_measures(plays: DataFrame, measures: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Small conveniences on DataFrames that the other operators share."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -12,6 +12,15 @@ def union_all(frames: Sequence[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The number of ``rows`` under each ``table_name``."""
+    counts = [
+        rows.agg(F.lit(name).alias("table_name"), F.count("*").alias("rows"))
+        for name, rows in tables.items()
+    ]
+    return union_all(counts)
+
+
 def where_filled(rows: DataFrame, *columns: str) -> DataFrame:
     """The rows in which none of ``columns`` is null. Unlike ``dropna``, this reaches the scan."""
     return reduce(lambda kept, name: kept.where(F.col(name).isNotNull()), columns, rows)

@@ -36,7 +36,7 @@ def merge_fact_increment(
     before = store.release()
     with store.load("merge") as load:
         increments.merge_event_files(load, _event_files(spark, data_dir, files_from, files_before))
-        increments.set_measures(
+        increments.upsert_measures(
             load, *read_tables(spark, data_dir, "media_stats", "media_engagement")
         )
     return increments.fact_changes(store, before)

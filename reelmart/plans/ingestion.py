@@ -79,7 +79,7 @@ def land_event_batches(
         raw_zone.land(
             load, pages=read_table(spark, data_dir, "event_pages"), event_limit=event_limit
         )
-    events = event_records(raw_zone.landed_files(zone), "run_id")
+    events = event_records(raw_zone.landed_files(zone, feeds.EVENTS), "run_id")
     return events.select("source_file", "pos", "run_id", *_VIEWING_COLUMNS)
 
 

@@ -1,6 +1,7 @@
 """Jobs on raw JSON files: loading, checking, packing and exporting them.
 
-``data_dir`` holds either the ``raw/{feed}/`` folders or a ``raw_files`` table of their files.
+``data_dir`` holds the ``raw/{feed}/`` folders or a ``raw_files`` table of their files, or it is a
+raw zone that files were landed or packed in.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,20 +12,16 @@ from reelmart.functions.file_names import file_stamp, top_folder
 from reelmart.functions.payloads import decode
 from reelmart.functions.times import utc_date
 from reelmart.operators import raw_files
+from reelmart.operators.frames import row_counts
 from reelmart.operators.snapshots import mark_latest, with_media_id
 from reelmart.schemas import STATS_FIELDS, STATS_MEASURES
 from reelmart.scratch import output_or_fresh
-from reelmart.sources.inputs import read_table
+from reelmart.sources.inputs import read_table, table_path
 from reelmart.sources.merging import distinct_partitions, upsert
 from reelmart.sources.outputs import replace_json_lines, replace_parquet
-from reelmart.sources.raw_folders import read_raw_files
-from reelmart.sources.store import Table, open_store
-
-PACKED_FILES = Table(
-    "packed_files",
-    "path string, source_file string, body string, feed string, file_date date",
-    partition_by=("feed", "file_date"),
-)
+from reelmart.sources.raw_folders import read_raw_files, require_all_feeds
+from reelmart.sources.raw_zone import PACKED_FILES
+from reelmart.sources.store import open_store
 
 
 class LostFilesError(RuntimeError):
@@ -61,6 +58,22 @@ def load_event_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw_files.event_records(files).drop("pos", "embed_url")
 
 
+def parse_raw_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Parse all raw files into the four tables that reports read, and count each table's rows.
+
+    ``output_dir`` can then be given to other jobs as their data folder.
+    """
+    require_all_feeds(spark, data_dir)
+    root = output_or_fresh(spark, output_dir)
+    events = raw_files.event_records(read_raw_files(spark, data_dir, feeds.EVENTS)).drop("pos")
+    parsed = {feed: _snapshots(spark, data_dir, feed) for feed in feeds.MEDIA_FEEDS}
+    stored = {
+        name: replace_parquet(rows, table_path(root, name))
+        for name, rows in {"view_events": events, **parsed}.items()
+    }
+    return row_counts(stored)
+
+
 def quarantine_raw_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelmart import feeds
 from reelmart.operators import facts, quality, raw_files, star_reports
 from reelmart.operators.behaviour import without_automated
+from reelmart.operators.frames import row_counts
 from reelmart.plans.tables import build_daily_plays
 from reelmart.scratch import materialize, output_or_fresh
 from reelmart.sources import raw_zone, warehouse
@@ -95,7 +96,7 @@ def refresh_star(
     store = open_store(spark, output_dir)
     warehouse.refresh(store, read_feeds(spark, data_dir), refresh_id)
     registered = warehouse.register_star(store, database)
-    return warehouse.row_counts(warehouse.Star(*map(spark.table, registered)))
+    return row_counts(warehouse.Star(*map(spark.table, registered)).by_name())
 
 
 def captures_to_report(

@@ -34,9 +34,11 @@ DAILY_PLAYS = Table(
     share_count bigint, date date""",
     partition_by=("date",),
 )
-MEDIA_MEASURES = Table(
-    "media_measures",
-    "media_id string, play_rate double, total_watch_time double, watched_percent_media double",
+MEASURE_STATE = Table(
+    "measure_state",
+    """media_id string, stats struct<source_file: string, play_rate: double, hours_watched: double>,
+    curve struct<source_file: string, engagement: double>, bucket int""",
+    partition_by=("bucket",),
 )
 VISITOR_STATE = Table(
     "visitor_state",
@@ -94,16 +96,16 @@ def rebuild_dates(load: Load, events: DataFrame, first: date, last: date) -> Non
     load.append(MERGED_EVENTS, _uncounted(load, counted))
 
 
-def set_measures(load: Load, stats: DataFrame, engagement: DataFrame) -> None:
-    """Replace the video-level measures of the fact with the latest in the two snapshot tables."""
-    load.replace(MEDIA_MEASURES, facts.media_measures(stats, engagement))
+def upsert_measures(load: Load, stats: DataFrame, engagement: DataFrame) -> None:
+    """Upsert snapshots into the fact's video-level measures. Loading one twice is harmless."""
+    state = facts.measure_state(stats, engagement)
+    _fold_by_key(load, MEASURE_STATE, state, facts.fold_measure_state)
 
 
 def upsert_visitors(load: Load, events: DataFrame) -> None:
     """Upsert events into the visitor dimension. Loading an event twice is harmless."""
-    _fold_by_key(
-        load, VISITOR_STATE, dimensions.visitor_state(events), dimensions.fold_visitor_state
-    )
+    state = dimensions.visitor_state(events)
+    _fold_by_key(load, VISITOR_STATE, state, dimensions.fold_visitor_state)
 
 
 def upsert_media(load: Load, metadata: DataFrame, stats: DataFrame) -> None:
@@ -119,11 +121,10 @@ def add_stats(load: Load, stats: DataFrame) -> None:
 
 
 def read_fact(store: TableStore) -> DataFrame:
-    """The daily fact, with the measures that were last set."""
+    """The daily fact, with each video's latest measures."""
     release = store.release()
-    return facts.attach_measures(
-        store.scan(DAILY_PLAYS, release), store.scan(MEDIA_MEASURES, release)
-    )
+    measures = facts.measure_rows(store.scan(MEASURE_STATE, release))
+    return facts.attach_measures(store.scan(DAILY_PLAYS, release), measures)
 
 
 def read_dim_visitor(store: TableStore) -> DataFrame:
@@ -143,7 +144,7 @@ def read_latest_stats(store: TableStore) -> DataFrame:
 
 def fact_changes(store: TableStore, since: Release) -> DataFrame:
     """The daily fact with each row's ``change``. Newer measures alone leave a row ``kept``."""
-    measures = store.read(MEDIA_MEASURES)
+    measures = facts.measure_rows(store.read(MEASURE_STATE))
     parts = (facts.attach_measures(plays, measures) for plays in store.compare(DAILY_PLAYS, since))
     return _labelled(*parts, facts.FACT_GRAIN)
 

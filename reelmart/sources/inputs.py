@@ -15,9 +15,14 @@ _ANY_FILE_AGE = "36500d"
 _BYTES_PER_BATCH = 256 * 1024**3
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where a data folder keeps an input table."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table with its declared schema."""
-    return spark.read.schema(INPUT_TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(INPUT_TABLES[name]).parquet(table_path(data_dir, name))
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

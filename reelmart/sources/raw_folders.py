@@ -1,7 +1,7 @@
 """Raw JSON files, one payload each, laid out as ``raw/{feed}/{label}_{stamp}.json``.
 
-They are read either from those folders or from a ``raw_files`` table with one row per file. Both
-give the same rows, so every job on raw files works on either.
+They are read from those folders, from a ``raw_files`` table with one row per file, or from a raw
+zone. All give the same rows, so every job on raw files works on any of them.
 """
 
 import re
@@ -11,9 +11,12 @@ from pyspark.sql import functions as F
 
 from reelmart import feeds
 from reelmart.operators.frames import where_filled
+from reelmart.operators.keyed import without_keys
 from reelmart.operators.raw_files import locate
 from reelmart.sources.folders import Folder
 from reelmart.sources.inputs import read_table
+from reelmart.sources.raw_zone import PACKED_FILES, landed_files
+from reelmart.sources.store import TableStore
 
 
 def read_raw_files(spark: SparkSession, data_dir: str, feed: str | None = None) -> DataFrame:
@@ -25,6 +28,8 @@ def read_raw_files(spark: SparkSession, data_dir: str, feed: str | None = None)
     prefix = f"raw/{feed}/" if feed else ""
     if root.exists("raw"):
         return locate(_read_folder(spark, root, prefix or "raw/"))
+    if root.exists("_releases"):
+        return _read_zone(TableStore(spark, data_dir), feed)
     return locate(read_table(spark, data_dir, "raw_files").where(F.col("path").startswith(prefix)))
 
 
@@ -48,3 +53,13 @@ def _read_folder(spark: SparkSession, root: Folder, folder: str) -> DataFrame:
     depth = re.sub(scheme, "", root.path).count("/")
     path = F.regexp_replace(uri, rf"{scheme}(?:/[^/]+){{{depth}}}/", "")
     return files.select(path.alias("path"), F.col("value").alias("body"))
+
+
+def _read_zone(zone: TableStore, feed: str | None) -> DataFrame:
+    """A zone's landed payloads, and the files packed into it that none of them replaces."""
+    path = F.format_string("raw/%s/%s", "feed", "source_file").alias("path")
+    landed = landed_files(zone, feed).select(path, "body", "feed", "source_file")
+    packed = zone.read(PACKED_FILES)
+    if feed:
+        packed = packed.where(F.col("feed") == feed)
+    return landed.unionByName(locate(without_keys(packed.select("path", "body"), landed, ["path"])))

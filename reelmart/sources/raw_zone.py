@@ -24,6 +24,12 @@ PAYLOADS = Table(
     feed string, fetch_date date""",
     partition_by=("feed", "fetch_date"),
 )
+# Raw files from folders, valid or not, packed under their full paths.
+PACKED_FILES = Table(
+    "packed_files",
+    "path string, source_file string, body string, feed string, file_date date",
+    partition_by=("feed", "file_date"),
+)
 REJECTS = Table(
     "rejected_responses",
     """run_id bigint, feed string, media_id string, fetched_at timestamp, status int,
@@ -56,14 +62,16 @@ def land(
     append_missing(load, PAYLOADS, _dated(union_all(payloads)), RESPONSE_KEY)
 
 
-def landed_files(zone: TableStore) -> DataFrame:
-    """One payload per ``feed`` and ``source_file``.
+def landed_files(zone: TableStore, feed: str | None = None) -> DataFrame:
+    """One payload per ``feed`` and ``source_file``, of all feeds or of one.
 
     Of responses that share a name, the latest wins, and then the greatest run; of event batches,
     the greatest run. Names are compared without reading any body. Few are contested, so the join
     that drops the losers is normally a broadcast, and the bodies are not shuffled.
     """
     payloads = zone.read(PAYLOADS)
+    if feed:
+        payloads = payloads.where(F.col("feed") == feed)
     name = ["feed", "source_file"]
     claim = F.struct(
         F.when(F.col("feed") != feeds.EVENTS, F.col("fetched_at")).alias("at"), "run_id"

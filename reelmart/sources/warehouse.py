@@ -4,12 +4,10 @@ from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from reelmart.feeds import Feeds
 from reelmart.operators.dimensions import dim_media, dim_visitor
 from reelmart.operators.facts import fact_media_engagement
-from reelmart.operators.frames import union_all
 from reelmart.sources.store import Table, TableStore
 
 DIM_MEDIA = Table(
@@ -37,6 +35,10 @@ class Star(NamedTuple):
     visitors: DataFrame
     fact: DataFrame
 
+    def by_name(self) -> dict[str, DataFrame]:
+        """The tables under their stored names."""
+        return {table.name: rows for table, rows in zip(STAR_TABLES, self)}
+
 
 def build_star(source: Feeds) -> Star:
     """The star schema of the feeds, not yet computed."""
@@ -81,15 +83,6 @@ def read_star(warehouse: TableStore) -> Star:
     return Star(*(warehouse.scan(table, release) for table in STAR_TABLES))
 
 
-def row_counts(star: Star) -> DataFrame:
-    """The number of ``rows`` under each ``table_name``."""
-    counts = [
-        rows.agg(F.lit(table.name).alias("table_name"), F.count("*").alias("rows"))
-        for table, rows in zip(STAR_TABLES, star)
-    ]
-    return union_all(counts)
-
-
 def register_star(warehouse: TableStore, database: str | None = None) -> list[str]:
     """Make the three tables available to SQL, and return the names to use.
 

@@ -16,7 +16,7 @@ def stream_daily_fact(
     """
     job = StreamJob("daily_fact", spark, data_dir, output_dir, **options)
     with job.store.load("measures") as load:
-        increments.set_measures(
+        increments.upsert_measures(
             load, *read_tables(spark, data_dir, "media_stats", "media_engagement")
         )
     job.run(job.source("view_events"), increments.add_plays)

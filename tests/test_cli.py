@@ -4,6 +4,7 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from reelmart import cli
 from reelmart.specs import spec
@@ -29,6 +30,13 @@ def test_a_job_runs_with_its_options(spark, awkward_dir, tmp_path):
     )
 
 
+def test_saving_never_replaces_a_folder(spark, awkward_dir, tmp_path):
+    (tmp_path / "precious.txt").write_text("keep")
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        cli.main(["expand_requests", awkward_dir, "--save", str(tmp_path)])
+    assert (tmp_path / "precious.txt").read_text() == "keep"
+
+
 def test_options_are_typed_after_the_job():
     parse = cli.build_parser().parse_args
     assert (

@@ -76,6 +76,24 @@ def test_a_merge_rewrites_only_the_dates_of_its_events(spark, tmp_path):
     assert store.read(increments.DAILY_PLAYS, [date(2025, 4, 2)]).inputFiles() == untouched
 
 
+def test_measures_come_from_the_latest_snapshot_of_any_load(spark, tmp_path):
+    def merge(name: str, **tables: list[dict]):
+        data_dir = write_tables(tmp_path / name, **tables)
+        merged = incremental.merge_fact_increment(spark, data_dir, str(tmp_path / "out"))
+        return tuples_of(merged, "play_rate", "watched_percent_media", "change")
+
+    older, newer = ({"source_file": f"a_2025-04-{day}T06-00-00.json"} for day in ("01", "09"))
+    events = [event("04-02", "2025-04-01")]
+    assert merge("first", view_events=events, media_stats=[{**newer, "play_rate": 0.5}]) == {
+        (0.5, None, "inserted")
+    }
+    late = {
+        "media_stats": [{**older, "play_rate": 0.1}],
+        "media_engagement": [{**older, "engagement": 0.75}],
+    }
+    assert merge("second", **late) == {(0.5, 0.75, "kept")}
+
+
 def test_a_late_event_corrects_what_was_seen_first(spark, tmp_path):
     data_dir, output_dir = tmp_path / "in", str(tmp_path / "out")
     write_tables(

@@ -36,6 +36,7 @@ JOBS = [
     (raw_files.load_stats_files, "stats_file_rows"),
     (raw_files.load_engagement_files, "engagement_file_rows"),
     (raw_files.load_event_files, "event_file_rows"),
+    (raw_files.parse_raw_files, "parsed_row_counts"),
     (raw_files.quarantine_raw_files, "quarantined_files"),
     (raw_files.schema_drift_report, "observed_fields"),
     (tables.build_dim_media, "dim_media"),
@@ -113,7 +114,7 @@ def test_job_matches_its_statement(spark, data_dir, job, statement):
 
 @each_job
 def test_job_on_empty_tables(spark, empty_dir, job, statement):
-    if job is warehouse.refresh_warehouse:
+    if job in (warehouse.refresh_warehouse, raw_files.parse_raw_files):
         with pytest.raises(FileNotFoundError):
             job(spark, empty_dir)
     else:

@@ -8,13 +8,22 @@ from pyspark.sql import functions as F
 
 from reelmart.operators.quality import star_checks
 from reelmart.plans import raw_files, tables
-from reelmart.plans.warehouse import adhoc_star_sql, refresh_warehouse, viewer_report
+from reelmart.plans.ingestion import land_media_snapshots
+from reelmart.plans.warehouse import adhoc_star_sql, refresh_star, refresh_warehouse, viewer_report
 from reelmart.sources import warehouse
 from reelmart.sources.inputs import read_feeds
 from reelmart.sources.raw_folders import read_raw_files
 from reelmart.sources.store import TableStore
 from reelmart.specs import spec
-from tests.support import assert_same_rows, expected_rows, frame, rows_of, tuples_of, write_tables
+from tests.support import (
+    assert_same_rows,
+    expected_rows,
+    frame,
+    rows_of,
+    tuples_of,
+    utc,
+    write_tables,
+)
 
 JUNE_18, JUNE_19 = date(2025, 6, 18), date(2025, 6, 19)
 
@@ -174,6 +183,28 @@ def test_folders_and_a_table_of_files_read_alike(spark, tmp_path):
     )
 
 
+def test_parsed_tables_give_the_same_star(spark, tmp_path):
+    raw_files.parse_raw_files(spark, write_raw_zone(tmp_path / "in"), str(tmp_path / "parsed"))
+    refresh_star(spark, str(tmp_path / "parsed"))
+    assert_expected_star(spark)
+
+
+def test_a_zone_of_packed_files_and_landed_captures_gives_the_same_star(spark, tmp_path):
+    name = "media_stats/aaa1_2025-06-19T06-00-00.json"
+    raw_dir, zone_dir = write_raw_zone(tmp_path / "in"), str(tmp_path / "zone")
+    (tmp_path / "in/raw" / name).write_text('{"play_count": -1}')
+    raw_files.compact_raw_zone(spark, raw_dir, zone_dir)
+
+    capture = {"run_id": 1, "feed": "media_stats", "media_id": "aaa1", "status": 200}
+    capture |= {"fetched_at": utc("2025-06-19T06:00:00"), "body": json.dumps(RAW_ZONE[name])}
+    land_media_snapshots(
+        spark, write_tables(tmp_path / "captures", api_responses=[capture]), zone_dir
+    )
+    refresh_warehouse(spark, zone_dir)
+    assert_expected_star(spark)
+    assert read_raw_files(spark, zone_dir).count() == len(RAW_ZONE)
+
+
 def test_a_stopped_refresh_is_invisible_and_resumes(spark, awkward_dir, tmp_path):
     store, unbroken = (TableStore(spark, str(tmp_path / name)) for name in ("stopped", "unbroken"))
     source = read_feeds(spark, awkward_dir)
