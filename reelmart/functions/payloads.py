@@ -5,6 +5,8 @@ objects. Bodies are checked for those shapes first, and decoded field by field a
 a bad value costs only its own field.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -56,8 +58,7 @@ def batch_size(body: Column) -> Column:
         return F.when((seal == F.xxhash64(body)) & all_objects, F.size(elements))
 
     parsed = _followed_by_seal(body, '[{"seal":%d}]', "array<struct<seal: bigint>>")
-    # Passing it through a lambda parses the body once, however often the result is used.
-    return F.get(F.transform(F.array(parsed), size_if_sealed), 0)
+    return _computed_once(parsed, size_if_sealed)
 
 
 def is_empty_object(body: Column) -> Column:
@@ -79,23 +80,31 @@ def field_types(record: Column) -> Column:
     marked = F.regexp_replace(record, _STRING_LITERAL, '"s$1"')
 
     def typed(entry: Column) -> Column:
-        first = F.substring(entry["value"], 1, 1)
-        json_type = (
-            F.when(first.isNull(), "null")
-            .when(first == "s", "string")
-            .when(first == "{", "object")
-            .when(first == "[", "array")
-            .when(first.isin("t", "f"), "boolean")
-            .otherwise("number")
-        )
-        return F.struct(
-            F.substr(entry["key"], F.lit(2)).alias("field"), json_type.alias("json_type")
-        )
-
-    def last_of_each(entries: Column) -> Column:
-        return F.filter(
-            entries, lambda e, i: F.array_position(entries["field"], e["field"]) == i + 1
-        )
-
-    backwards = F.reverse(F.transform(F.map_entries(decode(marked, "map<string, string>")), typed))
-    return F.get(F.transform(F.array(backwards), last_of_each), 0)
+        field = F.substr(entry["key"], F.lit(2))
+        return F.struct(field.alias("field"), _type_of_marked(entry["value"]).alias("json_type"))
+
+    def first_of_each(entries: Column) -> Column:
+        def is_first(entry: Column, index: Column) -> Column:
+            return F.array_position(entries["field"], entry["field"]) == index + 1
+
+        return F.filter(entries, is_first)
+
+    entries = F.transform(F.map_entries(decode(marked, "map<string, string>")), typed)
+    return _computed_once(F.reverse(entries), first_of_each)
+
+
+def _type_of_marked(value: Column) -> Column:
+    first = F.substring(value, 1, 1)
+    return (
+        F.when(first.isNull(), "null")
+        .when(first == "s", "string")
+        .when(first == "{", "object")
+        .when(first == "[", "array")
+        .when(first.isin("t", "f"), "boolean")
+        .otherwise("number")
+    )
+
+
+def _computed_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, without Spark evaluating ``value`` again for each time that it is used."""
+    return F.get(F.transform(F.array(value), use), 0)

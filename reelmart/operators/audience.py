@@ -67,9 +67,8 @@ def new_and_returning(events: DataFrame) -> DataFrame:
 
 def cohort_retention(events: DataFrame) -> DataFrame:
     """For the visitors who first came in each week: how many were active in each week since."""
-    weeks = with_date(events, "visitor_key", "date").select(
-        "visitor_key", week_start(F.col("date")).alias("week")
-    )
+    dated = with_date(events, "visitor_key", "date")
+    weeks = dated.select("visitor_key", week_start(F.col("date")).alias("week"))
     week_number = (F.datediff("week", "cohort_week") / 7).cast("int")
     active = (
         weeks.distinct()

@@ -36,7 +36,7 @@ def forecast_plays(events: DataFrame, start: date, days: int = _WEEK) -> DataFra
     actuals = [total(F.when(F.col("date") == day, F.col("plays"))) for day in horizon]
     videos = daily.groupBy("media_id").agg(
         F.max(F.when(ago > 0, ago)).alias("age"),
-        F.collect_list(recent_day).alias("history"),
+        F.array_sort(F.collect_list(recent_day)).alias("history"),
         F.array(*actuals).alias("actuals"),
     )
     outlook = [

@@ -1,7 +1,7 @@
 """Visitors' paths through time: viewing sessions, and moves from one video to the next.
 
-No step sorts all of one visitor's events in one task. Time is cut into slots first, and only one
-summary per slot is put in order.
+No step sorts all of one visitor's events in one task. Time is cut into slots first, and a window
+sees either the viewings of one slot or one summary per slot.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -95,8 +95,8 @@ def sessions(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataF
 def moves(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     """One row ``(visitor_key, from_media, to_media)`` per change of video within one gap.
 
-    A viewing near the end of its slot is also copied into the next, where it is the only thing that
-    the first viewing can have moved from.
+    Viewings are ordered within slots of a few hours. One that lies within a gap of its slot's end
+    is copied into the next slot too, since the first viewing there may have followed it.
     """
     step = ("visitor_key", "time", "media_id")
     slot_seconds = gap_seconds * _GAPS_PER_MOVE_SLOT

@@ -6,7 +6,7 @@ shuffle join would send all of those rows to one task; the functions here do not
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from reelmart.functions.measures import sums
@@ -106,7 +106,7 @@ def with_previous(
     return _scan_blocks(blocked, carried, {name: F.lag(name).over(within) for name in values})
 
 
-def _within_block(keys: Sequence[str], order: Sequence[Column | str]) -> Window:
+def _within_block(keys: Sequence[str], order: Sequence[Column | str]) -> WindowSpec:
     return Window.partitionBy(*keys, "_block").orderBy(F.desc("_carried"), *order)
 
 

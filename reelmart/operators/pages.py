@@ -80,10 +80,10 @@ def event_batches(pages: DataFrame, event_limit: int = feeds.EVENT_LIMIT) -> Dat
         raise ValueError("event_limit must be at least 1")
     room = (event_limit - F.col("events_before")).cast("int")
     wanted = F.struct("page", F.slice(batch_elements(F.col("body")), 1, room).alias("elements"))
-    # Every counted page holds an event, so a run collects at most event_limit pages.
     elements = F.flatten(F.array_sort(F.collect_list(wanted))["elements"])
+    # Every page that counts holds an event, so no later page can be needed, or collected.
     bodies = (
-        counted_pages(pages)
+        counted_pages(pages.where(F.col("page") <= event_limit))
         .where(F.col("events_before") < event_limit)
         .groupBy("run_id")
         .agg(_json_array(elements).alias("body"))

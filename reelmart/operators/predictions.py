@@ -114,8 +114,7 @@ def _learn_and_apply(
         return cases.withColumn("probability", F.lit((positives + 1) / (rows + 2)))
 
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-    model = LogisticRegression(regParam=1e-3, maxIter=50, tol=1e-4).fit(
-        assembler.transform(training)
-    )
+    regression = LogisticRegression(regParam=1e-3, maxIter=50, tol=1e-4)
+    model = regression.fit(assembler.transform(training))
     scored = model.transform(assembler.transform(cases))
     return scored.withColumn("probability", vector_to_array(F.col("probability"))[1])

@@ -7,12 +7,15 @@ from reelmart.functions.measures import hash_bucket
 from reelmart.operators.events import audiences
 from reelmart.operators.frames import union_all
 from reelmart.operators.journeys import move_counts, with_move_share
-from reelmart.operators.keyed import join_lookup, top_per_key, with_running_totals
+from reelmart.operators.keyed import join_lookup, top_per_key, with_running_totals, without_keys
 from reelmart.scratch import materialize
 
 _PAIR = ["visitor_key", "media_id"]
 _TIE_BLOCKS = 64
 
+# Votes are whole numbers, so that their sums and ties do not depend on the order of adding.
+_POINTS = 1_000_000
+
 
 def recommend(history: DataFrame, offers: int = 5, neighbours: int = 10) -> DataFrame:
     """``offers`` unwatched videos per visitor, or all that are left, ranked by ``score``.
@@ -31,18 +34,19 @@ def recommend(history: DataFrame, offers: int = 5, neighbours: int = 10) -> Data
     scored = (
         union_all([votes.select("visitor_key", F.inline("neighbours")), watched])
         .groupBy(*_PAIR)
-        .agg(F.sum("share").alias("score"), F.bool_or(F.isnull("share")).alias("is_watched"))
+        .agg(
+            (F.sum("points") / _POINTS).alias("score"),
+            F.bool_or(F.isnull("points")).alias("is_watched"),
+        )
     )
     picks = materialize(_best(scored.where(~F.col("is_watched")).drop("is_watched"), offers))
 
     served = picks.where(F.col("rank") == offers).select("visitor_key")
-    fillers = _popular_unwatched(
-        join_lookup(watched, served, ["visitor_key"], "left_anti"), _popularity(watched), offers
-    )
+    unserved = without_keys(watched, served, ["visitor_key"])
+    fillers = _popular_unwatched(unserved, _popularity(watched), offers)
     combined = union_all([picks, fillers]).groupBy(*_PAIR).agg(F.max("score").alias("score"))
-    return _best(combined, offers).select(
-        F.col("visitor_key").alias("visitor_id"), "rank", "media_id", "score"
-    )
+    best = _best(combined, offers).withColumnRenamed("visitor_key", "visitor_id")
+    return best.select("visitor_id", "rank", "media_id", "score")
 
 
 def _best(candidates: DataFrame, offers: int) -> DataFrame:
@@ -50,7 +54,7 @@ def _best(candidates: DataFrame, offers: int) -> DataFrame:
 
 
 def _neighbours(history: DataFrame, count: int) -> DataFrame:
-    """Per video, its ``count`` strongest neighbours with their share of its moves in and out."""
+    """Per video, its ``count`` strongest neighbours with points for their share of its moves."""
     edges = move_counts(history)
     both_ways = (
         edges.union(edges.select("to_media", "from_media", "moves"))
@@ -60,7 +64,8 @@ def _neighbours(history: DataFrame, count: int) -> DataFrame:
     strongest = top_per_key(
         with_move_share(both_ways), ["from_media"], [F.desc("moves"), F.asc("to_media")], count
     )
-    neighbour = F.struct(F.col("to_media").alias("media_id"), "share")
+    points = F.ceil(F.col("share") * _POINTS).alias("points")
+    neighbour = F.struct(F.col("to_media").alias("media_id"), points)
     return strongest.groupBy("from_media").agg(F.collect_list(neighbour).alias("neighbours"))
 
 

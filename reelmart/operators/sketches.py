@@ -80,9 +80,8 @@ def heavy_sources(events: DataFrame, share: float = 0.002) -> DataFrame:
     never underestimates. It is sized to keep that under a quarter of ``share``.
     """
     tracked = F.lit(round(16 / share))
-    sources = events.select(F.col("visitor_key").alias("visitor"), "ip").unpivot(
-        [], ["visitor", "ip"], "kind", "value"
-    )
+    senders = events.withColumnRenamed("visitor_key", "visitor")
+    sources = senders.unpivot([], ["visitor", "ip"], "kind", "value")
     # Sketches are merged in two stages, so that no task has to merge one from every other.
     partial = (
         where_filled(sources, "value")

@@ -8,14 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart import feeds
-from reelmart.functions.times import utc_date
 from reelmart.operators import pages, polling, responses
 from reelmart.operators.keyed import join_lookup
 from reelmart.operators.raw_files import event_records
 from reelmart.schemas import STATS_MEASURES
 from reelmart.sources import raw_zone
 from reelmart.sources.inputs import read_table, read_tables
-from reelmart.sources.merging import upsert
 from reelmart.sources.store import open_store
 
 _RESPONSE_COLUMNS = ("run_id", "media_id", "fetched_at", "source_file")
@@ -43,12 +41,7 @@ def ingest_poll_runs(
     zone = open_store(spark, output_dir)
     with zone.load("ingest") as load:
         raw_zone.land(load, answers, event_pages, event_limit)
-        upsert(
-            load,
-            raw_zone.RUN_LOG,
-            log.withColumn("start_date", utc_date(F.col("started_at"))),
-            ["run_id"],
-        )
+        raw_zone.log_runs(load, log)
     return zone.read(raw_zone.RUN_LOG).drop("started_at", "start_date")
 
 
@@ -74,11 +67,10 @@ def land_event_batches(
     event_limit: int = feeds.EVENT_LIMIT,
 ) -> DataFrame:
     """Land each poll's first ``event_limit`` events as one JSON batch; return the landed events."""
+    event_pages = read_table(spark, data_dir, "event_pages")
     zone = open_store(spark, output_dir)
     with zone.load("ingest") as load:
-        raw_zone.land(
-            load, pages=read_table(spark, data_dir, "event_pages"), event_limit=event_limit
-        )
+        raw_zone.land(load, pages=event_pages, event_limit=event_limit)
     events = event_records(raw_zone.landed_files(zone, feeds.EVENTS), "run_id")
     return events.select("source_file", "pos", "run_id", *_VIEWING_COLUMNS)
 
@@ -132,9 +124,8 @@ def event_run_counts(
     spark: SparkSession, data_dir: str, *, event_limit: int = feeds.EVENT_LIMIT
 ) -> DataFrame:
     """The events that each poll saved or lost to its limit, and why its paging stopped."""
-    return pages.run_event_counts(
-        *read_tables(spark, data_dir, "poll_runs", "event_pages"), event_limit
-    )
+    runs, event_pages = read_tables(spark, data_dir, "poll_runs", "event_pages")
+    return pages.run_event_counts(runs, event_pages, event_limit)
 
 
 def api_error_rates(spark: SparkSession, data_dir: str) -> DataFrame:

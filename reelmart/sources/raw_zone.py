@@ -15,7 +15,7 @@ from reelmart.operators.keyed import join_lookup
 from reelmart.operators.pages import event_batches
 from reelmart.operators.responses import RESPONSE_KEY, accepted_responses, rejected_responses
 from reelmart.scratch import materialize
-from reelmart.sources.merging import append_missing
+from reelmart.sources.merging import append_missing, upsert
 from reelmart.sources.store import Load, Table, TableStore
 
 PAYLOADS = Table(
@@ -62,6 +62,11 @@ def land(
     append_missing(load, PAYLOADS, _dated(union_all(payloads)), RESPONSE_KEY)
 
 
+def log_runs(load: Load, log: DataFrame) -> None:
+    """Record what each run saved, in the place of any earlier record of that run."""
+    upsert(load, RUN_LOG, log.withColumn("start_date", utc_date(F.col("started_at"))), ["run_id"])
+
+
 def landed_files(zone: TableStore, feed: str | None = None) -> DataFrame:
     """One payload per ``feed`` and ``source_file``, of all feeds or of one.
 

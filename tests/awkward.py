@@ -1,5 +1,7 @@
-"""A small set of input tables, dense with edge cases. Everything in it is made up for the tests,
-including the broken payloads."""
+"""A small set of input tables, dense with edge cases.
+
+Everything in it is made up for the tests, including the broken payloads.
+"""
 
 import json
 import random
@@ -57,12 +59,31 @@ URLS = [
     "https:///path?utm_source=a=b",
     " https://padded.example/",
 ]
+GATEWAY = "198.51.100.1"
+CREATION_TIMES = ["2025-03-09T23:00:00-05:00", "2025-04-10", "2025-01-01T00:00:00Z", "spring", None]
+EDGE_COUNTERS = [0, 2**31 - 1, 2**31, 2**53 + 1]
+STRAY_FOLDERS = [
+    "raw/events/",
+    "raw/media_stats/old/",
+    "raw/Media_Stats/",
+    "raw//",
+    "raw/a b=c%/",
+    "raw/",
+    "",
+    "cold/events/",
+]
+WRONG_VALUES = dict.fromkeys(
+    ["id", "play_count", "play_rate", "engagement", "percent_viewed"],
+    ["n/a", "1", "NaN", 2.5, 3, True, [1]],
+)
+WRONG_VALUES["engagement_data"] = ["[1]", [1, "x"], [1.5], {"a": 1}]
 
 FIRST_DAY = utc("2025-03-03T00:00:00")
 CAPTURE_DAY = utc("2025-06-02T23:50:00")
 
 
 def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
+    """The rows of every input table, the same for the same ``seed``."""
     rng = random.Random(seed)
     polls = [
         (rng.choice(VIDEOS + VIDEOS + ["Abc1", "X", "x-hot1"]), _poll_time(rng)) for _ in range(90)
@@ -77,9 +98,9 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
     ]
     return {
         "view_events": _view_events(rng),
-        "media_metadata": _snapshots(rng, polls, _metadata),
-        "media_stats": _snapshots(rng, polls, _stats),
-        "media_engagement": _snapshots(rng, polls, _engagement, delays=(0, 1, 60, 61, -1)),
+        "media_metadata": _snapshots(rng, polls, "media_metadata"),
+        "media_stats": _snapshots(rng, polls, "media_stats"),
+        "media_engagement": _snapshots(rng, polls, "media_engagement", delays=(0, 1, 60, 61, -1)),
         "raw_files": _raw_files(rng, polls),
         "poll_runs": runs[:-2],
         "api_responses": _responses(rng, runs),
@@ -87,43 +108,44 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
     }
 
 
+def _weighted(rng: random.Random, *options: tuple):
+    """One of several ``(weight, value)`` options."""
+    weights, values = zip(*options)
+    return rng.choices(values, weights)[0]
+
+
 def _name(label: str, time: datetime) -> str:
     return f"{label}_{time:%Y-%m-%dT%H-%M-%S}.json"
 
 
 def _poll_time(rng: random.Random) -> datetime:
-    return FIRST_DAY + timedelta(
-        days=rng.randrange(0, 91, 6), seconds=rng.choice([0, 9000, 9030, 86370])
-    )
+    day, second = rng.randrange(0, 91, 6), rng.choice([0, 9000, 9030, 86370])
+    return FIRST_DAY + timedelta(days=day, seconds=second)
 
 
 def _spell(rng: random.Random, time: datetime) -> str | None:
     """One of the ways in which the API writes a time."""
-    return rng.choices(
-        [
-            f"{time:%Y-%m-%dT%H:%M:%S.%f}Z",
-            f"{time:%Y-%m-%dT%H:%M:%S}",
-            f"{time - timedelta(hours=5):%Y-%m-%dT%H:%M:%S}-05:00",
-            f"{time + timedelta(hours=5.5):%Y-%m-%dT%H:%M}+0530",
-            f"{time:%Y-%m-%d}",
-            f"{time:%Y-%m-%d}T25:00:00Z",
-            rng.choice(UNREADABLE_TIMES + PLACEHOLDER_TIMES),
-        ],
-        weights=[20, 3, 3, 3, 1, 1, 2],
-    )[0]
+    return _weighted(
+        rng,
+        (20, f"{time:%Y-%m-%dT%H:%M:%S.%f}Z"),
+        (3, f"{time:%Y-%m-%dT%H:%M:%S}"),
+        (3, f"{time - timedelta(hours=5):%Y-%m-%dT%H:%M:%S}-05:00"),
+        (3, f"{time + timedelta(hours=5.5):%Y-%m-%dT%H:%M}+0530"),
+        (1, f"{time:%Y-%m-%d}"),
+        (1, f"{time:%Y-%m-%d}T25:00:00Z"),
+        (2, rng.choice(UNREADABLE_TIMES + PLACEHOLDER_TIMES)),
+    )
 
 
 def _event(rng: random.Random, visitor: str | None, time: datetime) -> dict:
-    home = rng.choice([f"192.0.2.{rng.randrange(250)}", "198.51.100.1", "198.51.100.1", "", None])
+    own_key, home = f"e{rng.randrange(10**6)}", f"192.0.2.{rng.randrange(250)}"
     return {
-        "event_key": rng.choices([f"e{rng.randrange(10**6)}", "shared", "", None], [30, 2, 1, 2])[
-            0
-        ],
-        "media_id": rng.choices([rng.choice(VIDEOS), "hot1", rng.choice(ODD_IDS)], [5, 3, 1])[0],
+        "event_key": _weighted(rng, (30, own_key), (2, "shared"), (1, ""), (2, None)),
+        "media_id": _weighted(rng, (5, rng.choice(VIDEOS)), (3, "hot1"), (1, rng.choice(ODD_IDS))),
         "visitor_key": visitor,
         "received_at": _spell(rng, time),
         "percent_viewed": rng.choice(SHARES),
-        "ip": home,
+        "ip": rng.choice([home, GATEWAY, GATEWAY, "", None]),
         "country": rng.choice(["US", "us", "DE", "", None, None]),
         "embed_url": rng.choice(URLS),
     }
@@ -134,7 +156,8 @@ def _view_events(rng: random.Random) -> list[dict]:
     pauses = [0, 1, 600, 1799, 1800, 1800, 1800.000001, 1801]
     rows = []
     for _ in range(170):
-        visitor = rng.choices([f"v{rng.randrange(70)}", "kiosk", rng.choice(ODD_IDS)], [6, 3, 1])[0]
+        regular = f"v{rng.randrange(70)}"
+        visitor = _weighted(rng, (6, regular), (3, "kiosk"), (1, rng.choice(ODD_IDS)))
         day = rng.choice([6, 35, 38, 41, 42, 76, 77, 84, rng.randrange(91)])
         time = FIRST_DAY + timedelta(days=day, minutes=rng.choice([0, 150, 225, 1410]))
         for _ in range(rng.choice([1, 2, 5, 12])):
@@ -142,44 +165,34 @@ def _view_events(rng: random.Random) -> list[dict]:
             event = _event(rng, visitor, time)
             for _ in range(rng.choice([1, 1, 1, 3])):
                 polled = time + timedelta(hours=rng.choice([1, 1, 24, 25, 168, 169]))
-                name = _name("all_events", polled) if rng.random() < 0.97 else "export.json"
+                name = _weighted(rng, (30, _name("all_events", polled)), (1, "export.json"))
                 rows.append({**event, "source_file": name})
                 event["percent_viewed"] = rng.choice([event["percent_viewed"], rng.choice(SHARES)])
     return rows + rng.sample(rows, 40)
 
 
 def _metadata(rng: random.Random, label: str) -> dict:
-    assets = [
-        rng.choices(
-            [
-                {
-                    "type": rng.choice(ASSET_TYPES),
-                    "url": rng.choice([None, f"u{rng.randrange(99)}"]),
-                },
-                None,
-            ],
-            [9, 1],
-        )[0]
-        for _ in range(rng.choice([0, 1, 2, 4]))
-    ]
+    """``ggg7`` never has metadata under its own id, and ``fff6`` never has an asset."""
+
+    def asset() -> dict | None:
+        url = rng.choice([None, f"u{rng.randrange(99)}"])
+        return _weighted(rng, (9, {"type": rng.choice(ASSET_TYPES), "url": url}), (1, None))
+
+    assets = [asset() for _ in range(rng.choice([0, 1, 2, 4]))]
     return {
-        "hashed_id": rng.choices([label, None], [9, 1])[0] if label != "ggg7" else None,
+        "hashed_id": None if label == "ggg7" else _weighted(rng, (9, label), (1, None)),
         "id": rng.choice([None, 7_000_000_001]),
         "name": rng.choice(["Intro", "Intro", "intro", 'Tōkyō "cut"\n', None]),
-        "created": rng.choice(
-            ["2025-03-09T23:00:00-05:00", "2025-04-10", "2025-01-01T00:00:00Z", "spring", None]
-        ),
+        "created": rng.choice(CREATION_TIMES),
         "duration": rng.choice([None, 0.0, -5.0, 60.0, 90.5]),
         "project": rng.choice([None, {"name": "Social"}, {"name": rng.choice(CHANNELS)}]),
-        "assets": rng.choices([assets, None], [9, 1])[0] if label != "fff6" else [],
+        "assets": [] if label == "fff6" else _weighted(rng, (9, assets), (1, None)),
     }
 
 
 def _stats(rng: random.Random, label: str) -> dict:
     def counter() -> int | None:
-        return rng.choice(
-            [None, 0, rng.randrange(500), rng.randrange(500), 2**31 - 1, 2**31, 2**53 + 1]
-        )
+        return _weighted(rng, (1, None), (2, rng.randrange(500)), (4, rng.choice(EDGE_COUNTERS)))
 
     def rate() -> float | None:
         return rng.choice([None, 0.0, rng.random(), 1e-7, 12345678.9])
@@ -202,130 +215,104 @@ def _engagement(rng: random.Random, label: str) -> dict:
     }
 
 
-def _snapshots(rng: random.Random, polls: list, payload, delays=(0,)) -> list[dict]:
+_PAYLOADS = {"media_metadata": _metadata, "media_stats": _stats, "media_engagement": _engagement}
+
+
+def _snapshots(rng: random.Random, polls: list, feed: str, delays=(0,)) -> list[dict]:
+    """One feed's snapshots, some misnamed. ``eee5`` never has statistics."""
     rows = {}
     for label, time in polls + polls[:20]:
-        if (label, payload) == ("eee5", _stats):
-            continue
-        name = _name(label, time + timedelta(seconds=rng.choice(delays)))
-        spellings = [name, f"{name}.bak", f"{label}_2025-13-01T00-00-00.json", f"{label}.json"]
-        name = rng.choices(spellings, [20, 3, 1, 1])[0]
-        rows[name] = {"source_file": name, **payload(rng, label)}
+        if (label, feed) != ("eee5", "media_stats"):
+            name = _name(label, time + timedelta(seconds=rng.choice(delays)))
+            misnamed = rng.choice([f"{label}_2025-13-01T00-00-00.json", f"{label}.json"])
+            name = _weighted(rng, (20, name), (3, f"{name}.bak"), (2, misnamed))
+            rows[name] = {"source_file": name, **_PAYLOADS[feed](rng, label)}
     return list(rows.values())
 
 
-def _as_json(rng: random.Random, record: dict) -> dict:
+def _as_sent(rng: random.Random, record: dict) -> dict:
     """A record as the API might send it: with fields missing, unknown, or of the wrong type."""
     sent = {key: value for key, value in record.items() if rng.random() < 0.9}
-    for key in sorted(
-        sent.keys() & {"id", "play_count", "play_rate", "engagement", "percent_viewed"}
-    ):
-        sent[key] = rng.choices(
-            [sent[key], rng.choice(["n/a", "1", "NaN", 2.5, 3, True, [1]])], [4, 1]
-        )[0]
-    if "engagement_data" in sent and rng.random() < 0.2:
-        sent["engagement_data"] = rng.choice(["[1]", [1, "x"], [1.5], {"a": 1}])
+    for key in sent:
+        if key in WRONG_VALUES and rng.random() < 0.2:
+            sent[key] = rng.choice(WRONG_VALUES[key])
     return {**sent, "Extra": {"nested": [1, '"]']}} if rng.random() < 0.3 else sent
 
 
 def _snapshot_body(rng: random.Random, feed: str, label: str) -> str:
     if rng.random() < 0.25:
         return rng.choice(BAD_BODIES)
-    payload = {"media_metadata": _metadata, "media_stats": _stats, "media_engagement": _engagement}[
-        feed
-    ]
-    return json.dumps(_as_json(rng, payload(rng, label)), ensure_ascii=rng.random() < 0.5)
+    return json.dumps(_as_sent(rng, _PAYLOADS[feed](rng, label)), ensure_ascii=rng.random() < 0.5)
 
 
 def _batch_body(rng: random.Random, size: int) -> str:
-    visitors = ["v1", "v2", "v3", "", None]
-    return json.dumps(
-        [_as_json(rng, _event(rng, rng.choice(visitors), _poll_time(rng))) for _ in range(size)]
-    )
+    visitors = rng.choices(["v1", "v2", "v3", "", None], k=size)
+    return json.dumps([_as_sent(rng, _event(rng, key, _poll_time(rng))) for key in visitors])
 
 
 def _raw_files(rng: random.Random, polls: list) -> list[dict]:
-    files = {}
+    files = {"raw/media_stats/aaa1_2025-02-30T00-00-00.json": '{"play_count": 1}'}
     for label, time in polls[:50]:
-        for feed in ("media_metadata", "media_stats", "media_engagement"):
-            name = _name(label, time) + rng.choices(["", ".bak"], [9, 1])[0]
+        for feed in _PAYLOADS:
+            name = _name(label, time) + _weighted(rng, (9, ""), (1, ".bak"))
             files[f"raw/{feed}/{name}"] = _snapshot_body(rng, feed, label)
-    for number, body in enumerate([*BAD_BODIES, *(_batch_body(rng, size) for size in (1, 30, 60))]):
-        files[f"raw/events/{_name('all_events', FIRST_DAY + timedelta(hours=number))}"] = body
-    stray = _name("aaa1", FIRST_DAY)
-    for path in (
-        f"raw/events/{stray}",
-        f"raw/media_stats/old/{stray}",
-        f"raw/Media_Stats/{stray}",
-        f"raw//{stray}",
-        f"raw/a b=c%/{stray}",
-        f"raw/{stray}",
-        stray,
-        f"cold/events/{stray}",
-    ):
-        files[path] = _batch_body(rng, 2)
-    files["raw/media_stats/aaa1_2025-02-30T00-00-00.json"] = '{"play_count": 1}'
+    batches = [_batch_body(rng, size) for size in (1, 30, 60)]
+    for hour, body in enumerate(BAD_BODIES + batches):
+        files[f"raw/events/{_name('all_events', FIRST_DAY + timedelta(hours=hour))}"] = body
+    for folder in STRAY_FOLDERS:
+        files[folder + _name("aaa1", FIRST_DAY)] = _batch_body(rng, 2)
     return [{"path": path, "body": body} for path, body in files.items()]
 
 
 def _responses(rng: random.Random, runs: list[dict]) -> list[dict]:
+    """Answers to most requests, and to one that nobody made. Many share their second."""
     rows = {}
     for run in runs:
         for media_id in [*run["media_ids"].split(","), "ccc3"]:
-            for feed in rng.sample(
-                ["media_metadata", "media_stats", "media_engagement"], rng.choice([2, 3])
-            ):
-                status = rng.choices([200, None, 404, 429, 503], [12, 1, 1, 1, 1])[0]
-                key = {
+            for feed in rng.sample(list(_PAYLOADS), rng.choice([2, 3])):
+                delay = timedelta(seconds=rng.choice([0, 0.5, 0.999999, 600]))
+                rows[run["run_id"], feed, media_id, delay] = {
                     "run_id": run["run_id"],
                     "feed": feed,
                     "media_id": media_id,
-                    "fetched_at": run["started_at"]
-                    + timedelta(seconds=rng.choice([0, 0.5, 0.999999, 600])),
+                    "fetched_at": run["started_at"] + delay,
+                    "status": _weighted(rng, (3, 200), (1, rng.choice([None, 404, 429, 503]))),
+                    "body": _weighted(rng, (20, _snapshot_body(rng, feed, media_id)), (1, None)),
                 }
-                body = rng.choices([_snapshot_body(rng, feed, media_id), None], [20, 1])[0]
-                rows[tuple(key.values())] = {**key, "status": status, "body": body}
     return [*rows.values(), *rng.sample(list(rows.values()), 20)]
 
 
 def _pages(rng: random.Random, runs: list[dict]) -> list[dict]:
-    """Per run, each page as a number of events, a broken body, a status, or ``None`` if missing."""
-    stories = [
-        [40, 40, 40, 40],
-        [60, 40, "[]"],
-        [3, None, 5],
-        [3, "[]", 5],
-        [None, 4],
-        [2, '[{"a": 1}, 2]', 5],
-        [7, (500,), 5],
-        [(None,), 5],
-        [],
-        [130],
-        [1, 1, 1],
-        [5, '{"a": 1}'],
-        ["[ ]"],
-        [99, "[{", 1],
-        [2],
-        [4],
+    def good(events: int) -> dict:
+        return {"status": 200, "body": _batch_body(rng, events)}
+
+    def broken(body: str) -> dict:
+        return {"status": 200, "body": body}
+
+    def failed(status: int | None) -> dict:
+        return {"status": status, "body": _batch_body(rng, 3)}
+
+    pages_by_run = [
+        {1: good(40), 2: good(40), 3: good(40), 4: good(40)},
+        {1: good(60), 2: good(40), 3: broken("[]")},
+        {1: good(3), 3: good(5)},
+        {1: good(3), 2: broken("[]"), 3: good(5)},
+        {0: good(2), 2: good(4)},
+        {1: good(2), 2: broken('[{"a": 1}, 2]'), 3: good(5)},
+        {1: good(7), 2: failed(500), 3: good(5)},
+        {1: failed(None), 2: good(5)},
+        {},
+        {1: good(130)},
+        {0: good(2), 1: good(1), 2: good(1), 3: good(1)},
+        {1: good(5), 2: broken('{"a": 1}')},
+        {1: broken("[ ]")},
+        {1: good(99), 2: broken("[{"), 3: good(1)},
+        {1: good(2)},
+        {1: good(4)},
     ]
     rows = []
-    for run, story in zip(runs, stories):
-        for page, content in [(0, 2), *enumerate(story, start=1)][not story :]:
-            if content is not None:
-                (status,) = content if isinstance(content, tuple) else (200,)
-                body = (
-                    content
-                    if isinstance(content, str)
-                    else _batch_body(rng, content if status == 200 else 3)
-                )
-                fetched_at = run["started_at"] + timedelta(seconds=rng.random())
-                rows.append(
-                    {
-                        "run_id": run["run_id"],
-                        "page": page,
-                        "fetched_at": fetched_at,
-                        "status": status,
-                        "body": body,
-                    }
-                )
+    for run, pages in zip(runs, pages_by_run):
+        for number, page in pages.items():
+            fetched_at = run["started_at"] + timedelta(seconds=rng.random())
+            rows.append({"run_id": run["run_id"], "page": number, "fetched_at": fetched_at, **page})
     return rows + rng.sample(rows, 10)
