@@ -1,6 +1,5 @@
 """Working space in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,16 +8,19 @@ from reelmart.sources.folders import Folder
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The folder that every executor can reach. Only a local session may leave it unset."""
+    """The folder that every executor can reach.
+
+    A session that names none gets a new one in its SQL warehouse, until the application ends.
+    """
     context = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not configured:
-        if context.master.partition("[")[0] != "local":
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        configured = tempfile.mkdtemp(prefix="reelmart-")
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(configured)
-    return configured
+    if configured := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+        if not context.getCheckpointDir():
+            context.setCheckpointDir(configured)
+        return configured
+    own = Folder(spark, f"{spark.conf.get('spark.sql.warehouse.dir')}/scratch-{uuid.uuid4().hex}")
+    context.setCheckpointDir(own.path)
+    own.remove_on_exit()
+    return context.getCheckpointDir()
 
 
 def fresh_dir(spark: SparkSession, label: str) -> str:

@@ -33,14 +33,17 @@ class Folder:
         finally:
             stream.close()
 
-    def create_text(self, name: str, text: str, draft: str) -> None:
-        """Make a new file appear whole, by writing it as ``draft`` and renaming it."""
-        source, target = self._to_path(self / draft), self._to_path(self / name)
-        stream = self._fs.create(source, True)
+    def write_bytes(self, name: str, content: bytes) -> None:
+        stream = self._fs.create(self._to_path(self / name), True)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
+
+    def create_text(self, name: str, text: str, draft: str) -> None:
+        """Make a new file appear whole, by writing it as ``draft`` and renaming it."""
+        self.write_bytes(draft, text.encode())
+        source, target = self._to_path(self / draft), self._to_path(self / name)
         if self._fs.exists(target) or not self._fs.rename(source, target):
             raise FileExistsError(self / name)
 
