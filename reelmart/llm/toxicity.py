@@ -40,6 +40,7 @@ _PUNCTUATION = [(0xC2, 0xA0, 0xBF, 2), (0xE2, 0x80, 0x81, 3), (0xE3, 0x80, 0x80,
 # What makes a feature a marker of toxicity: the documents that show it, the words that one
 # document may contribute, and how many times commoner it must be in toxic documents.
 _MIN_DOCUMENTS, _MAX_WORDS_PER_DOCUMENT, _MIN_LIFT = 3, 3, 12
+_SEARCHES = 3
 _COPY_SIGNATURES = 3
 
 _STEPS, _TOKENS_PER_STEP, _LEARNING_RATE = 60, 1 << 16, 0.7
@@ -164,21 +165,25 @@ def fit_toxicity(
     labelled = verdicts.join(texts.select("doc_id"), "doc_id", "left_semi")
     class_sizes = dict(labelled.groupBy("toxic").count().collect())
     by_hash = labelled.orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = [by_hash.where(F.col("toxic") == toxic).limit(docs_per_class) for toxic in (False, True)]
+    classes = (False, True)
+    chosen = [by_hash.where(F.col("toxic") == toxic).limit(docs_per_class) for toxic in classes]
     sample = _fetch_sample(texts, chosen[0].union(chosen[1]), bytes_per_class)
+    is_toxic = sample["toxic"].to_numpy(zero_copy_only=False)
+    return fit_examples(sample["text"], is_toxic, [class_sizes.get(toxic, 0) for toxic in classes])
 
-    tokens, is_toxic = Tokens.of(sample["text"]), sample["toxic"].to_numpy(zero_copy_only=False)
-    originals = _originals(tokens, is_toxic)
-    tokens, is_toxic = Tokens.of(sample["text"].take(originals)), is_toxic[originals]
+
+def fit_examples(texts: pa.Array, is_toxic: np.ndarray, class_sizes: list[int]) -> ToxicityModel:
+    """Learn from texts that stand for ``class_sizes`` clean and toxic documents."""
+    originals = _originals(Tokens.of(texts), is_toxic)
+    texts, is_toxic = texts.take(originals), is_toxic[originals]
+    tokens = Tokens.of(texts)
     tagger = fit_tagger(tokens, label_tokens(tokens, is_toxic))
 
-    sampled = np.bincount(is_toxic, minlength=2)
-    shares = np.array([class_sizes.get(toxic, 0) for toxic in (False, True)]) / sampled.clip(1)
-    weights = shares[is_toxic.astype(int)]
-    texts = sample["text"].take(originals)
-    parts = [Tokens.of(texts[rows]) for rows in text_slices(texts, _SCORED_BYTES)]
+    parts = (Tokens.of(texts[rows]) for rows in text_slices(texts, _SCORED_BYTES))
     evidence = [_evidence(tagger.marginals(part), part.offsets) for part in parts]
-    return ToxicityModel(tagger, _calibrate(np.vstack([np.empty((0, 3)), *evidence]), is_toxic, weights))
+    weights = (class_sizes / np.bincount(is_toxic, minlength=2).clip(1))[is_toxic.astype(int)]
+    calibration = _calibrate(np.vstack([np.empty((0, 3)), *evidence]), is_toxic, weights)
+    return ToxicityModel(tagger, calibration)
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -207,34 +212,39 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
 
 
 def label_tokens(tokens: Tokens, is_toxic: np.ndarray) -> np.ndarray:
-    """Which tokens are toxic, given only which texts are."""
-    text = owners(tokens.offsets)
+    """Which tokens are toxic, given only which texts are.
+
+    Markers are sought again among the toxic texts that those found so far do not explain, where a
+    rarer one, such as that of a small language, stands out.
+    """
+    text, n_words = owners(tokens.offsets), len(tokens.words)
+    is_marked = np.zeros(n_words, bool)
     if is_toxic.all() or not is_toxic.any():
-        return np.zeros(len(text), bool)
+        return is_marked[tokens.word]
     known = tokens.features().drop_null().unique()
     numbers, size = tokens.feature_numbers(known), len(known) + 1
-    text_of, word_of = np.divmod(np.unique(text * len(tokens.words) + tokens.word), len(tokens.words))
-    counts, n_toxic_texts = np.zeros((2, size)), np.zeros(size)
-    for of_kind in numbers:
-        pairs, n_words = np.unique(text_of * size + of_kind[word_of], return_counts=True)
-        in_toxic, feature = is_toxic[pairs // size], pairs % size
-        np.add.at(counts, (in_toxic.astype(int), feature), n_words.clip(max=_MAX_WORDS_PER_DOCUMENT))
-        n_toxic_texts += np.bincount(feature[in_toxic], minlength=size)
-
-    # A likelihood-ratio test against the class's share of all words, corrected for their number.
-    clean, toxic = counts[:, :-1]
-    share = (toxic.sum() + 1) / (counts[:, :-1].sum() + 2)
-    total = clean + toxic
-    surprise = sum(
-        seen * np.log(seen.clip(min=1) / (total * expected))
-        for seen, expected in ((toxic, share), (clean, 1 - share))
-    )
-    is_marker = (
-        (n_toxic_texts[:-1] >= _MIN_DOCUMENTS)
-        & (toxic / share >= _MIN_LIFT * clean / (1 - share))
-        & (surprise >= np.log(1 + np.count_nonzero(total >= _MIN_DOCUMENTS)))
-    )
-    return np.append(is_marker, False)[numbers].any(axis=0)[tokens.word] & is_toxic[text]
+    text_of, word_of = np.divmod(np.unique(text * n_words + tokens.word), n_words)
+
+    def tally(texts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Per feature, its distinct words in each of ``texts``, summed, and the texts with any."""
+        own = texts[text_of]
+        counts, n_texts = np.zeros(size), np.zeros(size)
+        for of_kind in numbers:
+            pairs, n = np.unique(text_of[own] * size + of_kind[word_of[own]], return_counts=True)
+            counts += np.bincount(pairs % size, n.clip(max=_MAX_WORDS_PER_DOCUMENT), size)
+            n_texts += np.bincount(pairs % size, minlength=size)
+        return counts[:-1], n_texts[:-1]
+
+    (clean, _), (toxic, n_texts) = tally(~is_toxic), tally(is_toxic)
+    # An everyday word is not toxic for sharing its first letters with one that is.
+    is_everyday = (clean >= 2) & (_lift(toxic, clean) < _MIN_LIFT / 4)
+    for _ in range(_SEARCHES):
+        is_marker = (n_texts >= _MIN_DOCUMENTS) & (_lift(toxic, clean) >= _MIN_LIFT)
+        is_marker &= _is_significant(toxic, clean)
+        is_marked |= np.append(is_marker, False)[numbers].any(axis=0) & ~is_everyday[numbers[0]]
+        is_explained = np.bincount(text_of, is_marked[word_of], len(is_toxic)) > 0
+        toxic, n_texts = tally(is_toxic & ~is_explained)
+    return is_marked[tokens.word] & is_toxic[text]
 
 
 def fit_tagger(tokens: Tokens, is_toxic: np.ndarray) -> Tagger:
@@ -266,6 +276,22 @@ def fit_tagger(tokens: Tokens, is_toxic: np.ndarray) -> Tagger:
     return Tagger(features, weights[:-2], weights[-2], weights[-1])
 
 
+def _lift(toxic: np.ndarray, clean: np.ndarray) -> np.ndarray:
+    """How many times commoner each feature is in toxic texts than in clean ones."""
+    return toxic / (toxic.sum() + 1) / (clean / (clean.sum() + 1) + 1e-12)
+
+
+def _is_significant(toxic: np.ndarray, clean: np.ndarray) -> np.ndarray:
+    """A likelihood-ratio test of each feature's counts, corrected for the number of features."""
+    total = toxic + clean
+    share = (toxic.sum() + 1) / (total.sum() + 2)
+    surprise = sum(
+        seen * np.log(seen.clip(min=1) / (total.clip(min=1) * expected))
+        for seen, expected in ((toxic, share), (clean, 1 - share))
+    )
+    return surprise >= np.log(1 + np.count_nonzero(total >= _MIN_DOCUMENTS))
+
+
 def _fetch_sample(texts: DataFrame, chosen: DataFrame, bytes_per_class: int) -> pa.RecordBatch:
     """The ``text`` and ``toxic`` of the ``chosen`` ids, a bounded list, that fit their class."""
     sized = texts.join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "toxic")
