@@ -72,15 +72,21 @@ def _options(job: Callable) -> list[inspect.Parameter]:
     return parameters
 
 
+def _number_or_none(text: str) -> int | None:
+    return None if text == "none" else int(text)
+
+
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     flag = f"--{parameter.name.replace('_', '-')}"
     kind = (get_args(parameter.annotation) or [parameter.annotation])[0]
     if kind is bool:
         command.add_argument(flag, action="store_true")
     else:
+        parse = date.fromisoformat if kind is date else kind
+        may_be_lifted = kind is int and type(None) in get_args(parameter.annotation)
         command.add_argument(
             flag,
-            type=date.fromisoformat if kind is date else kind,
+            type=_number_or_none if may_be_lifted else parse,
             required=parameter.default is parameter.empty,
             default=parameter.default,
         )

@@ -27,6 +27,14 @@ HTTP_OK = 200
 HTTP_TOO_MANY_REQUESTS = 429
 
 
+def parse_folders(settings: str = "") -> dict[str, str]:
+    """Each feed's folder, from ``feed=folder`` settings between commas; else ``raw/{feed}/``."""
+    given = dict(setting.split("=", 1) for setting in settings.split(",") if setting)
+    if unknown := given.keys() - set(ALL_FEEDS):
+        raise ValueError(f"There is no feed called {', '.join(sorted(unknown))}")
+    return {feed: given.get(feed, f"raw/{feed}").strip("/") + "/" for feed in ALL_FEEDS}
+
+
 class Feeds(NamedTuple):
     """The four feeds as typed rows."""
 

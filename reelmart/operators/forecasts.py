@@ -14,7 +14,6 @@ from reelmart.operators.viewing import plays_per_day
 from reelmart.scratch import materialize
 
 _WEEK = 7
-_HISTORY_DAYS = 8 * _WEEK
 _DAILY_DECAY = 0.95
 
 # A video's last week outweighs its long-run level once it holds more than this many plays.
@@ -32,11 +31,11 @@ def forecast_plays(events: DataFrame, start: date, days: int = _WEEK) -> DataFra
     horizon = [start + timedelta(days=offset) for offset in range(days)]
 
     ago = F.datediff(F.lit(start), "date")
-    recent_day = F.when(ago.between(1, _HISTORY_DAYS), F.struct("plays", ago.alias("ago")))
+    past_day = F.when(ago > 0, F.struct("plays", ago.alias("ago")))
     actuals = [total(F.when(F.col("date") == day, F.col("plays"))) for day in horizon]
     videos = daily.groupBy("media_id").agg(
         F.max(F.when(ago > 0, ago)).alias("age"),
-        F.array_sort(F.collect_list(recent_day)).alias("history"),
+        F.array_sort(F.collect_list(past_day)).alias("history"),
         F.array(*actuals).alias("actuals"),
     )
     outlook = [
@@ -53,7 +52,7 @@ def forecast_plays(events: DataFrame, start: date, days: int = _WEEK) -> DataFra
 
 
 def _with_level(videos: DataFrame) -> DataFrame:
-    """Add each video's expected plays per day, from its ``age`` and recent ``history``.
+    """Add each video's expected plays per day, from its ``age`` and its whole ``history``.
 
     The last week is blended with a decaying average, so busy videos follow their latest trend and
     quiet ones are not thrown by a single play. A burst counts for little more than twice the
@@ -67,23 +66,22 @@ def _with_level(videos: DataFrame) -> DataFrame:
 
         return F.aggregate("history", F.lit(0.0), add)
 
-    known_days = F.least("age", F.lit(_HISTORY_DAYS))
     decayed = weighted_plays(lambda ago: _DAILY_DECAY ** (ago - 1))
     last_week = weighted_plays(lambda ago: (ago <= _WEEK).cast("int"))
     usual_week = F.col("long_run") * F.least("age", F.lit(_WEEK))
     trend = (last_week + _PRIOR_PLAYS) / (usual_week + _PRIOR_PLAYS)
     return (
         videos.withColumn("ceiling", 2 * F.coalesce(third_best, F.lit(0)) + 3)
-        .withColumn("long_run", decayed * (1 - _DAILY_DECAY) / (1 - _DAILY_DECAY**known_days))
+        .withColumn("long_run", decayed * (1 - _DAILY_DECAY) / (1 - _DAILY_DECAY ** F.col("age")))
         .withColumn("level", F.col("long_run") * trend)
     )
 
 
 def _weekday_factors(daily: DataFrame, start: date) -> list[float]:
-    """How busy each weekday typically was in the last weeks, from Monday on; 1 is the average."""
-    recent = daily.where(F.datediff(F.lit(start), "date").between(1, _HISTORY_DAYS))
+    """How busy each weekday typically was before ``start``, from Monday on; 1 is the average."""
+    past = daily.where(F.col("date") < start)
     totals = defaultdict(list)
-    for day, plays in recent.groupBy("date").agg(F.sum("plays")).collect():
+    for day, plays in past.groupBy("date").agg(F.sum("plays")).collect():
         totals[day.weekday()].append(plays)
     typical = [median(totals[weekday] or [0]) + 1 for weekday in range(_WEEK)]
     return [_WEEK * plays / sum(typical) for plays in typical]

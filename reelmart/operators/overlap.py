@@ -11,8 +11,8 @@ from reelmart.operators.frames import where_filled
 from reelmart.operators.keyed import join_lookup, top_per_key
 from reelmart.scratch import materialize
 
-# An audience is represented by its viewers with the smallest hashes. The standard error of a
-# similarity is then below 0.016, and smaller audiences are compared exactly.
+# A proposed pair's similarity is estimated from the viewers with the smallest hashes. Its standard
+# error is then below 0.016, and smaller audiences are compared exactly.
 SAMPLE_SIZE = 1_000
 
 _MISS_RATE = 0.01
@@ -29,46 +29,61 @@ def shared_audiences(events: DataFrame, min_shared: int = 5, tile_rows: int = 25
     and still counts in every result.
     """
     members = materialize(audiences(events))
-    tagged = materialize(
-        join_lookup(members, _audience_heads(members, min_shared), ["media_id"], "inner")
+    heads = materialize(audience_heads(members, min_shared))
+    pairs = meetings(members, heads, min_shared, tile_rows).groupBy("media_a", "media_b").count()
+    for side in ("a", "b"):
+        described = heads.select("media_id", "viewers", "busiest")
+        names = [f"{name}_{side}" for name in ("media", "viewers", "busiest")]
+        pairs = join_lookup(pairs, described.toDF(*names), names[:1], "inner")
+    shared = F.col("count") + F.size(F.array_intersect("busiest_a", "busiest_b"))
+    return pairs.where(shared >= min_shared).select(
+        "media_a",
+        "media_b",
+        shared.alias("shared_viewers"),
+        "viewers_a",
+        "viewers_b",
+        (shared / (F.col("viewers_a") + F.col("viewers_b") - shared)).alias("jaccard"),
     )
-    set_aside = F.array_contains("busiest", F.col("visitor_key"))
-    video = F.struct("media_id", "viewers", "busiest")
 
+
+def meetings(members: DataFrame, heads: DataFrame, min_shared: int, tile_rows: int) -> DataFrame:
+    """A ``(media_a, media_b)`` row per shared viewer whom the two have not both set aside.
+
+    Each audience is also hashed into 64 bits. A bit that only one video has stands for a viewer
+    that the other lacks, so the join itself drops most pairs that cannot reach ``min_shared``.
+    """
+    tagged = materialize(
+        join_lookup(members, heads, ["media_id"], "inner").select(
+            "visitor_key",
+            F.struct("media_id", "viewers", "bits").alias("video"),
+            F.array_contains("busiest", F.col("visitor_key")).alias("set_aside"),
+        )
+    )
     met = _join_in_tiles(
-        tagged.where(~set_aside).select("visitor_key", video.alias("one")),
-        tagged.select("visitor_key", video.alias("other"), set_aside.alias("set_aside")),
+        tagged.where(~F.col("set_aside")).select("visitor_key", F.col("video").alias("one")),
+        tagged.withColumnRenamed("video", "other"),
         ["visitor_key"],
         F.col("one.media_id"),
         tile_rows,
     )
+
+    def at_most(video: Column, partner: Column) -> Column:
+        return video.viewers - F.bit_count(video.bits.bitwiseAND(F.bitwise_not(partner.bits)))
+
+    one, other = F.col("one"), F.col("other")
+    may_qualify = F.least(at_most(one, other), at_most(other, one)) >= min_shared
     # A viewer whom neither video set aside meets the pair from both sides, and counts once.
-    once = met.where(F.col("set_aside") | (F.col("one.media_id") < F.col("other.media_id")))
-    ends = [F.struct(f"{side}.media_id", f"{side}.viewers") for side in ("one", "other")]
-    pairs = (
-        once.select(
-            F.least(*ends).alias("a"),
-            F.greatest(*ends).alias("b"),
-            F.size(F.array_intersect("one.busiest", "other.busiest")).alias("set_aside_by_both"),
-        )
-        .groupBy(
-            F.col("a.media_id").alias("media_a"),
-            F.col("b.media_id").alias("media_b"),
-        )
-        .agg(
-            (F.count("*") + F.max("set_aside_by_both")).alias("shared_viewers"),
-            F.max("a.viewers").alias("viewers_a"),
-            F.max("b.viewers").alias("viewers_b"),
-        )
+    is_counted = F.col("set_aside") | (one.media_id < other.media_id)
+    return met.where(may_qualify & is_counted).select(
+        F.least(one.media_id, other.media_id).alias("media_a"),
+        F.greatest(one.media_id, other.media_id).alias("media_b"),
     )
-    shared = F.col("shared_viewers")
-    union = F.col("viewers_a") + F.col("viewers_b") - shared
-    return pairs.where(shared >= min_shared).withColumn("jaccard", shared / union)
 
 
-def _audience_heads(members: DataFrame, min_shared: int) -> DataFrame:
-    """Per video that is large enough: its ``viewers``, and the ``busiest`` few of them."""
-    sizes = members.groupBy("media_id").agg(F.count("*").alias("viewers"))
+def audience_heads(members: DataFrame, min_shared: int) -> DataFrame:
+    """Per video that is large enough: its ``viewers``, their ``bits``, and the ``busiest`` few."""
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.hash("visitor_key"))
+    sizes = members.groupBy("media_id").agg(F.count("*").alias("viewers"), F.bit_or(bit).alias("bits"))
     activity = members.groupBy("visitor_key").agg(F.count("*").alias("videos"))
     ranked = top_per_key(
         join_lookup(members, activity, ["visitor_key"]),
@@ -86,12 +101,15 @@ def similar_audiences(
 ) -> DataFrame:
     """Pairs of videos whose audiences have a Jaccard ``similarity`` of about ``threshold`` or more.
 
-    MinHash banding proposes the pairs, missing about 1% of those at the threshold and fewer above
-    it. Each is then checked on samples of the two audiences. The work depends on the number of
-    videos and of similar pairs, not on how many videos a visitor watched.
+    MinHash banding over the whole audiences proposes the pairs, missing about 1% of those at the
+    threshold and fewer above it. Each is then checked on samples of the two audiences. The work
+    does not depend on how many videos a visitor watched.
     """
-    samples = materialize(_audience_samples(events).where(F.size("sample") >= min_viewers))
-    buckets = materialize(_band_buckets(samples, threshold))
+    hashed = audiences(events).select("media_id", F.xxhash64("visitor_key").alias("viewer"))
+    large = hashed.groupBy("media_id").count().where(F.col("count") >= min_viewers)
+    members = materialize(join_lookup(hashed, large.select("media_id"), ["media_id"], "left_semi"))
+    samples = materialize(_audience_samples(members))
+    buckets = materialize(_band_buckets(members, threshold))
     met = _join_in_tiles(
         buckets.withColumnRenamed("media_id", "media_a"),
         buckets.withColumnRenamed("media_id", "media_b"),
@@ -112,13 +130,12 @@ def similar_audiences(
     return scored.where(F.col("similarity") >= threshold - _ESTIMATE_MARGIN)
 
 
-def _audience_samples(events: DataFrame) -> DataFrame:
-    hashed = audiences(events).select("media_id", F.xxhash64("visitor_key").alias("viewer"))
-    smallest = top_per_key(hashed, ["media_id"], [F.asc("viewer")], SAMPLE_SIZE)
+def _audience_samples(members: DataFrame) -> DataFrame:
+    smallest = top_per_key(members, ["media_id"], [F.asc("viewer")], SAMPLE_SIZE)
     return smallest.groupBy("media_id").agg(F.array_sort(F.collect_list("viewer")).alias("sample"))
 
 
-def _band_buckets(samples: DataFrame, threshold: float) -> DataFrame:
+def _band_buckets(members: DataFrame, threshold: float) -> DataFrame:
     """One ``bucket`` per video and band; similar videos share one with probability near J squared.
 
     Each band splits the visitors into two halves and takes the minimum hash of each. A bucket thus
@@ -129,8 +146,7 @@ def _band_buckets(samples: DataFrame, threshold: float) -> DataFrame:
     shuffled = F.xxhash64("viewer", "band")
     halves = [F.min(F.when(shuffled.bitwiseAND(1) == half, shuffled)) for half in (0, 1)]
     minima = (
-        samples.select("media_id", F.explode("sample").alias("viewer"))
-        .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
+        members.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
         .groupBy("media_id", "band")
         .agg(halves[0].alias("even"), halves[1].alias("odd"))
     )

@@ -17,6 +17,16 @@ from reelmart.schemas import EVENT_FIELDS
 _PAGES_PER_BLOCK = 10_000
 
 
+def judge_pages(pages: DataFrame) -> DataFrame:
+    """Each page once, with its number of ``events``, null unless it is a successful array.
+
+    Judged pages stay as they are, so a job can keep them and check each body only once.
+    """
+    if "events" in pages.columns:
+        return pages
+    return pages.dropDuplicates(["run_id", "page"]).withColumn("events", _event_count(pages))
+
+
 def page_ledger(pages: DataFrame) -> DataFrame:
     """One row per page, without its body, that places the page within its run.
 
@@ -25,7 +35,7 @@ def page_ledger(pages: DataFrame) -> DataFrame:
     """
     succeeded = F.col("status").eqNullSafe(feeds.HTTP_OK)
     sized = pages.where(F.col("page") >= 1).select(
-        "run_id", "page", "status", F.when(succeeded, batch_size(F.col("body"))).alias("events")
+        "run_id", "page", "status", _event_count(pages).alias("events")
     )
     events = F.coalesce("events", F.lit(0))
     good = events > 0
@@ -71,24 +81,28 @@ def page_events(pages: DataFrame) -> DataFrame:
     return exploded.select("run_id", "page", "pos", seq.alias("seq"), "event.*")
 
 
-def event_batches(pages: DataFrame, event_limit: int = feeds.EVENT_LIMIT) -> DataFrame:
+def event_batches(pages: DataFrame, event_limit: int | None = feeds.EVENT_LIMIT) -> DataFrame:
     """One payload per run that has events: its first ``event_limit`` as an ordered JSON array.
 
-    Events keep all their fields, known or not. The batch is named after the run's last answer.
+    Events keep all their fields, known or not. The batch is named after the run's last answer, and
+    ``captured_pages`` tells how many answers it had. Without a limit, a batch has all events of its
+    run, which must then fit into one value.
     """
-    if event_limit < 1:
+    if event_limit is not None and event_limit < 1:
         raise ValueError("event_limit must be at least 1")
-    room = (event_limit - F.col("events_before")).cast("int")
-    wanted = F.struct("page", F.slice(batch_elements(F.col("body")), 1, room).alias("elements"))
-    elements = F.flatten(F.array_sort(F.collect_list(wanted))["elements"])
-    # Every page that counts holds an event, so no later page can be needed, or collected.
-    bodies = (
-        counted_pages(pages.where(F.col("page") <= event_limit))
-        .where(F.col("events_before") < event_limit)
-        .groupBy("run_id")
-        .agg(_json_array(elements).alias("body"))
+    elements = batch_elements(F.col("body"))
+    if event_limit is None:
+        counted = counted_pages(pages)
+    else:
+        # Every page that counts holds an event, so no later page can be needed, or collected.
+        counted = counted_pages(pages.where(F.col("page") <= event_limit))
+        counted = counted.where(F.col("events_before") < event_limit)
+        elements = F.slice(elements, 1, (event_limit - F.col("events_before")).cast("int"))
+    by_page = F.array_sort(F.collect_list(F.struct("page", elements.alias("elements"))))
+    bodies = counted.groupBy("run_id").agg(_json_array(F.flatten(by_page["elements"])).alias("body"))
+    finished = pages.groupBy("run_id").agg(
+        F.max("fetched_at").alias("fetched_at"), F.count_distinct("page").alias("captured_pages")
     )
-    finished = pages.groupBy("run_id").agg(F.max("fetched_at").alias("fetched_at"))
     return bodies.join(finished, "run_id").withColumns(
         {
             "feed": F.lit(feeds.EVENTS),
@@ -98,7 +112,7 @@ def event_batches(pages: DataFrame, event_limit: int = feeds.EVENT_LIMIT) -> Dat
 
 
 def run_event_counts(
-    runs: DataFrame, pages: DataFrame, event_limit: int = feeds.EVENT_LIMIT
+    runs: DataFrame, pages: DataFrame, event_limit: int | None = feeds.EVENT_LIMIT
 ) -> DataFrame:
     """For each run in either table: events fetched, saved and discarded, and why paging stopped."""
     known_runs = runs.select("run_id").union(pages.select("run_id"))
@@ -113,18 +127,25 @@ def run_event_counts(
         )
     )
     fetched = F.col("events_fetched")
-    saved = F.least(fetched, F.lit(event_limit))
+    limit = F.lit(event_limit).cast("long")
+    saved = F.least(fetched, limit)
     return per_run.select(
         "run_id",
         "good_pages",
         "events_fetched",
         saved.alias("events_saved"),
         (fetched - saved).alias("events_discarded"),
-        F.when(fetched >= event_limit, "limit")
+        F.when(fetched >= limit, "limit")
         .otherwise(F.coalesce("stop_reason", F.lit("missing_page")))
         .alias("stop_reason"),
     )
 
 
+def _event_count(pages: DataFrame) -> Column:
+    if "events" in pages.columns:
+        return F.col("events")
+    return F.when(F.col("status") == feeds.HTTP_OK, batch_size(F.col("body")))
+
+
 def _json_array(elements: Column) -> Column:
     return F.concat(F.lit("["), F.array_join(elements, ","), F.lit("]"))

@@ -10,7 +10,10 @@ from reelmart.operators.responses import RESPONSE_KEY, expand_requests, response
 
 
 def run_log(
-    runs: DataFrame, responses: DataFrame, pages: DataFrame, event_limit: int = feeds.EVENT_LIMIT
+    runs: DataFrame,
+    responses: DataFrame,
+    pages: DataFrame,
+    event_limit: int | None = feeds.EVENT_LIMIT,
 ) -> DataFrame:
     """One row per run: requests due, responses saved and rejected, and events saved."""
     answers = (

@@ -36,6 +36,29 @@ def event_records(files: DataFrame, *carry: str) -> DataFrame:
     return exploded.select("source_file", "pos", *carry, "event.*")
 
 
+def parse_files(files: DataFrame) -> DataFrame:
+    """Every file checked once: the ``reason`` to skip it, or its content in its feed's column."""
+    schemas = {feed: RECORD_FIELDS[feed] for feed in feeds.MEDIA_FEEDS}
+    schemas[feeds.EVENTS] = f"array<struct<{RECORD_FIELDS[feeds.EVENTS]}>>"
+    contents = [
+        F.when(
+            F.isnull("reason") & (F.col("feed") == feed), payloads.decode(F.col("body"), schema)
+        ).alias(feed)
+        for feed, schema in schemas.items()
+    ]
+    return with_parsed(files, "reason", skip_reason()).drop(*schemas).select("*", *contents).drop("body")
+
+
+def parsed_feeds(parsed: DataFrame) -> feeds.Feeds:
+    """The typed rows of each feed in the result of ``parse_files``."""
+
+    def records(feed: str) -> DataFrame:
+        usable = parsed.where(F.isnull("reason") & (F.col("feed") == feed))
+        return usable.select("source_file", F.inline(feed) if feed == feeds.EVENTS else f"{feed}.*")
+
+    return feeds.Feeds(*map(records, (feeds.EVENTS, feeds.METADATA, feeds.STATS, feeds.ENGAGEMENT)))
+
+
 def asset_rows(metadata: DataFrame) -> DataFrame:
     """One row per metadata snapshot and asset; a snapshot without assets keeps one row."""
     exploded = metadata.select("*", F.posexplode_outer("assets").alias("asset_pos", "asset"))
@@ -79,11 +102,6 @@ def quarantine_reason() -> Column:
     return F.coalesce(skip_reason(), F.when(misnamed, "bad_name"))
 
 
-def skipped_files(files: DataFrame) -> DataFrame:
-    """The files that the loaders take nothing from, each with its ``reason``."""
-    return where_filled(with_parsed(files, "reason", skip_reason()), "reason")
-
-
 def observed_fields(files: DataFrame) -> DataFrame:
     """The top-level fields and JSON types that each feed really carries, and in which files."""
     body = F.col("body")

@@ -14,32 +14,21 @@ _PAIR = ["visitor_key", "media_id"]
 _TIE_BLOCKS = 64
 
 # Votes are whole numbers, so that their sums and ties do not depend on the order of adding.
-_POINTS = 1_000_000
+_POINTS = 1_000_000_000
 
+# Each pass reads neighbours down to a share this many times smaller than the pass before.
+_DEEPENING = 32
 
-def recommend(history: DataFrame, offers: int = 5, neighbours: int = 10) -> DataFrame:
+
+def recommend(history: DataFrame, offers: int = 5) -> DataFrame:
     """``offers`` unwatched videos per visitor, or all that are left, ranked by ``score``.
 
-    A nearest-neighbour model: each watched video votes for the ``neighbours`` videos that viewers
-    most often play just before or after it. Where that yields too few, the most popular unwatched
-    videos fill the list, with scores below zero.
+    A nearest-neighbour model: each watched video votes for the videos that viewers play just before
+    or after it, with their share of its moves. Where that yields too few, the most popular
+    unwatched videos fill the list, with scores below zero.
     """
     watched = materialize(audiences(history))
-    votes = join_lookup(
-        watched.withColumnRenamed("media_id", "from_media"),
-        _neighbours(history, neighbours),
-        ["from_media"],
-        "inner",
-    )
-    scored = (
-        union_all([votes.select("visitor_key", F.inline("neighbours")), watched])
-        .groupBy(*_PAIR)
-        .agg(
-            (F.sum("points") / _POINTS).alias("score"),
-            F.bool_or(F.isnull("points")).alias("is_watched"),
-        )
-    )
-    picks = materialize(_best(scored.where(~F.col("is_watched")).drop("is_watched"), offers))
+    picks = _voted_picks(watched, materialize(_neighbours(history)), offers)
 
     served = picks.where(F.col("rank") == offers).select("visitor_key")
     unserved = without_keys(watched, served, ["visitor_key"])
@@ -53,20 +42,55 @@ def _best(candidates: DataFrame, offers: int) -> DataFrame:
     return top_per_key(candidates, ["visitor_key"], [F.desc("score"), F.asc("media_id")], offers)
 
 
-def _neighbours(history: DataFrame, count: int) -> DataFrame:
-    """Per video, its ``count`` strongest neighbours with points for their share of its moves."""
+def _neighbours(history: DataFrame) -> DataFrame:
+    """Every neighbour of every video, with ``points`` for its share of that video's moves."""
     edges = move_counts(history)
     both_ways = (
         edges.union(edges.select("to_media", "from_media", "moves"))
         .groupBy("from_media", "to_media")
         .agg(F.sum("moves").alias("moves"))
     )
-    strongest = top_per_key(
-        with_move_share(both_ways), ["from_media"], [F.desc("moves"), F.asc("to_media")], count
-    )
     points = F.ceil(F.col("share") * _POINTS).alias("points")
-    neighbour = F.struct(F.col("to_media").alias("media_id"), points)
-    return strongest.groupBy("from_media").agg(F.collect_list(neighbour).alias("neighbours"))
+    return with_move_share(both_ways).select("from_media", "to_media", points)
+
+
+def _voted_picks(watched: DataFrame, neighbours: DataFrame, offers: int) -> DataFrame:
+    """Each visitor's best ``offers``, reading neighbours strongest first and as deep as needed.
+
+    Giving every visitor all neighbours of a viral video would be close to a cross join. So this
+    stops as the threshold algorithm does (Fagin, Lotem and Naor, 2003): a visitor is done once the
+    unread votes could not lift a further video above the last offer, and otherwise reads deeper.
+    """
+    pending, picks, least = watched.withColumnRenamed("media_id", "from_media"), [], _POINTS
+    while not picks or not pending.isEmpty():
+        least //= _DEEPENING
+        is_read = F.col("points") >= least
+        vote = F.struct(F.col("to_media").alias("media_id"), "points")
+        lists = neighbours.groupBy("from_media").agg(
+            F.collect_list(F.when(is_read, vote)).alias("votes"),
+            F.max(F.when(~is_read, F.col("points"))).alias("unread"),
+        )
+        ballots = join_lookup(pending, materialize(lists), ["from_media"], "inner")
+        seen = pending.select("visitor_key", F.col("from_media").alias("media_id"))
+        scored = (
+            union_all([ballots.select("visitor_key", F.inline("votes")), seen])
+            .groupBy(*_PAIR)
+            .agg(
+                (F.sum("points") / _POINTS).alias("score"),
+                F.bool_or(F.isnull("points")).alias("is_watched"),
+            )
+        )
+        best = materialize(_best(scored.where(~F.col("is_watched")).drop("is_watched"), offers))
+        last_offers = best.where(F.col("rank") == offers).select("visitor_key", "score")
+        undecided = materialize(
+            union_all([ballots.select("visitor_key", "unread"), last_offers])
+            .groupBy("visitor_key")
+            .agg((F.sum("unread") / _POINTS).alias("unread"), F.sum("score").alias("last_offer"))
+            .where(F.col("unread") > F.coalesce("last_offer", F.lit(0)))
+        )
+        picks.append(without_keys(best, undecided, ["visitor_key"]))
+        pending = join_lookup(pending, undecided.select("visitor_key"), ["visitor_key"], "left_semi")
+    return materialize(union_all(picks))
 
 
 def _popularity(watched: DataFrame) -> DataFrame:

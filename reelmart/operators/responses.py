@@ -35,17 +35,28 @@ def expand_requests(runs: DataFrame) -> DataFrame:
     return entries.select("run_id", "entry_pos", F.inline(F.array(*requests)))
 
 
+def judge_responses(responses: DataFrame) -> DataFrame:
+    """Each response once, with whether it is ``accepted``. Judged responses stay as they are.
+
+    Checking a body is the costly part, so a job that needs several views of the responses keeps
+    this result and passes it to the functions below.
+    """
+    if "accepted" in responses.columns:
+        return responses
+    return with_parsed(responses.dropDuplicates(list(RESPONSE_KEY)), "accepted", is_accepted())
+
+
 def accepted_responses(responses: DataFrame) -> DataFrame:
     """Each usable response once, with the ``source_file`` name that it lands under."""
-    usable = responses.where(is_accepted()).select(*RESPONSE_KEY, "body").distinct()
+    usable = judge_responses(responses).where("accepted").select(*RESPONSE_KEY, "body")
     return usable.withColumn("source_file", snapshot_name(F.col("media_id"), F.col("fetched_at")))
 
 
 def rejected_responses(responses: DataFrame) -> DataFrame:
     """Each other response once, with its ``status`` and an ``outcome`` that says what was wrong."""
     outcome = F.when(F.col("status") == feeds.HTTP_OK, "bad_body").otherwise("bad_status")
-    unusable = responses.where(~is_accepted()).select(*RESPONSE_KEY, "status", "body").distinct()
-    return unusable.withColumn("outcome", outcome)
+    unusable = judge_responses(responses).where(~F.col("accepted"))
+    return unusable.select(*RESPONSE_KEY, "status", "body", outcome.alias("outcome"))
 
 
 def decode_responses(responses: DataFrame, feed: str) -> DataFrame:
@@ -57,4 +68,5 @@ def decode_responses(responses: DataFrame, feed: str) -> DataFrame:
 
 def response_verdicts(responses: DataFrame) -> DataFrame:
     """Each response once, with its ``status`` and whether it was ``accepted``, but no body."""
-    return responses.select(*RESPONSE_KEY, "status", is_accepted().alias("accepted")).distinct()
+    accepted = F.col("accepted") if "accepted" in responses.columns else is_accepted()
+    return responses.select(*RESPONSE_KEY, "status", accepted.alias("accepted")).distinct()

@@ -3,6 +3,8 @@
 Each returns its whole table, with a ``change`` column that says what this run did to each row.
 ``files_from`` and ``files_before`` bound the names of the event files to read, so that a run scans
 only new files. Bounds may overlap those of earlier runs: nothing is counted twice.
+
+The folder may be that of a full refresh or of the streams: all keep the same warehouse.
 """
 
 from datetime import date
@@ -11,13 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart import feeds
-from reelmart.operators import facts
 from reelmart.operators.keyed import greatest_per_key
 from reelmart.operators.responses import decode_responses
 from reelmart.scratch import materialize
-from reelmart.sources import increments
+from reelmart.sources import increments, warehouse
 from reelmart.sources.inputs import read_events, read_table, read_tables
-from reelmart.sources.store import open_store
+from reelmart.sources.store import TableStore, open_store
 
 
 def merge_fact_increment(
@@ -27,34 +28,46 @@ def merge_fact_increment(
     *,
     files_from: str | None = None,
     files_before: str | None = None,
+    database: str | None = None,
 ) -> DataFrame:
     """Merge new event files, late events included, into the stored daily fact.
 
     A row is ``updated`` if it gained plays; newer video-level measures alone leave it ``kept``.
+    The dimensions that the warehouse has are brought up to date in the same load, and the tables
+    are registered anew, in ``database`` if that is given.
     """
     store = open_store(spark, output_dir)
     before = store.release()
-    with store.load("merge") as load:
-        increments.merge_event_files(load, _event_files(spark, data_dir, files_from, files_before))
-        increments.upsert_measures(
-            load, *read_tables(spark, data_dir, "media_stats", "media_engagement")
-        )
+    warehouse.merge(
+        store,
+        _event_files(spark, data_dir, files_from, files_before),
+        *read_tables(spark, data_dir, "media_stats", "media_engagement"),
+        metadata=lambda: read_table(spark, data_dir, "media_metadata"),
+    )
+    warehouse.register_star(store, database)
     return increments.fact_changes(store, before)
 
 
 def backfill_fact_dates(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, first: date, last: date
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    first: date,
+    last: date,
+    database: str | None = None,
 ) -> DataFrame:
     """Rebuild the dates ``first`` to ``last`` of the stored fact from all events, and no others.
 
-    Returns the event-based columns of the whole fact, which it registers as ``fact_daily_plays``.
+    Returns the event-based columns of the whole fact, read through its registered table.
     """
-    store = open_store(spark, output_dir)
+    store = _open_warehouse(spark, output_dir)
     with store.load("backfill") as load:
         increments.rebuild_dates(load, read_events(spark, data_dir), first, last)
-    fact = facts.event_columns(store.read(increments.DAILY_PLAYS))
-    fact.createOrReplaceTempView("fact_daily_plays")
-    return spark.table("fact_daily_plays")
+    *_, fact = warehouse.register_star(store, database)
+    return spark.table(fact).select(
+        "media_id", "visitor_id", "date", "play_count", "watched_percent_event"
+    )
 
 
 def upsert_dim_visitor(
@@ -66,7 +79,7 @@ def upsert_dim_visitor(
     files_before: str | None = None,
 ) -> DataFrame:
     """Upsert new event files into the stored visitor dimension; a late event can correct a row."""
-    store = open_store(spark, output_dir)
+    store = _open_warehouse(spark, output_dir)
     before = store.release()
     with store.load("upsert") as load:
         increments.upsert_visitors(load, _event_files(spark, data_dir, files_from, files_before))
@@ -80,7 +93,7 @@ def upsert_dim_media(
 
     If nothing is stored yet, the dimension is first loaded from the two snapshot tables.
     """
-    store = open_store(spark, output_dir)
+    store = _open_warehouse(spark, output_dir)
     if increments.MEDIA_STATE.name not in store.release().folders:
         with store.load("first-load") as load:
             increments.upsert_media(
@@ -96,6 +109,12 @@ def upsert_dim_media(
     return increments.media_changes(store, before)
 
 
+def _open_warehouse(spark: SparkSession, output_dir: str | None) -> TableStore:
+    store = open_store(spark, output_dir)
+    warehouse.require_warehouse(store.release())
+    return store
+
+
 def _event_files(
     spark: SparkSession, data_dir: str, first: str | None, before: str | None
 ) -> DataFrame:

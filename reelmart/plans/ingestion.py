@@ -1,17 +1,20 @@
 """Jobs on captured API responses: landing them in the raw zone, and accounting for each poll.
 
 The landing jobs take the raw zone as ``output_dir``. They can be run again at any time, over the
-same or overlapping captures, and add nothing twice.
+same or overlapping captures, and add nothing twice. A run's event batch is replaced when more of its
+pages have been captured or the limit has changed. An ``event_limit`` of ``None`` lifts the limit.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart import feeds
+from reelmart.functions.payloads import decode
 from reelmart.operators import pages, polling, responses
 from reelmart.operators.keyed import join_lookup
 from reelmart.operators.raw_files import event_records
 from reelmart.schemas import STATS_MEASURES
+from reelmart.scratch import output_or_fresh
 from reelmart.sources import raw_zone
 from reelmart.sources.inputs import read_table, read_tables
 from reelmart.sources.store import open_store
@@ -25,7 +28,7 @@ def ingest_poll_runs(
     data_dir: str,
     output_dir: str | None = None,
     *,
-    event_limit: int = feeds.EVENT_LIMIT,
+    event_limit: int | None = feeds.EVENT_LIMIT,
 ) -> DataFrame:
     """Land all four feeds of every poll run, and return the log of what each run saved.
 
@@ -36,13 +39,38 @@ def ingest_poll_runs(
     answers, event_pages = (
         join_lookup(rows, runs.select("run_id"), ["run_id"], "left_semi") for rows in captures
     )
-    log = polling.run_log(runs, answers, event_pages, event_limit)
-
     zone = open_store(spark, output_dir)
-    with zone.load("ingest") as load:
-        raw_zone.land(load, answers, event_pages, event_limit)
-        raw_zone.log_runs(load, log)
-    return zone.read(raw_zone.RUN_LOG).drop("started_at", "start_date")
+    with zone.load("ingest") as load, raw_zone.judged(answers, event_pages) as judged:
+        raw_zone.land_judged(load, *judged, event_limit)
+        raw_zone.log_runs(load, polling.run_log(runs, *judged, event_limit))
+    log = zone.read(raw_zone.RUN_LOG).join(runs.select("run_id"), "run_id", "left_semi")
+    return log.drop("started_at", "start_date")
+
+
+def land_complete_captures(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    feed_folders: str = "",
+) -> DataFrame:
+    """Land every snapshot and every fetched event, each feed in a folder of its own.
+
+    ``feed_folders`` names them, as in ``events=views/,media_stats=counters/``. Returns all that the
+    folders then hold: a snapshot with its ``body``, and an event batch with its ``event_keys``.
+    """
+    root, folders = output_or_fresh(spark, output_dir), feeds.parse_folders(feed_folders)
+    answers, event_pages = read_tables(spark, data_dir, "api_responses", "event_pages")
+    raw_zone.land_by_feed(root, folders, answers, event_pages)
+    is_batch = F.col("feed") == feeds.EVENTS
+    events = decode(F.col("body"), "array<struct<event_key: string>>")
+    return raw_zone.read_by_feed(spark, root, folders).select(
+        "path",
+        "feed",
+        "run_id",
+        F.when(~is_batch, F.col("body")).alias("body"),
+        F.when(is_batch, events["event_key"]).alias("event_keys"),
+    )
 
 
 def land_media_snapshots(
@@ -64,7 +92,7 @@ def land_event_batches(
     data_dir: str,
     output_dir: str | None = None,
     *,
-    event_limit: int = feeds.EVENT_LIMIT,
+    event_limit: int | None = feeds.EVENT_LIMIT,
 ) -> DataFrame:
     """Land each poll's first ``event_limit`` events as one JSON batch; return the landed events."""
     event_pages = read_table(spark, data_dir, "event_pages")
@@ -121,7 +149,7 @@ def ingest_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def event_run_counts(
-    spark: SparkSession, data_dir: str, *, event_limit: int = feeds.EVENT_LIMIT
+    spark: SparkSession, data_dir: str, *, event_limit: int | None = feeds.EVENT_LIMIT
 ) -> DataFrame:
     """The events that each poll saved or lost to its limit, and why its paging stopped."""
     runs, event_pages = read_tables(spark, data_dir, "poll_runs", "event_pages")

@@ -1,23 +1,27 @@
 """Jobs that refresh the whole star schema in ``output_dir``, and query or check it there.
 
 ``refresh_id`` names a refresh, typically after its scheduled time. Started again under the same
-name, a stopped refresh goes on where it was. ``database`` registers the tables in the catalog
-rather than as views of this session.
+name, a stopped refresh goes on where it was, unless files have arrived meanwhile. ``database``
+registers the tables in the catalog rather than as views of this session.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmart import feeds
 from reelmart.operators import facts, quality, raw_files, star_reports
 from reelmart.operators.behaviour import without_automated
-from reelmart.operators.frames import row_counts
+from reelmart.operators.frames import row_counts, where_filled
 from reelmart.plans.tables import build_daily_plays
 from reelmart.scratch import materialize, output_or_fresh
-from reelmart.sources import raw_zone, warehouse
+from reelmart.sources import raw_zone, snapshot_archive, warehouse
 from reelmart.sources.inputs import read_events, read_feeds, read_tables
-from reelmart.sources.raw_folders import read_raw_files, require_all_feeds
+from reelmart.sources.raw_folders import raw_version, read_raw_files, require_all_feeds
 from reelmart.sources.store import TableStore, open_store
 
+ARCHIVE_CUTOFF = date(2025, 5, 19)
+
 VIEWER_REPORT_SQL = """
     SELECT media_id,
            count(DISTINCT visitor_id) AS unique_viewers,
@@ -37,6 +41,28 @@ CHANNEL_BY_COUNTRY_SQL = """
     GROUP BY p.channel, v.country
 """
 
+LOAD_COVERAGE_SQL = """
+    WITH per_visitor AS (
+        SELECT media_id, visitor_id, sum(play_count) AS plays,
+               sum(watched_percent_event) AS share_sum, count(watched_percent_event) AS share_count,
+               max(total_watch_time) AS total_watch_time,
+               max(watched_percent_media) AS watched_percent_media
+        FROM fact_media_engagement GROUP BY media_id, visitor_id
+    ), per_media AS (
+        SELECT media_id, sum(plays) AS plays, count(p.visitor_id) AS unique_viewers,
+               try_divide(sum(share_sum), sum(share_count)) AS avg_percent_viewed,
+               count(DISTINCT country) AS countries, max(total_watch_time) AS total_watch_time,
+               max(watched_percent_media) AS watched_percent_media
+        FROM per_visitor p LEFT JOIN dim_visitor v ON p.visitor_id = v.visitor_id
+        GROUP BY media_id
+    )
+    SELECT p.media_id, plays, coalesce(e.count, 0) - plays AS missing_plays, unique_viewers,
+           avg_percent_viewed, countries, total_watch_time, watched_percent_media, title
+    FROM per_media p
+    LEFT JOIN {event_counts} e ON p.media_id <=> e.media_id
+    LEFT JOIN dim_media m ON p.media_id = m.media_id
+"""
+
 
 def viewer_report(spark: SparkSession, fact_table: str = warehouse.FACT.name) -> DataFrame:
     """Unique viewers and mean share watched per video, from a registered fact table."""
@@ -69,18 +95,26 @@ def refresh_warehouse(
     *,
     refresh_id: str | None = None,
     database: str | None = None,
+    feed_folders: str = "",
 ) -> DataFrame:
     """Rebuild and register the star schema from raw JSON files; return the fact with its labels.
 
     Unusable files are skipped and listed in the ``skipped_files`` table. If a feed's folder is
-    missing, the job fails before it writes anything.
+    missing, the job fails before it writes anything. ``feed_folders`` names folders other than
+    ``raw/{feed}/``, as in ``events=views/,media_stats=counters/``.
     """
-    require_all_feeds(spark, data_dir)
-    source = _parse({feed: read_raw_files(spark, data_dir, feed) for feed in feeds.ALL_FEEDS})
+    version = refresh_id and raw_version(spark, data_dir, feed_folders)
+    parsed = materialize(raw_files.parse_files(read_raw_files(spark, data_dir, None, feed_folders)))
+    require_all_feeds(spark, data_dir, parsed, feed_folders)
     store = open_store(spark, output_dir)
-    skipped = raw_files.skipped_files(read_raw_files(spark, data_dir))
-    star = warehouse.refresh(store, source, refresh_id, skipped=skipped)
-    warehouse.register_star(store, database)
+    star = warehouse.refresh(
+        store,
+        raw_files.parsed_feeds(parsed),
+        refresh_id,
+        version=version,
+        skipped=where_filled(parsed, "reason"),
+    )
+    warehouse.register_star(store, database, star)
     return star_reports.wide_fact(star.fact, star.media, star.visitors)
 
 
@@ -94,8 +128,8 @@ def refresh_star(
 ) -> DataFrame:
     """Rebuild and register the star schema from the parsed tables, and count each table's rows."""
     store = open_store(spark, output_dir)
-    warehouse.refresh(store, read_feeds(spark, data_dir), refresh_id)
-    registered = warehouse.register_star(store, database)
+    star = warehouse.refresh(store, read_feeds(spark, data_dir), refresh_id)
+    registered = warehouse.register_star(store, database, star)
     return row_counts(warehouse.Star(*map(spark.table, registered)).by_name())
 
 
@@ -106,7 +140,7 @@ def captures_to_report(
     *,
     refresh_id: str | None = None,
     database: str | None = None,
-    event_limit: int = feeds.EVENT_LIMIT,
+    event_limit: int | None = feeds.EVENT_LIMIT,
 ) -> DataFrame:
     """The daily job: land the captures, rebuild the star schema, and report on each video.
 
@@ -118,9 +152,10 @@ def captures_to_report(
     responses, pages = read_tables(spark, data_dir, "api_responses", "event_pages")
     with zone.load("ingest") as load:
         raw_zone.land(load, responses, pages, event_limit)
-    landed = raw_zone.landed_files(zone)
-    star = warehouse.refresh(store, _parse(dict.fromkeys(feeds.ALL_FEEDS, landed)), refresh_id)
-    warehouse.register_star(store, database)
+    landed = raw_zone.landed_files(zone).select("feed", "source_file", "body")
+    source = raw_files.parsed_feeds(materialize(raw_files.parse_files(landed)))
+    star = warehouse.refresh(store, source, refresh_id, version=raw_zone.payloads_version(zone))
+    warehouse.register_star(store, database, star)
     return star_reports.media_summary(star.fact, star.media)
 
 
@@ -133,40 +168,63 @@ def adhoc_star_sql(
 ) -> DataFrame:
     """Run any SQL over ``dim_media``, ``dim_visitor`` and ``fact_media_engagement``.
 
-    The tables are those in ``output_dir``, built first if there are none. The default query gives
-    plays and viewers by channel and country.
+    The tables are those in ``output_dir``, whichever jobs loaded them, and are built first if it is
+    empty. The default query gives plays and viewers by channel and country.
     """
-    warehouse.register_star(_stored_star(spark, data_dir, output_dir))
+    store, star = _stored_star(spark, data_dir, output_dir)
+    warehouse.register_star(store, star=star)
     return spark.sql(sql)
 
 
 def validate_star(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Check the stored star schema for broken grain, null keys, orphans and lost events.
 
-    The tables are those in ``output_dir``, built first if there are none, and ``data_dir`` holds
+    The tables are those in ``output_dir``, built first if it is empty, and ``data_dir`` holds
     the events that they should account for. The results are stored beside them as ``star_checks``.
     """
-    store = _stored_star(spark, data_dir, output_dir)
-    checks = quality.star_checks(*warehouse.read_star(store), read_events(spark, data_dir))
+    store, star = _stored_star(spark, data_dir, output_dir)
+    checks = quality.star_checks(*star, read_events(spark, data_dir))
     with store.load("validate") as load:
         load.replace(warehouse.STAR_CHECKS, checks)
     return store.read(warehouse.STAR_CHECKS)
 
 
-def _stored_star(spark: SparkSession, data_dir: str, output_dir: str | None) -> TableStore:
+def load_coverage_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Per video in the stored fact, its audience and how many of its events are not loaded yet.
+
+    The tables are those in ``output_dir``, built first if it is empty.
+    """
+    store, star = _stored_star(spark, data_dir, output_dir)
+    warehouse.register_star(store, star=star)
+    event_counts = read_events(spark, data_dir).groupBy("media_id").count()
+    return spark.sql(LOAD_COVERAGE_SQL, event_counts=event_counts)
+
+
+def archive_superseded_snapshots(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    cutoff: date = ARCHIVE_CUTOFF,
+) -> DataFrame:
+    """Move the snapshots from before ``cutoff`` that no star table needs into an archive.
+
+    ``output_dir`` takes in the snapshots that it does not have yet, and keeps a live and an archive
+    table per feed. Returns every snapshot with the ``reason`` for where it is.
+    """
+    store = open_store(spark, output_dir)
+    tables = read_tables(spark, data_dir, *feeds.MEDIA_FEEDS)
+    snapshot_archive.take_in(store, dict(zip(feeds.MEDIA_FEEDS, tables)))
+    snapshot_archive.archive(store, cutoff)
+    return snapshot_archive.inventory(store, cutoff)
+
+
+def _stored_star(
+    spark: SparkSession, data_dir: str, output_dir: str | None
+) -> tuple[TableStore, warehouse.Star]:
     store = open_store(spark, output_dir)
-    if warehouse.FACT.name not in store.release().folders:
-        warehouse.refresh(store, read_feeds(spark, data_dir))
-    return store
-
-
-def _parse(files: dict[str, DataFrame]) -> feeds.Feeds:
-    """Typed rows from each feed's raw files. Two tables need the events, which are parsed once."""
-    events = raw_files.event_records(files[feeds.EVENTS])
-    snapshots = {feed: raw_files.snapshot_records(files[feed], feed) for feed in feeds.MEDIA_FEEDS}
-    return feeds.Feeds(
-        events=materialize(events.drop("source_file", "pos", "event_key", "embed_url")),
-        metadata=snapshots[feeds.METADATA],
-        stats=snapshots[feeds.STATS],
-        engagement=snapshots[feeds.ENGAGEMENT],
-    )
+    if store.release().folders:
+        return store, warehouse.read_star(store)
+    return store, warehouse.refresh(store, read_feeds(spark, data_dir))

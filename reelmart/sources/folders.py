@@ -7,7 +7,8 @@ class Folder:
     """A folder, which need not exist yet. Names are relative to it."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._to_path = getattr(spark.sparkContext._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark.sparkContext._jvm
+        self._to_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._to_path(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
         self.path = self._fs.makeQualified(self._to_path(path)).toString().rstrip("/")
 
@@ -17,19 +18,26 @@ class Folder:
     def exists(self, name: str) -> bool:
         return self._fs.exists(self._to_path(self / name))
 
-    def glob(self, pattern: str) -> list[str]:
-        """The names that match ``pattern``, sorted."""
-        return [self._relative(status) for status in self._statuses(pattern)]
+    def is_file(self, name: str) -> bool:
+        return self._fs.isFile(self._to_path(self / name))
+
+    def size(self, name: str) -> int:
+        """The bytes in a file, or in all files under a folder."""
+        return self._fs.getContentSummary(self._to_path(self / name)).getLength()
 
-    def last(self, pattern: str) -> str | None:
-        """The greatest name that matches ``pattern``."""
-        statuses = self._statuses(pattern)
-        return self._relative(statuses[len(statuses) - 1]) if statuses else None
+    def glob(self, pattern: str) -> list[str]:
+        """The names that match ``pattern``, sorted. They leave the JVM in one piece."""
+        statuses = self._fs.globStatus(self._to_path(self / pattern))
+        if not statuses:
+            return []
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+        joined = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+        return [path.removeprefix(f"{self.path}/") for path in joined.split("\0")]
 
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._to_path(self / name))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes()).decode(errors="replace")
         finally:
             stream.close()
 
@@ -50,9 +58,3 @@ class Folder:
     def remove_on_exit(self) -> None:
         """For a folder that this application has just made: remove it when the application ends."""
         self._fs.deleteOnExit(self._to_path(self.path))
-
-    def _statuses(self, pattern: str):
-        return self._fs.globStatus(self._to_path(self / pattern)) or []
-
-    def _relative(self, status) -> str:
-        return status.getPath().toString().removeprefix(f"{self.path}/")

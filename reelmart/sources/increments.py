@@ -1,7 +1,8 @@
-"""The star schema kept up to date load by load, without rereading earlier input.
+"""The stored state of the star schema, and the loads that change it.
 
-What is stored is the mergeable state behind each table, and the ``read_*`` functions turn it into
-the table's usual columns. The result always equals a full rebuild over everything loaded so far.
+Full refreshes, merges, backfills and streams all write these tables, and the ``read_*`` functions
+turn them into the star's usual columns. The result always equals a full rebuild over everything
+loaded so far. A load appends the aggregates of its own input and rewrites nothing else.
 
 The fact's video-level measures are stored once per video and attached on read. Stored on every
 row, each new snapshot would force a rewrite of all history.
@@ -14,132 +15,158 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart import feeds
-from reelmart.functions.file_names import file_stamp
-from reelmart.functions.measures import hash_bucket
-from reelmart.functions.times import utc_date
 from reelmart.operators import dimensions, facts, snapshots
 from reelmart.operators.events import with_date
 from reelmart.operators.frames import union_all
-from reelmart.operators.keyed import label_changes, without_keys
+from reelmart.operators.keyed import join_lookup, label_changes, without_keys
 from reelmart.schemas import STATS_FIELDS
-from reelmart.sources.merging import Fold, fold_in, unstored
+from reelmart.sources.merging import cached
 from reelmart.sources.store import Load, Release, Table, TableStore
 
-# Dimensions are partitioned by a hash of their key. The number is part of the stored layout.
-KEY_BUCKETS = 16
-
 DAILY_PLAYS = Table(
     "daily_plays",
     """media_id string, visitor_id string, play_count bigint, share_sum double,
     share_count bigint, date date""",
     partition_by=("date",),
+    fold=facts.fold_daily_plays,
 )
 MEASURE_STATE = Table(
     "measure_state",
     """media_id string, stats struct<source_file: string, play_rate: double, hours_watched: double>,
-    curve struct<source_file: string, engagement: double>, bucket int""",
-    partition_by=("bucket",),
+    curve struct<source_file: string, engagement: double>""",
+    fold=facts.fold_measure_state,
 )
 VISITOR_STATE = Table(
     "visitor_state",
     """visitor_id string, first_ip struct<seen_at: bigint, ip: string>,
-    first_country struct<seen_at: bigint, ip: string, country: string>, bucket int""",
-    partition_by=("bucket",),
+    first_country struct<seen_at: bigint, ip: string, country: string>""",
+    fold=dimensions.fold_visitor_state,
 )
 MEDIA_STATE = Table(
     "media_state",
     f"""media_id string,
     description struct<merit: int, source_file: string, title: string, url: string,
         channel: string, created_at: string>,
-    counters struct<source_file string, {STATS_FIELDS}>, bucket int""",
-    partition_by=("bucket",),
+    counters struct<source_file string, {STATS_FIELDS}>""",
+    fold=dimensions.fold_media_state,
 )
 LATEST_STATS = Table(
     "latest_stats",
-    f"media_id string, source_file string, {STATS_FIELDS}, snapshots bigint, bucket int",
-    partition_by=("bucket",),
+    f"media_id string, source_file string, {STATS_FIELDS}, snapshots bigint",
+    fold=snapshots.fold_latest_stats,
 )
 
 # What has been counted already. Events are tracked per file and date, because a backfill takes
-# only some dates from a file.
-MERGED_EVENTS = Table("merged_events", "source_file string, date date")
-MERGED_SNAPSHOTS = Table(
-    "merged_snapshots", "feed string, source_file string, month date", partition_by=("month",)
-)
+# only some dates from a file. A stream may get a file's events in several batches, so it skips
+# only what other jobs have counted.
+MERGED_EVENTS = Table("merged_events", "source_file string, date date, streamed boolean")
+MERGED_SNAPSHOTS = Table("merged_snapshots", "feed string, source_file string")
+
+_FILE_DATE = ["source_file", "date"]
+_FACT_INPUT = ["source_file", "media_id", "visitor_key", "received_at", "percent_viewed"]
+
+
+def media_tables(metadata: DataFrame, stats: DataFrame) -> dict[Table, DataFrame]:
+    """What is stored for the media dimension of these snapshots."""
+    return {
+        MEDIA_STATE: dimensions.media_state(metadata, stats),
+        MERGED_SNAPSHOTS: union_all([_names(feeds.METADATA, metadata), _names(feeds.STATS, stats)]),
+    }
 
 
-def add_plays(load: Load, events: DataFrame) -> None:
-    """Add events to the fact, rewriting only the dates that they fall on."""
-    fold_in(load, DAILY_PLAYS, facts.daily_plays(events), facts.fold_daily_plays)
+def visitor_tables(events: DataFrame) -> dict[Table, DataFrame]:
+    """What is stored for the visitor dimension of these events."""
+    return {VISITOR_STATE: dimensions.visitor_state(events)}
 
 
-def merge_event_files(load: Load, events: DataFrame) -> None:
-    """Add the events of whole files to the fact, leaving out the files that it already counts."""
-    fresh = _uncounted(load, with_date(events))
-    add_plays(load, fresh)
-    load.append(MERGED_EVENTS, fresh.select(*MERGED_EVENTS.columns).distinct())
+def fact_tables(
+    events: DataFrame, stats: DataFrame, engagement: DataFrame
+) -> dict[Table, DataFrame]:
+    """What is stored for the fact of these events and snapshots."""
+    return {
+        DAILY_PLAYS: facts.daily_plays(events),
+        MERGED_EVENTS: _ledger(with_date(events)),
+        MEASURE_STATE: facts.measure_state(stats, engagement),
+    }
+
+
+def merge_event_files(load: Load, events: DataFrame, *, streamed: bool = False) -> None:
+    """Add the events of whole files to the fact, leaving out the files that it already counts.
+
+    The events are scanned once. If the store has a visitor dimension, that takes them too.
+    """
+    needed = _FACT_INPUT + ["ip", "country"] * load.has(VISITOR_STATE)
+    with cached(with_date(events.select(*needed))) as dated:
+        fresh = _uncounted(load, dated, ignore_streamed=streamed)
+        load.append(DAILY_PLAYS, facts.daily_plays(fresh))
+        load.append(MERGED_EVENTS, _ledger(fresh, streamed))
+        if load.has(VISITOR_STATE):
+            upsert_visitors(load, fresh)
 
 
 def rebuild_dates(load: Load, events: DataFrame, first: date, last: date) -> None:
     """Replace the fact's dates from ``first`` to ``last`` with what ``events`` hold for them.
 
-    A date in the range without events ends up empty. No other date is read or written.
+    A date in the range without events ends up empty. No other date is read or written. A visitor
+    dimension in the store takes the events too, but forgets none that it had seen.
     """
     if first > last:
         raise ValueError(f"The range {first} to {last} is empty")
     days = [first + timedelta(days=offset) for offset in range((last - first).days + 1)]
     # Dates are written at the start of received_at, so this range of text reaches the file scan.
     nearby = events.where(F.col("received_at").between(str(first), str(last + timedelta(days=1))))
-    in_range = with_date(nearby).where(F.col("date").between(first, last))
-    load.replace(DAILY_PLAYS, facts.daily_plays(in_range), days)
-    counted = in_range.select(*MERGED_EVENTS.columns).distinct()
-    load.append(MERGED_EVENTS, _uncounted(load, counted))
+    with cached(with_date(nearby).where(F.col("date").between(first, last))) as in_range:
+        load.replace(DAILY_PLAYS, facts.daily_plays(in_range), days)
+        load.append(MERGED_EVENTS, _uncounted(load, _ledger(in_range), ignore_streamed=True))
+        if load.has(VISITOR_STATE):
+            upsert_visitors(load, in_range)
 
 
 def upsert_measures(load: Load, stats: DataFrame, engagement: DataFrame) -> None:
-    """Upsert snapshots into the fact's video-level measures. Loading one twice is harmless."""
+    """Upsert snapshots into the fact's measures. Only videos with a later snapshot are written."""
     state = facts.measure_state(stats, engagement)
-    _fold_by_key(load, MEASURE_STATE, state, facts.fold_measure_state)
+    if not load.is_empty(MEASURE_STATE):
+        stored = load.read(MEASURE_STATE).toDF("media_id", "stored_stats", "stored_curve")
+        stats_stay, curve_stays = (
+            F.greatest(name, f"stored_{name}").eqNullSafe(F.col(f"stored_{name}"))
+            for name in ("stats", "curve")
+        )
+        state = join_lookup(state, stored, ["media_id"]).where(~(stats_stay & curve_stays))
+    load.append(MEASURE_STATE, state)
 
 
 def upsert_visitors(load: Load, events: DataFrame) -> None:
     """Upsert events into the visitor dimension. Loading an event twice is harmless."""
-    state = dimensions.visitor_state(events)
-    _fold_by_key(load, VISITOR_STATE, state, dimensions.fold_visitor_state)
+    load.append(VISITOR_STATE, dimensions.visitor_state(events))
 
 
 def upsert_media(load: Load, metadata: DataFrame, stats: DataFrame) -> None:
     """Upsert snapshots into the media dimension. A file name that it has seen before is ignored."""
-    fresh = [_unseen(load, feeds.METADATA, metadata), _unseen(load, feeds.STATS, stats)]
-    _fold_by_key(load, MEDIA_STATE, dimensions.media_state(*fresh), dimensions.fold_media_state)
-    load.append(MERGED_SNAPSHOTS, union_all(fresh))
+    fresh = _unseen(load, feeds.METADATA, metadata), _unseen(load, feeds.STATS, stats)
+    for table, rows in media_tables(*fresh).items():
+        load.append(table, rows)
 
 
 def add_stats(load: Load, stats: DataFrame) -> None:
     """Add snapshots to the table of each video's latest statistics."""
-    _fold_by_key(load, LATEST_STATS, snapshots.latest_stats(stats), snapshots.fold_latest_stats)
+    load.append(LATEST_STATS, snapshots.latest_stats(stats))
 
 
-def read_fact(store: TableStore) -> DataFrame:
+def read_fact(store: TableStore, release: Release | None = None) -> DataFrame:
     """The daily fact, with each video's latest measures."""
-    release = store.release()
+    release = release or store.release()
     measures = facts.measure_rows(store.scan(MEASURE_STATE, release))
     return facts.attach_measures(store.scan(DAILY_PLAYS, release), measures)
 
 
-def read_dim_visitor(store: TableStore) -> DataFrame:
+def read_dim_visitor(store: TableStore, release: Release | None = None) -> DataFrame:
     """The visitor dimension."""
-    return dimensions.visitor_rows(store.read(VISITOR_STATE))
+    return dimensions.visitor_rows(store.scan(VISITOR_STATE, release or store.release()))
 
 
-def read_dim_media(store: TableStore) -> DataFrame:
+def read_dim_media(store: TableStore, release: Release | None = None) -> DataFrame:
     """The media dimension."""
-    return dimensions.media_rows(store.read(MEDIA_STATE))
-
-
-def read_latest_stats(store: TableStore) -> DataFrame:
-    """Each video's latest statistics."""
-    return store.read(LATEST_STATS).drop("bucket")
+    return dimensions.media_rows(store.scan(MEDIA_STATE, release or store.release()))
 
 
 def fact_changes(store: TableStore, since: Release) -> DataFrame:
@@ -163,11 +190,15 @@ def media_changes(store: TableStore, since: Release) -> DataFrame:
 def _labelled(
     was: DataFrame, now: DataFrame, untouched: DataFrame, keys: Sequence[str]
 ) -> DataFrame:
-    """Only rewritten partitions are compared; the rows of all others are kept as they were."""
+    """Only changed partitions are compared; the rows of all others are kept as they were."""
     return label_changes(was, now, keys).union(untouched.withColumn("change", F.lit("kept")))
 
 
-def _uncounted(load: Load, rows: DataFrame) -> DataFrame:
+def _ledger(dated: DataFrame, streamed: bool = False) -> DataFrame:
+    return dated.select(*_FILE_DATE).distinct().withColumn("streamed", F.lit(streamed))
+
+
+def _uncounted(load: Load, rows: DataFrame, ignore_streamed: bool) -> DataFrame:
     """The rows whose file and date the fact does not count yet.
 
     Names grow with time, so a range of them selects very little of the ledger, and usually nothing.
@@ -176,19 +207,17 @@ def _uncounted(load: Load, rows: DataFrame) -> DataFrame:
         return rows
     first, last = rows.agg(F.min("source_file"), F.max("source_file")).first()
     counted = load.read(MERGED_EVENTS).where(F.col("source_file").between(first, last))
-    return rows if counted.isEmpty() else without_keys(rows, counted, MERGED_EVENTS.columns)
+    if ignore_streamed:
+        counted = counted.where(~F.col("streamed").eqNullSafe(True))
+    return rows if counted.isEmpty() else without_keys(rows, counted, _FILE_DATE)
 
 
-def _unseen(load: Load, feed: str, rows: DataFrame) -> DataFrame:
-    month = F.trunc(utc_date(file_stamp(F.col("source_file"))), "month")
-    named = rows.withColumns({"feed": F.lit(feed), "month": month})
-    return unstored(load, MERGED_SNAPSHOTS, named, ["feed", "source_file"])
+def _names(feed: str, rows: DataFrame) -> DataFrame:
+    return rows.select(F.lit(feed).alias("feed"), "source_file")
 
 
-def _fold_by_key(load: Load, table: Table, state: DataFrame, fold: Fold) -> None:
-    """``fold_in`` for a table that is bucketed by its first column."""
-
-    def bucketed(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("bucket", hash_bucket(table.columns[0], KEY_BUCKETS))
-
-    fold_in(load, table, bucketed(state), lambda rows: bucketed(fold(rows)))
+def _unseen(load: Load, feed: str, rows: DataFrame) -> DataFrame:
+    if load.is_empty(MERGED_SNAPSHOTS):
+        return rows
+    seen = load.read(MERGED_SNAPSHOTS).where(F.col("feed") == feed)
+    return without_keys(rows, seen, ["source_file"])

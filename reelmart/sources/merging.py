@@ -4,7 +4,7 @@ In every table used here the key determines the partition, so the stored rows th
 collide with lie in the new rows' own partitions.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager, nullcontext
 
 from pyspark.sql import Column, DataFrame
@@ -13,9 +13,6 @@ from pyspark.sql import functions as F
 from reelmart.operators.keyed import without_keys
 from reelmart.sources.store import Load, Partition, Table
 
-# Reduces partial aggregates to one row per key.
-Fold = Callable[[DataFrame], DataFrame]
-
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
@@ -32,30 +29,15 @@ def distinct_partitions(rows: DataFrame, value: Column | str) -> list[Partition]
     return [row[0] for row in distinct.select(F.col("partition").cast("string")).collect()]
 
 
-def merge(
-    load: Load, table: Table, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
-) -> None:
-    """Replace the partitions that ``rows`` fall in with ``combine(stored rows, rows)``."""
+def upsert(load: Load, table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
+    """Store ``rows`` in the place of the stored rows with the same keys."""
     if load.is_empty(table):
-        load.replace(table, combine(load.read(table), rows))
+        load.replace(table, rows)
         return
     with cached(rows):
-        touched = distinct_partitions(rows, table.partition_by[-1])
-        if touched:
-            load.replace(table, combine(load.read(table, touched), rows), touched)
-
-
-def fold_in(load: Load, table: Table, rows: DataFrame, fold: Fold) -> None:
-    """Merge partial aggregates, one per key, into a table of them."""
-    if load.is_empty(table):
-        load.replace(table, rows)
-    else:
-        merge(load, table, rows, lambda stored, new: fold(stored.unionByName(new)))
-
-
-def upsert(load: Load, table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
-    """Store ``rows`` in the place of the stored rows with the same keys."""
-    merge(load, table, rows, lambda stored, new: without_keys(stored, new, keys).unionByName(new))
+        if touched := distinct_partitions(rows, table.partition_by[-1]):
+            others = without_keys(load.read(table, touched), rows, keys)
+            load.replace(table, others.union(rows.select(*table.columns)), touched)
 
 
 def unstored(load: Load, table: Table, rows: DataFrame, keys: Sequence[str]) -> DataFrame:

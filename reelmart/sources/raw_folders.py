@@ -4,13 +4,16 @@ They are read from those folders, from a ``raw_files`` table with one row per fi
 zone. All give the same rows, so every job on raw files works on any of them.
 """
 
+import hashlib
 import re
+from collections.abc import Collection
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart import feeds
-from reelmart.operators.frames import where_filled
+from reelmart.operators.frames import union_all, where_filled
 from reelmart.operators.keyed import without_keys
 from reelmart.operators.raw_files import locate
 from reelmart.sources.folders import Folder
@@ -18,41 +21,105 @@ from reelmart.sources.inputs import read_table
 from reelmart.sources.raw_zone import PACKED_FILES, landed_files
 from reelmart.sources.store import TableStore
 
+# Spark's readers skip names that start with "_" or ".". They come from empty entries in a poll's
+# list and are few, so they are read directly, up to this many bytes in all.
+MAX_HIDDEN_BYTES = 64 << 20
 
-def read_raw_files(spark: SparkSession, data_dir: str, feed: str | None = None) -> DataFrame:
+_SCHEME = r"^[^:/]+:(?://[^/]*)?"
+
+
+def read_raw_files(
+    spark: SparkSession, data_dir: str, feed: str | None = None, feed_folders: str = ""
+) -> DataFrame:
     """``path``, ``body``, ``feed`` and ``source_file`` of all raw files, or those of one feed.
 
-    In real folders, Spark does not see empty files or names that start with ``_`` or ``.``.
+    ``feed_folders`` names folders other than ``raw/{feed}/``, as in ``events=views/``. Each holds
+    files or a raw zone, and paths are reported as if it had the usual name.
     """
     root = Folder(spark, data_dir)
+    if feed_folders:
+        folders = feeds.parse_folders(feed_folders)
+        wanted = [feed] if feed else feeds.ALL_FEEDS
+        return union_all([_read_feed(spark, root / folders[name], name) for name in wanted])
     prefix = f"raw/{feed}/" if feed else ""
     if root.exists("raw"):
-        return locate(_read_folder(spark, root, prefix or "raw/"))
+        return locate(_read_folder(spark, root / (prefix or "raw"), prefix or "raw/"))
     if root.exists("_releases"):
         return _read_zone(TableStore(spark, data_dir), feed)
     return locate(read_table(spark, data_dir, "raw_files").where(F.col("path").startswith(prefix)))
 
 
-def require_all_feeds(spark: SparkSession, data_dir: str) -> None:
-    """Raise if a feed's folder is missing, since a rebuild would then wipe out good data."""
-    root = Folder(spark, data_dir)
-    if root.exists("raw"):
-        present = {feed for feed in feeds.ALL_FEEDS if root.exists(f"raw/{feed}")}
+def require_all_feeds(
+    spark: SparkSession, data_dir: str, files: DataFrame | None = None, feed_folders: str = ""
+) -> None:
+    """Raise if a feed's folder is missing, since a rebuild would then wipe out good data.
+
+    Where there are no real folders, the feeds are looked for in ``files`` if those are at hand.
+    """
+    root, folders = Folder(spark, data_dir), feeds.parse_folders(feed_folders)
+    if feed_folders or root.exists("raw"):
+        present = {feed for feed, folder in folders.items() if root.exists(folder)}
     else:
-        found = where_filled(read_raw_files(spark, data_dir), "feed").select("feed").distinct()
-        present = {row.feed for row in found.collect()}
-    if missing := [f"raw/{feed}" for feed in feeds.ALL_FEEDS if feed not in present]:
+        files = read_raw_files(spark, data_dir) if files is None else files
+        present = {row.feed for row in where_filled(files, "feed").select("feed").distinct().collect()}
+    if missing := [folder.rstrip("/") for feed, folder in folders.items() if feed not in present]:
         raise FileNotFoundError(f"{data_dir} lacks {', '.join(missing)}")
 
 
-def _read_folder(spark: SparkSession, root: Folder, folder: str) -> DataFrame:
-    files = spark.read.text(root / folder, wholetext=True, recursiveFileLookup=True)
-    # The scan reports percent-encoded URIs; paths are wanted as plain text, relative to the root.
-    uri = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-    scheme = r"^[^:/]+:(?://[^/]*)?"
-    depth = re.sub(scheme, "", root.path).count("/")
-    path = F.regexp_replace(uri, rf"{scheme}(?:/[^/]+){{{depth}}}/", "")
-    return files.select(path.alias("path"), F.col("value").alias("body"))
+def raw_version(spark: SparkSession, data_dir: str, feed_folders: str = "") -> str:
+    """A digest of the names and sizes of what ``read_raw_files`` reads, which any arrival changes."""
+    root = Folder(spark, data_dir)
+    if feed_folders:
+        names = list(feeds.parse_folders(feed_folders).values())
+    else:
+        names = [next(filter(root.exists, ["raw", "_releases", "raw_files.parquet"]), "raw")]
+    listed = [(root.size(name), *map(root.glob, (f"{name}/*", f"{name}/*/*"))) for name in names]
+    return hashlib.sha256(repr((root.path, listed)).encode()).hexdigest()[:12]
+
+
+def _read_feed(spark: SparkSession, path: str, feed: str) -> DataFrame:
+    if Folder(spark, path).exists("_releases"):
+        return _read_zone(TableStore(spark, path), feed)
+    return locate(_read_folder(spark, path, f"raw/{feed}/"))
+
+
+def _read_folder(spark: SparkSession, path: str, prefix: str) -> DataFrame:
+    """Every file under ``path``, with its name there after ``prefix``.
+
+    Spark's scan has no row for an empty file, so those are found by comparing it with its listing.
+    """
+    folder = Folder(spark, path)
+    depth = re.sub(_SCHEME, "", folder.path).count("/")
+
+    def relative(uri: Column) -> Column:
+        plain = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+        name = F.regexp_replace(plain, rf"{_SCHEME}(?:/[^/]+){{{depth}}}/", "")
+        return F.concat(F.lit(prefix), name).alias("path")
+
+    files = spark.read.text(folder.path, wholetext=True, recursiveFileLookup=True)
+    filled = files.select(relative(F.col("_metadata.file_path")), F.col("value").alias("body"))
+    uris = files.inputFiles()
+    listed = _text_rows(spark, uri=uris).select(relative(F.col("uri")))
+    empty = listed.join(filled, "path", "left_anti").withColumn("body", F.lit(""))
+
+    deepest = max((re.sub(_SCHEME, "", uri).count("/") - depth for uri in uris), default=0)
+    hidden = _hidden_files(folder, max(deepest, 2))
+    names, bodies = [prefix + name for name in hidden], list(map(folder.read_text, hidden))
+    return union_all([filled, empty, _text_rows(spark, path=names, body=bodies)])
+
+
+def _hidden_files(folder: Folder, levels: int) -> list[str]:
+    """The files with hidden names. Hidden folders hold writes under way, and are left alone."""
+    patterns = ("[^_.]*/" * level + "[_.]*" for level in range(levels))
+    hidden = [name for pattern in patterns for name in folder.glob(pattern) if folder.is_file(name)]
+    if sum(map(folder.size, hidden)) > MAX_HIDDEN_BYTES:
+        raise ValueError(f"{folder.path} has too much in files that start with '_' or '.'")
+    return hidden
+
+
+def _text_rows(spark: SparkSession, **columns: Collection[str]) -> DataFrame:
+    arrays = {name: pa.array(values, pa.string()) for name, values in columns.items()}
+    return spark.createDataFrame(pa.table(arrays))
 
 
 def _read_zone(zone: TableStore, feed: str | None) -> DataFrame:

@@ -2,25 +2,35 @@
 
 One file per payload would mean billions of tiny files. Here the name is a column instead, and the
 zone is partitioned by feed and day. It only ever grows: a payload that loses its name to a later
-one is left out on read.
+one is left out on read, as is a run's event batch once a newer one has been landed.
 """
 
-from pyspark.sql import DataFrame
+import hashlib
+from collections.abc import Iterator, Mapping
+from contextlib import ExitStack, contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart import feeds
 from reelmart.functions.times import utc_date
 from reelmart.operators.frames import union_all
-from reelmart.operators.keyed import join_lookup
-from reelmart.operators.pages import event_batches
-from reelmart.operators.responses import RESPONSE_KEY, accepted_responses, rejected_responses
+from reelmart.operators.keyed import greatest_per_key, join_lookup, without_keys
+from reelmart.operators.pages import event_batches, judge_pages
+from reelmart.operators.responses import (
+    RESPONSE_KEY,
+    accepted_responses,
+    judge_responses,
+    rejected_responses,
+)
 from reelmart.scratch import materialize
-from reelmart.sources.merging import append_missing, upsert
+from reelmart.sources.merging import append_missing, cached, unstored, upsert
 from reelmart.sources.store import Load, Table, TableStore
 
 PAYLOADS = Table(
     "payloads",
     """source_file string, run_id bigint, media_id string, fetched_at timestamp, body string,
+    edition struct<captured_pages: bigint, landing: bigint, checksum: bigint>,
     feed string, fetch_date date""",
     partition_by=("feed", "fetch_date"),
 )
@@ -43,23 +53,68 @@ RUN_LOG = Table(
     partition_by=("start_date",),
 )
 
+# What tells one stored payload from all others.
+_IDENTITY = ["feed", "source_file", "run_id", "fetched_at", "edition"]
+
+
+@contextmanager
+def judged(
+    responses: DataFrame | None, pages: DataFrame | None
+) -> Iterator[tuple[DataFrame | None, DataFrame | None]]:
+    """The captures with their verdicts, kept for a block so that each body is checked once."""
+    with ExitStack() as kept:
+        yield tuple(
+            None if rows is None else kept.enter_context(cached(judge(rows)))
+            for rows, judge in ((responses, judge_responses), (pages, judge_pages))
+        )
+
 
 def land(
     load: Load,
     responses: DataFrame | None = None,
     pages: DataFrame | None = None,
-    event_limit: int = feeds.EVENT_LIMIT,
+    event_limit: int | None = feeds.EVENT_LIMIT,
 ) -> None:
     """Append the usable payloads and the rejected responses that the zone does not hold yet."""
-    payloads = []
+    with judged(responses, pages) as captures:
+        land_judged(load, *captures, event_limit)
+
+
+def land_judged(
+    load: Load, responses: DataFrame | None, pages: DataFrame | None, event_limit: int | None
+) -> None:
+    """``land`` for captures that the caller keeps ``judged``."""
+    payloads = [load.read(PAYLOADS, [])]
     if responses is not None:
-        payloads.append(accepted_responses(responses))
+        payloads.append(unstored(load, PAYLOADS, _dated(accepted_responses(responses)), RESPONSE_KEY))
         append_missing(load, REJECTS, _dated(rejected_responses(responses)), RESPONSE_KEY)
     if pages is not None:
-        payloads.append(
-            event_batches(pages, event_limit).withColumn("media_id", F.lit(None).cast("string"))
-        )
-    append_missing(load, PAYLOADS, _dated(union_all(payloads)), RESPONSE_KEY)
+        payloads.append(_dated(_changed_batches(load, event_batches(pages, event_limit))))
+    load.append(PAYLOADS, union_all(payloads))
+
+
+def land_by_feed(
+    root: str, folders: Mapping[str, str], responses: DataFrame, pages: DataFrame
+) -> None:
+    """Land each feed, without an event limit, in a zone of its own in its folder under ``root``."""
+    for feed, folder in folders.items():
+        with TableStore(responses.sparkSession, f"{root}/{folder}").load("ingest") as load:
+            if feed == feeds.EVENTS:
+                land(load, pages=pages, event_limit=None)
+            else:
+                land(load, responses.where(F.col("feed") == feed))
+
+
+def read_by_feed(spark: SparkSession, root: str, folders: Mapping[str, str]) -> DataFrame:
+    """The ``landed_files`` of ``land_by_feed``, each with its ``path`` from ``root``."""
+    return union_all(
+        [
+            landed_files(TableStore(spark, f"{root}/{folder}"), feed).withColumn(
+                "path", F.concat(F.lit(folder), "source_file")
+            )
+            for feed, folder in folders.items()
+        ]
+    )
 
 
 def log_runs(load: Load, log: DataFrame) -> None:
@@ -70,25 +125,50 @@ def log_runs(load: Load, log: DataFrame) -> None:
 def landed_files(zone: TableStore, feed: str | None = None) -> DataFrame:
     """One payload per ``feed`` and ``source_file``, of all feeds or of one.
 
-    Of responses that share a name, the latest wins, and then the greatest run; of event batches,
-    the greatest run. Names are compared without reading any body. Few are contested, so the join
-    that drops the losers is normally a broadcast, and the bodies are not shuffled.
+    Each run has only its newest event batch. Of responses that share a name, the latest wins, and
+    then the greatest run; of event batches, the greatest run. All this is settled without reading
+    any body. Few payloads lose, so the join that drops them is normally a broadcast, and the bodies
+    are not shuffled.
     """
     payloads = zone.read(PAYLOADS)
     if feed:
         payloads = payloads.where(F.col("feed") == feed)
-    name = ["feed", "source_file"]
-    claim = F.struct(
-        F.when(F.col("feed") != feeds.EVENTS, F.col("fetched_at")).alias("at"), "run_id"
+    claims = payloads.select(*_IDENTITY)
+    is_batch, at = F.col("feed") == feeds.EVENTS, F.col("fetched_at")
+    batches = greatest_per_key(claims.where(is_batch), ["run_id"], "edition", at)
+    winners = greatest_per_key(
+        claims.where(~is_batch).unionByName(batches),
+        ["feed", "source_file"],
+        F.when(~is_batch, at),
+        "run_id",
     )
-    contested = (
-        payloads.groupBy(*name)
-        .agg(F.count("*").alias("claims"), F.max(claim).alias("winner"))
-        .where(F.col("claims") > 1)
-        .select(*name, "winner")
+    losers = materialize(without_keys(claims, winners, _IDENTITY))
+    return without_keys(payloads, losers, _IDENTITY).drop("edition")
+
+
+def payloads_version(zone: TableStore) -> str:
+    """A digest of the zone's payloads, which changes whenever one is landed."""
+    folders = zone.release().folders.get(PAYLOADS.name, [])
+    return hashlib.sha256(repr((zone.root.path, folders)).encode()).hexdigest()[:12]
+
+
+def _changed_batches(load: Load, batches: DataFrame) -> DataFrame:
+    """The batches that differ from their run's newest, unless that one has seen more pages."""
+    checksum = F.xxhash64("source_file", "body").alias("checksum")
+    landing = F.lit(load.number).cast("long").alias("landing")
+    batches = batches.withColumn("edition", F.struct("captured_pages", landing, checksum))
+    if load.is_empty(PAYLOADS):
+        return batches
+    newest = (
+        load.read(PAYLOADS)
+        .where(F.col("feed") == feeds.EVENTS)
+        .groupBy("run_id")
+        .agg(F.max("edition").alias("stored"))
     )
-    judged = join_lookup(payloads, materialize(contested), name)
-    return judged.where(F.isnull("winner") | (F.col("winner") == claim)).drop("winner")
+    more_pages = F.col("captured_pages") - F.col("stored.captured_pages")
+    differs = F.col("edition.checksum") != F.col("stored.checksum")
+    is_news = F.isnull("stored") | (more_pages > 0) | (more_pages == 0) & differs
+    return join_lookup(batches, newest, ["run_id"]).where(is_news).drop("stored")
 
 
 def _dated(rows: DataFrame) -> DataFrame:

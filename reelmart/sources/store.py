@@ -7,6 +7,9 @@ small JSON file that lists the current folders of every table. Readers follow th
     {root}/{table}/load=000000007-refresh-0602/[date=2025-06-01/]part-*.parquet
     {root}/_releases/000000007.json
 
+A table of partial aggregates names the *fold* that combines them. A load then only appends its own
+aggregates, so it costs what it adds, and readers fold the partitions that are in several pieces.
+
 A store takes one load at a time; of two that overlap, the second to finish fails to publish.
 """
 
@@ -14,12 +17,15 @@ import json
 import re
 import uuid
 from collections import defaultdict
-from collections.abc import Collection, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Collection, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager, suppress
 from dataclasses import asdict, dataclass, field
 from datetime import date
 from functools import cached_property
 
+from py4j.protocol import Py4JJavaError
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -35,6 +41,9 @@ MAX_PIECES = 32
 # Spark's folder name for a null partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# Holds the number of a recent release, from which the latest is found without listing them all.
+_HINT = "_releases/recent"
+
 
 @dataclass(frozen=True)
 class Table:
@@ -43,6 +52,8 @@ class Table:
     name: str
     schema: str
     partition_by: tuple[str, ...] = ()
+    #: Combines the rows of several appends into what one load of all their input would give.
+    fold: Callable[[DataFrame], DataFrame] | None = None
 
     @cached_property
     def columns(self) -> list[str]:
@@ -67,8 +78,12 @@ class TableStore:
 
     def release(self) -> Release:
         """The latest release; release 0 is the empty store."""
-        name = self.root.last("_releases/*.json")
-        return Release(**json.loads(self.root.read_text(name))) if name else Release()
+        number = self._recent_number()
+        while self.root.exists(_release_file(number + 1)):
+            number += 1
+        if not number:
+            return Release()
+        return Release(**json.loads(self.root.read_text(_release_file(number))))
 
     def read(self, table: Table, partitions: Collection[Partition] | None = None) -> DataFrame:
         """A table as last published, or some of its partitions. Later loads do not affect it."""
@@ -81,13 +96,17 @@ class TableStore:
         folders = release.folders.get(table.name, [])
         if partitions is not None:
             folders = _holding(folders, partitions)
-        return self.read_folders(table, folders)
+        return self._read_folded(table, folders)
 
     def compare(self, table: Table, earlier: Release) -> tuple[DataFrame, DataFrame, DataFrame]:
-        """The parts of a table that loads since ``earlier`` removed, wrote, and left alone."""
-        was, now = (set(state.folders.get(table.name, [])) for state in (earlier, self.release()))
-        parts = (was - now, now - was, was & now)
-        return tuple(self.read_folders(table, folders) for folders in parts)
+        """The partitions that changed since ``earlier`` as they were and are, and all others."""
+        was, now = (_pieces(state.folders.get(table.name, [])) for state in (earlier, self.release()))
+        changed = {name for name in was | now if was.get(name) != now.get(name)}
+        parts = [(was, changed), (now, changed), (now, now.keys() - changed)]
+        return tuple(
+            self._read_folded(table, [folder for name in names for folder in pieces.get(name, [])])
+            for pieces, names in parts
+        )
 
     def has_published(self, writer: str, run_id: str) -> bool:
         """Whether ``run_id`` is the run that ``writer`` last published."""
@@ -131,6 +150,22 @@ class TableStore:
         paths = sorted(f"{base}/{folder}" for folder in folders)
         return reader.option("basePath", base).parquet(*paths).select(*table.columns)
 
+    def _read_folded(self, table: Table, folders: Collection[str]) -> DataFrame:
+        scattered = {f for group in _pieces(folders).values() if len(group) > 1 for f in group}
+        if not (table.fold and scattered):
+            return self.read_folders(table, folders)
+        folded = table.fold(self.read_folders(table, scattered)).select(*table.columns)
+        whole = set(folders) - scattered
+        return folded.union(self.read_folders(table, whole)) if whole else folded
+
+    def _recent_number(self) -> int:
+        # The hint is rewritten in place, so it can be missing, half written or out of date.
+        with suppress(Py4JJavaError, ValueError):
+            if self.root.exists(_release_file(number := int(self.root.read_text(_HINT)))):
+                return number
+        names = self.root.glob("_releases/*.json")
+        return int(re.search(r"\d+", names[-1])[0]) if names else 0
+
 
 class Load:
     """One set of changes to a store. It writes each table at most once, and sees its own writes."""
@@ -142,10 +177,15 @@ class Load:
         self._store = store
         self._release = store.release()
         self._release.number += 1
+        self.number = self._release.number
         self._release.last_runs[writer] = run_id
         self._folder = f"load={self._release.number:09d}-{writer}-{run_id}"
         self._written: set[str] = set()
 
+    def has(self, table: Table) -> bool:
+        """Whether the store keeps ``table``, with or without rows."""
+        return table.name in self._release.folders
+
     def is_empty(self, table: Table) -> bool:
         """Whether nothing has been written to ``table`` yet."""
         return not self._folders(table)
@@ -154,16 +194,28 @@ class Load:
         """A table, or some of its partitions, with this load's changes so far."""
         return self._store.scan(table, self._release, partitions)
 
+    def location(self, table: Table) -> str:
+        """The folder to which this load writes ``table``."""
+        return self._store.root / f"{table.name}/{self._folder}"
+
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add ``rows``. A partition that many appends have left in pieces is merged on the way."""
-        pieces = defaultdict(list)
-        for folder in self._folders(table):
-            pieces[folder.partition("/")[2]].append(folder)
         crowded = [
-            folder for group in pieces.values() if len(group) >= MAX_PIECES for folder in group
+            folder
+            for group in _pieces(self._folders(table)).values()
+            if len(group) >= MAX_PIECES
+            for folder in self._smaller_pieces(table, group)
         ]
-        merged = self._store.read_folders(table, crowded).unionByName(rows.select(*table.columns))
-        self._swap(table, crowded, merged)
+        if crowded:
+            rows = self._store.read_folders(table, crowded).union(rows.select(*table.columns))
+            rows = table.fold(rows) if table.fold else rows
+        self._swap(table, crowded, rows)
+
+    def replace_all(self, tables: Mapping[Table, DataFrame]) -> None:
+        """``replace`` for several whole tables, which are written side by side."""
+        replace = inheritable_thread_target(self._store.spark)(self.replace)
+        with ThreadPoolExecutor(len(tables)) as pool:
+            list(pool.map(replace, tables.keys(), tables.values()))
 
     def replace(
         self, table: Table, rows: DataFrame, partitions: Collection[Partition] | None = None
@@ -176,14 +228,23 @@ class Load:
         """Make the changes visible, all at once."""
         if self._written:
             self._store.root.create_text(
-                f"_releases/{self._release.number:09d}.json",
+                _release_file(self.number),
                 json.dumps(asdict(self._release), indent=1),
                 draft=f"_releases/{self._folder}.draft",
             )
+            self._store.root.write_bytes(_HINT, str(self.number).encode())
 
     def _folders(self, table: Table) -> list[str]:
         return self._release.folders.get(table.name, [])
 
+    def _smaller_pieces(self, table: Table, folders: list[str]) -> list[str]:
+        """All but the pieces that outweigh the smaller ones together, so big ones are left alone."""
+        sizes = {folder: self._store.root.size(f"{table.name}/{folder}") for folder in folders}
+        pieces = sorted(folders, key=sizes.get)
+        while len(pieces) > 2 and sizes[pieces[-1]] > sum(map(sizes.get, pieces[:-1])):
+            pieces.pop()
+        return pieces
+
     def _swap(self, table: Table, old: Collection[str], rows: DataFrame) -> None:
         kept = set(self._folders(table)).difference(old)
         self._release.folders[table.name] = sorted([*kept, *self._write(table, rows)])
@@ -209,6 +270,18 @@ def open_store(spark: SparkSession, root: str | None) -> TableStore:
     return TableStore(spark, output_or_fresh(spark, root))
 
 
+def _release_file(number: int) -> str:
+    return f"_releases/{number:09d}.json"
+
+
+def _pieces(folders: Collection[str]) -> dict[str, list[str]]:
+    """The folders of each partition."""
+    pieces = defaultdict(list)
+    for folder in folders:
+        pieces[folder.partition("/")[2]].append(folder)
+    return dict(pieces)
+
+
 def _holding(folders: list[str], partitions: Collection[Partition]) -> list[str]:
     names = {_NULL_PARTITION if value is None else str(value) for value in partitions}
     return [folder for folder in folders if folder.rpartition("=")[2] in names]

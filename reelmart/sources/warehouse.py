@@ -1,15 +1,17 @@
-"""The star schema as stored tables: rebuilding them in full, and naming them for SQL."""
+"""The warehouse as a whole: rebuilding it, merging new files into it, and naming it for SQL."""
 
-from collections.abc import Callable
+import hashlib
+import uuid
+from collections.abc import Callable, Iterable
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from reelmart.feeds import Feeds
-from reelmart.operators.dimensions import dim_media, dim_visitor
-from reelmart.operators.facts import fact_media_engagement
-from reelmart.sources.store import Table, TableStore
+from reelmart.sources import increments
+from reelmart.sources.store import Release, Table, TableStore
 
+# The star as its readers see it. These are stored only as the copies that a catalog points to.
 DIM_MEDIA = Table(
     "dim_media",
     """media_id string, title string, url string, channel string, created_at string,
@@ -21,12 +23,19 @@ FACT = Table(
     "fact_media_engagement",
     """media_id string, visitor_id string, date date, play_count bigint, play_rate double,
     total_watch_time double, watched_percent_event double, watched_percent_media double""",
+    partition_by=("date",),
 )
 STAR_TABLES = (DIM_MEDIA, DIM_VISITOR, FACT)
 
 SKIPPED_FILES = Table("skipped_files", "path string, reason string")
 STAR_CHECKS = Table("star_checks", "check_name string, violations bigint")
 
+_STATE = (increments.MEDIA_STATE, increments.VISITOR_STATE, increments.DAILY_PLAYS)
+
+
+class NotAWarehouseError(ValueError):
+    """A store holds tables, but not those from which the star is read."""
+
 
 class Star(NamedTuple):
     """The three tables, in the order of ``STAR_TABLES``."""
@@ -40,15 +49,13 @@ class Star(NamedTuple):
         return {table.name: rows for table, rows in zip(STAR_TABLES, self)}
 
 
-def build_star(source: Feeds) -> Star:
-    """The star schema of the feeds, not yet computed."""
-    fact = fact_media_engagement(source.events, source.stats, source.engagement)
-    return Star(
-        dim_media(source.metadata, source.stats),
-        dim_visitor(source.events),
-        # This needs no shuffle, and lets a filter on dates skip most of each Parquet file.
-        fact.sortWithinPartitions("date"),
-    )
+def input_version(frames: Iterable[DataFrame]) -> str:
+    """A digest of the names of the files that ``frames`` read. Landed files never change.
+
+    Nothing tells whether rows that come from no file are the same, so their version is always new.
+    """
+    files = sorted({file for rows in frames for file in rows.inputFiles()})
+    return hashlib.sha256("\n".join(files or [uuid.uuid4().hex]).encode()).hexdigest()[:12]
 
 
 def refresh(
@@ -56,51 +63,113 @@ def refresh(
     source: Feeds,
     refresh_id: str | None = None,
     *,
+    version: str | None = None,
     skipped: DataFrame | None = None,
     on_written: Callable[[str], None] | None = None,
 ) -> Star:
     """Rebuild the three tables, publish them together, and return them as stored.
 
-    Readers see the old tables until all three new ones are complete. A refresh that was stopped
-    goes on from its last finished table when it is given the same ``refresh_id``, and one that had
-    already been published is not done again. ``skipped`` files are recorded along with the tables.
-    ``on_written`` is told each table's name as it is finished.
+    Readers see the old tables until all three new ones are complete. Under the same ``refresh_id``
+    and the same ``version`` of the input, by default ``input_version``, a stopped refresh keeps its
+    finished tables and a published one is not done again. If files have arrived meanwhile, it
+    starts over. ``skipped`` files are recorded along with the tables. With ``on_written``, the
+    tables are written in turn, and it is told each one's name.
     """
-    if not (refresh_id and warehouse.has_published("refresh", refresh_id)):
-        with warehouse.load("refresh", refresh_id) as load:
-            for table, rows in zip(STAR_TABLES, build_star(source)):
-                load.replace(table, rows)
-                if on_written:
-                    on_written(table.name)
-            if skipped is not None:
-                load.replace(SKIPPED_FILES, skipped)
+    run_id = refresh_id and f"{refresh_id}.{version or input_version(source)}"
+    if run_id and warehouse.has_published("refresh", run_id):
+        return read_star(warehouse)
+    parts = [
+        increments.media_tables(source.metadata, source.stats),
+        increments.visitor_tables(source.events),
+        increments.fact_tables(source.events, source.stats, source.engagement),
+    ]
+    if skipped is not None:
+        parts[-1][SKIPPED_FILES] = skipped
+    with warehouse.load("refresh", run_id) as load:
+        if on_written:
+            for table, part in zip(STAR_TABLES, parts):
+                load.replace_all(part)
+                on_written(table.name)
+        else:
+            load.replace_all({table: rows for part in parts for table, rows in part.items()})
     return read_star(warehouse)
 
 
+def merge(
+    warehouse: TableStore,
+    events: DataFrame,
+    stats: DataFrame,
+    engagement: DataFrame,
+    metadata: Callable[[], DataFrame],
+) -> None:
+    """Merge the files that the warehouse lacks into the fact, and into the dimensions that it has.
+
+    ``metadata`` is called only if there is a media dimension.
+    """
+    require_warehouse(warehouse.release())
+    with warehouse.load("merge") as load:
+        increments.merge_event_files(load, events)
+        increments.upsert_measures(load, stats, engagement)
+        if load.has(increments.MEDIA_STATE):
+            increments.upsert_media(load, metadata(), stats)
+
+
+def require_warehouse(release: Release) -> None:
+    """Raise if ``release`` has tables but no part of a star, as a load there would start anew."""
+    names = release.folders.keys()
+    if names and not names & {table.name for table in (*_STATE, increments.MEASURE_STATE)}:
+        raise NotAWarehouseError(f"Refresh this store first; it holds only {', '.join(names)}")
+
+
 def read_star(warehouse: TableStore) -> Star:
-    """The three tables, all from the latest release."""
+    """The three tables, all from the latest release, whichever jobs wrote them."""
     release = warehouse.release()
-    return Star(*(warehouse.scan(table, release) for table in STAR_TABLES))
+    require_warehouse(release)
+    return Star(
+        increments.read_dim_media(warehouse, release),
+        increments.read_dim_visitor(warehouse, release),
+        increments.read_fact(warehouse, release),
+    )
 
 
-def register_star(warehouse: TableStore, database: str | None = None) -> list[str]:
-    """Make the three tables available to SQL, and return the names to use.
+def register_star(
+    warehouse: TableStore, database: str | None = None, star: Star | None = None
+) -> list[str]:
+    """Make the three tables available to SQL as they are now, and return the names to use.
 
     Without ``database`` they are views of this session. With it they are external tables in that
-    database of the catalog, which other sessions and SQL engines can query too.
+    database of the catalog, over plain copies that other sessions and SQL engines can read too.
+    ``star`` saves reading the tables again if the caller has just done so.
     """
-    spark, release = warehouse.spark, warehouse.release()
+    spark, star = warehouse.spark, star or read_star(warehouse)
     if database is None:
-        for table in STAR_TABLES:
-            warehouse.scan(table, release).createOrReplaceTempView(table.name)
-        return [table.name for table in STAR_TABLES]
+        for name, rows in star.by_name().items():
+            rows.createOrReplaceTempView(name)
+        return list(star.by_name())
 
+    with warehouse.load("catalog") as load:
+        load.replace_all(dict(zip(STAR_TABLES, star)))
     spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", {"name": database})
     names = [f"{database}.{table.name}" for table in STAR_TABLES]
     for name, table in zip(names, STAR_TABLES):
-        (folder,) = release.folders[table.name]
-        arguments = {"name": name, "path": warehouse.root / f"{table.name}/{folder}"}
+        stored = f"{name}_by_date" if table.partition_by else name
+        arguments = {"name": stored, "path": load.location(table)}
+        layout = "".join(f"PARTITIONED BY ({column})" for column in table.partition_by)
         create = f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({table.schema}) USING parquet"
-        spark.sql(f"{create} LOCATION :path", arguments)
+        spark.sql(f"{create} {layout} LOCATION :path", arguments)
         spark.sql("ALTER TABLE IDENTIFIER(:name) SET LOCATION :path", arguments)
+        if table.partition_by:
+            _renew_partitions(spark, stored)
+            # A catalog lists partition columns last, so a view restores their order.
+            columns = f"SELECT {', '.join(table.columns)} FROM `{database}`.{table.name}_by_date"
+            spark.sql(f"CREATE OR REPLACE VIEW `{database}`.{table.name} AS {columns}")
     return names
+
+
+def _renew_partitions(spark: SparkSession, name: str) -> None:
+    """Make an external table's partitions those under its new location. No file is touched."""
+    named = {"name": name}
+    listed = spark.sql("SHOW PARTITIONS IDENTIFIER(:name)", named).collect()
+    if specs := ["PARTITION ({} = '{}')".format(*row[0].split("=")) for row in listed]:
+        spark.sql(f"ALTER TABLE IDENTIFIER(:name) DROP {', '.join(specs)}", named)
+    spark.sql("ALTER TABLE IDENTIFIER(:name) RECOVER PARTITIONS", named)

@@ -11,12 +11,17 @@ from reelmart.operators.snapshots import current_metadata
 from reelmart.schemas import INPUT_TABLES
 from reelmart.scratch import materialize
 from reelmart.sources.inputs import read_table
-from reelmart.sources.merging import append_missing, cached, distinct_partitions, fold_in
-from reelmart.sources.store import Load, Partition, Table
+from reelmart.sources.merging import append_missing
+from reelmart.sources.store import Load, Table
 from reelmart.streaming.runner import StreamJob
 
 EVENT_IDENTITY = ("event_key", "media_id", "visitor_key", "received_at")
 
+
+def _dated(periods: DataFrame) -> DataFrame:
+    return periods.withColumn("period_date", utc_date(F.col("period_start")))
+
+
 UNIQUE_EVENTS = Table(
     "unique_events",
     """event_key string, media_id string, visitor_key string, received_at string,
@@ -28,6 +33,7 @@ CHANNEL_PERIODS = Table(
     """channel string, period_start timestamp, plays bigint, share_sum double, share_count bigint,
     period_date date""",
     partition_by=("period_date",),
+    fold=lambda periods: _dated(activity.fold_channel_periods(periods)),
 )
 SET_ASIDE_EVENTS = Table(
     "set_aside_events", f"{INPUT_TABLES['view_events']}, reason string", partition_by=("reason",)
@@ -35,8 +41,8 @@ SET_ASIDE_EVENTS = Table(
 SESSIONS = Table(
     "sessions",
     """visitor_id string, session_start timestamp, session_end timestamp, plays bigint,
-    max_percent_viewed double, end_date date""",
-    partition_by=("end_date",),
+    max_percent_viewed double""",
+    fold=journeys.fold_sessions,
 )
 
 
@@ -70,17 +76,11 @@ def stream_channel_activity(
     metadata = read_table(spark, data_dir, "media_metadata")
     channels = materialize(current_metadata(metadata, channel=F.col("project.name")))
 
-    def dated(periods: DataFrame) -> DataFrame:
-        return periods.withColumn("period_date", utc_date(F.col("period_start")))
-
-    def fold(periods: DataFrame) -> DataFrame:
-        return dated(activity.fold_channel_periods(periods))
-
     def add_batch(load: Load, events: DataFrame) -> None:
         judged = activity.with_set_aside_reason(events)
         load.append(SET_ASIDE_EVENTS, judged.where(F.col("reason").isNotNull()))
         periods = activity.channel_periods(judged.where(F.isnull("reason")), channels)
-        fold_in(load, CHANNEL_PERIODS, dated(periods), fold)
+        load.append(CHANNEL_PERIODS, _dated(periods))
 
     job = StreamJob("channel_activity", spark, data_dir, output_dir, **options)
     job.run(job.source("view_events"), add_batch)
@@ -91,36 +91,14 @@ def stream_channel_activity(
 def stream_visitor_sessions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, **options
 ) -> DataFrame:
-    """Keep viewing sessions current, merging stored sessions when a late event bridges them."""
-    job = StreamJob("visitor_sessions", spark, data_dir, output_dir, **options)
-    job.run(job.source("view_events"), _extend_sessions)
-    return job.store.read(SESSIONS).drop("end_date")
-
+    """Keep viewing sessions current, merging stored sessions when a late event bridges them.
 
-def _extend_sessions(load: Load, events: DataFrame) -> None:
-    """Fold a batch into the partitions that hold a session near one of its days."""
-    pieces = _with_end_date(journeys.session_pieces(events).drop("slot"))
-    if load.is_empty(SESSIONS):
-        load.replace(SESSIONS, _with_end_date(journeys.fold_sessions(pieces)))
-        return
-
-    with cached(pieces):
-        days = distinct_partitions(pieces, "end_date")
-        if not days:
-            return
-        touched = {*days, *distinct_partitions(_near(load.read(SESSIONS), days), "end_date")}
-        merged = journeys.fold_sessions(load.read(SESSIONS, touched).unionByName(pieces))
-        load.replace(SESSIONS, _with_end_date(merged), touched)
-
-
-def _near(sessions: DataFrame, days: list[Partition]) -> DataFrame:
-    """The sessions that come within a day of one of ``days``, however much later they end."""
-    dates = F.lit(days).cast("array<date>")
-    first, last = F.date_sub(utc_date(F.col("session_start")), 1), F.date_add("end_date", 1)
-    # The first condition follows from the second, but lets Spark skip all older partitions.
-    recent = sessions.where(last >= F.array_min(dates))
-    return recent.where(F.exists(dates, lambda day: day.between(first, last)))
+    A batch writes only its own sessions. Those that meet are merged on read and on compaction.
+    """
 
+    def add_batch(load: Load, events: DataFrame) -> None:
+        load.append(SESSIONS, journeys.fold_sessions(journeys.session_pieces(events).drop("slot")))
 
-def _with_end_date(sessions: DataFrame) -> DataFrame:
-    return sessions.withColumn("end_date", utc_date(F.col("session_end")))
+    job = StreamJob("visitor_sessions", spark, data_dir, output_dir, **options)
+    job.run(job.source("view_events"), add_batch)
+    return job.store.read(SESSIONS)

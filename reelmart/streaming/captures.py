@@ -1,19 +1,26 @@
 """Streams over what the poller brings in. ``options`` are those of ``StreamJob``."""
 
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelmart import feeds
 from reelmart.functions.times import utc_date
-from reelmart.operators.frames import union_all
+from reelmart.operators.frames import union_all, where_filled
 from reelmart.operators.responses import RESPONSE_KEY
 from reelmart.operators.snapshots import pair_with_engagement, stamped
 from reelmart.sources import raw_zone
-from reelmart.sources.merging import distinct_partitions
-from reelmart.sources.store import Load, Partition, Table
+from reelmart.sources.merging import cached, distinct_partitions
+from reelmart.sources.store import Load, Table
 from reelmart.streaming.runner import StreamJob
 
+
+def _fold_pairs(pairs: DataFrame) -> DataFrame:
+    """Drop the unpaired row of statistics whose partner came later."""
+    partner = F.max("engagement_file").over(Window.partitionBy("stamp_date", "stats_file"))
+    stays = F.isnotnull("engagement_file") | partner.isNull()
+    return pairs.withColumn("stays", stays).where("stays").drop("stays")
+
+
 SEEN_SNAPSHOTS = Table(
     "seen_snapshots",
     """feed string, source_file string, media_id string, stamp timestamp, play_count bigint,
@@ -25,6 +32,7 @@ SNAPSHOT_PAIRS = Table(
     """stats_file string, engagement_file string, media_id string, play_count bigint,
     stats_engagement double, feed_engagement double, stamp_date date""",
     partition_by=("stamp_date",),
+    fold=_fold_pairs,
 )
 
 
@@ -61,22 +69,19 @@ def stream_pair_snapshots(
 
 
 def _pair_up(load: Load, snapshots: DataFrame) -> None:
-    """Remember the new snapshots, and work out the pairs of the days that they can affect."""
-
-    def days_around(*offsets: int) -> list[Partition]:
-        nearby = F.array(*(F.date_add("stamp_date", offset) for offset in offsets))
-        return distinct_partitions(snapshots, F.explode(nearby))
-
-    def seen(feed: str, days: list[Partition]) -> DataFrame:
-        return load.read(SEEN_SNAPSHOTS, days).where(F.col("feed") == feed)
-
-    load.append(SEEN_SNAPSHOTS, snapshots)
-    # A poll can run over midnight, so a partner may be of the day after its statistics.
-    stats_days, partner_days = days_around(-1, 0), days_around(-1, 0, 1)
-    pairs = pair_with_engagement(
-        seen(feeds.STATS, stats_days), seen(feeds.ENGAGEMENT, partner_days)
-    )
-    load.replace(SNAPSHOT_PAIRS, _with_stamp_date(pairs), stats_days)
+    """Remember the new snapshots, and append the pairs that one of them is in."""
+    is_stats = F.col("feed") == feeds.STATS
+    with cached(snapshots):
+        # A poll can run over midnight, so a partner may be of the day after its statistics.
+        nearby = F.array(*(F.date_add("stamp_date", offset) for offset in (-1, 0, 1)))
+        seen = load.read(SEEN_SNAPSHOTS, distinct_partitions(snapshots, F.explode(nearby)))
+        of_new_stats = pair_with_engagement(
+            snapshots.where(is_stats), seen.union(snapshots).where(~is_stats)
+        )
+        of_earlier_stats = pair_with_engagement(seen.where(is_stats), snapshots.where(~is_stats))
+        pairs = of_new_stats.union(where_filled(of_earlier_stats, "engagement_file"))
+        load.append(SEEN_SNAPSHOTS, snapshots)
+        load.append(SNAPSHOT_PAIRS, _with_stamp_date(pairs))
 
 
 def _with_stamp_date(rows: DataFrame) -> DataFrame:

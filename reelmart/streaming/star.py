@@ -1,4 +1,9 @@
-"""Streams that keep the star schema's tables current. ``options`` are those of ``StreamJob``."""
+"""Streams that keep the warehouse current. ``options`` are those of ``StreamJob``.
+
+The folder may be that of a full refresh or of the incremental jobs, as long as they take turns.
+"""
+
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,14 +17,15 @@ def stream_daily_fact(
 ) -> DataFrame:
     """Keep the daily fact current as event files arrive, however late their events are.
 
-    The snapshot tables are static: the videos' measures are taken from them at each start.
+    The snapshot tables are static: the videos' measures are taken from them at each start. Files
+    that a refresh, merge or backfill has counted are skipped.
     """
     job = StreamJob("daily_fact", spark, data_dir, output_dir, **options)
     with job.store.load("measures") as load:
         increments.upsert_measures(
             load, *read_tables(spark, data_dir, "media_stats", "media_engagement")
         )
-    job.run(job.source("view_events"), increments.add_plays)
+    job.run(job.source("view_events"), partial(increments.merge_event_files, streamed=True))
     return increments.read_fact(job.store)
 
 
@@ -38,4 +44,4 @@ def stream_latest_stats(
     """Keep each video's latest statistics current as snapshots arrive, in any order."""
     job = StreamJob("latest_stats", spark, data_dir, output_dir, **options)
     job.run(job.source("media_stats"), increments.add_stats)
-    return increments.read_latest_stats(job.store)
+    return job.store.read(increments.LATEST_STATS)

@@ -2,6 +2,7 @@
 
 import math
 import random
+from itertools import combinations
 from collections import defaultdict
 
 import pytest
@@ -161,3 +162,29 @@ def test_similar_audiences_larger_than_the_sample(spark):
     assert_similar_pairs(
         tuples_of(overlap.similar_audiences(frame(spark, "view_events", rows), tile_rows=2)), exact
     )
+
+
+def test_a_small_audience_inside_a_large_one_is_found(spark):
+    viewers = spark.range(400 * 3_400).selectExpr("id div 3400 AS pair", "id % 3400 AS n", "id")
+    events = viewers.selectExpr(
+        "string(id) AS visitor_key",
+        "explode(slice(array(concat(pair, 'large'), concat(pair, 'small')), 1, if(n < 1030, 2, 1)))"
+        " AS media_id",
+    )
+    exact = {(f"{pair}large", f"{pair}small"): 1_030 / 3_400 for pair in range(400)}
+    assert_similar_pairs(tuples_of(overlap.similar_audiences(events, min_viewers=1_001)), exact)
+
+
+def test_busy_visitors_make_few_rows_in_the_pair_join(spark):
+    rng = random.Random(4)
+    viewers = {f"m{video:04d}": set(rng.sample(range(40), 6)) for video in range(1_500)}
+    rows = [{"media_id": m, "visitor_key": str(v)} for m, group in viewers.items() for v in group]
+    members = frame(spark, "media_id string, visitor_key string", rows)
+    exact = {
+        (a, b, len(viewers[a] & viewers[b]))
+        for a, b in combinations(viewers, 2)
+        if len(viewers[a] & viewers[b]) >= 5
+    }
+    found = overlap.shared_audiences(members)
+    assert tuples_of(found, "media_a", "media_b", "shared_viewers") == exact
+    assert overlap.meetings(members, overlap.audience_heads(members, 5), 5, 256).count() < len(rows)

@@ -5,15 +5,20 @@ from datetime import date
 
 import pytest
 
+from reelmart.feeds import Feeds
 from reelmart.plans import incremental
-from reelmart.sources import increments
+from reelmart.plans.warehouse import adhoc_star_sql, validate_star
+from reelmart.sources import increments, warehouse
+from reelmart.sources.inputs import read_feeds
 from reelmart.sources.store import TableStore
 from reelmart.specs import spec
+from reelmart.streaming.star import stream_daily_fact
 from tests.support import (
     add_file,
     assert_same_rows,
     expected_rows,
     rows_of,
+    sample_dir,
     tuples_of,
     write_tables,
 )
@@ -51,7 +56,7 @@ def test_overlapping_loads_equal_a_full_rebuild(spark, awkward_dir, tmp_path, jo
     assert_same_rows(rows_of(again.drop("change")), expected_rows(spec(statement), awkward_dir))
 
 
-def test_a_merge_rewrites_only_the_dates_of_its_events(spark, tmp_path):
+def test_a_merge_touches_only_the_dates_of_its_events(spark, tmp_path):
     store = TableStore(spark, str(tmp_path / "out"))
     first = [
         event("04-02", "2025-04-01", percent_viewed=0.25),
@@ -164,6 +169,47 @@ def test_a_backfill_replaces_its_dates_and_no_others(spark, tmp_path):
     )
 
 
+def test_all_jobs_keep_one_warehouse(spark, awkward_dir, tmp_path):
+    folder, source = str(tmp_path), read_feeds(spark, awkward_dir)
+    earlier = Feeds(
+        source.events.where(f"source_file < '{APRIL}'"),
+        *(snapshots.where("source_file < 'b'") for snapshots in source[1:]),
+    )
+    warehouse.refresh(TableStore(spark, folder), earlier)
+    gap = dict(tuples_of(validate_star(spark, awkward_dir, folder)))["play_count_gap"]
+    assert gap == source.events.count() - earlier.events.count() > 0
+
+    incremental.backfill_fact_dates(spark, awkward_dir, folder, **WEEK)
+    incremental.merge_fact_increment(spark, awkward_dir, folder, files_from=MAY)
+    stream_daily_fact(spark, awkward_dir, folder)
+    for table in warehouse.STAR_TABLES:
+        stored = adhoc_star_sql(spark, "not read", folder, sql=f"FROM {table.name} SELECT *")
+        assert_same_rows(rows_of(stored), expected_rows(spec(table.name), awkward_dir))
+    one_day = spark.sql("SELECT * FROM fact_media_engagement WHERE date = '2025-04-08'")
+    assert "PartitionFilters: [isnotnull(date" in one_day._jdf.queryExecution().toString()
+
+
+def test_a_store_that_is_no_warehouse_is_refused(spark, awkward_dir, tmp_path):
+    with TableStore(spark, str(tmp_path)).load("other") as load:
+        load.replace(warehouse.STAR_CHECKS, load.read(warehouse.STAR_CHECKS))
+    for job in (incremental.merge_fact_increment, validate_star):
+        with pytest.raises(warehouse.NotAWarehouseError):
+            job(spark, awkward_dir, str(tmp_path))
+
+
+def test_a_small_load_writes_little(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path / "out"))
+    warehouse.refresh(store, read_feeds(spark, sample_dir("sf0.01")))
+    before = store.release().folders
+    late = [event("06-02", f"2025-05-{20 + n % 10}", f"v{n}") for n in range(100)]
+    data_dir = write_tables(tmp_path / "late", view_events=late)
+    incremental.merge_fact_increment(spark, data_dir, store.root.path)
+    for table in (increments.DAILY_PLAYS, increments.VISITOR_STATE):
+        was, now = set(before[table.name]), set(store.release().folders[table.name])
+        assert was < now
+        assert store.read_folders(table, now - was).count() == 100
+
+
 def test_a_backfill_refuses_an_empty_range(spark, awkward_dir):
     with pytest.raises(ValueError):
         incremental.backfill_fact_dates(spark, awkward_dir, first=WEEK["last"], last=WEEK["first"])

@@ -4,10 +4,11 @@ import json
 
 import pytest
 
-from reelmart.operators import pages
+from reelmart.operators import pages, polling, responses
 from reelmart.plans import ingestion
 from reelmart.plans.warehouse import captures_to_report
 from reelmart.sources import raw_zone
+from reelmart.sources.inputs import read_tables
 from reelmart.sources.store import Load, TableStore
 from reelmart.specs import spec
 from tests.support import (
@@ -113,6 +114,48 @@ def test_a_batch_is_cut_mid_page_and_keeps_unknown_fields(spark):
         pages.event_batches(captured, event_limit=0)
 
 
+def test_a_run_keeps_one_batch_as_its_pages_arrive_and_its_limit_changes(spark, tmp_path):
+    events = [{"event_key": str(number)} for number in range(6)]
+    first, second = page(1, 1, events[:3]), page(1, 2, events[3:])
+    second["fetched_at"] = utc("2025-06-03T00:00:01")
+
+    def land(name: str, captured: list[dict], limit: int | None) -> set[tuple]:
+        data_dir = write_tables(tmp_path / name, event_pages=captured)
+        landed = ingestion.land_event_batches(
+            spark, data_dir, str(tmp_path / "zone"), event_limit=limit
+        )
+        return tuples_of(landed.groupBy("source_file").count())
+
+    final_name = "all_events_2025-06-03T00-00-01.json"
+    assert land("early", [first], 100) == {("all_events_2025-06-02T10-00-00.json", 3)}
+    assert land("cut", [first, second], 2) == {(final_name, 2)}
+    assert land("whole", [first, second], None) == {(final_name, 6)}
+    assert land("stale", [first], None) == {(final_name, 6)}
+
+
+def test_the_log_has_only_the_listed_runs(spark, tmp_path):
+    for run_id in (1, 2):
+        run = {"run_id": run_id, "started_at": utc("2025-06-02T10:00:00"), "media_ids": "a"}
+        data_dir = write_tables(tmp_path / str(run_id), poll_runs=[run])
+        log = ingestion.ingest_poll_runs(spark, data_dir, str(tmp_path / "zone"))
+    assert tuples_of(log, "run_id") == {(2,)}
+
+
+def test_landing_and_logging_check_no_body_again(spark, awkward_dir):
+    runs, *captures = read_tables(spark, awkward_dir, "poll_runs", "api_responses", "event_pages")
+    with raw_zone.judged(*captures) as (answers, event_pages):
+        for rows in (
+            polling.run_log(runs, answers, event_pages),
+            responses.accepted_responses(answers),
+            responses.rejected_responses(answers),
+            pages.event_batches(event_pages),
+        ):
+            leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+            kinds = [leaves.apply(n).nodeName() for n in range(leaves.size())]
+            scans = [n for n, kind in enumerate(kinds) if kind != "InMemoryRelation"]
+            assert not any("body" in leaves.apply(n).schema().names() for n in scans)
+
+
 def test_a_very_long_run_is_numbered_across_blocks(spark):
     captured = (
         spark.range(1, 25_001)

@@ -1,5 +1,7 @@
 """Every job with an exact result, held against the plain SQL statement of that result."""
 
+from pathlib import Path
+
 import pytest
 
 from reelmart.plans import (
@@ -15,12 +17,13 @@ from reelmart.plans import (
 )
 from reelmart.specs import spec
 from reelmart.streaming import activity, captures, star
-from tests.support import assert_same_rows, expected_rows, rows_of
+from tests.support import assert_same_rows, expected_rows, rows_of, sample_dir
 
 JOBS = [
     (ingestion.land_media_snapshots, "landed_snapshots"),
     (ingestion.land_event_batches, "landed_events"),
     (ingestion.ingest_poll_runs, "run_log"),
+    (ingestion.land_complete_captures, "complete_captures"),
     (ingestion.expand_requests, "requests"),
     (ingestion.decode_stats_responses, "stats_responses"),
     (ingestion.decode_metadata_responses, "metadata_responses"),
@@ -54,6 +57,7 @@ JOBS = [
     (warehouse.refresh_star, "star_row_counts"),
     (warehouse.validate_star, "star_checks"),
     (warehouse.adhoc_star_sql, "channel_by_country"),
+    (warehouse.load_coverage_report, "load_coverage"),
     (warehouse.human_viewer_report, "human_viewer_report"),
     (incremental.upsert_dim_media, "upserted_dim_media"),
     (quality.orphan_media_report, "orphan_media"),
@@ -100,6 +104,13 @@ JOBS = [
     (activity.stream_visitor_sessions, "session_spans"),
 ]
 
+STORING_JOBS = [
+    (job, statement)
+    for job, statement in JOBS
+    if job.__module__ in (tables.__name__, warehouse.__name__, incremental.__name__)
+    or job in (ingestion.ingest_poll_runs, ingestion.land_complete_captures)
+]
+
 each_job = pytest.mark.parametrize(
     ("job", "statement"), JOBS, ids=[job.__name__ for job, _ in JOBS]
 )
@@ -112,6 +123,16 @@ def test_job_matches_its_statement(spark, data_dir, job, statement):
     assert_same_rows(rows_of(job(spark, data_dir)), expected)
 
 
+@pytest.mark.parametrize(
+    ("job", "statement"), STORING_JOBS, ids=[job.__name__ for job, _ in STORING_JOBS]
+)
+def test_job_on_tables_with_nulls_and_repeated_keys(spark, job, statement):
+    odd_dir = sample_dir("odd")
+    if not Path(odd_dir).exists():
+        pytest.skip("the sample tables have no odd copy")
+    assert_same_rows(rows_of(job(spark, odd_dir)), expected_rows(spec(statement), odd_dir))
+
+
 @each_job
 def test_job_on_empty_tables(spark, empty_dir, job, statement):
     if job in (warehouse.refresh_warehouse, raw_files.parse_raw_files):

@@ -126,8 +126,39 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert files and all(scratch.shared_dir(spark).removeprefix("file:") in file for file in files)
 
 
-@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
-def test_a_cluster_must_name_its_shared_folder(master):
-    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch.shared_dir(SimpleNamespace(conf={}, sparkContext=context))
+def test_without_a_shared_folder_the_sql_warehouse_is_used(spark, tmp_path):
+    chosen = []
+    context = SimpleNamespace(
+        _jvm=spark._jvm,
+        _jsc=spark._jsc,
+        setCheckpointDir=chosen.append,
+        getCheckpointDir=lambda: chosen[0] if chosen else None,
+    )
+    session = SimpleNamespace(conf={"spark.sql.warehouse.dir": str(tmp_path)}, sparkContext=context)
+    assert scratch.shared_dir(session).startswith(f"file:{tmp_path}/scratch-")
+    assert scratch.shared_dir(session) == chosen[0]
+
+
+def test_partial_sums_fold_on_read_and_a_large_piece_is_not_rewritten(spark, store, monkeypatch):
+    monkeypatch.setattr("reelmart.sources.store.MAX_PIECES", 3)
+    totals = Table("totals", "key long, n long", fold=lambda r: r.groupBy("key").sum("n").toDF("key", "n"))
+    with store.load("test") as load:
+        load.append(totals, spark.range(0, 50_000, 1, 1).selectExpr("id AS key", "1L AS n"))
+    (base,) = store.release().folders["totals"]
+    for _ in range(3):
+        with store.load("test") as load:
+            load.append(totals, spark.range(0, 2, 1, 1).selectExpr("id AS key", "1L AS n"))
+    assert base in store.release().folders["totals"]
+    assert len(store.release().folders["totals"]) == 2
+    assert tuples_of(store.read(totals).where("key < 3")) == {(0, 4), (1, 4), (2, 1)}
+
+
+def test_the_latest_release_is_found_without_a_listing(spark, store, monkeypatch):
+    for value in range(3):
+        with store.load("test") as load:
+            load.replace(NOTES, days(spark, (value, None)))
+    store.root.write_bytes("_releases/recent", b"")
+    assert store.release().number == 3
+    store.root.write_bytes("_releases/recent", b"1")
+    monkeypatch.delattr("reelmart.sources.folders.Folder.glob")
+    assert store.release().number == 3

@@ -6,16 +6,25 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from reelmart.operators.dimensions import dim_media
+from reelmart.operators.facts import fact_media_engagement
 from reelmart.operators.quality import star_checks
 from reelmart.plans import raw_files, tables
 from reelmart.plans.ingestion import land_media_snapshots
-from reelmart.plans.warehouse import adhoc_star_sql, refresh_star, refresh_warehouse, viewer_report
-from reelmart.sources import warehouse
+from reelmart.plans.warehouse import (
+    adhoc_star_sql,
+    archive_superseded_snapshots,
+    refresh_star,
+    refresh_warehouse,
+    viewer_report,
+)
+from reelmart.sources import snapshot_archive, warehouse
 from reelmart.sources.inputs import read_feeds
 from reelmart.sources.raw_folders import read_raw_files
 from reelmart.sources.store import TableStore
 from reelmart.specs import spec
 from tests.support import (
+    add_file,
     assert_same_rows,
     expected_rows,
     frame,
@@ -183,6 +192,67 @@ def test_folders_and_a_table_of_files_read_alike(spark, tmp_path):
     )
 
 
+def test_empty_and_hidden_files_are_read_too(spark, tmp_path):
+    odd = {
+        "raw/media_stats/aaa1_2025-06-21T06-00-00.json": "",
+        "raw/media_stats/_2025-06-21T06-00-00.json": '{"play_count": 1}',
+        "raw/events/.50% é+.json": "[]",
+        "raw/events/old/empty 50%+.json": "",
+    }
+    raw_dir = write_raw_zone(tmp_path)
+    for path, body in odd.items():
+        (tmp_path / path).write_text(body)
+    usual = {f"raw/{name}": json.dumps(payload, indent=1) for name, payload in RAW_ZONE.items()}
+    assert tuples_of(read_raw_files(spark, raw_dir), "path", "body") == set((usual | odd).items())
+
+
+def test_each_feed_can_have_a_folder_of_its_own(spark, tmp_path):
+    write_raw_zone(tmp_path)
+    (tmp_path / "raw/events").rename(tmp_path / "views")
+    refresh_warehouse(spark, str(tmp_path), feed_folders="events=views/", refresh_id="night")
+    assert_expected_star(spark)
+
+
+def test_a_refresh_starts_over_if_files_arrived_while_it_was_stopped(spark, tmp_path):
+    def viewing(visitor: str) -> list[dict]:
+        return [{"source_file": visitor, **event("aaa1", visitor, "2025-06-18", 0.5)}]
+
+    def stop(table_name: str) -> None:
+        if table_name == "dim_visitor":
+            raise InterruptedError
+
+    data_dir = write_tables(tmp_path / "in", view_events=viewing("first"))
+    store = TableStore(spark, str(tmp_path / "out"))
+    with pytest.raises(InterruptedError):
+        warehouse.refresh(store, read_feeds(spark, data_dir), "night", on_written=stop)
+    add_file(data_dir, "view_events", viewing("second"))
+    star = warehouse.refresh(store, read_feeds(spark, data_dir), "night")
+    for table in (star.visitors, star.fact):
+        assert tuples_of(table, "visitor_id") == {("first",), ("second",)}
+
+
+def test_archiving_keeps_all_that_the_star_needs(spark, awkward_dir, tmp_path):
+    first, again = (
+        tuples_of(archive_superseded_snapshots(spark, awkward_dir, str(tmp_path))) for _ in range(2)
+    )
+    assert first == again
+    assert {(reason, archived) for _, _, reason, archived in first} >= {
+        ("latest", False),
+        ("superseded", True),
+    }
+    store, source = TableStore(spark, str(tmp_path)), read_feeds(spark, awkward_dir)
+    live = {feed: store.read(table) for feed, table in snapshot_archive.LIVE.items()}
+    assert len(first) == sum(rows.count() for rows in source[1:])
+    assert_same_rows(
+        rows_of(dim_media(live["media_metadata"], live["media_stats"])),
+        expected_rows(spec("dim_media"), awkward_dir),
+    )
+    assert_same_rows(
+        rows_of(fact_media_engagement(source.events, live["media_stats"], live["media_engagement"])),
+        expected_rows(spec("fact_media_engagement"), awkward_dir),
+    )
+
+
 def test_parsed_tables_give_the_same_star(spark, tmp_path):
     raw_files.parse_raw_files(spark, write_raw_zone(tmp_path / "in"), str(tmp_path / "parsed"))
     refresh_star(spark, str(tmp_path / "parsed"))
