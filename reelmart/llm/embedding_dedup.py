@@ -108,9 +108,10 @@ def near_vectors(
     components = name_components(classes.withColumn("first_id", F.col("node")), found)
     described = classes.join(linked.join(components, "node"), "node", "left")
     component_id = F.coalesce("component_id", "node", "vec_id")
+    n_links = F.coalesce("n_links", F.lit(0)) + F.coalesce(F.col("copies") - 1, F.lit(0))
     return join_lookup(vectors, described, ["embedding"]).select(
         "vec_id",
-        (F.coalesce("n_links", F.lit(0)) + F.coalesce(F.col("copies") - 1, F.lit(0))).alias("n_links"),
+        n_links.alias("n_links"),
         component_id.alias("component_id"),
         (component_id == F.col("vec_id")).alias("kept"),
     )
@@ -155,8 +156,8 @@ def _cell_members(coded: DataFrame, tile_size: int) -> DataFrame:
 
 
 def _cells(members: DataFrame) -> DataFrame:
-    own = [name for name in members.columns if name not in _CELL]
-    cells = members.repartition(*_CELL).groupBy(*_CELL).agg(F.collect_list(F.struct(*own)).alias("members"))
+    member = F.struct(*(name for name in members.columns if name not in _CELL))
+    cells = members.repartition(*_CELL).groupBy(*_CELL).agg(F.collect_list(member).alias("members"))
     return cells.where(F.size("members") > 1)
 
 
@@ -202,8 +203,8 @@ class _Cells:
             first, end = self.offsets[number : number + 2].tolist()
             codes = self._codes[self._code_offsets[first] : self._code_offsets[end]]
             codes, factors = codes.reshape(end - first, 2, -1), self._factors[first:end]
-            left, right = (np.flatnonzero(self._tiles[first:end] == t) for t in (left_tile, right_tile))
-            one, other = self._within_reach(bucket, codes, factors, left, right)
+            sides = [np.flatnonzero(self._tiles[first:end] == t) for t in (left_tile, right_tile)]
+            one, other = self._within_reach(bucket, codes, factors, sides)
             if left_tile == right_tile:
                 # Which code stands for which vector must not depend on the order of the members.
                 nodes = self.members.field("node")[first:end].to_numpy()
@@ -215,9 +216,9 @@ class _Cells:
                 yield number, slice(first, end), one, other
 
     def _within_reach(
-        self, bucket: int, codes: np.ndarray, factors: np.ndarray, left: np.ndarray, right: np.ndarray
+        self, bucket: int, codes: np.ndarray, factors: np.ndarray, sides: list[np.ndarray]
     ) -> tuple[np.ndarray, np.ndarray]:
-        threshold = self._search.threshold
+        (left, right), threshold = sides, self._search.threshold
         quantizer = quantizer_for(bucket >> _MAX_BAND_BITS, self._search.seed)
         one = quantizer.decode(codes[left], factors[left], 0)
         other = quantizer.decode(codes[right], factors[right], 1)

@@ -155,7 +155,7 @@ def fit_languages(
 
 
 def with_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """``docs`` with ``lang_pred`` and its posterior probability ``lang_score``, from ``text`` alone.
+    """``docs`` with ``lang_pred`` and its probability ``lang_score``, from ``text`` alone.
 
     Nothing is shuffled. A text that is null or has no letter is ``und`` with score 0, as is every
     text if the model knows no language. Long texts are read whole, and a tie goes to the language
@@ -192,7 +192,8 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     if len(long):
         n_cuts = (ends[long] - starts[long] - 1) // _MAX_WORD_BYTES
         steps = _MAX_WORD_BYTES * ranges(np.ones_like(n_cuts), n_cuts)
-        bounds = np.insert(bounds, np.repeat(long + 1, n_cuts), np.repeat(bounds[long], n_cuts) + steps)
+        word = np.repeat(long, n_cuts)
+        bounds = np.insert(bounds, word + 1, bounds[word] + steps)
     return binaries(data[in_word], bounds), np.searchsorted(bounds, per_text)
 
 

@@ -61,7 +61,9 @@ class _Runs(NamedTuple):
     anchor: np.ndarray
 
 
-def remove_repeats(docs: DataFrame, *, min_bytes: int = 50, shard_bytes: int = 2 << 20) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, *, min_bytes: int = 50, shard_bytes: int = 2 << 20
+) -> DataFrame:
     """Each document without the bytes of every window that a smaller ``doc_id`` also has.
 
     Texts are UTF-8 bytes, and windows are judged on the input. Returns ``doc_id``, ``n_bytes``, the
@@ -242,7 +244,8 @@ def _sightings(
         order = np.argsort(buckets.astype(np.min_scalar_type(n_buckets)), kind="stable")
         firsts = run_starts(buckets[order])
         packets = binaries(sightings[order], np.append(firsts, len(order)))
-        yield pa.record_batch({"bucket": buckets[order[firsts]].astype(np.int64), "packet": packets})
+        addresses = buckets[order[firsts]].astype(np.int64)
+        yield pa.record_batch({"bucket": addresses, "packet": packets})
 
 
 def _shared_sightings(bucket: pa.Table) -> pa.Table:

@@ -78,7 +78,8 @@ def _sort_directly(text: np.ndarray, starts: np.ndarray, depth: int) -> np.ndarr
     while len(tied) and done < depth:
         width = min((64 - int(group[-1]).bit_length()) // 8, depth - done)
         members = starts[tied]
-        keys = (group << np.uint64(8 * width)) | (words[members + done] >> np.uint64(64 - 8 * width))
+        next_bytes = words[members + done] >> np.uint64(64 - 8 * width)
+        keys = (group << np.uint64(8 * width)) | next_bytes
         by_key = np.argsort(keys)
         starts[tied], keys = members[by_key], keys[by_key]
         differs = np.concatenate([[True], keys[1:] != keys[:-1], [True]])

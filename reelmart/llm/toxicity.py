@@ -82,7 +82,7 @@ class Tokens:
     def features(self) -> pa.Array:
         """One row of features per kind and one column per distinct word, flattened.
 
-        They are the word with a closing space, and those of its prefixes that it is long enough for.
+        They are the word with a closing space, and the prefixes that it is long enough for.
         """
         lengths, missing = pc.utf8_length(self.words), pa.scalar(None, pa.string())
         prefixes = [

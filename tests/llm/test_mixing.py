@@ -67,7 +67,8 @@ def test_the_mix_meets_its_targets_and_can_be_repeated(spark, rows):
     docs = documents(spark, with_unusable_ids(rows))
     mixed = mixing.mixed_documents(docs, mix)
     assert mixed.columns == docs.columns
-    assert sorted((row["doc_id"], re.findall(WORD, row["text"])) for row in rows_of(mixed)) == sorted(
+    taken_words = [(row["doc_id"], re.findall(WORD, row["text"])) for row in rows_of(mixed)]
+    assert sorted(taken_words) == sorted(
         (doc_id, [words[doc_id][n] for n in sorted(positions)])
         for (doc_id, _), positions in passes.items()
     )

@@ -13,7 +13,8 @@ FOOTER = "\nAll rights reserved."
 def test_each_stage_does_its_part(spark, tmp_path):
     # "Grumblefizz" is a made-up insult.
     toxic = set(range(0, 240, 6))
-    texts = {n: prose(n, 150, "bcdfghklmnp") + " grumblefizz" * 3 * (n in toxic) for n in range(240)}
+    texts = {n: prose(n, 150, "bcdfghklmnp") for n in range(240)}
+    texts |= {n: texts[n] + " grumblefizz" * 3 for n in toxic}
     texts |= {1000: texts[1], 1001: texts[1].upper()}
     rows = [{"doc_id": n, "text": t + FOOTER, "source": f"s{n % 11}"} for n, t in texts.items()]
     rows += [{"doc_id": 2000 + n, "text": text} for n, text in enumerate(ODD_TEXTS)]
