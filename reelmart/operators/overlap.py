@@ -83,7 +83,9 @@ def meetings(members: DataFrame, heads: DataFrame, min_shared: int, tile_rows: i
 def audience_heads(members: DataFrame, min_shared: int) -> DataFrame:
     """Per video that is large enough: its ``viewers``, their ``bits``, and the ``busiest`` few."""
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.hash("visitor_key"))
-    sizes = members.groupBy("media_id").agg(F.count("*").alias("viewers"), F.bit_or(bit).alias("bits"))
+    sizes = members.groupBy("media_id").agg(
+        F.count("*").alias("viewers"), F.bit_or(bit).alias("bits")
+    )
     activity = members.groupBy("visitor_key").agg(F.count("*").alias("videos"))
     ranked = top_per_key(
         join_lookup(members, activity, ["visitor_key"]),

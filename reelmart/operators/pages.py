@@ -99,7 +99,8 @@ def event_batches(pages: DataFrame, event_limit: int | None = feeds.EVENT_LIMIT)
         counted = counted.where(F.col("events_before") < event_limit)
         elements = F.slice(elements, 1, (event_limit - F.col("events_before")).cast("int"))
     by_page = F.array_sort(F.collect_list(F.struct("page", elements.alias("elements"))))
-    bodies = counted.groupBy("run_id").agg(_json_array(F.flatten(by_page["elements"])).alias("body"))
+    body = _json_array(F.flatten(by_page["elements"]))
+    bodies = counted.groupBy("run_id").agg(body.alias("body"))
     finished = pages.groupBy("run_id").agg(
         F.max("fetched_at").alias("fetched_at"), F.count_distinct("page").alias("captured_pages")
     )

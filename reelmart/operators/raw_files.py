@@ -46,7 +46,7 @@ def parse_files(files: DataFrame) -> DataFrame:
         ).alias(feed)
         for feed, schema in schemas.items()
     ]
-    return with_parsed(files, "reason", skip_reason()).drop(*schemas).select("*", *contents).drop("body")
+    return with_parsed(files, "reason", skip_reason()).select("*", *contents).drop("body")
 
 
 def parsed_feeds(parsed: DataFrame) -> feeds.Feeds:

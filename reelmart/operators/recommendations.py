@@ -89,7 +89,7 @@ def _voted_picks(watched: DataFrame, neighbours: DataFrame, offers: int) -> Data
             .where(F.col("unread") > F.coalesce("last_offer", F.lit(0)))
         )
         picks.append(without_keys(best, undecided, ["visitor_key"]))
-        pending = join_lookup(pending, undecided.select("visitor_key"), ["visitor_key"], "left_semi")
+        pending = join_lookup(pending, undecided, ["visitor_key"], "left_semi")
     return materialize(union_all(picks))
 
 

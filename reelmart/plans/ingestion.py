@@ -1,8 +1,8 @@
 """Jobs on captured API responses: landing them in the raw zone, and accounting for each poll.
 
 The landing jobs take the raw zone as ``output_dir``. They can be run again at any time, over the
-same or overlapping captures, and add nothing twice. A run's event batch is replaced when more of its
-pages have been captured or the limit has changed. An ``event_limit`` of ``None`` lifts the limit.
+same or overlapping captures, and add nothing twice. A run's event batch is replaced when more of
+its pages have come or the limit has changed. An ``event_limit`` of ``None`` lifts the limit.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -61,13 +61,14 @@ def require_all_feeds(
         present = {feed for feed, folder in folders.items() if root.exists(folder)}
     else:
         files = read_raw_files(spark, data_dir) if files is None else files
-        present = {row.feed for row in where_filled(files, "feed").select("feed").distinct().collect()}
+        found = where_filled(files, "feed").select("feed").distinct()
+        present = {row.feed for row in found.collect()}
     if missing := [folder.rstrip("/") for feed, folder in folders.items() if feed not in present]:
         raise FileNotFoundError(f"{data_dir} lacks {', '.join(missing)}")
 
 
 def raw_version(spark: SparkSession, data_dir: str, feed_folders: str = "") -> str:
-    """A digest of the names and sizes of what ``read_raw_files`` reads, which any arrival changes."""
+    """A digest of the names and sizes of what ``read_raw_files`` reads."""
     root = Folder(spark, data_dir)
     if feed_folders:
         names = list(feeds.parse_folders(feed_folders).values())

@@ -86,7 +86,8 @@ def land_judged(
     """``land`` for captures that the caller keeps ``judged``."""
     payloads = [load.read(PAYLOADS, [])]
     if responses is not None:
-        payloads.append(unstored(load, PAYLOADS, _dated(accepted_responses(responses)), RESPONSE_KEY))
+        accepted = _dated(accepted_responses(responses))
+        payloads.append(unstored(load, PAYLOADS, accepted, RESPONSE_KEY))
         append_missing(load, REJECTS, _dated(rejected_responses(responses)), RESPONSE_KEY)
     if pages is not None:
         payloads.append(_dated(_changed_batches(load, event_batches(pages, event_limit))))

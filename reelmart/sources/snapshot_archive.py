@@ -56,16 +56,16 @@ def archive(store: TableStore, cutoff: date) -> None:
 
 
 def inventory(store: TableStore, cutoff: date) -> DataFrame:
-    """Every stored snapshot's ``feed``, ``source_file``, ``reason`` and whether it is ``archived``."""
+    """Every stored snapshot's ``feed``, ``source_file``, ``reason`` and ``archived`` flag."""
     release, parts = store.release(), []
     for feed, table in LIVE.items():
         live = retention_reasons(store.scan(table, release), feed, cutoff)
         moved = store.scan(ARCHIVE[feed], release).withColumn("reason", F.lit(SUPERSEDED))
         parts += [
-            rows.select(F.lit(feed).alias("feed"), "source_file", "reason", archived.alias("archived"))
-            for rows, archived in ((live, F.lit(False)), (moved, F.lit(True)))
+            rows.withColumns({"feed": F.lit(feed), "archived": F.lit(archived)})
+            for rows, archived in ((live, False), (moved.select(*live.columns), True))
         ]
-    return union_all(parts)
+    return union_all(parts).select("feed", "source_file", "reason", "archived")
 
 
 def _names(load: Load, feed: str) -> DataFrame:

@@ -100,7 +100,8 @@ class TableStore:
 
     def compare(self, table: Table, earlier: Release) -> tuple[DataFrame, DataFrame, DataFrame]:
         """The partitions that changed since ``earlier`` as they were and are, and all others."""
-        was, now = (_pieces(state.folders.get(table.name, [])) for state in (earlier, self.release()))
+        releases = (earlier, self.release())
+        was, now = (_pieces(release.folders.get(table.name, [])) for release in releases)
         changed = {name for name in was | now if was.get(name) != now.get(name)}
         parts = [(was, changed), (now, changed), (now, now.keys() - changed)]
         return tuple(
@@ -238,7 +239,7 @@ class Load:
         return self._release.folders.get(table.name, [])
 
     def _smaller_pieces(self, table: Table, folders: list[str]) -> list[str]:
-        """All but the pieces that outweigh the smaller ones together, so big ones are left alone."""
+        """All but the pieces that outweigh the smaller ones together, which are left alone."""
         sizes = {folder: self._store.root.size(f"{table.name}/{folder}") for folder in folders}
         pieces = sorted(folders, key=sizes.get)
         while len(pieces) > 2 and sizes[pieces[-1]] > sum(map(sizes.get, pieces[:-1])):

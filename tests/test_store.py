@@ -141,7 +141,8 @@ def test_without_a_shared_folder_the_sql_warehouse_is_used(spark, tmp_path):
 
 def test_partial_sums_fold_on_read_and_a_large_piece_is_not_rewritten(spark, store, monkeypatch):
     monkeypatch.setattr("reelmart.sources.store.MAX_PIECES", 3)
-    totals = Table("totals", "key long, n long", fold=lambda r: r.groupBy("key").sum("n").toDF("key", "n"))
+    add_up = F.sum("n").alias("n")
+    totals = Table("totals", "key long, n long", fold=lambda rows: rows.groupBy("key").agg(add_up))
     with store.load("test") as load:
         load.append(totals, spark.range(0, 50_000, 1, 1).selectExpr("id AS key", "1L AS n"))
     (base,) = store.release().folders["totals"]

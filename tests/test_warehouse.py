@@ -247,10 +247,8 @@ def test_archiving_keeps_all_that_the_star_needs(spark, awkward_dir, tmp_path):
         rows_of(dim_media(live["media_metadata"], live["media_stats"])),
         expected_rows(spec("dim_media"), awkward_dir),
     )
-    assert_same_rows(
-        rows_of(fact_media_engagement(source.events, live["media_stats"], live["media_engagement"])),
-        expected_rows(spec("fact_media_engagement"), awkward_dir),
-    )
+    fact = fact_media_engagement(source.events, live["media_stats"], live["media_engagement"])
+    assert_same_rows(rows_of(fact), expected_rows(spec("fact_media_engagement"), awkward_dir))
 
 
 def test_parsed_tables_give_the_same_star(spark, tmp_path):
