@@ -7,17 +7,20 @@ than encoding them again.
 
 import os
 from functools import lru_cache
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from reelmart.llm.batches import binaries, distinct_values, flat_bytes
+from reelmart.llm.batches import binaries, distinct_values, flat_bytes, offsets_of
 
-_MAX_CACHED_WORDS = 600_000
+# A full cache gives up its newest words: those that came first are mostly the frequent ones.
+_MAX_CACHED_WORDS, _KEPT_WORDS = 1_000_000, 850_000
 _MAX_CACHED_BYTES = 64
-_WORDS_PER_CALL = 20_000
+_WORDS_PER_CALL = 200
 
 # Made-up text with every kind of place at which words are split. A tokenizer that encodes it
 # differently word by word is given whole texts instead.
@@ -46,6 +49,11 @@ class Encoder:
         self.tokenizer.no_padding()
         self._cache: dict[bytes, bytes] = {}
         self._by_word = True
+        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None) or ""
+        vocabulary = self.tokenizer.get_vocab()
+        self._letters = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        for token, number in vocabulary.items():
+            self._letters[number] = len(token.removesuffix(suffix).encode("ascii", "ignore"))
         whole = self.tokenizer.encode(_PROBE, add_special_tokens=False).ids
         self._by_word = self.encode(pa.array([_PROBE]), 0)[0][:-1].tolist() == whole
 
@@ -56,29 +64,51 @@ class Encoder:
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         words, occurrences = distinct_values(binaries(data, cuts))
-        encoded = pa.array(self._encode_words(words.to_pylist()), pa.large_binary())
-        id_bytes, word_offsets = flat_bytes(encoded.take(occurrences))
+        id_bytes, word_offsets = flat_bytes(self._encode_words(words).take(occurrences))
         text_offsets = word_offsets[np.searchsorted(cuts, offsets)] // 4
         ids = np.insert(id_bytes.view("<u4"), text_offsets[1:], end_id)
         return ids, text_offsets + np.arange(len(offsets))
 
-    def _encode_words(self, words: list[bytes]) -> list[bytes]:
-        encoded = list(map(self._cache.get, words))
-        unknown = [number for number, ids in enumerate(encoded) if ids is None]
-        for first in range(0, len(unknown), _WORDS_PER_CALL):
-            numbers = unknown[first : first + _WORDS_PER_CALL]
-            texts = [words[number].decode() for number in numbers]
-            results = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            for number, result in zip(numbers, results):
-                encoded[number] = np.array(result.ids, "<u4").tobytes()
-        if len(self._cache) + len(unknown) > _MAX_CACHED_WORDS:
-            self._cache.clear()
-        self._cache.update(
-            (words[number], encoded[number])
-            for number in unknown
-            if len(words[number]) <= _MAX_CACHED_BYTES
-        )
-        return encoded
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """Each word's ids as bytes, from the cache or else from the tokenizer."""
+        keys = _python_values(words)
+        encoded = np.array(list(map(self._cache.get, keys.tolist())), object)
+        unknown = np.flatnonzero(np.equal(encoded, None))
+        texts = words.take(unknown).cast(pa.string())
+        is_plain = _python_values(pc.match_substring_regex(texts, r"^ [A-Za-z]+\z")) & self._by_word
+        for chosen, encode in ((is_plain, self._encode_plain), (~is_plain, self._encode_each)):
+            ids = encode(_python_values(texts.filter(chosen)).tolist())
+            encoded[unknown[chosen]] = _python_values(ids)
+
+        if len(self._cache) > _MAX_CACHED_WORDS:
+            for _ in range(len(self._cache) - _KEPT_WORDS):
+                self._cache.popitem()
+        short = unknown[_python_values(pc.binary_length(texts)) <= _MAX_CACHED_BYTES]
+        self._cache.update(zip(keys[short].tolist(), encoded[short].tolist()))
+        return pa.array(encoded, pa.large_binary())
+
+    def _encode_each(self, texts: list[str]) -> pa.Array:
+        return binaries(*self._ids_of(texts))
+
+    def _encode_plain(self, words: list[str]) -> pa.Array:
+        """Words of ASCII letters are encoded many to a call, and told apart by counting letters."""
+        starts = range(0, len(words), _WORDS_PER_CALL)
+        ids, _ = self._ids_of(["".join(words[start : start + _WORDS_PER_CALL]) for start in starts])
+        by_token = offsets_of(self._letters[ids])
+        by_word = offsets_of(np.fromiter(map(len, words), np.int64) - 1)
+        offsets = np.searchsorted(by_token, by_word)
+        if offsets[-1] == len(ids) and np.array_equal(by_token[offsets], by_word):
+            return binaries(ids, offsets)
+        return self._encode_each(words)
+
+    def _ids_of(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        id_lists = []
+        for start in range(0, len(texts), _WORDS_PER_CALL):
+            some = texts[start : start + _WORDS_PER_CALL]
+            results = self.tokenizer.encode_batch_fast(some, add_special_tokens=False)
+            id_lists += [result.ids for result in results]
+        ids = np.fromiter(chain.from_iterable(id_lists), "<u4")
+        return ids, offsets_of(np.fromiter(map(len, id_lists), np.int64))
 
 
 def read_definition(tokenizer_path: str) -> str:
@@ -94,6 +124,10 @@ def encoder_for(definition: str) -> Encoder:
     return Encoder(definition)
 
 
+def _python_values(values: pa.Array) -> np.ndarray:
+    return values.to_numpy(zero_copy_only=False)
+
+
 def _word_starts(data: np.ndarray) -> np.ndarray:
     """For each position up to the end of ``data``, whether a token is sure to start there."""
     starts = np.zeros(len(data) + 1, bool)
