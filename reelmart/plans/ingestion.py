@@ -41,8 +41,10 @@ def ingest_poll_runs(
     )
     zone = open_store(spark, output_dir)
     with zone.load("ingest") as load, raw_zone.judged(answers, event_pages) as judged:
-        raw_zone.land_judged(load, *judged, event_limit)
-        raw_zone.log_runs(load, polling.run_log(runs, *judged, event_limit))
+        load.together(
+            lambda: raw_zone.land_judged(load, *judged, event_limit),
+            lambda: raw_zone.log_runs(load, polling.run_log(runs, *judged, event_limit)),
+        )
     log = zone.read(raw_zone.RUN_LOG).join(runs.select("run_id"), "run_id", "left_semi")
     return log.drop("started_at", "start_date")
 

@@ -98,10 +98,8 @@ def merge_event_files(load: Load, events: DataFrame, *, streamed: bool = False)
     needed = _FACT_INPUT + ["ip", "country"] * load.has(VISITOR_STATE)
     with cached(with_date(events.select(*needed))) as dated:
         fresh = _uncounted(load, dated, ignore_streamed=streamed)
-        load.append(DAILY_PLAYS, facts.daily_plays(fresh))
-        load.append(MERGED_EVENTS, _ledger(fresh, streamed))
-        if load.has(VISITOR_STATE):
-            upsert_visitors(load, fresh)
+        added = {DAILY_PLAYS: facts.daily_plays(fresh), MERGED_EVENTS: _ledger(fresh, streamed)}
+        load.append_all(added | (visitor_tables(fresh) if load.has(VISITOR_STATE) else {}))
 
 
 def rebuild_dates(load: Load, events: DataFrame, first: date, last: date) -> None:
@@ -143,8 +141,7 @@ def upsert_visitors(load: Load, events: DataFrame) -> None:
 def upsert_media(load: Load, metadata: DataFrame, stats: DataFrame) -> None:
     """Upsert snapshots into the media dimension. A file name that it has seen before is ignored."""
     fresh = _unseen(load, feeds.METADATA, metadata), _unseen(load, feeds.STATS, stats)
-    for table, rows in media_tables(*fresh).items():
-        load.append(table, rows)
+    load.append_all(media_tables(*fresh))
 
 
 def add_stats(load: Load, stats: DataFrame) -> None:

@@ -24,7 +24,7 @@ from reelmart.operators.responses import (
     rejected_responses,
 )
 from reelmart.scratch import materialize
-from reelmart.sources.merging import append_missing, cached, unstored, upsert
+from reelmart.sources.merging import cached, unstored, upsert
 from reelmart.sources.store import Load, Table, TableStore
 
 PAYLOADS = Table(
@@ -84,14 +84,14 @@ def land_judged(
     load: Load, responses: DataFrame | None, pages: DataFrame | None, event_limit: int | None
 ) -> None:
     """``land`` for captures that the caller keeps ``judged``."""
-    payloads = [load.read(PAYLOADS, [])]
+    payloads, added = [load.read(PAYLOADS, [])], {}
     if responses is not None:
-        accepted = _dated(accepted_responses(responses))
-        payloads.append(unstored(load, PAYLOADS, accepted, RESPONSE_KEY))
-        append_missing(load, REJECTS, _dated(rejected_responses(responses)), RESPONSE_KEY)
+        accepted, rejected = accepted_responses(responses), rejected_responses(responses)
+        payloads.append(unstored(load, PAYLOADS, _dated(accepted), RESPONSE_KEY))
+        added[REJECTS] = unstored(load, REJECTS, _dated(rejected), RESPONSE_KEY)
     if pages is not None:
         payloads.append(_dated(_changed_batches(load, event_batches(pages, event_limit))))
-    load.append(PAYLOADS, union_all(payloads))
+    load.append_all(added | {PAYLOADS: union_all(payloads)})
 
 
 def land_by_feed(

@@ -22,7 +22,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager, suppress
 from dataclasses import asdict, dataclass, field
 from datetime import date
-from functools import cached_property
+from functools import cached_property, partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark import inheritable_thread_target
@@ -212,11 +212,20 @@ class Load:
             rows = table.fold(rows) if table.fold else rows
         self._swap(table, crowded, rows)
 
+    def together(self, *steps: Callable[[], None]) -> None:
+        """Run steps that write different tables side by side, so that none leaves cores idle."""
+        in_this_job = inheritable_thread_target(self._store.spark)
+        with ThreadPoolExecutor(len(steps)) as pool:
+            for running in [pool.submit(in_this_job(step)) for step in steps]:
+                running.result()
+
     def replace_all(self, tables: Mapping[Table, DataFrame]) -> None:
-        """``replace`` for several whole tables, which are written side by side."""
-        replace = inheritable_thread_target(self._store.spark)(self.replace)
-        with ThreadPoolExecutor(len(tables)) as pool:
-            list(pool.map(replace, tables.keys(), tables.values()))
+        """``replace`` for several whole tables."""
+        self.together(*(partial(self.replace, table, rows) for table, rows in tables.items()))
+
+    def append_all(self, tables: Mapping[Table, DataFrame]) -> None:
+        """``append`` for several tables."""
+        self.together(*(partial(self.append, table, rows) for table, rows in tables.items()))
 
     def replace(
         self, table: Table, rows: DataFrame, partitions: Collection[Partition] | None = None

@@ -108,10 +108,13 @@ def merge(
     """
     require_warehouse(warehouse.release())
     with warehouse.load("merge") as load:
-        increments.merge_event_files(load, events)
-        increments.upsert_measures(load, stats, engagement)
+        steps = [
+            lambda: increments.merge_event_files(load, events),
+            lambda: increments.upsert_measures(load, stats, engagement),
+        ]
         if load.has(increments.MEDIA_STATE):
-            increments.upsert_media(load, metadata(), stats)
+            steps.append(lambda: increments.upsert_media(load, metadata(), stats))
+        load.together(*steps)
 
 
 def require_warehouse(release: Release) -> None:

@@ -1,5 +1,7 @@
 """Jobs of several steps must not depend on anything that an executor held between two of them."""
 
+from threading import Lock
+
 import pytest
 from pyspark.sql import DataFrameWriter
 
@@ -12,7 +14,7 @@ from tests.support import assert_same_rows, expected_rows, rows_of
 def lose_executors_around_each_write(spark, monkeypatch):
     """Forget all shuffle output and cached blocks, as Spark does when an executor dies."""
     environment = spark._jvm.org.apache.spark.SparkEnv.get()
-    write = DataFrameWriter.parquet
+    write, one_at_a_time = DataFrameWriter.parquet, Lock()
 
     def lose_everything() -> None:
         environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
@@ -20,9 +22,10 @@ def lose_executors_around_each_write(spark, monkeypatch):
             environment.blockManager().master().removeRdd(cached, True)
 
     def write_between_losses(*arguments) -> None:
-        lose_everything()
-        write(*arguments)
-        lose_everything()
+        with one_at_a_time:
+            lose_everything()
+            write(*arguments)
+            lose_everything()
 
     monkeypatch.setattr(DataFrameWriter, "parquet", write_between_losses)
 
