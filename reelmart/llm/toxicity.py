@@ -40,7 +40,7 @@ _PUNCTUATION = [(0xC2, 0xA0, 0xBF, 2), (0xE2, 0x80, 0x81, 3), (0xE3, 0x80, 0x80,
 # What makes a feature a marker of toxicity: the documents that show it, the words that one
 # document may contribute, and how many times commoner it must be in toxic documents.
 _MIN_DOCUMENTS, _MAX_WORDS_PER_DOCUMENT, _MIN_LIFT = 3, 3, 12
-_SEARCHES = 3
+_SEARCHES, _STEM_LETTERS = 3, 5
 _COPY_SIGNATURES = 3
 
 _STEPS, _TOKENS_PER_STEP, _LEARNING_RATE = 60, 1 << 16, 0.7
@@ -215,7 +215,8 @@ def label_tokens(tokens: Tokens, is_toxic: np.ndarray) -> np.ndarray:
     """Which tokens are toxic, given only which texts are.
 
     Markers are sought again among the toxic texts that those found so far do not explain, where a
-    rarer one, such as that of a small language, stands out.
+    rarer one, such as that of a small language, stands out. Last, the words with the stem of a
+    marked one are tested. They are few, so less evidence rules out chance.
     """
     text, n_words = owners(tokens.offsets), len(tokens.words)
     is_marked = np.zeros(n_words, bool)
@@ -235,15 +236,25 @@ def label_tokens(tokens: Tokens, is_toxic: np.ndarray) -> np.ndarray:
             n_texts += np.bincount(pairs % size, minlength=size)
         return counts[:-1], n_texts[:-1]
 
-    (clean, _), (toxic, n_texts) = tally(~is_toxic), tally(is_toxic)
+    clean, _ = tally(~is_toxic)
+    in_all_toxic = tally(is_toxic)
     # An everyday word is not toxic for sharing its first letters with one that is.
-    is_everyday = (clean >= 2) & (_lift(toxic, clean) < _MIN_LIFT / 4)
-    for _ in range(_SEARCHES):
+    is_everyday = (clean >= 2) & (_lift(in_all_toxic[0], clean) < _MIN_LIFT / 4)
+
+    def marked_words(toxic: np.ndarray, n_texts: np.ndarray, tested: np.ndarray) -> np.ndarray:
         is_marker = (n_texts >= _MIN_DOCUMENTS) & (_lift(toxic, clean) >= _MIN_LIFT)
-        is_marker &= _is_significant(toxic, clean)
-        is_marked |= np.append(is_marker, False)[numbers].any(axis=0) & ~is_everyday[numbers[0]]
+        is_marker &= _is_significant(toxic, clean, tested)
+        return np.append(is_marker, False)[numbers].any(axis=0) & ~is_everyday[numbers[0]]
+
+    counts = in_all_toxic
+    for _ in range(_SEARCHES):
+        is_marked |= marked_words(*counts, np.ones(len(known), bool))
         is_explained = np.bincount(text_of, is_marked[word_of], len(is_toxic)) > 0
-        toxic, n_texts = tally(is_toxic & ~is_explained)
+        counts = tally(is_toxic & ~is_explained)
+
+    stems = numbers[1 + _PREFIX_LENGTHS.index(_STEM_LETTERS)]
+    relatives = numbers[0][np.isin(stems, stems[is_marked]) & (stems < len(known))]
+    is_marked |= marked_words(*in_all_toxic, np.isin(np.arange(len(known)), relatives))
     return is_marked[tokens.word] & is_toxic[text]
 
 
@@ -281,15 +292,15 @@ def _lift(toxic: np.ndarray, clean: np.ndarray) -> np.ndarray:
     return toxic / (toxic.sum() + 1) / (clean / (clean.sum() + 1) + 1e-12)
 
 
-def _is_significant(toxic: np.ndarray, clean: np.ndarray) -> np.ndarray:
-    """A likelihood-ratio test of each feature's counts, corrected for the number of features."""
+def _is_significant(toxic: np.ndarray, clean: np.ndarray, tested: np.ndarray) -> np.ndarray:
+    """A likelihood-ratio test of the ``tested`` features' counts, corrected for their number."""
     total = toxic + clean
     share = (toxic.sum() + 1) / (total.sum() + 2)
     surprise = sum(
         seen * np.log(seen.clip(min=1) / (total.clip(min=1) * expected))
         for seen, expected in ((toxic, share), (clean, 1 - share))
     )
-    return surprise >= np.log(1 + np.count_nonzero(total >= _MIN_DOCUMENTS))
+    return tested & (surprise >= np.log(1 + np.count_nonzero(tested & (total >= _MIN_DOCUMENTS))))
 
 
 def _fetch_sample(texts: DataFrame, chosen: DataFrame, bytes_per_class: int) -> pa.RecordBatch:
