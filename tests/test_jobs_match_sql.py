@@ -58,6 +58,7 @@ JOBS = [
     (warehouse.validate_star, "star_checks"),
     (warehouse.adhoc_star_sql, "channel_by_country"),
     (warehouse.load_coverage_report, "load_coverage"),
+    (warehouse.archive_superseded_snapshots, "snapshot_retention"),
     (warehouse.human_viewer_report, "human_viewer_report"),
     (incremental.upsert_dim_media, "upserted_dim_media"),
     (quality.orphan_media_report, "orphan_media"),
