@@ -136,9 +136,7 @@ def fit_languages(
     if len(sizes) > max_languages:
         raise ValueError(f"There are more than {max_languages} languages")
 
-    order = [F.xxhash64("doc_id"), F.col("doc_id")]
-    chosen = top_per_key(labelled.select("doc_id", "lang"), ["lang"], order, docs_per_language)
-    # At most max_languages times docs_per_language ids.
+    chosen = _sample_ids(labelled, sizes, docs_per_language)
     sample = labelled.join(F.broadcast(chosen), ["doc_id", "lang"], "left_semi")
     words = save_step(
         sample.mapInArrow(_count_words, "lang string, word binary, count long")
@@ -197,6 +195,19 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return binaries(data[in_word], bounds), np.searchsorted(bounds, per_text)
 
 
+def _sample_ids(labelled: DataFrame, sizes: dict[str, int], per_language: int) -> DataFrame:
+    """The first ``per_language`` ids of each language in hash order.
+
+    Hashes are uniform, so those lie among the small ones that a language's size predicts. Only they
+    are ranked, so a language with most of the corpus does not overload its task.
+    """
+    draw = F.xxhash64("doc_id") / 2.0**64 + 0.5
+    entries = [F.lit(value) for entry in sizes.items() for value in entry]
+    size = F.create_map(*entries)[F.col("lang")] if entries else F.lit(0)
+    early = labelled.select("doc_id", "lang").where(draw * size <= 1.25 * per_language + 50)
+    return top_per_key(early, ["lang"], [draw, F.col("doc_id")], per_language)
+
+
 def _by_length(words: pa.Array, n_languages: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Words of one length as rows of a matrix, after the space that marks a word's start."""
     data, offsets = flat_bytes(words)
