@@ -18,7 +18,7 @@ from tokenizers import Tokenizer
 from reelmart.llm.batches import binaries, distinct_values, flat_bytes, offsets_of
 
 # A full cache gives up its newest words: those that came first are mostly the frequent ones.
-_MAX_CACHED_WORDS, _KEPT_WORDS = 1_000_000, 850_000
+_MAX_CACHED_WORDS, _KEPT_WORDS = 640_000, 560_000
 _MAX_CACHED_BYTES = 64
 _WORDS_PER_CALL = 200
 
