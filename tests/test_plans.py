@@ -1,7 +1,6 @@
 """Properties of the physical plans that decide whether a job survives large and skewed input."""
 
 import re
-from contextlib import contextmanager
 
 import pytest
 from pyspark.sql import functions as F
@@ -18,7 +17,7 @@ from reelmart.operators import (
 from reelmart.operators.keyed import join_lookup
 from reelmart.sources.inputs import read_feeds
 from reelmart.sources.raw_folders import read_raw_files
-from tests.support import sample_dir
+from tests.support import sample_dir, settings
 
 # As on a cluster, where no lookup fits a broadcast, but with limits that fit the test's data.
 LARGE_DATA = {
@@ -31,18 +30,6 @@ LARGE_DATA = {
 }
 
 
-@contextmanager
-def settings(spark, values: dict[str, str]):
-    before = {name: spark.conf.get(name) for name in values}
-    try:
-        for name, value in values.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
-
-
 def plan_of(result) -> str:
     """The plan that a result really ran with, after adaptive execution."""
     result.toArrow()
