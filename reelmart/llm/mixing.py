@@ -8,7 +8,7 @@ the source. Only counts and positions are shuffled, and everything follows from
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.llm.corpus import WORD, one_row_per_id, rows_with_text, text_or_empty
@@ -173,10 +173,8 @@ def _fill_slots(sources: DataFrame, block_words: int, shard_blocks: int, seed: i
         .select("source_rank", "source_size", "quota", draws.alias("draws"))
     )
     counts = _draw_shard_counts(quotas, shard_blocks, seed)
-
-    earlier = Window.partitionBy("source_rank").orderBy("shard")
     slots = (
-        counts.withColumn("first_draw", F.sum("count").over(earlier) - F.col("count"))
+        with_offsets(counts, "first_draw", F.col("count"), ["shard"], ["source_rank"])
         .select("*", F.posexplode("slots").alias("number", "slot"))
         .withColumn("draw", F.col("first_draw") + F.col("number"))
         .withColumns({"epoch": quotient("draw", per_epoch), "turn": F.col("draw") % per_epoch})

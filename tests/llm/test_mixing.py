@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from reelmart.llm import mixing, queries
 from reelmart.llm.corpus import WORD
 from tests.llm.samples import ODD_TEXTS, documents, numbered, prose, with_unusable_ids
-from tests.support import rows_of, tuples_of
+from tests.support import frame, rows_of, settings, tuples_of
 
 SOURCES = ["", "B", "a", "z", "é", "～", "😀", None]
 
@@ -74,6 +74,19 @@ def test_the_mix_meets_its_targets_and_can_be_repeated(spark, rows):
     )
 
 
+def test_the_slots_of_one_large_source_are_filled_by_many_tasks(spark):
+    sources = frame(
+        spark,
+        "source_rank long, source_size long, target double",
+        [{"source_rank": 0, "source_size": 64_000, "target": 64_000.0}],
+    )
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        slots = mixing._fill_slots(sources, block_words=32, shard_blocks=40, seed=0)
+        placed = tuples_of(slots.select("block", F.spark_partition_id()))
+    assert sorted(block for block, _ in placed) == list(range(2000))
+    assert max(Counter(task for _, task in placed).values()) <= 1000
+
+
 def test_permutations_hit_every_index_once(spark):
     pairs = spark.range(1, 60).select("id", F.explode(F.sequence(F.lit(0), F.col("id") - 1)))
     images = pairs.withColumn("image", mixing.permuted(F.col("col"), F.col("id"), F.lit(1)))
