@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.functions.measures import hash_bucket
+from reelmart.functions.measures import hash_bucket, sums
 from reelmart.operators.events import audiences
-from reelmart.operators.frames import union_all
+from reelmart.operators.frames import union_all, where_filled
 from reelmart.operators.journeys import move_counts, with_move_share
 from reelmart.operators.keyed import join_lookup, top_per_key, with_running_totals, without_keys
 from reelmart.scratch import materialize
@@ -55,42 +55,91 @@ def _neighbours(history: DataFrame) -> DataFrame:
 
 
 def _voted_picks(watched: DataFrame, neighbours: DataFrame, offers: int) -> DataFrame:
-    """Each visitor's best ``offers``, reading neighbours strongest first and as deep as needed.
+    """Each visitor's best ``offers`` by the sum of all votes, reading the strongest votes first.
 
-    Giving every visitor all neighbours of a viral video would be close to a cross join. So this
-    stops as the threshold algorithm does (Fagin, Lotem and Naor, 2003): a visitor is done once the
-    unread votes could not lift a further video above the last offer, and otherwise reads deeper.
+    Giving every visitor all neighbours of a viral video would be close to a cross join. So a
+    visitor reads deeper only until the unread votes alone fall short of the last offer. No further
+    video can win then, and those that still can have their unread votes looked up by key.
     """
     pending, picks, least = watched.withColumnRenamed("media_id", "from_media"), [], _POINTS
     while not picks or not pending.isEmpty():
         least //= _DEEPENING
         is_read = F.col("points") >= least
-        vote = F.struct(F.col("to_media").alias("media_id"), "points")
+        vote = F.struct(F.col("to_media").alias("media_id"), F.col("points").alias("score"))
         lists = neighbours.groupBy("from_media").agg(
             F.collect_list(F.when(is_read, vote)).alias("votes"),
             F.max(F.when(~is_read, F.col("points"))).alias("unread"),
+            F.count_if(~is_read).alias("unread_votes"),
         )
         ballots = join_lookup(pending, materialize(lists), ["from_media"], "inner")
-        seen = pending.select("visitor_key", F.col("from_media").alias("media_id"))
-        scored = (
-            union_all([ballots.select("visitor_key", F.inline("votes")), seen])
-            .groupBy(*_PAIR)
-            .agg(
-                (F.sum("points") / _POINTS).alias("score"),
-                F.bool_or(F.isnull("points")).alias("is_watched"),
-            )
-        )
-        best = materialize(_best(scored.where(~F.col("is_watched")).drop("is_watched"), offers))
-        last_offers = best.where(F.col("rank") == offers).select("visitor_key", "score")
-        undecided = materialize(
-            union_all([ballots.select("visitor_key", "unread"), last_offers])
-            .groupBy("visitor_key")
-            .agg((F.sum("unread") / _POINTS).alias("unread"), F.sum("score").alias("last_offer"))
-            .where(F.col("unread") > F.coalesce("last_offer", F.lit(0)))
-        )
-        picks.append(without_keys(best, undecided, ["visitor_key"]))
+        contenders, undecided = _contenders(ballots, _tallies(ballots, pending), offers)
+        picks.append(_with_unread_votes(contenders, ballots, neighbours.where(~is_read)))
         pending = join_lookup(pending, undecided, ["visitor_key"], "left_semi")
-    return materialize(union_all(picks))
+    best = _best(union_all(picks), offers)
+    return materialize(best.withColumn("score", F.col("score") / _POINTS))
+
+
+def _tallies(ballots: DataFrame, pending: DataFrame) -> DataFrame:
+    """Each visitor's unwatched videos with a read vote, and their ``score`` so far in points.
+
+    A ballot votes for a video only once, so ``ruled_out`` sums the unread bounds of the ballots
+    whose vote for it is already in the score.
+    """
+    seen = pending.select("visitor_key", F.col("from_media").alias("media_id"))
+    return materialize(
+        union_all([ballots.select("visitor_key", "unread", F.inline("votes")), seen])
+        .groupBy(*_PAIR)
+        .agg(
+            F.sum("score").alias("score"),
+            F.coalesce(F.sum("unread"), F.lit(0)).alias("ruled_out"),
+            F.bool_or(F.isnull("score")).alias("is_watched"),
+        )
+        .where(~F.col("is_watched"))
+        .drop("is_watched")
+    )
+
+
+def _contenders(ballots: DataFrame, tallies: DataFrame, offers: int) -> tuple[DataFrame, DataFrame]:
+    """The videos that can still be among the offers, and the visitors who must read deeper instead.
+
+    A contender's score may be ``missing`` so many points. A visitor also reads deeper if looking
+    them up would take more rows than reading every vote that is left, as it can for a kiosk.
+    """
+    last = _best(tallies, offers).where(F.col("rank") == offers)
+    last_offers = last.select("visitor_key", F.col("score").alias("last_offer"))
+    bounds = materialize(
+        union_all([ballots.select("visitor_key", "unread", "unread_votes"), last_offers])
+        .groupBy("visitor_key")
+        .agg(*sums("unread", "unread_votes", "last_offer"), F.count("unread").alias("open_ballots"))
+        .fillna(0)
+    )
+    # Strictly below, since a video without a read vote could win a tie by its id.
+    is_deep_enough = (F.col("unread") == 0) | (F.col("unread") < F.col("last_offer"))
+    contenders = materialize(
+        join_lookup(tallies, bounds.where(is_deep_enough), ["visitor_key"], "inner")
+        .withColumn("missing", F.col("unread") - F.col("ruled_out"))
+        .where(F.col("score") + F.col("missing") >= F.col("last_offer"))
+        .select(*_PAIR, "score", "missing", "open_ballots", "unread_votes")
+    )
+    cheaper_to_read = (
+        contenders.where(F.col("missing") > 0)
+        .groupBy("visitor_key")
+        .agg((F.sum("open_ballots") > F.max("unread_votes")).alias("is_cheaper"))
+        .where("is_cheaper")
+    )
+    undecided = materialize(
+        union_all([bounds.where(~is_deep_enough), cheaper_to_read]).select("visitor_key")
+    )
+    return without_keys(contenders, undecided, ["visitor_key"]), undecided
+
+
+def _with_unread_votes(contenders: DataFrame, ballots: DataFrame, unread: DataFrame) -> DataFrame:
+    """The contenders' full scores: what their visitors' ballots left ``unread`` is added."""
+    open_ballots = where_filled(ballots, "unread").select("visitor_key", "from_media")
+    wanted = contenders.where(F.col("missing") > 0).select(*_PAIR).join(open_ballots, "visitor_key")
+    votes = unread.withColumnsRenamed({"to_media": "media_id", "points": "score"})
+    found = join_lookup(wanted, votes, ["from_media", "media_id"], "inner")
+    return union_all([contenders, found]).groupBy(*_PAIR).agg(*sums("score"))
 
 
 def _popularity(watched: DataFrame) -> DataFrame:

@@ -43,6 +43,28 @@ def with_other_future(events, cutoff: date):
     return dated.where(~later).union(postponed).union(postponed).drop("date")
 
 
+def offers_after_watching(spark, moves: dict[str, dict[str, int]], offers: int) -> list[tuple]:
+    """The videos and scores for a visitor who watched each video that ``moves`` start from."""
+    history = [{"visitor_key": "fan", "media_id": video} for video in moves] + [
+        {
+            "visitor_key": f"{start}-{end}-{number}",
+            "media_id": video,
+            "received_at": f"2025-03-03T10:0{minute}:00Z",
+        }
+        for start, ends in moves.items()
+        for end, count in ends.items()
+        for number in range(count)
+        for minute, video in enumerate([start, end])
+    ]
+    offered = recommendations.recommend(frame(spark, "view_events", history), offers)
+    ranked = tuples_of(offered.where("visitor_id = 'fan'"), "rank", "media_id", "score")
+    return [(video, round(score, 6)) for _, video, score in sorted(ranked)]
+
+
+def single_moves(prefix: str, count: int) -> dict[str, int]:
+    return {f"{prefix}{number}": 1 for number in range(count)}
+
+
 def test_recommendations_are_unwatched_and_beat_popularity(spark, data_dir):
     past, future = defaultdict(set), defaultdict(set)
     for row in expected_rows(spec("viewing_days"), data_dir):
@@ -74,6 +96,48 @@ def test_recommendations_are_unwatched_and_beat_popularity(spark, data_dir):
         assert hits > 1.2 * popular_hits
 
 
+def test_a_weak_vote_lifts_a_runner_up_to_the_first_offer(spark):
+    moves = {
+        "a": {f"x{number}": 10 for number in range(5)} | {"y": 9} | single_moves("p", 141),
+        "b": {"y": 3} | single_moves("q", 97),
+    }
+    assert offers_after_watching(spark, moves, 5) == [
+        ("y", 0.075),
+        *((f"x{number}", 0.05) for number in range(4)),
+    ]
+
+
+def test_a_video_with_only_weak_votes_wins_a_tie_by_its_id(spark):
+    moves = {"a": {"y": 2, "b": 38}, "b": {"x": 1, "c": 1}, "c": {"x": 1, "d": 38}, "d": {}}
+    assert offers_after_watching(spark, moves, 1) == [("x", 0.05)]
+
+
+def test_offers_and_scores_equal_the_sums_of_all_votes(spark, data_dir):
+    full_sums = expand("""
+        WITH edges AS (SELECT from_media, to_media, moves FROM ({transitions})),
+        both_ways AS (
+            SELECT from_media, to_media, sum(moves) AS moves
+            FROM (FROM edges UNION ALL SELECT to_media, from_media, moves FROM edges)
+            GROUP BY ALL),
+        votes AS (
+            SELECT *, ceil(moves / sum(moves) OVER (PARTITION BY from_media) * 1e9) AS points
+            FROM both_ways),
+        watched AS (
+            SELECT DISTINCT visitor_key AS visitor_id, media_id FROM view_events
+            WHERE visitor_key IS NOT NULL AND media_id IS NOT NULL),
+        scores AS (
+            SELECT visitor_id, to_media AS media_id, sum(points) / 1e9 AS score
+            FROM watched JOIN votes ON media_id = from_media
+            GROUP BY ALL)
+        SELECT *, row_number() OVER (PARTITION BY visitor_id ORDER BY score DESC, media_id) AS rank
+        FROM scores ANTI JOIN watched USING (visitor_id, media_id)
+        QUALIFY rank <= 5""")
+    voted = recommendations.recommend(read_events(spark, data_dir)).where("score > 0")
+    assert tuples_of(voted, "visitor_id", "media_id", "score", "rank") == {
+        tuple(row.values()) for row in expected_rows(full_sums, data_dir)
+    }
+
+
 def test_popular_videos_fill_in_for_visitors_without_moves(spark):
     history = [
         {"visitor_key": f"v{viewer}", "media_id": f"m{video}"}
