@@ -1,8 +1,9 @@
 """Operators that turn a corpus of documents into training data for language models.
 
-Filtering: ``toxicity`` and ``language_id``. Deduplication: ``exact_dedup``, ``line_dedup``,
-``simhash``, ``substring_dedup`` and ``embedding_dedup``. Output: ``mixing``, ``packing`` and
-``token_store``. ``queries`` applies each to the tables of a data folder.
+Extraction: ``main_text``. Filtering: ``toxicity`` and ``language_id``. Deduplication:
+``exact_dedup``, ``line_dedup``, ``simhash``, ``substring_dedup`` and ``embedding_dedup``. Search:
+``lexical_search``. Output: ``mixing``, ``packing``, ``token_store`` and ``manifest``. ``queries``
+applies them to the tables of a data folder.
 
 Nothing else in the library imports this package.
 """

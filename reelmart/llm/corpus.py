@@ -16,7 +16,7 @@ _FOLDS = 5
 
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
-    """The ``documents``, ``labels`` or ``embeddings`` table of a data folder."""
+    """A table of a data folder, such as ``documents``, ``labels``, ``embeddings`` or ``pages``."""
     return spark.read.parquet(table_path(data_dir, name))
 
 

@@ -13,7 +13,9 @@ from reelmart.llm import (
     embedding_dedup,
     exact_dedup,
     language_id,
+    lexical_search,
     line_dedup,
+    main_text,
     mixing,
     packing,
     simhash,
@@ -186,6 +188,48 @@ def stored_tokens(
     return stored.select("doc_id", "start", "n_tokens", "ids_crc32")
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each web page, without all that surrounds it."""
+    pages = read_corpus(spark, data_dir, "pages").select("page_id", "url", "html")
+    return main_text.with_main_text(pages).drop("html")
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each benchmark item, the 50 documents whose terms match it best."""
+    items = read_corpus(spark, data_dir, "benchmark")
+    return lexical_search.search(read_corpus(spark, data_dir), items, top=50)
+
+
+BENCHMARK_MATCHES_SQL = r"""
+WITH texts AS (
+    SELECT doc_id, NULL AS item_id, text FROM documents
+    UNION ALL SELECT NULL, item_id, text FROM benchmark
+), terms AS (
+    SELECT doc_id, item_id, unnest(regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+    FROM texts
+), postings AS (
+    SELECT doc_id, term, count(*) AS tf, sum(count(*)) OVER (PARTITION BY doc_id) AS n,
+           count(*) OVER (PARTITION BY term) AS df
+    FROM terms WHERE doc_id IS NOT NULL GROUP BY doc_id, term
+), corpus AS (
+    SELECT count(DISTINCT doc_id) AS n_documents, sum(tf) AS n_terms FROM postings
+), scores AS (
+    SELECT item_id, doc_id,
+           sum(floor(1000 * ln((2 * n_documents + 2) / (2 * df + 1)))::BIGINT
+               * (1000000000 * tf // (1000 * tf + 20 * (50 + 50 * n * n_documents // n_terms)))
+           )::BIGINT AS score
+    FROM (SELECT DISTINCT item_id, term FROM terms WHERE item_id IS NOT NULL)
+    JOIN postings USING (term), corpus
+    GROUP BY item_id, doc_id
+)
+SELECT item_id, (row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id))::INT AS rank,
+       doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 50
+"""
+
+
 def _checksums(id_lists: pa.Array) -> pa.Array:
     values, offsets = flat_lists(id_lists)
     ids = values.to_numpy().astype("<u4")
