@@ -81,7 +81,7 @@ def expected_rows(sql: str, data_dir: Path | str) -> list[dict]:
     """The result of a DuckDB statement over the input tables in ``data_dir``."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for table in [*INPUT_TABLES, "documents"]:
+        for table in [*INPUT_TABLES, "documents", "benchmark"]:
             path = Path(data_dir) / f"{table}.parquet"
             if path.exists():
                 files = path / "*.parquet" if path.is_dir() else path
