@@ -57,9 +57,8 @@ def built_page(layout: str, seed: int) -> tuple[str, str]:
         title=title,
         first="<p>{}</p><h2>Part two</h2><p>{}".format(*paragraphs),
         rest="""<ul><li>salt<li>flour</ul><p>{}</p><blockquote><p>No.</p></blockquote><p>{}</p>
-            <div class="wide"><table><tr><th>Year<td>1999</table></div><p>{}</p><p>End</p>""".format(
-            *paragraphs[2:]
-        ),
+            <div class="wide"><table><tr><th>Year<td>1999</table></div><p>{}</p>
+            <p>End</p>""".format(*paragraphs[2:]),
         menu=f"<ul>{links}</ul>",
         comments="".join(f"<div>{reply}</div>" for reply in replies),
         replies="".join(f"<article>{reply}</article>" for reply in replies),
