@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from reelmart import feeds
-from reelmart.functions.times import utc_clock
+from reelmart.functions.times import utc_clock, utc_date
 
 # The naming format of the raw zone: a video id, and a UTC time stamp before the extension.
 _ID = r"[a-z0-9]+"
@@ -33,6 +33,11 @@ def file_stamp(name: Column) -> Column:
     return F.concat(with_colons, F.lit("Z")).try_cast("timestamp")
 
 
+def file_date(name: Column) -> Column:
+    """The day of ``file_stamp``."""
+    return utc_date(file_stamp(name))
+
+
 def is_well_named(name: Column, feed: Column) -> Column:
     """Whether the whole name follows the naming format of its feed."""
     ending = rf"_{_STAMP}\.json\z"

@@ -4,7 +4,7 @@ One viral video, one kiosk or the null visitor can own a third of a table. A pla
 shuffle join would send all of those rows to one task; the functions here do not.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 from reelmart.functions.measures import sums
 from reelmart.operators.frames import union_all, where_filled
 
+# Keys are hashed into this many slots, which bounds any set of slots whatever the number of keys.
+KEY_SLOTS = 1 << 22
+
 
 def join_lookup(
     rows: DataFrame,
@@ -41,6 +44,27 @@ def without_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> Dat
     return join_lookup(rows, others.select(*keys), keys, "left_anti", match_nulls=True)
 
 
+def split_touched(
+    rows: DataFrame, changes: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The ``rows`` that may share their keys with ``changes``, and those that surely do not.
+
+    ``rows`` are not shuffled. What is broadcast is the set of the changed keys' slots, at most
+    ``KEY_SLOTS`` numbers. The more keys have changed, the more other rows share a slot with one.
+    """
+    slot = F.pmod(F.xxhash64(*keys), F.lit(KEY_SLOTS))
+    touched = F.broadcast(changes.select(slot.alias("_slot")).distinct())
+    return tuple(rows.join(touched, slot == F.col("_slot"), how) for how in ("semi", "anti"))
+
+
+def fold_into(
+    base: DataFrame, changes: DataFrame, keys: Sequence[str], fold: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """``fold`` over both frames, where ``base`` is folded already and mostly passes untouched."""
+    touched, untouched = split_touched(base, changes, keys)
+    return untouched.unionByName(fold(touched.unionByName(changes)))
+
+
 def greatest_per_key(rows: DataFrame, keys: Sequence[str], *order: Column | str) -> DataFrame:
     """The row that is greatest in ``order`` for each key, nulls being lowest.
 

@@ -26,42 +26,80 @@ EVENT_TEXT_FIELDS = (
     "embed_url",
 )
 
+_REFERENCE = ["dimension", "key"]
+
 
 def star_checks(
     media: DataFrame, visitors: DataFrame, fact: DataFrame, events: DataFrame
 ) -> DataFrame:
     """Ten checks with their number of ``violations``: grain, null keys, orphans and lost events."""
+    keys = dimension_keys(media, visitors)
+    return sum_checks(keys, date_findings(fact, keys), event_tallies(events))
 
-    def tally(rows: DataFrame, **amounts: Column) -> DataFrame:
-        sums = rows.agg(
-            *(total(amount.cast("long")).alias(name) for name, amount in amounts.items())
-        )
-        return sums.unpivot([], list(amounts), "check_name", "amount")
-
-    def per_key(rows: DataFrame, *keys: str) -> DataFrame:
-        return rows.groupBy(*keys).agg(F.count("*").alias("rows"))
-
-    def orphans(dimension: DataFrame, key: str) -> DataFrame:
-        return per_key(where_filled(fact, key), key).join(dimension, key, "left_anti")
-
-    repeats, share = F.col("rows") - 1, F.col("percent_viewed")
-    amounts = [
-        tally(per_key(media, "media_id"), duplicate_media=repeats),
-        tally(per_key(visitors, "visitor_id"), duplicate_visitor=repeats),
-        tally(per_key(fact, *FACT_GRAIN), duplicate_fact=repeats),
-        tally(orphans(media, "media_id"), orphan_media=F.col("rows")),
-        tally(orphans(visitors, "visitor_id"), orphan_visitor=F.col("rows")),
-        tally(
-            fact,
-            null_media=F.isnull("media_id"),
-            null_visitor=F.isnull("visitor_id"),
-            null_date=F.isnull("date"),
-            play_count_gap=F.col("play_count"),
-        ),
-        # Each event cancels one of the fact's plays, and what is left over is the gap.
-        tally(events, share_out_of_range=~share.between(0, 1), play_count_gap=F.lit(-1)),
+
+def dimension_keys(media: DataFrame, visitors: DataFrame) -> DataFrame:
+    """Each ``key`` of each ``dimension``, named after its key column, with its ``copies``."""
+    keys = [
+        rows.select(F.lit(name).alias("dimension"), F.col(name).alias("key"))
+        for rows, name in ((media, "media_id"), (visitors, "visitor_id"))
     ]
-    return union_all(amounts).groupBy("check_name").agg(F.abs(F.sum("amount")).alias("violations"))
+    return union_all(keys).groupBy(*_REFERENCE).agg(F.count("*").alias("copies"))
+
+
+def date_findings(fact: DataFrame, keys: DataFrame) -> DataFrame:
+    """All that the checks need to know of each ``date`` of the fact, from one pass over it.
+
+    Per ``dimension``, the fact's ``rows``, ``repeats`` and ``plays`` are summed for each ``key``
+    that ``keys`` lacks, for the null key (``is_null``), and for all others together. An orphan
+    keeps its key because the dimension may yet get it.
+    """
+    grain = fact.groupBy(*FACT_GRAIN).agg(
+        F.count("*").alias("rows"),
+        (F.count("*") - 1).alias("repeats"),
+        F.sum("play_count").alias("plays"),
+    )
+    amounts = ("rows", "repeats", "plays")
+    per_key = (
+        grain.unpivot(["date", *amounts], ["media_id", "visitor_id"], *_REFERENCE)
+        .groupBy("date", *_REFERENCE)
+        .agg(*sums(*amounts))
+    )
+    orphan = F.when(F.isnull("copies"), F.col("key")).alias("key")
+    return (
+        join_lookup(per_key, keys, _REFERENCE)
+        .groupBy("date", "dimension", orphan, F.isnull("key").alias("is_null"))
+        .agg(*sums(*amounts))
+    )
+
+
+def event_tallies(events: DataFrame, *per: Column) -> DataFrame:
+    """The number of ``events``, and of those whose share is ``out_of_range``."""
+    out_of_range = F.count_if(~F.col("percent_viewed").between(0, 1)).alias("out_of_range")
+    return events.groupBy(*per).agg(F.count("*").alias("events"), out_of_range)
+
+
+def sum_checks(keys: DataFrame, findings: DataFrame, tallies: DataFrame) -> DataFrame:
+    """The ``star_checks`` from ``dimension_keys``, ``date_findings`` and ``event_tallies``."""
+    is_media, is_null, rows = F.col("dimension") == "media_id", F.col("is_null"), F.col("rows")
+    is_orphan = F.isnotnull("key") & F.isnull("copies")
+    surplus = keys.select("dimension", (F.col("copies") - 1).alias("surplus"))
+    amounts = {
+        "duplicate_media": F.when(is_media, F.col("surplus")),
+        "duplicate_visitor": F.when(~is_media, F.col("surplus")),
+        # The findings cover the fact once for each dimension, so one of them gives its totals.
+        "duplicate_fact": F.when(is_media, F.col("repeats")),
+        "null_media": F.when(is_media & is_null, rows),
+        "null_visitor": F.when(~is_media & is_null, rows),
+        "null_date": F.when(is_media & F.isnull("date"), rows),
+        "orphan_media": F.when(is_media & is_orphan, rows),
+        "orphan_visitor": F.when(~is_media & is_orphan, rows),
+        "share_out_of_range": F.col("out_of_range"),
+        # Each event cancels one of the fact's plays, and what is left over is the gap.
+        "play_count_gap": F.when(is_media, F.col("plays")).otherwise(-F.col("events")),
+    }
+    evidence = union_all([surplus, join_lookup(findings, keys, _REFERENCE), tallies])
+    totals = evidence.agg(*(F.abs(total(amount)).alias(name) for name, amount in amounts.items()))
+    return totals.unpivot([], list(amounts), "check_name", "violations")
 
 
 def orphan_media(events: DataFrame, metadata: DataFrame, stats: DataFrame) -> DataFrame:

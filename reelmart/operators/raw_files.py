@@ -15,10 +15,10 @@ from reelmart.schemas import RECORD_FIELDS, STATS_MEASURES
 
 
 def locate(files: DataFrame) -> DataFrame:
-    """Add ``feed`` (null for a stray file) and ``source_file`` to rows with a ``path``."""
-    return files.withColumns(
-        {"feed": feed_of(F.col("path")), "source_file": file_name(F.col("path"))}
-    )
+    """Add ``feed`` (null for a stray file) and ``source_file`` from ``path``, unless known."""
+    found = {"feed": feed_of(F.col("path")), "source_file": file_name(F.col("path"))}
+    known = {name: F.coalesce(name, found[name]) for name in found.keys() & set(files.columns)}
+    return files.withColumns(found | known)
 
 
 def snapshot_records(files: DataFrame, feed: str, fields: str | None = None) -> DataFrame:
@@ -49,14 +49,16 @@ def parse_files(files: DataFrame) -> DataFrame:
     return with_parsed(files, "reason", skip_reason()).select("*", *contents).drop("body")
 
 
-def parsed_feeds(parsed: DataFrame) -> feeds.Feeds:
-    """The typed rows of each feed in the result of ``parse_files``."""
+def parsed_records(parsed: DataFrame, feed: str) -> DataFrame:
+    """The typed rows of one feed in the result of ``parse_files``."""
+    usable = parsed.where(F.isnull("reason") & (F.col("feed") == feed))
+    return usable.select("source_file", F.inline(feed) if feed == feeds.EVENTS else f"{feed}.*")
 
-    def records(feed: str) -> DataFrame:
-        usable = parsed.where(F.isnull("reason") & (F.col("feed") == feed))
-        return usable.select("source_file", F.inline(feed) if feed == feeds.EVENTS else f"{feed}.*")
 
-    return feeds.Feeds(*map(records, (feeds.EVENTS, feeds.METADATA, feeds.STATS, feeds.ENGAGEMENT)))
+def parsed_feeds(parsed: DataFrame) -> feeds.Feeds:
+    """The ``parsed_records`` of each feed."""
+    order = (feeds.EVENTS, feeds.METADATA, feeds.STATS, feeds.ENGAGEMENT)
+    return feeds.Feeds(*(parsed_records(parsed, feed) for feed in order))
 
 
 def asset_rows(metadata: DataFrame) -> DataFrame:

@@ -3,13 +3,22 @@
 Shares here are unweighted means of the fact's daily means, not means over events.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.functions.measures import pooled_share, share_sums, sums
+from reelmart.operators.frames import union_all
 from reelmart.operators.keyed import join_lookup
 
 
+def star_rows(star: Mapping[str, DataFrame]) -> DataFrame:
+    """The rows of all three tables with their ``table_name``; other tables' columns are null."""
+    names = ("fact_media_engagement", "dim_media", "dim_visitor")
+    return union_all([star[name].select(F.lit(name).alias("table_name"), "*") for name in names])
+
+
 def wide_fact(fact: DataFrame, media: DataFrame, visitors: DataFrame) -> DataFrame:
     """Each fact row with the labels of its video and its visitor, null where there is no match."""
     labels = media.select("media_id", "title", "url", "channel")

@@ -1,10 +1,11 @@
 """Jobs that bring the stored star schema in ``output_dir`` up to date with what is new.
 
-Each returns its whole table, with a ``change`` column that says what this run did to each row.
-``files_from`` and ``files_before`` bound the names of the event files to read, so that a run scans
-only new files. Bounds may overlap those of earlier runs: nothing is counted twice.
+Merges and upserts return their whole table, with a ``change`` column that says what this run did
+to each row. ``files_from`` and ``files_before`` bound the names of the event files to read. Bounds
+may overlap those of earlier runs: nothing is counted twice.
 
-The folder may be that of a full refresh or of the streams: all keep the same warehouse.
+The folder may be that of a full refresh or of the streams: all keep the same warehouse. Once a job
+has been given a ``database`` of the catalog, its tables follow every load of every job.
 """
 
 from datetime import date
@@ -15,10 +16,33 @@ from pyspark.sql import functions as F
 from reelmart import feeds
 from reelmart.operators.keyed import greatest_per_key
 from reelmart.operators.responses import decode_responses
+from reelmart.operators.star_reports import star_rows
 from reelmart.scratch import materialize
-from reelmart.sources import increments, warehouse
+from reelmart.sources import increments, raw_sync, warehouse
 from reelmart.sources.inputs import read_events, read_table, read_tables
-from reelmart.sources.store import TableStore, open_store
+from reelmart.sources.manifests import Intake
+from reelmart.sources.raw_folders import open_raw_files, require_all_feeds
+from reelmart.sources.store import open_store
+
+
+def sync_raw_zone(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    database: str | None = None,
+    feed_folders: str = "",
+) -> DataFrame:
+    """The daily job on raw JSON files: load just those that are new, late, replaced or removed.
+
+    Afterwards the three tables equal a full refresh from the files as they stand, and unusable
+    files are listed in the ``skipped_files`` table. If a feed's folder is missing, nothing changes.
+    Returns the rows of all three tables, each with its ``table_name``.
+    """
+    require_all_feeds(spark, data_dir, feed_folders=feed_folders)
+    store = open_store(spark, output_dir)
+    raw_sync.sync(store, open_raw_files(spark, data_dir, feed_folders=feed_folders))
+    return star_rows(warehouse.register_star(store, database).by_name())
 
 
 def merge_fact_increment(
@@ -32,18 +56,13 @@ def merge_fact_increment(
 ) -> DataFrame:
     """Merge new event files, late events included, into the stored daily fact.
 
-    A row is ``updated`` if it gained plays; newer video-level measures alone leave it ``kept``.
-    The dimensions that the warehouse has are brought up to date in the same load, and the tables
-    are registered anew, in ``database`` if that is given.
+    Parquet files that the warehouse has taken in before are not opened. A row is ``updated`` if it
+    gained plays; newer video-level measures alone leave it ``kept``. The dimensions that the
+    warehouse has are brought up to date in the same load.
     """
     store = open_store(spark, output_dir)
     before = store.release()
-    warehouse.merge(
-        store,
-        _event_files(spark, data_dir, files_from, files_before),
-        *read_tables(spark, data_dir, "media_stats", "media_engagement"),
-        metadata=lambda: read_table(spark, data_dir, "media_metadata"),
-    )
+    warehouse.merge(store, data_dir, _event_files(spark, data_dir, files_from, files_before))
     warehouse.register_star(store, database)
     return increments.fact_changes(store, before)
 
@@ -61,11 +80,10 @@ def backfill_fact_dates(
 
     Returns the event-based columns of the whole fact, read through its registered table.
     """
-    store = _open_warehouse(spark, output_dir)
-    with store.load("backfill") as load:
+    store = open_store(spark, output_dir)
+    with warehouse.loading(store, "backfill") as load:
         increments.rebuild_dates(load, read_events(spark, data_dir), first, last)
-    *_, fact = warehouse.register_star(store, database)
-    return spark.table(fact).select(
+    return warehouse.register_star(store, database).fact.select(
         "media_id", "visitor_id", "date", "play_count", "watched_percent_event"
     )
 
@@ -77,47 +95,57 @@ def upsert_dim_visitor(
     *,
     files_from: str | None = None,
     files_before: str | None = None,
+    database: str | None = None,
 ) -> DataFrame:
     """Upsert new event files into the stored visitor dimension; a late event can correct a row."""
-    store = _open_warehouse(spark, output_dir)
-    before = store.release()
-    with store.load("upsert") as load:
-        increments.upsert_visitors(load, _event_files(spark, data_dir, files_from, files_before))
+    store = open_store(spark, output_dir)
+    before, events = store.release(), _event_files(spark, data_dir, files_from, files_before)
+    with warehouse.loading(store, "upsert") as load:
+        if events is None:
+            intake = Intake(load, data_dir, ["view_events"], [increments.VISITOR_STATE])
+            if intake.has_news("view_events"):
+                intake.record()
+                events = intake.read("view_events")
+        if events is not None:
+            increments.upsert_visitors(load, events)
+    warehouse.register_star(store, database)
     return increments.visitor_changes(store, before)
 
 
 def upsert_dim_media(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    database: str | None = None,
 ) -> DataFrame:
     """Upsert freshly captured metadata and statistics into the stored media dimension.
 
     If nothing is stored yet, the dimension is first loaded from the two snapshot tables.
     """
-    store = _open_warehouse(spark, output_dir)
-    if increments.MEDIA_STATE.name not in store.release().folders:
-        with store.load("first-load") as load:
+    store = open_store(spark, output_dir)
+    if not store.release().has(increments.MEDIA_STATE):
+        with warehouse.loading(store, "first-load") as load:
             increments.upsert_media(
                 load, *read_tables(spark, data_dir, "media_metadata", "media_stats")
             )
 
     before = store.release()
     captures = read_table(spark, data_dir, "api_responses")
-    with store.load("upsert") as load:
+    with warehouse.loading(store, "upsert") as load:
         increments.upsert_media(
             load, *(_captured(captures, feed) for feed in (feeds.METADATA, feeds.STATS))
         )
+    warehouse.register_star(store, database)
     return increments.media_changes(store, before)
 
 
-def _open_warehouse(spark: SparkSession, output_dir: str | None) -> TableStore:
-    store = open_store(spark, output_dir)
-    warehouse.require_warehouse(store.release())
-    return store
-
-
 def _event_files(
     spark: SparkSession, data_dir: str, first: str | None, before: str | None
-) -> DataFrame:
+) -> DataFrame | None:
+    """The events of the files between two names; none without any bound."""
+    if first is None and before is None:
+        return None
     events = read_events(spark, data_dir)
     if first is not None:
         events = events.where(F.col("source_file") >= first)

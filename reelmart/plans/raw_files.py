@@ -8,14 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart import feeds
-from reelmart.functions.file_names import file_stamp, top_folder
+from reelmart.functions.file_names import file_date, file_stamp, top_folder
 from reelmart.functions.payloads import decode
-from reelmart.functions.times import utc_date
 from reelmart.operators import raw_files
 from reelmart.operators.frames import row_counts
 from reelmart.operators.snapshots import mark_latest, with_media_id
 from reelmart.schemas import STATS_FIELDS, STATS_MEASURES
-from reelmart.scratch import output_or_fresh
+from reelmart.scratch import output_or_fresh, temporary
 from reelmart.sources.inputs import read_table, table_path
 from reelmart.sources.merging import distinct_partitions, upsert
 from reelmart.sources.outputs import replace_json_lines, replace_parquet
@@ -109,11 +108,11 @@ def compact_raw_zone(
     checksum have been found in it. The small files themselves are left in place.
     """
     feed = top_folder(F.col("path"))
-    files = read_raw_files(spark, data_dir).withColumns(
-        {"feed": feed, "file_date": utc_date(file_stamp(F.col("source_file")))}
+    located = read_raw_files(spark, data_dir).withColumns(
+        {"feed": feed, "file_date": file_date(F.col("source_file")), "checksum": F.xxhash64("body")}
     )
     store = open_store(spark, output_dir)
-    with store.load("pack") as load:
+    with store.load("pack") as load, temporary(located) as files:
         upsert(load, PACKED_FILES, files, ["path"])
         packed = load.read(PACKED_FILES, distinct_partitions(files, "file_date"))
         if lost := _fingerprints(files).exceptAll(_fingerprints(packed)).count():

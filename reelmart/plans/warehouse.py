@@ -1,26 +1,31 @@
-"""Jobs that refresh the whole star schema in ``output_dir``, and query or check it there.
+"""Jobs that refresh the whole star schema in ``output_dir``, and query, check or tidy it there.
 
 ``refresh_id`` names a refresh, typically after its scheduled time. Started again under the same
-name, a stopped refresh goes on where it was, unless files have arrived meanwhile. ``database``
+name, a stopped refresh goes on where it was, unless files have changed meanwhile. ``database``
 registers the tables in the catalog rather than as views of this session.
 """
 
+import warnings
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelmart import feeds
-from reelmart.operators import facts, quality, raw_files, star_reports
+from reelmart.operators import facts, raw_files, star_reports
 from reelmart.operators.behaviour import without_automated
 from reelmart.operators.frames import row_counts, where_filled
+from reelmart.operators.keyed import join_lookup
 from reelmart.plans.tables import build_daily_plays
-from reelmart.scratch import materialize, output_or_fresh
-from reelmart.sources import raw_zone, snapshot_archive, warehouse
-from reelmart.sources.inputs import read_events, read_feeds, read_tables
-from reelmart.sources.raw_folders import raw_version, read_raw_files, require_all_feeds
+from reelmart.scratch import output_or_fresh, temporary
+from reelmart.sources import erasure, raw_sync, raw_zone, snapshot_archive, validation, warehouse
+from reelmart.sources.inputs import read_events, read_tables
+from reelmart.sources.manifests import FILE_IDENTITY, Manifest
+from reelmart.sources.raw_folders import ZoneFiles, open_raw_files, require_all_feeds
 from reelmart.sources.store import TableStore, open_store
 
 ARCHIVE_CUTOFF = date(2025, 5, 19)
+INACTIVITY_CUTOFF = date(2025, 5, 1)
 
 VIEWER_REPORT_SQL = """
     SELECT media_id,
@@ -103,18 +108,18 @@ def refresh_warehouse(
     missing, the job fails before it writes anything. ``feed_folders`` names folders other than
     ``raw/{feed}/``, as in ``events=views/,media_stats=counters/``.
     """
-    version = refresh_id and raw_version(spark, data_dir, feed_folders)
-    parsed = materialize(raw_files.parse_files(read_raw_files(spark, data_dir, None, feed_folders)))
-    require_all_feeds(spark, data_dir, parsed, feed_folders)
+    if feed_folders:
+        require_all_feeds(spark, data_dir, feed_folders=feed_folders)
     store = open_store(spark, output_dir)
-    star = warehouse.refresh(
-        store,
-        raw_files.parsed_feeds(parsed),
-        refresh_id,
-        version=version,
-        skipped=where_filled(parsed, "reason"),
-    )
-    warehouse.register_star(store, database, star)
+    source = open_raw_files(spark, data_dir, feed_folders=feed_folders)
+    run_id = refresh_id and f"{refresh_id}.{source.version()}"
+    if not warehouse.is_refreshed(store, run_id):
+        with temporary(raw_files.parse_files(raw_files.locate(source.read()))) as parsed:
+            require_all_feeds(spark, data_dir, parsed, feed_folders)
+            manifest = Manifest(parsed.select(F.col("feed").alias("input"), *FILE_IDENTITY))
+            records, skipped = raw_files.parsed_feeds(parsed), where_filled(parsed, "reason")
+            warehouse.rebuild(store, records, manifest, run_id, skipped=skipped)
+    star = warehouse.register_star(store, database)
     return star_reports.wide_fact(star.fact, star.media, star.visitors)
 
 
@@ -125,12 +130,19 @@ def refresh_star(
     *,
     refresh_id: str | None = None,
     database: str | None = None,
+    archive_dir: str | None = None,
 ) -> DataFrame:
-    """Rebuild and register the star schema from the parsed tables, and count each table's rows."""
+    """Rebuild and register the star schema from the parsed tables, and count each table's rows.
+
+    If ``archive_superseded_snapshots`` has run on ``archive_dir``, or else on the output or the
+    data folder, only the snapshots that it kept live and the new ones are read.
+    """
     store = open_store(spark, output_dir)
-    star = warehouse.refresh(store, read_feeds(spark, data_dir), refresh_id)
-    registered = warehouse.register_star(store, database, star)
-    return row_counts(warehouse.Star(*map(spark.table, registered)).by_name())
+    places = (TableStore(spark, folder) for folder in (store.root.path, data_dir))
+    found = next(filter(snapshot_archive.is_archive, places), None)
+    archive = TableStore(spark, archive_dir) if archive_dir else found
+    warehouse.refresh_from_tables(store, data_dir, refresh_id, archive)
+    return row_counts(warehouse.register_star(store, database).by_name())
 
 
 def captures_to_report(
@@ -142,20 +154,19 @@ def captures_to_report(
     database: str | None = None,
     event_limit: int | None = feeds.EVENT_LIMIT,
 ) -> DataFrame:
-    """The daily job: land the captures, rebuild the star schema, and report on each video.
+    """The daily job: land the captures, bring the star schema up to date, and report per video.
 
-    It keeps a ``raw_zone`` and a ``warehouse`` under ``output_dir``. Both stages publish whole or
-    not at all and neither adds anything twice, so after a stop the job is simply started again.
+    It keeps a ``raw_zone`` and a ``warehouse`` under ``output_dir``, and parses only the payloads
+    that are new to the warehouse. Both stages publish whole or not at all and neither adds anything
+    twice, so after a stop the job is simply started again.
     """
     root = output_or_fresh(spark, output_dir)
     zone, store = TableStore(spark, f"{root}/raw_zone"), TableStore(spark, f"{root}/warehouse")
     responses, pages = read_tables(spark, data_dir, "api_responses", "event_pages")
     with zone.load("ingest") as load:
         raw_zone.land(load, responses, pages, event_limit)
-    landed = raw_zone.landed_files(zone).select("feed", "source_file", "body")
-    source = raw_files.parsed_feeds(materialize(raw_files.parse_files(landed)))
-    star = warehouse.refresh(store, source, refresh_id, version=raw_zone.payloads_version(zone))
-    warehouse.register_star(store, database, star)
+    raw_sync.sync(store, ZoneFiles(zone), refresh_id)
+    star = warehouse.register_star(store, database)
     return star_reports.media_summary(star.fact, star.media)
 
 
@@ -171,8 +182,7 @@ def adhoc_star_sql(
     The tables are those in ``output_dir``, whichever jobs loaded them, and are built first if it is
     empty. The default query gives plays and viewers by channel and country.
     """
-    store, star = _stored_star(spark, data_dir, output_dir)
-    warehouse.register_star(store, star=star)
+    warehouse.register_star(_built_warehouse(spark, data_dir, output_dir))
     return spark.sql(sql)
 
 
@@ -181,12 +191,9 @@ def validate_star(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
     The tables are those in ``output_dir``, built first if it is empty, and ``data_dir`` holds
     the events that they should account for. The results are stored beside them as ``star_checks``.
+    Only the dates and event files that have changed since the last validation are read.
     """
-    store, star = _stored_star(spark, data_dir, output_dir)
-    checks = quality.star_checks(*star, read_events(spark, data_dir))
-    with store.load("validate") as load:
-        load.replace(warehouse.STAR_CHECKS, checks)
-    return store.read(warehouse.STAR_CHECKS)
+    return validation.validate(_built_warehouse(spark, data_dir, output_dir), data_dir)
 
 
 def load_coverage_report(
@@ -196,8 +203,7 @@ def load_coverage_report(
 
     The tables are those in ``output_dir``, built first if it is empty.
     """
-    store, star = _stored_star(spark, data_dir, output_dir)
-    warehouse.register_star(store, star=star)
+    warehouse.register_star(_built_warehouse(spark, data_dir, output_dir))
     event_counts = read_events(spark, data_dir).groupBy("media_id").count()
     return spark.sql(LOAD_COVERAGE_SQL, event_counts=event_counts)
 
@@ -212,19 +218,46 @@ def archive_superseded_snapshots(
     """Move the snapshots from before ``cutoff`` that no star table needs into an archive.
 
     ``output_dir`` takes in the snapshots that it does not have yet, and keeps a live and an archive
-    table per feed. Returns every snapshot with the ``reason`` for where it is.
+    table per feed. ``refresh_star`` then reads the live ones. Returns every snapshot with the
+    ``reason`` for where it is.
     """
     store = open_store(spark, output_dir)
-    tables = read_tables(spark, data_dir, *feeds.MEDIA_FEEDS)
-    snapshot_archive.take_in(store, dict(zip(feeds.MEDIA_FEEDS, tables)))
+    snapshot_archive.take_in(store, data_dir)
     snapshot_archive.archive(store, cutoff)
     return snapshot_archive.inventory(store, cutoff)
 
 
-def _stored_star(
-    spark: SparkSession, data_dir: str, output_dir: str | None
-) -> tuple[TableStore, warehouse.Star]:
+def anonymise_inactive_visitors(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    cutoff: date = INACTIVITY_CUTOFF,
+    database: str | None = None,
+) -> DataFrame:
+    """Remove the keys and IP addresses of the visitors who have not watched since ``cutoff``.
+
+    An empty ``output_dir`` first gets the events, the visitor dimension and the fact. No play is
+    lost. The table versions that this run wrote and replaced are removed. Those of earlier runs are
+    listed in ``_pending_erasure.txt`` with a warning, and hold the keys until you remove them.
+    Returns the fact with each visitor's address and country.
+    """
+    store = open_store(spark, output_dir)
+    if not warehouse.has_star(store.release()):
+        warehouse.store_events(store, data_dir)
+    if pending := erasure.anonymise(store, cutoff):
+        listing = store.root / erasure.PENDING_FILE
+        message = f"Erasure is not complete: remove the {len(pending)} paths in {listing}"
+        warnings.warn(message, erasure.ErasurePendingWarning, stacklevel=2)
+    star = warehouse.register_star(store, database)
+    return join_lookup(star.fact, star.visitors, ["visitor_id"]).select(
+        *facts.FACT_GRAIN, "play_count", "watched_percent_event", "ip_address", "country"
+    )
+
+
+def _built_warehouse(spark: SparkSession, data_dir: str, output_dir: str | None) -> TableStore:
     store = open_store(spark, output_dir)
-    if store.release().folders:
-        return store, warehouse.read_star(store)
-    return store, warehouse.refresh(store, read_feeds(spark, data_dir))
+    warehouse.require_warehouse(store.release())
+    if not warehouse.has_star(store.release()):
+        warehouse.refresh_from_tables(store, data_dir)
+    return store

@@ -1,6 +1,8 @@
 """Working space in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -40,8 +42,23 @@ def materialize(rows: DataFrame) -> DataFrame:
     which Spark checks before it broadcasts it. Its folder is new, and goes when the application
     ends.
     """
+    saved, folder = _save(rows)
+    folder.remove_on_exit()
+    return saved
+
+
+@contextmanager
+def temporary(rows: DataFrame) -> Iterator[DataFrame]:
+    """``materialize`` for the length of a block, so that a long job does not fill the disk."""
+    saved, folder = _save(rows)
+    try:
+        yield saved
+    finally:
+        folder.remove()
+
+
+def _save(rows: DataFrame) -> tuple[DataFrame, Folder]:
     spark = rows.sparkSession
     path = fresh_dir(spark, "step")
     rows.write.mode("errorifexists").parquet(path)
-    Folder(spark, path).remove_on_exit()
-    return spark.read.schema(rows.schema).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path), Folder(spark, path)

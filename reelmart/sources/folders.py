@@ -1,8 +1,15 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 
+def literal(path: str) -> str:
+    """``path`` for a reader that would otherwise take some of its characters for a pattern."""
+    return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", path)
+
+
 class Folder:
     """A folder, which need not exist yet. Names are relative to it."""
 
@@ -27,7 +34,7 @@ class Folder:
 
     def glob(self, pattern: str) -> list[str]:
         """The names that match ``pattern``, sorted. They leave the JVM in one piece."""
-        statuses = self._fs.globStatus(self._to_path(self / pattern))
+        statuses = self._fs.globStatus(self._to_path(f"{literal(self.path)}/{pattern}"))
         if not statuses:
             return []
         paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
@@ -55,6 +62,10 @@ class Folder:
         if self._fs.exists(target) or not self._fs.rename(source, target):
             raise FileExistsError(self / name)
 
+    def remove(self) -> None:
+        """For a folder that this application has made: remove it with all that it holds."""
+        self._fs.delete(self._to_path(self.path), True)
+
     def remove_on_exit(self) -> None:
         """For a folder that this application has just made: remove it when the application ends."""
         self._fs.deleteOnExit(self._to_path(self.path))

@@ -10,6 +10,7 @@ row, each new snapshot would force a rewrite of all history.
 
 from collections.abc import Sequence
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,9 +19,9 @@ from reelmart import feeds
 from reelmart.operators import dimensions, facts, snapshots
 from reelmart.operators.events import with_date
 from reelmart.operators.frames import union_all
-from reelmart.operators.keyed import join_lookup, label_changes, without_keys
-from reelmart.schemas import STATS_FIELDS
-from reelmart.sources.merging import cached
+from reelmart.operators.keyed import fold_into, join_lookup, label_changes, without_keys
+from reelmart.schemas import INPUT_TABLES, STATS_FIELDS
+from reelmart.sources.merging import cached, distinct_partitions
 from reelmart.sources.store import Load, Release, Table, TableStore
 
 DAILY_PLAYS = Table(
@@ -29,18 +30,21 @@ DAILY_PLAYS = Table(
     share_count bigint, date date""",
     partition_by=("date",),
     fold=facts.fold_daily_plays,
+    keys=facts.FACT_GRAIN,
 )
 MEASURE_STATE = Table(
     "measure_state",
     """media_id string, stats struct<source_file: string, play_rate: double, hours_watched: double>,
     curve struct<source_file: string, engagement: double>""",
     fold=facts.fold_measure_state,
+    keys=("media_id",),
 )
 VISITOR_STATE = Table(
     "visitor_state",
     """visitor_id string, first_ip struct<seen_at: bigint, ip: string>,
     first_country struct<seen_at: bigint, ip: string, country: string>""",
     fold=dimensions.fold_visitor_state,
+    keys=("visitor_id",),
 )
 MEDIA_STATE = Table(
     "media_state",
@@ -49,13 +53,18 @@ MEDIA_STATE = Table(
         channel: string, created_at: string>,
     counters struct<source_file string, {STATS_FIELDS}>""",
     fold=dimensions.fold_media_state,
+    keys=("media_id",),
 )
 LATEST_STATS = Table(
     "latest_stats",
     f"media_id string, source_file string, {STATS_FIELDS}, snapshots bigint",
     fold=snapshots.fold_latest_stats,
+    keys=("media_id",),
 )
 
+# The events that the fact counts. They are kept where rows may have to be taken out again.
+EVENTS = Table("view_events", f"{INPUT_TABLES['view_events']}, date date", partition_by=("date",))
+
 # What has been counted already. Events are tracked per file and date, because a backfill takes
 # only some dates from a file. A stream may get a file's events in several batches, so it skips
 # only what other jobs have counted.
@@ -79,15 +88,18 @@ def visitor_tables(events: DataFrame) -> dict[Table, DataFrame]:
     return {VISITOR_STATE: dimensions.visitor_state(events)}
 
 
-def fact_tables(
-    events: DataFrame, stats: DataFrame, engagement: DataFrame
+def measure_tables(stats: DataFrame, engagement: DataFrame) -> dict[Table, DataFrame]:
+    """What is stored for the fact of these snapshots."""
+    return {MEASURE_STATE: facts.measure_state(stats, engagement)}
+
+
+def play_tables(
+    events: DataFrame, *, keep_events: bool = False, streamed: bool = False
 ) -> dict[Table, DataFrame]:
-    """What is stored for the fact of these events and snapshots."""
-    return {
-        DAILY_PLAYS: facts.daily_plays(events),
-        MERGED_EVENTS: _ledger(with_date(events)),
-        MEASURE_STATE: facts.measure_state(stats, engagement),
-    }
+    """What is stored for the fact of these events."""
+    dated = with_date(events)
+    tables = {DAILY_PLAYS: facts.daily_plays(events), MERGED_EVENTS: _ledger(dated, streamed)}
+    return tables | ({EVENTS: dated} if keep_events else {})
 
 
 def merge_event_files(load: Load, events: DataFrame, *, streamed: bool = False) -> None:
@@ -95,13 +107,46 @@ def merge_event_files(load: Load, events: DataFrame, *, streamed: bool = False)
 
     The events are scanned once. If the store has a visitor dimension, that takes them too.
     """
-    needed = _FACT_INPUT + ["ip", "country"] * load.has(VISITOR_STATE)
-    with cached(with_date(events.select(*needed))) as dated:
+    if not load.has(EVENTS):
+        events = events.select(*_FACT_INPUT, *["ip", "country"] * load.has(VISITOR_STATE))
+    with cached(with_date(events)) as dated:
         fresh = _uncounted(load, dated, ignore_streamed=streamed)
-        added = {DAILY_PLAYS: facts.daily_plays(fresh), MERGED_EVENTS: _ledger(fresh, streamed)}
+        added = play_tables(fresh, keep_events=load.has(EVENTS), streamed=streamed)
         load.append_all(added | (visitor_tables(fresh) if load.has(VISITOR_STATE) else {}))
 
 
+def replace_event_files(load: Load, names: DataFrame, events: DataFrame) -> None:
+    """Count ``events`` in the place of all that came from the ``source_file`` values in ``names``.
+
+    The store must keep its events. Files that it has not counted are simply added. For the others,
+    the dates that they had events on are rebuilt, and their visitors are looked up anew among all
+    stored events, since what was seen first may now come from another file.
+    """
+    ledger, name = load.read(MERGED_EVENTS), ["source_file"]
+    days = distinct_partitions(join_lookup(ledger, names, name, "semi"), "date")
+    if not days:
+        load.append_all(play_tables(events, keep_events=True) | visitor_tables(events))
+        return
+
+    stored, dated = load.read(EVENTS, days), with_date(events)
+    rebuilt = without_keys(stored, names, name).unionByName(dated)
+    affected = join_lookup(stored, names, name, "semi").select("visitor_key").distinct()
+    remaining = without_keys(load.read(EVENTS), names, name)
+    theirs = join_lookup(remaining, affected, ["visitor_key"], "semi", match_nulls=True)
+    visitors = fold_into(
+        without_keys(load.read(VISITOR_STATE), affected.toDF("visitor_id"), VISITOR_STATE.keys),
+        dimensions.visitor_state(theirs.unionByName(dated)),
+        VISITOR_STATE.keys,
+        VISITOR_STATE.fold,
+    )
+    counted = without_keys(ledger, names, name).union(_ledger(dated))
+    load.together(
+        partial(load.replace, EVENTS, rebuilt, days),
+        partial(load.replace, DAILY_PLAYS, facts.daily_plays(rebuilt), days),
+        partial(load.replace_all, {VISITOR_STATE: visitors, MERGED_EVENTS: counted}),
+    )
+
+
 def rebuild_dates(load: Load, events: DataFrame, first: date, last: date) -> None:
     """Replace the fact's dates from ``first`` to ``last`` with what ``events`` hold for them.
 
@@ -116,6 +161,8 @@ def rebuild_dates(load: Load, events: DataFrame, first: date, last: date) -> Non
     with cached(with_date(nearby).where(F.col("date").between(first, last))) as in_range:
         load.replace(DAILY_PLAYS, facts.daily_plays(in_range), days)
         load.append(MERGED_EVENTS, _uncounted(load, _ledger(in_range), ignore_streamed=True))
+        if load.has(EVENTS):
+            load.replace(EVENTS, in_range, days)
         if load.has(VISITOR_STATE):
             upsert_visitors(load, in_range)
 
@@ -187,7 +234,7 @@ def media_changes(store: TableStore, since: Release) -> DataFrame:
 def _labelled(
     was: DataFrame, now: DataFrame, untouched: DataFrame, keys: Sequence[str]
 ) -> DataFrame:
-    """Only changed partitions are compared; the rows of all others are kept as they were."""
+    """Only the rows that a load touched are compared; all others are kept as they were."""
     return label_changes(was, now, keys).union(untouched.withColumn("change", F.lit("kept")))
 
 

@@ -4,10 +4,14 @@ A table is ``{data_dir}/{name}.parquet``: one Parquet file, or a folder of them.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from reelmart.feeds import Feeds
 from reelmart.schemas import INPUT_TABLES
 
+# The tables of parsed files, in the order of ``Feeds``.
+FEED_TABLES = ("view_events", "media_metadata", "media_stats", "media_engagement")
+
 # Spark's file stream ignores files a week older than the newest it has seen. Backlogs are older.
 _ANY_FILE_AGE = "36500d"
 
@@ -37,21 +41,21 @@ def read_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_feeds(spark: SparkSession, data_dir: str) -> Feeds:
     """The four tables of parsed files, which the star schema is built from."""
-    return Feeds(
-        *read_tables(
-            spark, data_dir, "view_events", "media_metadata", "media_stats", "media_engagement"
-        )
-    )
+    return Feeds(*read_tables(spark, data_dir, *FEED_TABLES))
 
 
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """An input table as a stream that picks up each Parquet file once, as it appears."""
-    reader = spark.readStream.schema(INPUT_TABLES[name]).option("maxFileAge", _ANY_FILE_AGE)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    else:
-        reader = reader.option("maxBytesPerTrigger", _BYTES_PER_BATCH)
+    reader = file_stream(spark, files_per_batch).schema(INPUT_TABLES[name])
     # A stream's path must be a folder or a pattern; the braces let a single file qualify too.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+
+
+def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader that picks up each file once, however old it is, in batches of bounded size."""
+    reader = spark.readStream.option("maxFileAge", _ANY_FILE_AGE)
+    if files_per_batch:
+        return reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.option("maxBytesPerTrigger", _BYTES_PER_BATCH)

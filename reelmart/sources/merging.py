@@ -29,6 +29,12 @@ def distinct_partitions(rows: DataFrame, value: Column | str) -> list[Partition]
     return [row[0] for row in distinct.select(F.col("partition").cast("string")).collect()]
 
 
+def latest_load_wins(rows: DataFrame, key: str) -> DataFrame:
+    """A fold that keeps, per ``key``, the row with the greatest ``load_number``."""
+    values = (F.max_by(name, "load_number").alias(name) for name in rows.columns if name != key)
+    return rows.groupBy(key).agg(*values)
+
+
 def upsert(load: Load, table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
     """Store ``rows`` in the place of the stored rows with the same keys."""
     if load.is_empty(table):

@@ -5,33 +5,35 @@ zone. All give the same rows, so every job on raw files works on any of them.
 """
 
 import hashlib
-import re
-from collections.abc import Collection
+from collections.abc import Mapping
+from functools import cached_property
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart import feeds
+from reelmart.functions.file_names import file_date, file_name
 from reelmart.operators.frames import union_all, where_filled
 from reelmart.operators.keyed import without_keys
 from reelmart.operators.raw_files import locate
+from reelmart.sources.file_inventory import (
+    FileSource,
+    ScannedFolder,
+    open_folder,
+    with_content_identity,
+)
 from reelmart.sources.folders import Folder
-from reelmart.sources.inputs import read_table
-from reelmart.sources.raw_zone import PACKED_FILES, landed_files
+from reelmart.sources.inputs import read_table, stream_table
+from reelmart.sources.manifests import Manifest
+from reelmart.sources.merging import distinct_partitions
+from reelmart.sources.raw_zone import PACKED_FILES, PAYLOADS, landed_files
 from reelmart.sources.store import TableStore
 
-# Spark's readers skip names that start with "_" or ".". They come from empty entries in a poll's
-# list and are few, so they are read directly, up to this many bytes in all.
-MAX_HIDDEN_BYTES = 64 << 20
 
-_SCHEME = r"^[^:/]+:(?://[^/]*)?"
-
-
-def read_raw_files(
+def open_raw_files(
     spark: SparkSession, data_dir: str, feed: str | None = None, feed_folders: str = ""
-) -> DataFrame:
-    """``path``, ``body``, ``feed`` and ``source_file`` of all raw files, or those of one feed.
+) -> FileSource:
+    """All raw files of a data folder, or those of one feed.
 
     ``feed_folders`` names folders other than ``raw/{feed}/``, as in ``events=views/``. Each holds
     files or a raw zone, and paths are reported as if it had the usual name.
@@ -40,13 +42,33 @@ def read_raw_files(
     if feed_folders:
         folders = feeds.parse_folders(feed_folders)
         wanted = [feed] if feed else feeds.ALL_FEEDS
-        return union_all([_read_feed(spark, root / folders[name], name) for name in wanted])
+        return _PerFeed({name: _open_feed(spark, root / folders[name], name) for name in wanted})
     prefix = f"raw/{feed}/" if feed else ""
-    if root.exists("raw"):
-        return locate(_read_folder(spark, root / (prefix or "raw"), prefix or "raw/"))
-    if root.exists("_releases"):
-        return _read_zone(TableStore(spark, data_dir), feed)
-    return locate(read_table(spark, data_dir, "raw_files").where(F.col("path").startswith(prefix)))
+    if has_raw_folder(spark, data_dir):
+        return open_folder(spark, root / (prefix or "raw"), prefix or "raw/")
+    if root.exists("_releases") and not root.exists("raw_files.parquet"):
+        return ZoneFiles(TableStore(spark, data_dir), feed)
+    return _FileTable(spark, data_dir, prefix)
+
+
+def read_raw_files(
+    spark: SparkSession, data_dir: str, feed: str | None = None, feed_folders: str = ""
+) -> DataFrame:
+    """``path``, ``body``, ``feed`` and ``source_file`` of the files of ``open_raw_files``."""
+    return locate(open_raw_files(spark, data_dir, feed, feed_folders).read().select("path", "body"))
+
+
+def stream_raw_files(spark: SparkSession, data_dir: str, files_per_batch: int | None) -> DataFrame:
+    """The files of the ``raw`` folder, or the rows of the ``raw_files`` table, as they appear."""
+    if has_raw_folder(spark, data_dir):
+        folder = Folder(spark, f"{data_dir}/raw")
+        return ScannedFolder(spark, folder, "raw/").stream(files_per_batch)
+    return with_content_identity(stream_table(spark, data_dir, "raw_files", files_per_batch))
+
+
+def has_raw_folder(spark: SparkSession, data_dir: str) -> bool:
+    """Whether the raw files of a data folder are real files."""
+    return Folder(spark, data_dir).exists("raw")
 
 
 def require_all_feeds(
@@ -57,7 +79,7 @@ def require_all_feeds(
     Where there are no real folders, the feeds are looked for in ``files`` if those are at hand.
     """
     root, folders = Folder(spark, data_dir), feeds.parse_folders(feed_folders)
-    if feed_folders or root.exists("raw"):
+    if feed_folders or has_raw_folder(spark, data_dir):
         present = {feed for feed, folder in folders.items() if root.exists(folder)}
     else:
         files = read_raw_files(spark, data_dir) if files is None else files
@@ -67,67 +89,67 @@ def require_all_feeds(
         raise FileNotFoundError(f"{data_dir} lacks {', '.join(missing)}")
 
 
-def raw_version(spark: SparkSession, data_dir: str, feed_folders: str = "") -> str:
-    """A digest of the names and sizes of what ``read_raw_files`` reads."""
-    root = Folder(spark, data_dir)
-    if feed_folders:
-        names = list(feeds.parse_folders(feed_folders).values())
-    else:
-        names = [next(filter(root.exists, ["raw", "_releases", "raw_files.parquet"]), "raw")]
-    listed = [(root.size(name), *map(root.glob, (f"{name}/*", f"{name}/*/*"))) for name in names]
-    return hashlib.sha256(repr((root.path, listed)).encode()).hexdigest()[:12]
+class ZoneFiles(FileSource):
+    """A zone's landed payloads, and the files packed into it that none of them replaces.
 
+    Its inventory reads no body, so it has no sizes. Bodies are read from the days asked for only.
+    """
 
-def _read_feed(spark: SparkSession, path: str, feed: str) -> DataFrame:
-    if Folder(spark, path).exists("_releases"):
-        return _read_zone(TableStore(spark, path), feed)
-    return locate(_read_folder(spark, path, f"raw/{feed}/"))
+    def __init__(self, zone: TableStore, feed: str | None = None):
+        self._zone, self._feed = zone, feed
 
+    def read(self, files: DataFrame | None = None) -> DataFrame:
+        days = files and distinct_partitions(files, file_date(file_name(F.col("path"))))
+        path = F.format_string("raw/%s/%s", "feed", "source_file").alias("path")
+        landed = landed_files(self._zone, self._feed, days)
+        rows = landed.select(path, "version", "body", "feed", "source_file")
+        if self._zone.release().has(PACKED_FILES):
+            packed = self._zone.read(PACKED_FILES, days)
+            if self._feed:
+                packed = packed.where(F.col("feed") == self._feed)
+            own = packed.select("path", F.coalesce("checksum", F.lit(0)).alias("version"), "body")
+            rows = rows.unionByName(locate(without_keys(own, rows, ["path"])))
+        rows = rows.withColumn("size", F.lit(None).cast("long"))
+        return rows if files is None else rows.join(files.select("path"), "path", "semi")
 
-def _read_folder(spark: SparkSession, path: str, prefix: str) -> DataFrame:
-    """Every file under ``path``, with its name there after ``prefix``.
+    def version(self) -> str:
+        folders = list(map(self._zone.release().folders_of, (PAYLOADS, PACKED_FILES)))
+        return hashlib.sha256(repr((self._zone.root.path, folders)).encode()).hexdigest()[:12]
 
-    Spark's scan has no row for an empty file, so those are found by comparing it with its listing.
-    """
-    folder = Folder(spark, path)
-    depth = re.sub(_SCHEME, "", folder.path).count("/")
-
-    def relative(uri: Column) -> Column:
-        plain = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
-        name = F.regexp_replace(plain, rf"{_SCHEME}(?:/[^/]+){{{depth}}}/", "")
-        return F.concat(F.lit(prefix), name).alias("path")
-
-    files = spark.read.text(folder.path, wholetext=True, recursiveFileLookup=True)
-    filled = files.select(relative(F.col("_metadata.file_path")), F.col("value").alias("body"))
-    uris = files.inputFiles()
-    listed = _text_rows(spark, uri=uris).select(relative(F.col("uri")))
-    empty = listed.join(filled, "path", "left_anti").withColumn("body", F.lit(""))
-
-    deepest = max((re.sub(_SCHEME, "", uri).count("/") - depth for uri in uris), default=0)
-    hidden = _hidden_files(folder, max(deepest, 2))
-    names, bodies = [prefix + name for name in hidden], list(map(folder.read_text, hidden))
-    return union_all([filled, empty, _text_rows(spark, path=names, body=bodies)])
-
-
-def _hidden_files(folder: Folder, levels: int) -> list[str]:
-    """The files with hidden names. Hidden folders hold writes under way, and are left alone."""
-    patterns = ("[^_.]*/" * level + "[_.]*" for level in range(levels))
-    hidden = [name for pattern in patterns for name in folder.glob(pattern) if folder.is_file(name)]
-    if sum(map(folder.size, hidden)) > MAX_HIDDEN_BYTES:
-        raise ValueError(f"{folder.path} has too much in files that start with '_' or '.'")
-    return hidden
-
-
-def _text_rows(spark: SparkSession, **columns: Collection[str]) -> DataFrame:
-    arrays = {name: pa.array(values, pa.string()) for name, values in columns.items()}
-    return spark.createDataFrame(pa.table(arrays))
-
-
-def _read_zone(zone: TableStore, feed: str | None) -> DataFrame:
-    """A zone's landed payloads, and the files packed into it that none of them replaces."""
-    path = F.format_string("raw/%s/%s", "feed", "source_file").alias("path")
-    landed = landed_files(zone, feed).select(path, "body", "feed", "source_file")
-    packed = zone.read(PACKED_FILES)
-    if feed:
-        packed = packed.where(F.col("feed") == feed)
-    return landed.unionByName(locate(without_keys(packed.select("path", "body"), landed, ["path"])))
+
+class _FileTable(FileSource):
+    """The rows of a ``raw_files`` table whose path starts with ``prefix``."""
+
+    def __init__(self, spark: SparkSession, data_dir: str, prefix: str):
+        self._manifest = Manifest.of_tables(spark, data_dir, ["raw_files"])
+        rows = read_table(spark, data_dir, "raw_files").where(F.col("path").startswith(prefix))
+        self._rows = with_content_identity(rows)
+
+    def read(self, files: DataFrame | None = None) -> DataFrame:
+        return self._rows if files is None else self._rows.join(files, "path", "semi")
+
+    def version(self) -> str:
+        return self._manifest.version()
+
+
+class _PerFeed(FileSource):
+    """Each feed's files from a source of its own."""
+
+    def __init__(self, sources: Mapping[str, FileSource]):
+        self._sources = sources
+
+    @cached_property
+    def inventory(self) -> DataFrame:
+        return union_all([source.inventory for source in self._sources.values()])
+
+    def read(self, files: DataFrame | None = None) -> DataFrame:
+        def of_feed(feed: str) -> DataFrame | None:
+            return files and files.where(F.col("path").startswith(f"raw/{feed}/"))
+
+        return union_all([locate(own.read(of_feed(feed))) for feed, own in self._sources.items()])
+
+
+def _open_feed(spark: SparkSession, path: str, feed: str) -> FileSource:
+    if Folder(spark, path).exists("_releases"):
+        return ZoneFiles(TableStore(spark, path), feed)
+    return open_folder(spark, path, f"raw/{feed}/")

@@ -2,12 +2,14 @@
 
 One file per payload would mean billions of tiny files. Here the name is a column instead, and the
 zone is partitioned by feed and day. It only ever grows: a payload that loses its name to a later
-one is left out on read, as is a run's event batch once a newer one has been landed.
+one is left out on read, as is a run's event batch once a newer one has been landed. Each landing
+notes those losers, and each run's newest batch, in two small tables. So it looks only at the days
+and runs of its own captures, and readers rank nothing.
 """
 
-import hashlib
-from collections.abc import Iterator, Mapping
+from collections.abc import Collection, Iterator, Mapping
 from contextlib import ExitStack, contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,21 +25,31 @@ from reelmart.operators.responses import (
     judge_responses,
     rejected_responses,
 )
-from reelmart.scratch import materialize
-from reelmart.sources.merging import cached, unstored, upsert
-from reelmart.sources.store import Load, Table, TableStore
+from reelmart.sources.merging import cached, distinct_partitions, unstored, upsert
+from reelmart.sources.store import Load, Partition, Table, TableStore
+
+_EDITION = "edition struct<captured_pages: bigint, landing: bigint, checksum: bigint>"
+# A payload's claim to its name: all that decides between payloads, without the body.
+_CLAIM = f"""feed string, source_file string, run_id bigint, fetched_at timestamp, {_EDITION},
+    fetch_date date"""
 
 PAYLOADS = Table(
     "payloads",
-    """source_file string, run_id bigint, media_id string, fetched_at timestamp, body string,
-    edition struct<captured_pages: bigint, landing: bigint, checksum: bigint>,
-    feed string, fetch_date date""",
+    f"""source_file string, run_id bigint, media_id string, fetched_at timestamp, body string,
+    {_EDITION}, feed string, fetch_date date""",
     partition_by=("feed", "fetch_date"),
 )
+NEWEST_BATCHES = Table(
+    "newest_batches",
+    _CLAIM,
+    fold=lambda claims: greatest_per_key(claims, ["run_id"], "edition", "fetched_at"),
+    keys=("run_id",),
+)
+SUPERSEDED = Table("superseded_payloads", _CLAIM, partition_by=("fetch_date",))
 # Raw files from folders, valid or not, packed under their full paths.
 PACKED_FILES = Table(
     "packed_files",
-    "path string, source_file string, body string, feed string, file_date date",
+    "path string, source_file string, body string, checksum bigint, feed string, file_date date",
     partition_by=("feed", "file_date"),
 )
 REJECTS = Table(
@@ -85,13 +97,16 @@ def land_judged(
 ) -> None:
     """``land`` for captures that the caller keeps ``judged``."""
     payloads, added = [load.read(PAYLOADS, [])], {}
+    newest = _indexed_batches(load)
     if responses is not None:
         accepted, rejected = accepted_responses(responses), rejected_responses(responses)
         payloads.append(unstored(load, PAYLOADS, _dated(accepted), RESPONSE_KEY))
         added[REJECTS] = unstored(load, REJECTS, _dated(rejected), RESPONSE_KEY)
     if pages is not None:
-        payloads.append(_dated(_changed_batches(load, event_batches(pages, event_limit))))
+        stored = newest and _of_runs(newest, pages)
+        payloads.append(_dated(_changed_batches(load, event_batches(pages, event_limit), stored)))
     load.append_all(added | {PAYLOADS: union_all(payloads)})
+    _update_indexes(load)
 
 
 def land_by_feed(
@@ -123,53 +138,98 @@ def log_runs(load: Load, log: DataFrame) -> None:
     upsert(load, RUN_LOG, log.withColumn("start_date", utc_date(F.col("started_at"))), ["run_id"])
 
 
-def landed_files(zone: TableStore, feed: str | None = None) -> DataFrame:
-    """One payload per ``feed`` and ``source_file``, of all feeds or of one.
+def landed_files(
+    zone: TableStore, feed: str | None = None, days: Collection[Partition] | None = None
+) -> DataFrame:
+    """One payload per ``feed`` and ``source_file``, of all feeds and days or of the given ones.
 
     Each run has only its newest event batch. Of responses that share a name, the latest wins, and
-    then the greatest run; of event batches, the greatest run. All this is settled without reading
-    any body. Few payloads lose, so the join that drops them is normally a broadcast, and the bodies
-    are not shuffled.
+    then the greatest run; of event batches, the greatest run. Few payloads lose, so the join that
+    drops them is normally a broadcast, and the bodies are not shuffled. ``version`` tells apart the
+    payloads that have had one name.
     """
-    payloads = zone.read(PAYLOADS)
+    release = zone.release()
+    payloads, losers = (zone.scan(table, release, days) for table in (PAYLOADS, SUPERSEDED))
+    if not release.has(SUPERSEDED):
+        claims = _claims(zone.scan(PAYLOADS, release))
+        losers = _losers(claims, _newest_batches(claims))
     if feed:
         payloads = payloads.where(F.col("feed") == feed)
-    claims = payloads.select(*_IDENTITY)
-    is_batch, at = F.col("feed") == feeds.EVENTS, F.col("fetched_at")
-    batches = greatest_per_key(claims.where(is_batch), ["run_id"], "edition", at)
+    standing = without_keys(payloads, losers, _IDENTITY)
+    return standing.withColumn("version", F.xxhash64(*_IDENTITY)).drop("edition")
+
+
+def _update_indexes(load: Load) -> None:
+    """Note the newest batches, and settle the names of the days that this landing affects.
+
+    A name holds its day, so rivals lie in the same partition. A run's new batch also frees the name
+    of its old one, which may be of another day.
+    """
+    if not load.has(SUPERSEDED):
+        claims = _claims(load.read(PAYLOADS))
+        newest = _newest_batches(claims)
+        load.replace_all({NEWEST_BATCHES: newest, SUPERSEDED: _losers(claims, newest)})
+        return
+    landed, days = load.read_own(PAYLOADS)
+    fresh, earlier = _newest_batches(_claims(landed)), load.read(NEWEST_BATCHES)
+    if not days:
+        return
+    replaced = _of_runs(earlier, landed).join(fresh.select("run_id"), "run_id", "semi")
+    days.update(distinct_partitions(replaced, "fetch_date"))
+    claims = _claims(load.read(PAYLOADS, days))
+    newest = NEWEST_BATCHES.fold(_of_runs(earlier, claims).unionByName(fresh))
+    load.together(
+        partial(load.append, NEWEST_BATCHES, fresh),
+        partial(load.replace, SUPERSEDED, _losers(claims, newest), days),
+    )
+
+
+def _indexed_batches(load: Load) -> DataFrame | None:
+    """Each run's newest stored batch, from the index if there is one; none in a new zone."""
+    if load.is_empty(PAYLOADS):
+        return None
+    if load.has(NEWEST_BATCHES):
+        return load.read(NEWEST_BATCHES)
+    return _newest_batches(_claims(load.read(PAYLOADS)))
+
+
+def _claims(payloads: DataFrame) -> DataFrame:
+    return payloads.select(*SUPERSEDED.columns)
+
+
+def _newest_batches(claims: DataFrame) -> DataFrame:
+    return NEWEST_BATCHES.fold(claims.where(F.col("feed") == feeds.EVENTS))
+
+
+def _of_runs(batches: DataFrame, rows: DataFrame) -> DataFrame:
+    """The ``batches`` in the range of runs of ``rows``. The range reaches the file scan."""
+    first, last = rows.agg(F.min("run_id"), F.max("run_id")).first()
+    return batches.where(F.col("run_id").between(first, last))
+
+
+def _losers(claims: DataFrame, newest_batches: DataFrame) -> DataFrame:
+    is_snapshot = F.col("feed") != feeds.EVENTS
     winners = greatest_per_key(
-        claims.where(~is_batch).unionByName(batches),
+        claims.where(is_snapshot).unionByName(newest_batches),
         ["feed", "source_file"],
-        F.when(~is_batch, at),
+        F.when(is_snapshot, F.col("fetched_at")),
         "run_id",
     )
-    losers = materialize(without_keys(claims, winners, _IDENTITY))
-    return without_keys(payloads, losers, _IDENTITY).drop("edition")
-
-
-def payloads_version(zone: TableStore) -> str:
-    """A digest of the zone's payloads, which changes whenever one is landed."""
-    folders = zone.release().folders.get(PAYLOADS.name, [])
-    return hashlib.sha256(repr((zone.root.path, folders)).encode()).hexdigest()[:12]
+    return without_keys(claims, winners, _IDENTITY)
 
 
-def _changed_batches(load: Load, batches: DataFrame) -> DataFrame:
-    """The batches that differ from their run's newest, unless that one has seen more pages."""
+def _changed_batches(load: Load, batches: DataFrame, newest: DataFrame | None) -> DataFrame:
+    """The batches that differ from their run's ``newest``, unless that one has seen more pages."""
     checksum = F.xxhash64("source_file", "body").alias("checksum")
     landing = F.lit(load.number).cast("long").alias("landing")
     batches = batches.withColumn("edition", F.struct("captured_pages", landing, checksum))
-    if load.is_empty(PAYLOADS):
+    if newest is None:
         return batches
-    newest = (
-        load.read(PAYLOADS)
-        .where(F.col("feed") == feeds.EVENTS)
-        .groupBy("run_id")
-        .agg(F.max("edition").alias("stored"))
-    )
+    stored = newest.select("run_id", F.col("edition").alias("stored"))
     more_pages = F.col("captured_pages") - F.col("stored.captured_pages")
     differs = F.col("edition.checksum") != F.col("stored.checksum")
     is_news = F.isnull("stored") | (more_pages > 0) | (more_pages == 0) & differs
-    return join_lookup(batches, newest, ["run_id"]).where(is_news).drop("stored")
+    return join_lookup(batches, stored, ["run_id"]).where(is_news).drop("stored")
 
 
 def _dated(rows: DataFrame) -> DataFrame:

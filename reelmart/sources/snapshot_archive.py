@@ -3,8 +3,8 @@
 A move changes both in one load, so after any stop each snapshot is in exactly one of them.
 """
 
-from collections.abc import Mapping
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,24 +15,52 @@ from reelmart.operators.keyed import without_keys
 from reelmart.operators.retention import SUPERSEDED, retention_reasons
 from reelmart.schemas import INPUT_TABLES
 from reelmart.scratch import materialize
+from reelmart.sources.manifests import INPUT_FILES, Intake
 from reelmart.sources.store import Load, Table, TableStore
 
 LIVE = {feed: Table(feed, INPUT_TABLES[feed]) for feed in feeds.MEDIA_FEEDS}
 ARCHIVE = {feed: Table(f"{feed}_archive", INPUT_TABLES[feed]) for feed in feeds.MEDIA_FEEDS}
+# The input files and the snapshots that have been taken in, so that the archive need not be opened.
+TAKEN_IN = Table("snapshot_input_files", INPUT_FILES.schema)
+NAMES = Table("snapshot_names", "feed string, source_file string")
+
+_NAME = ["source_file"]
 
 
 class MisplacedSnapshotsError(RuntimeError):
     """A move would have lost snapshots, or left them in both places."""
 
 
-def take_in(store: TableStore, snapshots: Mapping[str, DataFrame]) -> None:
-    """Add each feed's snapshots to its live table, except those that are in either table."""
+def is_archive(store: TableStore) -> bool:
+    """Whether ``store`` keeps live snapshot tables."""
+    return all(map(store.release().has, LIVE.values()))
+
+
+def take_in(store: TableStore, data_dir: str) -> None:
+    """Add a data folder's snapshots to the live tables, except those that are in either table.
+
+    Input files that were taken in before are not opened. A snapshot is known by its name.
+    """
     with store.load("take-in") as load:
-        for feed, rows in snapshots.items():
+        intake = Intake(load, data_dir, feeds.MEDIA_FEEDS, LIVE.values(), TAKEN_IN)
+
+        def add(feed: str) -> None:
+            rows = intake.read(feed)
             if load.has(LIVE[feed]):
-                rows = without_keys(rows, _names(load, feed), ["source_file"])
+                rows = without_keys(rows, load.read(NAMES).where(F.col("feed") == feed), _NAME)
             load.append(LIVE[feed], rows)
 
+        if news := [feed for feed in LIVE if intake.has_news(feed)]:
+            load.together(intake.record, *(partial(add, feed) for feed in news))
+            names = [intake.read(feed).select(F.lit(feed).alias("feed"), *_NAME) for feed in news]
+            load.append(NAMES, union_all(names))
+
+
+def live_snapshots(store: TableStore) -> dict[str, DataFrame]:
+    """Each feed's unarchived snapshots. They give the same star schema as all of them."""
+    release = store.release()
+    return {feed: store.scan(table, release) for feed, table in LIVE.items()}
+
 
 def archive(store: TableStore, cutoff: date) -> None:
     """Move the superseded snapshots, whole, and publish once all are found in exactly one place."""

@@ -8,7 +8,8 @@ small JSON file that lists the current folders of every table. Readers follow th
     {root}/_releases/000000007.json
 
 A table of partial aggregates names the *fold* that combines them. A load then only appends its own
-aggregates, so it costs what it adds, and readers fold the partitions that are in several pieces.
+aggregates, so it costs what it adds. Where that leaves a partition in several pieces, readers fold
+the small ones, the *deltas*, into the largest, the *base*, whose other rows are not shuffled.
 
 A store takes one load at a time; of two that overlap, the second to finish fails to publish.
 """
@@ -23,12 +24,15 @@ from contextlib import contextmanager, suppress
 from dataclasses import asdict, dataclass, field
 from datetime import date
 from functools import cached_property, partial
+from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from reelmart.operators.frames import union_all
+from reelmart.operators.keyed import fold_into, split_touched
 from reelmart.scratch import output_or_fresh
 from reelmart.sources.folders import Folder
 
@@ -37,9 +41,11 @@ Partition = date | int | str | None
 
 # The most folders that appends may spread one partition over.
 MAX_PIECES = 32
+# A partition that has got no new piece for this many releases is folded into one.
+SETTLED_AFTER = 32
 
 # Spark's folder name for a null partition value.
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 # Holds the number of a recent release, from which the latest is found without listing them all.
 _HINT = "_releases/recent"
@@ -54,12 +60,22 @@ class Table:
     partition_by: tuple[str, ...] = ()
     #: Combines the rows of several appends into what one load of all their input would give.
     fold: Callable[[DataFrame], DataFrame] | None = None
+    #: The fold combines only rows that are equal in these columns.
+    keys: tuple[str, ...] = ()
 
     @cached_property
     def columns(self) -> list[str]:
         return StructType.fromDDL(self.schema).names
 
 
+class Layout(NamedTuple):
+    """Folders that are a ``whole`` partition, the ``bases`` of the others, and their ``deltas``."""
+
+    whole: list[str]
+    bases: list[str]
+    deltas: list[str]
+
+
 @dataclass
 class Release:
     """The state of a store: each table's folders, and the run that each writer last published."""
@@ -67,6 +83,37 @@ class Release:
     number: int = 0
     folders: dict[str, list[str]] = field(default_factory=dict)
     last_runs: dict[str, str] = field(default_factory=dict)
+    #: Per table, the bytes in each folder that is not alone in its partition.
+    sizes: dict[str, dict[str, int]] = field(default_factory=dict)
+    #: Per table, the last release that may have taken rows out of it.
+    replaced_in: dict[str, int] = field(default_factory=dict)
+    #: The databases of the catalog that show this store.
+    databases: list[str] = field(default_factory=list)
+
+    def has(self, table: Table) -> bool:
+        """Whether the store keeps ``table``, with or without rows."""
+        return table.name in self.folders
+
+    def folders_of(
+        self, table: Table, partitions: Collection[Partition] | None = None
+    ) -> list[str]:
+        """The folders of a table, or of some of its partitions."""
+        folders = self.folders.get(table.name, [])
+        return folders if partitions is None else _holding(folders, partitions)
+
+    def layout(self, table: Table, folders: Collection[str]) -> Layout:
+        """The part that each of a table's ``folders`` plays for readers."""
+        layout, sizes = Layout([], [], []), self.sizes.get(table.name, {})
+        for pieces in _pieces(folders).values():
+            base, *deltas = sorted(pieces, key=lambda piece: (-sizes.get(piece, 0), piece))
+            (layout.bases if deltas else layout.whole).append(base)
+            layout.deltas.extend(deltas)
+        return layout
+
+    def changed_partitions(self, table: Table, earlier: "Release") -> set[str]:
+        """The partitions whose folders are not those of ``earlier``, named as in their folders."""
+        differing = set(self.folders_of(table)) ^ set(earlier.folders_of(table))
+        return {partition_of(folder) for folder in differing}
 
 
 class TableStore:
@@ -75,13 +122,18 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = Folder(spark, root)
+        self._made: set[str] = set()
 
     def release(self) -> Release:
         """The latest release; release 0 is the empty store."""
         number = self._recent_number()
         while self.root.exists(_release_file(number + 1)):
             number += 1
-        if not number:
+        return self.earlier_release(number)
+
+    def earlier_release(self, number: int) -> Release:
+        """The release of that number, or release 0 if the store does not have it."""
+        if not self.root.exists(_release_file(number)):
             return Release()
         return Release(**json.loads(self.root.read_text(_release_file(number))))
 
@@ -93,21 +145,20 @@ class TableStore:
         self, table: Table, release: Release, partitions: Collection[Partition] | None = None
     ) -> DataFrame:
         """A table as it is in ``release``."""
-        folders = release.folders.get(table.name, [])
-        if partitions is not None:
-            folders = _holding(folders, partitions)
-        return self._read_folded(table, folders)
+        return self._read_folded(table, release, release.folders_of(table, partitions))
 
     def compare(self, table: Table, earlier: Release) -> tuple[DataFrame, DataFrame, DataFrame]:
-        """The partitions that changed since ``earlier`` as they were and are, and all others."""
-        releases = (earlier, self.release())
-        was, now = (_pieces(release.folders.get(table.name, [])) for release in releases)
-        changed = {name for name in was | now if was.get(name) != now.get(name)}
-        parts = [(was, changed), (now, changed), (now, now.keys() - changed)]
-        return tuple(
-            self._read_folded(table, [folder for name in names for folder in pieces.get(name, [])])
-            for pieces, names in parts
-        )
+        """The rows that may have changed since ``earlier`` as they were and are, and all others."""
+        latest = self.release()
+        changed = latest.changed_partitions(table, earlier)
+        was, now = (set(release.folders_of(table, changed)) for release in (earlier, latest))
+        added, staying = self.read_folders(table, now - was), now & was
+        touched, kept = split_touched(self._read_folded(table, latest, staying), added, table.keys)
+        before = touched
+        if staying != was:
+            before, _ = split_touched(self._read_folded(table, earlier, was), added, table.keys)
+        elsewhere = self._read_folded(table, latest, set(latest.folders_of(table)) - now)
+        return before, table.fold(touched.union(added)), kept.union(elsewhere)
 
     def has_published(self, writer: str, run_id: str) -> bool:
         """Whether ``run_id`` is the run that ``writer`` last published."""
@@ -127,20 +178,30 @@ class TableStore:
     def unused_paths(self) -> list[str]:
         """What the latest release no longer needs, for a retention rule to remove.
 
-        The store itself deletes nothing, so running queries stay readable. A load that is under
-        way, or can still be resumed, is not listed.
+        Loads delete nothing, so running queries stay readable. A load that is under way, or can
+        still be resumed, is not listed.
         """
-        release = self.release()
-        unused = self.root.glob("_releases/*.json")[:-1]
+        unused = [*self.root.glob("_releases/*.json")[:-1], *self.old_versions()]
+        return [self.root / name for name in unused]
+
+    def old_versions(self) -> list[str]:
+        """The folders of ``unused_paths`` that hold rows, as ``{table}/{folder}``."""
+        release, unused = self.release(), []
         for load in self.root.glob("*/load=*"):
             table, _, folder = load.partition("/")
-            if int(re.search(r"\d+", folder)[0]) > release.number:
+            if load_number(folder) > release.number:
                 continue
             current = release.folders.get(table, [])
             used = {f"{table}/{leaf}" for leaf in current if leaf.partition("/")[0] == folder}
             depth = min(used, default=load).count("/") - 1
             unused += [leaf for leaf in self.root.glob(load + "/*=*" * depth) if leaf not in used]
-        return [self.root / name for name in unused]
+        return unused
+
+    def expire_own_versions(self) -> None:
+        """Remove those ``old_versions`` that were made through this very object, and no others."""
+        for name in self.old_versions():
+            if "/".join(name.split("/")[:2]) in self._made:
+                Folder(self.spark, self.root / name).remove()
 
     def read_folders(self, table: Table, folders: Collection[str]) -> DataFrame:
         """The rows in some of the folders that a release lists for a table."""
@@ -151,13 +212,16 @@ class TableStore:
         paths = sorted(f"{base}/{folder}" for folder in folders)
         return reader.option("basePath", base).parquet(*paths).select(*table.columns)
 
-    def _read_folded(self, table: Table, folders: Collection[str]) -> DataFrame:
-        scattered = {f for group in _pieces(folders).values() if len(group) > 1 for f in group}
-        if not (table.fold and scattered):
+    def _read_folded(self, table: Table, release: Release, folders: Collection[str]) -> DataFrame:
+        whole, bases, deltas = release.layout(table, folders)
+        if not (table.fold and deltas):
             return self.read_folders(table, folders)
-        folded = table.fold(self.read_folders(table, scattered)).select(*table.columns)
-        whole = set(folders) - scattered
-        return folded.union(self.read_folders(table, whole)) if whole else folded
+        read = partial(self.read_folders, table)
+        if table.keys:
+            folded = fold_into(read(bases), read(deltas), table.keys, table.fold)
+        else:
+            folded = table.fold(read(bases + deltas)).select(*table.columns)
+        return union_all([folded, read(whole)]) if whole else folded
 
     def _recent_number(self) -> int:
         # The hint is rewritten in place, so it can be missing, half written or out of date.
@@ -175,6 +239,7 @@ class Load:
         if not re.fullmatch(r"[\w.-]+", writer + run_id):
             raise ValueError(f"Use letters, digits, '_', '.' and '-' only: {writer!r}, {run_id!r}")
         self.run_id = run_id
+        self.spark = store.spark
         self._store = store
         self._release = store.release()
         self._release.number += 1
@@ -182,10 +247,11 @@ class Load:
         self._release.last_runs[writer] = run_id
         self._folder = f"load={self._release.number:09d}-{writer}-{run_id}"
         self._written: set[str] = set()
+        self._has_changes = False
 
     def has(self, table: Table) -> bool:
         """Whether the store keeps ``table``, with or without rows."""
-        return table.name in self._release.folders
+        return self._release.has(table)
 
     def is_empty(self, table: Table) -> bool:
         """Whether nothing has been written to ``table`` yet."""
@@ -195,18 +261,15 @@ class Load:
         """A table, or some of its partitions, with this load's changes so far."""
         return self._store.scan(table, self._release, partitions)
 
-    def location(self, table: Table) -> str:
-        """The folder to which this load writes ``table``."""
-        return self._store.root / f"{table.name}/{self._folder}"
+    def read_own(self, table: Table) -> tuple[DataFrame, set[str]]:
+        """The rows that this load has written to ``table``, and their partitions."""
+        own = [folder for folder in self._folders(table) if load_number(folder) == self.number]
+        return self._store.read_folders(table, own), set(map(partition_of, own))
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        """Add ``rows``. A partition that many appends have left in pieces is merged on the way."""
-        crowded = [
-            folder
-            for group in _pieces(self._folders(table)).values()
-            if len(group) >= MAX_PIECES
-            for folder in self._smaller_pieces(table, group)
-        ]
+        """Add ``rows``. Partitions that are in many pieces, or settled, are merged on the way."""
+        groups = _pieces(self._folders(table)).values()
+        crowded = [folder for group in groups for folder in self._due_for_merging(table, group)]
         if crowded:
             rows = self._store.read_folders(table, crowded).union(rows.select(*table.columns))
             rows = table.fold(rows) if table.fold else rows
@@ -230,13 +293,26 @@ class Load:
     def replace(
         self, table: Table, rows: DataFrame, partitions: Collection[Partition] | None = None
     ) -> None:
-        """Put ``rows`` in the place of the whole table, or of the given partitions only."""
-        current = self._folders(table)
-        self._swap(table, current if partitions is None else _holding(current, partitions), rows)
+        """Put ``rows`` in the place of the whole table, or of the given partitions only.
+
+        Rows that belong to other partitions than the given ones are appended there.
+        """
+        self._swap(table, self._release.folders_of(table, partitions), rows)
+        self._release.replaced_in[table.name] = self.number
+
+    def drop(self, table: Table) -> None:
+        """Stop keeping ``table``. Its folders stay, as old versions."""
+        self._has_changes |= self._release.folders.pop(table.name, None) is not None
+
+    def add_database(self, database: str) -> None:
+        """Record that a database of the catalog shows this store."""
+        if database not in self._release.databases:
+            self._release.databases.append(database)
+            self._has_changes = True
 
     def publish(self) -> None:
         """Make the changes visible, all at once."""
-        if self._written:
+        if self._written or self._has_changes:
             self._store.root.create_text(
                 _release_file(self.number),
                 json.dumps(asdict(self._release), indent=1),
@@ -245,11 +321,20 @@ class Load:
             self._store.root.write_bytes(_HINT, str(self.number).encode())
 
     def _folders(self, table: Table) -> list[str]:
-        return self._release.folders.get(table.name, [])
-
-    def _smaller_pieces(self, table: Table, folders: list[str]) -> list[str]:
-        """All but the pieces that outweigh the smaller ones together, which are left alone."""
-        sizes = {folder: self._store.root.size(f"{table.name}/{folder}") for folder in folders}
+        return self._release.folders_of(table)
+
+    def _size(self, table: Table, folder: str) -> int:
+        known = self._release.sizes.get(table.name, {})
+        return known.get(folder) or self._store.root.size(f"{table.name}/{folder}")
+
+    def _due_for_merging(self, table: Table, folders: list[str]) -> list[str]:
+        """Of a crowded partition, pieces that outweigh the smaller ones together are left alone."""
+        is_settled = self.number - max(map(load_number, folders)) > SETTLED_AFTER
+        if table.fold and table.partition_by and is_settled and len(folders) > 1:
+            return folders
+        if len(folders) < MAX_PIECES:
+            return []
+        sizes = {folder: self._size(table, folder) for folder in folders}
         pieces = sorted(folders, key=sizes.get)
         while len(pieces) > 2 and sizes[pieces[-1]] > sum(map(sizes.get, pieces[:-1])):
             pieces.pop()
@@ -257,13 +342,18 @@ class Load:
 
     def _swap(self, table: Table, old: Collection[str], rows: DataFrame) -> None:
         kept = set(self._folders(table)).difference(old)
-        self._release.folders[table.name] = sorted([*kept, *self._write(table, rows)])
+        folders = sorted([*kept, *self._write(table, rows)])
+        scattered = [f for group in _pieces(folders).values() if len(group) > 1 for f in group]
+        self._release.sizes[table.name] = {f: self._size(table, f) for f in scattered}
+        self._release.folders[table.name] = folders
 
     def _write(self, table: Table, rows: DataFrame) -> list[str]:
         if table.name in self._written:
             raise ValueError(f"This load has already written {table.name}")
         self._written.add(table.name)
         root, target = self._store.root, f"{table.name}/{self._folder}"
+        if not root.exists(target):
+            self._store._made.add(target)
         if not root.exists(f"{target}/_SUCCESS"):
             rows = rows.select(*table.columns)
             if table.partition_by:
@@ -280,6 +370,16 @@ def open_store(spark: SparkSession, root: str | None) -> TableStore:
     return TableStore(spark, output_or_fresh(spark, root))
 
 
+def load_number(folder: str) -> int:
+    """The number of the load that wrote one of a table's folders."""
+    return int(re.search(r"\d+", folder)[0])
+
+
+def partition_of(folder: str) -> str:
+    """The value of a folder's last partition column as it is named there; ``''`` without one."""
+    return folder.partition("/")[2].rpartition("=")[2]
+
+
 def _release_file(number: int) -> str:
     return f"_releases/{number:09d}.json"
 
@@ -293,5 +393,5 @@ def _pieces(folders: Collection[str]) -> dict[str, list[str]]:
 
 
 def _holding(folders: list[str], partitions: Collection[Partition]) -> list[str]:
-    names = {_NULL_PARTITION if value is None else str(value) for value in partitions}
-    return [folder for folder in folders if folder.rpartition("=")[2] in names]
+    names = {NULL_PARTITION if value is None else str(value) for value in partitions}
+    return [folder for folder in folders if partition_of(folder) in names]

@@ -1,17 +1,23 @@
 """The warehouse as a whole: rebuilding it, merging new files into it, and naming it for SQL."""
 
-import hashlib
-import uuid
-from collections.abc import Callable, Iterable
+import logging
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
+from reelmart import feeds
 from reelmart.feeds import Feeds
-from reelmart.sources import increments
-from reelmart.sources.store import Release, Table, TableStore
+from reelmart.schemas import STATS_FIELDS
+from reelmart.sources import catalog, increments, snapshot_archive
+from reelmart.sources.inputs import FEED_TABLES, read_events, read_feeds
+from reelmart.sources.manifests import INPUT_FILES, Intake, Manifest
+from reelmart.sources.merging import latest_load_wins
+from reelmart.sources.store import Load, Release, Table, TableStore
 
-# The star as its readers see it. These are stored only as the copies that a catalog points to.
+# The star as its readers see it.
 DIM_MEDIA = Table(
     "dim_media",
     """media_id string, title string, url string, channel string, created_at string,
@@ -30,11 +36,31 @@ STAR_TABLES = (DIM_MEDIA, DIM_VISITOR, FACT)
 SKIPPED_FILES = Table("skipped_files", "path string, reason string")
 STAR_CHECKS = Table("star_checks", "check_name string, violations bigint")
 
-_STATE = (increments.MEDIA_STATE, increments.VISITOR_STATE, increments.DAILY_PLAYS)
+# The raw files that the star stands for, each snapshot with what it gave. A file that has been
+# removed has no version.
+TAKEN_FILES = Table(
+    "taken_files",
+    f"""path string, size bigint, version bigint, load_number bigint, reason string,
+    feed string, source_file string,
+    media_metadata struct<hashed_id: string, name: string, created: string,
+        project: struct<name: string>, assets: array<struct<type: string, url: string>>>,
+    media_stats struct<{STATS_FIELDS}>, media_engagement struct<engagement: double>""",
+    fold=partial(latest_load_wins, key="path"),
+    keys=("path",),
+)
+
+_STATE = (
+    increments.MEDIA_STATE,
+    increments.VISITOR_STATE,
+    increments.DAILY_PLAYS,
+    increments.MEASURE_STATE,
+)
+
+_log = logging.getLogger(__name__)
 
 
 class NotAWarehouseError(ValueError):
-    """A store holds tables, but not those from which the star is read."""
+    """A store holds tables, but not those that a job needs."""
 
 
 class Star(NamedTuple):
@@ -49,13 +75,13 @@ class Star(NamedTuple):
         return {table.name: rows for table, rows in zip(STAR_TABLES, self)}
 
 
-def input_version(frames: Iterable[DataFrame]) -> str:
-    """A digest of the names of the files that ``frames`` read. Landed files never change.
-
-    Nothing tells whether rows that come from no file are the same, so their version is always new.
-    """
-    files = sorted({file for rows in frames for file in rows.inputFiles()})
-    return hashlib.sha256("\n".join(files or [uuid.uuid4().hex]).encode()).hexdigest()[:12]
+@contextmanager
+def loading(warehouse: TableStore, writer: str, run_id: str | None = None) -> Iterator[Load]:
+    """A load of the warehouse, which the catalog follows once it is published."""
+    require_warehouse(warehouse.release())
+    with warehouse.load(writer, run_id) as load:
+        yield load
+    catalog.follow(warehouse)
 
 
 def refresh(
@@ -63,65 +89,146 @@ def refresh(
     source: Feeds,
     refresh_id: str | None = None,
     *,
-    version: str | None = None,
-    skipped: DataFrame | None = None,
     on_written: Callable[[str], None] | None = None,
 ) -> Star:
-    """Rebuild the three tables, publish them together, and return them as stored.
+    """``rebuild`` the three tables from any frames, and return them as stored.
+
+    Under the same ``refresh_id``, a stopped refresh keeps its finished tables and a published one
+    is not done again. If a file of the frames has come, gone or been replaced, it starts over.
+    """
+    manifest = Manifest.of_frames(warehouse.spark, dict(zip(FEED_TABLES, source)))
+    run_id = refresh_id and f"{refresh_id}.{manifest.version()}"
+    if not is_refreshed(warehouse, run_id):
+        rebuild(warehouse, source, manifest, run_id, on_written=on_written)
+    return read_star(warehouse)
+
+
+def refresh_from_tables(
+    warehouse: TableStore,
+    data_dir: str,
+    refresh_id: str | None = None,
+    archive: TableStore | None = None,
+) -> None:
+    """``refresh`` from the whole tables of a data folder, which later merges then need not read.
+
+    With an ``archive``, the snapshots come from its live tables, once it has taken in new ones.
+    """
+    spark = warehouse.spark
+    manifest = Manifest.of_tables(spark, data_dir, FEED_TABLES)
+    run_id = refresh_id and f"{refresh_id}.{manifest.version()}"
+    if is_refreshed(warehouse, run_id):
+        return
+    if archive:
+        snapshot_archive.take_in(archive, data_dir)
+        live = snapshot_archive.live_snapshots(archive)
+        source = Feeds(read_events(spark, data_dir), *map(live.get, FEED_TABLES[1:]))
+    else:
+        source = read_feeds(spark, data_dir)
+    rebuild(warehouse, source, manifest, run_id, whole_files=True)
+
+
+def is_refreshed(warehouse: TableStore, run_id: str | None) -> bool:
+    """Whether the refresh of this name is the one that was last published."""
+    return bool(run_id) and warehouse.has_published("refresh", run_id)
+
+
+def rebuild(
+    warehouse: TableStore,
+    source: Feeds,
+    manifest: Manifest,
+    run_id: str | None = None,
+    *,
+    whole_files: bool = False,
+    skipped: DataFrame | None = None,
+    on_written: Callable[[str], None] | None = None,
+) -> None:
+    """Replace the three tables, and publish them together with the ``manifest`` of their input.
 
-    Readers see the old tables until all three new ones are complete. Under the same ``refresh_id``
-    and the same ``version`` of the input, by default ``input_version``, a stopped refresh keeps its
-    finished tables and a published one is not done again. If files have arrived meanwhile, it
-    starts over. ``skipped`` files are recorded along with the tables. With ``on_written``, the
+    Readers see the old tables until all three new ones are complete, and if an input file is
+    replaced meanwhile, nothing is published. ``whole_files`` says that ``source`` has all rows of
+    those files. ``skipped`` files are recorded along with the tables. With ``on_written``, the
     tables are written in turn, and it is told each one's name.
     """
-    run_id = refresh_id and f"{refresh_id}.{version or input_version(source)}"
-    if run_id and warehouse.has_published("refresh", run_id):
-        return read_star(warehouse)
-    parts = [
-        increments.media_tables(source.metadata, source.stats),
-        increments.visitor_tables(source.events),
-        increments.fact_tables(source.events, source.stats, source.engagement),
-    ]
-    if skipped is not None:
-        parts[-1][SKIPPED_FILES] = skipped
     with warehouse.load("refresh", run_id) as load:
+        parts = [
+            increments.media_tables(source.metadata, source.stats),
+            increments.visitor_tables(source.events),
+            increments.play_tables(source.events, keep_events=load.has(increments.EVENTS))
+            | increments.measure_tables(source.stats, source.engagement)
+            | {INPUT_FILES: manifest.entries(load, _STATE if whole_files else ())}
+            | ({} if skipped is None else {SKIPPED_FILES: skipped}),
+        ]
+        load.drop(TAKEN_FILES)
+        load.drop(SKIPPED_FILES)
         if on_written:
             for table, part in zip(STAR_TABLES, parts):
                 load.replace_all(part)
                 on_written(table.name)
         else:
             load.replace_all({table: rows for part in parts for table, rows in part.items()})
-    return read_star(warehouse)
+        manifest.require_unchanged()
+    catalog.follow(warehouse)
 
 
-def merge(
-    warehouse: TableStore,
-    events: DataFrame,
-    stats: DataFrame,
-    engagement: DataFrame,
-    metadata: Callable[[], DataFrame],
-) -> None:
-    """Merge the files that the warehouse lacks into the fact, and into the dimensions that it has.
+def merge(warehouse: TableStore, data_dir: str, events: DataFrame | None = None) -> None:
+    """Merge a data folder's new files into the fact, and into the dimensions that the store has.
 
-    ``metadata`` is called only if there is a media dimension.
+    Files that an earlier load took in whole are not opened. ``events`` are merged instead of the
+    folder's, if given.
     """
-    require_warehouse(warehouse.release())
-    with warehouse.load("merge") as load:
-        steps = [
-            lambda: increments.merge_event_files(load, events),
-            lambda: increments.upsert_measures(load, stats, engagement),
-        ]
-        if load.has(increments.MEDIA_STATE):
-            steps.append(lambda: increments.upsert_media(load, metadata(), stats))
-        load.together(*steps)
+    with loading(warehouse, "merge") as load:
+        has_media = load.has(increments.MEDIA_STATE)
+        names = [feeds.STATS, feeds.ENGAGEMENT]
+        names += [feeds.METADATA] * has_media + ["view_events"] * (events is None)
+        takers = {increments.DAILY_PLAYS, increments.MEASURE_STATE, *filter(load.has, _STATE)}
+        intake = Intake(load, data_dir, names, takers)
+
+        def if_new(step: Callable[..., None], *inputs: str) -> list[Callable[[], None]]:
+            return [partial(step, load, *map(intake.read, inputs))] * intake.has_news(*inputs)
+
+        steps = if_new(increments.upsert_measures, feeds.STATS, feeds.ENGAGEMENT)
+        if has_media:
+            steps += if_new(increments.upsert_media, feeds.METADATA, feeds.STATS)
+        if events is None:
+            steps += if_new(increments.merge_event_files, "view_events")
+        else:
+            steps.append(partial(increments.merge_event_files, load, events))
+        if steps:
+            load.together(*steps, *[intake.record] * intake.has_news(*names))
+
+
+def merge_measures(warehouse: TableStore, data_dir: str) -> None:
+    """``merge`` for the fact's video-level measures alone."""
+    with loading(warehouse, "measures") as load:
+        names = [feeds.STATS, feeds.ENGAGEMENT]
+        intake = Intake(load, data_dir, names, [increments.MEASURE_STATE])
+        if intake.has_news(*names):
+            upsert = partial(increments.upsert_measures, load, *map(intake.read, names))
+            load.together(upsert, intake.record)
+
+
+def store_events(warehouse: TableStore, data_dir: str) -> None:
+    """Begin a warehouse that keeps a data folder's events, beside their visitors and their fact."""
+    with loading(warehouse, "first-load") as load:
+        manifest = Manifest.of_tables(warehouse.spark, data_dir, ["view_events"])
+        events = read_events(warehouse.spark, data_dir)
+        tables = increments.play_tables(events, keep_events=True)
+        tables |= increments.visitor_tables(events)
+        load.replace_all(tables | {INPUT_FILES: manifest.entries(load, tables)})
+        manifest.require_unchanged()
+
+
+def has_star(release: Release) -> bool:
+    """Whether ``release`` has any part of a star."""
+    return any(map(release.has, _STATE))
 
 
 def require_warehouse(release: Release) -> None:
-    """Raise if ``release`` has tables but no part of a star, as a load there would start anew."""
-    names = release.folders.keys()
-    if names and not names & {table.name for table in (*_STATE, increments.MEASURE_STATE)}:
-        raise NotAWarehouseError(f"Refresh this store first; it holds only {', '.join(names)}")
+    """Raise if ``release`` has tables, but neither a part of a star nor an archive to build one."""
+    is_archive = any(map(release.has, snapshot_archive.LIVE.values()))
+    if release.folders and not (has_star(release) or is_archive):
+        held = ", ".join(release.folders)
+        raise NotAWarehouseError(f"Refresh this store first; it holds only {held}")
 
 
 def read_star(warehouse: TableStore) -> Star:
@@ -135,44 +242,29 @@ def read_star(warehouse: TableStore) -> Star:
     )
 
 
-def register_star(
-    warehouse: TableStore, database: str | None = None, star: Star | None = None
-) -> list[str]:
-    """Make the three tables available to SQL as they are now, and return the names to use.
+def register_star(warehouse: TableStore, database: str | None = None) -> Star:
+    """Make the star's tables available to SQL, and return them as read through their names.
 
-    Without ``database`` they are views of this session. With it they are external tables in that
-    database of the catalog, over plain copies that other sessions and SQL engines can read too.
-    ``star`` saves reading the tables again if the caller has just done so.
+    Without ``database`` they are views of this session, and show the tables as they are now. With
+    it they are in that database of the catalog, and follow every later load. A table that no job
+    has built yet is not registered, and is returned empty.
     """
-    spark, star = warehouse.spark, star or read_star(warehouse)
-    if database is None:
-        for name, rows in star.by_name().items():
+    spark, built = warehouse.spark, catalog.star_tables(warehouse.release())
+    if missing := [table.name for table in STAR_TABLES if table.name not in built]:
+        _log.warning("%s has no %s yet", warehouse.root.path, " and no ".join(missing))
+    if database is not None:
+        catalog.attach(warehouse, database)
+        return Star(
+            *(
+                spark.table(f"{database}.{t.name}") if t.name in built else warehouse.read(t, [])
+                for t in STAR_TABLES
+            )
+        )
+    catalog.follow(warehouse)
+    star = read_star(warehouse)
+    for name, rows in star.by_name().items():
+        if name in built:
             rows.createOrReplaceTempView(name)
-        return list(star.by_name())
-
-    with warehouse.load("catalog") as load:
-        load.replace_all(dict(zip(STAR_TABLES, star)))
-    spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", {"name": database})
-    names = [f"{database}.{table.name}" for table in STAR_TABLES]
-    for name, table in zip(names, STAR_TABLES):
-        stored = f"{name}_by_date" if table.partition_by else name
-        arguments = {"name": stored, "path": load.location(table)}
-        layout = "".join(f"PARTITIONED BY ({column})" for column in table.partition_by)
-        create = f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({table.schema}) USING parquet"
-        spark.sql(f"{create} {layout} LOCATION :path", arguments)
-        spark.sql("ALTER TABLE IDENTIFIER(:name) SET LOCATION :path", arguments)
-        if table.partition_by:
-            _renew_partitions(spark, stored)
-            # A catalog lists partition columns last, so a view restores their order.
-            columns = f"SELECT {', '.join(table.columns)} FROM `{database}`.{table.name}_by_date"
-            spark.sql(f"CREATE OR REPLACE VIEW `{database}`.{table.name} AS {columns}")
-    return names
-
-
-def _renew_partitions(spark: SparkSession, name: str) -> None:
-    """Make an external table's partitions those under its new location. No file is touched."""
-    named = {"name": name}
-    listed = spark.sql("SHOW PARTITIONS IDENTIFIER(:name)", named).collect()
-    if specs := ["PARTITION ({} = '{}')".format(*row[0].split("=")) for row in listed]:
-        spark.sql(f"ALTER TABLE IDENTIFIER(:name) DROP {', '.join(specs)}", named)
-    spark.sql("ALTER TABLE IDENTIFIER(:name) RECOVER PARTITIONS", named)
+        else:
+            spark.catalog.dropTempView(name)
+    return star

@@ -34,6 +34,7 @@ CHANNEL_PERIODS = Table(
     period_date date""",
     partition_by=("period_date",),
     fold=lambda periods: _dated(activity.fold_channel_periods(periods)),
+    keys=("channel", "period_start"),
 )
 SET_ASIDE_EVENTS = Table(
     "set_aside_events", f"{INPUT_TABLES['view_events']}, reason string", partition_by=("reason",)
@@ -43,6 +44,7 @@ SESSIONS = Table(
     """visitor_id string, session_start timestamp, session_end timestamp, plays bigint,
     max_percent_viewed double""",
     fold=journeys.fold_sessions,
+    keys=("visitor_id",),
 )
 
 

@@ -4,6 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelmart.sources import catalog
 from reelmart.sources.inputs import stream_table
 from reelmart.sources.store import Load, open_store
 
@@ -29,24 +30,26 @@ class StreamJob:
         self.store = open_store(spark, output_dir)
         self._data_dir = data_dir
         self._trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        self._files_per_batch = files_per_batch
+        self.files_per_batch = files_per_batch
 
     def source(self, table: str) -> DataFrame:
         """An input table as a stream."""
-        return stream_table(self.store.spark, self._data_dir, table, self._files_per_batch)
+        return stream_table(self.store.spark, self._data_dir, table, self.files_per_batch)
 
     def run(self, rows: DataFrame, apply: Callable[[Load, DataFrame], None]) -> None:
         """Call ``apply`` with each micro-batch of ``rows``, and publish what it writes.
 
         After a stop, Spark delivers the last batch again under the same number. The store knows
         that number if the batch had been published, and then it is skipped. Spark's checkpoint lies
-        inside the store, so that the two are kept and moved together.
+        inside the store, so that the two are kept and moved together. Databases that show the store
+        follow every batch.
         """
 
         def apply_once(batch: DataFrame, batch_id: int) -> None:
             if not self.store.has_published(self.name, str(batch_id)):
                 with self.store.load(self.name, str(batch_id)) as load:
                     apply(load, batch)
+            catalog.follow(self.store)
 
         query = (
             rows.writeStream.foreachBatch(apply_once)

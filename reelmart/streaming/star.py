@@ -1,41 +1,89 @@
 """Streams that keep the warehouse current. ``options`` are those of ``StreamJob``.
 
 The folder may be that of a full refresh or of the incremental jobs, as long as they take turns.
+``database`` names a database of the catalog, whose tables then show every finished batch.
 """
 
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from reelmart.sources import increments
-from reelmart.sources.inputs import read_tables
+from reelmart.operators.star_reports import star_rows
+from reelmart.sources import catalog, increments, raw_sync, warehouse
+from reelmart.sources.raw_folders import has_raw_folder, open_raw_files, stream_raw_files
+from reelmart.sources.store import Load
 from reelmart.streaming.runner import StreamJob
 
 
+def stream_raw_to_catalog(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    database: str | None = None,
+    **options,
+) -> DataFrame:
+    """Keep all three tables current as raw JSON files of the four feeds arrive, in any order.
+
+    ``data_dir`` holds the ``raw`` folder or a ``raw_files`` table, and each file must arrive whole.
+    Unusable files are listed in the ``skipped_files`` table. The warehouse must be new or kept by
+    ``sync_raw_zone``. Returns the rows of all three tables, each with its ``table_name``.
+    """
+    job = _star_job("raw_files", spark, data_dir, output_dir, database, options)
+    release = job.store.release()
+    if warehouse.has_star(release) and not release.has(warehouse.TAKEN_FILES):
+        raise warehouse.NotAWarehouseError("Run sync_raw_zone first, to record this star's files")
+
+    def overlooked(load: Load) -> DataFrame:
+        """Spark's file stream passes over empty and hidden files, so the inventory finds those."""
+        source = open_raw_files(spark, data_dir)
+        if not has_raw_folder(spark, data_dir):
+            return source.read().limit(0)
+        unseen = source.inventory.where((F.col("size") == 0) | F.col("path").rlike("/[_.][^/]*$"))
+        return source.read(raw_sync.untaken(load, unseen))
+
+    def take_batch(load: Load, files: DataFrame) -> None:
+        raw_sync.take_files(load, raw_sync.untaken(load, files).unionByName(overlooked(load)))
+
+    job.run(stream_raw_files(spark, data_dir, job.files_per_batch), take_batch)
+    if job.store.release().number == release.number:
+        with warehouse.loading(job.store, "overlooked") as load:
+            raw_sync.take_files(load, overlooked(load))
+    return star_rows(warehouse.register_star(job.store, database).by_name())
+
+
 def stream_daily_fact(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, **options
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    database: str | None = None,
+    **options,
 ) -> DataFrame:
     """Keep the daily fact current as event files arrive, however late their events are.
 
-    The snapshot tables are static: the videos' measures are taken from them at each start. Files
-    that a refresh, merge or backfill has counted are skipped.
+    The snapshot tables are static: their new files are taken in at each start. Event files that a
+    refresh, merge or backfill has counted are skipped.
     """
-    job = StreamJob("daily_fact", spark, data_dir, output_dir, **options)
-    with job.store.load("measures") as load:
-        increments.upsert_measures(
-            load, *read_tables(spark, data_dir, "media_stats", "media_engagement")
-        )
+    job = _star_job("daily_fact", spark, data_dir, output_dir, database, options)
+    warehouse.merge_measures(job.store, data_dir)
     job.run(job.source("view_events"), partial(increments.merge_event_files, streamed=True))
-    return increments.read_fact(job.store)
+    return warehouse.register_star(job.store, database).fact
 
 
 def stream_dim_visitor(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, **options
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    database: str | None = None,
+    **options,
 ) -> DataFrame:
     """Keep the visitor dimension current; an earlier event corrects it whenever it arrives."""
-    job = StreamJob("dim_visitor", spark, data_dir, output_dir, **options)
+    job = _star_job("dim_visitor", spark, data_dir, output_dir, database, options)
     job.run(job.source("view_events"), increments.upsert_visitors)
-    return increments.read_dim_visitor(job.store)
+    return warehouse.register_star(job.store, database).visitors
 
 
 def stream_latest_stats(
@@ -45,3 +93,17 @@ def stream_latest_stats(
     job = StreamJob("latest_stats", spark, data_dir, output_dir, **options)
     job.run(job.source("media_stats"), increments.add_stats)
     return job.store.read(increments.LATEST_STATS)
+
+
+def _star_job(
+    name: str,
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None,
+    database: str | None,
+    options: dict,
+) -> StreamJob:
+    job = StreamJob(name, spark, data_dir, output_dir, **options)
+    if database is not None:
+        catalog.attach(job.store, database)
+    return job

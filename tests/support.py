@@ -66,6 +66,38 @@ def write_tables(data_dir: Path | str, **tables: list[dict]) -> str:
     return str(data_dir)
 
 
+def spoil(*files: Path) -> None:
+    """Fill files with junk but keep their size and time, so that a job fails if it opens them."""
+    assert files
+    for file in files:
+        before = file.stat()
+        file.write_bytes(b"?" * before.st_size)
+        os.utime(file, ns=(before.st_atime_ns, before.st_mtime_ns))
+
+
+def viewing(file: str, received_at: str, visitor: str | None = "v", **more) -> dict:
+    """A made-up row of ``view_events``."""
+    event = {"media_id": "a", "visitor_key": visitor, "received_at": received_at}
+    return {"source_file": file, **event, **more}
+
+
+def shuffled_rows(result: DataFrame) -> int:
+    """The number of rows that all shuffles together wrote to compute ``result``."""
+
+    def below(node) -> int:
+        kind = node.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            return below(node.executedPlan())
+        if kind.endswith("QueryStageExec"):
+            return below(node.plan())
+        written = node.metrics().get("shuffleRecordsWritten")
+        own = written.get().value() if kind == "ShuffleExchangeExec" else 0
+        return own + sum(below(node.children().apply(n)) for n in range(node.children().size()))
+
+    result.collect()
+    return below(result._jdf.queryExecution().executedPlan())
+
+
 def rows_of(result: DataFrame) -> list[dict]:
     return result.toArrow().to_pylist()
 

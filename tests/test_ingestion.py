@@ -16,6 +16,7 @@ from tests.support import (
     expected_rows,
     frame,
     rows_of,
+    spoil,
     tuples_of,
     utc,
     write_tables,
@@ -166,3 +167,37 @@ def test_a_very_long_run_is_numbered_across_blocks(spark):
         "count(*)", "count_if(seq = 2 * page - 1 + pos)", "max(page)"
     )
     assert tuples_of(numbered) == {(46_910, 46_910, 23_455)}
+
+
+def test_a_name_goes_back_to_the_run_that_had_lost_it(spark, tmp_path):
+    def land(name: str, *captured: dict) -> set[tuple]:
+        data_dir = write_tables(tmp_path / name, event_pages=list(captured))
+        landed = ingestion.land_event_batches(spark, data_dir, str(tmp_path / "zone"))
+        return tuples_of(landed.groupBy("run_id", "source_file").count())
+
+    low, high = (page(run_id, 1, [{"event_key": "k"}]) for run_id in (1, 2))
+    later = page(2, 2, [{"event_key": "l"}]) | {"fetched_at": utc("2025-06-05T00:00:00")}
+    contested = "all_events_2025-06-02T10-00-00.json"
+    assert land("both", low, high) == {(2, contested, 1)}
+    assert land("more", high, later) == {
+        (1, contested, 1),
+        (2, "all_events_2025-06-05T00-00-00.json", 2),
+    }
+
+
+def test_the_daily_job_opens_no_payload_of_an_earlier_day(spark, tmp_path):
+    def run(day: int) -> set[tuple]:
+        when = {"fetched_at": utc(f"2025-06-0{day}T10:00:00")}
+        data_dir = write_tables(
+            tmp_path / str(day),
+            api_responses=[response(day, "00") | when],
+            event_pages=[page(day, 1, [{"media_id": "aaa1"}]) | when],
+        )
+        report = captures_to_report(spark, data_dir, str(tmp_path / "out"))
+        return tuples_of(report, "media_id", "plays")
+
+    assert run(2) == {("aaa1", 1)}
+    spoil(*tmp_path.glob("out/raw_zone/payloads/*/*/*/*.parquet"))
+    assert run(3) == {("aaa1", 2)}
+    landed = raw_zone.landed_files(TableStore(spark, str(tmp_path / "out/raw_zone")))
+    assert "Aggregate" not in landed._jdf.queryExecution().optimizedPlan().toString()

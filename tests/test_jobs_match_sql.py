@@ -60,6 +60,8 @@ JOBS = [
     (warehouse.load_coverage_report, "load_coverage"),
     (warehouse.archive_superseded_snapshots, "snapshot_retention"),
     (warehouse.human_viewer_report, "human_viewer_report"),
+    (warehouse.anonymise_inactive_visitors, "anonymised_fact"),
+    (incremental.sync_raw_zone, "raw_star_rows"),
     (incremental.upsert_dim_media, "upserted_dim_media"),
     (quality.orphan_media_report, "orphan_media"),
     (quality.snapshot_freshness, "snapshot_freshness"),
@@ -95,6 +97,7 @@ JOBS = [
     (audience_reports.first_touch_attribution, "first_touch"),
     (audience_reports.media_pagerank, "media_pagerank"),
     (models.flag_automated_viewers, "automation_scores"),
+    (star.stream_raw_to_catalog, "raw_star_rows"),
     (star.stream_daily_fact, "fact_media_engagement"),
     (star.stream_dim_visitor, "dim_visitor"),
     (star.stream_latest_stats, "latest_stats"),
@@ -136,7 +139,7 @@ def test_job_on_tables_with_nulls_and_repeated_keys(spark, job, statement):
 
 @each_job
 def test_job_on_empty_tables(spark, empty_dir, job, statement):
-    if job in (warehouse.refresh_warehouse, raw_files.parse_raw_files):
+    if job in (warehouse.refresh_warehouse, raw_files.parse_raw_files, incremental.sync_raw_zone):
         with pytest.raises(FileNotFoundError):
             job(spark, empty_dir)
     else:

@@ -9,10 +9,17 @@ from pyspark.sql import functions as F
 
 from reelmart import scratch
 from reelmart.sources.store import Table, TableStore
-from tests.support import frame, tuples_of
+from tests.support import frame, settings, shuffled_rows, tuples_of
 
 DAYS = Table("days", "value int, day date", partition_by=("day",))
 NOTES = Table("notes", "value int")
+COUNTS = Table(
+    "counts",
+    "key long, n long, day date",
+    partition_by=("day",),
+    fold=lambda rows: rows.groupBy("key", "day").agg(F.sum("n").alias("n")),
+    keys=("key", "day"),
+)
 MONDAY, TUESDAY = date(2025, 3, 3), date(2025, 3, 4)
 
 
@@ -163,3 +170,52 @@ def test_the_latest_release_is_found_without_a_listing(spark, store, monkeypatch
     store.root.write_bytes("_releases/recent", b"1")
     monkeypatch.delattr("reelmart.sources.folders.Folder.glob")
     assert store.release().number == 3
+
+
+def append_counts(store: TableStore, n_keys: int, day: date = MONDAY) -> None:
+    ones = store.spark.range(0, n_keys, 1, 1).selectExpr("nullif(id, 1) AS key", "1L AS n")
+    with store.load("test") as load:
+        load.append(COUNTS, ones.withColumn("day", F.lit(day)))
+
+
+def test_the_largest_piece_is_not_shuffled_whenever_it_came(spark, store):
+    for n_keys in (2, 20_000, 3):
+        append_counts(store, n_keys)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert shuffled_rows(store.read(COUNTS)) < 20
+    counts = dict(tuples_of(store.read(COUNTS), "key", "n"))
+    assert (len(counts), counts[0], counts[None], counts[2], counts[3]) == (20_000, 3, 3, 2, 1)
+
+
+def test_keys_that_share_a_slot_with_a_changed_one_keep_their_values(store, monkeypatch):
+    monkeypatch.setattr("reelmart.operators.keyed.KEY_SLOTS", 4)
+    for n_keys in (50, 1):
+        append_counts(store, n_keys)
+    assert tuples_of(store.read(COUNTS).groupBy("n").count()) == {(1, 49), (2, 1)}
+
+
+def test_a_partition_that_has_settled_becomes_one_piece(store, monkeypatch):
+    monkeypatch.setattr("reelmart.sources.store.SETTLED_AFTER", 1)
+    pieces = []
+    for day in (MONDAY, MONDAY, TUESDAY, TUESDAY):
+        append_counts(store, 1, day)
+        pieces.append(len(store.release().folders_of(COUNTS, [MONDAY])))
+    assert pieces == [1, 2, 2, 1]
+    assert tuples_of(store.read(COUNTS)) == {(0, 2, MONDAY), (0, 2, TUESDAY)}
+
+
+def test_only_versions_made_in_the_same_run_expire(spark, store):
+    later_run = TableStore(spark, store.root.path)
+    for run_id, writer in (("earlier", store), ("own", later_run), ("current", later_run)):
+        with writer.load("test", run_id) as load:
+            load.replace(NOTES, days(spark, (len(run_id), None)))
+    later_run.expire_own_versions()
+    assert later_run.old_versions() == ["notes/load=000000001-test-earlier"]
+    assert tuples_of(later_run.read(NOTES)) == {(7,)}
+
+
+def test_a_temporary_table_goes_with_its_block(spark):
+    with scratch.temporary(spark.range(3)) as saved:
+        file = Path(saved.inputFiles()[0].removeprefix("file:"))
+        assert saved.count() == 3 and file.exists()
+    assert not file.parent.exists()
