@@ -102,12 +102,9 @@ def automation_scores(events: DataFrame, limits: dict[str, float] = AUTOMATION_L
     )
 
 
-def without_automated(events: DataFrame) -> DataFrame:
-    """The events that do not come from a visitor flagged by ``automation_scores``."""
-    flagged = (
-        automation_scores(events)
-        .where("is_automated")
-        .select(F.col("visitor_id").alias("visitor_key"))
-    )
+def without_automated(events: DataFrame, scores: DataFrame | None = None) -> DataFrame:
+    """The events of the visitors whom ``scores``, by default ``automation_scores``, do not flag."""
+    scores = automation_scores(events) if scores is None else scores
+    flagged = scores.where("is_automated").select(F.col("visitor_id").alias("visitor_key"))
     # Once their few keys are measured, Spark can broadcast them and leave the events unshuffled.
     return without_keys(events, materialize(flagged), ["visitor_key"])

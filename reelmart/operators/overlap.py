@@ -11,10 +11,6 @@ from reelmart.operators.frames import where_filled
 from reelmart.operators.keyed import join_lookup, top_per_key
 from reelmart.scratch import materialize
 
-# A proposed pair's similarity is estimated from the viewers with the smallest hashes. Its standard
-# error is then below 0.016, and smaller audiences are compared exactly.
-SAMPLE_SIZE = 1_000
-
 _MISS_RATE = 0.01
 _ESTIMATE_MARGIN = 0.05
 
@@ -99,18 +95,23 @@ def audience_heads(members: DataFrame, min_shared: int) -> DataFrame:
 
 
 def similar_audiences(
-    events: DataFrame, threshold: float = 0.3, min_viewers: int = 10, tile_rows: int = 256
+    events: DataFrame,
+    threshold: float = 0.3,
+    min_viewers: int = 10,
+    tile_rows: int = 256,
+    sample_size: int | None = None,
 ) -> DataFrame:
-    """Pairs of videos whose audiences have a Jaccard ``similarity`` of about ``threshold`` or more.
+    """Pairs of videos whose audiences have a Jaccard ``similarity`` of ``threshold`` or more.
 
     MinHash banding over the whole audiences proposes the pairs, missing about 1% of those at the
-    threshold and fewer above it. Each is then checked on samples of the two audiences. The work
+    threshold and fewer above it. The shared viewers of each are then counted exactly. With a
+    ``sample_size`` they are estimated from that many viewers per video instead, which for 1,000 has
+    a standard error below 0.016, and pairs slightly below the threshold are returned too. The work
     does not depend on how many videos a visitor watched.
     """
-    hashed = audiences(events).select("media_id", F.xxhash64("visitor_key").alias("viewer"))
+    hashed = audiences(events).withColumn("viewer", F.xxhash64("visitor_key"))
     large = hashed.groupBy("media_id").count().where(F.col("count") >= min_viewers)
     members = materialize(join_lookup(hashed, large.select("media_id"), ["media_id"], "left_semi"))
-    samples = materialize(_audience_samples(members))
     buckets = materialize(_band_buckets(members, threshold))
     met = _join_in_tiles(
         buckets.withColumnRenamed("media_id", "media_a"),
@@ -121,20 +122,42 @@ def similar_audiences(
         min_rows=2,
     )
     pairs = met.where(F.col("media_a") < F.col("media_b")).select("media_a", "media_b").distinct()
-    for side in ("a", "b"):
-        pairs = join_lookup(
-            pairs, samples.toDF(f"media_{side}", f"sample_{side}"), [f"media_{side}"]
-        )
-
-    scored = pairs.select(
-        "media_a", "media_b", _similarity(F.col("sample_a"), F.col("sample_b")).alias("similarity")
+    if sample_size is None:
+        return _counted(pairs, members, threshold).where(F.col("similarity") >= threshold)
+    estimated = _estimated(pairs, members, sample_size)
+    return estimated.where(F.col("similarity") >= threshold - _ESTIMATE_MARGIN)
+
+
+def _counted(pairs: DataFrame, members: DataFrame, threshold: float) -> DataFrame:
+    """Look up each viewer of the smaller audience in the larger, unless sizes rule the pair out."""
+    sized = _with_both(pairs, members.groupBy("media_id").count(), "size")
+    small, large = F.least("size_a", "size_b"), F.greatest("size_a", "size_b")
+    ids = F.array("media_a", "media_b")
+    by_size = F.when(F.col("size_a") == small, ids).otherwise(F.reverse(ids))
+    possible = sized.where(small / large >= threshold).withColumns(
+        {"smaller": by_size[0], "media_id": by_size[1]}
     )
-    return scored.where(F.col("similarity") >= threshold - _ESTIMATE_MARGIN)
+    viewers = members.select("media_id", "visitor_key")
+    asked = join_lookup(viewers.toDF("smaller", "visitor_key"), possible, ["smaller"], "inner")
+    shared = asked.join(viewers, viewers.columns, "semi").groupBy(*sized.columns).count()
+    similarity = F.col("count") / (small + large - F.col("count"))
+    return shared.select("media_a", "media_b", similarity.alias("similarity"))
 
 
-def _audience_samples(members: DataFrame) -> DataFrame:
-    smallest = top_per_key(members, ["media_id"], [F.asc("viewer")], SAMPLE_SIZE)
-    return smallest.groupBy("media_id").agg(F.array_sort(F.collect_list("viewer")).alias("sample"))
+def _estimated(pairs: DataFrame, members: DataFrame, sample_size: int) -> DataFrame:
+    """Compare the viewers with the smallest hashes."""
+    smallest = top_per_key(members, ["media_id"], [F.asc("viewer")], sample_size)
+    samples = materialize(smallest.groupBy("media_id").agg(F.array_sort(F.collect_list("viewer"))))
+    similarity = _similarity(F.col("sample_a"), F.col("sample_b"), sample_size).alias("similarity")
+    return _with_both(pairs, samples, "sample").select("media_a", "media_b", similarity)
+
+
+def _with_both(pairs: DataFrame, values: DataFrame, name: str) -> DataFrame:
+    """Add each video's value, as ``{name}_a`` and ``{name}_b``."""
+    for side in ("a", "b"):
+        key = f"media_{side}"
+        pairs = join_lookup(pairs, values.toDF(key, f"{name}_{side}"), [key])
+    return pairs
 
 
 def _band_buckets(members: DataFrame, threshold: float) -> DataFrame:
@@ -156,9 +179,9 @@ def _band_buckets(members: DataFrame, threshold: float) -> DataFrame:
     return complete.select("media_id", F.xxhash64("even", "odd").alias("bucket"))
 
 
-def _similarity(a: Column, b: Column) -> Column:
+def _similarity(a: Column, b: Column, sample_size: int) -> Column:
     """Jaccard similarity over the range of hashes that both samples cover completely."""
-    covered = F.least(*(F.get(sample, SAMPLE_SIZE - 1) for sample in (a, b)))
+    covered = F.least(*(F.get(sample, sample_size - 1) for sample in (a, b)))
 
     def size_covered(sample: Column) -> Column:
         return F.size(F.filter(sample, lambda viewer: F.coalesce(viewer <= covered, F.lit(True))))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelmart.operators import audience, households, journeys, media_graph, overlap
+from reelmart.operators import audience, households, journeys, lineups, media_graph, overlap
 from reelmart.sources.inputs import read_events
 
 
@@ -31,6 +31,11 @@ def visitor_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return journeys.sessions(read_events(spark, data_dir))
 
 
+def max_reach_lineup(spark: SparkSession, data_dir: str, *, size: int = 20) -> DataFrame:
+    """A campaign line-up of videos that together reach many visitors, with what each one adds."""
+    return lineups.reach_lineup(read_events(spark, data_dir), size)
+
+
 def next_media_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which video viewers play next after each video."""
     return journeys.transitions(read_events(spark, data_dir))

@@ -38,7 +38,11 @@ def approx_heavy_sources(spark: SparkSession, data_dir: str, *, share: float = 0
 
 
 def approx_similar_audiences(
-    spark: SparkSession, data_dir: str, *, threshold: float = 0.3
+    spark: SparkSession, data_dir: str, *, threshold: float = 0.3, sample_size: int | None = None
 ) -> DataFrame:
-    """The videos with nearly the same audience, found without comparing all pairs."""
-    return overlap.similar_audiences(read_events(spark, data_dir), threshold)
+    """The videos with nearly the same audience, found without comparing all pairs.
+
+    Similarities are exact, unless a ``sample_size`` has them estimated from so many viewers.
+    """
+    events = read_events(spark, data_dir)
+    return overlap.similar_audiences(events, threshold, sample_size=sample_size)

@@ -9,9 +9,16 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmart.operators import behaviour, forecasts, predictions, recommendations
+from reelmart.operators import (
+    automation,
+    behaviour,
+    effects,
+    forecasts,
+    predictions,
+    recommendations,
+)
 from reelmart.operators.events import with_date
-from reelmart.sources.inputs import read_events
+from reelmart.sources.inputs import has_tables, read_events, read_tables
 
 HOLDOUT_START = date(2025, 5, 19)
 FORECAST_START = date(2025, 5, 26)
@@ -51,6 +58,24 @@ def segment_visitors(spark: SparkSession, data_dir: str, *, segments: int = 5) -
     return behaviour.segments(read_events(spark, data_dir), segments)
 
 
-def flag_automated_viewers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A score per visitor for bot-like or kiosk-like viewing, with the reasons for each flag."""
-    return behaviour.automation_scores(read_events(spark, data_dir))
+def flag_automated_viewers(
+    spark: SparkSession, data_dir: str, *, limits_only: bool = False
+) -> DataFrame:
+    """A score per visitor for bot-like or kiosk-like viewing, with the reasons for each flag.
+
+    It is learned from the folder's ``audit_events`` and ``visitor_reviews``. Without those, or with
+    ``limits_only``, four fixed limits find just the most extreme machines.
+    """
+    audit, model = ("audit_events", "visitor_reviews"), None
+    if not limits_only and has_tables(spark, data_dir, *audit):
+        model = automation.fit_automation(*read_tables(spark, data_dir, *audit))
+    return automation.learned_scores(read_events(spark, data_dir), model)
+
+
+def engagement_effects(spark: SparkSession, data_dir: str, *, penalty: float = 5) -> DataFrame:
+    """What each video, visitor and embedding site adds to the share watched, all else being equal.
+
+    A video that only keen visitors see has a high mean but no high effect. ``penalty`` draws the
+    effects of entities with few plays towards 0, like so many plays at the overall mean.
+    """
+    return effects.engagement_effects(read_events(spark, data_dir), penalty)

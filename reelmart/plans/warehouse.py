@@ -16,6 +16,7 @@ from reelmart.operators import facts, raw_files, star_reports
 from reelmart.operators.behaviour import without_automated
 from reelmart.operators.frames import row_counts, where_filled
 from reelmart.operators.keyed import join_lookup
+from reelmart.plans.models import flag_automated_viewers
 from reelmart.plans.tables import build_daily_plays
 from reelmart.scratch import output_or_fresh, temporary
 from reelmart.sources import erasure, raw_sync, raw_zone, snapshot_archive, validation, warehouse
@@ -86,9 +87,12 @@ def media_viewer_report(
     return viewer_report(spark, "fact_daily_plays")
 
 
-def human_viewer_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The viewer report without the visitors that look like bots or kiosks."""
-    fact = facts.event_fact(without_automated(read_events(spark, data_dir)))
+def human_viewer_report(
+    spark: SparkSession, data_dir: str, *, limits_only: bool = False
+) -> DataFrame:
+    """The viewer report without the visitors whom ``flag_automated_viewers`` flags."""
+    scores = flag_automated_viewers(spark, data_dir, limits_only=limits_only)
+    fact = facts.event_fact(without_automated(read_events(spark, data_dir), scores))
     fact.createOrReplaceTempView("human_daily_plays")
     return viewer_report(spark, "human_daily_plays")
 

@@ -43,4 +43,8 @@ INPUT_TABLES = {
     "media_metadata": f"source_file string, {METADATA_FIELDS}",
     "media_stats": f"source_file string, {STATS_FIELDS}",
     "media_engagement": f"source_file string, {ENGAGEMENT_FIELDS}",
+    # A traffic audit: the unfiltered events of some visitors, and what reviewers made of those.
+    "audit_events": f"source_file string, {EVENT_FIELDS}",
+    "visitor_reviews": """
+        review_id bigint, visitor_key string, reviewed_at timestamp, verdict string""",
 }

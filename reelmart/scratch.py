@@ -1,10 +1,11 @@
 """Working space in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelmart.sources.folders import Folder
 
@@ -47,6 +48,21 @@ def materialize(rows: DataFrame) -> DataFrame:
     return saved
 
 
+def materialize_parts(rows: DataFrame, column: str, values: Sequence[str]) -> dict[str, DataFrame]:
+    """``materialize`` in one pass as one table per value of ``column``, each a plain word."""
+    spark = rows.sparkSession
+    folder = Folder(spark, fresh_dir(spark, "step"))
+    rows.write.mode("errorifexists").partitionBy(column).parquet(folder.path)
+    folder.remove_on_exit()
+
+    def part(value: str) -> DataFrame:
+        paths = (folder / name for name in folder.glob(f"{column}={value}"))
+        stored = spark.read.schema(rows.drop(column).schema).parquet(*paths)
+        return stored.withColumn(column, F.lit(value))
+
+    return {value: part(value) for value in values}
+
+
 @contextmanager
 def temporary(rows: DataFrame) -> Iterator[DataFrame]:
     """``materialize`` for the length of a block, so that a long job does not fill the disk."""

@@ -56,6 +56,14 @@ class FileSource(ABC):
         """A text that changes whenever a file is added, removed or replaced."""
         return digest(self.inventory)
 
+    def bookmark(self) -> str:
+        """A text by which a source that keeps a history can later tell what has changed."""
+        return ""
+
+    def changed_since(self, bookmark: str) -> tuple[DataFrame, Column]:
+        """The part of the inventory that may have changed, and the test of a ``path`` for it."""
+        return self.inventory, F.lit(True)
+
 
 def open_folder(spark: SparkSession, path: str, prefix: str) -> FileSource:
     """The files under ``path``, each named by ``prefix`` and its place there.

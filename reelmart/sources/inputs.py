@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from reelmart.feeds import Feeds
 from reelmart.schemas import INPUT_TABLES
+from reelmart.sources.folders import Folder
 
 # The tables of parsed files, in the order of ``Feeds``.
 FEED_TABLES = ("view_events", "media_metadata", "media_stats", "media_engagement")
@@ -24,6 +25,11 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def has_tables(spark: SparkSession, data_dir: str, *names: str) -> bool:
+    """Whether a data folder has all these input tables."""
+    return all(Folder(spark, data_dir).exists(f"{name}.parquet") for name in names)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table with its declared schema."""
     return spark.read.schema(INPUT_TABLES[name]).parquet(table_path(data_dir, name))

@@ -4,14 +4,14 @@ In every table used here the key determines the partition, so the stored rows th
 collide with lie in the new rows' own partitions.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager, nullcontext
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.operators.keyed import without_keys
-from reelmart.sources.store import Load, Partition, Table
+from reelmart.sources.store import NULL_PARTITION, Load, Partition, Table
 
 
 @contextmanager
@@ -29,6 +29,11 @@ def distinct_partitions(rows: DataFrame, value: Column | str) -> list[Partition]
     return [row[0] for row in distinct.select(F.col("partition").cast("string")).collect()]
 
 
+def in_partitions(value: Column, names: Collection[str]) -> Column:
+    """Whether ``value`` belongs to one of some partitions, named as in their folders."""
+    return F.coalesce(value.cast("string"), F.lit(NULL_PARTITION)).isin(list(names))
+
+
 def latest_load_wins(rows: DataFrame, key: str) -> DataFrame:
     """A fold that keeps, per ``key``, the row with the greatest ``load_number``."""
     values = (F.max_by(name, "load_number").alias(name) for name in rows.columns if name != key)

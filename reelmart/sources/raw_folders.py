@@ -5,10 +5,10 @@ zone. All give the same rows, so every job on raw files works on any of them.
 """
 
 import hashlib
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart import feeds
@@ -24,10 +24,10 @@ from reelmart.sources.file_inventory import (
 )
 from reelmart.sources.folders import Folder
 from reelmart.sources.inputs import read_table, stream_table
-from reelmart.sources.manifests import Manifest
-from reelmart.sources.merging import distinct_partitions
-from reelmart.sources.raw_zone import PACKED_FILES, PAYLOADS, landed_files
-from reelmart.sources.store import TableStore
+from reelmart.sources.manifests import FILE_IDENTITY, Manifest
+from reelmart.sources.merging import distinct_partitions, in_partitions
+from reelmart.sources.raw_zone import PACKED_FILES, PAYLOADS, SUPERSEDED, landed_files
+from reelmart.sources.store import Partition, Release, TableStore
 
 
 def open_raw_files(
@@ -92,14 +92,36 @@ def require_all_feeds(
 class ZoneFiles(FileSource):
     """A zone's landed payloads, and the files packed into it that none of them replaces.
 
-    Its inventory reads no body, so it has no sizes. Bodies are read from the days asked for only.
+    Its inventory reads no body, so it has no sizes, and its releases tell which days have changed.
     """
 
     def __init__(self, zone: TableStore, feed: str | None = None):
         self._zone, self._feed = zone, feed
 
     def read(self, files: DataFrame | None = None) -> DataFrame:
-        days = files and distinct_partitions(files, file_date(file_name(F.col("path"))))
+        if files is None:
+            return self._of_days(None)
+        return self._of_days(distinct_partitions(files, _day_of_path())).join(files, "path", "semi")
+
+    def version(self) -> str:
+        return self.bookmark()
+
+    def bookmark(self) -> str:
+        return self._mark_of(self._zone.release())
+
+    def changed_since(self, bookmark: str) -> tuple[DataFrame, Column]:
+        earlier = self._zone.earlier_release(int(bookmark.partition("-")[0] or 0))
+        if self._mark_of(earlier) != bookmark:
+            return super().changed_since(bookmark)
+        latest, tables = self._zone.release(), (PAYLOADS, SUPERSEDED, PACKED_FILES)
+        days = {day for table in tables for day in latest.changed_partitions(table, earlier)}
+        return self._of_days(days).select(*FILE_IDENTITY), in_partitions(_day_of_path(), days)
+
+    def _mark_of(self, release: Release) -> str:
+        content = repr((self._zone.root.path, release.folders)).encode()
+        return f"{release.number}-{hashlib.sha256(content).hexdigest()[:12]}"
+
+    def _of_days(self, days: Collection[Partition] | None) -> DataFrame:
         path = F.format_string("raw/%s/%s", "feed", "source_file").alias("path")
         landed = landed_files(self._zone, self._feed, days)
         rows = landed.select(path, "version", "body", "feed", "source_file")
@@ -109,12 +131,7 @@ class ZoneFiles(FileSource):
                 packed = packed.where(F.col("feed") == self._feed)
             own = packed.select("path", F.coalesce("checksum", F.lit(0)).alias("version"), "body")
             rows = rows.unionByName(locate(without_keys(own, rows, ["path"])))
-        rows = rows.withColumn("size", F.lit(None).cast("long"))
-        return rows if files is None else rows.join(files.select("path"), "path", "semi")
-
-    def version(self) -> str:
-        folders = list(map(self._zone.release().folders_of, (PAYLOADS, PACKED_FILES)))
-        return hashlib.sha256(repr((self._zone.root.path, folders)).encode()).hexdigest()[:12]
+        return rows.withColumn("size", F.lit(None).cast("long"))
 
 
 class _FileTable(FileSource):
@@ -149,6 +166,10 @@ class _PerFeed(FileSource):
         return union_all([locate(own.read(of_feed(feed))) for feed, own in self._sources.items()])
 
 
+def _day_of_path() -> Column:
+    return file_date(file_name(F.col("path")))
+
+
 def _open_feed(spark: SparkSession, path: str, feed: str) -> FileSource:
     if Folder(spark, path).exists("_releases"):
         return ZoneFiles(TableStore(spark, path), feed)

@@ -6,6 +6,7 @@ added. When one is replaced or removed, what it gave is taken out, and values fa
 stored content of the other files, none of which is opened again.
 """
 
+import uuid
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -30,11 +31,15 @@ def sync(store: TableStore, source: FileSource, sync_id: str | None = None) -> N
     stopped sync publishes nothing; under the same ``sync_id`` and with the same files, it keeps the
     tables that it had finished.
     """
-    with warehouse.loading(store, "sync", sync_id and f"{sync_id}.{source.version()}") as load:
+    # A run's name starts with the source's bookmark, from which the next run goes on.
+    bookmark = store.release().last_runs.get("sync", "").partition(".")[0]
+    name = f"{sync_id}.{source.version()}" if sync_id else uuid.uuid4().hex[:12]
+    with warehouse.loading(store, "sync", f"{source.bookmark()}.{name}") as load:
         if not load.has(TAKEN_FILES):
             take_files(load, source.read())
             return
-        with temporary(_changes(source.inventory, load.read(TAKEN_FILES))) as changes:
+        inventory, may_differ = source.changed_since(bookmark)
+        with temporary(_changes(inventory, load.read(TAKEN_FILES).where(may_differ))) as changes:
             if not changes.isEmpty():
                 present = source.read(where_filled(changes, "version"))
                 take_files(load, union_all([present, changes.where(F.isnull("version"))]))

@@ -15,7 +15,8 @@ from reelmart.operators.keyed import join_lookup, without_keys
 from reelmart.sources import increments, warehouse
 from reelmart.sources.inputs import read_events
 from reelmart.sources.manifests import FILE_IDENTITY, Manifest, file_identity, only_files
-from reelmart.sources.store import NULL_PARTITION, Load, Release, Table, TableStore
+from reelmart.sources.merging import in_partitions
+from reelmart.sources.store import Load, Release, Table, TableStore
 
 DATE_FINDINGS = Table(
     "date_findings",
@@ -51,8 +52,8 @@ def _findings(store: TableStore, release: Release, keys: DataFrame) -> DataFrame
     fresh = quality.date_findings(store.scan(increments.DAILY_PLAYS, release, days), keys)
     if not checked.number:
         return fresh
-    day = F.coalesce(F.col("date").cast("string"), F.lit(NULL_PARTITION))
-    return store.scan(DATE_FINDINGS, release).where(~day.isin(list(days))).unionByName(fresh)
+    unchanged = store.scan(DATE_FINDINGS, release).where(~in_partitions(F.col("date"), days))
+    return unchanged.unionByName(fresh)
 
 
 def _last_checked(store: TableStore, release: Release) -> Release:

@@ -12,15 +12,7 @@ from reelmart.plans.warehouse import anonymise_inactive_visitors, refresh_star
 from reelmart.sources import erasure, increments
 from reelmart.sources.store import TableStore
 from reelmart.specs import expand, spec
-from tests.support import (
-    add_file,
-    assert_same_rows,
-    expected_rows,
-    rows_of,
-    tuples_of,
-    viewing,
-    write_tables,
-)
+from tests.support import add_file, assert_same_rows, expected_rows, rows_of, viewing, write_tables
 
 EVENTS = [
     viewing("1", "2025-03-01", "gone-early", ip="gone-address", country="DE", percent_viewed=0.5),

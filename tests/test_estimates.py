@@ -159,9 +159,12 @@ def test_similar_audiences_larger_than_the_sample(spark):
         for b in viewers
         if a < b
     }
-    assert_similar_pairs(
-        tuples_of(overlap.similar_audiences(frame(spark, "view_events", rows), tile_rows=2)), exact
-    )
+    events = frame(spark, "view_events", rows)
+    sampled = overlap.similar_audiences(events, tile_rows=2, sample_size=1_000)
+    assert_similar_pairs(tuples_of(sampled), exact)
+    counted = tuples_of(overlap.similar_audiences(events, tile_rows=2))
+    assert_similar_pairs(counted, exact)
+    assert all(similarity == exact[a, b] >= 0.3 for a, b, similarity in counted)
 
 
 def test_a_small_audience_inside_a_large_one_is_found(spark):

@@ -1,5 +1,6 @@
 """Every job with an exact result, held against the plain SQL statement of that result."""
 
+from functools import partial, update_wrapper
 from pathlib import Path
 
 import pytest
@@ -19,6 +20,12 @@ from reelmart.specs import spec
 from reelmart.streaming import activity, captures, star
 from tests.support import assert_same_rows, expected_rows, rows_of, sample_dir
 
+
+def by_limits(job):
+    """SQL can state the fixed limits on automated viewing, but not what is learned."""
+    return update_wrapper(partial(job, limits_only=True), job)
+
+
 JOBS = [
     (ingestion.land_media_snapshots, "landed_snapshots"),
     (ingestion.land_event_batches, "landed_events"),
@@ -59,7 +66,7 @@ JOBS = [
     (warehouse.adhoc_star_sql, "channel_by_country"),
     (warehouse.load_coverage_report, "load_coverage"),
     (warehouse.archive_superseded_snapshots, "snapshot_retention"),
-    (warehouse.human_viewer_report, "human_viewer_report"),
+    (by_limits(warehouse.human_viewer_report), "human_viewer_report"),
     (warehouse.anonymise_inactive_visitors, "anonymised_fact"),
     (incremental.sync_raw_zone, "raw_star_rows"),
     (incremental.upsert_dim_media, "upserted_dim_media"),
@@ -96,7 +103,7 @@ JOBS = [
     (audience_reports.household_reach, "household_reach"),
     (audience_reports.first_touch_attribution, "first_touch"),
     (audience_reports.media_pagerank, "media_pagerank"),
-    (models.flag_automated_viewers, "automation_scores"),
+    (by_limits(models.flag_automated_viewers), "automation_scores"),
     (star.stream_raw_to_catalog, "raw_star_rows"),
     (star.stream_daily_fact, "fact_media_engagement"),
     (star.stream_dim_visitor, "dim_visitor"),

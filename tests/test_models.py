@@ -310,7 +310,7 @@ def test_machines_are_flagged_and_people_are_not(spark):
     assert behaviour.without_automated(events).count() == len(polled_often) + 2
 
 
-def test_only_the_kiosk_of_the_sample_is_flagged(spark):
-    scores = models.flag_automated_viewers(spark, sample_dir("sf0.01"))
+def test_only_the_kiosk_of_the_sample_is_beyond_the_limits(spark):
+    scores = models.flag_automated_viewers(spark, sample_dir("sf0.01"), limits_only=True)
     flagged = rows_of(scores.where("is_automated"))
     assert [row["reasons"] for row in flagged] == ["views_per_video"]
