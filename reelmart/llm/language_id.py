@@ -24,21 +24,20 @@ from reelmart.llm.batches import (
     marked_runs,
     offsets_of,
     owners,
-    ranges,
     small_batches,
     text_slices,
 )
 from reelmart.llm.corpus import valid_text
-from reelmart.llm.steps import save_step, ship_library
+from reelmart.llm.lattices import Lattice
+from reelmart.llm.steps import save_step
 from reelmart.operators.keyed import top_per_key
+from reelmart.shipping import ship_library
 
 UNDETERMINED = "und"
 
-# Longer words are scored in parts of this length. With the share of the probability that is spread
-# evenly over all pieces, that keeps every word's probability within the range of a double.
-_MAX_WORD_BYTES = 30
+# The share of the probability that is spread evenly over all pieces.
 _SMOOTHING = 1e-3
-# Bounds the words times languages of one lattice.
+# Bounds the words or bytes, times languages, that are summed at once.
 _LATTICE_CELLS = 1 << 18
 
 # Letters of all scripts. Digits and ASCII punctuation separate words, as whitespace does.
@@ -73,16 +72,35 @@ class Vocabulary:
         for start in range(words.shape[1]):
             rows, nodes = np.arange(len(words)), np.zeros(len(words), np.int64)
             for end in range(start + 1, words.shape[1] + 1):
-                wanted = nodes << 8 | words[rows, end - 1]
-                branch = np.searchsorted(self._branches, wanted)
-                exists = self._branches[branch] == wanted
+                exists, nodes = self._descend(nodes, words[rows, end - 1])
                 if not exists.any():
                     break
-                rows, nodes = rows[exists], self._children[branch[exists]]
-                pieces = self._pieces[nodes]
+                rows, pieces = rows[exists], self._pieces[nodes]
                 found.append((start, end, rows[pieces >= 0], pieces[pieces >= 0]))
         return found
 
+    def lattice(self, words: pa.Array) -> tuple[Lattice, np.ndarray]:
+        """All pieces in ``words`` laid end to end, each after a space, and the words' offsets."""
+        data, offsets = flat_bytes(words)
+        data, offsets = np.insert(data, offsets[:-1], ord(" ")), offsets + np.arange(len(offsets))
+        word_ends = np.repeat(offsets[1:], np.diff(offsets))
+        starts, nodes, found = np.arange(len(data)), np.zeros(len(data), np.int64), []
+        while len(starts):
+            exists, nodes = self._descend(nodes, data[starts + len(found)])
+            starts = starts[exists]
+            ends, pieces = starts + len(found) + 1, self._pieces[nodes]
+            found.append([values[pieces >= 0] for values in (starts, ends, pieces)])
+            goes_on = ends < word_ends[starts]
+            starts, nodes = starts[goes_on], nodes[goes_on]
+        return Lattice.of(*map(np.concatenate, zip(*found))), offsets
+
+    def _descend(self, nodes: np.ndarray, next_bytes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which ``nodes`` have a child for their next byte, and those children."""
+        wanted = nodes << 8 | next_bytes
+        branch = np.searchsorted(self._branches, wanted)
+        exists = self._branches[branch] == wanted
+        return exists, self._children[branch[exists]]
+
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -94,11 +112,21 @@ class LanguageModel:
     log_priors: np.ndarray
 
     def word_log_likelihoods(self, words: pa.Array) -> np.ndarray:
-        """Per word and language, the log of the summed probability of all its segmentations."""
-        result = np.empty((len(words), len(self.languages)))
-        for numbers, matrix in _by_length(words, len(self.languages)):
+        """Per word and language, the log of the summed probability of all its segmentations.
+
+        Words too short to underflow a double are summed without logarithms, which is only faster.
+        """
+        n_languages, doubles = len(self.languages), np.finfo(np.float64)
+        safe_bytes = np.log(doubles.tiny / doubles.eps) / np.log(self.probabilities.min())
+        is_short = np.diff(flat_bytes(words)[1]) + 1 < safe_bytes
+        short, long = np.flatnonzero(is_short), np.flatnonzero(~is_short)
+        result = np.empty((len(words), n_languages))
+        for numbers, matrix in _by_length(words.take(short), n_languages):
             edges = self.vocabulary.edges(matrix)
-            result[numbers] = np.log(_forward(edges, matrix.shape, self.probabilities)[-1])
+            result[short[numbers]] = np.log(_forward(edges, matrix.shape, self.probabilities)[-1])
+        for part in text_slices(words.take(long), _LATTICE_CELLS // n_languages):
+            lattice, offsets = self.vocabulary.lattice(words.take(long[part]))
+            result[long[part]] = lattice.totals(np.log(self.probabilities), offsets)
         return result
 
     def posteriors(self, texts: pa.Array) -> np.ndarray:
@@ -184,15 +212,7 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     data, offsets = flat_bytes(pc.utf8_lower(texts))
     in_word = _IN_WORD[data]
     starts, ends = marked_runs(in_word, offsets)
-    bounds = offsets_of(ends - starts)
-    per_text = bounds[np.searchsorted(starts, offsets)]
-    long = np.flatnonzero(ends - starts > _MAX_WORD_BYTES)
-    if len(long):
-        n_cuts = (ends[long] - starts[long] - 1) // _MAX_WORD_BYTES
-        steps = _MAX_WORD_BYTES * ranges(np.ones_like(n_cuts), n_cuts)
-        word = np.repeat(long, n_cuts)
-        bounds = np.insert(bounds, word + 1, bounds[word] + steps)
-    return binaries(data[in_word], bounds), np.searchsorted(bounds, per_text)
+    return binaries(data[in_word], offsets_of(ends - starts)), np.searchsorted(starts, offsets)
 
 
 def _sample_ids(labelled: DataFrame, sizes: dict[str, int], per_language: int) -> DataFrame:
@@ -260,17 +280,12 @@ def _expected_counts(
         language_of = pc.index_in(batch["lang"], pa.array(model.languages)).to_numpy()
         for language in np.unique(language_of):
             own = batch.filter(language_of == language)
-            probabilities = model.probabilities[:, [language]]
-            for numbers, matrix in _by_length(own["word"], 1):
-                edges, length = model.vocabulary.edges(matrix), matrix.shape[1]
-                mirrored = [(length - end, length - start, *rest) for start, end, *rest in edges]
-                mirrored.sort(key=lambda edge: edge[0])
-                before = _forward(edges, matrix.shape, probabilities)[..., 0]
-                after = _forward(mirrored, matrix.shape, probabilities)[::-1, :, 0]
-                weight = own["count"].to_numpy()[numbers] / before[-1]
-                for start, end, rows, pieces in edges:
-                    through = before[start, rows] * probabilities[pieces, 0] * after[end, rows]
-                    np.add.at(counts[:, language], pieces, through * weight[rows])
+            log_probabilities = np.log(model.probabilities[:, language])
+            for words in small_batches([own], "word", _LATTICE_CELLS):
+                lattice, offsets = model.vocabulary.lattice(words["word"])
+                occurrences = words["count"].to_numpy()[owners(offsets)[lattice.starts]]
+                expected = lattice.posteriors(log_probabilities) * occurrences
+                counts[:, language] += np.bincount(lattice.pieces, expected, len(counts))
     piece, language = np.nonzero(counts)
     yield pa.record_batch(
         {"piece": piece.copy(), "language": language.copy(), "n": counts[piece, language]}

@@ -2,6 +2,7 @@
 
 import math
 import random
+from dataclasses import replace
 from itertools import product
 
 import numpy as np
@@ -33,10 +34,64 @@ def test_the_forward_algorithm_sums_all_segmentations():
     assert model.word_log_likelihoods(pa.array(words)) == pytest.approx(expected)
 
 
-def test_words_are_split_at_non_letters_and_long_ones_lose_nothing():
+def test_words_are_split_at_non_letters_and_long_ones_stay_whole():
     words, offsets = language_id.split_words(pa.array(["Ab, c1d", "", "x" * 65 + " É"]))
-    assert words.to_pylist() == [b"ab", b"c", b"d", b"x" * 30, b"x" * 30, b"x" * 5, "é".encode()]
-    assert offsets.tolist() == [0, 3, 3, 7]
+    assert words.to_pylist() == [b"ab", b"c", b"d", b"x" * 65, "é".encode()]
+    assert offsets.tolist() == [0, 3, 3, 5]
+
+
+def small_model(seed: int) -> tuple[list[bytes], language_id.LanguageModel]:
+    longer = {b" a", b"ab", b"ba", b"aba", b"bb", "日本".encode(), "本日".encode()}
+    pieces = sorted({*longer, *(bytes([n]) for n in range(256))})
+    # Two languages so alike that even a long text leaves doubt.
+    noise = np.random.default_rng(seed).normal(0, [1, 0.001], (len(pieces), 2)).cumsum(axis=1)
+    probabilities = np.exp(noise) / np.exp(noise).sum(axis=0)
+    vocabulary, priors = language_id.Vocabulary(pieces), np.log([0.25, 0.75])
+    return pieces, language_id.LanguageModel(vocabulary, ["x", "y"], probabilities, priors)
+
+
+def plain_forward(word: bytes, log_probabilities: dict[bytes, np.ndarray]) -> np.ndarray:
+    text, reached = b" " + word, [0]
+    for end in range(1, len(text) + 1):
+        starts = [s for s in range(max(end - 6, 0), end) if text[s:end] in log_probabilities]
+        paths = [reached[start] + log_probabilities[text[start:end]] for start in starts]
+        reached.append(np.logaddexp.reduce(paths))
+    return reached[-1]
+
+
+def test_long_runs_of_letters_and_whole_texts_score_as_in_a_plain_forward_pass():
+    pieces, model = small_model(2)
+    table = dict(zip(pieces, np.log(model.probabilities)))
+    mixed = "".join(random.Random(1).choices("abc", k=5000))
+    words = ["ab" * 2500, mixed, "日本" * 400, "a", *("b" * n for n in range(40, 120, 7))]
+    expected = np.array([plain_forward(word.encode(), table) for word in words])
+    assert model.word_log_likelihoods(pa.array(words)) == pytest.approx(expected, rel=1e-11)
+
+    scores = expected.sum(axis=0) + model.log_priors
+    (posteriors,) = model.posteriors(pa.array([", ".join(words).upper()]))
+    assert posteriors == pytest.approx(np.exp(scores - np.logaddexp.reduce(scores)))
+
+
+def test_expected_piece_counts_are_the_slopes_of_the_likelihood():
+    pieces, model = small_model(3)
+    words, logs = [b"ab" * 200, b"cabbac", b"a"], np.log(model.probabilities[:, 0])
+    lattice, _ = model.vocabulary.lattice(pa.array(words))
+    counts = np.bincount(lattice.pieces, lattice.posteriors(logs))
+
+    def likelihood(piece: bytes, shift: float) -> float:
+        table = dict(zip(pieces, logs)) | {piece: logs[pieces.index(piece)] + shift}
+        return sum(plain_forward(word, table) for word in words)
+
+    for piece in (b" a", b"aba", b"b", b"bb", b"c"):
+        slope = (likelihood(piece, 1e-4) - likelihood(piece, -1e-4)) / 2e-4
+        assert counts[pieces.index(piece)] == pytest.approx(slope, rel=1e-5)
+
+
+def test_a_tie_goes_to_the_language_that_sorts_first(spark):
+    _, model = small_model(4)
+    twins = replace(model, probabilities=model.probabilities[:, [0, 0]], log_priors=np.zeros(2))
+    found = language_id.with_languages(documents(spark, numbered(["abba"])), twins)
+    assert tuples_of(found, "lang_pred", "lang_score") == {("x", 0.5)}
 
 
 def test_held_out_languages_are_recognised(spark):
