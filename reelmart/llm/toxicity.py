@@ -28,10 +28,13 @@ from reelmart.llm.batches import (
     text_slices,
 )
 from reelmart.llm.corpus import valid_text
-from reelmart.llm.steps import ship_library
+from reelmart.shipping import ship_library
 
 THRESHOLD = 0.5
 
+# Words less likely to be toxic than this count for nothing, or any long enough text would be toxic.
+_FAINT = 0.01
+
 _PREFIX_LENGTHS = range(3, 11)
 _IN_WORD = np.array([chr(byte).isalnum() or byte >= 0x80 for byte in range(256)])
 # The first two bytes of the UTF-8 ranges of punctuation beyond ASCII, and their length in bytes.
@@ -344,7 +347,7 @@ def _originals(tokens: Tokens, is_toxic: np.ndarray) -> np.ndarray:
 def _evidence(marginals: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Per text: a constant, and the logs of its expected toxic words and of all its words."""
     lengths = np.diff(offsets)
-    expected = np.bincount(owners(offsets), marginals, len(lengths))
+    expected = np.bincount(owners(offsets), marginals * (marginals >= _FAINT), len(lengths))
     return np.column_stack([np.ones(len(lengths)), np.log(expected + 0.25), np.log(lengths + 100)])
 
 
