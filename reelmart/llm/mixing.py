@@ -70,7 +70,8 @@ def mix_sources(
     taken_end = F.least("end", F.col("block_start") + F.col("block_size"))
     spans = (
         _pack_blocks(documents, block_words)
-        .join(slots, ["source_rank", "block"])
+        # Spark sizes the slots before they are exploded, and would take them for a small table.
+        .join(slots.hint("merge"), ["source_rank", "block"])
         .withColumn("n_words", taken_end - F.col("start"))
         .where(F.col("n_words") > 0)
         .select("shard", "slot", "epoch", "doc_id", "first_word", "n_words", "offset")
