@@ -2,6 +2,7 @@
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,6 +59,20 @@ def one_row_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text")
     return greatest_per_key(rows, [key], content, tie_break).select(*rows.columns)
 
 
+def stored_order(rows: DataFrame) -> list[Column]:
+    """Numbers that ascend in the order in which Spark wrote the Parquet table that ``rows`` scan.
+
+    A scan reads files by size, so the order is taken from the numbers in their names. Rows that are
+    not such a scan are numbered as they come.
+    """
+    try:
+        file = rows.metadataColumn("_metadata")
+    except AnalysisException:
+        return [F.monotonically_increasing_id()]
+    numbers = (F.regexp_extract(file.file_name, name, 1) for name in (r"^part-(\d+)", r"c(\d+)\."))
+    return [*(number.try_cast("long") for number in numbers), file.row_index]
+
+
 def rows_with_text(wrapped: DataFrame, text: Column) -> DataFrame:
     """The documents in the struct column ``row`` with a new ``text``, and ``n_chars`` to match."""
     docs = wrapped.select(F.col("row").withField("text", text).alias("row")).select("row.*")

@@ -82,12 +82,15 @@ def mix_sources(
 def mixed_documents(docs: DataFrame, mix: Mix) -> DataFrame:
     """The mix as rows of ``docs``: one per document and pass that takes any of its words.
 
-    A document that is taken twice appears twice, under the same id. One that is taken in part holds
+    The rows are sorted by the shard, slot and offset at which the mix first takes from them. A
+    document that is taken twice appears twice, under the same id. One that is taken in part holds
     just those words, in their order and with the whitespace before each.
     """
     ranges = F.sort_array(F.collect_list(F.struct("first_word", "n_words")))
     taken = mix.spans.groupBy("doc_id", "epoch").agg(
-        ranges.alias("ranges"), F.sum("n_words").alias("n_words")
+        ranges.alias("ranges"),
+        F.sum("n_words").alias("n_words"),
+        F.min(F.struct("slot", "offset")).alias("place"),
     )
     rows = (
         one_row_per_id(docs)
@@ -101,7 +104,8 @@ def mixed_documents(docs: DataFrame, mix: Mix) -> DataFrame:
         "ranges", lambda r: F.slice("words", (r.first_word + 1).cast("int"), r.n_words.cast("int"))
     )
     text = F.when(is_part, F.array_join(F.flatten(parts), "")).otherwise(F.col("row.text"))
-    return rows_with_text(rows, text)
+    placed = rows.select(F.col("row").withField("text", text).alias("row"), "place.*")
+    return rows_with_text(placed.orderBy("slot", "offset"), F.col("row.text"))
 
 
 def permuted(index: Column, size: Column, *key: Column | str) -> Column:

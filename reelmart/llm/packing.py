@@ -8,13 +8,13 @@ the boundaries alone. The token ids are shuffled once, to meet their plan.
 
 import re
 from collections import deque
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -29,14 +29,15 @@ from reelmart.llm.batches import (
     small_batches,
 )
 from reelmart.llm.corpus import valid_text
-from reelmart.llm.steps import quotient, save_step, ship_library, with_offsets
+from reelmart.llm.steps import quotient, save_step, with_offsets
 from reelmart.llm.tokens import encoder_for, read_definition
+from reelmart.shipping import ship_library
 
 _SENTENCE_END = re.compile(r"[.!?。！？][\"')\]]*\s*$|\n")
 # A sentence longer than this many tokens may be cut after each such stretch.
 _STRETCH = 64
 
-_ENCODED = "doc_id long, doc_tokens long, ids binary, sentence_ends binary"
+_ENCODED = "place array<long>, doc_id long, doc_tokens long, ids binary, sentence_ends binary"
 _PLAN = "row long, shard long, sequence long, offset long, splits array<long>, doc_start long"
 _PIECES = (
     "doc_id long, doc_start long, doc_tokens long, start long, length long, "
@@ -60,10 +61,12 @@ def pack_documents(
     window: int = 2048,
     penalties: Penalties = Penalties(),
     shard_tokens: int = 1 << 22,
+    order: Sequence[Column] = (),
 ) -> DataFrame:
     """The pieces into which ``docs`` are cut to fill sequences of at most ``window`` tokens.
 
-    A document is its token ids and then ``end_id``; documents follow each other by ``doc_id``.
+    A document is its token ids and then ``end_id``. Documents follow each other by the whole
+    numbers in ``order``, and then by ``doc_id``. Of equally cheap plans, that with later cuts wins.
     A piece has ``length`` ids from ``start`` of its document and lies at ``offset`` in sequence
     ``sequence_id``. Sequences count from 0 in corpus order. ``ids`` holds little-endian unsigned
     32-bit integers, ``doc_tokens`` is the document's length, and ``doc_start`` the number of ids
@@ -76,14 +79,15 @@ def pack_documents(
     ship_library(docs.sparkSession)
     definition = read_definition(tokenizer_path)
     id_type = _narrowest_type(definition, end_id)
+    place = F.array(*order).cast("array<long>").alias("place")
     encoded = save_step(
-        docs.select(F.col("doc_id").cast("long"), valid_text().alias("text"))
+        docs.select(place, F.col("doc_id").cast("long"), valid_text().alias("text"))
         .mapInArrow(lambda batches: _encode(batches, definition, end_id, id_type), _ENCODED)
         .withColumns({"row": F.monotonically_increasing_id(), "checksum": F.crc32("ids")})
     )
-    order = ["doc_id", "doc_tokens", "checksum", "row"]
+    ranking = ["place", "doc_id", "doc_tokens", "checksum", "row"]
     plan = save_step(
-        with_offsets(encoded.drop("ids"), "doc_start", F.col("doc_tokens"), order)
+        with_offsets(encoded.drop("ids"), "doc_start", F.col("doc_tokens"), ranking)
         .withColumn("shard", quotient("doc_start", shard_tokens))
         .groupBy("shard")
         .applyInArrow(lambda shard: _plan_shard(shard, window, penalties), _PLAN)
@@ -149,6 +153,7 @@ def _encode(
         sentence_ends = last_ids + 1 - offsets[owners(per_doc)]
         yield pa.record_batch(
             {
+                "place": batch["place"],
                 "doc_id": batch["doc_id"],
                 "doc_tokens": np.diff(offsets),
                 "ids": binaries(ids.astype(id_type), offsets),

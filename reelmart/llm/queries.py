@@ -4,9 +4,10 @@ Where a result is bulky, such as texts or token ids, the query reports its size
 """
 
 import zlib
+from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.llm import (
@@ -42,10 +43,13 @@ def weighted_mix(docs: DataFrame) -> mixing.Mix:
     return mixing.mix_sources(docs, F.get(F.lit(list(SOURCE_WEIGHTS)), turn), max_epochs=3)
 
 
-def packed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_pieces(
+    docs: DataFrame, tokenizer_dir: str | None = None, order: Sequence[Column] = ()
+) -> DataFrame:
     """The pieces of ``docs`` in sequences of 2,048 tokens, with their ids and a checksum."""
     tokenizer = vocabulary_path(PACKING_TOKENIZER, tokenizer_dir)
-    return packing.pack_documents(docs, tokenizer, end_id=PACKING_END_ID, window=2048).select(
+    cut = packing.pack_documents(docs, tokenizer, end_id=PACKING_END_ID, window=2048, order=order)
+    return cut.select(
         "doc_id",
         "start",
         "length",
