@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmart.llm import line_dedup, mixing, queries, simhash, toxicity
-from reelmart.llm.corpus import read_corpus
+from reelmart.llm.corpus import read_corpus, stored_order
 from reelmart.llm.steps import save_step
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
@@ -22,7 +22,7 @@ Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 def drop_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that a model learned from the folder's ``labels`` does not reject.
 
-    Each row is judged by its text alone, and null and empty texts are judged as having no words.
+    Each row is judged by its whole text alone, however long. Null and empty texts have no words.
     """
     return toxicity.drop_toxic(docs, queries.toxicity_model(spark, docs, sf_dir))
 
@@ -30,7 +30,8 @@ def drop_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every document, without the lines that ten or more sources have.
 
-    A null text stays null. From here on there is one row per id, and none without an id.
+    A null text stays null, and a long one is cleaned throughout. From here on there is one row per
+    id, and none without an id.
     """
     return line_dedup.strip_boilerplate(docs, site="source", min_sites=10)
 
@@ -38,7 +39,7 @@ def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The first document of each group whose fingerprints are linked at three bits or fewer.
 
-    All texts without words form one such group.
+    All texts without words form one such group. A long text is fingerprinted whole.
     """
     return simhash.drop_near_copies(docs, shingle_words=3, max_distance=3)
 
@@ -46,14 +47,19 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents as the weighted mix takes them: not at all, in part, or up to three times.
 
-    A repeat is another row with the same id. Texts without words are never taken.
+    The rows are in the order of the mix. A repeat is another row with the same id, and a long text
+    is one row for each pass that takes from it. Texts without words are never taken.
     """
     return mixing.mixed_documents(docs, queries.weighted_mix(docs))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids of every row, repeats included, as pieces of sequences of 2,048 tokens."""
-    return queries.packed_pieces(docs)
+    """The token ids of every row, repeats included, as pieces of sequences of 2,048 tokens.
+
+    Rows are packed in the order in which they were stored, which is that of the mix. A null or
+    empty text is just the end id, and a long one spans many sequences.
+    """
+    return queries.packed_pieces(docs, order=stored_order(docs))
 
 
 STAGES: list[tuple[str, Stage]] = [
