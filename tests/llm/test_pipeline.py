@@ -1,11 +1,13 @@
 """The pipeline: each stage's decisions take effect on what the stage before it kept."""
 
 from collections import Counter
+from itertools import pairwise
 
 import corpus_pipeline
+from reelmart.llm import queries
 from reelmart.llm.steps import save_step
 from tests.llm.samples import ODD_TEXTS, documents, prose
-from tests.support import frame, rows_of
+from tests.support import frame, rows_of, settings
 
 FOOTER = "\nAll rights reserved."
 
@@ -15,7 +17,7 @@ def test_each_stage_does_its_part(spark, tmp_path):
     toxic = set(range(0, 240, 6))
     texts = {n: prose(n, 150, "bcdfghklmnp") for n in range(240)}
     texts |= {n: texts[n] + " grumblefizz" * 3 for n in toxic}
-    texts |= {1000: texts[1], 1001: texts[1].upper()}
+    texts |= {1000: texts[1], 1001: texts[1].upper(), 1002: prose(1002, 9_000, "bcdfghklmnp")}
     rows = [{"doc_id": n, "text": t + FOOTER, "source": f"s{n % 11}"} for n, t in texts.items()]
     rows += [{"doc_id": 2000 + n, "text": text} for n, text in enumerate(ODD_TEXTS)]
     labels = [{"doc_id": n, "toxic": int(n in toxic)} for n in range(200)]
@@ -41,6 +43,28 @@ def test_each_stage_does_its_part(spark, tmp_path):
     assert Counter(piece["doc_id"] for piece in pieces if piece["start"] == 0) == repeats
 
 
+def test_sequences_follow_the_shards_and_slots_of_the_mix(spark):
+    rows = [{"doc_id": n, "text": prose(n, 400), "source": f"s{n // 60}"} for n in range(180)]
+    docs = documents(spark, rows)
+    spans = rows_of(queries.weighted_mix(docs).spans.orderBy("shard", "slot", "offset"))
+    expected = [doc_id for doc_id, _ in dict.fromkeys((s["doc_id"], s["epoch"]) for s in spans)]
+
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        mixed = save_step(corpus_pipeline.mix_sources(spark, docs, ""))
+    assert len(mixed.inputFiles()) > 1
+    pieces = corpus_pipeline.pack_sequences(spark, mixed, "").where("start = 0")
+    packed = [piece["doc_id"] for piece in rows_of(pieces.orderBy("sequence_id", "offset"))]
+    assert packed == expected and len(set(packed)) < len(packed)
+    assert not any(one == other for one, other in pairwise(packed))
+    assert sum(one // 60 != other // 60 for one, other in pairwise(packed)) > 10
+
+
+def test_rows_that_come_from_no_file_are_packed_as_they_come(spark):
+    docs = frame(spark, "doc_id long, text string", [{"doc_id": n} for n in (3, 1, 2)])
+    pieces = rows_of(corpus_pipeline.pack_sequences(spark, docs, "").orderBy("offset"))
+    assert [(piece["doc_id"], piece["length"]) for piece in pieces] == [(3, 1), (1, 1), (2, 1)]
+
+
 def test_an_empty_corpus_gives_no_pieces(spark, no_documents, tmp_path):
     no_documents.write.parquet(str(tmp_path / "documents.parquet"))
     frame(spark, "doc_id long, toxic int", []).write.parquet(str(tmp_path / "labels.parquet"))
