@@ -11,6 +11,9 @@ from reelmart.operators.frames import where_filled
 from reelmart.operators.keyed import join_lookup, top_per_key
 from reelmart.scratch import materialize
 
+# A video sets aside at most this many busy viewers. Any others are paired up like the rest.
+_MAX_SET_ASIDE = 32
+
 _MISS_RATE = 0.01
 _ESTIMATE_MARGIN = 0.05
 
@@ -23,10 +26,17 @@ def shared_audiences(events: DataFrame, min_shared: int = 5, tile_rows: int = 25
     by themselves, so pairs are found through the other viewers, and those set aside by both videos
     are added from the two short lists. A crawler that watched everything yields no pairs at all,
     and still counts in every result.
+
+    Viewers of more than ``tile_rows`` videos are set aside as well. Pairs that qualify through such
+    viewers alone are found by joining on two of them at once, which far fewer videos share.
     """
     members = materialize(audiences(events))
-    heads = materialize(audience_heads(members, min_shared))
-    pairs = meetings(members, heads, min_shared, tile_rows).groupBy("media_a", "media_b").count()
+    heads = materialize(audience_heads(members, min_shared, tile_rows))
+    met = meetings(members, heads, min_shared, tile_rows).withColumn("count", F.lit(1))
+    if not (long_lists := heads.where(F.size("busiest") >= min_shared)).isEmpty():
+        suspects = pairs_sharing_two(long_lists, min_shared, tile_rows)
+        met = met.union(suspects.withColumn("count", F.lit(0)))
+    pairs = met.groupBy("media_a", "media_b").agg(F.sum("count").alias("count"))
     for side in ("a", "b"):
         described = heads.select("media_id", "viewers", "busiest")
         names = [f"{name}_{side}" for name in ("media", "viewers", "busiest")]
@@ -76,7 +86,23 @@ def meetings(members: DataFrame, heads: DataFrame, min_shared: int, tile_rows: i
     )
 
 
-def audience_heads(members: DataFrame, min_shared: int) -> DataFrame:
+def pairs_sharing_two(heads: DataFrame, min_shared: int, tile_rows: int) -> DataFrame:
+    """Pairs of videos, among them all that have ``min_shared`` of their ``busiest`` in common.
+
+    The lists follow one order, so the last two common viewers come after ``min_shared - 2`` others
+    in both. Only the viewers from there on need to be joined on.
+    """
+    rest = F.slice("busiest", min_shared - 1, _MAX_SET_ASIDE).alias("rest")
+    keyed = materialize(
+        heads.select("media_id", rest)
+        .select("*", F.posexplode("rest").alias("position", "one"))
+        .withColumn("other", F.explode(F.slice("rest", F.col("position") + 2, _MAX_SET_ASIDE)))
+        .select("media_id", F.xxhash64("one", "other").alias("bucket"))
+    )
+    return _pairs_in_buckets(keyed, tile_rows)
+
+
+def audience_heads(members: DataFrame, min_shared: int, busy_videos: int = 256) -> DataFrame:
     """Per video that is large enough: its ``viewers``, their ``bits``, and the ``busiest`` few."""
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.hash("visitor_key"))
     sizes = members.groupBy("media_id").agg(
@@ -87,9 +113,11 @@ def audience_heads(members: DataFrame, min_shared: int) -> DataFrame:
         join_lookup(members, activity, ["visitor_key"]),
         ["media_id"],
         [F.desc("videos"), F.asc("visitor_key")],
-        min_shared,
+        max(min_shared, _MAX_SET_ASIDE),
     )
-    busiest = F.collect_list(F.when(F.col("rank") < min_shared, F.col("visitor_key")))
+    is_busy = (F.col("videos") > busy_videos) & F.lit(min_shared > 1)
+    set_aside = F.when((F.col("rank") < min_shared) | is_busy, F.struct("rank", "visitor_key"))
+    busiest = F.sort_array(F.collect_list(set_aside))["visitor_key"]
     heads = ranked.groupBy("media_id").agg(busiest.alias("busiest"))
     return sizes.where(F.col("viewers") >= min_shared).join(heads, "media_id")
 
@@ -112,16 +140,7 @@ def similar_audiences(
     hashed = audiences(events).withColumn("viewer", F.xxhash64("visitor_key"))
     large = hashed.groupBy("media_id").count().where(F.col("count") >= min_viewers)
     members = materialize(join_lookup(hashed, large.select("media_id"), ["media_id"], "left_semi"))
-    buckets = materialize(_band_buckets(members, threshold))
-    met = _join_in_tiles(
-        buckets.withColumnRenamed("media_id", "media_a"),
-        buckets.withColumnRenamed("media_id", "media_b"),
-        ["bucket"],
-        F.col("media_a"),
-        tile_rows,
-        min_rows=2,
-    )
-    pairs = met.where(F.col("media_a") < F.col("media_b")).select("media_a", "media_b").distinct()
+    pairs = _pairs_in_buckets(materialize(_band_buckets(members, threshold)), tile_rows).distinct()
     if sample_size is None:
         return _counted(pairs, members, threshold).where(F.col("similarity") >= threshold)
     estimated = _estimated(pairs, members, sample_size)
@@ -190,6 +209,19 @@ def _similarity(a: Column, b: Column, sample_size: int) -> Column:
     return shared / (size_covered(a) + size_covered(b) - shared)
 
 
+def _pairs_in_buckets(buckets: DataFrame, tile_rows: int) -> DataFrame:
+    """A ``(media_a, media_b)`` row for each ``bucket`` that two videos share."""
+    met = _join_in_tiles(
+        buckets.withColumnRenamed("media_id", "media_a"),
+        buckets.withColumnRenamed("media_id", "media_b"),
+        ["bucket"],
+        F.col("media_a"),
+        tile_rows,
+        min_rows=2,
+    )
+    return met.where(F.col("media_a") < F.col("media_b")).select("media_a", "media_b")
+
+
 def _join_in_tiles(
     left: DataFrame,
     right: DataFrame,

@@ -191,3 +191,21 @@ def test_busy_visitors_make_few_rows_in_the_pair_join(spark):
     found = overlap.shared_audiences(members)
     assert tuples_of(found, "media_a", "media_b", "shared_viewers") == exact
     assert overlap.meetings(members, overlap.audience_heads(members, 5), 5, 256).count() < len(rows)
+
+
+def test_busy_visitors_of_large_audiences_are_joined_two_at_a_time(spark):
+    rng = random.Random(5)
+    busy = {f"m{video:03d}": set(rng.sample(range(150), 10)) for video in range(400)}
+    busy["twin"] = set(list(busy["m000"])[:5])
+    rows = [{"media_id": m, "visitor_key": str(v)} for m, group in busy.items() for v in group]
+    # So many viewers of their own that the hashed audiences rule out no pair.
+    rows += [{"media_id": m, "visitor_key": f"{m}-{n}"} for m in busy for n in range(300)]
+    members = frame(spark, "media_id string, visitor_key string", rows)
+    shared = {(a, b): len(busy[a] & busy[b]) for a in busy for b in busy if a < b}
+    found = overlap.shared_audiences(members, tile_rows=8)
+    assert tuples_of(found, "media_a", "media_b", "shared_viewers") == {
+        (*pair, count) for pair, count in shared.items() if count >= 5
+    }
+    heads = overlap.audience_heads(members, 5, busy_videos=8)
+    assert overlap.meetings(members, heads, 5, 8).isEmpty()
+    assert overlap.pairs_sharing_two(heads, 5, 8).count() < sum(shared.values()) / 5
