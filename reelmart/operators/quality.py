@@ -26,6 +26,7 @@ EVENT_TEXT_FIELDS = (
     "embed_url",
 )
 
+_DIMENSION_KEYS = ("media_id", "visitor_id")
 _REFERENCE = ["dimension", "key"]
 
 
@@ -33,42 +34,32 @@ def star_checks(
     media: DataFrame, visitors: DataFrame, fact: DataFrame, events: DataFrame
 ) -> DataFrame:
     """Ten checks with their number of ``violations``: grain, null keys, orphans and lost events."""
-    keys = dimension_keys(media, visitors)
-    return sum_checks(keys, date_findings(fact, keys), event_tallies(events))
+    return sum_checks(media, visitors, date_findings(media, visitors, fact), event_tallies(events))
 
 
-def dimension_keys(media: DataFrame, visitors: DataFrame) -> DataFrame:
-    """Each ``key`` of each ``dimension``, named after its key column, with its ``copies``."""
-    keys = [
-        rows.select(F.lit(name).alias("dimension"), F.col(name).alias("key"))
-        for rows, name in ((media, "media_id"), (visitors, "visitor_id"))
-    ]
-    return union_all(keys).groupBy(*_REFERENCE).agg(F.count("*").alias("copies"))
-
-
-def date_findings(fact: DataFrame, keys: DataFrame) -> DataFrame:
+def date_findings(media: DataFrame, visitors: DataFrame, fact: DataFrame) -> DataFrame:
     """All that the checks need to know of each ``date`` of the fact, from one pass over it.
 
-    Per ``dimension``, the fact's ``rows``, ``repeats`` and ``plays`` are summed for each ``key``
-    that ``keys`` lacks, for the null key (``is_null``), and for all others together. An orphan
-    keeps its key because the dimension may yet get it.
+    Per ``dimension``, named after its key column, the fact's ``rows``, ``repeats`` and ``plays``
+    are summed for each ``key`` that the dimension lacks, for the null key (``is_null``), and for
+    all others together. An orphan keeps its key because the dimension may yet get it.
     """
     grain = fact.groupBy(*FACT_GRAIN).agg(
         F.count("*").alias("rows"),
         (F.count("*") - 1).alias("repeats"),
         F.sum("play_count").alias("plays"),
     )
-    amounts = ("rows", "repeats", "plays")
-    per_key = (
-        grain.unpivot(["date", *amounts], ["media_id", "visitor_id"], *_REFERENCE)
-        .groupBy("date", *_REFERENCE)
-        .agg(*sums(*amounts))
-    )
-    orphan = F.when(F.isnull("copies"), F.col("key")).alias("key")
+    references = []
+    for dimension, key in zip((media, visitors), _DIMENSION_KEYS):
+        known = dimension.select(key, F.lit(True).alias(f"has_{key}")).distinct()
+        grain = join_lookup(grain, known, [key])
+        orphan = F.when(F.isnull(f"has_{key}"), F.col(key)).alias("key")
+        is_null = F.isnull(key).alias("is_null")
+        references.append(F.struct(F.lit(key).alias("dimension"), orphan, is_null))
     return (
-        join_lookup(per_key, keys, _REFERENCE)
-        .groupBy("date", "dimension", orphan, F.isnull("key").alias("is_null"))
-        .agg(*sums(*amounts))
+        grain.select("*", F.inline(F.array(*references)))
+        .groupBy("date", *_REFERENCE, "is_null")
+        .agg(*sums("rows", "repeats", "plays"))
     )
 
 
@@ -78,26 +69,33 @@ def event_tallies(events: DataFrame, *per: Column) -> DataFrame:
     return events.groupBy(*per).agg(F.count("*").alias("events"), out_of_range)
 
 
-def sum_checks(keys: DataFrame, findings: DataFrame, tallies: DataFrame) -> DataFrame:
-    """The ``star_checks`` from ``dimension_keys``, ``date_findings`` and ``event_tallies``."""
+def sum_checks(
+    media: DataFrame, visitors: DataFrame, findings: DataFrame, tallies: DataFrame
+) -> DataFrame:
+    """The ``star_checks`` from the dimensions, the ``date_findings`` and the ``event_tallies``."""
     is_media, is_null, rows = F.col("dimension") == "media_id", F.col("is_null"), F.col("rows")
-    is_orphan = F.isnotnull("key") & F.isnull("copies")
-    surplus = keys.select("dimension", (F.col("copies") - 1).alias("surplus"))
+    keys = [
+        dimension.select(F.lit(key), key, F.lit(1)).toDF(*_REFERENCE, "copies")
+        for dimension, key in zip((media, visitors), _DIMENSION_KEYS)
+    ]
+    orphans = where_filled(findings, "key").select(*_REFERENCE, rows.alias("orphans"))
+    per_key = union_all([*keys, orphans]).groupBy(*_REFERENCE).agg(*sums("copies", "orphans"))
+    surplus, still_orphans = F.col("copies") - 1, F.when(F.isnull("copies"), F.col("orphans"))
     amounts = {
-        "duplicate_media": F.when(is_media, F.col("surplus")),
-        "duplicate_visitor": F.when(~is_media, F.col("surplus")),
+        "duplicate_media": F.when(is_media, surplus),
+        "duplicate_visitor": F.when(~is_media, surplus),
         # The findings cover the fact once for each dimension, so one of them gives its totals.
         "duplicate_fact": F.when(is_media, F.col("repeats")),
         "null_media": F.when(is_media & is_null, rows),
         "null_visitor": F.when(~is_media & is_null, rows),
         "null_date": F.when(is_media & F.isnull("date"), rows),
-        "orphan_media": F.when(is_media & is_orphan, rows),
-        "orphan_visitor": F.when(~is_media & is_orphan, rows),
+        "orphan_media": F.when(is_media, still_orphans),
+        "orphan_visitor": F.when(~is_media, still_orphans),
         "share_out_of_range": F.col("out_of_range"),
         # Each event cancels one of the fact's plays, and what is left over is the gap.
         "play_count_gap": F.when(is_media, F.col("plays")).otherwise(-F.col("events")),
     }
-    evidence = union_all([surplus, join_lookup(findings, keys, _REFERENCE), tallies])
+    evidence = union_all([per_key, findings, tallies])
     totals = evidence.agg(*(F.abs(total(amount)).alias(name) for name, amount in amounts.items()))
     return totals.unpivot([], list(amounts), "check_name", "violations")
 

@@ -7,7 +7,7 @@ notes those losers, and each run's newest batch, in two small tables. So it look
 and runs of its own captures, and readers rank nothing.
 """
 
-from collections.abc import Collection, Iterator, Mapping
+from collections.abc import Callable, Collection, Iterator, Mapping
 from contextlib import ExitStack, contextmanager
 from functools import partial
 
@@ -96,17 +96,22 @@ def land_judged(
     load: Load, responses: DataFrame | None, pages: DataFrame | None, event_limit: int | None
 ) -> None:
     """``land`` for captures that the caller keeps ``judged``."""
-    payloads, added = [load.read(PAYLOADS, [])], {}
-    newest = _indexed_batches(load)
-    if responses is not None:
-        accepted, rejected = accepted_responses(responses), rejected_responses(responses)
-        payloads.append(unstored(load, PAYLOADS, _dated(accepted), RESPONSE_KEY))
-        added[REJECTS] = unstored(load, REJECTS, _dated(rejected), RESPONSE_KEY)
-    if pages is not None:
-        stored = newest and _of_runs(newest, pages)
-        payloads.append(_dated(_changed_batches(load, event_batches(pages, event_limit), stored)))
-    load.append_all(added | {PAYLOADS: union_all(payloads)})
-    _update_indexes(load)
+    payloads, claimants, added = [load.read(PAYLOADS, [])], [], {}
+    with ExitStack() as kept:
+        if responses is not None:
+            accepted, rejected = accepted_responses(responses), rejected_responses(responses)
+            claimants.append(_dated(accepted))
+            payloads.append(unstored(load, PAYLOADS, claimants[-1], RESPONSE_KEY))
+            added[REJECTS] = unstored(load, REJECTS, _dated(rejected), RESPONSE_KEY)
+        if pages is not None:
+            stored = _stored_batches(load, pages)
+            batches = _changed_batches(load, event_batches(pages, event_limit), stored)
+            claimants.append(kept.enter_context(cached(_dated(batches))))
+            payloads.append(claimants[-1])
+        load.together(
+            _index_update(load, _claims(union_all([payloads[0], *claimants]))),
+            partial(load.append_all, added | {PAYLOADS: union_all(payloads)}),
+        )
 
 
 def land_by_feed(
@@ -159,37 +164,35 @@ def landed_files(
     return standing.withColumn("version", F.xxhash64(*_IDENTITY)).drop("edition")
 
 
-def _update_indexes(load: Load) -> None:
-    """Note the newest batches, and settle the names of the days that this landing affects.
+def _index_update(load: Load, fresh: DataFrame) -> Callable[[], None]:
+    """The step that notes the newest batches, and settles the names on ``fresh`` claims' days.
 
     A name holds its day, so rivals lie in the same partition. A run's new batch also frees the name
-    of its old one, which may be of another day.
+    of its old one, which may be of another day. A zone without the indexes gets them for all days.
     """
     if not load.has(SUPERSEDED):
-        claims = _claims(load.read(PAYLOADS))
+        claims = _claims(load.read(PAYLOADS)).union(fresh)
         newest = _newest_batches(claims)
-        load.replace_all({NEWEST_BATCHES: newest, SUPERSEDED: _losers(claims, newest)})
-        return
-    landed, days = load.read_own(PAYLOADS)
-    fresh, earlier = _newest_batches(_claims(landed)), load.read(NEWEST_BATCHES)
-    if not days:
-        return
-    replaced = _of_runs(earlier, landed).join(fresh.select("run_id"), "run_id", "semi")
-    days.update(distinct_partitions(replaced, "fetch_date"))
-    claims = _claims(load.read(PAYLOADS, days))
-    newest = NEWEST_BATCHES.fold(_of_runs(earlier, claims).unionByName(fresh))
-    load.together(
-        partial(load.append, NEWEST_BATCHES, fresh),
+        indexes = {NEWEST_BATCHES: newest, SUPERSEDED: _losers(claims, newest)}
+        return partial(load.replace_all, indexes)
+    batches, earlier = _newest_batches(fresh), load.read(NEWEST_BATCHES)
+    replaced = _of_runs(earlier, batches).join(batches.select("run_id"), "run_id", "semi")
+    days = distinct_partitions(fresh.unionByName(replaced), "fetch_date")
+    claims = _claims(load.read(PAYLOADS, days)).union(fresh)
+    newest = NEWEST_BATCHES.fold(_of_runs(earlier, claims).unionByName(batches))
+    return partial(
+        load.together,
+        partial(load.append, NEWEST_BATCHES, batches),
         partial(load.replace, SUPERSEDED, _losers(claims, newest), days),
     )
 
 
-def _indexed_batches(load: Load) -> DataFrame | None:
-    """Each run's newest stored batch, from the index if there is one; none in a new zone."""
+def _stored_batches(load: Load, pages: DataFrame) -> DataFrame | None:
+    """The newest stored batches of the runs of ``pages``; none in a new zone."""
     if load.is_empty(PAYLOADS):
         return None
     if load.has(NEWEST_BATCHES):
-        return load.read(NEWEST_BATCHES)
+        return _of_runs(load.read(NEWEST_BATCHES), pages)
     return _newest_batches(_claims(load.read(PAYLOADS)))
 
 

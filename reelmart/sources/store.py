@@ -261,11 +261,6 @@ class Load:
         """A table, or some of its partitions, with this load's changes so far."""
         return self._store.scan(table, self._release, partitions)
 
-    def read_own(self, table: Table) -> tuple[DataFrame, set[str]]:
-        """The rows that this load has written to ``table``, and their partitions."""
-        own = [folder for folder in self._folders(table) if load_number(folder) == self.number]
-        return self._store.read_folders(table, own), set(map(partition_of, own))
-
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add ``rows``. Partitions that are in many pieces, or settled, are merged on the way."""
         groups = _pieces(self._folders(table)).values()

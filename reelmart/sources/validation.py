@@ -32,24 +32,23 @@ def validate(store: TableStore, data_dir: str) -> DataFrame:
     """Run the ``star_checks`` against the events in ``data_dir``, store them, and return them."""
     release = store.release()
     warehouse.require_warehouse(release)
-    keys = quality.dimension_keys(
-        increments.read_dim_media(store, release), increments.read_dim_visitor(store, release)
-    )
+    readers = (increments.read_dim_media, increments.read_dim_visitor)
+    dimensions = [read(store, release) for read in readers]
     # The run is named after the release that it checks, which tells the next one where to begin.
     with store.load("validate", f"{release.number}.{uuid.uuid4().hex[:8]}") as load:
         load.together(
-            lambda: load.replace(DATE_FINDINGS, _findings(store, release, keys)),
+            lambda: load.replace(DATE_FINDINGS, _findings(store, release, *dimensions)),
             lambda: load.replace(EVENT_TALLIES, _tallies(load, data_dir)),
         )
-        checks = quality.sum_checks(keys, load.read(DATE_FINDINGS), load.read(EVENT_TALLIES))
+        checks = quality.sum_checks(*dimensions, load.read(DATE_FINDINGS), load.read(EVENT_TALLIES))
         load.replace(warehouse.STAR_CHECKS, checks)
     return store.read(warehouse.STAR_CHECKS)
 
 
-def _findings(store: TableStore, release: Release, keys: DataFrame) -> DataFrame:
+def _findings(store: TableStore, release: Release, *dimensions: DataFrame) -> DataFrame:
     checked = _last_checked(store, release)
     days = release.changed_partitions(increments.DAILY_PLAYS, checked)
-    fresh = quality.date_findings(store.scan(increments.DAILY_PLAYS, release, days), keys)
+    fresh = quality.date_findings(*dimensions, store.scan(increments.DAILY_PLAYS, release, days))
     if not checked.number:
         return fresh
     unchanged = store.scan(DATE_FINDINGS, release).where(~in_partitions(F.col("date"), days))
