@@ -8,11 +8,13 @@ the corpus is dealt into shards in such a way that equal windows always share a
 2. Only the anchors are shuffled at first. A piece whose anchor no other document has is done with.
 3. The other pieces go to the shard of their anchor. There a suffix array and its adjacent common
    prefixes group the equal windows, and all but the earliest document's are removed.
+4. A piece that a document repeats is sent once. Its other occurrences are *echoes*, which take over
+   its outcome at the end, so a text of one phrase over and over burdens no shard.
 
 Hashes only route; bytes decide. So the result is exact.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -34,10 +36,11 @@ from reelmart.llm.batches import (
     span_lists,
 )
 from reelmart.llm.corpus import one_row_per_id, text_or_empty
-from reelmart.llm.steps import save_step, ship_library
+from reelmart.llm.steps import save_step
 from reelmart.llm.suffix_array import common_prefixes, suffix_array, words_at
 from reelmart.operators.frames import union_all
 from reelmart.operators.keyed import join_lookup
+from reelmart.shipping import ship_library
 
 _MAX_ANCHOR_BYTES = 24
 _MAX_PIECE_WINDOWS = 256
@@ -47,8 +50,10 @@ _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _OVERSIZE = 3
 
 _SIGHTING = np.dtype([("anchor", "<u8"), ("doc_id", "<i8"), ("start", "<u4")])
-_SPANS = "doc_id long, start long, end long"
-_PIECES = f"{_SPANS}, route long, piece binary, fresh_bytes long"
+# The windows that begin from ``start`` up to ``end``. They are to be removed, unless they are an
+# echo of those that begin at ``source``.
+_SPANS = "doc_id long, start long, end long, source long"
+_PIECES = f"{_SPANS}, route long, piece binary, n_bytes long"
 _CLEANED = "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
 
 
@@ -88,9 +93,10 @@ def remove_repeats(
     spans = save_step(
         _repeated_spans(pieces, min_bytes, shard_bytes)
         .groupBy("doc_id")
-        .agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+        .agg(F.collect_list(F.struct("start", "end", "source")).alias("spans"))
     )
-    return texts.join(spans, "doc_id", "left").mapInArrow(_cut_out, _CLEANED)
+    marked = texts.join(spans, "doc_id", "left")
+    return marked.mapInArrow(lambda batches: _cut_out(batches, min_bytes), _CLEANED)
 
 
 def _shared_piece_starts(texts: DataFrame, min_bytes: int, shard_bytes: int) -> DataFrame:
@@ -109,7 +115,7 @@ def _shared_piece_starts(texts: DataFrame, min_bytes: int, shard_bytes: int) ->
 
 
 def _repeated_spans(pieces: DataFrame, min_bytes: int, shard_bytes: int) -> DataFrame:
-    """The spans to remove, overlapping and in any order.
+    """The spans of windows to remove, and the echoes, in any order.
 
     A passage in a large part of the corpus, in ever different surroundings, overfills the shard of
     its anchor. The pieces of such a shard are cut into single windows and dealt by content.
@@ -117,7 +123,7 @@ def _repeated_spans(pieces: DataFrame, min_bytes: int, shard_bytes: int) -> Data
     settled, sharded = _deal(pieces, shard_bytes)
     oversize = save_step(
         sharded.groupBy("shard")
-        .agg(F.sum("fresh_bytes").alias("size"))
+        .agg(F.sum("n_bytes").alias("size"))
         .where(F.col("size") > _OVERSIZE * shard_bytes)
         .select("shard")
     )
@@ -135,7 +141,7 @@ def _repeated_spans(pieces: DataFrame, min_bytes: int, shard_bytes: int) -> Data
             F.xxhash64(window).alias("route"),
             window.alias("piece"),
         )
-        .mapInArrow(lambda batches: map(_settle_copies, batches), _PIECES)
+        .mapInArrow(lambda batches: (_settle_copies(b, min_bytes) for b in batches), _PIECES)
     )
     settled_windows, sharded_windows = _deal(windows, shard_bytes)
     regular = join_lookup(sharded, oversize, ["shard"], "left_anti")
@@ -145,17 +151,20 @@ def _repeated_spans(pieces: DataFrame, min_bytes: int, shard_bytes: int) -> Data
 
 def _deal(pieces: DataFrame, shard_bytes: int) -> tuple[DataFrame, DataFrame]:
     """The spans that are already settled, and the other pieces with their ``shard``."""
-    n_shards = (pieces.agg(F.sum("fresh_bytes")).first()[0] or 0) // shard_bytes + 1
+    n_shards = (pieces.agg(F.sum("n_bytes")).first()[0] or 0) // shard_bytes + 1
     is_settled = F.col("route").isNull()
     return (
-        pieces.where(is_settled).select("doc_id", "start", "end"),
+        pieces.where(is_settled).select("doc_id", "start", "end", "source"),
         pieces.where(~is_settled).withColumn("shard", F.pmod(F.xxhash64("route"), F.lit(n_shards))),
     )
 
 
 def _search_shards(sharded: DataFrame, min_bytes: int) -> DataFrame:
+    """Shards are of one size, so they are dealt to the tasks in turn; hashing would be uneven."""
+    n_tasks = int(sharded.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        sharded.select("shard", "doc_id", "start", "piece")
+        sharded.select(F.col("shard").cast("int"), "doc_id", "start", "piece")
+        .repartitionById(n_tasks, "shard")
         .groupBy("shard")
         .applyInArrow(lambda shard: _search_shard(shard, min_bytes), _SPANS)
     )
@@ -270,7 +279,7 @@ def _cut_pieces(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterator[p
             "route": runs.anchor.view(np.int64),
             "piece": _slices(data, runs.position, runs.n_windows + min_bytes - 1),
         }
-        yield _settle_copies(pa.record_batch(pieces))
+        yield _settle_copies(pa.record_batch(pieces), min_bytes)
 
 
 def _slices(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
@@ -280,30 +289,32 @@ def _slices(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa.Arr
     return pa.array(list(map(text.__getitem__, bounds)), pa.binary())
 
 
-def _settle_copies(pieces: pa.RecordBatch) -> pa.RecordBatch:
-    """Combine identical pieces before the shuffle: only the earliest document's need a search.
+def _settle_copies(pieces: pa.RecordBatch, min_bytes: int) -> pa.RecordBatch:
+    """Combine identical pieces before the shuffle: only one of each needs a search.
 
-    The later ones become spans without a ``route``. ``fresh_bytes`` counts each content once.
+    That is one from the earliest document, whose others become its echoes. Those of later documents
+    are removed for sure. Only the searched pieces keep a ``route`` and their bytes.
     """
     doc_ids, starts = pieces["doc_id"].to_numpy(), pieces["start"].to_numpy()
     contents, content = distinct_values(pieces["piece"])
-    lengths = np.diff(flat_bytes(contents)[1])[content]
+    lengths = np.diff(flat_bytes(contents)[1])
+    spans = np.array([doc_ids, starts, starts + lengths[content] - min_bytes + 1])
     is_later = doc_ids > _smallest(doc_ids, content, len(contents))[content]
-    ends, searched = starts + lengths, np.flatnonzero(~is_later)
-    fresh_bytes = np.zeros(len(searched), np.int64)
-    _, firsts = np.unique(content[searched], return_index=True)
-    fresh_bytes[firsts] = lengths[searched[firsts]]
-
-    spans = _merge_spans(doc_ids[is_later], starts[is_later], ends[is_later])
-    n_settled = len(spans[0])
-    columns = {
-        name: np.concatenate([values[searched], settled])
-        for name, values, settled in zip(["doc_id", "start", "end"], [doc_ids, starts, ends], spans)
-    }
-    for name in ("route", "piece"):
-        values = pieces[name].take(searched)
-        columns[name] = pa.concat_arrays([values, pa.nulls(n_settled, values.type)])
-    return pa.record_batch(columns | {"fresh_bytes": np.pad(fresh_bytes, (0, n_settled))})
+    earliest = np.flatnonzero(~is_later)
+    searched = earliest[np.unique(content[earliest], return_index=True)[1]]
+    echoes = earliest[earliest != searched[content[earliest]]]
+
+    def rows(columns: Iterable[np.ndarray], **more) -> pa.Table:
+        return pa.table(dict(zip(["doc_id", "start", "end"], columns)) | more)
+
+    routes = pieces["route"].take(searched)
+    parts = [
+        rows(spans[:, echoes], source=starts[searched[content[echoes]]]),
+        rows(spans[:, searched], route=routes, piece=contents, n_bytes=lengths),
+        rows(_merge_spans(*spans[:, is_later])),
+    ]
+    table = pa.concat_tables(parts, promote_options="default")
+    return pa.record_batch([column.combine_chunks() for column in table], table.column_names)
 
 
 def _search_shard(shard: pa.Table, min_bytes: int) -> pa.Table:
@@ -325,9 +336,8 @@ def _search_shard(shard: pa.Table, min_bytes: int) -> pa.Table:
     first, end = marked_runs(is_repeat, per_piece)
     piece = np.searchsorted(per_piece, first, "right") - 1
     shift = starts[piece] - per_piece[piece]
-    return pa.table(
-        {"doc_id": doc_ids[piece], "start": first + shift, "end": end + shift + min_bytes - 1}
-    )
+    spans = pa.table({"doc_id": doc_ids[piece], "start": first + shift, "end": end + shift})
+    return spans.append_column("source", pa.nulls(len(spans), pa.int64()))
 
 
 def _smallest(values: np.ndarray, group: np.ndarray, n_groups: int) -> np.ndarray:
@@ -351,13 +361,35 @@ def _merge_spans(
     return distinct[number[opens]], starts[opens], (reach - lane)[closes]
 
 
-def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _removed_windows(
+    marks: pa.Array, offsets: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, start and end of the spans of windows to remove, once the echoes have had their say."""
+    spans, per_doc = flat_lists(marks)
+    starts, ends, sources = (column.fill_null(-1).to_numpy() for column in spans.flatten())
+    row, is_echo = owners(per_doc), sources >= 0
+    if not is_echo.any():
+        return row, starts, ends
+
+    def positions(firsts: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+        return ranges((offsets[row] + firsts)[chosen], (ends - starts)[chosen])
+
+    is_removed = np.zeros(offsets[-1], bool)
+    is_removed[positions(starts, ~is_echo)] = True
+    echoes, originals = positions(starts, is_echo), positions(sources, is_echo)
+    # Where a piece was dealt again window by window, an original can be an echo in its turn.
+    for _ in range(2):
+        is_removed[echoes] |= is_removed[originals]
+    starts, ends = marked_runs(is_removed, offsets)
+    row = owners(np.searchsorted(starts, offsets))
+    return row, starts - offsets[row], ends - offsets[row]
+
+
+def _cut_out(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches):
         data, offsets = flat_bytes(batch["text"])
-        spans, per_doc = flat_lists(batch["spans"])
-        row, starts, ends = _merge_spans(
-            owners(per_doc), spans.field("start").to_numpy(), spans.field("end").to_numpy()
-        )
+        row, starts, ends = _removed_windows(batch["spans"], offsets)
+        row, starts, ends = _merge_spans(row, starts, ends + min_bytes - 1)
         per_doc = np.searchsorted(row, np.arange(len(offsets)))
         edges = np.column_stack([starts + offsets[row], ends + offsets[row]]).ravel()
         stretches = np.diff(edges, prepend=0, append=len(data))

@@ -7,6 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from reelmart.llm import substring_dedup
 from reelmart.llm.substring_dedup import remove_repeats
 from reelmart.llm.suffix_array import common_prefixes, suffix_array
 from tests.llm.samples import ODD_TEXTS, documents, numbered, prose, with_unusable_ids
@@ -59,6 +60,7 @@ def corpus() -> list[dict]:
         base[100:150],
         base[:300] + "X" + base[301:],
         prose(3, 40) * 3,
+        *((prose(seed, 5) + passage) * 4 + passage[:60] + "!" for seed in (300, 301, 300)),
         "z" * 60 + prose(4, 60_000) + base[500:700],
         *(prose(seed, 9) + passage + prose(-seed - 1000, 9) for seed in range(10, 200)),
     ]
@@ -75,5 +77,20 @@ def test_removal_is_exact_however_the_shards_fall(spark, length, shard_bytes):
     assert rows_of(cleaned.orderBy("doc_id")) == by_brute_force(rows, length)
 
 
+def test_what_texts_of_one_phrase_send_to_its_shard_does_not_grow_with_them(spark, monkeypatch):
+    search, sent = substring_dedup._search_shards, []
+
+    def measured(sharded, min_bytes: int):
+        sent.append(sharded.selectExpr("sum(length(piece))").first()[0])
+        return search(sharded, min_bytes)
+
+    monkeypatch.setattr(substring_dedup, "_search_shards", measured)
+    for repeats in (1_000, 10_000):
+        rows = numbered([prose(seed, 9) + " again and over again," * repeats for seed in range(8)])
+        cleaned = remove_repeats(documents(spark, rows).repartition(8, "doc_id"))
+        assert rows_of(cleaned.orderBy("doc_id")) == by_brute_force(rows, 50)
+    assert sent[1] < 1.1 * sent[0]
+
+
 def test_an_empty_table_gives_no_rows(no_documents):
     assert remove_repeats(no_documents).isEmpty()
