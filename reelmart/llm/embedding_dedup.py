@@ -1,7 +1,7 @@
 """Near-duplicate embeddings, found through short binary codes.
 
 1. Identical vectors are combined, and each distinct one is coded (``binary_codes``).
-2. Codes meet in buckets, one per *band* of their bits. Bands widen with the number of vectors, so
+2. Codes meet in buckets, one per *band* (``routing``). Bands widen with the number of vectors, so
    that buckets stay small, and there are as many as the wanted recall needs.
 3. In a bucket, the codes give an estimate and a confidence bound for each pair's cosine. Only a
    vector with a pair whose bound reaches the threshold is fetched.
@@ -14,7 +14,6 @@ count and one link per vector, never their pairs.
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -22,14 +21,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.llm.batches import binaries, flat_bytes, flat_lists, lists
-from reelmart.llm.binary_codes import MIN_BITS, quantizer_for
+from reelmart.llm.binary_codes import quantizer_for
 from reelmart.llm.components import merge_roots, name_components
 from reelmart.llm.corpus import one_row_per_id
-from reelmart.llm.steps import parts_needed, save_step, ship_library
+from reelmart.llm.routing import MAX_BAND_BITS, Routing
+from reelmart.llm.steps import parts_needed, save_step
 from reelmart.operators.keyed import join_lookup
+from reelmart.shipping import ship_library
 
-_BUCKET_SIZE = 128
-_MAX_BAND_BITS = 32
+# A code travels with its buckets in this many bands, which dismisses most pairs that met before.
+_CARRIED_BANDS = 4
 # A pair is dismissed if its estimate lies this many standard errors below the threshold.
 _STANDARD_ERRORS = 4.5
 
@@ -42,32 +43,9 @@ class Search:
     """What is looked for, and the bands in which it is."""
 
     threshold: float
-    band_bits: int
-    n_bands: int
+    routing: Routing
     seed: int
 
-    @classmethod
-    def plan(cls, n_vectors: int, threshold: float, miss_rate: float, seed: int) -> "Search":
-        """The bands in which a pair at the threshold fails to meet at ``miss_rate`` at most."""
-        band_bits = min(max(n_vectors // _BUCKET_SIZE, 1).bit_length(), _MAX_BAND_BITS)
-        flip, pool = math.acos(threshold) / math.pi, 2 * MIN_BITS
-        differing = np.arange(pool + 1)
-        chances = [math.comb(pool, n) * flip**n * (1 - flip) ** (pool - n) for n in range(pool + 1)]
-        apart, n_bands = 1 - (1 - differing / pool) ** band_bits, 1
-        while np.dot(chances, apart**n_bands) > miss_rate:
-            n_bands += 1
-        return cls(threshold, band_bits, n_bands, seed)
-
-    @cached_property
-    def _positions(self) -> np.ndarray:
-        shape = (self.n_bands, self.band_bits)
-        return np.random.default_rng(self.seed).integers(2 * MIN_BITS, size=shape)
-
-    def band_keys(self, codes: np.ndarray) -> np.ndarray:
-        """Each vector's bits in each band, as a number."""
-        bits = np.unpackbits(codes[:, :, : MIN_BITS // 8], axis=2).reshape(len(codes), -1)
-        return bits[:, self._positions] @ (1 << np.arange(self.band_bits))
-
 
 def near_vectors(
     embeddings: DataFrame,
@@ -75,6 +53,7 @@ def near_vectors(
     threshold: float = 0.9,
     miss_rate: float = 1e-4,
     tile_size: int = 1024,
+    sample_size: int = 2048,
     seed: int = 0,
 ) -> DataFrame:
     """Link the vectors whose cosine is at least ``threshold``, which lies above 0 and up to 1.
@@ -82,7 +61,8 @@ def near_vectors(
     Returns ``vec_id``, ``n_links`` (the other vectors linked directly), ``component_id`` (the
     smallest id that links reach) and ``kept`` (whether that is its own). No pair below the
     threshold is linked. One at the threshold is missed with probability ``miss_rate``, and a closer
-    one far less often. ``tile_size`` bounds a task's memory and does not change the result.
+    one far less often. The routing is planned on ``sample_size`` vectors, and covers all of them.
+    ``tile_size`` bounds a task's memory and does not change the result.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing.
     Vectors of different lengths never link, and identical ones always do. Rows without an id or
@@ -95,21 +75,26 @@ def near_vectors(
     vectors = one_row_per_id(
         embeddings.select(F.col("vec_id").cast("long"), "embedding"), "vec_id", "embedding"
     )
+    # Rows find their class again by 128 bits of hash, so that their vectors need not travel.
+    digest = F.array(*(F.xxhash64(F.lit(half), "embedding") for half in range(2)))
     is_finite = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < math.inf))
+    is_usable = is_finite & F.exists("embedding", lambda x: x != 0)
     classes = save_step(
-        vectors.where(is_finite & F.exists("embedding", lambda x: x != 0))
-        .groupBy("embedding")
+        vectors.where(is_usable)
+        .groupBy(digest.alias("digest"), "embedding")
         .agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
     )
-    search = Search.plan(classes.count(), threshold, miss_rate, seed)
-    found = save_step(_compare(classes, search, tile_size))
+    sample = _sample_units(classes, sample_size)
+    routing = Routing.plan(classes.count(), sample, threshold, miss_rate, seed)
+    found = save_step(_compare(classes.drop("digest"), Search(threshold, routing, seed), tile_size))
 
     linked = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     components = name_components(classes.withColumn("first_id", F.col("node")), found)
     described = classes.join(linked.join(components, "node"), "node", "left")
     component_id = F.coalesce("component_id", "node", "vec_id")
     n_links = F.coalesce("n_links", F.lit(0)) + F.coalesce(F.col("copies") - 1, F.lit(0))
-    return join_lookup(vectors, described, ["embedding"]).select(
+    members = vectors.select("vec_id", F.when(is_usable, digest).alias("digest"))
+    return join_lookup(members, described, ["digest"]).select(
         "vec_id",
         n_links.alias("n_links"),
         component_id.alias("component_id"),
@@ -117,6 +102,15 @@ def near_vectors(
     )
 
 
+def _sample_units(classes: DataFrame, size: int) -> np.ndarray:
+    """Of ``size`` vectors drawn by hash, those of the most common length, as unit vectors."""
+    drawn = classes.orderBy("digest").limit(size).toArrow()["embedding"].combine_chunks()
+    if not len(drawn):
+        return np.empty((0, 1))
+    dimensions = np.diff(flat_lists(drawn)[1])
+    return _units(drawn.filter(dimensions == np.bincount(dimensions).argmax()))
+
+
 def _compare(classes: DataFrame, search: Search, tile_size: int) -> DataFrame:
     """Per cell and linked ``node``: its ``n_links`` there, and a ``neighbour`` that it reaches."""
     coded = save_step(
@@ -124,7 +118,8 @@ def _compare(classes: DataFrame, search: Search, tile_size: int) -> DataFrame:
     )
     members = _cell_members(coded, tile_size)
     suspects = _cells(members).mapInArrow(lambda cells: _screen(cells, search), members.schema)
-    return _cells(suspects.join(classes, "node")).mapInArrow(
+    whole = classes.join(coded.select("node", "buckets"), "node")
+    return _cells(suspects.drop("buckets").join(whole, "node")).mapInArrow(
         lambda cells: _verify(cells, search), "node long, neighbour long, n_links long"
     )
 
@@ -151,6 +146,7 @@ def _cell_members(coded: DataFrame, tile_size: int) -> DataFrame:
             "node",
             "code",
             "factors",
+            F.slice("buckets", 1, _CARRIED_BANDS).alias("buckets"),
         )
     )
 
@@ -167,21 +163,25 @@ def _scaled(embeddings: pa.Array) -> np.ndarray:
     return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
 
 
+def _units(embeddings: pa.Array) -> np.ndarray:
+    matrix = _scaled(embeddings)
+    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+
+
 def _encode(batches: Iterator[pa.RecordBatch], search: Search) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         dimensions = np.diff(flat_lists(batch["embedding"])[1])
         for dimension in np.unique(dimensions).tolist():
             rows = batch.filter(dimensions == dimension)
-            matrix, steps = _scaled(rows["embedding"]), np.arange(len(rows) + 1)
-            units = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+            units, steps = _units(rows["embedding"]), np.arange(len(rows) + 1)
             codes, factors = quantizer_for(dimension, search.seed).encode(units)
-            buckets = dimension << _MAX_BAND_BITS | search.band_keys(codes)
+            buckets = dimension << MAX_BAND_BITS | search.routing.buckets(units)
             yield pa.record_batch(
                 {
                     "node": rows["node"],
                     "code": binaries(codes.ravel(), steps * codes[0].size),
                     "factors": lists(factors.ravel(), steps * 2),
-                    "buckets": lists(buckets.ravel(), steps * search.n_bands),
+                    "buckets": lists(buckets.ravel(), steps * buckets.shape[1]),
                 }
             )
 
@@ -196,6 +196,7 @@ class _Cells:
         self._tiles = self.members.field("tile").to_numpy()
         self._codes, self._code_offsets = flat_bytes(self.members.field("code"))
         self._factors = self.members.field("factors").flatten().to_numpy().reshape(-1, 2)
+        self._buckets = self.members.field("buckets")
 
     def candidates(self) -> Iterator[tuple[int, slice, np.ndarray, np.ndarray]]:
         """Each cell's number and members, and the pairs of them that its codes cannot dismiss."""
@@ -210,7 +211,8 @@ class _Cells:
                 nodes = self.members.field("node")[first:end].to_numpy()
                 one, other = one[is_ordered := nodes[one] < nodes[other]], other[is_ordered]
             if len(one) and band:
-                for keys in self._search.band_keys(codes).T[:band]:
+                buckets = self._buckets[first:end].flatten().to_numpy().reshape(end - first, -1)
+                for keys in buckets.T[:band]:
                     one, other = one[is_new := keys[one] != keys[other]], other[is_new]
             if len(one):
                 yield number, slice(first, end), one, other
@@ -219,7 +221,7 @@ class _Cells:
         self, bucket: int, codes: np.ndarray, factors: np.ndarray, sides: list[np.ndarray]
     ) -> tuple[np.ndarray, np.ndarray]:
         (left, right), threshold = sides, self._search.threshold
-        quantizer = quantizer_for(bucket >> _MAX_BAND_BITS, self._search.seed)
+        quantizer = quantizer_for(bucket >> MAX_BAND_BITS, self._search.seed)
         one = quantizer.decode(codes[left], factors[left], 0)
         other = quantizer.decode(codes[right], factors[right], 1)
         errors = quantizer.standard_errors(factors[left, 0], factors[right, 1], threshold)

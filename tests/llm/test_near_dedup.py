@@ -12,6 +12,7 @@ import xxhash
 from reelmart.llm import simhash
 from reelmart.llm.binary_codes import quantizer_for
 from reelmart.llm.embedding_dedup import near_vectors
+from reelmart.llm.routing import Routing
 from tests.llm.samples import (
     ODD_TEXTS,
     documents,
@@ -112,6 +113,41 @@ def test_links_equal_those_of_all_pairs(spark):
     assert tuples_of(near_vectors(frame(spark, EMBEDDINGS, rows), tile_size=64)) == expected
 
 
+def leaning_units(random: np.random.Generator, count: int, mean_cosine: float) -> np.ndarray:
+    """Unit vectors that share a direction, as the embeddings of real models do."""
+    vectors = random.standard_normal((count, 64)) * math.sqrt((1 - mean_cosine) / 64)
+    vectors[:, 0] += math.sqrt(mean_cosine)
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+
+@pytest.mark.parametrize("mean_cosine", [0, 0.5, 0.7])
+def test_under_a_quarter_of_all_pairs_meet_and_nearly_all_close_ones_do(mean_cosine):
+    random = np.random.default_rng(3)
+    sample, units = np.split(leaning_units(random, 4096, mean_cosine), 2)
+    routing = Routing.plan(50_000, sample, 0.9, 1e-4, 0)
+    partners = np.array([at_cosine(random, unit, 0.9) for unit in units])
+    assert routing.pair_share(units) < 0.25
+    assert (routing.buckets(units) == routing.buckets(partners)).any(axis=1).mean() > 0.998
+
+
+def test_vectors_that_share_a_direction_get_exactly_their_links(spark, monkeypatch):
+    plan, plans = Routing.plan, []
+
+    def plan_as_for_many(_, *others) -> Routing:
+        plans.append(plan(50_000, *others))
+        return plans[-1]
+
+    monkeypatch.setattr(Routing, "plan", plan_as_for_many)
+    random = np.random.default_rng(4)
+    units = leaning_units(random, 500, 0.7)
+    planted = [at_cosine(random, units[n], 0.9001 if n % 2 else 0.8999) for n in range(100)]
+    units = np.concatenate([units, planted])
+    rows = [{"vec_id": n, "embedding": unit.tolist()} for n, unit in enumerate(units)]
+    found = dict(tuples_of(near_vectors(frame(spark, EMBEDDINGS, rows)), "vec_id", "n_links"))
+    assert plans[0].centre is not None
+    assert found == dict(enumerate((units @ units.T >= 0.9).sum(axis=1) - 1))
+
+
 def test_empty_tables_give_no_rows(spark, no_documents):
     assert simhash.drop_near_copies(no_documents).isEmpty()
     assert near_vectors(frame(spark, EMBEDDINGS, [])).isEmpty()
