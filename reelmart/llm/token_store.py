@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 
 from reelmart.llm.batches import lists, small_batches
 from reelmart.llm.corpus import valid_text
-from reelmart.llm.steps import ship_library, shuffles_freed, with_offsets
+from reelmart.llm.steps import shuffles_freed, with_offsets
 from reelmart.llm.tokens import encoder_for, read_definition
+from reelmart.shipping import ship_library
 
 _TOKENS = "doc_id long, shard int, shard_offset long, n_tokens long, ids array<int>"
 _SHARDS = "shard int, n_docs long, n_tokens long, shard_start long"
