@@ -40,6 +40,9 @@ _ARTICLE_WORDS = frozenset("article content entry post section story".split())
 # Tags that divide a page into areas, as opposed to those that give structure to a text.
 _AREA_TAGS = _ARTICLE_TAGS | {"center", "div"}
 
+# Shorter lines, such as bylines and dates, do not tell where an article begins.
+_PROSE_CHARS = 40
+
 _WORD = re.compile(r"[a-z0-9]+")
 _LETTER = re.compile(r"\w")
 
@@ -50,11 +53,11 @@ class PathWeights:
 
     #: The share of a ratio that smoothing carries over the edge of an area of the page.
     smoothing: float = 0.3
-    #: The weight that a path keeps per such edge between it and the headline, and the least weight.
+    #: The weight that a path keeps per such edge between it and the anchor, and the least weight.
     per_edge: float = 0.5
     per_edge_in_article: float = 0.75
     farthest: float = 0.2
-    #: The weight of the paths outside the ``article`` or ``main`` element around the headline.
+    #: The weight of the paths outside the ``article`` or ``main`` element around the anchor.
     outside_article: float = 0.05
     #: The share of the best score with which a path is content anywhere, or amid other content.
     threshold: float = 0.5
@@ -112,9 +115,9 @@ def main_text(html: str, weights: PathWeights = PathWeights()) -> str:
 class TagPaths:
     """The distinct tag paths of a page, as a tree. Path 0 is the body.
 
-    A step of a path is a tag with its classes. The elements around the headline are steps of their
-    own, which tells the article's ``div`` from its neighbours on a page without classes. Without a
-    headline, the longest block of the fullest container stands in for it.
+    A step of a path is a tag with its classes. One block is the *anchor*, the surest sign of where
+    the article is. The elements around it are steps of their own, which tells the article's ``div``
+    from its neighbours on a page without classes.
     """
 
     def __init__(self, elements: Sequence[Element], blocks: list[Block], headline: Block | None):
@@ -126,8 +129,15 @@ class TagPaths:
             is_container = self._n_blocks[number] > 1
             self._containers.append(number if is_container else self._containers[element.parent])
 
-        self._anchor = (headline or self._heart_of_fullest_container()).element
-        self._around_anchor = set(_ancestry(elements, self._anchor))
+        anchor = self._anchor_under(headline) if headline else self._heart_of_fullest_container()
+        self._anchor = anchor.element
+        # A mere paragraph may lie in one of several like parts, which must keep their common path.
+        self._around_anchor = {
+            number
+            for number in _ancestry(elements, self._anchor)
+            if anchor is headline
+            or not (elements[number].classes or elements[number].tag == "section")
+        }
         self._paths, self._parents, self._is_edge, known = [0], [0], [False], {}
         for (number, element), is_area in zip(_below_body(elements), self._areas()):
             label = "" if element.tag == "p" else element.classes or element.id * is_area
@@ -207,7 +217,7 @@ class TagPaths:
             if n_blocks[number] == n_blocks[element.parent]
             and element.tag not in ("p", "ul", "ol", "section")
         }
-        # A table around the headline lays out the page, so its cells are areas.
+        # A table around the anchor lays out the page, so its cells are areas.
         in_layout = set(self._around_anchor)
         for number, (tag, parent, classes, *_) in _below_body(elements):
             if tag in ("thead", "tbody", "tfoot", "tr") and parent in in_layout:
@@ -217,6 +227,15 @@ class TagPaths:
             is_area = tag in _AREA_TAGS or is_cell or is_part
             yield is_area and n_blocks[number] > 0 and number not in mere_wrappers
 
+    def _anchor_under(self, headline: Block) -> Block:
+        """The headline if it has a container of its own, and else the first prose that follows."""
+        place, container = self._blocks.index(headline), self._containers[headline.element]
+        is_marked = self._elements[container].tag in _ARTICLE_TAGS
+        if is_marked or self._n_blocks[container] < self._n_blocks[0]:
+            return headline
+        later = self._blocks[place + 1 :]
+        return next((block for block in later if len(block.unlinked) >= _PROSE_CHARS), headline)
+
     def _heart_of_fullest_container(self) -> Block:
         in_article = _inherited(self._elements, (e.tag in _ARTICLE_TAGS for e in self._elements))
         sizes = defaultdict(int)

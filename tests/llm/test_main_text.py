@@ -38,6 +38,9 @@ LAYOUTS = {
     "table in a form": """
         <form><table><tr><td colspan=3>{notice}<tr><td>{menu}<td><h1>{title}</h1>{first}{rest}
         <td><p>{about}<tr><td>{comments}<tr><td>{legal}</table></form>""",
+    "headline apart": """
+        <div><p>{notice}</p></div><div><h1>{title}</h1></div><div>{first}{rest}</div>
+        <div>{comments}</div><div><p>{about}</p></div>""",
     "no headline": """
         <div>{notice}</div>{menu}<div><p>{title}</p>{first}{rest}</div><div>{comments}</div>
         <div>{legal}</div>""",
