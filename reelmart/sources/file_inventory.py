@@ -47,11 +47,15 @@ class FileSource(ABC):
     def read(self, files: DataFrame | None = None) -> DataFrame:
         """All files, or those in some rows of the ``inventory``, each with its ``body``."""
 
-    @cached_property
-    def inventory(self) -> DataFrame:
+    def listing(self) -> DataFrame:
         """All files, without their bodies."""
         return self.read().select(*FILE_IDENTITY)
 
+    @cached_property
+    def inventory(self) -> DataFrame:
+        """The ``listing`` of one moment, which stays the same however often it is used."""
+        return self.listing()
+
     def version(self) -> str:
         """A text that changes whenever a file is added, removed or replaced."""
         return digest(self.inventory)
@@ -98,10 +102,13 @@ class ListedFolder(FileSource):
 
     @cached_property
     def inventory(self) -> DataFrame:
+        return materialize(self.listing())
+
+    def listing(self) -> DataFrame:
         root = self._spark.range(0, 1, 1, 1).select(F.lit(self._place[1]).alias("path"))
         top = root.mapInArrow(partial(_list, *self._place, False), _ENTRIES)
         spread = top.repartition(self._tasks)
-        return materialize(spread.mapInArrow(partial(_list, *self._place, True), _ENTRIES))
+        return spread.mapInArrow(partial(_list, *self._place, True), _ENTRIES)
 
     def read(self, files: DataFrame | None = None) -> DataFrame:
         wanted = (self.inventory if files is None else files).select(*FILE_IDENTITY)

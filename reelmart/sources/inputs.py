@@ -1,6 +1,8 @@
 """The input tables of a data folder, as batches or as streams.
 
-A table is ``{data_dir}/{name}.parquet``: one Parquet file, or a folder of them.
+A table is ``{data_dir}/{name}.parquet``: one Parquet file, or a folder of them. Where that is
+missing, a store in the folder may keep the table: a warehouse its events, an archive its live
+snapshots. So reports can run straight on what a sync or an archiving has left.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +11,7 @@ from pyspark.sql.streaming import DataStreamReader
 from reelmart.feeds import Feeds
 from reelmart.schemas import INPUT_TABLES
 from reelmart.sources.folders import Folder
+from reelmart.sources.store import TableStore
 
 # The tables of parsed files, in the order of ``Feeds``.
 FEED_TABLES = ("view_events", "media_metadata", "media_stats", "media_engagement")
@@ -25,14 +28,23 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def table_paths(spark: SparkSession, data_dir: str, name: str) -> list[str]:
+    """The ``table_path``, or else the folders of a stored table of that name."""
+    if not has_tables(spark, data_dir, name):
+        store = TableStore(spark, data_dir)
+        if (folders := store.release().folders.get(name)) is not None:
+            return [store.root / f"{name}/{folder}" for folder in folders]
+    return [table_path(data_dir, name)]
+
+
 def has_tables(spark: SparkSession, data_dir: str, *names: str) -> bool:
-    """Whether a data folder has all these input tables."""
+    """Whether a data folder has all these input tables as plain Parquet."""
     return all(Folder(spark, data_dir).exists(f"{name}.parquet") for name in names)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table with its declared schema."""
-    return spark.read.schema(INPUT_TABLES[name]).parquet(table_path(data_dir, name))
+    return spark.read.schema(INPUT_TABLES[name]).parquet(*table_paths(spark, data_dir, name))
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from reelmart.operators.frames import union_all
 from reelmart.operators.keyed import without_keys
 from reelmart.sources.folders import literal
-from reelmart.sources.inputs import read_table, table_path
+from reelmart.sources.inputs import read_table, table_paths
 from reelmart.sources.store import Load, Table
 
 FILE_IDENTITY = ["path", "size", "version"]
@@ -56,14 +56,14 @@ def digest(files: DataFrame) -> str:
 class Manifest:
     """Some inputs' files as they were at one moment: ``input`` and ``FILE_IDENTITY``."""
 
-    def __init__(self, files: DataFrame, replaced: DataFrame | None = None):
+    def __init__(self, files: DataFrame, replaced: DataFrame | None = None, is_whole: bool = True):
         self.files = files
-        self._replaced = replaced
+        self._replaced, self._is_whole = replaced, is_whole
 
     @classmethod
     def of_tables(cls, spark: SparkSession, data_dir: str, names: Iterable[str]) -> "Manifest":
         """The files of some input tables. Take it before the tables are read, not after."""
-        return cls._of_paths(spark, {name: [table_path(data_dir, name)] for name in names})
+        return cls._of_paths(spark, {name: table_paths(spark, data_dir, name) for name in names})
 
     @classmethod
     def of_frames(cls, spark: SparkSession, frames: Mapping[str, DataFrame]) -> "Manifest":
@@ -83,11 +83,11 @@ class Manifest:
             for name, own in paths.items()
         ]
         files = union_all(listings)
-        return cls(files.drop("is_replaced"), files.where("is_replaced"))
+        return cls(files.drop("is_replaced"), files.where("is_replaced"), all(paths.values()))
 
     def version(self) -> str:
-        """The ``digest`` of the files. Rows that come from no file always count as new."""
-        return uuid.uuid4().hex[:12] if self.files.isEmpty() else digest(self.files)
+        """The ``digest`` of the files. An input that comes from no file always counts as new."""
+        return digest(self.files) if self._is_whole else uuid.uuid4().hex[:12]
 
     def require_unchanged(self) -> None:
         """Raise if a file is no longer what it was when the manifest was taken."""

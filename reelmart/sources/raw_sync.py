@@ -45,6 +45,15 @@ def sync(store: TableStore, source: FileSource, sync_id: str | None = None) -> N
                 take_files(load, union_all([present, changes.where(F.isnull("version"))]))
 
 
+def take_empty_and_hidden(store: TableStore, source: FileSource) -> None:
+    """Take in the new files that Spark's file stream passes over."""
+    is_passed_over = (F.col("size") == 0) | F.col("path").rlike("/[_.][^/]*$")
+    with warehouse.loading(store, "overlooked") as load:
+        with temporary(untaken(load, source.listing().where(is_passed_over))) as files:
+            if not files.isEmpty():
+                take_files(load, source.read(files))
+
+
 def untaken(load: Load, files: DataFrame) -> DataFrame:
     """The ``files`` that the warehouse has not taken in as they are."""
     if load.is_empty(TAKEN_FILES):

@@ -36,7 +36,12 @@ class StreamJob:
         """An input table as a stream."""
         return stream_table(self.store.spark, self._data_dir, table, self.files_per_batch)
 
-    def run(self, rows: DataFrame, apply: Callable[[Load, DataFrame], None]) -> None:
+    def run(
+        self,
+        rows: DataFrame,
+        apply: Callable[[Load, DataFrame], None],
+        after_batch: Callable[[], None] = lambda: None,
+    ) -> None:
         """Call ``apply`` with each micro-batch of ``rows``, and publish what it writes.
 
         After a stop, Spark delivers the last batch again under the same number. The store knows
@@ -50,6 +55,7 @@ class StreamJob:
                 with self.store.load(self.name, str(batch_id)) as load:
                     apply(load, batch)
             catalog.follow(self.store)
+            after_batch()
 
         query = (
             rows.writeStream.foreachBatch(apply_once)

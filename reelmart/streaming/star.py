@@ -7,7 +7,6 @@ The folder may be that of a full refresh or of the incremental jobs, as long as
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from reelmart.operators.star_reports import star_rows
 from reelmart.sources import catalog, increments, raw_sync, warehouse
@@ -35,21 +34,17 @@ def stream_raw_to_catalog(
     if warehouse.has_star(release) and not release.has(warehouse.TAKEN_FILES):
         raise warehouse.NotAWarehouseError("Run sync_raw_zone first, to record this star's files")
 
-    def overlooked(load: Load) -> DataFrame:
-        """Spark's file stream passes over empty and hidden files, so the inventory finds those."""
-        source = open_raw_files(spark, data_dir)
-        if not has_raw_folder(spark, data_dir):
-            return source.read().limit(0)
-        unseen = source.inventory.where((F.col("size") == 0) | F.col("path").rlike("/[_.][^/]*$"))
-        return source.read(raw_sync.untaken(load, unseen))
-
     def take_batch(load: Load, files: DataFrame) -> None:
-        raw_sync.take_files(load, raw_sync.untaken(load, files).unionByName(overlooked(load)))
+        raw_sync.take_files(load, raw_sync.untaken(load, files))
+
+    # This is a load of its own, since a batch must hold the same files whenever it is repeated.
+    def take_overlooked() -> None:
+        if has_raw_folder(spark, data_dir):
+            raw_sync.take_empty_and_hidden(job.store, open_raw_files(spark, data_dir))
 
-    job.run(stream_raw_files(spark, data_dir, job.files_per_batch), take_batch)
+    job.run(stream_raw_files(spark, data_dir, job.files_per_batch), take_batch, take_overlooked)
     if job.store.release().number == release.number:
-        with warehouse.loading(job.store, "overlooked") as load:
-            raw_sync.take_files(load, overlooked(load))
+        take_overlooked()
     return star_rows(warehouse.register_star(job.store, database).by_name())
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrameWriter
 from reelmart.plans import audience_reports, incremental, ingestion
 from reelmart.specs import spec
 from tests.support import assert_same_rows, expected_rows, rows_of
+from tests.test_raw_sync import BEST_ASSET, FIRST_EVENTS, RawFolder
 
 
 @pytest.fixture(autouse=True)
@@ -50,6 +51,13 @@ def test_a_merge_survives(spark, awkward_dir, tmp_path):
     assert_same_rows(rows_of(fact.drop("change")), expected)
 
 
+def test_a_sync_with_replaced_files_survives(spark, tmp_path):
+    raw, output_dir = RawFolder(tmp_path / "in"), str(tmp_path / "out")
+    incremental.sync_raw_zone(spark, raw.path, output_dir)
+    raw.write({BEST_ASSET: None, FIRST_EVENTS: None})
+    raw.assert_gives(incremental.sync_raw_zone(spark, raw.path, output_dir))
+
+
 def test_landing_into_a_filled_zone_survives(spark, awkward_dir, tmp_path):
     ingestion.land_media_snapshots(spark, awkward_dir, str(tmp_path))
     events = ingestion.land_event_batches(spark, awkward_dir, str(tmp_path))

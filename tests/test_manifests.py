@@ -8,6 +8,7 @@ import pytest
 
 from reelmart.operators.quality import star_checks
 from reelmart.plans.incremental import merge_fact_increment
+from reelmart.plans.tables import build_dim_media
 from reelmart.plans.warehouse import archive_superseded_snapshots, refresh_star, validate_star
 from reelmart.schemas import INPUT_TABLES
 from reelmart.sources import warehouse
@@ -22,6 +23,7 @@ from tests.support import (
     arrow_table,
     assert_same_rows,
     expected_rows,
+    frame,
     rows_of,
     spoil,
     tuples_of,
@@ -73,6 +75,15 @@ def test_a_refresh_starts_over_if_a_file_was_replaced_under_its_name(spark, tmp_
     assert tuples_of(pinned, "size", "version") == {(status.st_size, status.st_mtime_ns // 10**6)}
 
 
+def test_rows_that_come_from_no_file_are_never_taken_for_the_same(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path / "out"))
+    source = read_feeds(spark, write_tables(tmp_path / "in"))
+    for visitor in ("old", "new"):
+        events = frame(spark, "view_events", [viewing("1", "2025-04-01", visitor)])
+        warehouse.refresh(store, source._replace(events=events), "night")
+    assert_visitors(store, "new")
+
+
 def test_the_refresh_job_notices_a_replaced_file_too(spark, tmp_path, monkeypatch):
     data_dir, store = write_tables(tmp_path / "in"), TableStore(spark, str(tmp_path / "out"))
     replace_events(data_dir, "old")
@@ -135,6 +146,7 @@ def test_after_a_stopped_and_restarted_archiving_a_refresh_reads_only_live_snaps
     refresh_star(spark, data_dir, out)
     for name in (table.name for table in warehouse.STAR_TABLES):
         assert_same_rows(rows_of(spark.table(name)), expected_rows(spec(name), whole_dir))
+    assert tuples_of(build_dim_media(spark, out)) == tuples_of(spark.table("dim_media"))
 
 
 def test_validating_after_a_one_day_load_reads_that_day_only(spark, tmp_path):

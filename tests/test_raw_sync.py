@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from reelmart.plans.incremental import sync_raw_zone
-from reelmart.plans.warehouse import refresh_warehouse
+from reelmart.plans.warehouse import media_viewer_report, refresh_warehouse, validate_star
 from reelmart.sources import warehouse
 from reelmart.sources.file_inventory import ListedFolder, ScannedFolder
 from reelmart.sources.raw_folders import open_raw_files, read_raw_files
@@ -107,6 +107,19 @@ def test_a_stopped_sync_restarts_on_the_files_as_they_then_are(spark, raw, store
     raw.assert_gives(sync_raw_zone(spark, raw.path, store.root.path, feed_folders=folders))
 
 
+def test_reports_and_checks_run_on_the_events_that_a_sync_keeps(spark, raw, store):
+    sync_raw_zone(spark, raw.path, store.root.path)
+    raw.remove(FIRST_EVENTS)
+    sync_raw_zone(spark, raw.path, store.root.path)
+    assert tuples_of(media_viewer_report(spark, store.root.path)) == {
+        ("aaa1", 2, 0.875),
+        ("ccc3", 1, 0.5),
+        ("ddd4", 1, 0.0),
+    }
+    checks = dict(tuples_of(validate_star(spark, store.root.path, store.root.path)))
+    assert (checks["play_count_gap"], checks["orphan_media"]) == (0, 2)
+
+
 def test_syncs_and_refreshes_can_take_turns(spark, raw, store):
     sync_raw_zone(spark, raw.path, store.root.path)
     raw.write(ODD_FILES)
