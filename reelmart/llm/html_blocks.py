@@ -74,8 +74,10 @@ def parse_page(html: str) -> Page:
     """The visible text of ``html``, with references decoded and white space collapsed."""
     reader, position = _Reader(), 0
     while markup := _MARKUP.search(html, position):
-        reader.add_text(html[position : markup.start()])
-        position = markup.end()
+        start, end = markup.span()
+        if start > position:
+            reader.add_text(html[position:start])
+        position = end
         is_end, name, attributes = markup.groups()
         if not name or (tag := name.lower()) in _FRAME:
             continue
@@ -84,9 +86,9 @@ def parse_page(html: str) -> Page:
         elif attributes.endswith("/") and (tag in _RAW_TEXT_ENDS or tag in _WITHOUT_PROSE):
             continue
         elif tag in _RAW_TEXT_ENDS:
-            start, position = position, _RAW_TEXT_ENDS[tag].search(html, position).start()
+            position = _RAW_TEXT_ENDS[tag].search(html, end).start()
             if tag == "title" and not reader.page.title:
-                reader.page.title = _collapsed([_decoded(html[start:position])])
+                reader.page.title = _collapsed([_decoded(html[end:position])])
         else:
             reader.open(tag, attributes)
     reader.add_text(html[position:])
@@ -127,27 +129,33 @@ class _Reader:
         self._parts, self._unlinked = [], []
 
     def open(self, tag: str, attributes: str) -> None:
-        if tag in _BLOCKS or tag in ("br", "hr"):
+        is_block = tag in _BLOCKS
+        if self._parts and (is_block or tag in ("br", "hr")):
             self.end_block()
         if tag in _EMPTY:
             return
-        self._imply_ends(tag)
-        given = {name: "".join(value) for name, *value in _ATTRIBUTE.findall(attributes.lower())}
-        _, element, is_hidden, is_link = self._stack[-1]
-        if tag in _BLOCKS:
-            labels = (given.get(name, "") for name in ("class", "id", "role"))
+        if is_block:
+            self._imply_ends(tag)
+        elif tag == "a" and self._depths[tag]:
+            self.close(tag)
+        (_, element, is_hidden, is_link), labels = self._stack[-1], ()
+        if attributes:
+            given = {name: a + b + c for name, a, b, c in _ATTRIBUTE.findall(attributes.lower())}
+            labels = given.get("class", ""), given.get("id", ""), given.get("role", "")
+            is_hidden |= "hidden" in given or bool(_INVISIBLE.search(given.get("style", "")))
+            is_link |= tag == "a" and "href" in given
+        if is_block:
             self.page.elements.append(Element(tag, element, *labels))
             element = len(self.page.elements) - 1
-        is_hidden |= tag in _WITHOUT_PROSE or "hidden" in given
-        is_hidden |= "style" in given and bool(_INVISIBLE.search(given["style"]))
-        is_link |= tag == "a" and "href" in given
         self._depths[tag].append(len(self._stack))
-        self._stack.append(_Open(tag, element, is_hidden, is_link))
+        self._stack.append(_Open(tag, element, is_hidden or tag in _WITHOUT_PROSE, is_link))
 
     def close(self, tag: str) -> None:
-        if tag in _BLOCKS:
+        if self._parts and tag in _BLOCKS:
             self.end_block()
-        if depth := self._innermost(*(HEADINGS if tag in HEADINGS else [tag])):
+        if self._stack[-1].tag == tag:
+            self._depths[self._stack.pop().tag].pop()
+        elif depth := self._innermost(*(HEADINGS if tag in HEADINGS else [tag])):
             opened = self._stack[depth]
             # A misplaced end of mere formatting, as in <b><p></b>, does not end the block.
             is_formatting = not (tag in _BLOCKS or opened.is_hidden or opened.is_link)
@@ -157,11 +165,9 @@ class _Reader:
     def _imply_ends(self, tag: str) -> None:
         around = self.page.elements[self._stack[-1].element].tag
         ends_heading = around in HEADINGS and (tag == "p" or tag in HEADINGS)
-        if ends_heading or (around == "p" and tag in _BLOCKS):
+        if ends_heading or around == "p":
             self.close(around)
-        if tag == "a":
-            self.close(tag)
-        elif tag in _IMPLIED_ENDS:
+        if tag in _IMPLIED_ENDS:
             ended, shields = _IMPLIED_ENDS[tag]
             if (depth := self._innermost(*ended)) > self._innermost(*shields):
                 self._close_from(depth)
