@@ -109,8 +109,10 @@ def refresh_warehouse(
     """Rebuild and register the star schema from raw JSON files; return the fact with its labels.
 
     Unusable files are skipped and listed in the ``skipped_files`` table. If a feed's folder is
-    missing, the job fails before it writes anything. ``feed_folders`` names folders other than
-    ``raw/{feed}/``, as in ``events=views/,media_stats=counters/``.
+    missing, the job fails before it writes anything. If a file is replaced or removed while it
+    runs, it publishes nothing; files that only arrive meanwhile wait for the next load.
+    ``feed_folders`` names folders other than ``raw/{feed}/``, as in
+    ``events=views/,media_stats=counters/``.
     """
     if feed_folders:
         require_all_feeds(spark, data_dir, feed_folders=feed_folders)
@@ -122,7 +124,8 @@ def refresh_warehouse(
             require_all_feeds(spark, data_dir, parsed, feed_folders)
             manifest = Manifest(parsed.select(F.col("feed").alias("input"), *FILE_IDENTITY))
             records, skipped = raw_files.parsed_feeds(parsed), where_filled(parsed, "reason")
-            warehouse.rebuild(store, records, manifest, run_id, skipped=skipped)
+            check = source.require_unchanged
+            warehouse.rebuild(store, records, manifest, run_id, skipped=skipped, check_input=check)
     star = warehouse.register_star(store, database)
     return star_reports.wide_fact(star.fact, star.media, star.visitors)
 

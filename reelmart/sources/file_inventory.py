@@ -20,11 +20,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.operators.frames import union_all
+from reelmart.operators.keyed import without_keys
 from reelmart.scratch import materialize
 from reelmart.shipping import ship_library
 from reelmart.sources.folders import Folder, literal
 from reelmart.sources.inputs import file_stream
-from reelmart.sources.manifests import FILE_IDENTITY, digest, file_identity
+from reelmart.sources.manifests import FILE_IDENTITY, digest, file_identity, refuse_changes
 
 # Where only Spark can open a folder, the driver reads its hidden files, up to this many bytes.
 MAX_HIDDEN_BYTES = 64 << 20
@@ -60,6 +61,10 @@ class FileSource(ABC):
         """A text that changes whenever a file is added, removed or replaced."""
         return digest(self.inventory)
 
+    @abstractmethod
+    def require_unchanged(self) -> None:
+        """Raise if a file of the ``inventory`` has been replaced or removed. New ones may come."""
+
     def bookmark(self) -> str:
         """A text by which a source that keeps a history can later tell what has changed."""
         return ""
@@ -117,6 +122,9 @@ class ListedFolder(FileSource):
         )
         return fetched.withColumn("body", F.col("body").cast("string"))
 
+    def require_unchanged(self) -> None:
+        refuse_changes(without_keys(self.inventory, self.listing(), FILE_IDENTITY))
+
 
 class ScannedFolder(FileSource):
     """A folder on a file system that only Spark can open. Its list stays in the driver's JVM."""
@@ -135,6 +143,10 @@ class ScannedFolder(FileSource):
         oldest = files.agg(F.min("version")).first()[0]
         return self._all.where(F.col("version") >= oldest).join(files, "path", "semi")
 
+    def require_unchanged(self) -> None:
+        now = ScannedFolder(self._spark, self._folder, self._prefix)
+        refuse_changes(without_keys(self.inventory, now.inventory, FILE_IDENTITY))
+
     @cached_property
     def _all(self) -> DataFrame:
         spark, jvm = self._spark, self._spark._jvm

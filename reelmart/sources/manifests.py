@@ -30,7 +30,7 @@ INPUT_FILES = Table(
 
 
 class InputChangedError(RuntimeError):
-    """A file was replaced while a load was reading it. Nothing was published."""
+    """A file was replaced or removed while a load was reading it. Nothing was published."""
 
 
 def file_identity() -> list[Column]:
@@ -53,6 +53,12 @@ def digest(files: DataFrame) -> str:
     return hashlib.sha256(repr(files.agg(F.sum(hashes)).first()[0]).encode()).hexdigest()[:12]
 
 
+def refuse_changes(changed: DataFrame) -> None:
+    """Raise if there are any ``changed`` files, naming the first by its ``path``."""
+    if found := changed.agg(F.min("path")).first()[0]:
+        raise InputChangedError(f"{found} has been replaced or removed; start the job again")
+
+
 class Manifest:
     """Some inputs' files as they were at one moment: ``input`` and ``FILE_IDENTITY``."""
 
@@ -91,8 +97,8 @@ class Manifest:
 
     def require_unchanged(self) -> None:
         """Raise if a file is no longer what it was when the manifest was taken."""
-        if self._replaced is not None and (found := self._replaced.agg(F.min("path")).first()[0]):
-            raise InputChangedError(f"{found} has been replaced; start the job again")
+        if self._replaced is not None:
+            refuse_changes(self._replaced)
 
     def entries(self, load: Load, taken_by: Iterable[Table] = ()) -> DataFrame:
         """The manifest as rows of ``INPUT_FILES``."""

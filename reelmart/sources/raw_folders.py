@@ -106,6 +106,9 @@ class ZoneFiles(FileSource):
     def version(self) -> str:
         return self.bookmark()
 
+    def require_unchanged(self) -> None:
+        """What a zone has published is never rewritten, so there is nothing to check."""
+
     def bookmark(self) -> str:
         return self._mark_of(self._zone.release())
 
@@ -148,6 +151,9 @@ class _FileTable(FileSource):
     def version(self) -> str:
         return self._manifest.version()
 
+    def require_unchanged(self) -> None:
+        self._manifest.require_unchanged()
+
 
 class _PerFeed(FileSource):
     """Each feed's files from a source of its own."""
@@ -165,6 +171,10 @@ class _PerFeed(FileSource):
 
         return union_all([locate(own.read(of_feed(feed))) for feed, own in self._sources.items()])
 
+    def require_unchanged(self) -> None:
+        for source in self._sources.values():
+            source.require_unchanged()
+
 
 def _day_of_path() -> Column:
     return file_date(file_name(F.col("path")))

@@ -140,14 +140,16 @@ def rebuild(
     *,
     whole_files: bool = False,
     skipped: DataFrame | None = None,
+    check_input: Callable[[], None] | None = None,
     on_written: Callable[[str], None] | None = None,
 ) -> None:
     """Replace the three tables, and publish them together with the ``manifest`` of their input.
 
     Readers see the old tables until all three new ones are complete, and if an input file is
-    replaced meanwhile, nothing is published. ``whole_files`` says that ``source`` has all rows of
-    those files. ``skipped`` files are recorded along with the tables. With ``on_written``, the
-    tables are written in turn, and it is told each one's name.
+    replaced meanwhile, nothing is published: ``check_input`` raises then, or else the manifest.
+    ``whole_files`` says that ``source`` has all rows of those files. ``skipped`` files are recorded
+    along with the tables. With ``on_written``, the tables are written in turn, and it is told each
+    one's name.
     """
     with warehouse.load("refresh", run_id) as load:
         parts = [
@@ -166,7 +168,7 @@ def rebuild(
                 on_written(table.name)
         else:
             load.replace_all({table: rows for part in parts for table, rows in part.items()})
-        manifest.require_unchanged()
+        (check_input or manifest.require_unchanged)()
     catalog.follow(warehouse)
 
 

@@ -11,8 +11,9 @@ from reelmart.plans.incremental import sync_raw_zone
 from reelmart.plans.warehouse import media_viewer_report, refresh_warehouse, validate_star
 from reelmart.sources import warehouse
 from reelmart.sources.file_inventory import ListedFolder, ScannedFolder
+from reelmart.sources.manifests import InputChangedError
 from reelmart.sources.raw_folders import open_raw_files, read_raw_files
-from reelmart.sources.store import TableStore
+from reelmart.sources.store import Load, TableStore
 from reelmart.specs import spec
 from reelmart.streaming.star import stream_raw_to_catalog
 from tests.support import assert_same_rows, expected_rows, rows_of, spoil, tuples_of, write_tables
@@ -69,6 +70,48 @@ def store(spark, tmp_path):
     return TableStore(spark, str(tmp_path / "out"))
 
 
+def mount(spark, raw: RawFolder) -> str:
+    """The folder's path on a file system that only Spark can open."""
+    name = f"mount{uuid.uuid4().hex}"
+    mounts = spark.sparkContext._jsc.hadoopConfiguration()
+    mounts.set(f"fs.viewfs.mounttable.{name}.link./data", raw.root.parent.as_uri())
+    return f"viewfs://{name}/data/{raw.root.name}"
+
+
+def after_writing(monkeypatch, change) -> None:
+    """Call ``change`` when a refresh has written its tables, and not yet published them."""
+    replace_all = Load.replace_all
+    monkeypatch.setattr(Load, "replace_all", lambda *both: (replace_all(*both), change()))
+
+
+@pytest.mark.parametrize("way", ["listed", "scanned", "per_feed", "removed"])
+def test_a_refresh_publishes_nothing_if_a_raw_file_changes(spark, raw, store, monkeypatch, way):
+    def change() -> None:
+        if way == "removed":
+            raw.remove(LATEST_STATS)
+        else:
+            raw.write({LATEST_STATS: {"play_count": 1}})
+
+    data_dir = mount(spark, raw) if way == "scanned" else raw.path
+    folders = "events=raw/events" if way == "per_feed" else ""
+    after_writing(monkeypatch, change)
+    with pytest.raises(InputChangedError, match=LATEST_STATS):
+        refresh_warehouse(spark, data_dir, store.root.path, feed_folders=folders)
+    assert store.release().number == 0
+
+
+def test_files_that_arrive_during_a_refresh_wait_for_the_next(spark, raw, store, monkeypatch):
+    def visitors() -> set[str]:
+        fact = refresh_warehouse(spark, raw.path, store.root.path, refresh_id="night")
+        return {row["visitor_id"] for row in rows_of(fact)}
+
+    late = {"events/late.json": [event("aaa1", "newcomer", "2025-06-21", 0.5)]}
+    after_writing(monkeypatch, lambda: raw.write(late))
+    before = visitors()
+    monkeypatch.undo()
+    assert visitors() - before == {"newcomer"}
+
+
 def test_each_sync_equals_a_refresh_and_opens_only_changed_files(spark, raw, store):
     def sync() -> None:
         raw.assert_gives(sync_raw_zone(spark, raw.path, store.root.path, database="synced"))
@@ -159,9 +202,7 @@ def test_tasks_list_the_folders_and_fetch_each_body_once(spark, raw):
 
 
 def test_a_file_system_that_only_spark_can_open_gives_the_same(spark, raw, store):
-    mounts = spark.sparkContext._jsc.hadoopConfiguration()
-    mounts.set("fs.viewfs.mounttable.mounted.link./data", raw.root.parent.as_uri())
-    mounted = "viewfs://mounted/data/in put"
+    mounted = mount(spark, raw)
     raw.write(ODD_FILES)
     assert isinstance(open_raw_files(spark, mounted), ScannedFolder)
     assert tuples_of(read_raw_files(spark, mounted), "path", "body") == set(raw.bodies.items())
