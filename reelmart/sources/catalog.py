@@ -1,16 +1,19 @@
 """The star schema in Spark's catalog, where every session sees each load as soon as it is done.
 
-Nothing is copied. Each stored table is an external table with one partition per folder, and each
-star table is a view over the folders of the latest release. After a load, its new folders are added
-as partitions, which no view reads yet, and then each view is switched in one statement. So a table
-is never empty or half loaded, and the work is that of the folders that changed.
+Nothing is copied. Each stored table is an external table with one partition per folder. One view,
+``current_star``, reads the folders of the latest release, and each star table is a fixed view of
+its own rows there. After a load, its new folders are added as partitions, which nothing reads yet,
+and then one statement switches ``current_star``. So a table is never empty or half loaded, a query
+never joins the tables of two loads, and the work is that of the folders that changed.
 """
 
 import hashlib
 from collections import defaultdict
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from typing import NamedTuple
 
+from pyspark.sql import SparkSession
+
 from reelmart.operators.keyed import KEY_SLOTS
 from reelmart.sources.increments import DAILY_PLAYS, MEASURE_STATE, MEDIA_STATE, VISITOR_STATE
 from reelmart.sources.store import (
@@ -25,6 +28,8 @@ from reelmart.sources.store import (
 # A replaced folder stays a partition for this many releases, for the queries that began before.
 KEPT_RELEASES = 64
 
+CURRENT_STAR = "current_star"
+
 
 class View(NamedTuple):
     """A star table as SQL over stored tables. It exists if the first of those does."""
@@ -77,8 +82,8 @@ def follow(store: TableStore) -> None:
     spark, release = store.spark, store.release()
     for database in map(_quoted, release.databases):
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-        for name in star_tables(release):
-            _switch_view(store, release, database, name)
+        if star_tables(release):
+            _switch_star(store, release, database)
 
 
 def star_tables(release: Release) -> list[str]:
@@ -86,20 +91,48 @@ def star_tables(release: Release) -> list[str]:
     return [name for name, view in VIEWS.items() if release.has(view.tables[0])]
 
 
-def _switch_view(store: TableStore, release: Release, database: str, name: str) -> None:
-    spark, view, (tables, template) = store.spark, f"{database}.{name}", VIEWS[name]
+def _switch_star(store: TableStore, release: Release, database: str) -> None:
+    spark, star, names = store.spark, f"{database}.{CURRENT_STAR}", star_tables(release)
     # The suffix keeps the external tables of different stores apart.
-    external = {table: f"{database}.{table.name}_{_digest(store.root.path)}" for table in tables}
-    query = template.format(*(_current_rows(table, release, external[table]) for table in tables))
-    exists = spark.catalog.tableExists(view)
-    properties = dict(spark.sql(f"SHOW TBLPROPERTIES {view}").collect()) if exists else {}
-    if properties.get("query_digest") == _digest(query):
+    suffix = _digest(store.root.path)
+    external = {table: f"{database}.{table.name}_{suffix}" for table in _AGGREGATES}
+    rows = {table: _current_rows(table, release, name) for table, name in external.items()}
+    digests = {table.name: _digest(f"{release.has(table)} {sql}") for table, sql in rows.items()}
+    exists = spark.catalog.tableExists(star)
+    shown = dict(spark.sql(f"SHOW TBLPROPERTIES {star}").collect()) if exists else {}
+    changed = [table for table in external if shown.get(table.name) != digests[table.name]]
+    if not changed:
         return
-    for table in tables:
+    for table in changed:
         _register_folders(store, release, table, external[table])
+    _define_view(spark, star, _star_rows(rows))
+    if shown.get("star_tables") != " ".join(names):
+        for name in names:
+            own_rows = f"SELECT {name}.* FROM {star} WHERE table_name = '{name}'"
+            _define_view(spark, f"{database}.{name}", own_rows)
+    # Noted last, so that a switch that was stopped anywhere is done again.
+    noted = digests | {"star_tables": " ".join(names)}
+    properties = ", ".join(f"{key} = '{value}'" for key, value in noted.items())
+    spark.sql(f"ALTER VIEW {star} SET TBLPROPERTIES ({properties})")
+
+
+def _define_view(spark: SparkSession, view: str, query: str) -> None:
     # Replacing a view would drop it first; altering it does not.
-    spark.sql(f"{'ALTER' if exists else 'CREATE'} VIEW {view} AS {query}")
-    spark.sql(f"ALTER VIEW {view} SET TBLPROPERTIES (query_digest = '{_digest(query)}')")
+    spark.sql(f"{'ALTER' if spark.catalog.tableExists(view) else 'CREATE'} VIEW {view} AS {query}")
+
+
+def _star_rows(stored: Mapping[Table, str]) -> str:
+    """The rows of all star tables, each as a struct in the column named after its table.
+
+    A condition on ``table_name`` is decided while a query is planned, so the other tables' files
+    are not opened, and other conditions still reach the scans.
+    """
+    parts = []
+    for name, (tables, template) in VIEWS.items():
+        columns = (f"{'struct(*)' if other == name else 'NULL'} AS {other}" for other in VIEWS)
+        rows = template.format(*map(stored.get, tables))
+        parts.append(f"SELECT '{name}' AS table_name, {', '.join(columns)} FROM ({rows})")
+    return " UNION ALL ".join(parts)
 
 
 def _register_folders(store: TableStore, release: Release, table: Table, external: str) -> None:

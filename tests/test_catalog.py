@@ -19,6 +19,7 @@ from tests.support import (
     rows_of,
     settings,
     shuffled_rows,
+    spoil,
     tuples_of,
     viewing,
     write_tables,
@@ -84,7 +85,7 @@ def test_a_stop_at_any_statement_leaves_whole_tables(spark, tmp_path, monkeypatc
         return run(spark, "SELECT sum(play_count) FROM stopped.fact_media_engagement").first()[0]
 
     def watched(session, statement: str, *arguments):
-        if statement.startswith("ALTER VIEW `stopped`.fact") and "stop" not in seen:
+        if statement.startswith("ALTER VIEW `stopped`.current_star") and "stop" not in seen:
             seen.append("stop")
             raise InterruptedError
         result = run(session, statement, *arguments)
@@ -100,6 +101,39 @@ def test_a_stop_at_any_statement_leaves_whole_tables(spark, tmp_path, monkeypatc
     assert set(seen) == {1, "stop", 3} and plays() == 3
 
 
+def test_a_query_never_joins_the_tables_of_two_loads(spark, tmp_path, monkeypatch):
+    old, new = (
+        write_tables(tmp_path / visitor, view_events=[viewing("1", "2025-04-01", visitor)])
+        for visitor in ("old", "new")
+    )
+    refresh_star(spark, old, str(tmp_path / "out"), database="at_once")
+    run, seen = SparkSession.sql, set()
+    both = """SELECT f.visitor_id AS in_fact, v.visitor_id AS in_dimension
+        FROM at_once.fact_media_engagement f FULL JOIN at_once.dim_visitor v USING (visitor_id)"""
+
+    def watched(session, statement: str, *arguments):
+        result = run(session, statement, *arguments)
+        if statement.startswith("ALTER"):
+            seen.update(tuples_of(run(spark, both)))
+        return result
+
+    monkeypatch.setattr(SparkSession, "sql", watched)
+    refresh_star(spark, new, str(tmp_path / "out"))
+    assert seen == {("old", "old"), ("new", "new")}
+
+
+def test_a_query_reads_only_its_own_table_dates_and_columns(spark, tmp_path):
+    events = [viewing("1", f"2025-04-0{day}", f"v{day}") for day in (1, 2)]
+    data_dir = write_tables(tmp_path / "in", view_events=events)
+    refresh_star(spark, data_dir, str(tmp_path / "out"), database="pruned")
+    for unneeded in ("visitor_state/*", "media_state/*", "daily_plays/*/date=2025-04-01"):
+        spoil(*tmp_path.glob(f"out/{unneeded}/*.parquet"))
+    day = spark.sql("SELECT visitor_id FROM pruned.fact_media_engagement WHERE date = '2025-04-02'")
+    assert tuples_of(day) == {("v2",)}
+    plan = day._jdf.queryExecution().executedPlan().toString()
+    assert "share_sum" not in plan and "visitor_state" not in plan
+
+
 def test_replaced_folders_leave_the_catalog_in_time(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(catalog, "KEPT_RELEASES", 1)
     data_dir = write_tables(tmp_path / "in", view_events=[viewing("1", "junk")])
@@ -117,3 +151,10 @@ def test_a_table_that_was_never_built_is_not_registered(spark, tmp_path, caplog)
     shown = [spark.catalog.tableExists(f"partial.{table.name}") for table in warehouse.STAR_TABLES]
     assert shown == [False, False, True]
     assert "has no dim_media and no dim_visitor yet" in caplog.text
+
+
+def test_a_table_that_is_built_later_joins_the_database(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "in", view_events=[viewing("1", "2025-04-01")])
+    incremental.merge_fact_increment(spark, data_dir, str(tmp_path / "out"), database="growing")
+    incremental.upsert_dim_visitor(spark, data_dir, str(tmp_path / "out"))
+    assert tuples_of(spark.table("growing.dim_visitor"), "visitor_id") == {("v",)}
