@@ -4,7 +4,7 @@ A page is *good* with status 200 and a non-empty JSON array of objects. The poll
 1, 2, 3... and stops at the first that is missing or not good, so only the pages before it count.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmart import feeds
@@ -65,12 +65,37 @@ def page_ledger(pages: DataFrame) -> DataFrame:
 
 
 def counted_pages(pages: DataFrame) -> DataFrame:
-    """The pages that count, each once, with ``body`` and ``events_before``."""
-    counted = page_ledger(pages).where("counts").select("run_id", "page", "events_before")
+    """The pages that count, each once, with ``events``, ``events_before`` and ``body``."""
+    counted = page_ledger(pages).where("counts").select("run_id", "page", "events", "events_before")
     bodies = pages.where(F.col("status") == feeds.HTTP_OK).select("run_id", "page", "body")
     return counted.join(bodies.dropDuplicates(["run_id", "page"]), ["run_id", "page"])
 
 
+def saved_pages(pages: DataFrame, event_limit: int | None = feeds.EVENT_LIMIT) -> DataFrame:
+    """The ``counted_pages`` that a run's batch takes events from, with the number ``saved``.
+
+    Every page that counts holds an event, so no page beyond the limit's number can be needed. That
+    bounds the rows of a run, and one window places them.
+    """
+    if event_limit is None:
+        return counted_pages(pages).withColumn("saved", F.col("events"))
+    if event_limit < 1:
+        raise ValueError("event_limit must be at least 1")
+    page, events, before = F.col("page"), F.col("events"), F.col("events_before")
+    good = judge_pages(pages.where(page.between(1, event_limit))).where(events > 0)
+    in_order = Window.partitionBy("run_id").orderBy("page")
+    placed = good.select(
+        "run_id",
+        "page",
+        "events",
+        (F.sum(events).over(in_order) - events).alias("events_before"),
+        "body",
+        (F.row_number().over(in_order) == page).alias("counts"),
+    )
+    needed = placed.where(F.col("counts") & (before < event_limit)).drop("counts")
+    return needed.withColumn("saved", F.least(events, event_limit - before).cast("int"))
+
+
 def page_events(pages: DataFrame) -> DataFrame:
     """Every event of the pages that count, with ``pos`` in its page and ``seq`` in its run."""
     elements = F.posexplode(decode(F.col("body"), f"array<struct<{EVENT_FIELDS}>>"))
@@ -88,21 +113,13 @@ def event_batches(pages: DataFrame, event_limit: int | None = feeds.EVENT_LIMIT)
     ``captured_pages`` tells how many answers it had. Without a limit, a batch has all events of its
     run, which must then fit into one value.
     """
-    if event_limit is not None and event_limit < 1:
-        raise ValueError("event_limit must be at least 1")
-    elements = batch_elements(F.col("body"))
-    if event_limit is None:
-        counted = counted_pages(pages)
-    else:
-        # Every page that counts holds an event, so no later page can be needed, or collected.
-        counted = counted_pages(pages.where(F.col("page") <= event_limit))
-        counted = counted.where(F.col("events_before") < event_limit)
-        elements = F.slice(elements, 1, (event_limit - F.col("events_before")).cast("int"))
+    elements = F.slice(batch_elements(F.col("body")), 1, F.col("saved"))
     by_page = F.array_sort(F.collect_list(F.struct("page", elements.alias("elements"))))
     body = _json_array(F.flatten(by_page["elements"]))
-    bodies = counted.groupBy("run_id").agg(body.alias("body"))
-    finished = pages.groupBy("run_id").agg(
-        F.max("fetched_at").alias("fetched_at"), F.count_distinct("page").alias("captured_pages")
+    judged = judge_pages(pages)
+    bodies = saved_pages(judged, event_limit).groupBy("run_id").agg(body.alias("body"))
+    finished = judged.groupBy("run_id").agg(
+        F.max("fetched_at").alias("fetched_at"), F.count("page").alias("captured_pages")
     )
     return bodies.join(finished, "run_id").withColumns(
         {

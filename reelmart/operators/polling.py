@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from reelmart import feeds
 from reelmart.functions.times import slot_start
-from reelmart.operators.pages import run_event_counts
+from reelmart.operators.pages import saved_pages
 from reelmart.operators.responses import RESPONSE_KEY, expand_requests, response_verdicts
 
 
@@ -23,13 +23,14 @@ def run_log(
             F.count_if("accepted").alias("saved"), F.count_if(~F.col("accepted")).alias("rejected")
         )
     )
-    events = run_event_counts(runs, pages, event_limit).select("run_id", "events_saved")
+    events_saved = F.sum("saved").alias("events_saved")
+    events = saved_pages(pages, event_limit).groupBy("run_id").agg(events_saved)
     requested = F.size(F.split("media_ids", ",")).cast("long") * len(feeds.MEDIA_FEEDS)
     return (
         runs.select("run_id", "started_at", requested.alias("requested"))
         .join(answers, "run_id", "left")
-        .join(events, "run_id")
-        .fillna(0, ["saved", "rejected"])
+        .join(events, "run_id", "left")
+        .fillna(0, ["saved", "rejected", "events_saved"])
     )
 
 
