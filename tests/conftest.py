@@ -15,6 +15,10 @@ def spark(tmp_path_factory):
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("catalog")))
+        # The tests plan far more than they compute, and run each plan on several inputs.
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.sources.parallelPartitionDiscovery.parallelism", "8")
         # No result may depend on this zone, whose clocks change within the dates of the data.
         .config("spark.sql.session.timeZone", "America/New_York")
         .getOrCreate()
