@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from reelmart.functions.measures import sums
 from reelmart.operators.frames import union_all, where_filled
 
-# Keys are hashed into this many slots, which bounds any set of slots whatever the number of keys.
-KEY_SLOTS = 1 << 22
+# A set of keys is noted in a Bloom filter of at most this many slots, each one word of 64 bits.
+KEY_SLOTS = 1 << 21
 
 
 def join_lookup(
@@ -44,17 +44,28 @@ def without_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> Dat
     return join_lookup(rows, others.select(*keys), keys, "left_anti", match_nulls=True)
 
 
+def slot_and_bits(hashed: str) -> tuple[str, str]:
+    """SQL for a key's slot in the Bloom filter and its four bits there, from its 64-bit hash."""
+    bits = (f"shiftleft(1L, int(shiftright({hashed}, {at}) & 63))" for at in range(40, 64, 6))
+    return f"pmod({hashed}, {KEY_SLOTS})", f"({' | '.join(bits)})"
+
+
 def split_touched(
     rows: DataFrame, changes: DataFrame, keys: Sequence[str]
 ) -> tuple[DataFrame, DataFrame]:
     """The ``rows`` that may share their keys with ``changes``, and those that surely do not.
 
-    ``rows`` are not shuffled. What is broadcast is the set of the changed keys' slots, at most
-    ``KEY_SLOTS`` numbers. The more keys have changed, the more other rows share a slot with one.
+    ``rows`` are not shuffled. What is broadcast is a Bloom filter of the changed keys, of at most
+    ``KEY_SLOTS`` rows. With ten million keys in it, it mistakes under 1% of the others for one.
     """
-    slot = F.pmod(F.xxhash64(*keys), F.lit(KEY_SLOTS))
-    touched = F.broadcast(changes.select(slot.alias("_slot")).distinct())
-    return tuple(rows.join(touched, slot == F.col("_slot"), how) for how in ("semi", "anti"))
+    hashed = F.xxhash64(*keys).alias("_hash")
+    slot, bits = map(F.expr, slot_and_bits("_hash"))
+    noted = changes.select(hashed).groupBy(slot.alias("_slot")).agg(F.bit_or(bits).alias("_bits"))
+    is_noted = (slot == F.col("_slot")) & (bits.bitwiseAND(F.col("_bits")) == bits)
+    probing = rows.select("*", hashed)
+    return tuple(
+        probing.join(F.broadcast(noted), is_noted, how).drop("_hash") for how in ("semi", "anti")
+    )
 
 
 def fold_into(

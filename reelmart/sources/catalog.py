@@ -14,7 +14,7 @@ from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
-from reelmart.operators.keyed import KEY_SLOTS
+from reelmart.operators.keyed import slot_and_bits
 from reelmart.sources.increments import DAILY_PLAYS, MEASURE_STATE, MEDIA_STATE, VISITOR_STATE
 from reelmart.sources.store import (
     NULL_PARTITION,
@@ -154,20 +154,20 @@ def _register_folders(store: TableStore, release: Release, table: Table, externa
 
 def _current_rows(table: Table, release: Release, external: str) -> str:
     """``TableStore.scan`` as SQL: the deltas are folded into just the base rows that they touch."""
+    columns, keys = ", ".join(table.columns), ", ".join(table.keys)
 
-    def rows(folders: Collection[str]) -> str:
-        return f"SELECT {', '.join(table.columns)} FROM {external} WHERE {_lies_in(table, folders)}"
+    def rows(folders: Collection[str], selected: str = columns) -> str:
+        return f"SELECT {selected} FROM {external} WHERE {_lies_in(table, folders)}"
 
     whole, bases, deltas = release.layout(table, release.folders_of(table))
     if not deltas:
         return rows(whole)
-    keys = ", ".join(table.keys)
-    slot = f"pmod(xxhash64({keys}), {KEY_SLOTS})"
+    hashed, (slot, bits) = f"{columns}, xxhash64({keys}) AS hashed", slot_and_bits("hashed")
+    noted = f"SELECT {slot} slot, bit_or({bits}) bits FROM ({rows(deltas, hashed)}) GROUP BY {slot}"
 
     def base(join: str) -> str:
-        return f"""SELECT /*+ BROADCAST(touched) */ * FROM ({rows(bases)})
-            {join} JOIN (SELECT DISTINCT {slot} AS slot FROM ({rows(deltas)})) touched
-            ON {slot} = touched.slot"""
+        return f"""SELECT /*+ BROADCAST(noted) */ {columns} FROM ({rows(bases, hashed)})
+            {join} JOIN ({noted}) noted ON {slot} = noted.slot AND ({bits} & ~noted.bits) = 0"""
 
     folded = (c if c in table.keys else f"{_AGGREGATES[table]}({c}) AS {c}" for c in table.columns)
     return f"""{rows(whole)} UNION ALL {base("ANTI")} UNION ALL

@@ -9,7 +9,8 @@ small JSON file that lists the current folders of every table. Readers follow th
 
 A table of partial aggregates names the *fold* that combines them. A load then only appends its own
 aggregates, so it costs what it adds. Where that leaves a partition in several pieces, readers fold
-the small ones, the *deltas*, into the largest, the *base*, whose other rows are not shuffled.
+the small ones, the *deltas*, into the largest, the *base*, whose other rows are not shuffled. A
+load that would leave too much in deltas for that folds them itself, once for all readers.
 
 A store takes one load at a time; of two that overlap, the second to finish fails to publish.
 """
@@ -43,6 +44,8 @@ Partition = date | int | str | None
 MAX_PIECES = 32
 # A partition that has got no new piece for this many releases is folded into one.
 SETTLED_AFTER = 32
+# The most bytes that a release leaves in a table's deltas, so that their Bloom filter stays sparse.
+MAX_DELTA_BYTES = 256 << 20
 
 # Spark's folder name for a null partition value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -246,6 +249,7 @@ class Load:
         self.number = self._release.number
         self._release.last_runs[writer] = run_id
         self._folder = f"load={self._release.number:09d}-{writer}-{run_id}"
+        self._folded_folder = f"load={self._release.number:09d}.folded-{writer}-{run_id}"
         self._written: set[str] = set()
         self._has_changes = False
 
@@ -335,18 +339,36 @@ class Load:
             pieces.pop()
         return pieces
 
+    def _overgrown(self, table: Table) -> list[str]:
+        """The pieces of the partitions with the largest deltas, until the rest are within bounds."""
+
+        def delta_bytes(folders: list[str]) -> int:
+            return sum(self._size(table, f) for f in self._release.layout(table, folders).deltas)
+
+        partitions = sorted(_pieces(self._folders(table)).values(), key=delta_bytes)
+        due, left = [], sum(map(delta_bytes, partitions))
+        while left > MAX_DELTA_BYTES:
+            left -= delta_bytes(partitions[-1])
+            due += partitions.pop()
+        return due
+
     def _swap(self, table: Table, old: Collection[str], rows: DataFrame) -> None:
-        kept = set(self._folders(table)).difference(old)
-        folders = sorted([*kept, *self._write(table, rows)])
+        if table.name in self._written:
+            raise ValueError(f"This load has already written {table.name}")
+        self._written.add(table.name)
+        self._relist(table, old, self._write(table, rows, self._folder))
+        if table.fold and (due := self._overgrown(table)):
+            folded = table.fold(self._store.read_folders(table, due))
+            self._relist(table, due, self._write(table, folded, self._folded_folder))
+
+    def _relist(self, table: Table, old: Collection[str], new: Collection[str]) -> None:
+        folders = sorted(set(self._folders(table)).difference(old).union(new))
         scattered = [f for group in _pieces(folders).values() if len(group) > 1 for f in group]
         self._release.sizes[table.name] = {f: self._size(table, f) for f in scattered}
         self._release.folders[table.name] = folders
 
-    def _write(self, table: Table, rows: DataFrame) -> list[str]:
-        if table.name in self._written:
-            raise ValueError(f"This load has already written {table.name}")
-        self._written.add(table.name)
-        root, target = self._store.root, f"{table.name}/{self._folder}"
+    def _write(self, table: Table, rows: DataFrame, folder: str) -> list[str]:
+        root, target = self._store.root, f"{table.name}/{folder}"
         if not root.exists(target):
             self._store._made.add(target)
         if not root.exists(f"{target}/_SUCCESS"):

@@ -74,6 +74,21 @@ def test_a_one_day_merge_writes_one_date_and_reads_shuffle_little(spark, tmp_pat
             assert shuffled_rows(rows) < 10
 
 
+def test_the_catalog_follows_a_merge_that_folds_its_deltas(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("reelmart.sources.store.MAX_DELTA_BYTES", 0)
+    history = [viewing("1", f"2025-04-0{day}T09:00:00Z", ip="later") for day in (1, 2)]
+    data_dir, out = write_tables(tmp_path / "in", view_events=history), str(tmp_path / "out")
+    refresh_star(spark, data_dir, out, database="folded")
+    add_file(data_dir, "view_events", [viewing("2", "2025-04-01T08:00:00Z", ip="earlier")])
+    merged = incremental.merge_fact_increment(spark, data_dir, out)
+
+    assert tuples_of(merged, "play_count", "change") == {(2, "updated"), (1, "kept")}
+    for name in ("dim_visitor", "fact_media_engagement"):
+        shown = spark.table(f"folded.{name}")
+        assert_same_rows(rows_of(shown), expected_rows(spec(name), data_dir))
+    assert shuffled_rows(spark.table("folded.dim_visitor")) == 0
+
+
 def test_a_stop_at_any_statement_leaves_whole_tables(spark, tmp_path, monkeypatch):
     data_dir = write_tables(tmp_path / "in", view_events=[viewing("1", "2025-04-01")])
     out, days = str(tmp_path / "out"), {"first": date(2025, 4, 1), "last": date(2025, 4, 2)}

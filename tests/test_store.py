@@ -194,6 +194,54 @@ def test_keys_that_share_a_slot_with_a_changed_one_keep_their_values(store, monk
     assert tuples_of(store.read(COUNTS).groupBy("n").count()) == {(1, 49), (2, 1)}
 
 
+def test_few_other_rows_are_shuffled_even_with_more_changed_keys_than_slots(
+    spark, store, monkeypatch
+):
+    monkeypatch.setattr("reelmart.operators.keyed.KEY_SLOTS", 128)
+    for n_keys in (50_000, 500):
+        append_counts(store, n_keys)
+    # Each changed key comes from both pieces, the filter adds its slots, and 1% may slip through.
+    assert shuffled_rows(store.read(COUNTS)) < 2 * 500 + 128 + 500
+    assert tuples_of(store.read(COUNTS).groupBy("n").count()) == {(1, 49_500), (2, 500)}
+
+
+def test_a_full_filter_changes_no_value(store, monkeypatch):
+    monkeypatch.setattr("reelmart.operators.keyed.KEY_SLOTS", 1)
+    for n_keys in (2_000, 200):
+        append_counts(store, n_keys)
+    assert tuples_of(store.read(COUNTS).groupBy("n").count()) == {(1, 1_800), (2, 200)}
+
+
+def test_a_load_folds_large_deltas_itself_and_leaves_other_partitions_alone(store, monkeypatch):
+    monkeypatch.setattr("reelmart.sources.store.MAX_DELTA_BYTES", 5_000)
+    for n_keys, day in ((20_000, MONDAY), (20_000, TUESDAY), (2, TUESDAY)):
+        append_counts(store, n_keys, day)
+    before = store.release()
+    append_counts(store, 10_000)
+
+    assert store.release().changed_partitions(COUNTS, before) == {str(MONDAY)}
+    assert shuffled_rows(store.read(COUNTS, [MONDAY])) == 0
+    assert tuples_of(store.read(COUNTS).groupBy("n").count()) == {(1, 29_998), (2, 10_002)}
+    was, now, others = (rows.agg(F.sum("n")).first()[0] for rows in store.compare(COUNTS, before))
+    assert (was, now, others) == (20_000, 30_000, 20_002)
+    assert len(store.old_versions()) == 2
+
+
+def test_a_load_that_was_stopped_while_folding_counts_nothing_twice(store, tmp_path, monkeypatch):
+    monkeypatch.setattr("reelmart.sources.store.MAX_DELTA_BYTES", 0)
+    append_counts(store, 1)
+    with pytest.raises(InterruptedError), store.load("test", "night") as load:
+        load.append(COUNTS, store.read(COUNTS))
+        raise InterruptedError
+    (marker,) = tmp_path.glob("*/counts/load=*.folded-*/_SUCCESS")
+    marker.unlink()
+    assert tuples_of(store.read(COUNTS)) == {(0, 1, MONDAY)}
+
+    with store.load("test", "night") as load:
+        load.append(COUNTS, store.read(COUNTS))
+    assert tuples_of(store.read(COUNTS)) == {(0, 2, MONDAY)}
+
+
 def test_a_partition_that_has_settled_becomes_one_piece(store, monkeypatch):
     monkeypatch.setattr("reelmart.sources.store.SETTLED_AFTER", 1)
     pieces = []
