@@ -7,13 +7,13 @@ rebuilds, upserts and streams all go through the same fold, so they cannot disag
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.functions.assets import ASSET_PREFERENCE, best_asset
 from reelmart.operators.events import with_time
 from reelmart.operators.frames import union_all, where_filled
-from reelmart.operators.keyed import greatest_per_key
+from reelmart.operators.keyed import greatest_per_key, join_lookup
 from reelmart.operators.snapshots import with_media_id
 from reelmart.schemas import STATS_MEASURES
 
@@ -124,6 +124,30 @@ def fold_visitor_state(states: DataFrame) -> DataFrame:
     )
 
 
+def unsupported_visitors(stored: DataFrame, removed: DataFrame, added: DataFrame) -> DataFrame:
+    """Each ``visitor_id`` whose ``stored`` state may rest on ``removed`` events alone.
+
+    All three are visitor states. A value that ``added`` events repeat or precede is not at stake.
+    A visitor without any value is, unless they have an added event, since they may have no other.
+    """
+    keys, values = ["visitor_id"], ("first_ip", "first_country")
+
+    def packed(state: DataFrame, name: str) -> DataFrame:
+        return state.select(*keys, F.struct(*values).alias(name))
+
+    def is_lost(name: str) -> Column:
+        old, new = F.col(f"removed.{name}"), F.col(f"added.{name}")
+        return (F.col(name) == old) & (F.isnull(new) | (new > old))
+
+    both = join_lookup(packed(removed, "removed"), packed(added, "added"), keys, match_nulls=True)
+    may_vanish = F.isnull("added") & F.isnull("first_ip") & F.isnull("first_country")
+    return (
+        join_lookup(stored, both, keys, "inner", match_nulls=True)
+        .where(is_lost("first_ip") | is_lost("first_country") | may_vanish)
+        .select(*keys)
+    )
+
+
 def visitor_rows(state: DataFrame) -> DataFrame:
     """The dimension's rows, the null visitor included."""
     return state.select(

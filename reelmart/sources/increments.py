@@ -21,6 +21,7 @@ from reelmart.operators.events import with_date
 from reelmart.operators.frames import union_all
 from reelmart.operators.keyed import fold_into, join_lookup, label_changes, without_keys
 from reelmart.schemas import INPUT_TABLES, STATS_FIELDS
+from reelmart.scratch import temporary
 from reelmart.sources.merging import cached, distinct_partitions
 from reelmart.sources.store import Load, Release, Table, TableStore
 
@@ -119,8 +120,8 @@ def replace_event_files(load: Load, names: DataFrame, events: DataFrame) -> None
     """Count ``events`` in the place of all that came from the ``source_file`` values in ``names``.
 
     The store must keep its events. Files that it has not counted are simply added. For the others,
-    the dates that they had events on are rebuilt, and their visitors are looked up anew among all
-    stored events, since what was seen first may now come from another file.
+    the dates that they had events on are rebuilt. Other dates are read only if a visitor loses
+    what was seen of them first, which may now come from any other file.
     """
     ledger, name = load.read(MERGED_EVENTS), ["source_file"]
     days = distinct_partitions(join_lookup(ledger, names, name, "semi"), "date")
@@ -130,20 +131,14 @@ def replace_event_files(load: Load, names: DataFrame, events: DataFrame) -> None
 
     stored, dated = load.read(EVENTS, days), with_date(events)
     rebuilt = without_keys(stored, names, name).unionByName(dated)
-    affected = join_lookup(stored, names, name, "semi").select("visitor_key").distinct()
+    removed = join_lookup(stored, names, name, "semi")
     remaining = without_keys(load.read(EVENTS), names, name)
-    theirs = join_lookup(remaining, affected, ["visitor_key"], "semi", match_nulls=True)
-    visitors = fold_into(
-        without_keys(load.read(VISITOR_STATE), affected.toDF("visitor_id"), VISITOR_STATE.keys),
-        dimensions.visitor_state(theirs.unionByName(dated)),
-        VISITOR_STATE.keys,
-        VISITOR_STATE.fold,
-    )
     counted = without_keys(ledger, names, name).union(_ledger(dated))
     load.together(
         partial(load.replace, EVENTS, rebuilt, days),
         partial(load.replace, DAILY_PLAYS, facts.daily_plays(rebuilt), days),
-        partial(load.replace_all, {VISITOR_STATE: visitors, MERGED_EVENTS: counted}),
+        partial(load.replace, MERGED_EVENTS, counted),
+        partial(_replace_visitors, load, removed, remaining, dated),
     )
 
 
@@ -231,6 +226,23 @@ def media_changes(store: TableStore, since: Release) -> DataFrame:
     return _labelled(*map(dimensions.media_rows, store.compare(MEDIA_STATE, since)), ["media_id"])
 
 
+def _replace_visitors(
+    load: Load, removed: DataFrame, remaining: DataFrame, added: DataFrame
+) -> None:
+    """Upsert ``added`` events, and look up anew the visitors that rest on ``removed`` ones."""
+    stored, keys = load.read(VISITOR_STATE), VISITOR_STATE.keys
+    states = map(dimensions.visitor_state, (removed, added))
+    with temporary(dimensions.unsupported_visitors(stored, *states)) as affected:
+        if affected.isEmpty():
+            upsert_visitors(load, added)
+            return
+        wanted = affected.toDF("visitor_key")
+        theirs = join_lookup(remaining, wanted, ["visitor_key"], "semi", match_nulls=True)
+        renewed = dimensions.visitor_state(theirs.unionByName(added))
+        others = without_keys(stored, affected, keys)
+        load.replace(VISITOR_STATE, fold_into(others, renewed, keys, VISITOR_STATE.fold))
+
+
 def _labelled(
     was: DataFrame, now: DataFrame, untouched: DataFrame, keys: Sequence[str]
 ) -> DataFrame:

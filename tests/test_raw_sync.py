@@ -2,6 +2,7 @@
 
 import json
 import uuid
+from itertools import product
 from pathlib import Path
 
 import pytest
@@ -138,6 +139,43 @@ def test_each_sync_equals_a_refresh_and_opens_only_changed_files(spark, raw, sto
     assert store.release() == before
 
 
+def test_replacing_files_reads_no_other_date_unless_a_first_sighting_is_lost(
+    spark, raw, store, tmp_path
+):
+    def seen(visitor: str, day: int) -> dict:
+        return event("aaa1", visitor, f"2025-07-0{day}T09:00:00Z", 0.5, ip=f"192.0.2.{day}")
+
+    raw.write({"events/first.json": [seen("regular", 1)], "events/resent.json": [seen("new", 2)]})
+    raw.write({"events/withdrawn.json": [seen("regular", 2)]})
+    sync_raw_zone(spark, raw.path, store.root.path)
+    dimension = store.release().folders["visitor_state"]
+    stored = tmp_path.glob("out/view_events/*/*/*.parquet")
+    spoil(*(file for file in stored if file.parent.name != "date=2025-07-02"))
+
+    raw.write({"events/resent.json": [seen("new", 2), seen("newer", 2)]})
+    raw.remove("events/withdrawn.json")
+    raw.assert_gives(sync_raw_zone(spark, raw.path, store.root.path))
+    assert set(dimension) < set(store.release().folders["visitor_state"])
+
+
+def test_a_visitor_is_right_for_every_mix_of_staying_removed_and_added_events(spark, raw, store):
+    sightings = [None] + [
+        {"received_at": time, **values}
+        for time in ("2025-07-01T09:00:00Z", "2025-07-02T09:00:00Z", "junk")
+        for values in ({}, {"ip": time}, {"country": time}, {"ip": "same", "country": "same"})
+    ]
+    cases = dict(enumerate(product(sightings, repeat=3)))
+    cases[None] = (sightings[8], sightings[4], None)
+    staying, removed, added = (
+        [{"visitor_key": n and f"case{n}", **case[at]} for n, case in cases.items() if case[at]]
+        for at in range(3)
+    )
+    raw.write({"events/staying.json": staying, "events/replaced.json": removed})
+    sync_raw_zone(spark, raw.path, store.root.path)
+    raw.write({"events/replaced.json": added})
+    raw.assert_gives(sync_raw_zone(spark, raw.path, store.root.path))
+
+
 def test_a_stopped_sync_restarts_on_the_files_as_they_then_are(spark, raw, store, monkeypatch):
     before = rows_of(sync_raw_zone(spark, raw.path, store.root.path))
     raw.write({FIRST_EVENTS: None})
