@@ -39,6 +39,8 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"?|'([^']*+)'?|(\S*+)))?""")
 _RAW_TEXT_ENDS = {tag: re.compile(rf"</{tag}(?=[\s/>])|\Z", re.IGNORECASE) for tag in _RAW_TEXT}
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
+# The classes of adverts that are set into the text, and so have no block of their own.
+_INLINE_ADVERT = re.compile(r"(?<!\S)(?:ads?|adverts?|advertisement|sponsored)(?![a-z0-9])")
 # Python refuses to convert very long numbers, and eight digits are already beyond Unicode.
 _LONG_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*+")
 
@@ -143,6 +145,7 @@ class _Reader:
             given = {name: a + b + c for name, a, b, c in _ATTRIBUTE.findall(attributes.lower())}
             labels = given.get("class", ""), given.get("id", ""), given.get("role", "")
             is_hidden |= "hidden" in given or bool(_INVISIBLE.search(given.get("style", "")))
+            is_hidden |= tag in ("span", "ins") and bool(_INLINE_ADVERT.search(labels[0]))
             is_link |= tag == "a" and "href" in given
         if is_block:
             self.page.elements.append(Element(tag, element, *labels))

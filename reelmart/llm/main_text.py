@@ -44,6 +44,8 @@ _AREA_TAGS = _ARTICLE_TAGS | {"center", "div"}
 _PROSE_CHARS = 40
 
 _WORD = re.compile(r"[a-z0-9]+")
+# The end of a class that tells what an element has or is about, not what it is: ``has-sidebar``.
+_DESCRIPTION = re.compile(r"(?<![a-z0-9])(?:category|has|no|tag|topic|with|without)[-_]\S*")
 _LETTER = re.compile(r"\w")
 
 
@@ -250,7 +252,7 @@ def _furniture(page: Page) -> list[bool]:
     """For each element, whether the markup says that its path does not lead to the article.
 
     A label counts for nothing on an element with the headline and most of the prose, such as a form
-    or a ``with-sidebar`` around the whole page.
+    around the whole page. Nor does an id that only spells out a heading of several words.
     """
     elements, headlines = page.elements, _headlines(page, page.blocks)
     n_headlines = _subtree_sums(elements, ((block.element, 1) for block in headlines))
@@ -260,13 +262,15 @@ def _furniture(page: Page) -> list[bool]:
     stories = (element.tag == "article" and n for element, n in zip(elements, n_headlines))
     in_story = _inherited(elements, stories)
     has_one_title = len(headlines) == 1 and _title_match(page, headlines[0])
+    spelled_out = {block.element for block in page.blocks if _is_spelled_by_id(page, block)}
 
     def is_labelled(number: int, element: Element) -> bool:
         tag, has_headline = element.tag, n_headlines[number] > 0
         wraps_page = prose[number] > prose[0] / 2 and (has_headline if headlines else tag == "form")
         if wraps_page or (has_headline and tag in _ARTICLE_TAGS):
             return False
-        words = set(_WORD.findall(f"{element.classes} {element.id} {element.role}"))
+        labels = f"{element.classes} {element.id * (number not in spelled_out)} {element.role}"
+        words = set(_WORD.findall(_DESCRIPTION.sub("", labels)))
         # The HTML standard suggests an article within the article for each reader's comment.
         is_comment = tag == "article" and in_story[element.parent]
         if tag in _FURNITURE_TAGS or words & _FURNITURE_WORDS or is_comment:
@@ -278,6 +282,12 @@ def _furniture(page: Page) -> list[bool]:
     return _inherited(elements, (is_labelled(*numbered) for numbered in enumerate(elements)))
 
 
+def _is_spelled_by_id(page: Page, block: Block) -> bool:
+    element = page.elements[block.element]
+    words = _WORD.findall(element.id) if element.tag in HEADINGS else []
+    return len(words) > 1 and words == _WORD.findall(block.text.lower())
+
+
 def _headlines(page: Page, blocks: list[Block]) -> list[Block]:
     """The first-level headings, and the other headings that the page's title repeats."""
     tagged = ((page.elements[block.element].tag, block) for block in blocks)

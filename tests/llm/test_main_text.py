@@ -83,6 +83,35 @@ def test_the_article_and_nothing_else_is_found(layout):
         assert main_text(page) == article
 
 
+@pytest.mark.parametrize(
+    "wrapper",
+    [
+        '<div class="page has-sidebar"><div class="post">{}</div></div>',
+        '<article class="post tag-social category-ads">{}</article>',
+        '<main class="content-with-sidebar">{}</main>',
+        '<div class="entry no_comments">{}</div>',
+    ],
+)
+def test_a_class_that_only_describes_the_article_does_not_hide_it(wrapper):
+    lines, others = [sentence(1, 20), sentence(2, 30)], f"<p>{sentence(3, 200)}</p>"
+    page = wrapper.format("".join(f"<p>{line}</p>" for line in lines))
+    page += f'<div class="sidebar has-border">{others}</div><div class="casino-ad">{others}</div>'
+    assert main_text(page) == "\n".join(lines)
+
+
+def test_a_heading_stays_whatever_words_its_own_anchor_has():
+    text = sentence(1, 30)
+    page = f"""<article><p>{text}</p><h2 id="side-effects">Side effects</h2><p>{text}</p>
+        <h2 id="comments">Comments</h2><h2 id="reply-title">Have your say</h2></article>"""
+    assert main_text(page) == f"{text}\nSide effects\n{text}"
+
+
+def test_adverts_within_a_block_are_left_out():
+    page = """<article><p>One <span class="ad-slot">Buy.</span><span class="lead added">two</span>.
+        </p><ins class="wide advert">Buy <b>now</b>.</ins><p>Three.</p></article>"""
+    assert main_text(page) == "One two.\nThree."
+
+
 def test_ratios_are_text_and_punctuation_per_block_and_container():
     page = parse_page(
         "<div class=a><p>One, two.</p><p>Six<a href=x>link.</a></p></div>"
