@@ -6,20 +6,29 @@ the node in the first slot of a run then emits the parent. Proofs are handed dow
 no join key ever has more rows than a node has children. Only digests are shuffled.
 """
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.llm.steps import quotient, save_step, with_offsets
 from reelmart.operators.keyed import join_lookup, without_keys
+from reelmart.sources.folders import Folder
 
 DOCUMENT_FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 
 _PLACE = ["part", "index"]
 _PROOF = "array<struct<before: string, after: string>>"
 
+# A written manifest is a table of its leaves, and this file, which appears last.
+_HEADER = "manifest.json"
+
+
+class DamagedManifestError(ValueError):
+    """The leaves of a written manifest do not give the root that they should."""
+
 
 @dataclass(frozen=True)
 class Manifest:
@@ -68,6 +77,33 @@ class Manifest:
             .drop("presented")
         )
 
+    def differences(self, rows: DataFrame) -> DataFrame:
+        """The ids under which a copy of the dataset differs; none if it has exactly the same rows.
+
+        Per id, ``n_missing`` rows are not in the copy and ``n_added`` are not in the manifest, each
+        repeat counting. Its ``change`` is ``missing``, ``added``, or ``changed`` if there are both.
+        """
+        key, surplus = self.fields[0], F.col("surplus")
+        sealed = self.leaves.select("id", "leaf", F.lit(-1).alias("surplus"))
+        found = rows.select(key, leaf_of(self.fields), F.lit(1))
+        balances = sealed.union(found).groupBy("id", "leaf").agg(F.sum(surplus).alias("surplus"))
+        counts = {"n_missing": -surplus, "n_added": surplus}
+        change = F.when(F.col("n_added") == 0, "missing").when(F.col("n_missing") == 0, "added")
+        return (
+            balances.where(surplus != 0)
+            .groupBy(F.col("id").alias(key))
+            .agg(*(F.sum(F.greatest(n, F.lit(0))).alias(name) for name, n in counts.items()))
+            .withColumn("change", change.otherwise("changed"))
+        )
+
+    def write(self, path: str) -> None:
+        """Keep the manifest in a new folder, for ``read_manifest`` in a later application."""
+        folder = Folder(self.leaves.sparkSession, path)
+        leaves = self.leaves.select("id", "part", "leaf")
+        leaves.write.mode("errorifexists").parquet(folder / "leaves")
+        header = {"fields": self.fields, "arity": self.arity, "root": self.root()}
+        folder.create_text(_HEADER, json.dumps(header), draft=f"_{_HEADER}.draft")
+
     def _proved(self, leaves: DataFrame, *carried: str) -> DataFrame:
         return _hand_down(self.branches, leaves, self.arity).select(
             F.col("id").alias(self.fields[0]), "leaf", "subroot", "root", "proof", *carried
@@ -94,6 +130,26 @@ def build_manifest(
     hashed = rows.select(
         F.col(fields[0]).alias("id"), part_key.alias("part"), leaf_of(fields).alias("node")
     )
+    return _over_leaves(hashed, fields, arity)
+
+
+def read_manifest(spark: SparkSession, path: str, root: str | None = None) -> Manifest:
+    """The manifest that ``Manifest.write`` left in ``path``. No row of the dataset is needed.
+
+    Its trees are grown again from the leaves, and must give ``root``, or else the root that was
+    written with them. Only a ``root`` kept elsewhere guards against someone who can rewrite both.
+    """
+    folder = Folder(spark, path)
+    header = json.loads(folder.read_text(_HEADER))
+    hashed = spark.read.parquet(folder / "leaves").withColumnRenamed("leaf", "node")
+    manifest = _over_leaves(hashed, header["fields"], header["arity"])
+    if manifest.root() != (expected := root or header["root"]):
+        raise DamagedManifestError(f"The leaves in {path} do not give the root {expected}")
+    return manifest
+
+
+def _over_leaves(hashed: DataFrame, fields: Sequence[str], arity: int) -> Manifest:
+    """The manifest of rows that are given as their ``id``, their ``part`` and their ``node``."""
     leaves = with_offsets(save_step(hashed), "index", F.lit(1), ["id", "node"], ["part"])
     levels, subroots = _grow(save_step(leaves), arity)
 

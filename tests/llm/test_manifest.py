@@ -1,11 +1,19 @@
 """The Merkle manifest, against trees built from plain lists."""
 
+from dataclasses import replace
 from hashlib import sha256
 
 import pytest
 from pyspark.sql import functions as F
 
-from reelmart.llm.manifest import DOCUMENT_FIELDS, build_manifest, fold_proof, proof_digest
+from reelmart.llm.manifest import (
+    DOCUMENT_FIELDS,
+    DamagedManifestError,
+    build_manifest,
+    fold_proof,
+    proof_digest,
+    read_manifest,
+)
 from tests.llm.samples import ODD_TEXTS, documents, numbered
 from tests.support import assert_same_rows, rows_of, tuples_of
 
@@ -87,6 +95,34 @@ def test_an_audit_finds_changed_and_missing_rows(spark):
     assert [leaf for leaf, root in failed.items() if root is None] == [plain_leaf(rows[19])]
 
 
+def test_a_written_manifest_tells_every_difference_of_a_copy(spark, tmp_path):
+    rows = [{"doc_id": n, "text": f"Text {n}", "lang": (None, "")[n % 2]} for n in range(4)]
+    rows += [{"text": "No id"}, dict(rows[3])]
+    build_manifest(documents(spark, rows), arity=3).write(str(tmp_path / "a manifest"))
+    manifest = read_manifest(spark, str(tmp_path / "a manifest"), plain_entries(rows, 3)[0]["root"])
+    assert_same_rows(rows_of(manifest.entries()), plain_entries(rows, 3))
+    assert manifest.differences(documents(spark, rows[::-1])).isEmpty()
+
+    # The copy is corrupted on purpose.
+    copy = [rows[0], rows[1], rows[1], rows[2] | {"text": None}, rows[3], {"doc_id": 9}]
+    assert tuples_of(manifest.differences(documents(spark, copy))) == {
+        (1, 0, 1, "added"),
+        (2, 1, 1, "changed"),
+        (3, 1, 0, "missing"),
+        (9, 0, 1, "added"),
+        (None, 1, 0, "missing"),
+    }
+
+
+def test_a_manifest_that_lost_a_leaf_or_has_another_root_is_refused(spark, tmp_path):
+    manifest = build_manifest(documents(spark, [{"doc_id": n} for n in range(3)]))
+    manifest.write(str(tmp_path / "whole"))
+    replace(manifest, leaves=manifest.leaves.where("id < 2")).write(str(tmp_path / "cut"))
+    for name, root in (("whole", digest("another dataset")), ("cut", None)):
+        with pytest.raises(DamagedManifestError):
+            read_manifest(spark, str(tmp_path / name), root)
+
+
 def test_a_lone_leaf_is_its_own_root(spark):
     row = {"doc_id": 1, "text": "Alone"}
     (entry,) = rows_of(build_manifest(documents(spark, [row])).entries())
