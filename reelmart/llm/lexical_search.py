@@ -56,6 +56,11 @@ class Scoring:
     k1: int = 20
     b: int = 50
 
+    def __post_init__(self) -> None:
+        # Outside these ranges an impact can pass the bound on which the exact sums rest.
+        if self.k1 < 0 or not 0 <= self.b <= 100:
+            raise ValueError(f"k1 must not be negative, and b must lie from 0 to 100: {self}")
+
 
 @dataclass(frozen=True)
 class Tiling:

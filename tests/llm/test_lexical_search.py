@@ -77,6 +77,12 @@ def test_partial_sums_stay_exact_in_doubles(weight):
     assert 0 < exact_width(weight) and exact_width(weight) * weight * 10**6 < 2**53
 
 
+@pytest.mark.parametrize("constants", [{"k1": -1}, {"b": -1}, {"b": 101}])
+def test_constants_that_would_break_the_bound_are_refused(constants):
+    with pytest.raises(ValueError):
+        Scoring(**constants)
+
+
 def test_empty_tables_and_items_without_terms_find_nothing(spark, no_documents):
     docs = documents(spark, numbered(["one", "two"]))
     for corpus, items in ((no_documents, {0: "one"}), (docs, {}), (docs, {0: None, 1: "?!"})):
