@@ -1,6 +1,6 @@
 """Which unwatched videos to offer each visitor."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmart.functions.measures import hash_bucket, sums
@@ -16,8 +16,11 @@ _TIE_BLOCKS = 64
 # Votes are whole numbers, so that their sums and ties do not depend on the order of adding.
 _POINTS = 1_000_000_000
 
-# Each pass reads neighbours down to a share this many times smaller than the pass before.
-_DEEPENING = 32
+# The first pass reads this many more neighbours of a video than there are offers to make.
+_SPARE_VOTES = 3
+
+# Each pass reads this many times more neighbours of a video than the pass before.
+_DEEPENING = 8
 
 
 def recommend(history: DataFrame, offers: int = 5) -> DataFrame:
@@ -43,7 +46,10 @@ def _best(candidates: DataFrame, offers: int) -> DataFrame:
 
 
 def _neighbours(history: DataFrame) -> DataFrame:
-    """Every neighbour of every video, with ``points`` for its share of that video's moves."""
+    """Every neighbour of every video, with ``points`` for its share of that video's moves.
+
+    ``rank`` orders a video's neighbours as offers are ordered, and ``left`` counts them from there.
+    """
     edges = move_counts(history)
     both_ways = (
         edges.union(edges.select("to_media", "from_media", "moves"))
@@ -51,7 +57,10 @@ def _neighbours(history: DataFrame) -> DataFrame:
         .agg(F.sum("moves").alias("moves"))
     )
     points = F.ceil(F.col("share") * _POINTS).alias("points")
-    return with_move_share(both_ways).select("from_media", "to_media", points)
+    votes = with_move_share(both_ways).select("from_media", "to_media", points)
+    video = Window.partitionBy("from_media")
+    rank = F.row_number().over(video.orderBy(F.desc("points"), "to_media"))
+    return votes.withColumns({"rank": rank, "left": F.count("*").over(video) - rank + 1})
 
 
 def _voted_picks(watched: DataFrame, neighbours: DataFrame, offers: int) -> DataFrame:
@@ -60,21 +69,29 @@ def _voted_picks(watched: DataFrame, neighbours: DataFrame, offers: int) -> Data
     Giving every visitor all neighbours of a viral video would be close to a cross join. So a
     visitor reads deeper only until the unread votes alone fall short of the last offer. No further
     video can win then, and those that still can have their unread votes looked up by key.
+
+    The depth is a number of neighbours. A bound on their share would not do: in a large catalogue,
+    thousands of a viral video's neighbours have nearly the same small share.
     """
-    pending, picks, least = watched.withColumnRenamed("media_id", "from_media"), [], _POINTS
+    pending, picks = watched.withColumnRenamed("media_id", "from_media"), []
     while not picks or not pending.isEmpty():
-        least //= _DEEPENING
-        is_read = F.col("points") >= least
+        depth = (offers + _SPARE_VOTES) * _DEEPENING ** len(picks)
+        is_read = F.col("rank") <= depth
+        wanted = neighbours.where(F.col("rank") <= depth + 1)
+        if picks:
+            videos = pending.select("from_media").distinct()
+            wanted = join_lookup(wanted, videos, ["from_media"], "left_semi")
         vote = F.struct(F.col("to_media").alias("media_id"), F.col("points").alias("score"))
-        lists = neighbours.groupBy("from_media").agg(
+        lists = wanted.groupBy("from_media").agg(
             F.collect_list(F.when(is_read, vote)).alias("votes"),
             F.max(F.when(~is_read, F.col("points"))).alias("unread"),
-            F.count_if(~is_read).alias("unread_votes"),
+            F.max(F.when(~is_read, F.col("to_media"))).alias("next_id"),
+            F.max(F.when(~is_read, F.col("left"))).alias("unread_votes"),
         )
         ballots = join_lookup(pending, materialize(lists), ["from_media"], "inner")
         contenders, undecided = _contenders(ballots, _tallies(ballots, pending), offers)
         picks.append(_with_unread_votes(contenders, ballots, neighbours.where(~is_read)))
-        pending = join_lookup(pending, undecided, ["visitor_key"], "left_semi")
+        pending = materialize(join_lookup(pending, undecided, ["visitor_key"], "left_semi"))
     best = _best(union_all(picks), offers)
     return materialize(best.withColumn("score", F.col("score") / _POINTS))
 
@@ -106,15 +123,24 @@ def _contenders(ballots: DataFrame, tallies: DataFrame, offers: int) -> tuple[Da
     them up would take more rows than reading every vote that is left, as it can for a kiosk.
     """
     last = _best(tallies, offers).where(F.col("rank") == offers)
-    last_offers = last.select("visitor_key", F.col("score").alias("last_offer"))
+    last_offers = last.select("visitor_key", "score", "media_id")
+    last_offers = last_offers.withColumnsRenamed({"score": "last_offer", "media_id": "last_id"})
     bounds = materialize(
-        union_all([ballots.select("visitor_key", "unread", "unread_votes"), last_offers])
+        union_all([ballots.select("visitor_key", "unread", "unread_votes", "next_id"), last_offers])
         .groupBy("visitor_key")
-        .agg(*sums("unread", "unread_votes", "last_offer"), F.count("unread").alias("open_ballots"))
+        .agg(
+            *sums("unread", "unread_votes", "last_offer"),
+            F.count("unread").alias("open_ballots"),
+            (F.max("next_id") >= F.max("last_id")).alias("loses_tie"),
+        )
         .fillna(0)
+        .fillna(False)
     )
-    # Strictly below, since a video without a read vote could win a tie by its id.
-    is_deep_enough = (F.col("unread") == 0) | (F.col("unread") < F.col("last_offer"))
+    # To reach the bound, a video without a read vote must tie with the next vote of every ballot,
+    # so its id is none before theirs.
+    unread, last_offer = F.col("unread"), F.col("last_offer")
+    is_outranked = (unread < last_offer) | ((unread == last_offer) & F.col("loses_tie"))
+    is_deep_enough = (unread == 0) | is_outranked
     contenders = materialize(
         join_lookup(tallies, bounds.where(is_deep_enough), ["visitor_key"], "inner")
         .withColumn("missing", F.col("unread") - F.col("ruled_out"))

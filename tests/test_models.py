@@ -112,6 +112,27 @@ def test_a_video_with_only_weak_votes_wins_a_tie_by_its_id(spark):
     assert offers_after_watching(spark, moves, 1) == [("x", 0.05)]
 
 
+def test_fans_of_a_viral_video_read_few_of_its_equal_neighbours(spark, monkeypatch):
+    movers = spark.range(2 * 1_500).selectExpr(
+        "concat('mover', id div 2) AS visitor_key",
+        "if(id % 2 = 0, 'viral', format_string('m%04d', id div 2)) AS media_id",
+        "concat('2025-03-03T10:0', id % 2, ':00Z') AS received_at",
+    )
+    fans = spark.range(200).selectExpr("concat('fan', id)", "'viral'", "'2025-03-03'")
+    tallied, tallies = [], recommendations._tallies
+
+    def counting(*frames):
+        tallied.append((rows := tallies(*frames)).count())
+        return rows
+
+    monkeypatch.setattr(recommendations, "_tallies", counting)
+    offered = recommendations.recommend(movers.union(fans)).where("visitor_id LIKE 'fan%'")
+    assert tuples_of(offered, "visitor_id", "rank", "media_id") == {
+        (f"fan{fan}", rank + 1, f"m{rank:04d}") for fan in range(200) for rank in range(5)
+    }
+    assert sum(tallied) < 10 * 1_700
+
+
 def test_offers_and_scores_equal_the_sums_of_all_votes(spark, data_dir):
     full_sums = expand("""
         WITH edges AS (SELECT from_media, to_media, moves FROM ({transitions})),
