@@ -1,27 +1,58 @@
 """What each video, visitor and embedding site adds to the share watched: a ridge regression.
 
-There is one unknown per entity, far too many for one machine, so the normal equations are solved
-by conjugate gradients over tables. Each step is one pass over the *cells*, the distinct triples of
-video, visitor and site, and only a few sums come to the driver. The steps are arranged so that all
-those sums are taken at once (Chronopoulos and Gear, 1989).
+There is one unknown per entity, far too many for one machine. The *cells*, the distinct triples of
+video, visitor and site, are therefore dealt into *blocks* by visitor. Given the other effects, a
+visitor's effect follows from their own cells, so only videos and sites are left as unknowns. Those
+are dealt into *parts*, and solved for by conjugate gradients.
+
+The cells are packed into arrays once and stay where they are. In a step, each part sends each block
+one number per entity that the block has, and gets one back. Only a few sums come to the driver, and
+the steps are arranged so that all of them are taken at once (Chronopoulos and Gear, 1989).
 """
 
 import math
+from functools import partial
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelmart.functions.measures import sums
+from reelmart.functions.measures import hash_bucket, sums
 from reelmart.functions.urls import site
-from reelmart.operators.frames import union_all, where_filled
+from reelmart.operators.frames import where_filled
 from reelmart.operators.keyed import join_lookup
 from reelmart.scratch import materialize, materialize_parts
+from reelmart.shipping import ship_library
 
 KINDS = ("video", "visitor", "site")
 
+_SHARED_KINDS = ("video", "site")
 _MAX_STEPS = 1_000
 
+# The least and the most rows that a block or a part is meant to have.
+_MIN_ROWS, _MAX_ROWS = 50_000, 1_000_000
+
+# A video or a site is numbered by its part, in the bits above these, and its slot in that part.
+_SLOT_BITS = 32
+
+# Arrays travel as bytes: positions as 32-bit integers, all else as doubles. Per block there is a
+# row without a part, for its cells, and a row for each part that has some of its entities.
+_CELLS = ("video", "visitor", "site", "plays")
+_PACKED = """block int, part int, slots binary, values binary, weights binary,
+    video binary, visitor binary, site binary, plays binary, share_sum binary,
+    visitor_keys array<string>"""
+_MESSAGE = "block int, part int, slots binary, values binary"
+_VECTORS = ("weight", "effect", "residual", "image", "direction", "direction_image")
+_STATE = "part int, vectors binary, left double, progress double, curvature double"
+_EFFECTS = "entity_id string, plays bigint, share_sum double, effect double"
+_TYPES = {
+    "int": pa.int32(),
+    "double": pa.float64(),
+    "binary": pa.binary(),
+    "array<string>": pa.list_(pa.string()),
+}
+
 
 class NotConvergedError(RuntimeError):
     """The effects could not be brought within their tolerance."""
@@ -45,97 +76,231 @@ def engagement_effects(events: DataFrame, penalty: float = 5, tolerance: float =
         .agg(F.count("*"), F.sum(share))
         .toDF(*KINDS, "plays", "share_sum")
     )
+    cells, plays, shares, videos = named_cells.agg(
+        F.count("*"), F.sum("plays"), F.sum("share_sum"), F.approx_count_distinct("video")
+    ).first()
+    spark, mean = events.sparkSession, shares / plays if cells else 0.0
+    cores = spark.sparkContext.defaultParallelism
+    blocks, parts = _pieces(cells, cores), _pieces(videos, cores)
+    ship_library(spark)
+
+    slot = F.row_number().over(Window.partitionBy("part").orderBy("kind", "entity_id")) - 1
     entities = materialize_parts(
-        named_cells.unpivot(["plays", "share_sum"], list(KINDS), "kind", "entity_id")
+        named_cells.unpivot(["plays", "share_sum"], list(_SHARED_KINDS), "kind", "entity_id")
         .groupBy("kind", "entity_id")
         .agg(*sums("plays", "share_sum"))
-        .withColumn("number", F.monotonically_increasing_id()),
+        .withColumn("part", hash_bucket("entity_id", parts))
+        .withColumn("number", F.shiftleft(F.col("part").cast("long"), _SLOT_BITS) + slot),
         "kind",
-        KINDS,
+        _SHARED_KINDS,
+    )
+    numbered = named_cells
+    for kind in reversed(_SHARED_KINDS):
+        numbers = entities[kind].select(F.col("entity_id").alias(kind), "number")
+        numbered = join_lookup(numbered, numbers, [kind], match_nulls=True)
+        numbered = numbered.drop(kind).withColumnRenamed("number", kind)
+    packed = materialize(
+        numbered.withColumn("block", hash_bucket("visitor", blocks))
+        .repartition(blocks, "block")
+        .groupBy("block")
+        .applyInArrow(lambda rows: _pack(rows, mean, penalty), _PACKED)
     )
-    cells = named_cells.drop("share_sum")
-    for kind, own in entities.items():
-        numbers = own.select(F.col("entity_id").alias(kind), "number")
-        cells = join_lookup(cells, numbers, [kind], match_nulls=True)
-        cells = cells.drop(kind).withColumnRenamed("number", kind)
 
-    described = union_all(list(entities.values()))
-    effects = _solve(materialize(cells), described, penalty, tolerance)
-    mean = (F.col("share_sum") / F.col("plays")).alias("avg_percent_viewed")
-    return described.join(effects, "number").select("kind", "entity_id", "plays", mean, "effect")
+    state = _solve(packed, blocks, parts, penalty, tolerance)
+    routes = where_filled(packed, "part").select("block", "part", "slots")
+    sent = _paired(state, routes, "part", parts, _send_effects, _MESSAGE)
+    whole_cells = packed.where(F.isnull("part")).drop("part", "slots", "values", "weights")
+    of_visitors = partial(_visitor_effects, mean=mean, penalty=penalty)
+    visitors = _paired(whole_cells, sent, "block", blocks, of_visitors, _EFFECTS)
+    shared = entities["video"].unionByName(entities["site"])
+    others = _paired(state, shared, "part", parts, _shared_effects, f"kind string, {_EFFECTS}")
+    average = (F.col("share_sum") / F.col("plays")).alias("avg_percent_viewed")
+    found = others.unionByName(visitors.withColumn("kind", F.lit("visitor")))
+    return found.select("kind", "entity_id", "plays", average, "effect")
 
 
-def _solve(cells: DataFrame, entities: DataFrame, penalty: float, tolerance: float) -> DataFrame:
-    """The ``effect`` of each ``number``.
+def _pieces(rows: int, cores: int) -> int:
+    return max(1, min(cores, math.ceil(rows / _MIN_ROWS)), math.ceil(rows / _MAX_ROWS))
 
-    A step's ``guess`` divides the residual by each entity's own plays. Raising all videos and
-    lowering all visitors alike leaves the fit unchanged, which such guesses are slow to notice, so
-    the three levels are solved for directly and added.
+
+def _paired(left: DataFrame, right: DataFrame, key: str, pieces: int, apply, schema: str):
+    """``apply`` to the rows that both frames have of each ``key``, as two Arrow tables."""
+    groups = (rows.repartition(pieces, key).groupBy(key) for rows in (left, right))
+    return next(groups).cogroup(next(groups)).applyInArrow(lambda a, b: apply(a, b), schema)
+
+
+def _solve(
+    packed: DataFrame, blocks: int, parts: int, penalty: float, tolerance: float
+) -> DataFrame:
+    """Per ``part``, the ``vectors`` of the step that is within the tolerance.
+
+    The visitors' equations hold exactly in every step, so the residual is that of all equations.
     """
-    totals = _per_kind(entities, count=F.lit(1), plays=F.col("plays"), shares=F.col("share_sum"))
-    if not (plays := totals["plays"][0]):
-        return entities.select("number", F.lit(0.0).alias("effect"))
-    between_levels = plays + penalty * np.diag(totals["count"])
-
-    residual, guess, image = F.col("residual"), F.col("guess"), F.col("image")
-    zeros = (F.lit(0.0).alias(name) for name in ("effect", "direction", "direction_image"))
-    start = F.col("share_sum") - F.col("plays") * float(totals["shares"][0] / plays)
-    state = entities.select("kind", "number", "plays", start.alias("residual"), *zeros)
-    residual_sums, direction_sums = np.zeros((2, len(KINDS)))
-    progress, length = math.inf, 1.0
-    for _ in range(_MAX_STEPS):
-        levels = F.lit(np.linalg.solve(between_levels, residual_sums).tolist())
-        level = F.map_from_arrays(F.lit(list(KINDS)), levels)[F.col("kind")]
-        guessed = state.withColumn("guess", residual / (F.col("plays") + penalty) + level)
-        state = _with_image(materialize_parts(guessed.drop("image"), "kind", KINDS), cells, penalty)
-        found = _per_kind(
-            state,
-            left=residual * residual,
-            progress=residual * guess,
-            curvature=image * guess,
-            residual=residual,
-            image=image,
-        )
-        if math.sqrt(found["left"].sum()) <= penalty * tolerance:
-            return state.select("number", "effect")
-
-        earlier, progress = progress, float(found["progress"].sum())
-        carry = progress / earlier
-        length = progress / float(found["curvature"].sum() - carry * progress / length)
-        direction_sums = found["image"] + carry * direction_sums
-        residual_sums = found["residual"] - length * direction_sums
-        direction = guess + carry * F.col("direction")
-        direction_image = image + carry * F.col("direction_image")
-        state = state.withColumns(
-            {
-                "direction": direction,
-                "direction_image": direction_image,
-                "effect": F.col("effect") + length * direction,
-                "residual": residual - length * direction_image,
-            }
-        )
+    links = where_filled(packed, "part").select("block", "part", "slots", "values", "weights")
+    routes = links.drop("values", "weights").repartition(parts, "part").persist()
+    cells = packed.where(F.isnull("part")).select("block", *_CELLS)
+    cells = cells.repartition(blocks, "block").persist()
+    state = materialize(
+        links.groupBy("part").applyInArrow(lambda rows: _first_state(rows, penalty), _STATE)
+    )
+    progress, carry, length = math.inf, 0.0, 0.0
+    try:
+        for _ in range(_MAX_STEPS):
+            sent = _visit(routes, state, "part", parts, _send_guesses, _MESSAGE, carry, length)
+            images = _visit(cells, sent, "block", blocks, _multiply, _MESSAGE, penalty)
+            receive = partial(_receive, carry=carry, length=length, penalty=penalty)
+            state = materialize(_paired(state, images, "part", parts, receive, _STATE))
+            found = state.agg(*sums("left", "progress", "curvature")).fillna(0).first()
+            if math.sqrt(found.left) <= penalty * tolerance:
+                return state
+            earlier, progress = progress, found.progress
+            carry = progress / earlier
+            length = progress / (found.curvature - carry * progress / (length or 1.0))
+    finally:
+        routes.unpersist()
+        cells.unpersist()
     raise NotConvergedError(f"Not within {tolerance} after {_MAX_STEPS} steps; raise the penalty")
 
 
-def _with_image(state: dict[str, DataFrame], cells: DataFrame, penalty: float) -> DataFrame:
-    """Add ``image``, the equations' matrix times ``guess``.
+def _visit(resident: DataFrame, rows: DataFrame, key: str, pieces: int, apply, schema, *values):
+    """``_paired`` for a cached frame that is dealt by ``key`` already, and so is not shuffled."""
+    groups = resident.groupBy(key).cogroup(rows.repartition(pieces, key).groupBy(key))
+    return groups.applyInArrow(lambda a, b: apply(a, b, *values), schema)
 
-    Each kind is a table of its own, so Spark broadcasts the small ones by their measured size.
-    """
-    for kind, own in state.items():
-        guesses = own.select("number", "guess").toDF(kind, f"{kind}_guess")
-        cells = join_lookup(cells, guesses, [kind])
-    fitted = F.col("plays") * sum(F.col(f"{kind}_guess") for kind in KINDS)
-    spread = cells.select(F.explode(F.array(*KINDS)).alias("number"), fitted.alias("image"))
-    images = spread.groupBy("number").agg(*sums("image"))
-    joined = union_all(list(state.values())).join(images, "number")
-    return materialize(joined.withColumn("image", F.col("image") + penalty * F.col("guess")))
-
-
-def _per_kind(rows: DataFrame, **amounts: Column) -> dict[str, np.ndarray]:
-    """The sum of each amount for each of ``KINDS``."""
-    summed = rows.groupBy("kind").agg(*(F.sum(amount) for amount in amounts.values()))
-    table = np.zeros((len(amounts), len(KINDS)))
-    for kind, *values in summed.collect():
-        table[:, KINDS.index(kind)] = values
-    return dict(zip(amounts, table))
+
+def _pack(rows: pa.Table, mean: float, penalty: float) -> pa.Table:
+    """A block's cells, and what they add to the right side and the diagonal of the equations."""
+    keys = rows["visitor"].combine_chunks().dictionary_encode()
+    order = np.argsort(keys.indices.to_numpy(), kind="stable")
+    visitor = keys.indices.to_numpy()[order]
+    plays, shares = (rows[name].to_numpy()[order].astype(float) for name in ("plays", "share_sum"))
+    named = np.concatenate([rows[kind].to_numpy()[order] for kind in _SHARED_KINDS])
+    numbers, positions = np.unique(named, return_inverse=True)
+    cells = (*np.split(positions, 2), visitor, plays)
+    values = _left_per_entity(shares - plays * mean, *cells, penalty)
+
+    pairs, pair = np.unique(positions << _SLOT_BITS | np.tile(visitor, 2), return_inverse=True)
+    position, viewer = np.divmod(pairs, 1 << _SLOT_BITS)
+    together = np.bincount(pair, np.tile(plays, 2))
+    taken = together / (np.bincount(visitor, plays) + penalty)[viewer]
+    weights = np.bincount(position, together * (1 - taken))
+
+    block = {"block": rows["block"][0].as_py()}
+    own = {name: _bytes(a) for name, a in zip(("video", "site", "visitor", "plays"), cells)}
+    own |= {"share_sum": _bytes(shares), "visitor_keys": keys.dictionary.to_pylist()}
+    part, slots = np.divmod(numbers, 1 << _SLOT_BITS)
+    links = [
+        {"part": int(part[run[0]]), "slots": _bytes(slots[run])}
+        | {"values": _bytes(values[run]), "weights": _bytes(weights[run])}
+        for run in np.split(np.arange(len(part)), np.flatnonzero(np.diff(part)) + 1)
+    ]
+    return _table([block | row for row in (own, *links)], _PACKED)
+
+
+def _left_per_entity(amounts, video, site, visitor, plays, penalty: float) -> np.ndarray:
+    """What the visitors' own effects leave of the cells' ``amounts``, summed per video and site."""
+    effects = np.bincount(visitor, amounts) / (np.bincount(visitor, plays) + penalty)
+    left = amounts - plays * effects[visitor]
+    return np.bincount(np.concatenate([video, site]), np.tile(left, 2))
+
+
+def _first_state(links: pa.Table, penalty: float) -> pa.Table:
+    vectors = dict.fromkeys(_VECTORS, np.zeros_like(residual := _summed(links, "values")))
+    vectors |= {"weight": _summed(links, "weights") + penalty, "residual": residual}
+    return _state_row(links, vectors)
+
+
+def _stepped(state: pa.Table, carry: float = 0.0, length: float = 0.0) -> dict[str, np.ndarray]:
+    """A part's vectors after a step of ``length``, with the ``guess`` for the next one."""
+    stored = _array(state, "vectors").reshape(len(_VECTORS), -1)
+    weight, effect, residual, image, direction, direction_image = stored
+    direction = residual / weight + carry * direction
+    direction_image = image + carry * direction_image
+    residual = residual - length * direction_image
+    moved = (weight, effect + length * direction, residual, image, direction, direction_image)
+    return dict(zip(_VECTORS, moved), guess=residual / weight)
+
+
+def _send_guesses(routes: pa.Table, state: pa.Table, carry: float, length: float) -> pa.Table:
+    return _send(routes, _stepped(state, carry, length)["guess"])
+
+
+def _send_effects(state: pa.Table, routes: pa.Table) -> pa.Table:
+    return _send(routes, _stepped(state)["effect"])
+
+
+def _send(routes: pa.Table, vector: np.ndarray) -> pa.Table:
+    rows = routes.select(["block", "part", "slots"]).to_pylist()
+    values = (_bytes(vector[np.frombuffer(row["slots"], np.int32)]) for row in rows)
+    return _table([row | {"values": own} for row, own in zip(rows, values)], _MESSAGE)
+
+
+def _fitted(cells: pa.Table, sent: pa.Table) -> tuple[np.ndarray, tuple[np.ndarray, ...]]:
+    """What the values of its video and its site add to each cell, and the cells' arrays."""
+    values = _array(sent.sort_by("part"), "values")
+    video, site, visitor = (_array(cells, kind, np.int32) for kind in (*_SHARED_KINDS, "visitor"))
+    plays = _array(cells, "plays")
+    return plays * (values[video] + values[site]), (video, site, visitor, plays)
+
+
+def _multiply(cells: pa.Table, sent: pa.Table, penalty: float) -> pa.Table:
+    """A block's share of the equations' matrix times the guesses, addressed to their parts."""
+    fitted, arrays = _fitted(cells, sent)
+    rows = sent.sort_by("part").to_pylist()
+    ends = np.cumsum([len(np.frombuffer(row["values"])) for row in rows])
+    images = np.split(_left_per_entity(fitted, *arrays, penalty), ends[:-1])
+    return _table([row | {"values": _bytes(own)} for row, own in zip(rows, images)], _MESSAGE)
+
+
+def _receive(
+    state: pa.Table, images: pa.Table, carry: float, length: float, penalty: float
+) -> pa.Table:
+    vectors = _stepped(state, carry, length)
+    vectors["image"] = _summed(images, "values") + penalty * vectors["guess"]
+    return _state_row(state, vectors)
+
+
+def _state_row(rows: pa.Table, vectors: dict[str, np.ndarray]) -> pa.Table:
+    residual, guess = vectors["residual"], vectors["residual"] / vectors["weight"]
+    row = {
+        "part": rows["part"][0].as_py(),
+        "vectors": _bytes(np.stack([vectors[name] for name in _VECTORS])),
+        "left": residual @ residual,
+        "progress": residual @ guess,
+        "curvature": vectors["image"] @ guess,
+    }
+    return _table([row], _STATE)
+
+
+def _visitor_effects(cells: pa.Table, sent: pa.Table, mean: float, penalty: float) -> pa.Table:
+    fitted, (_, _, visitor, plays) = _fitted(cells, sent)
+    amounts = (plays, _array(cells, "share_sum"), fitted)
+    plays, shares, fitted = (np.bincount(visitor, amount) for amount in amounts)
+    keys = cells["visitor_keys"].combine_chunks().flatten()
+    found = {"entity_id": keys, "plays": plays.astype(np.int64), "share_sum": shares}
+    return pa.table(found | {"effect": (shares - plays * mean - fitted) / (plays + penalty)})
+
+
+def _shared_effects(state: pa.Table, entities: pa.Table) -> pa.Table:
+    effects = _stepped(state)["effect"][entities["number"].to_numpy() % (1 << _SLOT_BITS)]
+    described = entities.select(["kind", "entity_id", "plays", "share_sum"])
+    return described.append_column("effect", pa.array(effects))
+
+
+def _summed(messages: pa.Table, column: str) -> np.ndarray:
+    """The sum per slot, always taken in the same order."""
+    messages = messages.sort_by("block")
+    return np.bincount(_array(messages, "slots", np.int32), _array(messages, column))
+
+
+def _array(rows: pa.Table, column: str, kind: type = np.float64) -> np.ndarray:
+    return np.frombuffer(b"".join(rows[column].to_pylist()), kind)
+
+
+def _bytes(array: np.ndarray) -> bytes:
+    return array.astype(np.int32 if array.dtype.kind == "i" else np.float64).tobytes()
+
+
+def _table(rows: list[dict], schema: str) -> pa.Table:
+    fields = (field.split() for field in schema.split(","))
+    return pa.Table.from_pylist(rows, pa.schema((name, _TYPES[kind]) for name, kind in fields))

@@ -2,6 +2,7 @@
 
 import math
 import os
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime
@@ -98,6 +99,25 @@ def shuffled_rows(result: DataFrame) -> int:
     return below(result._jdf.queryExecution().executedPlan())
 
 
+@contextmanager
+def shuffle_traffic(spark: SparkSession) -> Iterator[dict[str, int]]:
+    """The ``rows`` and ``bytes`` that all shuffles write within a block, filled in at its end."""
+    context, traffic = spark.sparkContext, {"rows": 0, "bytes": 0}
+    engine, tracker, group = context._jsc.sc(), context.statusTracker(), uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield traffic
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    engine.listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    for stage in {stage for job in jobs for stage in job.stageIds}:
+        if tracker.getStageInfo(stage):
+            figures = engine.statusStore().lastStageAttempt(stage)
+            traffic["rows"] += figures.shuffleWriteRecords()
+            traffic["bytes"] += figures.shuffleWriteBytes()
+
+
 def rows_of(result: DataFrame) -> list[dict]:
     return result.toArrow().to_pylist()
 

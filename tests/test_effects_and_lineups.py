@@ -9,7 +9,15 @@ import pytest
 from reelmart.operators import effects, lineups
 from reelmart.plans import audience_reports, models
 from reelmart.specs import expand
-from tests.support import assert_same_rows, expected_rows, frame, rows_of, tuples_of
+from tests.support import (
+    assert_same_rows,
+    expected_rows,
+    frame,
+    rows_of,
+    settings,
+    shuffle_traffic,
+    tuples_of,
+)
 
 USED_EVENTS = expand(
     """SELECT media_id AS video, visitor_key AS visitor, site, percent_viewed FROM ({placed_events})
@@ -36,6 +44,26 @@ def test_effects_are_within_their_tolerance_of_the_exact_solution(spark, data_di
         assert row["effect"] == pytest.approx(exact[n], abs=1e-3)
 
 
+def test_effects_in_many_blocks_are_the_same_and_steps_shuffle_no_cells(spark, monkeypatch):
+    events = spark.range(20_000).selectExpr(
+        "string(pmod(hash(id), 200)) AS media_id",
+        "string(id % 2000) AS visitor_key",
+        "concat('https://', pmod(hash(id, 1), 7), '.example/') AS embed_url",
+        "pmod(hash(id, 2), 101) / 100 AS percent_viewed",
+    )
+
+    def solved() -> dict[tuple, float]:
+        rows = rows_of(effects.engagement_effects(events))
+        return {(row["kind"], row["entity_id"]): row["effect"] for row in rows}
+
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        with shuffle_traffic(spark) as traffic:
+            in_one_block = solved()
+    assert 0 < traffic["rows"] < 5 * 20_000
+    monkeypatch.setattr(effects, "_MIN_ROWS", 70)
+    assert solved() == pytest.approx(in_one_block, abs=1e-6)
+
+
 def test_equal_shares_have_no_effects_and_no_events_no_rows(spark, empty_dir):
     events = frame(spark, "view_events", [{"media_id": "", "visitor_key": "", "percent_viewed": 1}])
     assert tuples_of(effects.engagement_effects(events), "kind", "entity_id", "effect") == {
