@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from reelmart.operators import automation, behaviour
+from reelmart.operators import automation, behaviour, keyed
 from reelmart.plans import models, warehouse
 from reelmart.sources.inputs import read_events, read_tables
 from reelmart.specs import spec
@@ -13,6 +13,7 @@ from tests.support import (
     frame,
     rows_of,
     sample_dir,
+    shuffle_traffic,
     tuples_of,
     utc,
     write_tables,
@@ -43,6 +44,30 @@ def test_reviews_are_settled_by_case_majority_and_time(spark):
     }
 
 
+def many_viewings(spark):
+    """Made-up events of 200 visitors, with copies, and of a kiosk that has a tenth of them."""
+    return spark.range(0, 20_000, numPartitions=4).selectExpr(
+        "if(id % 10 = 0, 'kiosk', string(pmod(hash(id div 2), 200))) AS visitor_key",
+        "string(id div 2) AS event_key",
+        "nullif(string(pmod(hash(id div 2, 1), 40)), '0') AS media_id",
+        "string(timestamp_ntz'2025-03-03' + id div 2 * INTERVAL 7 MINUTES) AS received_at",
+        "id % 7 / 4 AS percent_viewed",
+        "concat('192.0.2.', id % 3) AS ip",
+        "string(NULL) AS country",
+        "concat('https://', id % 5, '.example/') AS embed_url",
+    )
+
+
+@pytest.mark.parametrize("describe", [automation.viewing_habits])
+def test_events_are_shuffled_once_and_busy_visitors_apart(spark, monkeypatch, describe):
+    with shuffle_traffic(spark) as traffic:
+        gathered = rows_of(describe(many_viewings(spark)))
+    assert 0 < traffic["rows"] < 1.1 * 20_000
+    monkeypatch.setattr(keyed, "CROWDED_ROWS", 90)
+    spread = rows_of(describe(many_viewings(spark)))
+    assert sorted(spread, key=str) == sorted(gathered, key=str)
+
+
 def test_held_out_machines_are_found_far_better_than_by_the_limits(spark, record_property):
     events, reviews = read_tables(spark, sample_dir("sf0.1"), "audit_events", "visitor_reviews")
     is_held_out = F.pmod(F.xxhash64(F.lower("visitor_key")), F.lit(4)) == 0
