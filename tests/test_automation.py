@@ -58,7 +58,7 @@ def many_viewings(spark):
     )
 
 
-@pytest.mark.parametrize("describe", [automation.viewing_habits])
+@pytest.mark.parametrize("describe", [automation.viewing_habits, behaviour.automation_scores])
 def test_events_are_shuffled_once_and_busy_visitors_apart(spark, monkeypatch, describe):
     with shuffle_traffic(spark) as traffic:
         gathered = rows_of(describe(many_viewings(spark)))
