@@ -14,6 +14,9 @@ from reelmart.scratch import materialize
 # A video sets aside at most this many busy viewers. Any others are paired up like the rest.
 _MAX_SET_ASIDE = 32
 
+# The words of 64 bits into which an audience is hashed, to rule out pairs before they are counted.
+_AUDIENCE_WORDS = 8
+
 _MISS_RATE = 0.01
 _ESTIMATE_MARGIN = 0.05
 
@@ -137,9 +140,7 @@ def similar_audiences(
     a standard error below 0.016, and pairs slightly below the threshold are returned too. The work
     does not depend on how many videos a visitor watched.
     """
-    hashed = audiences(events).withColumn("viewer", F.xxhash64("visitor_key"))
-    large = hashed.groupBy("media_id").count().where(F.col("count") >= min_viewers)
-    members = materialize(join_lookup(hashed, large.select("media_id"), ["media_id"], "left_semi"))
+    members = large_audiences(events, min_viewers).withColumn("viewer", F.xxhash64("visitor_key"))
     pairs = _pairs_in_buckets(materialize(_band_buckets(members, threshold)), tile_rows).distinct()
     if sample_size is None:
         return _counted(pairs, members, threshold).where(F.col("similarity") >= threshold)
@@ -147,20 +148,55 @@ def similar_audiences(
     return estimated.where(F.col("similarity") >= threshold - _ESTIMATE_MARGIN)
 
 
+def large_audiences(events: DataFrame, min_viewers: int) -> DataFrame:
+    """The ``audiences`` of at least ``min_viewers``, stored with each video's viewers together.
+
+    What is then summed per video and band is summed before the shuffle. Were the viewers scattered,
+    every task would send a row for nearly every video and band. A viral video is still split.
+    """
+    everyone = materialize(audiences(events))
+    large = everyone.groupBy("media_id").count().where(F.col("count") >= min_viewers)
+    members = join_lookup(everyone, large.select("media_id"), ["media_id"], "left_semi")
+    return materialize(members.hint("rebalance", "media_id").sortWithinPartitions("media_id"))
+
+
 def _counted(pairs: DataFrame, members: DataFrame, threshold: float) -> DataFrame:
-    """Look up each viewer of the smaller audience in the larger, unless sizes rule the pair out."""
-    sized = _with_both(pairs, members.groupBy("media_id").count(), "size")
-    small, large = F.least("size_a", "size_b"), F.greatest("size_a", "size_b")
-    ids = F.array("media_a", "media_b")
-    by_size = F.when(F.col("size_a") == small, ids).otherwise(F.reverse(ids))
-    possible = sized.where(small / large >= threshold).withColumns(
-        {"smaller": by_size[0], "media_id": by_size[1]}
+    """Look up each viewer of the smaller audience in the larger, unless the pair is ruled out.
+
+    Each audience is hashed into a few words of bits, as in ``meetings``, which together with the
+    sizes bounds the shared viewers. The lookups carry a number for their pair and nothing else.
+    """
+    viewer = F.col("viewer")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), viewer.bitwiseAND(63).cast("int"))
+    word = F.pmod(F.shiftright(viewer, 6), F.lit(_AUDIENCE_WORDS))
+    words = (F.bit_or(F.when(word == n, bit).otherwise(0)) for n in range(_AUDIENCE_WORDS))
+    outline = F.struct(F.count("*").alias("size"), F.array(*words).alias("bits"))
+    outlined = _with_both(pairs, materialize(members.groupBy("media_id").agg(outline)), "outline")
+
+    def at_most(video: Column, partner: Column) -> Column:
+        both = ((video.bits[n], partner.bits[n]) for n in range(_AUDIENCE_WORDS))
+        own = (bits.bitwiseAND(F.bitwise_not(others)) for bits, others in both)
+        return video.size - sum(map(F.bit_count, own))
+
+    a, b, ids = F.col("outline_a"), F.col("outline_b"), F.array("media_a", "media_b")
+    bound, total = F.least(at_most(a, b), at_most(b, a)), a.size + b.size
+    by_size = F.when(a.size <= b.size, ids).otherwise(F.reverse(ids))
+    possible = materialize(
+        outlined.where(bound / (total - bound) >= threshold).select(
+            F.monotonically_increasing_id().alias("pair"),
+            by_size[0].alias("smaller"),
+            by_size[1].alias("media_id"),
+            total.alias("total"),
+        )
     )
     viewers = members.select("media_id", "visitor_key")
     asked = join_lookup(viewers.toDF("smaller", "visitor_key"), possible, ["smaller"], "inner")
-    shared = asked.join(viewers, viewers.columns, "semi").groupBy(*sized.columns).count()
-    similarity = F.col("count") / (small + large - F.col("count"))
-    return shared.select("media_a", "media_b", similarity.alias("similarity"))
+    shared = asked.join(viewers, viewers.columns, "semi").groupBy("pair").count()
+    return possible.join(shared, "pair").select(
+        F.least("smaller", "media_id").alias("media_a"),
+        F.greatest("smaller", "media_id").alias("media_b"),
+        (F.col("count") / (F.col("total") - F.col("count"))).alias("similarity"),
+    )
 
 
 def _estimated(pairs: DataFrame, members: DataFrame, sample_size: int) -> DataFrame:

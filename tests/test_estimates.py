@@ -10,7 +10,14 @@ import pytest
 from reelmart.operators import overlap, sketches
 from reelmart.plans import estimates
 from reelmart.specs import expand, spec
-from tests.support import expected_rows, frame, rows_of, tuples_of
+from tests.support import (
+    expected_rows,
+    frame,
+    rows_of,
+    settings,
+    shuffle_traffic,
+    tuples_of,
+)
 
 
 def assert_counts_are_close(estimated: dict, exact: dict) -> None:
@@ -178,6 +185,17 @@ def test_a_small_audience_inside_a_large_one_is_found(spark):
     assert_similar_pairs(tuples_of(overlap.similar_audiences(events, min_viewers=1_001)), exact)
 
 
+def test_bands_are_summed_before_their_shuffle(spark):
+    events = spark.range(40_000).selectExpr(
+        "string(id % 1000) AS media_id", "string(id) AS visitor_key"
+    )
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        with shuffle_traffic(spark) as traffic:
+            assert not rows_of(overlap.similar_audiences(events))
+    # There are 62 bands. Scattered viewers cost a row per video and band in each of eight tasks.
+    assert 0 < traffic["rows"] < 7 * 62 * 1_000
+
+
 def test_busy_visitors_make_few_rows_in_the_pair_join(spark):
     rng = random.Random(4)
     viewers = {f"m{video:04d}": set(rng.sample(range(40), 6)) for video in range(1_500)}
