@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 
 from reelmart.operators import dimensions
 from reelmart.operators.frames import where_filled
-from reelmart.operators.keyed import join_lookup
+from reelmart.operators.keyed import join_lookup, split_touched
 from reelmart.scratch import temporary
 from reelmart.sources import increments, snapshot_archive, validation, warehouse
 from reelmart.sources.increments import DAILY_PLAYS, EVENTS, VISITOR_STATE
 from reelmart.sources.manifests import INPUT_FILES
-from reelmart.sources.merging import distinct_partitions
+from reelmart.sources.merging import cached, distinct_partitions
 from reelmart.sources.store import Load, TableStore
 
 # Lists the paths that may still hold an expired key, one to a line. Empty once there are none.
@@ -63,7 +63,9 @@ def anonymise(store: TableStore, cutoff: date) -> list[str]:
         recent = where_filled(load.read(DAILY_PLAYS), "visitor_id").where(F.col("date") >= cutoff)
         # It is the keys that stay that are set down, so no expired key reaches the shared folder.
         with temporary(recent.select("visitor_id").distinct()) as active:
-            _forget_all_but(load, active)
+            keys = load.read(DAILY_PLAYS).select("visitor_id").distinct()
+            with cached(join_lookup(keys, active, ["visitor_id"], "anti")) as inactive:
+                _forget_all_but(load, active, inactive)
     store.expire_own_versions()
     others = store.release().folders.keys() - _CLEANED
     names = sorted([*store.old_versions(), *others])
@@ -72,9 +74,14 @@ def anonymise(store: TableStore, cutoff: date) -> list[str]:
     return pending
 
 
-def _forget_all_but(load: Load, active: DataFrame) -> None:
+def _forget_all_but(load: Load, active: DataFrame, inactive: DataFrame) -> None:
+    """Only the rows that may be of an ``inactive`` key, null included, are shuffled."""
     expires = F.col("expires")
 
+    def split(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+        touched, kept = split_touched(rows, inactive.toDF(key), [key])
+        return judged(touched, key), kept
+
     def judged(rows: DataFrame, key: str) -> DataFrame:
         stays = active.select(F.col("visitor_id").alias(key), F.lit(True).alias("stays"))
         marked = join_lookup(rows, stays, [key])
@@ -84,15 +91,18 @@ def _forget_all_but(load: Load, active: DataFrame) -> None:
         return rows.withColumns({name: F.when(~expires, F.col(name)) for name in columns})
 
     visitors = judged(load.read(VISITOR_STATE), "visitor_id")
-    days = distinct_partitions(judged(load.read(DAILY_PLAYS), "visitor_id").where(expires), "date")
+    suspects, _ = split(load.read(DAILY_PLAYS), "visitor_id")
+    days = distinct_partitions(suspects.where(expires), "date")
     if not days and visitors.where(expires).isEmpty():
         return
 
-    plays = cleared(judged(load.read(DAILY_PLAYS, days), "visitor_id"), "visitor_id")
-    steps = [partial(load.replace, DAILY_PLAYS, DAILY_PLAYS.fold(plays), days)]
+    plays, kept = split(load.read(DAILY_PLAYS, days), "visitor_id")
+    plays = DAILY_PLAYS.fold(cleared(plays, "visitor_id"))
+    steps = [partial(load.replace, DAILY_PLAYS, plays, days, kept=kept)]
     if load.has(EVENTS):
-        events = cleared(judged(load.read(EVENTS, days), "visitor_key"), "visitor_key", "ip")
-        steps.append(partial(load.replace, EVENTS, events, days))
+        events, kept = split(load.read(EVENTS, days), "visitor_key")
+        events = cleared(events, "visitor_key", "ip")
+        steps.append(partial(load.replace, EVENTS, events, days, kept=kept))
         nameless = dimensions.visitor_state(events.where(expires))
     else:
         country = F.col("first_country").withField("ip", F.lit(None).cast("string"))

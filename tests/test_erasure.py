@@ -9,10 +9,18 @@ import pytest
 
 from reelmart.plans.incremental import merge_fact_increment
 from reelmart.plans.warehouse import anonymise_inactive_visitors, refresh_star
-from reelmart.sources import erasure, increments
+from reelmart.sources import erasure, increments, warehouse
 from reelmart.sources.store import TableStore
 from reelmart.specs import expand, spec
-from tests.support import add_file, assert_same_rows, expected_rows, rows_of, viewing, write_tables
+from tests.support import (
+    add_file,
+    assert_same_rows,
+    expected_rows,
+    rows_of,
+    shuffle_traffic,
+    viewing,
+    write_tables,
+)
 
 EVENTS = [
     viewing("1", "2025-03-01", "gone-early", ip="gone-address", country="DE", percent_viewed=0.5),
@@ -80,3 +88,19 @@ def test_files_of_earlier_runs_are_listed_and_left_alone(spark, events_dir, tmp_
 def test_the_cutoff_is_a_parameter(spark, events_dir):
     fact = anonymise_inactive_visitors(spark, events_dir, cutoff=date(2025, 4, 30))
     assert {row["visitor_id"] for row in rows_of(fact)} == {None, "", "gone-just", "back"}
+
+
+def test_the_rows_of_active_visitors_are_not_shuffled(spark, tmp_path):
+    staying = [
+        viewing("1", day, f"back-{n % 10}", media_id=str(n))
+        for n in range(2_500)
+        for day in ("2025-04-30", "2025-05-02")
+    ]
+    data_dir = write_tables(tmp_path / "in", view_events=EVENTS + staying)
+    store = TableStore(spark, str(tmp_path / "out"))
+    warehouse.store_events(store, data_dir)
+    with shuffle_traffic(spark) as traffic:
+        erasure.anonymise(store, date(2025, 5, 1))
+    assert 0 < traffic["rows"] < 1_000
+    fact = anonymise_inactive_visitors(spark, data_dir, store.root.path)
+    assert_same_rows(rows_of(fact), expected_rows(spec("anonymised_fact"), data_dir))
