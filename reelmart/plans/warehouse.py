@@ -94,7 +94,9 @@ def human_viewer_report(
     scores = flag_automated_viewers(spark, data_dir, limits_only=limits_only)
     fact = facts.event_fact(without_automated(read_events(spark, data_dir), scores))
     fact.createOrReplaceTempView("human_daily_plays")
-    return viewer_report(spark, "human_daily_plays")
+    report = viewer_report(spark, "human_daily_plays")
+    spark.catalog.dropTempView("human_daily_plays")
+    return report
 
 
 def refresh_warehouse(
