@@ -15,6 +15,7 @@ from reelmart.operators.facts import FACT_GRAIN
 from reelmart.operators.frames import union_all, where_filled
 from reelmart.operators.keyed import join_lookup, with_previous
 from reelmart.operators.snapshots import stamped, with_media_id
+from reelmart.scratch import materialize
 
 EVENT_TEXT_FIELDS = (
     "event_key",
@@ -38,31 +39,72 @@ def star_checks(
 
 
 def date_findings(media: DataFrame, visitors: DataFrame, fact: DataFrame) -> DataFrame:
-    """All that the checks need to know of each ``date`` of the fact, from one pass over it.
+    """All that the checks need to know of each ``date`` of the fact.
 
     Per ``dimension``, named after its key column, the fact's ``rows``, ``repeats`` and ``plays``
     are summed for each ``key`` that the dimension lacks, for the null key (``is_null``), and for
     all others together. An orphan keeps its key because the dimension may yet get it.
+
+    Repeated rows and unknown visitors are found first, each from one column. A sound fact has
+    none, so its rows can then be summed per video and date where they lie.
     """
-    grain = fact.groupBy(*FACT_GRAIN).agg(
-        F.count("*").alias("rows"),
-        (F.count("*") - 1).alias("repeats"),
-        F.sum("play_count").alias("plays"),
+    rows = fact.select(*FACT_GRAIN, F.col("play_count").alias("plays"))
+    faults = materialize(union_all([_shared_hashes(rows), _unknown_visitors(rows, visitors)]))
+    hashes = where_filled(faults, "hash").select("hash")
+    amounts = rows.withColumns({"rows": F.lit(1), "repeats": F.lit(0).cast("long")})
+    if not hashes.isEmpty():
+        amounts = union_all([amounts, _repeats(rows, hashes)])
+
+    unknown = faults.select("visitor_id", F.col("visitor_id").alias("orphan"))
+    per_video = (
+        join_lookup(amounts, unknown, ["visitor_id"])
+        .groupBy("date", "media_id", "orphan", F.isnull("visitor_id").alias("is_nameless"))
+        .agg(*sums("rows", "repeats", "plays"))
     )
-    references = []
-    for dimension, key in zip((media, visitors), _DIMENSION_KEYS):
-        known = dimension.select(key, F.lit(True).alias(f"has_{key}")).distinct()
-        grain = join_lookup(grain, known, [key])
-        orphan = F.when(F.isnull(f"has_{key}"), F.col(key)).alias("key")
-        is_null = F.isnull(key).alias("is_null")
-        references.append(F.struct(F.lit(key).alias("dimension"), orphan, is_null))
+    known = media.select("media_id", F.lit(True).alias("is_known")).distinct()
+    references = [
+        ("media_id", F.when(F.isnull("is_known"), F.col("media_id")), F.isnull("media_id")),
+        ("visitor_id", F.col("orphan"), F.col("is_nameless")),
+    ]
+    structs = [
+        F.struct(F.lit(dimension).alias("dimension"), key.alias("key"), is_null.alias("is_null"))
+        for dimension, key, is_null in references
+    ]
     return (
-        grain.select("*", F.inline(F.array(*references)))
+        join_lookup(per_video, known, ["media_id"])
+        .select("*", F.inline(F.array(*structs)))
         .groupBy("date", *_REFERENCE, "is_null")
         .agg(*sums("rows", "repeats", "plays"))
     )
 
 
+def _grain_hash() -> Column:
+    # The hash skips nulls, so it is told where they are.
+    return F.xxhash64(*FACT_GRAIN, *map(F.isnull, FACT_GRAIN))
+
+
+def _shared_hashes(fact: DataFrame) -> DataFrame:
+    """Each ``hash`` of the grain that several rows have, as repeats of one another or by chance."""
+    counts = fact.groupBy(_grain_hash().alias("hash")).count()
+    return counts.where(F.col("count") > 1).select("hash")
+
+
+def _repeats(fact: DataFrame, hashes: DataFrame) -> DataFrame:
+    """The exact number of ``repeats`` of each grain among the rows that have one of ``hashes``."""
+    suspects = join_lookup(fact.withColumn("hash", _grain_hash()), hashes, ["hash"], "semi")
+    return suspects.groupBy(*FACT_GRAIN).agg((F.count("*") - 1).alias("repeats"))
+
+
+def _unknown_visitors(fact: DataFrame, visitors: DataFrame) -> DataFrame:
+    """Each ``visitor_id`` of the fact that the dimension lacks."""
+    mentions = [
+        where_filled(rows, "visitor_id").select("visitor_id", F.lit(is_known).alias("is_known"))
+        for rows, is_known in ((fact, False), (visitors, True))
+    ]
+    per_key = union_all(mentions).groupBy("visitor_id").agg(F.max("is_known").alias("is_known"))
+    return per_key.where(~F.col("is_known")).select("visitor_id")
+
+
 def event_tallies(events: DataFrame, *per: Column) -> DataFrame:
     """The number of ``events``, and of those whose share is ``out_of_range``."""
     out_of_range = F.count_if(~F.col("percent_viewed").between(0, 1)).alias("out_of_range")

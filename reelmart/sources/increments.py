@@ -9,6 +9,7 @@ row, each new snapshot would force a rewrite of all history.
 """
 
 from collections.abc import Sequence
+from contextlib import nullcontext
 from datetime import date, timedelta
 from functools import partial
 
@@ -73,6 +74,7 @@ MERGED_EVENTS = Table("merged_events", "source_file string, date date, streamed
 MERGED_SNAPSHOTS = Table("merged_snapshots", "feed string, source_file string")
 
 _FILE_DATE = ["source_file", "date"]
+_NO_DAY = 2**31 - 1
 _FACT_INPUT = ["source_file", "media_id", "visitor_key", "received_at", "percent_viewed"]
 
 
@@ -106,12 +108,12 @@ def play_tables(
 def merge_event_files(load: Load, events: DataFrame, *, streamed: bool = False) -> None:
     """Add the events of whole files to the fact, leaving out the files that it already counts.
 
-    The events are scanned once. If the store has a visitor dimension, that takes them too.
+    If the store has a visitor dimension, that takes them too. A stream's batch is scanned once.
+    Of other events each table scans the columns that it needs, which costs less than caching them.
     """
-    if not load.has(EVENTS):
-        events = events.select(*_FACT_INPUT, *["ip", "country"] * load.has(VISITOR_STATE))
-    with cached(with_date(events)) as dated:
-        fresh = _uncounted(load, dated, ignore_streamed=streamed)
+    events = _needed_columns(load, events)
+    with cached(events) if streamed else nullcontext():
+        fresh = _uncounted(load, with_date(events), events, ignore_streamed=streamed)
         added = play_tables(fresh, keep_events=load.has(EVENTS), streamed=streamed)
         load.append_all(added | (visitor_tables(fresh) if load.has(VISITOR_STATE) else {}))
 
@@ -151,11 +153,13 @@ def rebuild_dates(load: Load, events: DataFrame, first: date, last: date) -> Non
     if first > last:
         raise ValueError(f"The range {first} to {last} is empty")
     days = [first + timedelta(days=offset) for offset in range((last - first).days + 1)]
+    events = _needed_columns(load, events)
     # Dates are written at the start of received_at, so this range of text reaches the file scan.
     nearby = events.where(F.col("received_at").between(str(first), str(last + timedelta(days=1))))
     with cached(with_date(nearby).where(F.col("date").between(first, last))) as in_range:
         load.replace(DAILY_PLAYS, facts.daily_plays(in_range), days)
-        load.append(MERGED_EVENTS, _uncounted(load, _ledger(in_range), ignore_streamed=True))
+        uncounted = _uncounted(load, _ledger(in_range), in_range, ignore_streamed=True)
+        load.append(MERGED_EVENTS, uncounted)
         if load.has(EVENTS):
             load.replace(EVENTS, in_range, days)
         if load.has(VISITOR_STATE):
@@ -250,22 +254,38 @@ def _labelled(
     return label_changes(was, now, keys).union(untouched.withColumn("change", F.lit("kept")))
 
 
+def _needed_columns(load: Load, events: DataFrame) -> DataFrame:
+    """The columns that the store's tables take. Spark prunes none from a frame that it caches."""
+    if load.has(EVENTS):
+        return events
+    return events.select(*_FACT_INPUT, *["ip", "country"] * load.has(VISITOR_STATE))
+
+
 def _ledger(dated: DataFrame, streamed: bool = False) -> DataFrame:
     return dated.select(*_FILE_DATE).distinct().withColumn("streamed", F.lit(streamed))
 
 
-def _uncounted(load: Load, rows: DataFrame, ignore_streamed: bool) -> DataFrame:
-    """The rows whose file and date the fact does not count yet.
+def _uncounted(load: Load, rows: DataFrame, events: DataFrame, ignore_streamed: bool) -> DataFrame:
+    """The ``rows``, made from ``events``, whose file and date the fact does not count yet.
 
     Names grow with time, so a range of them selects very little of the ledger, and usually nothing.
+    Only the rows within the names and dates of that selection are shuffled to be looked up in it.
     """
     if load.is_empty(MERGED_EVENTS):
         return rows
-    first, last = rows.agg(F.min("source_file"), F.max("source_file")).first()
-    counted = load.read(MERGED_EVENTS).where(F.col("source_file").between(first, last))
+    # Days go by number, since Python's dates do not reach Spark unharmed in every year.
+    name, day = F.col("source_file"), F.coalesce(F.unix_date("date"), F.lit(_NO_DAY))
+    first, last = events.select(name).distinct().agg(F.min(name), F.max(name)).first()
+    counted = load.read(MERGED_EVENTS).where(name.between(first, last))
     if ignore_streamed:
         counted = counted.where(~F.col("streamed").eqNullSafe(True))
-    return rows if counted.isEmpty() else without_keys(rows, counted, _FILE_DATE)
+    spans = counted.groupBy(day).agg(F.min(name), F.max(name)).collect()
+    if not spans:
+        return rows
+    days, firsts, lasts = zip(*spans)
+    may_be_counted = name.isNotNull() & name.between(min(firsts), max(lasts)) & day.isin(*days)
+    looked_up = without_keys(rows.where(may_be_counted), counted, _FILE_DATE)
+    return rows.where(~may_be_counted).union(looked_up)
 
 
 def _names(feed: str, rows: DataFrame) -> DataFrame:
